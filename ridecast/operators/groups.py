@@ -1,0 +1,45 @@
+"""Picking rows per group. Every operator here shrinks a group inside each task before it is shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes last in the order, in which nulls come first."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes first in the order, in which nulls come first."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    return picked.select(*keys, "_row.*")
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in ``place``.
+
+    Spark applies a limit on a row number before the shuffle too, so a task sends at most ``count``
+    rows per key (for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``).
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def with_fresh_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str]) -> DataFrame:
+    """Give each row its own id above a number, repeatably and without a global sort.
+
+    Rows are hashed into lanes, and lane ``i`` of ``n`` hands out every ``n``-th id, starting at the ``i``-th.
+    """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = F.pmod(F.xxhash64(*unique_by), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*unique_by)).cast("bigint") - 1
+    return rows.withColumn(name, turn * lanes + lane + (above + 1))

@@ -1,0 +1,57 @@
+"""The many-to-one join, for keys of which a single one may hold a large share of the rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ridecast.operators.sizing import fits_broadcast, fits_one_task, group_rows
+
+# A key of the size that one task may take is expected this often in the sample.
+_SAMPLE_HITS = 20
+# Any key beyond the most frequent thousand holds under a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+_MAX_SALTS = 4096
+# A stream can't be sampled ahead, so all of its keys are spread this wide.
+_STREAM_SALTS = 16
+
+
+def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to ``details``, which has one row per key or a small fixed number of them.
+
+    Details within the session's broadcast threshold are broadcast. Otherwise both sides are shuffled:
+    the facts of each hot key are salted, and that key's details are repeated once per salt. The sample
+    that finds hot keys decides only where rows go, never which rows match.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
+    keys = list(keys)
+    if fits_broadcast(details):
+        return facts.join(F.broadcast(details), keys, how)
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, keys)
+    if salts is None:
+        return facts.join(details, keys, how)
+    # The partition number tells identical rows apart and, unlike a random salt, survives a task's retry.
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    alike = details.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Over how many salts a row's key is spread, or None if no key is hot."""
+    if fits_one_task(facts):
+        return None
+    limit = group_rows(facts.sparkSession)
+    fraction = min(1.0, _SAMPLE_HITS / limit)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    hits = facts.selectExpr(f"{fingerprint} AS key").sample(fraction, seed=0).groupBy("key").count()
+    hot = hits.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    if not hot:
+        return None
+    salts = min(_MAX_SALTS, 4 * math.ceil(hot[0]["count"] / fraction / limit))
+    return F.expr(f"IF({fingerprint} IN ({', '.join(f'{row.key}L' for row in hot)}), {salts}, 1)")

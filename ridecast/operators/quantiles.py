@@ -1,0 +1,47 @@
+"""Exact percentiles per group, without holding a group's values in one place."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ridecast.operators.running import sum_before, sum_overall, with_running
+
+# Where a percentile is estimated instead, it is off by at most one rank in this many.
+PERCENTILE_ACCURACY = 1000
+
+
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """One row per group and distinct ``value``, with its ``weight``, the count ``below`` it and the group's ``n``."""
+    weights = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
+    return with_running(weights, keys, ["value"], {"below": sum_before("weight"), "n": sum_overall("weight")})
+
+
+def holds_rank(rank: str) -> str:
+    """SQL for whether a ranked value occupies the position, counted from 0."""
+    return f"(below <= {rank} AND {rank} < below + weight)"
+
+
+def nearest_rank(share: float) -> str:
+    """SQL for the position of the smallest value that at least this share of the ``n`` values don't exceed."""
+    return f"(bigint(ceil({share}BD * n)) - 1)"
+
+
+def neighbour_ranks(share: float) -> tuple[str, str]:
+    """SQL for the two positions between which a percentile is interpolated."""
+    return f"floor({share}D * (n - 1))", f"ceil({share}D * (n - 1))"
+
+
+def value_at(rank: str) -> Column:
+    """Aggregate over ranked values: the one at a position."""
+    return F.expr(f"max(value) FILTER (WHERE {holds_rank(rank)})")
+
+
+def interpolated(share: float) -> Column:
+    """Aggregate over ranked values: the percentile at position ``share * (n - 1)``, interpolated linearly."""
+    low_rank, high_rank = neighbour_ranks(share)
+    low, high = value_at(low_rank), value_at(high_rank)
+    fraction = F.expr(f"max({share}D * (n - 1) - {low_rank})")
+    return F.when(low == high, low).otherwise(low + (high - low) * fraction)

@@ -1,0 +1,158 @@
+"""Running figures along the ordered rows of each group, however large a group is.
+
+A window function sends a whole group through one task. Here a sample first shows which groups are
+too large for that and where to cut them into pieces. Each piece gets its own window, and is then
+corrected by a one-row summary of the other pieces. The cuts affect only the balance of the work:
+any cuts give the same result, and without any the plan is an ordinary window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from ridecast.operators.sizing import fits_one_task, group_rows
+from ridecast.sources.scratch import materialize
+
+# Pieces grow once there would be more cuts than this, which bounds all that is collected or broadcast.
+_MAX_CUTS = 20_000
+_SAMPLED_ROWS_PER_PIECE = 16
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+_BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_WHOLE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+_LAST_KNOWN = "max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+_ADDED = "{own} + coalesce({others}, 0)"
+_NEAREST = "coalesce({own}, {others})"
+
+
+@dataclass(frozen=True)
+class Figure:
+    """A running figure of the SQL expression ``value``, as three SQL templates.
+
+    ``along`` computes it in a window, ``summary`` reduces a piece to the value that stands for it, and
+    ``combine`` joins the figure from a row's own piece with the one from the other pieces' summaries.
+    """
+
+    value: str
+    along: str
+    summary: str
+    combine: str
+
+
+def sum_before(value: str) -> Figure:
+    """The sum over the earlier rows, 0 if there are none."""
+    return Figure(value, f"coalesce(sum({{value}}) {_BEFORE}, 0)", "sum({value})", _ADDED)
+
+
+def sum_overall(value: str) -> Figure:
+    """The sum over the whole group."""
+    return Figure(value, f"sum({{value}}) {_WHOLE}", "sum({value})", "coalesce({others}, {own})")
+
+
+def min_before(value: str) -> Figure:
+    """The smallest value among the earlier rows."""
+    return Figure(value, f"min({{value}}) {_BEFORE}", "min({value})", "least({own}, {others})")
+
+
+def last_before(value: str) -> Figure:
+    """The value of the nearest earlier row that has one."""
+    return Figure(value, f"last({{value}}, true) {_BEFORE}", _LAST_KNOWN, _NEAREST)
+
+
+def last_so_far(value: str) -> Figure:
+    """The row's own value, else that of the nearest earlier row that has one."""
+    return Figure(value, f"last({{value}}, true) {_SO_FAR}", _LAST_KNOWN, _NEAREST)
+
+
+def next_value(value: str) -> Figure:
+    """The next row's value of an expression that is never null."""
+    return Figure(value, "lead({value}) OVER ({window})", "min_by({value}, {order})", _NEAREST)
+
+
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    figures: Mapping[str, Figure],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add running figures over the rows of each key, in an order that has no ties.
+
+    The cuts are found in ``like``: rows with the same key and order columns that are cheap to read,
+    such as the table that ``rows`` come from. Without it, large ``rows`` are written down first.
+    """
+    piece = None
+    if not fits_one_task(rows if like is None else like.select(*keys, *order)):
+        if like is None:
+            rows = like = materialize(rows)
+        piece = _balanced_pieces(like.select(*keys, *order), keys, order)
+    if piece is not None:
+        return with_running_in_pieces(rows, keys, order, figures, piece)
+    window = _window(keys, order)
+    along = [f"{figure.along.format(value=figure.value, window=window)} AS {name}" for name, figure in figures.items()]
+    return rows.selectExpr("*", *along)
+
+
+def with_running_in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: Mapping[str, Figure], piece: Column
+) -> DataFrame:
+    """As ``with_running``, for a caller that knows where to cut.
+
+    ``piece`` never falls along a group's order, and is null throughout groups that aren't cut. The
+    number of pieces must have a fixed bound, because one row for each is broadcast.
+    """
+    pieces = rows.withColumn("_piece", piece).withColumn("_part", F.struct(*keys, "_piece"))
+    inside, across = _window(["_piece", *keys], order), _window([f"_part.{key}" for key in keys], ["_part._piece"])
+    position = f"struct({', '.join(order)})"
+    summaries, carried, combined = [], [], []
+    for name, figure in figures.items():
+        value, others = f"({figure.value})", f"_others_{name}"
+        summaries.append(F.expr(figure.summary.format(value=value, order=position)).alias(name))
+        carried.append(f"{figure.along.format(value=name, window=across)} AS {others}")
+        own = figure.along.format(value=value, window=inside)
+        combined.append(f"{figure.combine.format(own=own, others=others)} AS {name}")
+    per_piece = pieces.where("_piece IS NOT NULL").groupBy("_part").agg(*summaries).selectExpr("_part", *carried)
+    return pieces.join(F.broadcast(per_piece), "_part", "left").selectExpr(*rows.columns, *combined)
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    return f"{partition}ORDER BY {', '.join(order)}"
+
+
+def _balanced_pieces(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """A piece number that cuts the large groups evenly, or None if no group is large."""
+    total = positions.count()
+    piece_rows = max(group_rows(positions.sparkSession), total // _MAX_CUTS)
+    if total <= piece_rows:
+        return None
+    stride = min(piece_rows, _SAMPLED_ROWS_PER_PIECE)
+    position, group = F.struct(*keys, *order), f"xxhash64({', '.join(keys)})"
+    cuts = (
+        positions.sample(stride / piece_rows, seed=0)
+        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_nth") % stride == 0)
+        .select(F.expr(group).alias("group"), F.to_json(position, _MICROSECONDS).alias("position"))
+        .collect()
+    )
+    if not cuts:
+        return None
+    # As one JSON literal the cuts cost a single call to hand over, and Spark folds them to a constant.
+    text = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
+    bounds = F.sort_array(F.from_json(text, ArrayType(positions.schema), _MICROSECONDS))
+    is_cut = F.expr(f"{group} IN ({', '.join(sorted({f'{cut.group}L' for cut in cuts}))})")
+    return F.when(is_cut, _count_up_to(position, bounds, len(cuts)))
+
+
+def _count_up_to(value: Column, bounds: Column, size: int) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+    steps = F.array(*[F.lit(1 << power) for power in reversed(range(size.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(bounds, at + step) <= value, at + step).otherwise(at)
+    )

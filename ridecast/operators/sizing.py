@@ -1,0 +1,48 @@
+"""The size checks behind every choice between a simple plan and one that spreads large groups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridecast.sources.scratch import materialize
+
+# Session option: the number of rows with one key beyond which they are spread over several tasks.
+GROUP_ROWS_OPTION = "spark.ridecast.groupRows"
+_DEFAULT_GROUP_ROWS = 100_000
+_STORED_BYTES_PER_ROW = 32
+
+
+def group_rows(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return int(spark.conf.get(GROUP_ROWS_OPTION, str(_DEFAULT_GROUP_ROWS)))
+
+
+def _within(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the files behind the rows are within the limit, or else the columns read from them.
+
+    The second size is the one that ``explain("cost")`` shows. Neither credits anything to a filter.
+    """
+    query = rows._jdf.queryExecution()
+    inputs = query.analyzed().collectLeaves()
+    input_bytes = sum(int(inputs.apply(nth).stats().sizeInBytes()) for nth in range(inputs.size()))
+    return input_bytes <= limit_bytes or int(query.optimizedPlan().stats().sizeInBytes()) <= limit_bytes
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _within(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that no group among them can be too large."""
+    return _within(rows, group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows for a plan that reads them more than once: written down, unless recomputing is cheaper."""
+    return rows if fits_one_task(rows) else materialize(rows)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Filtered or aggregated rows with a size that can be trusted: written down, unless known to be small."""
+    return rows if fits_broadcast(rows) or fits_one_task(rows) else materialize(rows)
