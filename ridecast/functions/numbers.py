@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A number as JSON writes it, with nothing around it.
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+# The common JSON numbers that are too short to overflow, as a comma-separated list.
+_PLAIN_NUMBERS = r"\A(?:,-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?)*+\z"
 _INFINITY = float("inf")
 
 
@@ -36,6 +38,12 @@ def is_json_number(text: Column) -> Column:
     return F.coalesce(text.rlike(_JSON_NUMBER) & (F.abs(text.try_cast("double")) < _INFINITY), F.lit(False))
 
 
+def all_plain_numbers(texts: str) -> Column:
+    """A quick test of an array of texts: if it holds, each is a finite JSON number. One match serves the whole array."""
+    no_own_commas = f"NOT contains(array_join({texts}, ''), ',')"
+    return F.expr(f"',' || array_join({texts}, ',', '') RLIKE r'{_PLAIN_NUMBERS}' AND {no_own_commas}")
+
+
 def json_number(text: Column) -> Column:
     """The text as a double if it is a finite JSON number, else null."""
     return F.when(is_json_number(text), text.try_cast("double"))

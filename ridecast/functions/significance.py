@@ -36,15 +36,15 @@ def cohens_d(first: Sample, second: Sample) -> Column:
 
 def two_sided_p(t: Column, degrees_of_freedom: Column) -> Column:
     """The chance of a t at least this far from zero, by the incomplete beta function that ships with Spark."""
-    freedom = F.least(degrees_of_freedom.cast("double"), F.lit(_MAX_DEGREES_OF_FREEDOM))
-    tail = F.java_method(
-        F.lit("org.apache.commons.math3.special.Beta"),
-        F.lit("regularizedBeta"),
-        F.try_divide(freedom, freedom + t * t),
-        freedom / 2,
-        F.lit(0.5),
-    )
-    return F.when(t.isNotNull(), tail.cast("double"))
+    freedom, half = F.least(degrees_of_freedom.cast("double"), F.lit(_MAX_DEGREES_OF_FREEDOM)), F.lit(0.5)
+    # Near zero the tail's argument would round to 1, so there the centre is computed instead.
+    centre = _incomplete_beta(F.try_divide(t * t, freedom + t * t), half, freedom / 2)
+    tails = _incomplete_beta(F.try_divide(freedom, freedom + t * t), freedom / 2, half)
+    return F.when(F.abs(t) < 1, 1 - centre).when(t.isNotNull(), tails)
+
+
+def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
+    return F.java_method(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), x, a, b).cast("double")
 
 
 def effect_name(d: Column) -> Column:

@@ -44,9 +44,10 @@ class Network(NamedTuple):
         return received
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The output for each row of raw inputs."""
+        """The output for each row of raw inputs. A row that isn't finite spoils only its own."""
         weights, bias = self.layers[-1]
-        return self.layer_inputs(inputs)[-1] @ weights[:, 0] + bias[0]
+        with np.errstate(invalid="ignore", over="ignore"):
+            return self.layer_inputs(inputs)[-1] @ weights[:, 0] + bias[0]
 
     def flat_weights(self) -> np.ndarray:
         """A copy of all weights and biases as one vector."""

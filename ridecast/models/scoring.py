@@ -100,7 +100,9 @@ class Scorer:
         usage = materialize(rows.groupBy(*_VERSION).agg(salts).join(self._weights, _VERSION, "left_semi"))
         sized = lookup(rows, usage, _VERSION)
         cases = sized.where("salts IS NOT NULL").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.col("salts")))
-        saved = self._weights.join(usage, _VERSION).selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
+        saved = self._weights.join(usage, _VERSION).selectExpr(
+            *self._weights.columns, "explode(sequence(0L, salts - 1)) AS salt"
+        )
         pairs = cases.groupBy(*_VERSION, "salt").cogroup(saved.groupBy(*_VERSION, "salt"))
         scored = pairs.applyInArrow(predict, cases.selectExpr("*", "double(NULL) AS output").schema)
         return scored.unionByName(sized.where("salts IS NULL"), allowMissingColumns=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.sources.feeds import FEED_FILES, feed_lines, field_text, per_file, slot_text
+from ridecast.sources.feeds import FEED_FILES, feed_lines, field_text, per_file
 
 # The columns that identify a record within its file.
 KEYS = {
@@ -45,7 +45,7 @@ def null_rates(feed_files: DataFrame) -> DataFrame:
     """How often each known column is null, for every file that has records."""
     slots = range(max(map(len, FEED_FILES.values())))
     tallies = ", ".join(
-        f"struct(max(get(positions, {slot})) > 0 AS in_header, count_if({slot_text(slot)} IS NULL) AS n_null)"
+        f"struct(max(get(positions, {slot})) >= 0 AS in_header, count(*) - count(text_{slot}) AS n_null)"
         for slot in slots
     )
     names = per_file({name: f"array({', '.join(map(repr, columns))})" for name, columns in FEED_FILES.items()})

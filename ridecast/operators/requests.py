@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import is_json_number, json_number
+from ridecast.functions.numbers import all_plain_numbers, is_json_number, json_number
 from ridecast.functions.times import parse_iso_time, weekday_and_hour
 from ridecast.operators.rides import MEASUREMENTS
 from ridecast.operators.scaling import fit_scaler
@@ -17,8 +19,15 @@ TIME_FEATURES = ("day_of_week", "hour_of_day")
 FOURTH_CANDIDATES = ("hour", "day_of_week", "route_encoded", "stop_encoded", "hour_of_day")
 
 
-def _number(feature: str) -> Column:
-    return json_number(F.expr(f"features[{feature!r}]"))
+def _with_numbers(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add a column per feature: its value if that is a finite JSON number, else null."""
+    texts = requests.selectExpr("*", *[f"features[{name!r}] AS {name}" for name in features])
+    return texts.select(*requests.columns, _computed_once({name: json_number(F.col(name)) for name in features}))
+
+
+def _computed_once(columns: Mapping[str, Column]) -> Column:
+    """Costly columns as a generator, through which Spark can't push a filter that would compute them again."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
 
 
 def with_verdict(requests: DataFrame) -> DataFrame:
@@ -31,14 +40,15 @@ def with_verdict(requests: DataFrame) -> DataFrame:
         return F.expr(f"CASE {' '.join(f'WHEN {sql} THEN {name!r}' for name, sql in conditions.items())} END")
 
     needed = [*((name,) for name in MEASUREMENTS), TIME_FEATURES]
+    not_numeric = F.map_filter("features", lambda _, value: ~is_json_number(value))
     faults = {
         "missing_field": first_where({name: f"{name} IS NULL" for name in REQUIRED_FIELDS}),
-        "not_numeric": F.array_min(F.map_keys(F.map_filter("features", lambda _, value: ~is_json_number(value)))),
+        "not_numeric": F.when(~all_plain_numbers("map_values(features)"), F.array_min(F.map_keys(not_numeric))),
         "missing_feature": first_where(
             {" or ".join(keys): " AND ".join(f"features[{key!r}] IS NULL" for key in keys) for keys in needed}
         ),
     }
-    return requests.withColumns(faults).select(
+    return requests.select("*", _computed_once(faults)).select(
         *requests.columns,
         F.expr(
             """CASE WHEN coalesce(missing_field, not_numeric) IS NOT NULL THEN 422
@@ -71,7 +81,7 @@ def departure_times(requests: DataFrame) -> DataFrame:
 
 def input_vectors(requests: DataFrame) -> DataFrame:
     """The requests that can fill four inputs, with those as doubles, as floats and as truncated integers."""
-    numbers = requests.select("request_id", *[_number(name).alias(name) for name in (*MEASUREMENTS, *FOURTH_CANDIDATES)])
+    numbers = _with_numbers(requests, [*MEASUREMENTS, *FOURTH_CANDIDATES])
     first_present = " ".join(f"WHEN {name} IS NOT NULL THEN {name!r}" for name in FOURTH_CANDIDATES)
     inputs = [*MEASUREMENTS, "fourth"]
     return (
@@ -97,11 +107,8 @@ def input_vectors(requests: DataFrame) -> DataFrame:
 def feature_drift(requests: DataFrame, records: DataFrame) -> DataFrame:
     """How far each model's daily mean of a measurement lies from the rides' mean, in the rides' deviations."""
     three_statistics = fit_scaler(records.select("record_id", *MEASUREMENTS).distinct(), MEASUREMENTS).drop("n")
-    sent = requests.select(
-        "request_id",
-        "model_name",
-        F.expr("date(received_at) AS request_date"),
-        *[_number(name).alias(name) for name in MEASUREMENTS],
+    sent = _with_numbers(requests, MEASUREMENTS).selectExpr(
+        "request_id", "model_name", "date(received_at) AS request_date", *MEASUREMENTS
     )
     means = ", ".join(f"struct({name!r} AS feature, count({name}) AS n, avg({name}) AS serving_mean)" for name in MEASUREMENTS)
     return (

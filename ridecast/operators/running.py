@@ -24,7 +24,6 @@ _SAMPLED_ROWS_PER_PIECE = 16
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _WHOLE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 _LAST_KNOWN = "max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
 _ADDED = "{own} + coalesce({others}, 0)"
@@ -65,11 +64,6 @@ def last_before(value: str) -> Figure:
     return Figure(value, f"last({{value}}, true) {_BEFORE}", _LAST_KNOWN, _NEAREST)
 
 
-def last_so_far(value: str) -> Figure:
-    """The row's own value, else that of the nearest earlier row that has one."""
-    return Figure(value, f"last({{value}}, true) {_SO_FAR}", _LAST_KNOWN, _NEAREST)
-
-
 def next_value(value: str) -> Figure:
     """The next row's value of an expression that is never null."""
     return Figure(value, "lead({value}) OVER ({window})", "min_by({value}, {order})", _NEAREST)
@@ -147,7 +141,8 @@ def _balanced_pieces(positions: DataFrame, keys: Sequence[str], order: Sequence[
     text = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
     bounds = F.sort_array(F.from_json(text, ArrayType(positions.schema), _MICROSECONDS))
     is_cut = F.expr(f"{group} IN ({', '.join(sorted({f'{cut.group}L' for cut in cuts}))})")
-    return F.when(is_cut, _count_up_to(position, bounds, len(cuts)))
+    # Once Spark knows that the search is never null, it can tell cut groups from others without searching.
+    return F.when(is_cut, F.coalesce(_count_up_to(position, bounds, len(cuts)), F.lit(0)))
 
 
 def _count_up_to(value: Column, bounds: Column, size: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridecast.operators.joins import lookup
 from ridecast.operators.registry import EVENT_ORDER
-from ridecast.operators.running import last_so_far, next_value, with_running
+from ridecast.operators.running import last_before, next_value, with_running
 from ridecast.operators.sizing import fits_one_task, measured
 from ridecast.sources.scratch import materialize
 
@@ -56,8 +56,8 @@ def _live_after_each_event(events: DataFrame, varying_bits: int) -> DataFrame:
             continue
         number = f"shiftrightunsigned(version, {shift})"
         seated = standing.selectExpr("*", f"{number} & {seats[-1]} AS seat", f"{number} >> {_HEAT_BITS} AS heat")
-        states = {f"seat_{seat}": last_so_far(f"IF(seat = {seat}, live, NULL)") for seat in seats}
-        winner = f"greatest({', '.join(f'{state}.version' for state in states)})"
+        states = {f"seat_{seat}": last_before(f"IF(seat = {seat}, live, NULL)") for seat in seats}
+        winner = f"greatest({', '.join(f'IF(seat = {seat}, live, seat_{seat}).version' for seat in seats)})"
         standing = with_running(seated, ["model_name", "heat"], EVENT_ORDER, states).selectExpr(
             "model_name", "version", *EVENT_ORDER, f"struct({winner} AS version) AS live"
         )
@@ -79,5 +79,5 @@ def _by_sorting(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
     asking = rows.selectExpr("*", "true AS _asks", f"xxhash64({', '.join(hashable)}) AS _turn")
     telling = timeline.selectExpr("model_name", f"changed_at AS {time}", "false AS _asks", "event_id AS _turn", "live")
     both = asking.unionByName(telling, allowMissingColumns=True)
-    answered = with_running(both, ["model_name"], [time, "_asks", "_turn"], {"_live": last_so_far("live")}, like=asking)
+    answered = with_running(both, ["model_name"], [time, "_asks", "_turn"], {"_live": last_before("live")}, like=asking)
     return answered.where("_asks").select(*rows.columns, "_live.version")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridecast.functions.times import weekday_and_hour
 from ridecast.models.scoring import Scorer
 from ridecast.operators import requests
+from ridecast.operators.groups import top_per_key
 from ridecast.operators.registry import live_versions
 from ridecast.operators.rides import NETWORK_INPUTS
 from ridecast.operators.timeline import with_live_version
@@ -21,10 +22,15 @@ def request_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Give every request its HTTP status and the field at fault, and write ``valid_requests`` and ``invalid_requests``."""
     folder = output_folder(spark, output_dir)
     checked = requests.with_verdict(read_table(spark, data_dir, "api_requests"))
+
+    def write_once_each(name: str, condition: str) -> DataFrame:
+        first_copies = top_per_key(checked.where(condition), ["request_id"], ["request_id"], 1)
+        return write_table(first_copies.drop("place"), folder, name)
+
     valid, invalid = side_by_side(
         spark,
-        lambda: write_table(checked.where("status = 200").dropDuplicates(["request_id"]), folder, "valid_requests"),
-        lambda: write_table(checked.where("status != 200").dropDuplicates(["request_id"]), folder, "invalid_requests"),
+        lambda: write_once_each("valid_requests", "status = 200"),
+        lambda: write_once_each("invalid_requests", "status != 200"),
     )
     return valid.union(invalid).select("request_id", "status", "problem", "field")
 

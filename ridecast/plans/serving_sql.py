@@ -21,8 +21,8 @@ def network_outputs(cases: str) -> str:
                    [[list_prepend(b, [w[j] FOR w IN l.weights]) FOR b, j IN l.bias] FOR l IN layers] AS units
             FROM model_weights),
         scaled AS (
-            SELECT c.*, units, if(scaler_mean IS NULL OR scaler_std IS NULL, x,
-                   [(v - scaler_mean[i]) / if(scaler_std[i] = 0, 1, scaler_std[i]) FOR v, i IN x]) AS signal
+            SELECT c.*, units,
+                   [coalesce((v - scaler_mean[i]) / if(scaler_std[i] = 0, 1, scaler_std[i]), v, 0) FOR v, i IN x] AS signal
             FROM {cases} c LEFT JOIN networks USING (model_name, version)),
         first_layer AS (SELECT * REPLACE ({layer("signal", 1, "0")} AS signal) FROM scaled),
         second_layer AS (SELECT * REPLACE ({layer("signal", 2, "0")} AS signal) FROM first_layer)

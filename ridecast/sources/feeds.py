@@ -85,7 +85,7 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("bigint(split_part(path, '/', -2)) AS feed_id"),
         F.expr("split_part(path, '/', -1) AS file_name"),
         F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS delivered_at"),
-        F.regexp_replace(F.col("content").cast("string"), r"\A﻿", "").alias("content"),
+        F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "").alias("content"),
     )
 
 
@@ -94,14 +94,9 @@ def per_file(expressions: Mapping[str, str]) -> str:
     return f"CASE file_name {' '.join(f'WHEN {name!r} THEN {sql}' for name, sql in expressions.items())} END"
 
 
-def slot_text(slot: int) -> str:
-    """SQL over ``feed_lines`` for the text in a file's n-th known column."""
-    return f"nullif(nullif(get(fields, get(positions, {slot}) - 1), ''), 'NULL')"
-
-
 def field_text(file_name: str, column: str) -> str:
-    """SQL over ``feed_lines`` for a field as written."""
-    return slot_text(list(FEED_FILES[file_name]).index(column))
+    """The column of ``feed_lines`` that holds a field as written."""
+    return f"text_{list(FEED_FILES[file_name]).index(column)}"
 
 
 def field_value(file_name: str, column: str) -> str:
@@ -128,14 +123,14 @@ def line_fault(file_name: str, checked: Iterable[str], key: str | None = None) -
 def feed_lines(feed_files: DataFrame, *file_names: str) -> DataFrame:
     """One row per non-empty line below the header of the named files, or of all known ones, in a single scan.
 
-    Besides the file's own columns there are ``line_no`` (from 1, as an editor counts), ``line``, its
-    ``fields``, ``ragged``, and the ``positions`` of the known columns in the header (from 1; 0 if absent).
+    Besides the file's own columns there are ``line_no`` (from 1, as an editor counts), ``line`` and
+    ``ragged``. ``text_N`` is the field in the file's N-th known column, and ``positions[N]`` is where
+    the header has that column (from 0; -1 if it is absent).
     """
     file_names = file_names or tuple(FEED_FILES)
-    positions = {
-        name: f"array({', '.join(f'int(array_position(header, {column!r}))' for column in FEED_FILES[name])})"
-        for name in file_names
-    }
+    known = per_file({name: f"array({', '.join(map(repr, FEED_FILES[name]))})" for name in file_names})
+    slots = range(max(len(FEED_FILES[name]) for name in file_names))
+    texts = ", ".join(f"IF(field_{slot} IN ('', 'NULL'), NULL, field_{slot}) AS text_{slot}" for slot in slots)
     origin = ["feed_id", "file_name", "delivered_at"]
     return (
         feed_files.where(f"file_name IN ({', '.join(map(repr, file_names))})")
@@ -147,14 +142,19 @@ def feed_lines(feed_files: DataFrame, *file_names: str) -> DataFrame:
             "text",
             "octet_length(text) - octet_length(body) AS header_index",
             "size(header) AS width",
-            f"{per_file(positions)} AS positions",
+            f"transform({known}, name -> int(array_position(header, name)) - 1) AS positions",
         )
         .selectExpr("*", r"posexplode(split(text, '\n')) AS (line_index, line)")
         .where("line_index > header_index AND line != ''")
+        .selectExpr("*", "split(line, ',') AS fields")
+        .selectExpr("*", *[f"get(fields, get(positions, {slot})) AS field_{slot}" for slot in slots])
         # Filters can't be pushed through a generator, so a line is split once and not once per predicate.
-        .selectExpr("*", "explode(array(split(line, ','))) AS fields")
         .selectExpr(
-            *origin, "line_index + 1 AS line_no", "line", "fields", "size(fields) != width AS ragged", "positions"
+            *origin,
+            "line_index + 1 AS line_no",
+            "line",
+            "positions",
+            f"inline(array(struct(size(fields) != width AS ragged, {texts})))",
         )
     )
 

@@ -82,12 +82,14 @@ class FeedStore:
         def append_typed(name: str) -> None:
             values = [f"{field_value(name, column)} AS {column}" for column in FEED_FILES[name]]
             records = lines.where(f"file_name = {name!r} AND reason IS NULL")
-            append(self._tables[name], records.selectExpr("*", "split(line, ',') AS fields").selectExpr("*", *values))
+            append(self._tables[name], records.selectExpr("feed_id", *values))
 
         # One pass checks all lines and sorts them by file, so that each table reads only its own.
         fault = per_file({name: line_fault(name, columns) for name, columns in FEED_FILES.items()})
-        checked = feed_lines(feed_files).selectExpr(
-            "feed_id", "line_no", "line", "positions", f"{fault} AS reason", "file_name"
+        checked = (
+            feed_lines(feed_files)
+            .selectExpr("*", f"{fault} AS reason")
+            .selectExpr("* EXCEPT (delivered_at, positions, ragged, line)", "IF(reason IS NULL, NULL, line) AS line")
         )
         lines = materialize(checked, "file_name")
         side_by_side(

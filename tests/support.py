@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -82,3 +84,52 @@ def _close(actual, expected) -> bool:
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     return actual == expected
+
+
+def sql_of(job) -> str | None:
+    """The SQL that states a job's result, from the module beside the job's own."""
+    name = f"{job.__module__}_sql"
+    return getattr(import_module(name), job.__name__.upper(), None) if find_spec(name) else None
+
+
+def assert_matches_sql(spark, job, data_dir: str) -> DataFrame:
+    """Run a job with its defaults, compare it with its SQL, and return its result."""
+    result = job(spark, data_dir)
+    assert_same(result, run_sql(data_dir, sql_of(job)))
+    return result
+
+
+def written(spark, folder: str, name: str) -> DataFrame:
+    """A table in an output folder, read as plain Parquet."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def event(event_id: int, version: int, stage: str, minute: float, model_name: str = "m", run_id=None) -> dict:
+    """A row of ``registry_events``."""
+    return dict(event_id=event_id, model_name=model_name, version=version, stage=stage, changed_at=at(minute), run_id=run_id)
+
+
+def run(run_id: str, **columns) -> dict:
+    """A row of ``runs``."""
+    return dict(run_id=run_id, experiment_id=1, experiment_name="e", status="FINISHED", start_time=0) | columns
+
+
+def request(request_id: int, minute: float = 0, **columns) -> dict:
+    """A valid row of ``api_requests``."""
+    features = {"distance": "10", "speed": "30", "passenger_count": "5", "day_of_week": "1"}
+    body = dict(route_id="r", stop_id="s", request_time="2024-03-04T08:00:00Z", features=features)
+    log = dict(received_at=at(minute), logged_at=at(minute), model_name="m", worker_id=1, latency_ms=20.0, failed=False)
+    return dict(request_id=request_id) | body | log | columns
+
+
+def snapshot(snapshot_id: int, minute: float, error_rate: float | None = 0.0, **columns) -> dict:
+    """A row of ``telemetry``, calm unless told otherwise."""
+    figures = dict(error_rate=error_rate, latency_p95=150.0, request_count=500)
+    return dict(snapshot_id=snapshot_id, instance_id=1, model_name="m", checked_at=at(minute)) | figures | columns
+
+
+def constant_network(version: int, output: float, model_name: str = "m") -> dict:
+    """A row of ``model_weights`` that gives the same output for any input."""
+    shapes = ((4, 64), (64, 32), (32, 1))
+    layers = [{"weights": [[0.0] * outputs] * inputs, "bias": [output] * outputs} for inputs, outputs in shapes]
+    return dict(model_name=model_name, version=version, layers=layers)

@@ -1,0 +1,97 @@
+"""The operators that spread a hot key over tasks give the results of the plain ones, and do spread it."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from ridecast.operators import running, timeline
+from ridecast.operators.groups import with_fresh_ids
+from ridecast.operators.joins import lookup
+from ridecast.sources.tables import read_tables
+from tests.support import assert_same, event, put, request, tuples
+
+
+@pytest.fixture
+def skewed(spark):
+    """600 rows, half of them on key 0 and some on no key."""
+    return spark.range(600).selectExpr("id", "nullif(id % 2 * (id % 51), 7) AS key", "nullif(hash(id) % 5, 0) AS x")
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def largest_share_of_hot_key(rows):
+    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
+    return max(map(tasks.count, set(tasks))) / len(tasks)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salted_lookup_equals_a_join(spark, skewed, as_if_large, how):
+    details = spark.range(30).selectExpr("int(id) AS key", "id * 10 AS detail")
+    assert tuples(lookup(skewed, details, ["key"], how)) == tuples(skewed.join(details, "key", how))
+
+
+def test_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large, uncoalesced):
+    details = spark.range(30).selectExpr("id AS key", "id * 10 AS detail")
+    assert largest_share_of_hot_key(lookup(skewed, details, ["key"])) < 0.6
+
+
+def test_cut_groups_give_the_figures_of_one_window(skewed, as_if_large, uncoalesced):
+    figures = {
+        "total": running.sum_before("x"),
+        "overall": running.sum_overall("x"),
+        "lowest": running.min_before("x"),
+        "previous": running.last_before("x"),
+        "successor": running.next_value("id"),
+    }
+    before = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    expected = skewed.selectExpr(
+        "*",
+        f"coalesce(sum(x) {before}, 0) AS total",
+        "sum(x) OVER (PARTITION BY key) AS overall",
+        f"min(x) {before} AS lowest",
+        f"last(x, true) {before} AS previous",
+        "lead(id) OVER (PARTITION BY key ORDER BY id) AS successor",
+    )
+    result = running.with_running(skewed, ["key"], ["id"], figures)
+    assert_same(result, expected)
+    assert largest_share_of_hot_key(result) < 0.6
+
+
+def test_fresh_ids_are_unique_and_repeatable(skewed):
+    ids = tuples(with_fresh_ids(skewed, "fresh", 1000, ["id"]), "fresh", "id")
+    assert len(dict(ids)) == 600 and ids[0][0] > 1000
+    assert tuples(with_fresh_ids(skewed.repartition(7), "fresh", 1000, ["id"]), "fresh", "id") == ids
+
+
+def test_live_versions_from_a_broadcast_history(spark, data):
+    assert_live_versions_match_a_replay(spark, data)
+
+
+def test_live_versions_from_a_history_that_is_cut_and_sorted_in(spark, data, as_if_large, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_SHARED_EVENTS", 0)
+    assert_live_versions_match_a_replay(spark, data)
+
+
+def assert_live_versions_match_a_replay(spark, data):
+    draw = random.Random(1)
+    versions = [1, 2, 7, 8, 9, 63, 64, 2**40, 2**40 + 1]
+    stages = ["Production", "Archived", "Staging"]
+    events = [event(n, draw.choice(versions), draw.choice(stages), draw.randrange(40), draw.choice("ab")) for n in range(150)]
+    requests = [request(n, draw.randrange(-2, 84) / 2, model_name=draw.choice("abc")) for n in range(300)]
+    put(data, "registry_events", events)
+    put(data, "api_requests", requests)
+
+    def live(asked):
+        past = [e for e in events if e["model_name"] == asked["model_name"] and e["changed_at"] <= asked["received_at"]]
+        stage_of = {e["version"]: e["stage"] for e in sorted(past, key=lambda e: (e["changed_at"], e["event_id"]))}
+        return max((version for version, stage in stage_of.items() if stage == "Production"), default=None)
+
+    logged, history = read_tables(spark, data, "api_requests", "registry_events")
+    found = tuples(timeline.with_live_version(logged, "received_at", history), "request_id", "version")
+    assert found == [(asked["request_id"], live(asked)) for asked in requests]
