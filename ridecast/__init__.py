@@ -1,3 +1,11 @@
-"""Spark jobs for the whole life of a transit travel-time model, from schedule feeds to rollback."""
+"""Spark jobs for the life cycle of a transit travel-time model, from schedule feeds to rollback."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The few functions that run inside tasks are shipped with each job, so executors need numpy and
+# pyarrow but no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,121 +1,38 @@
-"""All jobs by name, as the command line offers them."""
+"""All jobs by name. A job is a public function of one of the modules below."""
 
-from ridecast.plans import (
-    evaluation,
-    experiments,
-    features,
-    feedback,
-    feeds,
-    monitoring,
-    registry,
-    retraining,
-    runs,
-    serving,
-    training,
-)
-from ridecast.streaming import experiments as experiment_streams
-from ridecast.streaming import feedback as feedback_streams
-from ridecast.streaming import feeds as feed_streams
-from ridecast.streaming import monitoring as monitoring_streams
-from ridecast.streaming import registry as registry_streams
-from ridecast.streaming import rollback as rollback_streams
-from ridecast.streaming import serving as serving_streams
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
 
-_JOBS = (
-    feeds.feed_load,
-    feeds.trips_upsert,
-    feeds.feed_duplicate_keys,
-    feeds.feed_null_rates,
-    feeds.feed_orphan_references,
-    feeds.route_fares,
-    feeds.agency_route_directory,
-    feeds.service_dates,
-    feeds.scheduled_trips_per_day,
-    feeds.scheduled_trip_features,
-    feeds.trips_with_routes,
-    feeds.agency_trip_rollup,
-    feeds.route_endpoints,
-    features.record_validation_report,
-    features.clipped_trip_features,
-    features.category_codes,
-    features.encoded_records,
-    features.stable_split,
-    features.exact_size_split,
-    features.split_overlap_check,
-    features.scaler_fit,
-    features.target_leakage_check,
-    features.training_set_prepare,
-    features.demo_trip_dataset,
-    training.model_train,
-    training.full_feature_model_train,
-    training.demo_model_train,
-    training.training_loss_history,
-    training.dense_network_train,
-    training.linear_baseline_fit,
-    training.candidate_model_selection,
-    retraining.daily_retrain,
-    evaluation.model_evaluate,
-    evaluation.staging_vs_production,
-    evaluation.run_error_metrics,
-    evaluation.residual_density,
-    evaluation.error_by_route_type_and_hour,
-    evaluation.worst_routes_per_version,
-    evaluation.prediction_intervals,
-    feedback.feedback_backfill,
-    feedback.live_accuracy_by_version,
-    experiments.traffic_split,
-    experiments.ab_test_report,
-    experiments.ab_labelled_predictions,
-    experiments.ab_group_metrics,
-    experiments.ab_route_significance,
-    experiments.ab_error_boxplot,
-    experiments.ab_error_quartiles_approx,
-    experiments.ab_prediction_density,
-    experiments.ab_daily_progress,
-    runs.run_log_merge,
-    runs.latest_run_metrics,
-    runs.run_info,
-    runs.run_comparison,
-    runs.best_runs_per_experiment,
-    runs.quality_gate,
-    runs.early_stopping_replay,
-    runs.experiment_create,
-    registry.current_stages,
-    registry.stage_history,
-    registry.production_model_metadata,
-    registry.model_resolution,
-    registry.previous_version,
-    registry.version_registration,
-    registry.staging_promotion,
-    registry.rollback_transitions,
-    serving.request_validation,
-    serving.request_time_features,
-    serving.model_input_vectors,
-    serving.serving_feature_skew,
-    serving.version_at_request,
-    serving.request_replay_scoring,
-    serving.network_batch_score,
-    monitoring.request_counters,
-    monitoring.latency_histogram,
-    monitoring.running_latency_total,
-    monitoring.slo_windows,
-    monitoring.health_windows,
-    monitoring.version_health_approx,
-    monitoring.telemetry_validation,
-    monitoring.rollback_checks,
-    monitoring.alert_incidents,
-    monitoring.rollback_chain,
-    feed_streams.feed_arrival_stream,
-    feedback_streams.feedback_ingest_stream,
-    feedback_streams.feedback_join_stream,
-    experiment_streams.ab_metrics_stream,
-    registry_streams.registry_state_stream,
-    serving_streams.request_scoring_stream,
-    serving_streams.rate_limit_stream,
-    monitoring_streams.health_windows_stream,
-    monitoring_streams.alert_notifications_stream,
-    rollback_streams.monitor_and_rollback,
-    rollback_streams.serve_with_live_rollback,
+_JOB_MODULES = (
+    "plans.feeds",
+    "plans.features",
+    "plans.training",
+    "plans.retraining",
+    "plans.evaluation",
+    "plans.feedback",
+    "plans.experiments",
+    "plans.runs",
+    "plans.registry",
+    "plans.serving",
+    "plans.monitoring",
+    "streaming.feeds",
+    "streaming.feedback",
+    "streaming.experiments",
+    "streaming.registry",
+    "streaming.serving",
+    "streaming.monitoring",
+    "streaming.rollback",
 )
 
-JOBS = {job.__name__: job for job in _JOBS}
+
+def _jobs_in(module_name: str) -> list[Job]:
+    functions = filter(inspect.isfunction, vars(import_module(module_name)).values())
+    return [job for job in functions if job.__module__ == module_name and not job.__name__.startswith("_")]
+
+
+JOBS: dict[str, Job] = {job.__name__: job for module in _JOB_MODULES for job in _jobs_in(f"ridecast.{module}")}

@@ -1,22 +1,20 @@
 """The command line: one subcommand per job, with the job's own arguments as options."""
 
-from __future__ import annotations
-
 import argparse
 import inspect
 import logging
 import signal
 import tomllib
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
-from ridecast.catalog import JOBS
+from ridecast.catalog import JOBS, Job
 from ridecast.session import build_session
 from ridecast.settings import DEFAULTS, Settings
 
+_INTERRUPTED_EXIT_CODE = 130
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result. Ctrl-C and SIGTERM stop a stream cleanly."""
@@ -36,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         result = JOBS[name](spark, **options)
     except KeyboardInterrupt:
-        parser.exit(130, f"{name} was stopped; the same output folder resumes it\n")
+        parser.exit(_INTERRUPTED_EXIT_CODE, f"{name} was stopped; the same output folder resumes it\n")
     if result_path:
         result.write.parquet(result_path)
     else:
@@ -49,37 +47,45 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_options(command, job)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("--data", dest="data_dir", required=True, metavar="FOLDER", help="where the input tables lie")
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    data_help = "where the input tables lie; of several folders, the first that has a table supplies it"
+    command.add_argument("--data", dest="data_dir", required=True, nargs="+", metavar="FOLDER", help=data_help)
     command.add_argument("--result", metavar="PATH", help="a new Parquet table for the result; else its top is shown")
-    hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag, kinds = f"--{name.replace('_', '-')}", typing.get_args(hints[name]) or (hints[name],)
+        flag = f"--{name.replace('_', '-')}"
+        kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
         if name == "output_dir":
             command.add_argument("--output", dest=name, required=True, metavar="FOLDER", help="where the job writes")
         elif name == "settings":
             command.add_argument("--config", type=Path, metavar="FILE", help="a TOML file of settings")
             command.add_argument("--set", action="append", default=[], metavar="SECTION.NAME=VALUE", help="one setting")
-        elif kinds[0] is bool:
+        elif kind is bool:
             command.add_argument(flag, action="store_true")
-        elif typing.get_origin(kinds[0]) is list:
+        elif typing.get_origin(kind) is list:
             command.add_argument(flag, nargs="+")
+        elif parameter.default is parameter.empty:
+            command.add_argument(flag, type=kind, required=True)
         else:
-            command.add_argument(flag, type=kinds[0], default=parameter.default, help="default: %(default)s")
+            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
 def load_settings(path: Path | None, assignments: Sequence[str] = ()) -> Settings:
     """The defaults, changed by a TOML file and then by assignments. A value that isn't TOML counts as text."""
     settings = DEFAULTS.changed(**tomllib.loads(path.read_text(encoding="utf-8"))) if path else DEFAULTS
-    for assignment in assignments:
-        try:
-            change = tomllib.loads(assignment)
-        except tomllib.TOMLDecodeError:
-            name, _, text = assignment.partition("=")
-            change = tomllib.loads(f"{name} = '{text}'")
-        settings = settings.changed(**change)
-    return settings
+    return settings.changed(**tomllib.loads("\n".join(map(_as_toml, assignments))))
+
+
+def _as_toml(assignment: str) -> str:
+    try:
+        tomllib.loads(assignment)
+    except tomllib.TOMLDecodeError:
+        name, _, text = assignment.partition("=")
+        return f"{name} = '{text}'"
+    return assignment

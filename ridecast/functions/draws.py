@@ -1,6 +1,4 @@
-"""Randomness keyed on a row's id, so that neither row order nor partitioning nor other rows change a draw."""
-
-from __future__ import annotations
+"""Randomness keyed on a row's id, so that row order, partitioning and other rows never change a draw."""
 
 import math
 from itertools import accumulate
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def percent_bucket(key: str, seed: int | str) -> Column:
-    """A bucket from 0 to 99, from the MD5 of ``seed:key``, which any other system can reproduce."""
+    """A bucket from 0 to 99. It comes from the MD5 of ``seed:key``, so that other systems can reproduce it."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
@@ -26,8 +24,11 @@ def normal(key: str, seed: str, mean: float, deviation: float) -> Column:
     return mean + deviation * radius * F.cos(2.0 * math.pi * uniform(key, f"{seed}:angle"))
 
 
-def poisson_from_uniform(draw: str, mean: float, highest: int) -> Column:
-    """The Poisson count that a uniform column stands for, by the inverse distribution, capped at ``highest``."""
+def poisson_quantile(share: str, mean: float, highest: int) -> Column:
+    """The Poisson count at the cumulative probability in the column ``share``, capped at ``highest``.
+
+    Applied to a uniform draw, this gives a Poisson draw.
+    """
     masses = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(highest))
-    steps = " ".join(f"WHEN `{draw}` <= {share!r}D THEN {count}" for count, share in enumerate(accumulate(masses)))
+    steps = " ".join(f"WHEN `{share}` <= {total!r}D THEN {count}" for count, total in enumerate(accumulate(masses)))
     return F.expr(f"CASE {steps} ELSE {highest} END")

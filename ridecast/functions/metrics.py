@@ -1,47 +1,73 @@
 """Regression metrics as aggregates over the columns ``actual`` and ``predicted``, and checks on them."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite
+from ridecast.functions.numbers import is_finite
 from ridecast.settings import Threshold
 
 
+def residual() -> Column:
+    """How much longer a ride took than predicted."""
+    return F.col("actual") - F.col("predicted")
+
+
+def absolute_error() -> Column:
+    """The size of the residual."""
+    return F.abs(residual())
+
+
+def squared_error() -> Column:
+    """The square of the residual."""
+    error = residual()
+    return error * error
+
+
+def relative_error() -> Column:
+    """The absolute error as a share of the actual value; null where that is zero."""
+    return F.abs(F.try_divide(residual(), "actual"))
+
+
 def mae() -> Column:
     """Mean absolute error."""
-    return F.expr("avg(abs(actual - predicted)) AS mae")
+    return F.avg(absolute_error()).alias("mae")
 
 
 def rmse() -> Column:
     """Root of the mean squared error."""
-    return F.expr("sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse")
+    return F.sqrt(F.avg(squared_error())).alias("rmse")
 
 
 def mape() -> Column:
     """Mean absolute percentage error over the nonzero actuals."""
-    return F.expr("100 * avg(abs(try_divide(actual - predicted, actual))) AS mape")
+    return (100 * F.avg(relative_error())).alias("mape")
 
 
 def r2(score_constant: bool = True) -> Column:
     """Share of the actuals' variance that the predictions explain.
 
     Equal actuals have no variance. They score 1 for a perfect fit and 0 otherwise, or null if
-    ``score_constant`` is off. Equality is judged by the range, which has no rounding error.
+    ``score_constant`` is off.
     """
-    constant = "double(bool_and(actual = predicted))" if score_constant else "NULL"
-    explained = "1 - try_divide(avg((actual - predicted) * (actual - predicted)), var_pop(actual))"
-    return F.expr(f"IF(min(actual) = max(actual), {constant}, {explained}) AS r2")
+    explained = F.when(varies(F.col("actual")), 1 - F.try_divide(F.avg(squared_error()), F.var_pop("actual")))
+    if score_constant:
+        explained = explained.otherwise(F.bool_and(residual() == 0).cast("double"))
+    return explained.alias("r2")
+
+
+def varies(value: Column) -> Column:
+    """Whether a group has two different values. Unlike a test on the variance, this has no rounding error."""
+    return F.min(value) < F.max(value)
 
 
 def improvement_pct(baseline: str, challenger: str) -> Column:
-    """By how many percent the challenger's error is below the baseline's; null if the baseline has none."""
-    return F.expr(f"try_divide(100 * ({baseline} - {challenger}), {baseline}) AS improvement_pct")
+    """By how many percent the challenger's error is below the baseline's; null if the baseline's is zero."""
+    return F.try_divide(100 * (F.col(baseline) - F.col(challenger)), baseline).alias("improvement_pct")
 
 
 def meets(threshold: Threshold) -> Column:
-    """Whether the column named after the metric passes. Null stays null; NaN and infinity fail."""
-    value = F.col(f"`{threshold.metric}`")
+    """Whether the column named after the threshold's metric passes. Null stays null; NaN and infinity fail."""
+    name = f"`{threshold.metric}`"
+    value = F.col(name)
     within = value >= threshold.limit if threshold.higher_is_better else value <= threshold.limit
-    return F.when(value.isNotNull(), all_finite(threshold.metric) & within)
+    return F.when(value.isNotNull(), is_finite(name) & within)

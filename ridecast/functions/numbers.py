@@ -1,26 +1,37 @@
-"""Numbers that may be missing, NaN, infinite or still text."""
+"""Numbers that may be missing, NaN, infinite or still text. A number is *finite* if it is none of the first three."""
 
-from __future__ import annotations
+import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number as JSON writes it, with nothing around it.
-_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-# The common JSON numbers that are too short to overflow, as a comma-separated list.
-_PLAIN_NUMBERS = r"\A(?:,-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?)*+\z"
-_INFINITY = float("inf")
+from ridecast.functions.columns import all_of
 
+_LARGEST = sys.float_info.max
+# From here on every double is a whole number.
+_ALWAYS_WHOLE = 2.0**52
+# Added to a base-2 logarithm, this makes it positive for every nonzero double.
+_EXPONENT_OFFSET = 1100
 
-def all_finite(*names: str) -> Column:
-    """Whether none of the columns is null, NaN or infinite. Never null, and it reaches Parquet scans as a filter."""
-    checks = (f"`{name}` IS NOT NULL AND `{name}` > double('-inf') AND `{name}` < double('inf')" for name in names)
-    return F.expr(" AND ".join(checks))
+# A number as JSON writes it.
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def finite(name: str) -> Column:
+def _in_finite_range(value: Column) -> Column:
+    """Spark sorts NaN above infinity, so this is false for both."""
+    return value.between(-_LARGEST, _LARGEST)
+
+
+def is_finite(*names: str) -> Column:
+    """Whether all the columns are finite. Never null."""
+    return all_of(column.isNotNull() & _in_finite_range(column) for column in map(F.col, names))
+
+
+def finite_or_null(name: str) -> Column:
     """The column's value if it is finite, else null, so that aggregates skip it."""
-    return F.when(all_finite(name), F.col(name))
+    value = F.col(name)
+    return F.when(_in_finite_range(value), value)
 
 
 def clip(value: Column, low: float, high: float) -> Column:
@@ -28,33 +39,33 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value.isNotNull() & ~F.isnan(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
-def whole_below(value: Column) -> Column:
-    """Floor that stays a double, since ``floor`` saturates beyond the 64-bit integers."""
-    return F.when(F.abs(value) < 2.0**52, F.floor(value).cast("double")).otherwise(value)
-
+def floor_as_double(value: Column) -> Column:
+    """Round down without leaving the doubles; the built-in ``floor`` saturates at the 64-bit integers."""
+    return F.when(F.abs(value) < _ALWAYS_WHOLE, F.floor(value).cast("double")).otherwise(value)
 
-def is_json_number(text: Column) -> Column:
-    """Whether the text is a finite JSON number. Never null."""
-    return F.coalesce(text.rlike(_JSON_NUMBER) & (F.abs(text.try_cast("double")) < _INFINITY), F.lit(False))
 
+def log_band(value: Column, bands_per_doubling: int) -> Column:
+    """The number of the logarithmic histogram band that a value falls in.
 
-def all_plain_numbers(texts: str) -> Column:
-    """A quick test of an array of texts: if it holds, each is a finite JSON number. One match serves the whole array."""
-    no_own_commas = f"NOT contains(array_join({texts}, ''), ',')"
-    return F.expr(f"',' || array_join({texts}, ',', '') RLIKE r'{_PLAIN_NUMBERS}' AND {no_own_commas}")
+    A larger value never gets a smaller number. Zero has band 0, and negative values mirror positive ones.
+    """
+    size = F.least(F.abs(value), F.lit(_LARGEST))
+    band = ((F.log2(size) + _EXPONENT_OFFSET) * bands_per_doubling).cast("int")
+    return F.when(value > 0, band).when(value < 0, -band).when(value == 0, 0)
 
 
 def json_number(text: Column) -> Column:
-    """The text as a double if it is a finite JSON number, else null."""
-    return F.when(is_json_number(text), text.try_cast("double"))
+    """The text as a double if it is a JSON number, else null. Nothing is trimmed; one too large is infinite."""
+    return F.when(text.rlike(rf"\A{_JSON_NUMBER}\z"), text.try_cast("double"))
 
 
-def log_band(name: str, bands_per_doubling: int) -> Column:
-    """The number of the logarithmic band that a finite value falls in; larger values never get a smaller one.
+def all_finite_json_numbers(texts: Column) -> Column:
+    """Whether every element of an array of texts is a finite JSON number.
 
-    Zero has band 0 and negative values mirror the positive ones. The offset exceeds the exponent of
-    the smallest double, which keeps the two sides apart.
+    One match on the joined texts does the work of a lambda per element, which would switch off code
+    generation for the whole stage. A comma within an element would pass as a separator, so it is ruled out.
     """
-    return F.expr(
-        f"IF(`{name}` = 0, 0, int(sign(`{name}`)) * int((log2(abs(`{name}`)) + 1100) * {bands_per_doubling}))"
-    )
+    joined = F.concat(F.array_join(texts, ",", "null"), F.lit(","))
+    well_formed = joined.rlike(rf"\A(?:{_JSON_NUMBER},)*+\z") & ~F.concat_ws("", texts).contains(",")
+    overflows = F.arrays_overlap(texts.try_cast("array<double>"), F.lit([math.inf, -math.inf]))
+    return (F.size(texts) == 0) | (well_formed & ~overflows)

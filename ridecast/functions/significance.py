@@ -1,17 +1,19 @@
 """Two-sample tests, computed from each group's count, mean and variance."""
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cohen's conventional names for an effect, each with the size at which it ends.
-_EFFECT_SIZES = (("negligible", 0.2), ("small", 0.5), ("medium", 0.8))
+from ridecast.functions.columns import first_label
+
+# Cohen's conventional names for an effect, each with the size at which the next begins.
+_EFFECT_LIMITS = {"negligible": 0.2, "small": 0.5, "medium": 0.8}
 
 # Beyond this the t distribution no longer changes, while its beta form starts to lose digits.
 _MAX_DEGREES_OF_FREEDOM = 1e9
+# Apache Commons Math ships with Spark, so p-values need no Python on the executors.
+_BETA_CLASS = "org.apache.commons.math3.special.Beta"
 
 
 class Sample(NamedTuple):
@@ -35,20 +37,20 @@ def cohens_d(first: Sample, second: Sample) -> Column:
 
 
 def two_sided_p(t: Column, degrees_of_freedom: Column) -> Column:
-    """The chance of a t at least this far from zero, by the incomplete beta function that ships with Spark."""
+    """The chance of a t statistic at least this far from zero if the groups don't differ."""
     freedom, half = F.least(degrees_of_freedom.cast("double"), F.lit(_MAX_DEGREES_OF_FREEDOM)), F.lit(0.5)
-    # Near zero the tail's argument would round to 1, so there the centre is computed instead.
-    centre = _incomplete_beta(F.try_divide(t * t, freedom + t * t), half, freedom / 2)
-    tails = _incomplete_beta(F.try_divide(freedom, freedom + t * t), freedom / 2, half)
-    return F.when(F.abs(t) < 1, 1 - centre).when(t.isNotNull(), tails)
+    squared = t * t
+    tails = _incomplete_beta(F.try_divide(freedom, freedom + squared), freedom / 2, half)
+    # Near zero the argument for the tails would round to 1, so there the centre is computed instead.
+    centre = _incomplete_beta(F.try_divide(squared, freedom + squared), half, freedom / 2)
+    return F.when(squared < 1, 1 - centre).when(t.isNotNull(), tails)
 
 
 def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
-    return F.java_method(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), x, a, b).cast("double")
+    return F.java_method(F.lit(_BETA_CLASS), F.lit("regularizedBeta"), x, a, b).cast("double")
 
 
 def effect_name(d: Column) -> Column:
     """The conventional name for an effect of this size; null stays null."""
     size = F.abs(d)
-    names = [F.when(size < end, name) for name, end in _EFFECT_SIZES]
-    return F.coalesce(*names, F.when(size.isNotNull(), "large"))
+    return first_label({name: size < limit for name, limit in _EFFECT_LIMITS.items()} | {"large": size.isNotNull()})

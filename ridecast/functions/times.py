@@ -1,13 +1,12 @@
-"""Arithmetic on UTC timestamps without a zone. None of it passes through the session's time zone."""
-
-from __future__ import annotations
+"""Arithmetic on UTC timestamps without a zone. None of it depends on the session's time zone."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
+_EXACT_SECONDS = "decimal(20,6)"
 
 # ISO 8601 date and time with up to six decimals (group 1), then nothing, Z or an offset of at most 18 hours.
 _ISO_TIME = (
@@ -21,38 +20,43 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def instant(moment: datetime) -> Column:
-    """A literal timestamp without a zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+def timestamp_literal(moment: datetime) -> Column:
+    """A literal timestamp without a zone. ``F.lit`` would attach the local one."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def minutes(count: int) -> Column:
     """A literal interval."""
-    return F.expr(f"INTERVAL '{count}' MINUTE")
+    return F.lit(count).cast("interval minute")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, to the microsecond."""
-    return (end - start).cast("decimal(20,6)").cast("double")
+    return (end - start).cast(_EXACT_SECONDS).cast("double")
 
 
 def epoch_millis(moment: Column) -> Column:
     """Whole milliseconds since 1970."""
-    return F.floor((moment - F.expr(_EPOCH)).cast("decimal(20,6)") * 1000).cast("bigint")
+    return F.floor((moment - timestamp_literal(_EPOCH)).cast(_EXACT_SECONDS) * 1000).cast("bigint")
 
 
 def from_epoch_millis(millis: Column) -> Column:
     """The timestamp that lies so many milliseconds after 1970."""
-    return F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH))
+    return F.timestamp_add("MILLISECOND", millis, timestamp_literal(_EPOCH))
+
+
+def period_start(name: str, length_minutes: int) -> Column:
+    """The start of the clock period, such as the minute or hour, that a timestamp column falls in."""
+    return F.window(name, f"{length_minutes} minutes")["start"]
 
 
-def period_number(moment: Column, hours: int) -> Column:
+def period_number(moment: Column, length_hours: int) -> Column:
     """Which period of the given length the moment falls in, counted from 1970."""
-    return F.floor((F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)) / hours)
+    return F.floor((F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)) / length_hours)
 
 
 def compact_stamp(moment: Column) -> Column:
-    """The moment as ``yyyyMMdd_HHmmss``."""
+    """The moment as ``yyyyMMdd_HHmmss``. ``date_format`` would shift times that the session's zone skips."""
     return F.translate(F.substring_index(moment.cast("string"), ".", 1), " -:", "_")
 
 

@@ -1,9 +1 @@
 """Travel-time regressors: their saved form, distributed fitting and scoring."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The only Python that runs inside tasks is in this package. It travels with each job, so executors
-# need numpy and pyarrow but no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,39 +1,27 @@
-"""Fitting networks under squared error on any number of rows.
+"""Fitting a network under squared error, with early stopping.
 
-Every method has the same shape: tasks reduce their rows to a summary whose size depends only on the
-network, Spark adds the summaries up, and the sum gives the next weights. Rows say by their ``split``
-whether they are ``train`` or ``val``; test rows are never read.
+Rows say by their ``split`` whether they are ``train`` or ``val``. Test rows are never read.
 """
 
-from __future__ import annotations
-
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import count, islice, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.models.network import Network, as_matrix
+from ridecast.models.gradient import descent_epochs, shard_count
+from ridecast.models.least_squares import output_layer_epochs
+from ridecast.models.network import Network
+from ridecast.models.passes import Epoch
 from ridecast.operators.scaling import fit_scaler
 from ridecast.settings import TrainingSettings
 
 log = logging.getLogger(__name__)
 
 _ONE_PASS_UNITS = 128
-# The weakest ridge penalty, per row. It keeps the solution steady against rounding in the sums.
-_LEAST_PENALTY = 1e-6
-# Gradient descent runs on at least this many shards, each of at most about this many rows.
-_MIN_SHARDS, _SHARD_ROWS = 8, 1_000_000
-# Adam's decay rates and its guard against dividing by zero, as Kingma and Ba recommend them.
-_MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
-# Up to this many tasks hand in their summaries directly; more are first added up by a shuffle.
-_MAX_DIRECT_TASKS = 64
 
 
 class Losses(NamedTuple):
@@ -53,177 +41,56 @@ class Fit(NamedTuple):
     n_val: int
 
 
-class _Cases(NamedTuple):
-    inputs: np.ndarray
-    labels: np.ndarray
-    is_val: np.ndarray
-
-
-class _Epoch(NamedTuple):
-    """A network with its summed squared errors and row counts, each for train and then for val."""
-
-    network: Network
-    errors: np.ndarray
-    rows: np.ndarray
-
-
 def fit_network(
-    rows: DataFrame, key: str, features: Sequence[str], label: str, settings: TrainingSettings, scale_on_val: bool = True
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    label: str,
+    settings: TrainingSettings,
+    scaler_splits: Sequence[str] = ("train", "val"),
 ) -> Fit:
-    """Fit by ``settings.method``, stop early on the validation loss and keep the best epoch.
+    """Fit a scaler and then a network by ``settings.method``, and keep the epoch with the lowest val loss.
 
-    ``key`` identifies a row. The scaler is fitted on the train rows, together with the val rows unless
-    ``scale_on_val`` is off.
+    ``key`` identifies a row. ``one_pass`` fits the output layer over one wide random layer. ``gradient``
+    starts in the same way from ``settings.hidden_units``, and goes on to train all layers.
     """
-    cases = rows.where("split IN ('train', 'val')").selectExpr(
-        f"xxhash64({key}) AS lot", "split = 'val' AS is_val", label, *features
-    )
-    statistics = fit_scaler(cases if scale_on_val else cases.where("NOT is_val"), features).collect()
-    scaler = Network([], *(np.array([row[name] or 0.0 for row in statistics]) for name in ("mean", "std")))
+    statistics = fit_scaler(rows.where(F.col("split").isin(*scaler_splits)), features).collect()
+    scaler = Network([], *(np.array([fitted[name] or 0.0 for fitted in statistics]) for name in ("mean", "std")))
+    known = rows.where("split IN ('train', 'val')")
+    columns = [(F.col("split") == "val").alias("is_val"), label, *features]
     if settings.method == "gradient":
-        fit = _fit_by_gradient(cases, scaler, statistics[0].n, settings)
+        n_rows, order = statistics[0].n, F.xxhash64(key)
+        shards = known.repartition(shard_count(n_rows), order).sortWithinPartitions(order).select(*columns)
+        fit = _fit_all_layers(shards, n_rows, scaler, settings)
     else:
-        fit = _stop_early(_output_layer_epochs(cases, scaler, [_ONE_PASS_UNITS], settings.seed), settings)
+        epochs = output_layer_epochs(known.select(*columns), scaler, [_ONE_PASS_UNITS], settings.seed)
+        fit = _stop_early(epochs, settings)
     if not fit.n_train:
         log.warning("there are no train rows, so the model predicts zero")
     return fit
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> Network | None:
-    """Ordinary least squares on all the rows, as a network of one layer in the columns' own units.
+def _fit_all_layers(shards: DataFrame, n_rows: int, scaler: Network, settings: TrainingSettings) -> Fit:
+    shards.persist()
+    try:
+        start = _stop_early(output_layer_epochs(shards, scaler, settings.hidden_units, settings.seed), settings)
+        if not start.n_train:
+            return start
+        return _stop_early(descent_epochs(shards, n_rows, start.network, settings), settings)
+    finally:
+        shards.unpersist()
+
 
-    It is solved from means and covariances. Collinear features share their weight; no rows give None.
-    """
-    covariances = [f"covar_pop({first}, {second})" for first in features for second in (*features, label)]
-    n, means, moments = rows.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in (*features, label))})",
-        f"array({', '.join(covariances)})",
-    ).first()
-    if not n:
-        return None
-    moments = np.reshape(moments, (len(features), -1))
-    spread = np.sqrt(np.diag(moments))
-    spread[spread == 0] = 1.0
-    slopes = np.linalg.lstsq(moments[:, :-1] / np.outer(spread, spread), moments[:, -1] / spread, 1e-12)[0] / spread
-    return Network([(slopes[:, None], np.array([means[-1] - slopes @ means[:-1]]))])
-
-
-def _stop_early(epochs: Iterator[_Epoch], settings: TrainingSettings) -> Fit:
+def _stop_early(epochs: Iterator[Epoch], settings: TrainingSettings) -> Fit:
     """Take epochs until ``patience`` in a row bring no lower val loss. Without val rows the train loss decides."""
     losses: list[Losses] = []
     best_number = 0
     for number, epoch in enumerate(islice(epochs, settings.epochs), 1):
-        train, val = (epoch.errors / np.maximum(epoch.rows, 1)).tolist()
-        losses.append(Losses(train, val if epoch.rows[1] else train))
+        n_train, n_val = map(int, epoch.n_rows)
+        train, val = (epoch.squared_errors / np.maximum(epoch.n_rows, 1)).tolist()
+        losses.append(Losses(train, val if n_val else train))
         if number == 1 or losses[-1].val < losses[best_number - 1].val:
-            best, best_number = epoch, number
+            best, best_number = epoch.network, number
         if number - best_number == settings.patience:
             break
-    return Fit(best.network, losses, best_number, int(best.rows[0]), int(best.rows[1]))
-
-
-def _sum_over_tasks(
-    cases: DataFrame, summarize: Callable[[Iterator[_Cases]], np.ndarray], size: int, tasks: int | None = None
-) -> np.ndarray:
-    """Add up the vectors that ``summarize`` makes of each task's batches. ``tasks`` is their number, if known."""
-
-    def unpack(batch: pa.RecordBatch) -> _Cases:
-        is_val, labels, *inputs = batch.columns
-        return _Cases(as_matrix(inputs), np.asarray(labels, dtype=np.float64), np.asarray(is_val))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"cell": np.arange(size), "value": summarize(map(unpack, batches))})
-
-    cells = cases.drop("lot").mapInArrow(run, "cell bigint, value double")
-    if tasks is None or tasks > _MAX_DIRECT_TASKS:
-        cells = cells.groupBy("cell").agg(F.sum("value").alias("value"))
-    summed = cells.toArrow()
-    return np.bincount(summed["cell"].to_numpy(), summed["value"].to_numpy(), size).astype(np.float64)
-
-
-def _random_layers(widths: Sequence[int], seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hidden layers with random weights. Each unit of the first sees two inputs, so it bends along one pair."""
-    random = np.random.default_rng(seed)
-    layers = [
-        (random.normal(0, math.sqrt(2 / inputs), (inputs, outputs)), random.normal(0, 1, outputs))
-        for inputs, outputs in pairwise(widths)
-    ]
-    chosen = random.random(widths[:2]).argsort(axis=0) < 2
-    layers[0] = (chosen * random.normal(0, math.sqrt(0.5), widths[:2]), layers[0][1])
-    return layers
-
-
-def _output_layer_epochs(cases: DataFrame, scaler: Network, widths: Sequence[int], seed: int) -> Iterator[_Epoch]:
-    """Ever closer output layers on top of random hidden ones, from a single pass over the rows.
-
-    The pass sums the products of all pairs of hidden units and the label. Those sums give the exact
-    loss of any output layer, so each epoch is a ridge fit to what the last left unexplained, with half
-    its penalty, and reads no data.
-    """
-    hidden = _random_layers([len(scaler.scaler_mean), *widths], seed)
-    untrained = scaler._replace(layers=[*hidden, (np.zeros((widths[-1], 1)), np.zeros(1))])
-    side = widths[-1] + 2
-
-    def products(batches: Iterator[_Cases]) -> np.ndarray:
-        sums = np.zeros((2, side, side))
-        for inputs, labels, is_val in batches:
-            terms = np.column_stack([untrained.layer_inputs(inputs)[-1], np.ones(len(labels)), labels])
-            for total, part in zip(sums, (terms[~is_val], terms[is_val])):
-                total += part.T @ part
-        return sums.ravel()
-
-    sums = _sum_over_tasks(cases, products, 2 * side * side).reshape(2, side, side)
-    rows = sums[:, -2, -2]
-    train = sums[0] / max(rows[0], 1)
-    output = np.zeros(side - 1)
-    for epoch in count():
-        penalties = np.append(np.full(side - 2, 0.5**epoch), 0.0) + _LEAST_PENALTY
-        unexplained = train[:-1, -1] - train[:-1, :-1] @ output
-        output = output + np.linalg.solve(train[:-1, :-1] + np.diag(penalties), unexplained)
-        residual = np.append(-output, 1.0)
-        network = scaler._replace(layers=[*hidden, (output[:-1, None], output[-1:])])
-        yield _Epoch(network, np.maximum(sums @ residual @ residual, 0.0), rows)
-
-
-def _fit_by_gradient(cases: DataFrame, scaler: Network, n_rows: int, settings: TrainingSettings) -> Fit:
-    """Train all layers. In each epoch every shard descends on its own rows, and the results are averaged."""
-    tasks = max(_MIN_SHARDS, math.ceil(n_rows / _SHARD_ROWS))
-    shards = cases.repartition(tasks, "lot").sortWithinPartitions("lot").persist()
-    try:
-        start = _stop_early(_output_layer_epochs(shards, scaler, settings.hidden_units, settings.seed), settings)
-        if not start.n_train:
-            return start
-        return _stop_early(_descent_epochs(shards, tasks, start.network, settings), settings)
-    finally:
-        shards.unpersist()
-
-
-def _descent_epochs(shards: DataFrame, tasks: int, network: Network, settings: TrainingSettings) -> Iterator[_Epoch]:
-    """One job per epoch, which both measures the weights that it is given and computes the next."""
-    size = 4 + len(network.flat_weights())
-    for epoch in count():
-        descend = partial(_descend, network, settings.learning_rate, settings.batch_size, [settings.seed, epoch])
-        errors, rows, weighted = np.split(_sum_over_tasks(shards, descend, size, tasks), [2, 4])
-        yield _Epoch(network, errors, rows)
-        network = network.viewing(weighted / rows[0])
-
-
-def _descend(start: Network, rate: float, batch_size: int, seed: list[int], batches: Iterator[_Cases]) -> np.ndarray:
-    """One shard's epoch of Adam: the start's errors, the row counts, and the new weights times the train rows."""
-    weights = start.flat_weights()
-    network, random = start.viewing(weights), np.random.default_rng(seed)
-    errors, rows, momentum, scale, steps = np.zeros(2), np.zeros(2), 0.0, 0.0, 0
-    for inputs, labels, is_val in batches:
-        errors += np.bincount(is_val, (labels - start.predict(inputs)) ** 2, 2)
-        rows += np.bincount(is_val, minlength=2)
-        order = random.permutation(np.flatnonzero(~is_val))
-        for first in range(0, len(order), batch_size):
-            picked = order[first : first + batch_size]
-            gradient = network.gradient(inputs[picked], labels[picked])
-            steps += 1
-            momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-            scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
-            unbiased_rate = rate * math.sqrt(1 - _SCALE_DECAY**steps) / (1 - _MOMENTUM_DECAY**steps)
-            weights -= unbiased_rate * momentum / (np.sqrt(scale) + _EPSILON)
-    return np.concatenate([errors, rows, weights * rows[0]])
+    return Fit(best, losses, best_number, n_train, n_val)

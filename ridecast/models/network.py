@@ -1,23 +1,21 @@
 """The form that every model here has: an optional scaler followed by dense layers."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Mapping
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
 
 class Network(NamedTuple):
-    """``layers`` holds pairs of weights (inputs by outputs) and biases. All layers but the last are rectified."""
+    """``layers`` holds pairs of weights (inputs by outputs) and biases. A ReLU follows all layers but the last."""
 
     layers: list[tuple[np.ndarray, np.ndarray]]
     scaler_mean: np.ndarray | None = None
     scaler_std: np.ndarray | None = None
 
     @classmethod
-    def from_row(cls, row: Mapping[str, Any]) -> Network:
+    def from_row(cls, row: Mapping[str, Any]) -> Self:
         """Read a row of ``model_weights``. Half a scaler counts as none."""
         layers = [(np.array(layer["weights"]), np.array(layer["bias"])) for layer in row["layers"]]
         if row["scaler_mean"] is None or row["scaler_std"] is None:
@@ -32,11 +30,15 @@ class Network(NamedTuple):
             "layers": [{"weights": weights.tolist(), "bias": bias.tolist()} for weights, bias in self.layers],
         }
 
+    def scaled(self, inputs: np.ndarray) -> np.ndarray:
+        """A matrix of raw inputs, one row per case, after the scaler. A deviation of 0 counts as 1."""
+        if self.scaler_mean is None:
+            return inputs
+        return (inputs - self.scaler_mean) / np.where(self.scaler_std == 0, 1.0, self.scaler_std)
+
     def layer_inputs(self, inputs: np.ndarray) -> list[np.ndarray]:
-        """What each layer receives for a matrix of raw inputs, one row per case."""
-        if self.scaler_mean is not None:
-            inputs = (inputs - self.scaler_mean) / np.where(self.scaler_std == 0, 1.0, self.scaler_std)
-        received = [inputs]
+        """What each layer receives for a matrix of raw inputs."""
+        received = [self.scaled(inputs)]
         for weights, bias in self.layers[:-1]:
             outputs = received[-1] @ weights
             outputs += bias
@@ -53,7 +55,7 @@ class Network(NamedTuple):
         """A copy of all weights and biases as one vector."""
         return np.concatenate([part.ravel() for layer in self.layers for part in layer])
 
-    def viewing(self, flat: np.ndarray) -> Network:
+    def with_weights(self, flat: np.ndarray) -> Self:
         """A network of this shape whose layers are views of the vector, and so follow its changes."""
         parts = [part for layer in self.layers for part in layer]
         pieces = np.split(flat, np.cumsum([part.size for part in parts]))
@@ -61,14 +63,14 @@ class Network(NamedTuple):
         return self._replace(layers=list(zip(views[::2], views[1::2])))
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the mean squared error, in the order of ``flat_weights``."""
+        """The gradient of the mean squared error by backpropagation, in the order of ``flat_weights``."""
         received = self.layer_inputs(inputs)
         last_weights, last_bias = self.layers[-1]
-        blame = (received[-1] @ last_weights + last_bias - labels[:, None]) * (2 / len(labels))
+        delta = (received[-1] @ last_weights + last_bias - labels[:, None]) * (2 / len(labels))
         parts: list[np.ndarray] = []
         for (weights, _), values in zip(self.layers[::-1], received[::-1]):
-            parts[:0] = (values.T @ blame).ravel(), blame.sum(axis=0)
-            blame = (blame @ weights.T) * (values > 0)
+            parts[:0] = (values.T @ delta).ravel(), delta.sum(axis=0)
+            delta = (delta @ weights.T) * (values > 0)
         return np.concatenate(parts)
 
 

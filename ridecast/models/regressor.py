@@ -1,41 +1,37 @@
 """A model that takes rows by column name: feature list, category encodings, scaler and network in one."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite
+from ridecast.functions.numbers import clip, is_finite
 from ridecast.models.fitting import Fit, fit_network
 from ridecast.models.network import Network
-from ridecast.models.scoring import output_of
-from ridecast.operators.encoding import FOLDS, MISSING_CODE, category_effects, ordinal_codes, with_codes
-from ridecast.operators.sizing import fits_broadcast
+from ridecast.models.scoring import network_output
+from ridecast.operators.encoding import FOLDS, MISSING_CODE, effect_codes, ordinal_codes, with_codes
 from ridecast.settings import TrainingSettings
-from ridecast.sources.schemas import LAYERS_TYPE
+from ridecast.skew.sizing import fits_broadcast
+from ridecast.sources.schemas import NETWORK_SCHEMA
 from ridecast.sources.scratch import materialize
-from ridecast.sources.tables import read_parquet, small_table, table_path, write_table
+from ridecast.sources.tables import local_table, read_parquet, table_path, write_table
 
 log = logging.getLogger(__name__)
 
-_MODEL_SCHEMA = (
-    "numbers array<string>, categories array<string>, unknown_code double, "
-    f"scaler_mean array<double>, scaler_std array<double>, layers {LAYERS_TYPE}"
-)
+_MODEL_SCHEMA = f"numbers array<string>, categories array<string>, unknown_code double, {NETWORK_SCHEMA}"
 _ENCODINGS_SCHEMA = "feature string, category string, code double"
 # Inputs are held within this size, so that no finite input can overflow the prediction.
-_LARGEST_INPUT = "1e100D"
+_LARGEST_INPUT = 1e100
 
 
 @dataclass(frozen=True)
-class Task:
-    """What to learn from which columns.
+class FeatureSpec:
+    """What to learn from which columns; ``key`` identifies a row.
 
-    Categories enter by their ordinal code, or with ``by_effect`` by how much their rides differ from
+    Categories enter by their ordinal code, or with ``target_encoded`` by how much their rows differ from
     what the numbers alone predict. The latter suits ids, whose order means nothing.
     """
 
@@ -43,16 +39,16 @@ class Task:
     label: str
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = ()
-    by_effect: bool = False
+    target_encoded: bool = False
 
-    def limited_to(self, columns: Sequence[str]) -> Task:
-        """The task with only those wanted features that the input has."""
+    def limited_to(self, columns: Sequence[str]) -> Self:
+        """The spec with only those wanted features that the input has."""
         if absent := [name for name in (*self.numbers, *self.categories) if name not in columns]:
             log.warning("training without the absent features %s", absent)
-        numbers, categories = (tuple(name for name in kind if name in columns) for kind in (self.numbers, self.categories))
+        numbers = tuple(name for name in self.numbers if name in columns)
         if not numbers:
             raise ValueError(f"the input has none of the features {self.numbers}")
-        return replace(self, numbers=numbers, categories=categories)
+        return replace(self, numbers=numbers, categories=tuple(name for name in self.categories if name in columns))
 
 
 @dataclass(frozen=True)
@@ -69,44 +65,51 @@ class Regressor:
         """Add ``predicted``, which is null where a number isn't finite."""
         codes = _code_names(self.categories)
         encoded = with_codes(rows, self.encodings, codes, self.unknown_code)
-        bounded = [F.expr(f"greatest(least({name}, {_LARGEST_INPUT}), -{_LARGEST_INPUT})") for name in self.numbers]
-        predicted = F.when(all_finite(*self.numbers), output_of(self.network, [*bounded, *codes.values()]))
-        return encoded.select(*rows.columns, predicted.alias("predicted"))
+        bounded = [clip(F.col(name), -_LARGEST_INPUT, _LARGEST_INPUT) for name in self.numbers]
+        predicted = network_output(self.network, [*bounded, *codes.values()])
+        return encoded.select(*rows.columns, F.when(is_finite(*self.numbers), predicted).alias("predicted"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as Parquet tables. The network goes last, so a model that loads is whole."""
         if self.categories:
-            write_table(self.encodings.selectExpr("feature", "category", "double(code) AS code"), folder, "encodings")
+            write_table(self.encodings.select("feature", "category", F.col("code").cast("double")), folder, "encodings")
         row = {"numbers": self.numbers, "categories": self.categories, "unknown_code": self.unknown_code}
-        write_table(small_table(spark, [row | self.network.to_row()], _MODEL_SCHEMA), folder, "network")
+        write_table(local_table(spark, [row | self.network.to_row()], _MODEL_SCHEMA), folder, "network")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Regressor:
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved model."""
         (row,) = read_parquet(spark, [table_path(folder, "network")], _MODEL_SCHEMA).collect()
-        encodings = read_parquet(spark, [table_path(folder, "encodings")], _ENCODINGS_SCHEMA) if row.categories else None
+        encodings = read_parquet(spark, [table_path(folder, "encodings")] if row.categories else [], _ENCODINGS_SCHEMA)
         return cls(Network.from_row(row), tuple(row.numbers), tuple(row.categories), encodings, row.unknown_code)
 
 
-def fit_regressor(rows: DataFrame, task: Task, settings: TrainingSettings) -> tuple[Regressor, Fit]:
+def fit_regressor(rows: DataFrame, spec: FeatureSpec, settings: TrainingSettings) -> tuple[Regressor, Fit]:
     """Fit encodings, scaler and network to rows with a ``split``. They are read several times, test rows never."""
-    task = task.limited_to(rows.columns)
+    spec = spec.limited_to(rows.columns)
     known = rows.where("split != 'test'")
-    codes = _code_names(task.categories)
-    encodings, unknown = None, MISSING_CODE
-    if task.categories and task.by_effect:
-        known = known.selectExpr("*", f"int(pmod(xxhash64('fold', {task.key}), {FOLDS})) AS fold")
-        base = fit_network(known, task.key, task.numbers, task.label, replace(settings, method="one_pass")).network
-        residuals = known.where("split = 'train'").withColumn("residual", F.col(task.label) - output_of(base, task.numbers))
-        encodings, unknown = materialize(category_effects(residuals, task.categories)), 0
-        known = with_codes(known, encodings, codes, unknown, "IF(split = 'train', code_without_fold[fold], code)")
-    elif task.categories:
-        encodings = materialize(ordinal_codes(known, task.categories))
+    codes = _code_names(spec.categories)
+    encodings, unknown_code = None, MISSING_CODE
+    if spec.categories and spec.target_encoded:
+        (known, encodings), unknown_code = _target_encode(known, spec, settings), 0
+    elif spec.categories:
+        encodings = materialize(ordinal_codes(known, spec.categories))
         known = with_codes(known, encodings, codes)
     if encodings is not None and not fits_broadcast(encodings):
-        known = materialize(known)
-    fit = fit_network(known, task.key, [*task.numbers, *codes.values()], task.label, settings)
-    return Regressor(fit.network, task.numbers, task.categories, encodings, unknown), fit
+        known = materialize(known.drop(*spec.categories))
+    fit = fit_network(known, spec.key, [*spec.numbers, *codes.values()], spec.label, settings)
+    return Regressor(fit.network, spec.numbers, spec.categories, encodings, unknown_code), fit
+
+
+def _target_encode(known: DataFrame, spec: FeatureSpec, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
+    """The rows with each category's effect on what a model of the numbers leaves unexplained, and those effects."""
+    base = fit_network(known, spec.key, spec.numbers, spec.label, replace(settings, method="one_pass")).network
+    folded = known.withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), spec.key), FOLDS).cast("int"))
+    is_train = F.col("split") == "train"
+    residuals = folded.where(is_train).withColumn("residual", F.col(spec.label) - network_output(base, spec.numbers))
+    encodings = materialize(effect_codes(residuals, spec.categories))
+    code = F.when(is_train, F.get("code_without_fold", "fold")).otherwise(F.col("code"))
+    return with_codes(folded, encodings, _code_names(spec.categories), 0, code), encodings.drop("code_without_fold")
 
 
 def _code_names(categories: Sequence[str]) -> dict[str, str]:

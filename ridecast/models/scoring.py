@@ -1,38 +1,37 @@
-"""Running networks over DataFrames, one matrix product per Arrow batch."""
-
-from __future__ import annotations
+"""Running networks over DataFrames, with one matrix product per layer and Arrow batch."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite
+from ridecast.functions.numbers import is_finite
 from ridecast.models.network import Network, as_matrix
-from ridecast.operators.joins import lookup
+from ridecast.operators.registry import VERSION_KEY
 from ridecast.operators.rides import NETWORK_INPUTS
-from ridecast.operators.sizing import group_rows
+from ridecast.skew.joins import hashable_columns, join_lookup
+from ridecast.skew.sizing import rows_per_task
 from ridecast.sources.scratch import materialize
-from ridecast.sources.tables import small_table
+from ridecast.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
 # The most networks that are broadcast together; a served network takes about 20 kB.
-MAX_SHARED_NETWORKS = 1000
-_VERSION = ["model_name", "version"]
+MAX_BROADCAST_NETWORKS = 1000
 
 
-def output_of(network: Network, inputs: Sequence[Column | str]) -> Column:
+def network_output(network: Network, inputs: Sequence[Column | str]) -> Column:
     """One network's output for some input columns. A bare linear layer needs no Python."""
     if len(network.layers) == 1 and network.scaler_mean is None:
         *slopes, intercept = network.flat_weights().tolist()
         columns = [F.col(column) if isinstance(column, str) else column for column in inputs]
-        return sum((column * slope for column, slope in zip(columns, slopes)), F.lit(intercept))
+        return sum((column * slope for column, slope in zip(columns, slopes, strict=True)), F.lit(intercept))
 
     @F.arrow_udf("double")
     def predict(*columns: pa.Array) -> pa.Array:
@@ -41,95 +40,97 @@ def output_of(network: Network, inputs: Sequence[Column | str]) -> Column:
     return predict(*inputs)
 
 
-class _Shelf:
-    """A bounded set of saved networks that is broadcast, and the table that says which ``slot`` each is in."""
-
-    def __init__(self, weights: DataFrame, rows: Sequence) -> None:
-        spark = weights.sparkSession
-        networks = [Network.from_row(row) for row in rows]
-        for row, network in zip(rows, networks):
-            if network.scaler_mean is None:
-                log.warning("version %d of %s has no scaler and takes its inputs raw", row.version, row.model_name)
-        # As plain tuples, because a broadcast doesn't carry classes with it.
-        self.networks = spark.sparkContext.broadcast([tuple(network) for network in networks])
-        slots = [{"model_name": row.model_name, "version": row.version, "slot": slot} for slot, row in enumerate(rows)]
-        self.slots = F.broadcast(small_table(spark, slots, "model_name string, version bigint, slot int"))
-
-
 class Scorer:
     """Scores rows that each name the network to use, in ``model_name`` and ``version``.
 
-    The networks are loaded once, when the scorer is made. If there are too many to broadcast, each is
-    shuffled to its own rows instead.
+    The networks come from a table like ``model_weights`` and are loaded once, when the scorer is made.
+    If there are too many to broadcast, each is shuffled to its own rows instead.
     """
 
     def __init__(self, weights: DataFrame) -> None:
-        head = weights.take(MAX_SHARED_NETWORKS + 1)
+        saved = weights.limit(MAX_BROADCAST_NETWORKS + 1).toArrow().to_pylist()
+        fits = len(saved) <= MAX_BROADCAST_NETWORKS
         self._weights = weights
-        self._shelf = _Shelf(weights, head) if len(head) <= MAX_SHARED_NETWORKS else None
+        self._broadcast = _BroadcastNetworks(weights.sparkSession, saved) if fits else None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is null without a saved network or if an input isn't finite."""
-        scored = self._score_shared(rows) if self._shelf else self._score_shuffled(rows)
-        return scored.select(*rows.columns, F.when(all_finite(*NETWORK_INPUTS), F.col("output")).alias("prediction"))
-
-    def _score_shared(self, rows: DataFrame) -> DataFrame:
-        networks = self._shelf.networks
-
-        @F.arrow_udf("double")
-        def predict(slot: pa.Array, *columns: pa.Array) -> pa.Array:
-            slots, inputs = np.asarray(slot.fill_null(-1)), as_matrix(columns)
-            outputs = np.zeros(len(slots))
-            for used in np.unique(slots[slots >= 0]):
-                outputs[slots == used] = Network(*networks.value[used]).predict(inputs[slots == used])
-            return pa.array(outputs, mask=slots < 0)
-
-        return rows.join(self._shelf.slots, _VERSION, "left").withColumn("output", predict("slot", *NETWORK_INPUTS))
-
-    def _score_shuffled(self, rows: DataFrame) -> DataFrame:
-        def predict(cases: pa.Table, saved: pa.Table) -> pa.Table:
-            outputs = pa.nulls(len(cases), pa.float64())
-            if len(cases) and len(saved):
-                network = Network.from_row(saved.to_pylist()[0])
-                outputs = pa.array(network.predict(as_matrix(cases.select(NETWORK_INPUTS).columns)))
-            return cases.append_column("output", outputs)
-
-        # A version's rows are salted into groups that fit a task, and its network is sent to each.
-        rows = materialize(rows)
-        salts = F.ceil(F.count("*") / group_rows(rows.sparkSession)).alias("salts")
-        usage = materialize(rows.groupBy(*_VERSION).agg(salts).join(self._weights, _VERSION, "left_semi"))
-        sized = lookup(rows, usage, _VERSION)
-        cases = sized.where("salts IS NOT NULL").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.col("salts")))
-        saved = self._weights.join(usage, _VERSION).selectExpr(
-            *self._weights.columns, "explode(sequence(0L, salts - 1)) AS salt"
-        )
-        pairs = cases.groupBy(*_VERSION, "salt").cogroup(saved.groupBy(*_VERSION, "salt"))
-        scored = pairs.applyInArrow(predict, cases.selectExpr("*", "double(NULL) AS output").schema)
-        return scored.unionByName(sized.where("salts IS NULL"), allowMissingColumns=True)
+        scored = self._broadcast.score_by_version(rows) if self._broadcast else _score_shuffled(rows, self._weights)
+        return scored.select(*rows.columns, F.when(is_finite(*NETWORK_INPUTS), F.col("output")).alias("prediction"))
 
 
 def score_with_each(rides: DataFrame, label: str, weights: DataFrame) -> DataFrame:
     """Every saved network's answer to every ride, as ``model_name``, ``version``, ``actual`` and ``predicted``.
 
-    The rides stay where they are and are read once per ``MAX_SHARED_NETWORKS`` networks. Aggregate the
-    result right away, and the rows that it multiplies out never reach a shuffle.
+    The rides stay where they are and are read once per ``MAX_BROADCAST_NETWORKS`` networks. Aggregate
+    the result right away, and the rows that it multiplies out never reach a shuffle.
     """
-    cases = rides.select(F.col(label).cast("double"), *NETWORK_INPUTS)
-    saved = weights.toLocalIterator()
-    pages = iter(lambda: list(islice(saved, MAX_SHARED_NETWORKS)), [])
-    shelves = [_Shelf(weights, page) for page in pages] or [_Shelf(weights, [])]
-    return reduce(DataFrame.union, (_score_with_shelf(cases, shelf) for shelf in shelves))
-
+    pages = batched(weights.toLocalIterator(), MAX_BROADCAST_NETWORKS)
+    broadcasts = [_BroadcastNetworks(rides.sparkSession, page) for page in pages]
+    broadcasts = broadcasts or [_BroadcastNetworks(rides.sparkSession, [])]
+    return reduce(DataFrame.union, (networks.score_with_each(rides, label) for networks in broadcasts))
+
+
+class _BroadcastNetworks:
+    """A bounded set of saved networks. Tasks know each by its ``slot``, so no text has to cross into Python."""
+
+    def __init__(self, spark: SparkSession, saved: Sequence[Mapping[str, Any]]) -> None:
+        networks, slots = [], []
+        for slot, row in enumerate(saved):
+            networks.append(Network.from_row(row))
+            slots.append({"model_name": row["model_name"], "version": row["version"], "slot": slot})
+            if networks[-1].scaler_mean is None:
+                log.warning("version %d of %s has no scaler and gets raw inputs", row["version"], row["model_name"])
+        # As plain tuples, because a broadcast doesn't carry classes with it.
+        self._networks = spark.sparkContext.broadcast([tuple(network) for network in networks])
+        self._slots = F.broadcast(local_table(spark, slots, "model_name string, version bigint, slot int"))
 
-def _score_with_shelf(cases: DataFrame, shelf: _Shelf) -> DataFrame:
-    networks = shelf.networks
+    def score_by_version(self, rows: DataFrame) -> DataFrame:
+        """Add the ``output`` of the network that each row names."""
+        networks = self._networks
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs = as_matrix(batch.columns[1:])
-            for slot, network in enumerate(map(Network._make, networks.value)):
-                slots = np.full(len(batch), slot, dtype=np.int32)
-                yield pa.record_batch({"slot": slots, "actual": batch[0], "predicted": network.predict(inputs)})
+        @F.arrow_udf("double")
+        def predict(slot_column: pa.Array, *columns: pa.Array) -> pa.Array:
+            slots, inputs = np.asarray(slot_column.fill_null(-1)), as_matrix(columns)
+            outputs = np.zeros(len(slots))
+            for slot in np.unique(slots[slots >= 0]):
+                outputs[slots == slot] = Network(*networks.value[slot]).predict(inputs[slots == slot])
+            return pa.array(outputs, mask=slots < 0)
 
-    scored = cases.mapInArrow(predict, "slot int, actual double, predicted double")
-    return scored.join(shelf.slots, "slot").select(*_VERSION, "actual", "predicted")
+        return rows.join(self._slots, VERSION_KEY, "left").withColumn("output", predict("slot", *NETWORK_INPUTS))
+
+    def score_with_each(self, rides: DataFrame, label: str) -> DataFrame:
+        """Every network's answer to every ride."""
+        networks = self._networks
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inputs = as_matrix(batch.columns[1:])
+                for slot, network in enumerate(map(Network._make, networks.value)):
+                    slots = np.full(len(batch), slot, dtype=np.int32)
+                    yield pa.record_batch({"slot": slots, "actual": batch[0], "predicted": network.predict(inputs)})
+
+        cases = rides.select(F.col(label).cast("double"), *NETWORK_INPUTS)
+        scored = cases.mapInArrow(predict, "slot int, actual double, predicted double")
+        return scored.join(self._slots, "slot").select(*VERSION_KEY, "actual", "predicted")
+
+
+def _score_shuffled(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``output`` by salting each version's rows into groups that fit a task, and sending its network to each."""
+
+    def predict(cases: pa.Table, saved: pa.Table) -> pa.Table:
+        outputs = pa.nulls(len(cases), pa.float64())
+        if len(cases) and len(saved):
+            network = Network.from_row(saved.to_pylist()[0])
+            outputs = pa.array(network.predict(as_matrix(cases.select(NETWORK_INPUTS).columns)))
+        return cases.append_column("output", outputs)
+
+    rows, n_salts = materialize(rows), F.col("n_salts")
+    sizes = rows.groupBy(*VERSION_KEY).agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("n_salts"))
+    sizes = materialize(sizes.join(weights, VERSION_KEY, "left_semi"))
+    sized = join_lookup(rows, sizes, VERSION_KEY)
+    cases = sized.where(n_salts.isNotNull()).withColumn("salt", F.pmod(F.xxhash64(*hashable_columns(rows)), n_salts))
+    saved = weights.join(sizes, VERSION_KEY).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    groups = cases.groupBy(*VERSION_KEY, "salt").cogroup(saved.drop("n_salts").groupBy(*VERSION_KEY, "salt"))
+    scored = groups.applyInArrow(predict, cases.withColumn("output", F.lit(None).cast("double")).schema)
+    return scored.unionByName(sized.where(n_salts.isNull()), allowMissingColumns=True)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know neither input nor output locations."""
+"""The logic of the jobs, as functions from DataFrames to DataFrames. Nothing here knows where a table lies."""

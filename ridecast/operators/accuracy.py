@@ -1,129 +1,133 @@
-"""How good stored predictions were. A prediction can be judged if both it and its actual are finite."""
-
-from __future__ import annotations
+"""How good predictions were. A prediction is *measurable* if both it and its actual value are finite."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
-from ridecast.functions.numbers import all_finite, whole_below
-from ridecast.operators.groups import top_per_key
-from ridecast.operators.joins import lookup
-from ridecast.operators.quantiles import holds_rank, nearest_rank, ranked_values
+from ridecast.functions.numbers import floor_as_double, is_finite
 from ridecast.operators.routes import with_route
-from ridecast.operators.sizing import measured, reusable
+from ridecast.skew.groups import top_per_key
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.quantiles import Percentile, exact_percentiles
+from ridecast.skew.sizing import materialize_if_large, with_known_size
 
 MODEL_VERSION = ["model_name", "model_version"]
 
 
-def judged(predictions: DataFrame, *others: str) -> DataFrame:
-    """``actual``, ``predicted`` and some other columns of the predictions that can be judged."""
-    return predictions.where(all_finite("actual", "predicted")).select(*others, "actual", "predicted")
+def measurable(predictions: DataFrame, *others: str) -> DataFrame:
+    """``actual``, ``predicted`` and some other columns of the measurable predictions."""
+    return predictions.where(is_finite("actual", "predicted")).select(*others, "actual", "predicted")
 
 
-def chart_cell(name: str) -> Column:
+def chart_cell(axis: str) -> Column:
     """The whole minute that ``actual``, ``predicted`` or the ``residual`` between them falls in."""
-    return whole_below(F.expr("actual - predicted" if name == "residual" else name)).alias(f"{name}_cell")
+    return floor_as_double(metrics.residual() if axis == "residual" else F.col(axis)).alias(f"{axis}_cell")
 
 
 def with_model_version(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """The predictions whose run is tagged with a ``model_name`` and ``model_version``, with those tags."""
-    tagged = runs.selectExpr("run_id", *[f"tags[{name!r}] AS {name}" for name in MODEL_VERSION]).dropna()
-    return lookup(predictions, measured(tagged), ["run_id"], "inner")
+    tagged = runs.select("run_id", *[F.col("tags")[name].alias(name) for name in MODEL_VERSION]).dropna()
+    return join_lookup(predictions, with_known_size(tagged), ["run_id"], "inner")
 
 
 def errors_per_run(predictions: DataFrame) -> DataFrame:
-    """Every run's regression metrics, range of actuals, and counts of what the metrics leave out."""
-    usable = all_finite("actual", "predicted")
+    """Every run's regression metrics, its range of actuals, and counts of what the metrics leave out."""
+    actual = F.col("actual")
     return (
-        predictions.withColumns({name: F.when(usable, F.col(name)) for name in ("actual", "predicted")})
+        predictions.withColumn("actual", F.when(is_finite("actual", "predicted"), actual))
         .groupBy("run_id")
         .agg(
-            F.expr("count(actual) AS n"),
-            F.expr("count_if(actual IS NULL) AS n_skipped"),
-            F.expr("count_if(actual = 0) AS n_zero_actual"),
+            F.count(actual).alias("n"),
+            F.count_if(actual.isNull()).alias("n_skipped"),
+            F.count_if(actual == 0).alias("n_zero_actual"),
             metrics.mae(),
             metrics.rmse(),
             metrics.mape(),
             metrics.r2(),
-            F.expr("min(actual) AS min_actual"),
-            F.expr("max(actual) AS max_actual"),
+            F.min(actual).alias("min_actual"),
+            F.max(actual).alias("max_actual"),
         )
     )
 
 
 def residual_cells(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Each experiment's predictions counted by whole minutes of prediction and residual."""
-    placed = lookup(judged(predictions, "run_id"), runs.select("run_id", "experiment_id"), ["run_id"], "inner")
-    return placed.groupBy("experiment_id", chart_cell("predicted"), chart_cell("residual")).agg(F.expr("count(*) AS n"))
+    return (
+        join_lookup(measurable(predictions, "run_id"), runs.select("run_id", "experiment_id"), ["run_id"], "inner")
+        .groupBy("experiment_id", chart_cell("predicted"), chart_cell("residual"))
+        .agg(F.count("*").alias("n"))
+    )
 
 
 def errors_by_type_and_hour(predictions: DataFrame, routes: DataFrame) -> DataFrame:
     """Errors per vehicle type and hour of the day. Predictions without a known type form one group."""
+    n_under = F.count_if(F.col("predicted") < F.col("actual"))
     return (
-        with_route(judged(predictions, "route_id", "predicted_at"), routes, "route_type")
-        .groupBy("route_type", F.expr("hour(predicted_at) AS hour_of_day"))
-        .agg(F.expr("count(*) AS n"), metrics.mae(), metrics.rmse(), F.expr("count_if(predicted < actual) AS n_under"))
+        with_route(measurable(predictions, "route_id", "predicted_at"), routes, "route_type")
+        .groupBy("route_type", F.hour("predicted_at").alias("hour_of_day"))
+        .agg(F.count("*").alias("n"), metrics.mae(), metrics.rmse(), n_under.alias("n_under"))
     )
 
 
 def worst_routes(predictions: DataFrame, runs: DataFrame, count: int) -> DataFrame:
     """The routes with the largest summed error for each model version, and their share of its whole error."""
-    per_route = reusable(
-        with_model_version(judged(predictions, "run_id", "route_id").where("route_id IS NOT NULL"), runs)
+    per_route = materialize_if_large(
+        with_model_version(measurable(predictions, "run_id", "route_id").where("route_id IS NOT NULL"), runs)
         .groupBy(*MODEL_VERSION, "route_id")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(abs(actual - predicted)) AS total_error"))
+        .agg(F.count("*").alias("n"), F.sum(metrics.absolute_error()).alias("total_error"))
     )
-    overall = per_route.groupBy(*MODEL_VERSION).agg(F.expr("sum(total_error) AS version_error"))
+    per_version = per_route.groupBy(*MODEL_VERSION).agg(F.sum("total_error").alias("version_error"))
     return (
         top_per_key(per_route, MODEL_VERSION, [F.desc("total_error"), "route_id"], count)
-        .join(overall, MODEL_VERSION)
-        .selectExpr(
+        .join(per_version, MODEL_VERSION)
+        .select(
             *MODEL_VERSION,
             "route_id",
             "place",
             "n",
             "total_error",
-            "total_error / n AS mae",
-            "try_divide(total_error, version_error) AS error_share",
+            (F.col("total_error") / F.col("n")).alias("mae"),
+            F.try_divide("total_error", "version_error").alias("error_share"),
         )
     )
 
 
 def open_prediction_intervals(predictions: DataFrame, confidence: float) -> DataFrame:
     """An interval for each prediction without an outcome, wide enough for that share of its run's past errors."""
-    errors = ranked_values(judged(predictions, "run_id"), ["run_id"], F.expr("abs(actual - predicted)"))
-    widths = errors.where(holds_rank(nearest_rank(confidence))).select("run_id", "n", "value")
-    waiting = predictions.where(all_finite("predicted") & ~all_finite("actual"))
-    return lookup(waiting.select("prediction_id", "run_id", "predicted"), measured(widths), ["run_id"]).selectExpr(
-        "prediction_id",
-        "run_id",
-        "predicted",
-        "coalesce(n, 0) AS n_errors",
-        "value AS half_width",
-        "predicted - value AS lower_bound",
-        "predicted + value AS upper_bound",
+    covering = {"half_width": Percentile(confidence, interpolated=False)}
+    widths = exact_percentiles(measurable(predictions, "run_id"), ["run_id"], metrics.absolute_error(), covering)
+    waiting = predictions.where(is_finite("predicted") & ~is_finite("actual"))
+    waiting = waiting.select("prediction_id", "run_id", "predicted")
+    predicted, half_width = F.col("predicted"), F.col("half_width")
+    return join_lookup(waiting, with_known_size(widths), ["run_id"]).select(
+        *waiting.columns,
+        F.coalesce("n", F.lit(0)).alias("n_errors"),
+        half_width,
+        (predicted - half_width).alias("lower_bound"),
+        (predicted + half_width).alias("upper_bound"),
     )
 
 
 def error_cells(scored: DataFrame, *keys: str) -> DataFrame:
     """Scored rows reduced to whole-minute cells, with sums from which both the charts and the metrics follow."""
     return scored.groupBy(*keys, *map(chart_cell, ("actual", "predicted", "residual"))).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(actual != 0) AS n_nonzero"),
-        F.expr("sum(abs(actual - predicted)) AS absolute_error"),
-        F.expr("sum((actual - predicted) * (actual - predicted)) AS squared_error"),
-        F.expr("sum(abs(try_divide(actual - predicted, actual))) AS relative_error"),
+        F.count("*").alias("n"),
+        F.count_if(F.col("actual") != 0).alias("n_nonzero"),
+        F.sum(metrics.absolute_error()).alias("absolute_error"),
+        F.sum(metrics.squared_error()).alias("squared_error"),
+        F.sum(metrics.relative_error()).alias("relative_error"),
     )
 
 
 def metrics_of_cells(cells: DataFrame, actual_variance: float, *keys: str) -> DataFrame:
     """The regression metrics of ``error_cells`` whose groups share the same actuals, which have this variance."""
-    explained = f"1 - sum(squared_error) / sum(n) / double('{actual_variance!r}')"
+    n = F.sum("n")
+    mean_square = F.sum("squared_error") / n
+    r2 = 1 - mean_square / actual_variance if actual_variance else (mean_square == 0).cast("double")
     return cells.groupBy(*keys).agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(absolute_error) / sum(n) AS mae"),
-        F.expr("sqrt(sum(squared_error) / sum(n)) AS rmse"),
-        F.expr("100 * try_divide(sum(relative_error), sum(n_nonzero)) AS mape"),
-        F.expr(f"{explained if actual_variance else 'double(sum(squared_error) = 0)'} AS r2"),
+        n.alias("n"),
+        (F.sum("absolute_error") / n).alias("mae"),
+        F.sqrt(mean_square).alias("rmse"),
+        (100 * F.try_divide(F.sum("relative_error"), F.sum("n_nonzero"))).alias("mape"),
+        r2.alias("r2"),
     )

@@ -1,24 +1,26 @@
 """Judging monitoring snapshots, and following each serving instance in and out of trouble."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite, finite
+from ridecast.functions.columns import first_label
+from ridecast.functions.numbers import finite_or_null, is_finite
 from ridecast.functions.times import minutes, seconds_between
-from ridecast.operators.running import last_before, with_running
 from ridecast.settings import MonitorSettings
+from ridecast.skew.running import last_before, with_running
 
-FIGURES = ("error_rate", "latency_p95", "request_count")
-INSTANCE = ["model_name", "instance_id"]
+HEALTH_FIGURES = ("error_rate", "latency_p95", "request_count")
+INSTANCE_KEY = ["model_name", "instance_id"]
 SNAPSHOT_ORDER = ["checked_at", "snapshot_id"]
 
 
 def _breached_limit(settings: MonitorSettings) -> Column:
     """The first limit that a finite figure exceeds, or null. A figure exactly on its limit passes."""
-    too_many_errors = finite("error_rate") > settings.max_error_rate
-    return F.when(too_many_errors, "error_rate").when(finite("latency_p95") > settings.max_latency_ms, "latency")
+    breaches = {
+        "error_rate": finite_or_null("error_rate") > settings.max_error_rate,
+        "latency": finite_or_null("latency_p95") > settings.max_latency_ms,
+    }
+    return first_label(breaches)
 
 
 def alert_reason(settings: MonitorSettings) -> Column:
@@ -27,29 +29,30 @@ def alert_reason(settings: MonitorSettings) -> Column:
 
 
 def _is_stale(settings: MonitorSettings) -> Column:
-    return (F.expr("checked_at - measured_at") > minutes(settings.stale_minutes)).eqNullSafe(True)
+    """Whether the figures are known to be too old. Never null."""
+    return (F.col("checked_at") - F.col("measured_at") > minutes(settings.stale_minutes)).eqNullSafe(True)
 
 
 def snapshot_verdicts(telemetry: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """Whether each snapshot is empty, incomplete, stale or valid. An unknown age doesn't make it stale."""
-    n_missing = sum((~all_finite(name)).cast("int") for name in FIGURES)
-    verdict = F.when(n_missing == len(FIGURES), "empty").when(n_missing > 0, "incomplete")
+    """Whether each snapshot is empty, incomplete, stale or valid."""
+    n_missing = sum(finite_or_null(name).isNull().cast("int") for name in HEALTH_FIGURES)
+    faults = {"empty": n_missing == len(HEALTH_FIGURES), "incomplete": n_missing > 0, "stale": _is_stale(settings)}
     return telemetry.select(
         "snapshot_id",
         n_missing.alias("n_missing"),
         seconds_between(F.col("measured_at"), F.col("checked_at")).alias("age_seconds"),
-        verdict.when(_is_stale(settings), "stale").otherwise("valid").alias("verdict"),
+        first_label(faults).otherwise("valid").alias("verdict"),
     ).distinct()
 
 
 def rollback_verdicts(telemetry: DataFrame, settings: MonitorSettings) -> DataFrame:
     """Whether each snapshot, taken at face value, breaches a limit, and whether it has the requests to matter."""
-    blind = ~all_finite("error_rate") & ~all_finite("latency_p95")
+    has_metrics = is_finite("error_rate") | is_finite("latency_p95")
     breached = _breached_limit(settings)
     return telemetry.select(
         "snapshot_id",
         "model_name",
-        F.coalesce(breached, F.when(blind, "no_metrics").otherwise("ok")).alias("reason"),
+        F.coalesce(breached, F.when(has_metrics, "ok").otherwise("no_metrics")).alias("reason"),
         breached.isNotNull().alias("breach"),
         alert_reason(settings).isNotNull().alias("should_rollback"),
     ).distinct()
@@ -57,34 +60,48 @@ def rollback_verdicts(telemetry: DataFrame, settings: MonitorSettings) -> DataFr
 
 def valid_snapshots(telemetry: DataFrame, settings: MonitorSettings) -> DataFrame:
     """The complete and recent snapshots, repeats included, with the ``reason`` on those that alert."""
-    return telemetry.where(all_finite(*FIGURES) & ~_is_stale(settings)).select(
-        *INSTANCE, *SNAPSHOT_ORDER, "error_rate", "latency_p95", alert_reason(settings).alias("reason")
+    return telemetry.where(is_finite(*HEALTH_FIGURES) & ~_is_stale(settings)).select(
+        *INSTANCE_KEY, *SNAPSHOT_ORDER, "error_rate", "latency_p95", alert_reason(settings).alias("reason")
     )
 
 
+def model_alerts(telemetry: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """The valid snapshots that alert, repeats included, whichever instance they are from."""
+    alerting = valid_snapshots(telemetry, settings).where("reason IS NOT NULL")
+    return alerting.select("model_name", *SNAPSHOT_ORDER, "reason")
+
+
 def incidents(snapshots: DataFrame) -> DataFrame:
     """Each unbroken series of alerts among an instance's valid snapshots.
 
     The snapshots that follow one and the same calm snapshot are an incident's alerts and its recovery.
     """
-    last_calm = last_before("IF(reason IS NULL, snapshot_id, NULL)")
-    alerts_only = "FILTER (WHERE reason IS NOT NULL)"
+    is_alert = F.isnotnull("reason")
+
+    def of_alerts(value: Column) -> Column:
+        return F.when(is_alert, value)
+
+    looking_back = {
+        "last_calm_id": last_before(F.when(~is_alert, F.col("snapshot_id"))),
+        "follows_alert": last_before(is_alert),
+    }
+    onset, checked_at = F.min(F.struct(*SNAPSHOT_ORDER, "reason")), F.col("checked_at")
     return (
-        with_running(snapshots.distinct(), INSTANCE, SNAPSHOT_ORDER, {"last_calm": last_calm}, like=snapshots)
-        .groupBy(*INSTANCE, "last_calm")
+        with_running(snapshots.distinct(), INSTANCE_KEY, SNAPSHOT_ORDER, looking_back, sample_from=snapshots)
+        .where(is_alert | F.col("follows_alert"))
+        .groupBy(*INSTANCE_KEY, "last_calm_id")
         .agg(
-            F.expr(f"min(struct(checked_at, snapshot_id, reason)) {alerts_only} AS onset"),
-            F.expr(f"max(checked_at) {alerts_only} AS last_alert_at"),
-            F.expr("max(checked_at) FILTER (WHERE reason IS NULL) AS recovered_at"),
-            F.expr("count(reason) AS n_alerts"),
-            F.expr(f"max(error_rate) {alerts_only} AS max_error_rate"),
-            F.expr(f"max(latency_p95) {alerts_only} AS max_latency_p95"),
+            onset.alias("onset"),
+            F.max(of_alerts(checked_at)).alias("last_alert_at"),
+            F.max(F.when(~is_alert, checked_at)).alias("recovered_at"),
+            F.count_if(is_alert).alias("n_alerts"),
+            F.max(of_alerts(F.col("error_rate"))).alias("max_error_rate"),
+            F.max(of_alerts(F.col("latency_p95"))).alias("max_latency_p95"),
         )
-        .where("n_alerts > 0")
-        .selectExpr(
-            "onset.snapshot_id AS first_snapshot_id",
-            *INSTANCE,
-            "onset.checked_at AS started_at",
+        .select(
+            F.col("onset.snapshot_id").alias("first_snapshot_id"),
+            *INSTANCE_KEY,
+            F.col("onset.checked_at").alias("started_at"),
             "last_alert_at",
             "recovered_at",
             "onset.reason",
@@ -95,11 +112,17 @@ def incidents(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def with_transition(snapshots: DataFrame) -> DataFrame:
-    """Add to distinct valid snapshots the ``previous`` one as a struct, and the ``transition``: raised, cleared or null."""
-    previous = last_before(f"struct({', '.join(name for name in snapshots.columns if name not in INSTANCE)})")
-    return with_running(snapshots, INSTANCE, SNAPSHOT_ORDER, {"previous": previous}).selectExpr(
-        "*",
-        """CASE WHEN reason IS NOT NULL AND previous.reason IS NULL THEN 'raised'
-                WHEN reason IS NULL AND previous.reason IS NOT NULL THEN 'cleared' END AS transition""",
+def changed_transitions(added: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The snapshots whose ``transition`` (raised, cleared or null) is set or may be changed by added ones.
+
+    These are the added snapshots that make a transition, and the earlier-known snapshots that directly
+    follow an added one. ``neighbours`` must include those on either side of each added snapshot.
+    """
+    both = added.withColumn("is_new", F.lit(True)).unionByName(neighbours.withColumn("is_new", F.lit(False)))
+    is_alert, was_alert = F.isnotnull("reason"), F.isnotnull("previous.reason")
+    return (
+        with_running(both, INSTANCE_KEY, SNAPSHOT_ORDER, {"previous": last_before(F.struct("reason", "is_new"))})
+        .withColumn("transition", first_label({"raised": is_alert & ~was_alert, "cleared": was_alert & ~is_alert}))
+        .where("(is_new AND transition IS NOT NULL) OR (NOT is_new AND previous.is_new)")
+        .select(*added.columns, "transition")
     )

@@ -1,17 +1,24 @@
 """Stand-in measurements for scheduled trips, to try the training chain before any ride has been observed."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.draws import normal, poisson_from_uniform, uniform
+from ridecast.functions.draws import normal, poisson_quantile, uniform
 from ridecast.functions.numbers import clip
+from ridecast.operators.encoding import ordinal_codes, with_codes
 from ridecast.operators.rides import PLAUSIBLE
+from ridecast.operators.routes import with_route
+from ridecast.operators.splits import with_exact_split
+from ridecast.settings import SplitSettings
 
 DEMO_MEASUREMENTS = ("distance_km", "passenger_count", "speed_kmh")
 DEMO_LABEL = "trip_duration_minutes"
 
+# The distributions of the stand-ins: normal minutes, normal kilometres and a Poisson passenger count.
+_DURATION = {"mean": 30.0, "deviation": 10.0}
+_DISTANCE = {"mean": 15.0, "deviation": 8.0}
+_MEAN_PASSENGERS = 20.0
+
 
 def with_stand_ins(trips: DataFrame, seed: int) -> DataFrame:
     """Add a random duration, distance and passenger count that depend only on the seed and ``trip_id``.
@@ -21,9 +28,9 @@ def with_stand_ins(trips: DataFrame, seed: int) -> DataFrame:
     """
     fewest, most = PLAUSIBLE["passenger_count"]
     draws = {
-        "_duration": normal("trip_id", f"{seed}:duration", mean=30.0, deviation=10.0),
-        "_distance": normal("trip_id", f"{seed}:distance", mean=15.0, deviation=8.0),
-        "_load": uniform("trip_id", f"{seed}:passengers"),
+        "_duration": normal("trip_id", f"{seed}:duration", **_DURATION),
+        "_distance": normal("trip_id", f"{seed}:distance", **_DISTANCE),
+        "_crowding": uniform("trip_id", f"{seed}:passengers"),
     }
     return (
         trips.withColumns(draws)
@@ -31,7 +38,21 @@ def with_stand_ins(trips: DataFrame, seed: int) -> DataFrame:
             *trips.columns,
             clip(F.col("_duration"), *PLAUSIBLE["travel_time"]).alias(DEMO_LABEL),
             clip(F.col("_distance"), *PLAUSIBLE["distance"]).alias("distance_km"),
-            F.greatest(poisson_from_uniform("_load", mean=20.0, highest=most), F.lit(fewest)).alias("passenger_count"),
+            F.greatest(poisson_quantile("_crowding", _MEAN_PASSENGERS, most), F.lit(fewest)).alias("passenger_count"),
         )
-        .selectExpr("*", f"60 * distance_km / {DEMO_LABEL} AS speed_kmh")
+        .withColumn("speed_kmh", 60 * F.col("distance_km") / F.col(DEMO_LABEL))
     )
+
+
+def coded_demo_trips(trips: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
+    """Each trip once with its stand-ins, and its route type's code among the types that trips reach."""
+    reached = routes.join(trips.select("route_id").distinct(), "route_id", "left_semi")
+    typed = with_route(trips.select("trip_id", "route_id"), routes, "route_type")
+    coded = with_codes(typed, ordinal_codes(reached, ["route_type"]), {"route_type": "route_type_code"})
+    return with_stand_ins(coded.select("trip_id", "route_id", F.col("route_type_code").cast("int")).distinct(), seed)
+
+
+def split_demo_trips(trips: DataFrame, routes: DataFrame, settings: SplitSettings, seed: int) -> DataFrame:
+    """Each trip once with its stand-ins, its ``route_type`` and a ``split`` of exact sizes."""
+    typed = with_route(trips.select("trip_id", "route_id"), routes, "route_type").drop("route_found").distinct()
+    return with_stand_ins(with_exact_split(typed, "trip_id", settings), seed)

@@ -1,16 +1,18 @@
-"""Turning categories into numbers. Encodings are tables, so a feature may have any number of categories."""
+"""Turning categories into numbers. Encodings are tables, so a feature may have any number of categories.
 
-from __future__ import annotations
+An encoding has one row per ``feature`` and ``category`` (as text), with its ``code``.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ridecast.operators.joins import lookup
-from ridecast.operators.running import sum_before, with_running
-from ridecast.operators.sizing import measured
+from ridecast.functions.columns import labelled_rows
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.running import sum_before, with_running
+from ridecast.skew.sizing import with_known_size
 
 MISSING_CODE = -1
 FOLDS = 5
@@ -19,54 +21,59 @@ _PRIOR_ROWS = 20
 
 
 def _by_category(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    """Each row once per feature, with the ``category`` as text and, for integer features, as ``number``."""
-    cells = ", ".join(
-        f"{name!r}, string({name}), bigint({name if isinstance(rows.schema[name].dataType, IntegralType) else 'NULL'})"
-        for name in features
-    )
-    return rows.selectExpr(f"stack({len(features)}, {cells}) AS (feature, category, number)", *kept)
+    """Each row once per feature, with its ``category`` as text and, for an integer feature, as ``number``."""
+    categories = {}
+    for name in features:
+        number = F.col(name) if isinstance(rows.schema[name].dataType, IntegralType) else F.lit(None)
+        categories[name] = {"category": F.col(name).cast("string"), "number": number.cast("bigint")}
+    return rows.select(labelled_rows("feature", categories), *kept)
 
 
 def ordinal_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's categories with their row counts, numbered from 0 in sorted order; null has the code -1."""
-    counts = _by_category(rows, features).groupBy("feature", "category", "number").agg(F.expr("count(*) AS n_records"))
-    ranked = with_running(counts, ["feature"], ["number", "category"], {"rank": sum_before("int(category IS NOT NULL)")})
-    return ranked.selectExpr("feature", "category", f"IF(category IS NULL, {MISSING_CODE}, rank) AS code", "n_records")
+    """Each feature's categories with their ``n_records``, numbered from 0 in sorted order; null has the code -1."""
+    counts = _by_category(rows, features).groupBy("feature", "category", "number").agg(F.count("*").alias("n_records"))
+    is_known = F.isnotnull("category")
+    ranked = with_running(counts, ["feature"], ["number", "category"], {"rank": sum_before(is_known.cast("int"))})
+    code = F.when(is_known, F.col("rank")).otherwise(MISSING_CODE)
+    return ranked.select("feature", "category", code.alias("code"), "n_records")
 
 
-def category_effects(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each category's shrunk mean of the column ``residual``, as its ``code``.
+def effect_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Target encoding: each category's ``code`` is the shrunk mean of the column ``residual``.
 
-    ``code_without_fold[k]`` is the same without the rows whose ``fold`` is k. Training rows should
-    take that one, or a rare category would hand the model its own label.
+    ``code_without_fold[k]`` is the same without the rows whose ``fold`` is k. Training rows should take
+    that one, or a rare category would hand the model its own label.
     """
 
-    def effect(rows_used: str) -> str:
-        return f"sum(IF({rows_used}, residual, 0)) / (count_if({rows_used}) + {_PRIOR_ROWS})"
+    def effect(is_used: Column) -> Column:
+        return F.sum(F.when(is_used, F.col("residual")).otherwise(0)) / (F.count_if(is_used) + _PRIOR_ROWS)
 
+    without_each_fold = F.array(*[effect(F.col("fold") != fold).cast("float") for fold in range(FOLDS)])
     return (
         _by_category(rows, features, "residual", "fold")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
-        .agg(
-            F.expr(f"{effect('true')} AS code"),
-            F.expr(f"array({', '.join(effect(f'fold != {fold}') for fold in range(FOLDS))}) AS code_without_fold"),
-        )
+        .agg(effect(F.lit(True)).alias("code"), without_each_fold.alias("code_without_fold"))
     )
 
 
 def with_codes(
-    rows: DataFrame, encodings: DataFrame, names: Mapping[str, str], unknown: float = MISSING_CODE, code: str = "code"
+    rows: DataFrame,
+    encodings: DataFrame,
+    names: Mapping[str, str],
+    unknown: float = MISSING_CODE,
+    code: Column | str = "code",
 ) -> DataFrame:
     """Add a column for each feature in ``names``, which maps it to the new column's name.
 
-    Null and unseen categories get ``unknown``. ``code`` is SQL over the encoding's and the row's columns.
+    Null and unseen categories get ``unknown``. ``code`` may use the columns of both encoding and row.
     """
-    types = dict(rows.dtypes)
     for feature, name in names.items():
-        categories = encodings.where(f"feature = {feature!r}").selectExpr(
-            f"try_cast(category AS {types[feature]}) AS {feature}", "* EXCEPT (feature, category)"
+        categories = (
+            encodings.where(F.col("feature") == feature)
+            .withColumn(feature, F.col("category").try_cast(rows.schema[feature].dataType))
+            .drop("feature", "category")
         )
-        encoded = lookup(rows, measured(categories), [feature])
-        rows = encoded.selectExpr(*rows.columns, f"coalesce({code}, {unknown}) AS {name}")
+        joined = join_lookup(rows, with_known_size(categories), [feature])
+        rows = joined.select(*rows.columns, F.coalesce(code, F.lit(unknown)).alias(name))
     return rows

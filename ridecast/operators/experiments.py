@@ -1,22 +1,24 @@
 """A/B experiments: dividing traffic, and comparing the errors of the control and the treatment model."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
 from ridecast.functions.draws import percent_bucket
-from ridecast.functions.numbers import finite
+from ridecast.functions.numbers import finite_or_null
 from ridecast.functions.significance import Sample, cohens_d, effect_name, pooled_t, two_sided_p
-from ridecast.operators.accuracy import chart_cell, judged
-from ridecast.operators.joins import lookup
-from ridecast.operators.quantiles import PERCENTILE_ACCURACY, interpolated, ranked_values
-from ridecast.operators.sizing import measured, reusable
+from ridecast.operators.accuracy import chart_cell, measurable
 from ridecast.settings import ExperimentSettings
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.quantiles import PERCENTILE_ACCURACY, Percentile, exact_percentiles
+from ridecast.skew.sizing import materialize_if_large, with_known_size
+
+GROUP_NAMES = ("control", "treatment")
+GROUP_KEY = ["experiment_id", "ab_group"]
 
-GROUPS = ("control", "treatment")
-GROUP = ["experiment_id", "ab_group"]
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# How far a box plot's whiskers may reach beyond the box, in lengths of the box.
+_WHISKER_REACH = 1.5
 
 
 def caller_groups(requests: DataFrame, settings: ExperimentSettings) -> DataFrame:
@@ -25,85 +27,107 @@ def caller_groups(requests: DataFrame, settings: ExperimentSettings) -> DataFram
     callers = (
         requests.where("caller_id IS NOT NULL")
         .groupBy("caller_id")
-        .agg(F.expr("count(DISTINCT request_id) AS n_requests"))
+        .agg(F.count_distinct("request_id").alias("n_requests"))
         .withColumn("ab_group", F.when(in_control, "control").otherwise("treatment"))
     )
-    two_totals = callers.groupBy("ab_group").agg(F.expr("sum(n_requests) AS group_requests"))
-    return callers.join(F.broadcast(two_totals), "ab_group").selectExpr(
-        "caller_id", "ab_group", "n_requests", "group_requests", f"group_requests >= {settings.min_sample_size} AS enough_data"
+    two_totals = callers.groupBy("ab_group").agg(F.sum("n_requests").alias("group_requests"))
+    return callers.join(F.broadcast(two_totals), "ab_group").select(
+        "caller_id", "ab_group", "n_requests", "group_requests", _enough_data(F.col("group_requests"), settings)
     )
 
 
+def _enough_data(size: Column, settings: ExperimentSettings) -> Column:
+    return (size >= settings.min_sample_size).alias("enough_data")
+
+
 def group_runs(runs: DataFrame) -> DataFrame:
     """The runs whose ``group`` tag is exactly control or treatment, with it as ``ab_group``."""
-    tagged = runs.selectExpr("*", "tags['group'] AS ab_group", "tags['model_version'] AS model_version")
-    return tagged.where(f"ab_group IN {GROUPS}")
+    tags = F.col("tags")
+    labels = {"ab_group": tags["group"], "model_version": tags["model_version"]}
+    return runs.withColumns(labels).where(F.col("ab_group").isin(*GROUP_NAMES))
 
 
 def labelled_predictions(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """All predictions of both groups with their labels and errors. Values that aren't finite become null."""
-    values = predictions.select("prediction_id", "run_id", *[finite(name).alias(name) for name in ("actual", "predicted")])
-    labels = measured(group_runs(runs).select("run_id", *GROUP, "model_version"))
-    return lookup(values, labels, ["run_id"], "inner").selectExpr(
+    values = [finite_or_null(name).alias(name) for name in ("actual", "predicted")]
+    labels = with_known_size(group_runs(runs).select("run_id", *GROUP_KEY, "model_version"))
+    return join_lookup(predictions.select("prediction_id", "run_id", *values), labels, ["run_id"], "inner").select(
         "prediction_id",
         *labels.columns,
         "actual",
         "predicted",
-        "actual - predicted AS residual",
-        "abs(actual - predicted) AS abs_error",
+        metrics.residual().alias("residual"),
+        metrics.absolute_error().alias("abs_error"),
     )
 
 
 def group_errors(predictions: DataFrame, runs: DataFrame, *others: str) -> DataFrame:
-    """The predictions of both groups that can be judged, with experiment, group and absolute ``error``.
+    """The measurable predictions of both groups, with their experiment, group and absolute ``error``.
 
     This is what the comparisons below take. ``predictions`` may be a stream.
     """
-    labels = measured(group_runs(runs).select("run_id", *GROUP))
-    labelled = lookup(judged(predictions, "run_id", *others), labels, ["run_id"], "inner")
-    return labelled.selectExpr("*", "abs(actual - predicted) AS error")
+    labels = with_known_size(group_runs(runs).select("run_id", *GROUP_KEY))
+    labelled = join_lookup(measurable(predictions, "run_id", *others), labels, ["run_id"], "inner")
+    return labelled.withColumn("error", metrics.absolute_error())
 
 
 def group_metrics(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
     """Each group's regression metrics, pooled over its runs, and whether it is large enough to judge."""
-    measures = (metrics.mae(), metrics.rmse(), metrics.mape(), metrics.r2(score_constant=False))
-    return (
-        errors.groupBy(*GROUP)
-        .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT run_id) AS n_runs"), *measures)
-        .selectExpr("*", f"n >= {settings.min_sample_size} AS enough_data")
+    return errors.groupBy(*GROUP_KEY).agg(
+        F.count("*").alias("n"),
+        F.count_distinct("run_id").alias("n_runs"),
+        metrics.mae(),
+        metrics.rmse(),
+        metrics.mape(),
+        metrics.r2(score_constant=False),
+        _enough_data(F.count("*"), settings),
+    )
+
+
+def group_statistics(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """What a t-test needs of each group. Every aggregate is mergeable, so ``errors`` may be a stream."""
+    return errors.groupBy(*GROUP_KEY).agg(
+        F.count("*").alias("n"),
+        metrics.mae(),
+        metrics.rmse(),
+        F.var_samp("error").alias("error_variance"),
+        F.max("predicted_at").alias("last_predicted_at"),
+        _enough_data(F.count("*"), settings),
     )
 
 
-def _error_moments() -> list[Column]:
+def _error_in(group: str) -> Column:
+    return F.when(F.col("ab_group") == group, F.col("error"))
+
+
+def _moments_of_both_groups() -> list[Column]:
     """Aggregates for each group's count, mean and variance. Equal errors get a variance of exactly 0."""
     aggregates = []
-    for group in GROUPS:
-        error = f"IF(ab_group = {group!r}, error, NULL)"
+    for group in GROUP_NAMES:
+        error = _error_in(group)
         aggregates += [
-            F.expr(f"count({error}) AS {group}_n"),
-            F.expr(f"avg({error}) AS {group}_mae"),
-            F.expr(f"var_samp({error}) * int(min({error}) < max({error})) AS {group}_variance"),
+            F.count(error).alias(f"{group}_n"),
+            F.avg(error).alias(f"{group}_mae"),
+            (F.var_samp(error) * metrics.varies(error).cast("int")).alias(f"{group}_variance"),
         ]
     return aggregates
 
 
 def _with_tests(moments: DataFrame, settings: ExperimentSettings) -> DataFrame:
-    """Add the t-test and effect size. If the treatment errs less, t is positive and d is negative."""
-    control, treatment = (Sample(*(F.col(f"{group}_{part}") for part in ("n", "mae", "variance"))) for group in GROUPS)
+    """Add the t-test and the effect size. If the treatment errs less, t is positive and d is negative."""
+    control, treatment = (
+        Sample(F.col(f"{group}_n"), F.col(f"{group}_mae"), F.col(f"{group}_variance")) for group in GROUP_NAMES
+    )
     return (
         moments.withColumns({"t_statistic": pooled_t(control, treatment), "cohens_d": cohens_d(treatment, control)})
         .withColumn("p_value", two_sided_p(F.col("t_statistic"), control.n + treatment.n - 2))
-        .selectExpr("*", f"coalesce(p_value < {settings.significance_level}D, false) AS significant")
+        .withColumn("significant", (F.col("p_value") < settings.significance_level).eqNullSafe(True))
     )
 
 
-def _enough_in_both(settings: ExperimentSettings) -> Column:
-    return F.expr(f"least(control_n, treatment_n) >= {settings.min_sample_size} AS enough_data")
-
-
 def comparisons(errors: DataFrame, runs: DataFrame, settings: ExperimentSettings) -> DataFrame:
-    """The verdict on every experiment that has a run in either group, even one without predictions yet."""
-    moments = errors.groupBy("experiment_id").agg(*_error_moments())
+    """The outcome of every experiment that has a run in either group, even one without predictions yet."""
+    moments = errors.groupBy("experiment_id").agg(*_moments_of_both_groups())
     experiments = group_runs(runs).select("experiment_id").distinct()
     complete = experiments.join(moments, "experiment_id", "left").fillna(0, ["control_n", "treatment_n"])
     return _with_tests(complete, settings).select(
@@ -118,86 +142,79 @@ def comparisons(errors: DataFrame, runs: DataFrame, settings: ExperimentSettings
         "cohens_d",
         "significant",
         effect_name(F.col("cohens_d")).alias("effect"),
-        _enough_in_both(settings),
+        _enough_data(F.least("control_n", "treatment_n"), settings),
     )
 
 
 def route_comparisons(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
     """The same test on each route with two errors or more per group. P-values aren't corrected for their number."""
-    moments = errors.where("route_id IS NOT NULL").groupBy("experiment_id", "route_id").agg(*_error_moments())
-    return _with_tests(moments.where("least(control_n, treatment_n) >= 2"), settings).select(
+    moments = (
+        errors.where("route_id IS NOT NULL")
+        .groupBy("experiment_id", "route_id")
+        .agg(*_moments_of_both_groups())
+        .where("control_n >= 2 AND treatment_n >= 2")
+    )
+    return _with_tests(moments, settings).select(
         "experiment_id", "route_id", "control_n", "treatment_n", "t_statistic", "p_value", "cohens_d", "significant"
     )
 
 
 def error_boxplots(errors: DataFrame) -> DataFrame:
-    """Each group's exact quartiles, its extremes within 1.5 times their spread, and the count of errors beyond."""
-    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    boxes = (
-        ranked_values(errors, GROUP, F.col("error"))
-        .groupBy(*GROUP)
-        .agg(*[interpolated(share).alias(name) for name, share in quartiles.items()])
-    )
+    """Each group's exact quartiles, the ends of its whiskers, and the number of errors beyond those."""
+    error, q1, q3 = F.col("error"), F.col("q1"), F.col("q3")
+    boxes = exact_percentiles(errors, GROUP_KEY, error, {name: Percentile(share) for name, share in _QUARTILES.items()})
+    reach = _WHISKER_REACH * (q3 - q1)
+    is_inside = error.between(q1 - reach, q3 + reach)
     return (
-        lookup(errors.select(*GROUP, "error"), measured(boxes), GROUP)
-        .selectExpr("*", "error BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1) AS inside")
-        .groupBy(*GROUP)
+        join_lookup(errors.select(*GROUP_KEY, error), with_known_size(boxes), GROUP_KEY)
+        .groupBy(*boxes.columns)
         .agg(
-            F.expr("count(*) AS n"),
-            *[F.expr(f"max({name}) AS {name}") for name in quartiles],
-            F.expr("min(error) FILTER (WHERE inside) AS whisker_low"),
-            F.expr("max(error) FILTER (WHERE inside) AS whisker_high"),
-            F.expr("count_if(NOT inside) AS n_outliers"),
+            F.min(F.when(is_inside, error)).alias("whisker_low"),
+            F.max(F.when(is_inside, error)).alias("whisker_high"),
+            F.count_if(~is_inside).alias("n_outliers"),
         )
     )
 
 
 def estimated_error_quartiles(errors: DataFrame) -> DataFrame:
     """Each group's quartiles and 95th percentile from a mergeable sketch, in one pass and with no sort."""
-    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
-    estimates = f"percentile_approx(error, array{tuple(shares.values())}, {PERCENTILE_ACCURACY})"
-    return errors.groupBy(*GROUP).agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(error) AS min_error"),
-        *[F.expr(f"{estimates}[{nth}] AS {name}") for nth, name in enumerate(shares)],
-        F.expr("max(error) AS max_error"),
+    shares = _QUARTILES | {"p95": 0.95}
+    estimates = F.percentile_approx("error", list(shares.values()), PERCENTILE_ACCURACY)
+    return errors.groupBy(*GROUP_KEY).agg(
+        F.count("*").alias("n"),
+        F.min("error").alias("min_error"),
+        *[estimates[index].alias(name) for index, name in enumerate(shares)],
+        F.max("error").alias("max_error"),
     )
 
 
 def prediction_cells(errors: DataFrame) -> DataFrame:
     """Each group's predictions counted by whole minutes of actual and prediction, with the experiment's range."""
-    cells = reusable(
-        errors.groupBy(*GROUP, chart_cell("actual"), chart_cell("predicted")).agg(
-            F.expr("count(*) AS n"), F.expr("min(actual) AS low"), F.expr("max(actual) AS high")
+    cells = materialize_if_large(
+        errors.groupBy(*GROUP_KEY, chart_cell("actual"), chart_cell("predicted")).agg(
+            F.count("*").alias("n"), F.min("actual").alias("low"), F.max("actual").alias("high")
         )
     )
-    ranges = cells.groupBy("experiment_id").agg(F.expr("min(low) AS min_actual"), F.expr("max(high) AS max_actual"))
-    return lookup(cells.drop("low", "high"), measured(ranges), ["experiment_id"])
+    ranges = cells.groupBy("experiment_id").agg(F.min("low").alias("min_actual"), F.max("high").alias("max_actual"))
+    return join_lookup(cells.drop("low", "high"), with_known_size(ranges), ["experiment_id"])
 
 
 def daily_progress(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
     """Each experiment's sample sizes and errors up to each of its days. The window sees one row per day."""
-    daily, so_far = [], {}
-    to_date = "OVER (PARTITION BY experiment_id ORDER BY as_of_date)"
-    for group in GROUPS:
-        daily += [
-            F.expr(f"count_if(ab_group = {group!r}) AS {group}_count"),
-            F.expr(f"sum(error) FILTER (WHERE ab_group = {group!r}) AS {group}_error"),
-        ]
-        so_far[f"{group}_n"] = F.expr(f"sum({group}_count) {to_date}")
-        so_far[f"{group}_mae"] = F.expr(f"try_divide(sum({group}_error) {to_date}, sum({group}_count) {to_date})")
+    to_date = Window.partitionBy("experiment_id").orderBy("as_of_date")
+    daily, counts, means = [], [], []
+    for group in GROUP_NAMES:
+        daily += [F.count(_error_in(group)).alias(f"{group}_count"), F.sum(_error_in(group)).alias(f"{group}_sum")]
+        n = F.sum(f"{group}_count").over(to_date)
+        counts.append(n.alias(f"{group}_n"))
+        means.append(F.try_divide(F.sum(f"{group}_sum").over(to_date), n).alias(f"{group}_mae"))
     return (
-        errors.groupBy("experiment_id", F.expr("date(predicted_at) AS as_of_date"))
+        errors.groupBy("experiment_id", F.col("predicted_at").cast("date").alias("as_of_date"))
         .agg(*daily)
-        .withColumns(so_far)
+        .select("experiment_id", "as_of_date", *counts, *means)
         .select(
-            "experiment_id",
-            "as_of_date",
-            "control_n",
-            "treatment_n",
-            "control_mae",
-            "treatment_mae",
+            "*",
             metrics.improvement_pct("control_mae", "treatment_mae"),
-            _enough_in_both(settings),
+            _enough_data(F.least("control_n", "treatment_n"), settings),
         )
     )

@@ -1,14 +1,18 @@
-"""Quality checks on delivered schedule files. Each reads the files once, whatever the number of rules."""
+"""Quality checks on delivered schedule files. Each reads the files once, whatever the number of its rules.
 
-from __future__ import annotations
+Checks that compare the records of a feed first bring that feed's files together. The files are shuffled
+as compact text, and the far more numerous records then need no shuffle. A file is a single input row,
+so a feed is never more than a handful of rows that a task could already hold.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.sources.feeds import FEED_FILES, feed_lines, field_text, per_file
+from ridecast.functions.columns import labelled_rows, struct_of
+from ridecast.sources.feeds import FEED_FILES, by_file_name, feed_lines, field_text, known_columns
 
 # The columns that identify a record within its file.
-KEYS = {
+PRIMARY_KEYS = {
     "agency.txt": ("agency_id",),
     "calendar.txt": ("service_id",),
     "fare_attributes.txt": ("fare_id",),
@@ -29,40 +33,48 @@ FOREIGN_KEYS = {
 
 def duplicate_keys(feed_files: DataFrame) -> DataFrame:
     """Keys that several records of one file share. One variant means a plain repeat, more mean a conflict."""
-    key = per_file({name: " || ',' || ".join(field_text(name, part) for part in key) for name, key in KEYS.items()})
+    key_value = by_file_name({name: _key_text(name) for name in PRIMARY_KEYS})
     return (
-        feed_lines(feed_files, *KEYS)
+        feed_lines(feed_files.repartition("feed_id", "file_name"), *PRIMARY_KEYS)
         .where("NOT ragged")
-        .selectExpr("feed_id", "file_name", f"{key} AS key_value", "line")
-        .where("key_value IS NOT NULL")
+        .groupBy("feed_id", "file_name", key_value.alias("key_value"), "line")
+        .agg(F.count("*").alias("n_copies"))
         .groupBy("feed_id", "file_name", "key_value")
-        .agg(F.expr("count(*) AS n_records"), F.expr("count(DISTINCT line) AS n_variants"))
-        .where("n_records > 1")
+        .agg(F.sum("n_copies").alias("n_records"), F.count("key_value").alias("n_variants"))
+        .where("n_records > 1 AND n_variants > 0")
     )
 
 
+def _key_text(file_name: str) -> Column:
+    """The fields of a record's key joined by commas; null if any of them is."""
+    text, *others = (field_text(file_name, column) for column in PRIMARY_KEYS[file_name])
+    for part in others:
+        text = F.concat(text, F.lit(","), part)
+    return text
+
+
 def null_rates(feed_files: DataFrame) -> DataFrame:
     """How often each known column is null, for every file that has records."""
-    slots = range(max(map(len, FEED_FILES.values())))
-    tallies = ", ".join(
-        f"struct(max(get(positions, {slot})) >= 0 AS in_header, count(*) - count(text_{slot}) AS n_null)"
-        for slot in slots
-    )
-    names = per_file({name: f"array({', '.join(map(repr, columns))})" for name, columns in FEED_FILES.items()})
+    tallies = [
+        struct_of(in_header=F.max(F.get("positions", index)) > 0, n_filled=F.count(f"text_{index}"))
+        for index in range(max(map(len, FEED_FILES.values())))
+    ]
+    tally = F.get("tallies", "index")
+    n_null = F.col("n_records") - tally["n_filled"]
     return (
         feed_lines(feed_files)
         .where("NOT ragged")
         .groupBy("feed_id", "file_name")
-        .agg(F.expr("count(*) AS n_records"), F.expr(f"array({tallies}) AS tallies"))
-        .selectExpr("*", f"posexplode({names}) AS (slot, column_name)")
-        .selectExpr(
+        .agg(F.count("*").alias("n_records"), F.array(*tallies).alias("tallies"))
+        .select("*", F.posexplode(known_columns(FEED_FILES)).alias("index", "column_name"))
+        .select(
             "feed_id",
             "file_name",
             "column_name",
-            "tallies[slot].in_header AS in_header",
+            tally["in_header"].alias("in_header"),
             "n_records",
-            "tallies[slot].n_null AS n_null",
-            "tallies[slot].n_null / n_records AS null_rate",
+            n_null.alias("n_null"),
+            (n_null / F.col("n_records")).alias("null_rate"),
         )
     )
 
@@ -70,31 +82,31 @@ def null_rates(feed_files: DataFrame) -> DataFrame:
 def orphan_references(feed_files: DataFrame) -> DataFrame:
     """Ids that records point to although their feed doesn't define them.
 
-    Definitions and uses of an id meet in one aggregation, in place of an anti-join per foreign key.
+    The definitions and uses of an id meet in one aggregation, in place of an anti-join per foreign key.
     """
-    uses = ", ".join(
-        f"struct({name!r} AS file_name, count_if(file_name = {name!r}) AS n_records)" for name in FOREIGN_KEYS
-    )
+    uses = {name: F.count_if(F.col("file_name") == name).alias(name) for name in FOREIGN_KEYS}
+    per_file = labelled_rows("file_name", {name: {"n_records": F.col(f"`{name}`")} for name in uses})
     return (
-        feed_lines(feed_files)
+        feed_lines(feed_files.repartition("feed_id"))
         .where("NOT ragged")
-        .selectExpr("feed_id", "file_name", f"inline({per_file({name: _mentions(name) for name in FEED_FILES})})")
+        .select("feed_id", "file_name", F.inline(by_file_name({name: _mentioned_ids(name) for name in FEED_FILES})))
         .where("id IS NOT NULL")
         .groupBy("feed_id", "column_name", "id")
-        .agg(F.expr("bool_or(defines) AS defined"), F.expr(f"array({uses}) AS uses"))
-        .where("NOT defined")
-        .selectExpr("*", "inline(uses)")
+        .agg(F.bool_or("defines").alias("is_defined"), *uses.values())
+        .where("NOT is_defined")
+        .select("feed_id", "column_name", F.col("id").alias("missing_value"), per_file)
         .where("n_records > 0")
-        .selectExpr("feed_id", "file_name", "column_name", "id AS missing_value", "n_records")
+        .select("feed_id", "file_name", "column_name", "missing_value", "n_records")
     )
 
 
-def _mentions(file_name: str) -> str:
-    """SQL for the ids that a record of this file defines or uses."""
-    key = KEYS.get(file_name, ())
-    roles = dict.fromkeys(FOREIGN_KEYS.get(file_name, ()), "false") | ({key[0]: "true"} if len(key) == 1 else {})
-    mentions = (
-        f"struct({column!r} AS column_name, {field_text(file_name, column)} AS id, {defines} AS defines)"
-        for column, defines in roles.items()
-    )
-    return f"array({', '.join(mentions)})"
+def _mentioned_ids(file_name: str) -> Column:
+    """The ids in a record of this file, each with whether the record ``defines`` it or merely uses it."""
+    defines = dict.fromkeys(FOREIGN_KEYS.get(file_name, ()), False)
+    if len(key := PRIMARY_KEYS.get(file_name, ())) == 1:
+        defines[key[0]] = True
+    mentions = [
+        struct_of(column_name=F.lit(column), id=field_text(file_name, column), defines=F.lit(is_definition))
+        for column, is_definition in defines.items()
+    ]
+    return F.array(*mentions)

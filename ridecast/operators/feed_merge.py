@@ -1,12 +1,12 @@
 """Bringing the routes and trips of delivered feeds into the stored tables."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ridecast.operators.groups import last_per_key
+from ridecast.functions.columns import first_label, struct_of
+from ridecast.skew.groups import last_per_key
 from ridecast.sources.feeds import feed_lines, field_value, line_fault
 from ridecast.sources.schemas import SCHEMAS
 
@@ -17,18 +17,13 @@ _ORIGIN_SCHEMA = "delivered_at timestamp_ntz, feed_id bigint, line_no int"
 
 
 @dataclass(frozen=True)
-class Revisions:
-    """How the records of one schedule file revise one stored table."""
+class FeedMerge:
+    """How the records of one schedule file revise the stored table of the same name."""
 
     table: str
     key: str
     values: tuple[str, ...]
 
-    @property
-    def file_name(self) -> str:
-        """The file that revises the table."""
-        return f"{self.table}.txt"
-
     @property
     def schema(self) -> str:
         """The table's schema with each row's origin."""
@@ -36,41 +31,42 @@ class Revisions:
 
     def checked_lines(self, feed_files: DataFrame) -> DataFrame:
         """The file's lines with their typed values, and a ``reason`` on those that must be skipped."""
-        return feed_lines(feed_files, self.file_name).selectExpr(
+        file_name = f"{self.table}.txt"
+        return feed_lines(feed_files, file_name).select(
             *ORIGIN,
             "file_name",
             "line",
-            *[f"{field_value(self.file_name, column)} AS {column}" for column in (self.key, *self.values)],
-            f"{line_fault(self.file_name, self.values, self.key)} AS reason",
+            *[field_value(file_name, column).alias(column) for column in (self.key, *self.values)],
+            line_fault(file_name, self.values, self.key).alias("reason"),
         )
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """The most recently delivered row of each key."""
         return last_per_key(rows.select(self.key, *self.values, *ORIGIN), [self.key], ORIGIN)
 
+    def revisions(self, lines: DataFrame) -> DataFrame:
+        """The winning record of each key among checked lines."""
+        return self.newest(lines.where("reason IS NULL"))
+
     def merge(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
-        """Stored rows (with origin) after the checked lines are applied.
+        """Stored rows, which have an origin, after the checked lines are applied.
 
         ``action`` says what happened to each: inserted, updated, unchanged, or kept if it wasn't delivered.
         """
-        sides = {"old": stored, "new": self.newest(lines.where("reason IS NULL"))}
-        packed = f"struct(struct({', '.join(self.values)}) AS data, struct({', '.join(ORIGIN)}) AS origin)"
-        old, new = (rows.selectExpr(self.key, f"{packed} AS {side}") for side, rows in sides.items())
+        packed = struct_of(data=F.struct(*self.values), origin=F.struct(*ORIGIN))
+        old, new = F.col("old"), F.col("new")
+        winner = F.when(old.isNull() | (new["origin"] >= old["origin"]), new).otherwise(old)
+        actions = {"inserted": old.isNull(), "kept": new.isNull(), "unchanged": winner["data"] == old["data"]}
         return (
-            old.join(new, self.key, "full")
-            .selectExpr("*", "IF(old IS NULL OR new.origin >= old.origin, new, old) AS merged")
-            .selectExpr(
-                self.key,
-                "merged.data.*",
-                "merged.origin.*",
-                """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                        WHEN merged.data <=> old.data THEN 'unchanged' ELSE 'updated' END AS action""",
-            )
+            stored.select(self.key, packed.alias("old"))
+            .join(self.revisions(lines).select(self.key, packed.alias("new")), self.key, "full")
+            .withColumns({"winner": winner, "action": first_label(actions).otherwise("updated")})
+            .select(self.key, "winner.data.*", "winner.origin.*", "action")
         )
 
 
-ROUTE_REVISIONS = Revisions("routes", "route_id", ("route_short_name", "agency_id", "route_long_name", "route_type"))
-TRIP_REVISIONS = Revisions("trips", "trip_id", ("route_id", "service_id", "shape_id"))
+ROUTES_MERGE = FeedMerge("routes", "route_id", ("route_short_name", "agency_id", "route_long_name", "route_type"))
+TRIPS_MERGE = FeedMerge("trips", "trip_id", ("route_id", "service_id", "shape_id"))
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:

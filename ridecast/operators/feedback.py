@@ -1,40 +1,39 @@
 """Outcomes that callers report, and the predictions that they belong to."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
-from ridecast.functions.numbers import all_finite, finite
+from ridecast.functions.columns import any_of, first_label
+from ridecast.functions.numbers import finite_or_null, is_finite
 from ridecast.functions.times import minutes, seconds_between
 from ridecast.operators.accuracy import MODEL_VERSION, with_model_version
-from ridecast.operators.groups import last_per_key
-from ridecast.operators.joins import lookup
 from ridecast.settings import Threshold
+from ridecast.skew.groups import last_per_key
+from ridecast.skew.joins import join_lookup
+
+_REPORT_ORDER = ["received_at", "feedback_id"]
 
 
 def report_fault() -> Column:
     """Why a report is of no use, or null. Zero and negative outcomes are taken as reported."""
-    nameless = F.expr("coalesce(prediction_id, '') = ''")
-    return F.when(nameless, "missing_prediction_id").when(~all_finite("actual_value"), "missing_value")
+    has_no_id = F.coalesce("prediction_id", F.lit("")) == ""
+    return first_label({"missing_prediction_id": has_no_id, "missing_value": ~is_finite("actual_value")})
 
 
 def latest_reports(feedback: DataFrame) -> DataFrame:
-    """The last finite report on each prediction id."""
-    return last_per_key(feedback.where(all_finite("actual_value")), ["prediction_id"], ["received_at", "feedback_id"])
+    """The last report with a finite value on each prediction id."""
+    return last_per_key(feedback.where(is_finite("actual_value")), ["prediction_id"], _REPORT_ORDER)
 
 
 def merge_outcomes(outcomes: DataFrame) -> DataFrame:
     """Reduce reports that each stand for ``n_reports`` to the last one per prediction and their total."""
     return (
         outcomes.groupBy("prediction_id")
-        .agg(F.expr("max(struct(received_at, feedback_id, actual_value)) AS last"), F.expr("sum(n_reports) AS n_reports"))
-        .select("prediction_id", "last.*", "n_reports")
+        .agg(F.max(F.struct(*_REPORT_ORDER, "actual_value")).alias("latest"), F.sum("n_reports").alias("n_reports"))
+        .select("prediction_id", "latest.*", "n_reports")
     )
 
 
@@ -44,32 +43,29 @@ def backfill(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     The predictions carry ``feedback_id`` and ``reported_at`` from earlier backfills, or nulls. An actual
     that came from a report yields to a later report; one that was stored with the prediction never does.
     """
-    reports = latest_reports(feedback).selectExpr(
-        "prediction_id", "struct(received_at AS reported_at, feedback_id, actual_value AS actual) AS report"
-    )
-    held = "struct(reported_at, feedback_id, actual)"
+    outcome_columns = ("reported_at", "feedback_id", "actual")
+    outcome = F.struct(*outcome_columns)
+    reports = latest_reports(feedback).withColumnsRenamed({"received_at": "reported_at", "actual_value": "actual"})
+    origin = first_label({"missing": F.isnull("actual"), "stored": F.isnull("feedback_id")}).otherwise("feedback")
     return (
-        predictions.withColumn("actual", finite("actual"))
-        .join(reports, "prediction_id", "left")
-        .selectExpr("*", f"IF(actual IS NOT NULL AND feedback_id IS NULL, {held}, greatest({held}, report)) AS outcome")
-        .drop("report", "reported_at", "feedback_id", "actual")
-        .selectExpr("* EXCEPT (outcome)", "outcome.*")
-        .selectExpr(
-            "*", "CASE WHEN actual IS NULL THEN 'missing' WHEN feedback_id IS NULL THEN 'stored' ELSE 'feedback' END AS origin"
-        )
+        predictions.withColumn("actual", finite_or_null("actual"))
+        .join(reports.select("prediction_id", outcome.alias("report")), "prediction_id", "left")
+        .withColumn("outcome", F.when(origin == "stored", outcome).otherwise(F.greatest(outcome, "report")))
+        .select(*predictions.drop(*outcome_columns).columns, "outcome.*")
+        .withColumn("origin", origin)
     )
 
 
 def unmatched_reports(feedback: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each report that names no known prediction, once."""
-    return lookup(feedback, predictions.select("prediction_id"), ["prediction_id"], "left_anti").distinct()
+    return join_lookup(feedback, predictions.select("prediction_id"), ["prediction_id"], "left_anti").distinct()
 
 
 def timely_pairs(reports: DataFrame, predictions: DataFrame, wait_minutes: int) -> DataFrame:
     """Each report with its prediction, if it came no earlier than that and at most so many minutes later."""
     predicted_at, received_at = F.col("predicted_at"), F.col("received_at")
     return (
-        lookup(reports, predictions, ["prediction_id"], "inner")
+        join_lookup(reports, predictions, ["prediction_id"], "inner")
         .where(received_at.between(predicted_at, predicted_at + minutes(wait_minutes)))
         .select(
             "feedback_id",
@@ -77,7 +73,7 @@ def timely_pairs(reports: DataFrame, predictions: DataFrame, wait_minutes: int)
             "run_id",
             "predicted",
             "actual_value",
-            F.expr("abs(actual_value - predicted) AS abs_error"),
+            F.abs(F.col("actual_value") - F.col("predicted")).alias("abs_error"),
             seconds_between(predicted_at, received_at).alias("delay_seconds"),
         )
     )
@@ -87,21 +83,21 @@ def daily_live_accuracy(
     predictions: DataFrame, runs: DataFrame, feedback: DataFrame, thresholds: Sequence[Threshold]
 ) -> DataFrame:
     """Each model version's errors per day by reported outcomes alone, ``degraded`` if ``mae`` or ``rmse`` fails."""
-    made = predictions.where(all_finite("predicted")).selectExpr(
-        "prediction_id", "run_id", "date(predicted_at) AS prediction_date", "predicted"
+    made = predictions.where(is_finite("predicted")).select(
+        "prediction_id", "run_id", F.col("predicted_at").cast("date").alias("prediction_date"), "predicted"
     )
-    outcomes = latest_reports(feedback).selectExpr("prediction_id", "actual_value AS actual")
-    failures = [metrics.meets(check).eqNullSafe(False) for check in thresholds if check.metric in ("mae", "rmse")]
+    outcomes = latest_reports(feedback).select("prediction_id", F.col("actual_value").alias("actual"))
+    checks = [metrics.meets(threshold) for threshold in thresholds if threshold.metric in ("mae", "rmse")]
     return (
         with_model_version(made, runs)
         .join(outcomes, "prediction_id", "left")
         .groupBy(*MODEL_VERSION, "prediction_date")
         .agg(
-            F.expr("count(*) AS n_predictions"),
-            F.expr("count(actual) AS n_reported"),
-            F.expr("count(actual) / count(*) AS coverage"),
+            F.count("*").alias("n_predictions"),
+            F.count("actual").alias("n_reported"),
+            (F.count("actual") / F.count("*")).alias("coverage"),
             metrics.mae(),
             metrics.rmse(),
         )
-        .withColumn("degraded", reduce(or_, failures, F.lit(False)))
+        .withColumn("degraded", any_of(check.eqNullSafe(False) for check in checks))
     )

@@ -1,12 +1,11 @@
 """Quality gates over rows that have one column per metric. Each threshold adds a column ``METRIC_ok``."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import all_of
 from ridecast.functions.metrics import meets
 from ridecast.settings import Threshold
 
@@ -14,11 +13,12 @@ from ridecast.settings import Threshold
 def with_required_checks(rows: DataFrame, thresholds: Sequence[Threshold]) -> DataFrame:
     """Check freshly computed metrics. A null one fails, and ``passed`` needs every check."""
     checks = {f"{threshold.metric}_ok": meets(threshold).eqNullSafe(True) for threshold in thresholds}
-    return rows.withColumns(checks).selectExpr("*", f"{' AND '.join(f'`{name}`' for name in checks)} AS passed")
+    return rows.withColumns(checks | {"passed": all_of(checks.values())})
 
 
 def with_available_checks(rows: DataFrame, thresholds: Sequence[Threshold]) -> DataFrame:
     """Check logged metrics. A null one is skipped, and ``passed`` needs at least one check and no failure."""
     checks = {f"{threshold.metric}_ok": meets(threshold) for threshold in thresholds}
-    made = F.expr(f"array_compact(array({', '.join(f'`{name}`' for name in checks)}))")
-    return rows.withColumns(checks).withColumns({"n_checked": F.size(made), "passed": F.array_min(made).eqNullSafe(True)})
+    n_checked = sum((check.isNotNull().cast("int") for check in checks.values()), F.lit(0))
+    passed = (n_checked > 0) & all_of(~check.eqNullSafe(False) for check in checks.values())
+    return rows.withColumns(checks | {"n_checked": n_checked, "passed": passed})

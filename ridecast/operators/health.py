@@ -1,142 +1,180 @@
 """Each model's request count, error rate and 95th latency percentile over sliding windows.
 
-Requests are never copied into the overlapping windows. They are first counted per slice of time and
-logarithmic band of latency, and only those counts slide. The counts show which band holds a window's
-percentile. That is already a close estimate, and the exact value needs only that band's latencies.
+Requests are never copied into the overlapping windows. They are counted once, per *slice* of time (the
+step between windows) and logarithmic *band* of latency, and only those histograms slide. A window's
+histogram shows which band holds its percentile. That is already a close estimate, and the exact value
+needs only the latencies in that band.
 """
 
-from __future__ import annotations
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import finite, log_band
-from ridecast.functions.times import minutes
+from ridecast.functions.numbers import finite_or_null, log_band
+from ridecast.functions.times import minutes, period_start
 from ridecast.operators.alerts import alert_reason
-from ridecast.operators.joins import lookup
-from ridecast.operators.quantiles import holds_rank, interpolated, nearest_rank, neighbour_ranks
-from ridecast.operators.running import sum_before, with_running
-from ridecast.operators.sizing import measured, reusable
-from ridecast.operators.traffic import clock_period
 from ridecast.settings import MonitorSettings
-
-SLICE = ["model_name", "slice_start"]
-WINDOW = ["model_name", "window_start"]
-BANDS_SCHEMA = "model_name string, slice_start timestamp_ntz, band int, requests bigint, failures bigint, value double"
-
-_SHARE = 0.95
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.quantiles import Percentile, rank_candidates
+from ridecast.sources.scratch import materialize
+
+SLICE_KEY = ["model_name", "slice_start"]
+WINDOW_KEY = ["model_name", "window_start"]
+HISTOGRAM_SCHEMA = (
+    "model_name string, slice_start timestamp_ntz, band int, n_requests bigint, n_failed bigint, slowest double"
+)
+HEALTH_SCHEMA = (
+    "model_name string, window_start timestamp_ntz, request_count bigint, error_rate double, latency_p95 double"
+)
+
+_PERCENT = 95
 # Bands for estimates are under one percent wide. Those that only narrow down a search can be wider.
-_FINE_BANDS, _COARSE_BANDS = 72, 4
-_UNTIMED_BAND = -(2**30)
-
-
-def _sliced(requests: DataFrame, settings: MonitorSettings, bands_per_doubling: int) -> DataFrame:
-    return requests.select(
-        "request_id",
-        "model_name",
-        clock_period(settings.check_minutes).alias("slice_start"),
-        "failed",
-        finite("latency_ms").alias("value"),
-    ).withColumn("band", F.coalesce(log_band("value", bands_per_doubling), F.lit(_UNTIMED_BAND)))
-
-
-def _band_counts(sliced: DataFrame) -> DataFrame:
-    return sliced.groupBy(*SLICE, "band").agg(
-        F.expr("count(*) AS requests"), F.expr("count_if(failed) AS failures"), F.expr("max(value) AS value")
-    )
+_FINE_BANDS, _COARSE_BANDS = 72, 16
+# The band of requests without a usable latency.
+_UNTIMED = -(2**30)
+_WINDOWS_PER_BLOCK = 144
+_LOCATION_SCHEMA = "n bigint, low_band int, high_band int, n_smaller bigint, is_changed boolean"
 
 
-def latency_bands(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """Distinct requests counted per model, slice and band. Counts of different batches can simply be stacked."""
-    return _band_counts(_sliced(requests, settings, _FINE_BANDS))
-
-
-def _in_each_window(slices: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """Repeat rows that have a ``slice_start`` for each ``window_start`` that covers it."""
-    window = F.window("slice_start", f"{settings.window_minutes} minutes", f"{settings.check_minutes} minutes")
-    return slices.withColumn("window_start", window["start"])
-
-
-def _ranked_bands(windowed_bands: DataFrame) -> DataFrame:
-    """Each window's bands as ranked values, with the window's totals. The range of doubles bounds their number."""
-    whole = "OVER (PARTITION BY model_name, window_start ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return (
-        windowed_bands.groupBy(*WINDOW, "band")
-        .agg(F.expr("sum(requests) AS requests"), F.expr("sum(failures) AS failures"), F.expr("max(value) AS value"))
-        .selectExpr("*", f"IF(band = {_UNTIMED_BAND}, 0, requests) AS weight")
-        .selectExpr(
-            *WINDOW,
-            "band",
-            "value",
-            "weight",
-            "sum(weight) OVER (PARTITION BY model_name, window_start ORDER BY band) - weight AS below",
-            f"sum(weight) {whole} AS n",
-            f"sum(requests) {whole} AS request_count",
-            f"sum(failures) {whole} / sum(requests) {whole} AS error_rate",
-        )
-    )
-
-
-def _estimated_health(windowed_bands: DataFrame) -> DataFrame:
-    """Exact counts and error rates, and a percentile less than one percent above the exact one."""
-    ranked = _ranked_bands(windowed_bands).where(f"n = 0 OR {holds_rank(nearest_rank(_SHARE))}")
-    return ranked.selectExpr(*WINDOW, "request_count", "error_rate", "value AS latency_p95")
+def latency_histograms(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Distinct requests counted per model, slice and band. The counts of different batches can be stacked."""
+    return _histograms(_banded(requests, settings, _FINE_BANDS))
 
 
 def changed_health(added: DataFrame, earlier: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The estimated health of the windows that newly added bands fall in, given the earlier bands around them."""
-    touched = _in_each_window(added.select(*SLICE).distinct(), settings).select(*WINDOW).distinct()
-    rest = _in_each_window(earlier, settings).join(touched, WINDOW, "left_semi")
-    return _estimated_health(_in_each_window(added, settings).unionByName(rest))
+    """The health of the windows that newly added histograms fall in, given the earlier histograms around them.
+
+    Counts and error rates are exact. The percentile is less than one percent above the exact one.
+    """
+    both = added.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    changed = _sliding_windows(both, settings).where("is_changed")
+    return changed.select(*WINDOW_KEY, "request_count", "error_rate", "latency_p95")
 
 
 def new_alerts(added: DataFrame, earlier: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The alerts of the checks that newly added bands make due.
+    """The alerts of the checks that newly added histograms make due.
 
     A model is checked at the start of each slice that is later than all its earlier ones, on the window
     that ends there. Such a check has no snapshot, so its ``snapshot_id`` is null.
     """
-    reached = earlier.groupBy("model_name").agg(F.expr("max(slice_start) AS reached"))
-    length = minutes(settings.window_minutes)
+    reached = earlier.groupBy("model_name").agg(F.max("slice_start").alias("reached"))
     due = (
-        added.select(*SLICE)
+        added.select("model_name", F.col("slice_start").alias("checked_at"))
         .distinct()
         .join(reached, "model_name", "left")
-        .where("reached IS NULL OR slice_start > reached")
-        .select("model_name", (F.col("slice_start") - length).alias("window_start"))
+        .where("reached IS NULL OR checked_at > reached")
+        .withColumn("window_start", F.col("checked_at") - minutes(settings.window_minutes))
+    )
+    return (
+        _sliding_windows(added.unionByName(earlier).withColumn("is_new", F.lit(True)), settings)
+        .withColumn("reason", alert_reason(settings))
+        .where("reason IS NOT NULL")
+        .join(due, WINDOW_KEY)
+        .select("model_name", "checked_at", F.lit(None).cast("bigint").alias("snapshot_id"), "reason")
     )
-    checked = _estimated_health(_in_each_window(added.unionByName(earlier), settings).join(due, WINDOW, "left_semi"))
-    return checked.select(
-        "model_name",
-        (F.col("window_start") + length).alias("checked_at"),
-        F.expr("bigint(NULL) AS snapshot_id"),
-        alert_reason(settings).alias("reason"),
-    ).where("reason IS NOT NULL")
 
 
 def exact_health(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
     """Every window's figures with the exact, interpolated percentile, and whether they raise an ``alert``."""
-    sliced = reusable(_sliced(requests, settings, _COARSE_BANDS).distinct().drop("request_id"))
-    wanted = " OR ".join(["n = 0", *map(holds_rank, neighbour_ranks(_SHARE))])
+    banded = _banded(requests, settings, _COARSE_BANDS)
+    windows = materialize(_sliding_windows(_histograms(banded.distinct()).withColumn("is_new", F.lit(True)), settings))
+
     start, step = F.col("window_start"), minutes(settings.check_minutes)
-    searches = (
-        _ranked_bands(_in_each_window(_band_counts(sliced), settings))
-        .where(wanted)
-        .selectExpr(*WINDOW, "band", "below AS below_band", "n", "request_count", "error_rate")
-    )
-    by_slice = searches.withColumn(
-        "slice_start", F.explode(F.sequence(start, start + minutes(settings.window_minutes) - step, step))
+    searches = materialize(
+        windows.where("n > 0")
+        .withColumn("band", F.explode(F.array_distinct(F.array("low_band", "high_band"))))
+        .withColumn("slice_start", F.explode(F.sequence(start, start + minutes(settings.window_minutes) - step, step)))
+        .select(*SLICE_KEY, "band", "window_start", "n", "n_smaller")
     )
-    values = sliced.groupBy(*SLICE, "band", "value").agg(F.expr("count(value) AS weight"))
     candidates = (
-        lookup(values, measured(by_slice), [*SLICE, "band"], "inner")
-        .groupBy(*searches.columns, "value")
-        .agg(F.expr("sum(weight) AS weight"))
+        join_lookup(banded.drop("failed"), searches, [*SLICE_KEY, "band"], "inner")
+        .groupBy(*WINDOW_KEY, "n", "n_smaller", "value")
+        .agg(F.count_distinct("request_id").alias("weight"))
+    )
+    exact = (
+        rank_candidates(candidates, WINDOW_KEY)
+        .groupBy(*WINDOW_KEY)
+        .agg(Percentile(_PERCENT / 100).of_ranked_values().alias("latency_p95"))
     )
     return (
-        with_running(candidates, [*WINDOW, "band"], ["value"], {"below_in_band": sum_before("weight")})
-        .selectExpr("*", "below_band + below_in_band AS below")
-        .groupBy(*WINDOW, "request_count", "error_rate")
-        .agg(interpolated(_SHARE).alias("latency_p95"))
+        windows.select(*WINDOW_KEY, "request_count", "error_rate")
+        .join(exact, WINDOW_KEY, "left")
         .withColumn("alert", alert_reason(settings).isNotNull())
     )
+
+
+def _banded(requests: DataFrame, settings: MonitorSettings, bands_per_doubling: int) -> DataFrame:
+    return requests.select(
+        "request_id",
+        "model_name",
+        period_start("received_at", settings.check_minutes).alias("slice_start"),
+        "failed",
+        finite_or_null("latency_ms").alias("value"),
+    ).withColumn("band", F.coalesce(log_band(F.col("value"), bands_per_doubling), F.lit(_UNTIMED)))
+
+
+def _histograms(banded: DataFrame) -> DataFrame:
+    return banded.groupBy(*SLICE_KEY, "band").agg(
+        F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed"), F.max("value").alias("slowest")
+    )
+
+
+def _sliding_windows(histograms: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Each window's estimated health, and where its exact percentile lies.
+
+    Of its ``n`` timed requests, the two around the percentile are in ``low_band`` and ``high_band``,
+    and ``n_smaller`` are in lower bands. It ``is_changed`` if any of its histogram rows ``is_new``.
+
+    A task slides over one model's block of consecutive windows at a time. The numbers of slices and
+    bands bound the size of a block, however many requests it stands for.
+    """
+    step, span = settings.check_minutes, settings.window_minutes // settings.check_minutes
+    block_minutes, covered_minutes = _WINDOWS_PER_BLOCK * step, (_WINDOWS_PER_BLOCK + span - 1) * step
+    block = F.window("slice_start", f"{covered_minutes} minutes", f"{block_minutes} minutes")
+
+    def slide(rows: pa.Table) -> pa.Table:
+        return _windows_of_block(rows, step, span)
+
+    return (
+        histograms.withColumn("block_start", block["start"])
+        .groupBy("model_name", "block_start")
+        .applyInArrow(slide, f"{HEALTH_SCHEMA}, {_LOCATION_SCHEMA}")
+    )
+
+
+def _windows_of_block(block: pa.Table, step_minutes: int, span: int) -> pa.Table:
+    """The windows of one block, each covering ``span`` slices, from a grid of slices by bands."""
+    step, block_start = np.timedelta64(step_minutes, "m"), block["block_start"].to_numpy()[0]
+    bands, band_index = np.unique(block["band"].to_numpy(), return_inverse=True)
+    cells = (block["slice_start"].to_numpy() - block_start) // step, band_index
+
+    def per_window_and_band(name: str, combine: np.ufunc = np.add, empty: float = 0) -> np.ndarray:
+        grid = np.full((_WINDOWS_PER_BLOCK + span - 1, len(bands)), empty)
+        combine.at(grid, cells, block[name].to_numpy().astype(grid.dtype))
+        return combine.reduce([grid[offset : offset + _WINDOWS_PER_BLOCK] for offset in range(span)])
+
+    requests = per_window_and_band("n_requests")
+    timed = requests * (bands != _UNTIMED)
+    cumulative = timed.cumsum(axis=1)
+    request_count, n, window = requests.sum(axis=1), cumulative[:, -1], np.arange(_WINDOWS_PER_BLOCK)
+
+    def band_holding(rank: np.ndarray) -> np.ndarray:
+        return (cumulative > rank[:, None]).argmax(axis=1)
+
+    position = (n - 1) * (_PERCENT / 100)
+    low, high = band_holding(np.floor(position)), band_holding(np.ceil(position))
+    estimate = per_window_and_band("slowest", np.fmax, np.nan)[window, band_holding((_PERCENT * n - 1) // 100)]
+    windows = {
+        "model_name": pa.repeat(block["model_name"][0], _WINDOWS_PER_BLOCK),
+        "window_start": block_start + window * step,
+        "request_count": request_count,
+        "error_rate": per_window_and_band("n_failed").sum(axis=1) / np.maximum(request_count, 1),
+        "latency_p95": pa.array(estimate, mask=n == 0),
+        "n": n,
+        "low_band": bands[low],
+        "high_band": bands[high],
+        "n_smaller": (cumulative - timed)[window, low],
+        "is_changed": per_window_and_band("is_new").any(axis=1),
+    }
+    return pa.table(windows).filter(request_count > 0)

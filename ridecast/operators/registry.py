@@ -4,144 +4,118 @@ An event changes only its own version, so a model can have any number of version
 *live* version is the highest in Production.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import first_label, first_match
 from ridecast.functions.times import from_epoch_millis
 from ridecast.operators.gates import with_available_checks
-from ridecast.operators.groups import last_per_key
-from ridecast.operators.joins import lookup
 from ridecast.operators.rides import CATEGORIES, MEASUREMENTS
-from ridecast.operators.running import last_before, next_value, sum_before, with_running
 from ridecast.operators.runs import latest_values, with_quality
-from ridecast.operators.sizing import measured, reusable
 from ridecast.settings import Threshold
+from ridecast.skew.groups import last_per_key
+from ridecast.skew.joins import join_lookup, with_keys_in
+from ridecast.skew.running import count_before, last_before, next_value, with_running
+from ridecast.skew.sizing import materialize_if_large, with_known_size
+
+# A version starts with the text "None" as its stage, which is not a null.
+NO_STAGE, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
-VERSION = ["model_name", "version"]
+VERSION_KEY = ["model_name", "version"]
 EVENT_ORDER = ["changed_at", "event_id"]
-# Only a version that serves or has served can be rolled back to.
-RESTORABLE = "stage IN ('Production', 'Archived')"
+
+
+def in_stage(*stages: str) -> Column:
+    """Whether a row's ``stage`` is one of these."""
+    return F.col("stage").isin(*stages)
+
+
+def highest_version(among: Column, *details: str) -> Column:
+    """Aggregate: the highest version that meets the condition, as a struct with its details if any are named."""
+    return F.max(F.when(among, F.struct("version", *details) if details else F.col("version")))
 
 
 def current_versions(events: DataFrame) -> DataFrame:
     """Each version's latest event."""
-    return last_per_key(events, VERSION, EVENT_ORDER)
+    return last_per_key(events, VERSION_KEY, EVENT_ORDER)
 
 
 def version_summaries(events: DataFrame) -> DataFrame:
     """Each version's current stage, with when it was registered and how many events it has."""
     return (
-        events.groupBy(*VERSION)
+        events.groupBy(*VERSION_KEY)
         .agg(
             F.max_by(F.struct("stage", "changed_at", "run_id"), F.struct(*EVENT_ORDER)).alias("latest"),
-            F.expr("min(changed_at) AS registered_at"),
-            F.expr("count(*) AS n_events"),
+            F.min("changed_at").alias("registered_at"),
+            F.count("*").alias("n_events"),
         )
-        .select(*VERSION, "latest.*", "registered_at", "n_events")
+        .select(*VERSION_KEY, "latest.*", "registered_at", "n_events")
     )
 
 
 def model_states(versions: DataFrame) -> DataFrame:
-    """Each model's highest version in Production, in Staging and overall, from its current versions."""
+    """Each model's highest version in Production, in Staging and overall, from its ``current_versions``."""
     return versions.groupBy("model_name").agg(
-        F.expr("max(version) FILTER (WHERE stage = 'Production') AS production_version"),
-        F.expr("max(version) FILTER (WHERE stage = 'Staging') AS staging_version"),
-        F.expr("max(version) AS latest_version"),
-        F.expr("count(*) AS n_versions"),
-        F.expr("count_if(stage = 'Production') AS n_in_production"),
+        highest_version(in_stage(PRODUCTION)).alias("production_version"),
+        highest_version(in_stage(STAGING)).alias("staging_version"),
+        F.max("version").alias("latest_version"),
+        F.count("*").alias("n_versions"),
+        F.count_if(in_stage(PRODUCTION)).alias("n_in_production"),
     )
 
 
 def live_versions(events: DataFrame) -> DataFrame:
     """``model_name`` and ``version`` for each model that has a live version."""
-    in_production = current_versions(events.drop("run_id")).where("stage = 'Production'")
-    return in_production.groupBy("model_name").agg(F.expr("max(version) AS version"))
+    in_production = current_versions(events.drop("run_id")).where(in_stage(PRODUCTION))
+    return in_production.groupBy("model_name").agg(F.max("version").alias("version"))
 
 
 def stage_periods(events: DataFrame) -> DataFrame:
     """The unbroken periods that each version spent in a stage. A period includes its start but not its end."""
-    moments = last_per_key(events.drop("run_id"), [*VERSION, "changed_at"], ["event_id"])
-    compared = with_running(moments, VERSION, ["changed_at"], {"earlier_stage": last_before("stage")}, like=events)
-    moves = compared.where("NOT stage <=> earlier_stage").select(*VERSION, "changed_at", "stage")
-    return with_running(moves, VERSION, ["changed_at"], {"valid_to": next_value("changed_at")}).selectExpr(
-        *VERSION, "changed_at AS valid_from", "valid_to", "stage", "valid_to IS NULL AS is_current"
+    moments = last_per_key(events.drop("run_id"), [*VERSION_KEY, "changed_at"], ["event_id"])
+    before = {"stage_before": last_before(F.col("stage"))}
+    moves = with_running(moments, VERSION_KEY, ["changed_at"], before, sample_from=events)
+    starts = moves.where("stage IS DISTINCT FROM stage_before").select(
+        *VERSION_KEY, F.col("changed_at").alias("valid_from"), "stage"
     )
+    periods = with_running(starts, VERSION_KEY, ["valid_from"], {"valid_to": next_value(F.col("valid_from"))})
+    return periods.select(*VERSION_KEY, "valid_from", "valid_to", "stage", F.isnull("valid_to").alias("is_current"))
 
 
 def production_metadata(events: DataFrame, runs: DataFrame, logs: DataFrame) -> DataFrame:
     """What each model serves: its live version, the features it is described by, and that version's run."""
-    features = ", ".join(map(repr, (*MEASUREMENTS, *CATEGORIES)))
-    live = (
+    live = highest_version(in_stage(PRODUCTION), "run_id")
+    models = materialize_if_large(
         current_versions(events)
         .groupBy("model_name")
-        .agg(F.expr("max(struct(version, run_id)) FILTER (WHERE stage = 'Production') AS live"))
-        .selectExpr(
-            "model_name",
-            "IF(live IS NULL, 'unhealthy', 'healthy') AS status",
-            "live.version AS model_version",
-            f"array({features}) AS features",
-            "live.run_id",
-        )
-    )
-    trained = runs.select("run_id", from_epoch_millis(F.col("end_time")).alias("last_trained"))
-    return with_quality(lookup(reusable(live), trained, ["run_id"]).select(*live.columns, "last_trained"), logs)
-
-
-def rollback_targets(events: DataFrame) -> DataFrame:
-    """One row per model: its ``live`` version, the ``previous`` one to restore, and its ``last_changed_at``.
-
-    Both are structs of version, stage and run, or null. ``second_highest`` is the second-highest
-    restorable version. It is a tempting rule, but after one rollback it names the live version itself.
-    """
-    versions = reusable(current_versions(events))
-    described = "max(struct(version, stage, run_id))"
-    tops = versions.groupBy("model_name").agg(
-        F.expr("max(version) FILTER (WHERE stage = 'Production') AS live_version"),
-        F.expr(f"max(version) FILTER (WHERE {RESTORABLE}) AS highest"),
-    )
-    return (
-        lookup(versions, measured(tops), ["model_name"])
-        .groupBy("model_name")
         .agg(
-            F.expr(f"{described} FILTER (WHERE version = live_version) AS live"),
-            F.expr(f"{described} FILTER (WHERE {RESTORABLE} AND version < live_version) AS previous"),
-            F.expr(f"max(version) FILTER (WHERE {RESTORABLE} AND version < highest) AS second_highest"),
-            F.expr("max(changed_at) AS last_changed_at"),
+            F.when(live.isNull(), "unhealthy").otherwise("healthy").alias("status"),
+            live["version"].alias("model_version"),
+            F.lit([*MEASUREMENTS, *CATEGORIES]).alias("features"),
+            live["run_id"].alias("run_id"),
         )
     )
-
-
-def rollback_steps(targets: DataFrame, *kept: str) -> DataFrame:
-    """The two stage changes for each row that has a ``previous`` version: archive the live one, restore that one."""
-    return targets.where("previous IS NOT NULL").selectExpr(
-        "model_name",
-        *kept,
-        """stack(2, 1, live.version, live.stage, 'Archived', live.run_id,
-                    2, previous.version, previous.stage, 'Production', previous.run_id)
-           AS (step_no, version, from_stage, stage, run_id)""",
-    )
-
-
-def impossible_rollbacks(targets: DataFrame, *kept: str) -> DataFrame:
-    """The models that have nothing to roll back or nothing to restore, with that ``obstacle``."""
-    return targets.where("previous IS NULL").selectExpr(
-        "model_name", *kept, "IF(live IS NULL, 'no_production_version', 'no_previous_version') AS obstacle"
-    )
+    ended = runs.select("run_id", from_epoch_millis(F.col("end_time")).alias("last_trained"))
+    return with_quality(join_lookup(models, ended, ["run_id"]).select(*models.columns, "last_trained"), logs)
 
 
 def unregistered_versions(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The next version numbers, in order of starting, for the finished training runs that no event mentions."""
-    trained = runs.where("status = 'FINISHED' AND tags['model_name'] IS NOT NULL AND tags['model_type'] IS NOT NULL")
-    trained = trained.selectExpr("tags['model_name'] AS model_name", "start_time", "run_id")
-    waiting = trained.join(events.select("run_id").distinct(), "run_id", "left_anti")
-    highest = events.groupBy("model_name").agg(F.expr("max(version) AS highest"))
-    queue = lookup(waiting, measured(highest), ["model_name"])
-    return with_running(queue, ["model_name"], ["start_time", "run_id"], {"ahead": sum_before("1")}).selectExpr(
-        "model_name", "coalesce(highest, 0) + ahead + 1 AS version", "run_id", "'None' AS stage", "highest IS NULL AS new_model"
+    waiting = (
+        runs.where("status = 'FINISHED' AND tags['model_name'] IS NOT NULL AND tags['model_type'] IS NOT NULL")
+        .select(F.col("tags")["model_name"].alias("model_name"), "start_time", "run_id")
+        .join(events.select("run_id").distinct(), "run_id", "left_anti")
+    )
+    highest = events.groupBy("model_name").agg(F.max("version").alias("highest"))
+    queue = join_lookup(waiting, with_known_size(highest), ["model_name"])
+    return with_running(queue, ["model_name"], ["start_time", "run_id"], {"n_ahead": count_before()}).select(
+        "model_name",
+        (F.coalesce("highest", F.lit(0)) + F.col("n_ahead") + 1).alias("version"),
+        "run_id",
+        F.lit(NO_STAGE).alias("stage"),
+        F.isnull("highest").alias("new_model"),
     )
 
 
@@ -149,28 +123,37 @@ def promotable_versions(events: DataFrame, logs: DataFrame, thresholds: Sequence
     """The versions without a stage whose training run passes the gate, with the metrics that it checked."""
     names = [threshold.metric for threshold in thresholds]
     passing = with_available_checks(latest_values(logs, names), thresholds).where("passed").select("run_id", *names)
-    candidates = reusable(current_versions(events).where("stage = 'None'").select(*VERSION, "run_id"))
-    return lookup(candidates, measured(passing), ["run_id"], "inner").select(*VERSION, "run_id", *names)
+    candidates = materialize_if_large(current_versions(events).where(in_stage(NO_STAGE)).select(*VERSION_KEY, "run_id"))
+    return join_lookup(candidates, with_known_size(passing), ["run_id"], "inner").select(*candidates.columns, *names)
 
 
 def loadable_versions(events: DataFrame, weights: DataFrame) -> DataFrame:
-    """The version to load for each model: the first of its live, its latest and its first that has a saved network."""
-    versions = current_versions(events.drop("run_id")).join(weights.selectExpr(*VERSION, "true AS saved"), VERSION, "left")
-    choices = {"production": "stage = 'Production'", "latest": "true", "first": "version = 1"}
-    attempts = ", ".join(
-        f"max(struct(version, saved, {name!r} AS name)) FILTER (WHERE {among})" for name, among in choices.items()
-    )
+    """The version to load for each model: its live, its latest or its first, whichever first has a saved network."""
+    choices = {"production": in_stage(PRODUCTION), "latest": F.lit(True), "first": F.col("version") == 1}
+    loads = {name: F.col(name)["is_saved"] for name in choices}
     return (
-        versions.groupBy("model_name")
-        .agg(F.expr(f"get(filter(array({attempts}), attempt -> attempt.saved), 0) AS choice"))
-        .selectExpr("model_name", "coalesce(choice.name, 'none') AS resolved_by", "choice.version")
+        _with_saved_flag(current_versions(events.drop("run_id")), weights)
+        .groupBy("model_name")
+        .agg(*[highest_version(among, "is_saved").alias(name) for name, among in choices.items()])
+        .select(
+            "model_name",
+            first_label(loads).otherwise("none").alias("resolved_by"),
+            first_match((loads[name], F.col(name)["version"]) for name in choices).alias("version"),
+        )
     )
 
 
 def staged_challengers(events: DataFrame, weights: DataFrame) -> DataFrame:
     """Each ``staging_version`` with its model's ``live_version``, where both have a saved network."""
-    saved = weights.select(*VERSION)
-    events = lookup(events, saved.select("model_name").distinct(), ["model_name"], "left_semi")
-    staged = current_versions(events).where("stage = 'Staging'").join(saved, VERSION, "left_semi")
-    live = live_versions(events).join(saved, VERSION, "left_semi").withColumnRenamed("version", "live_version")
-    return lookup(staged.selectExpr("model_name", "version AS staging_version"), measured(live), ["model_name"], "inner")
+    of_saved_models = with_keys_in(events.drop("run_id"), weights, ["model_name"])
+    versions = materialize_if_large(_with_saved_flag(current_versions(of_saved_models), weights))
+    staged = versions.where(in_stage(STAGING) & F.col("is_saved")).select("model_name", "version")
+    live = versions.groupBy("model_name").agg(highest_version(in_stage(PRODUCTION), "is_saved").alias("live"))
+    return join_lookup(staged, with_known_size(live.where("live.is_saved")), ["model_name"], "inner").select(
+        "model_name", F.col("version").alias("staging_version"), F.col("live.version").alias("live_version")
+    )
+
+
+def _with_saved_flag(versions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``is_saved``: true if the version has a network, else null."""
+    return versions.join(weights.select(*VERSION_KEY, F.lit(True).alias("is_saved")), VERSION_KEY, "left")

@@ -1,17 +1,20 @@
 """The bodies of prediction requests: whether they are valid, and the model inputs in them."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_plain_numbers, is_json_number, json_number
+from ridecast.functions.columns import all_of, computed_once, first_label, first_match, labelled_rows
+from ridecast.functions.numbers import all_finite_json_numbers, finite_or_null, json_number
 from ridecast.functions.times import parse_iso_time, weekday_and_hour
 from ridecast.operators.rides import MEASUREMENTS
 from ridecast.operators.scaling import fit_scaler
 
+# The HTTP statuses with which the service answers.
+OK, BAD_REQUEST, UNPROCESSABLE, SERVER_ERROR = 200, 400, 422, 500
+
 REQUIRED_FIELDS = ("route_id", "stop_id", "request_time", "features")
 # What the service takes as a network's fourth input, in order of preference.
 TIME_FEATURES = ("day_of_week", "hour_of_day")
@@ -19,54 +22,49 @@ TIME_FEATURES = ("day_of_week", "hour_of_day")
 FOURTH_CANDIDATES = ("hour", "day_of_week", "route_encoded", "stop_encoded", "hour_of_day")
 
 
-def _with_numbers(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a column per feature: its value if that is a finite JSON number, else null."""
-    texts = requests.selectExpr("*", *[f"features[{name!r}] AS {name}" for name in features])
-    return texts.select(*requests.columns, _computed_once({name: json_number(F.col(name)) for name in features}))
-
-
-def _computed_once(columns: Mapping[str, Column]) -> Column:
-    """Costly columns as a generator, through which Spark can't push a filter that would compute them again."""
-    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+class _Check(NamedTuple):
+    problem: str
+    status: int
+    fails: Column
+    field: Column
 
 
 def with_verdict(requests: DataFrame) -> DataFrame:
     """Add each request's HTTP ``status``, and the first ``problem`` with it and the ``field`` at fault.
 
-    A missing field, and then a feature that isn't a number, give 422; a missing feature gives 400.
+    The checks run in this order: a missing field (422), a feature that isn't a number (422), a missing
+    feature (400). A valid request has no problem. ``requests`` may be a stream.
     """
-
-    def first_where(conditions: dict[str, str]) -> Column:
-        return F.expr(f"CASE {' '.join(f'WHEN {sql} THEN {name!r}' for name, sql in conditions.items())} END")
-
-    needed = [*((name,) for name in MEASUREMENTS), TIME_FEATURES]
-    not_numeric = F.map_filter("features", lambda _, value: ~is_json_number(value))
-    faults = {
-        "missing_field": first_where({name: f"{name} IS NULL" for name in REQUIRED_FIELDS}),
-        "not_numeric": F.when(~all_plain_numbers("map_values(features)"), F.array_min(F.map_keys(not_numeric))),
-        "missing_feature": first_where(
-            {" or ".join(keys): " AND ".join(f"features[{key!r}] IS NULL" for key in keys) for keys in needed}
-        ),
-    }
-    return requests.select("*", _computed_once(faults)).select(
+    features, problem = F.col("features"), F.col("problem")
+    missing_field = first_label({name: F.isnull(name) for name in REQUIRED_FIELDS})
+    not_numeric = F.map_filter(features, lambda _, text: ~all_finite_json_numbers(F.array(text)))
+    missing_feature = first_label(
+        {name: features[name].isNull() for name in MEASUREMENTS}
+        | {" or ".join(TIME_FEATURES): all_of(features[name].isNull() for name in TIME_FEATURES)}
+    )
+    checks = [
+        _Check("missing_field", UNPROCESSABLE, missing_field.isNotNull(), missing_field),
+        _Check("not_numeric", UNPROCESSABLE, ~all_finite_json_numbers(F.map_values(features)), _first_key(not_numeric)),
+        _Check("missing_feature", BAD_REQUEST, missing_feature.isNotNull(), missing_feature),
+    ]
+    return requests.withColumn("problem", first_label({check.problem: check.fails for check in checks})).select(
         *requests.columns,
-        F.expr(
-            """CASE WHEN coalesce(missing_field, not_numeric) IS NOT NULL THEN 422
-                    WHEN missing_feature IS NOT NULL THEN 400 ELSE 200 END AS status"""
-        ),
-        first_where({problem: f"{problem} IS NOT NULL" for problem in faults}).alias("problem"),
-        F.coalesce(*faults).alias("field"),
+        first_match((problem == check.problem, check.status) for check in checks).otherwise(OK).alias("status"),
+        problem,
+        first_match((problem == check.problem, check.field) for check in checks).alias("field"),
     )
 
 
+def _first_key(entries: Column) -> Column:
+    return F.array_min(F.map_keys(entries))
+
+
 def with_network_inputs(requests: DataFrame) -> DataFrame:
     """Add the four inputs of a served network. They mean something only for valid requests."""
-    time = ", ".join(f"features[{name!r}]" for name in TIME_FEATURES)
-    return requests.selectExpr(
-        "*",
-        *[f"try_cast(features[{name!r}] AS double) AS {name}" for name in MEASUREMENTS],
-        f"try_cast(coalesce({time}) AS double) AS day_of_week",
-    )
+    features = F.col("features")
+    texts = {name: features[name] for name in MEASUREMENTS}
+    texts["day_of_week"] = F.coalesce(*[features[name] for name in TIME_FEATURES])
+    return requests.withColumns({name: text.try_cast("double") for name, text in texts.items()})
 
 
 def departure_times(requests: DataFrame) -> DataFrame:
@@ -74,58 +72,58 @@ def departure_times(requests: DataFrame) -> DataFrame:
     return (
         requests.select("request_id", parse_iso_time(F.col("request_time")).alias("departure_at"))
         .distinct()
-        .selectExpr("request_id", "departure_at IS NOT NULL AS readable", "departure_at")
+        .select("request_id", F.isnotnull("departure_at").alias("readable"), "departure_at")
         .withColumns(weekday_and_hour("departure_at"))
     )
 
 
+def _feature_numbers(requests: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Some columns, and one per named feature: its value if that is a finite JSON number, else null."""
+    texts = requests.select(*kept, *[F.col("features")[name].alias(name) for name in names])
+    numbers = texts.select(*kept, computed_once(**{name: json_number(F.col(name)) for name in names}))
+    return numbers.withColumns({name: finite_or_null(name) for name in names})
+
+
 def input_vectors(requests: DataFrame) -> DataFrame:
     """The requests that can fill four inputs, with those as doubles, as floats and as truncated integers."""
-    numbers = _with_numbers(requests, [*MEASUREMENTS, *FOURTH_CANDIDATES])
-    first_present = " ".join(f"WHEN {name} IS NOT NULL THEN {name!r}" for name in FOURTH_CANDIDATES)
-    inputs = [*MEASUREMENTS, "fourth"]
+    inputs = [F.col(name) for name in (*MEASUREMENTS, "fourth")]
+    vectors = [
+        F.array(*[value.try_cast(kind) for value in inputs]).alias(f"as_{kind}") for kind in ("double", "float", "int")
+    ]
     return (
-        numbers.selectExpr(
+        _feature_numbers(requests, ["request_id"], [*MEASUREMENTS, *FOURTH_CANDIDATES])
+        .select(
             "request_id",
             *MEASUREMENTS,
-            f"coalesce({', '.join(FOURTH_CANDIDATES)}) AS fourth",
-            f"CASE {first_present} END AS fourth_feature",
+            F.coalesce(*FOURTH_CANDIDATES).alias("fourth"),
+            first_label({name: F.isnotnull(name) for name in FOURTH_CANDIDATES}).alias("fourth_feature"),
         )
         .dropna()
         .distinct()
-        .selectExpr(
-            "request_id",
-            "fourth_feature",
-            *[
-                f"array({', '.join(f'try_cast({name} AS {kind})' for name in inputs)}) AS as_{kind}"
-                for kind in ("double", "float", "int")
-            ],
-        )
+        .select("request_id", "fourth_feature", *vectors)
     )
 
 
 def feature_drift(requests: DataFrame, records: DataFrame) -> DataFrame:
     """How far each model's daily mean of a measurement lies from the rides' mean, in the rides' deviations."""
-    three_statistics = fit_scaler(records.select("record_id", *MEASUREMENTS).distinct(), MEASUREMENTS).drop("n")
-    sent = _with_numbers(requests, MEASUREMENTS).selectExpr(
-        "request_id", "model_name", "date(received_at) AS request_date", *MEASUREMENTS
-    )
-    means = ", ".join(f"struct({name!r} AS feature, count({name}) AS n, avg({name}) AS serving_mean)" for name in MEASUREMENTS)
+    three_scalers = fit_scaler(records.select("record_id", *MEASUREMENTS).distinct(), MEASUREMENTS).drop("n")
+    dated = requests.withColumn("request_date", F.col("received_at").cast("date"))
+    means = {name: {"n": F.count(name), "serving_mean": F.avg(name)} for name in MEASUREMENTS}
     return (
-        sent.distinct()
+        _feature_numbers(dated, ["request_id", "model_name", "request_date"], MEASUREMENTS)
+        .distinct()
         .groupBy("model_name", "request_date")
-        .agg(F.expr(f"array({means}) AS means"))
-        .selectExpr("model_name", "request_date", "inline(means)")
+        .agg(labelled_rows("feature", means))
         .where("n > 0")
-        .join(F.broadcast(three_statistics), "feature")
-        .selectExpr(
+        .join(F.broadcast(three_scalers), "feature")
+        .select(
             "model_name",
             "request_date",
             "feature",
             "n",
             "serving_mean",
-            "mean AS training_mean",
-            "std AS training_std",
-            "try_divide(serving_mean - mean, scale) AS shift",
+            F.col("mean").alias("training_mean"),
+            F.col("std").alias("training_std"),
+            F.try_divide(F.col("serving_mean") - F.col("mean"), "scale").alias("shift"),
         )
     )

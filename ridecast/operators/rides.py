@@ -1,11 +1,11 @@
 """Observed rides: which are fit to learn from, and what is wrong with the others."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite, clip, finite
+from ridecast.functions.columns import labelled_rows
+from ridecast.functions.metrics import varies
+from ridecast.functions.numbers import clip, finite_or_null, is_finite
 from ridecast.functions.times import weekday_and_hour
 from ridecast.operators.encoding import with_codes
 from ridecast.operators.routes import with_route
@@ -24,63 +24,68 @@ PLAUSIBLE = {"distance": (1.0, 50.0), "passenger_count": (1, 100), "travel_time"
 
 def usable_rides(records: DataFrame, settings: SplitSettings, *others: str) -> DataFrame:
     """Each ride with finite measurements and label once, with some other columns and its ``split``."""
-    rides = records.where(all_finite(*MEASUREMENTS, LABEL)).select("record_id", *MEASUREMENTS, LABEL, *others)
+    rides = records.where(is_finite(*MEASUREMENTS, LABEL)).select("record_id", *MEASUREMENTS, LABEL, *others)
     return with_stable_split(rides.distinct(), "record_id", settings).drop("bucket")
 
 
-def network_rides(records: DataFrame, settings: SplitSettings) -> DataFrame:
-    """The usable rides that also have a weekday, and so all inputs of a served network."""
+def rides_with_route_type(records: DataFrame, routes: DataFrame, settings: SplitSettings, *others: str) -> DataFrame:
+    """The usable rides with their ``route_type``, which is null if the route is unknown."""
+    needed = records.select("record_id", "route_id", *MEASUREMENTS, LABEL, *others)
+    return usable_rides(with_route(needed, routes, "route_type"), settings, "route_type", *others)
+
+
+def rides_with_weekday(records: DataFrame, settings: SplitSettings) -> DataFrame:
+    """The usable rides that also have a ``day_of_week``, and so all inputs of a served network."""
     dated = records.where("observed_at IS NOT NULL").withColumns(weekday_and_hour("observed_at"))
     return usable_rides(dated, settings, "day_of_week")
 
 
 def rejected_rides(records: DataFrame) -> DataFrame:
     """Each ride that isn't usable once, with the ``reason``: missing_feature, or else missing_label."""
-    reason = F.when(all_finite(*MEASUREMENTS), "missing_label").otherwise("missing_feature")
-    return records.where(~all_finite(*MEASUREMENTS, LABEL)).distinct().withColumn("reason", reason)
+    has_features = is_finite(*MEASUREMENTS)
+    reason = F.when(has_features, "missing_label").otherwise("missing_feature")
+    return records.where(~(has_features & is_finite(LABEL))).distinct().withColumn("reason", reason)
 
 
 def validation_report(records: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per data check. ``repeated_row`` looks at all rows, the others at each ride once."""
 
-    def implausible(name: str):
-        return all_finite(name) & ~F.col(name).between(*PLAUSIBLE[name])
+    def is_implausible(name: str) -> Column:
+        return is_finite(name) & ~F.col(name).between(*PLAUSIBLE[name])
 
     failures = {
-        "missing_route": F.expr("route_id IS NULL"),
-        "unknown_route": F.expr("route_id IS NOT NULL AND NOT route_found"),
-        "missing_time": F.expr("observed_at IS NULL"),
-        "missing_feature": ~all_finite(*MEASUREMENTS),
-        "missing_label": ~all_finite(LABEL),
-        "distance_range": implausible("distance"),
-        "passenger_range": implausible("passenger_count"),
-        "duration_range": implausible(LABEL),
+        "missing_route": F.isnull("route_id"),
+        "unknown_route": F.isnotnull("route_id") & ~F.col("route_found"),
+        "missing_time": F.isnull("observed_at"),
+        "missing_feature": ~is_finite(*MEASUREMENTS),
+        "missing_label": ~is_finite(LABEL),
+        "distance_range": is_implausible("distance"),
+        "passenger_range": is_implausible("passenger_count"),
+        "duration_range": is_implausible(LABEL),
     }
-    tallies = [
-        "'repeated_row', coalesce(sum(copies), 0), coalesce(sum(copies - 1), 0)",
-        *[f"{name!r}, count(*), count_if({name})" for name in failures],
-    ]
+    n_rides, n_rows = F.count("*"), F.coalesce(F.sum("n_copies"), F.lit(0))
+    checks = {"repeated_row": {"n_checked": n_rows, "n_failed": n_rows - n_rides}}
+    checks |= {name: {"n_checked": n_rides, "n_failed": F.count_if(name)} for name in failures}
     return (
-        with_route(records, routes)
+        with_route(records.drop("stop_id", "direction_id"), routes)
         .withColumns(failures)
         .groupBy("record_id", *failures)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr(f"stack({len(tallies)}, {', '.join(tallies)}) AS (check_name, n_checked, n_failed)")
-        .selectExpr("*", "try_divide(n_failed, n_checked) AS failed_share")
+        .agg(F.count("*").alias("n_copies"))
+        .select(labelled_rows("check_name", checks))
+        .withColumn("failed_share", F.try_divide("n_failed", "n_checked"))
     )
 
 
 def clipped_measurements(records: DataFrame) -> DataFrame:
     """Each ride with its values forced into the plausible ranges, and the speed that follows from them."""
     names = {"distance": "distance_km", "passenger_count": "passengers", LABEL: "duration_minutes"}
-    moved = " + ".join(f"coalesce(int({raw} != {clipped}), 0)" for raw, clipped in names.items())
+    n_clipped = sum(F.when(F.col(raw) != F.col(clipped), 1).otherwise(0) for raw, clipped in names.items())
+    speed = 60 * F.col("distance_km") / F.col("duration_minutes")
     return (
         records.select("record_id", *names)
         .distinct()
         .withColumns({clipped: clip(F.col(raw), *PLAUSIBLE[raw]) for raw, clipped in names.items()})
-        .selectExpr(
-            "record_id", *names.values(), "60 * distance_km / duration_minutes AS speed_kmh", f"{moved} AS n_clipped"
-        )
+        .select("record_id", *names.values(), speed.alias("speed_kmh"), n_clipped.alias("n_clipped"))
     )
 
 
@@ -89,32 +94,36 @@ def numeric_features(records: DataFrame, codes: DataFrame) -> DataFrame:
     names = {feature: feature.replace("_id", "_encoded") for feature in CATEGORIES}
     calendar = weekday_and_hour("observed_at")
     return (
-        with_codes(records, codes, names)
-        .withColumns({name: finite(name).cast("double") for name in MEASUREMENTS} | calendar)
+        with_codes(records.drop(LABEL), codes, names)
+        .withColumns({name: finite_or_null(name).cast("double") for name in MEASUREMENTS} | calendar)
         .select("record_id", *names.values(), *MEASUREMENTS, *calendar)
         .distinct()
     )
 
 
 def label_leaks(rides: DataFrame, limit: float) -> DataFrame:
-    """How closely each measurement, and each ratio that suggests itself, follows the label.
+    """How closely each measurement, and each obvious ratio, correlates with the label.
 
     A speed that was derived from the travel time looks harmless alone, yet distance over it is the label.
     """
-    derived_speed = f"try_divide(60 * distance, {LABEL})"
-    candidates = {
-        **{name: f"double({name})" for name in MEASUREMENTS},
-        "distance_over_speed": "try_divide(distance, speed)",
+    derived_speed = F.try_divide(60 * F.col("distance"), LABEL)
+    candidates = {name: F.col(name) for name in MEASUREMENTS} | {
+        "distance_over_speed": F.try_divide("distance", "speed"),
         "derived_speed": derived_speed,
-        "distance_over_derived_speed": f"try_divide(distance, {derived_speed})",
+        "distance_over_derived_speed": F.try_divide("distance", derived_speed),
     }
-    correlations = ", ".join(
-        f"""{name!r}, count(*), IF(min({value}) < max({value}) AND min({LABEL}) < max({LABEL}),
-            try_divide(covar_pop({value}, {LABEL}), stddev_pop({value}) * stddev_pop({LABEL})), NULL)"""
+    report = {
+        name: {"n": F.count("*"), "correlation": _correlation(value, F.col(LABEL))}
         for name, value in candidates.items()
-    )
+    }
     return (
-        rides.where(f"distance > 0 AND speed > 0 AND {LABEL} > 0")
-        .selectExpr(f"stack({len(candidates)}, {correlations}) AS (candidate, n, correlation)")
-        .selectExpr("*", f"coalesce(abs(nanvl(correlation, 0)) >= {limit}D, false) AS leaks")
+        rides.where(F.least("distance", "speed", LABEL) > 0)
+        .select(labelled_rows("candidate", report))
+        .withColumn("leaks", is_finite("correlation") & (F.abs("correlation") >= limit))
     )
+
+
+def _correlation(first: Column, second: Column) -> Column:
+    """Pearson's correlation, or null if either side is constant, where the built-in ``corr`` divides by zero."""
+    spread = F.stddev_pop(first) * F.stddev_pop(second)
+    return F.when(varies(first) & varies(second), F.try_divide(F.covar_pop(first, second), spread))

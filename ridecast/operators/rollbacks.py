@@ -1,97 +1,152 @@
-"""Which alerts set off a rollback. Alerts have ``model_name``, ``checked_at``, ``snapshot_id`` and ``reason``."""
+"""Rolling a model back: to which version, by which stage changes, and on which alert.
 
-from __future__ import annotations
+Only a version that serves or has served, which is one in Production or Archived, can be restored.
+``live`` and ``previous`` are structs of a version's number, stage and run. Alerts have ``model_name``,
+``checked_at``, ``snapshot_id`` and ``reason``.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import labelled_rows
 from ridecast.functions.times import minutes
-from ridecast.operators.alerts import SNAPSHOT_ORDER, valid_snapshots
-from ridecast.operators.groups import first_per_key, top_per_key
-from ridecast.operators.joins import lookup
-from ridecast.operators.registry import RESTORABLE, current_versions
-from ridecast.operators.running import next_value, sum_before, with_running
-from ridecast.operators.sizing import measured, reusable
-from ridecast.settings import MonitorSettings
+from ridecast.operators.alerts import SNAPSHOT_ORDER
+from ridecast.operators.registry import ARCHIVED, PRODUCTION, current_versions, highest_version, in_stage
+from ridecast.skew.groups import first_per_key, top_per_key
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.running import count_before, next_value, with_running
+from ridecast.skew.sizing import materialize_if_large, with_known_size
 from ridecast.sources.scratch import materialize
 
 # How many of a model's next alerts one pass walks through. Further passes go on where it ended.
 ALERTS_PER_PASS = 1000
 
 
-def model_alerts(telemetry: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The snapshots that alert, repeats included."""
-    return valid_snapshots(telemetry, settings).where("reason IS NOT NULL").select("model_name", *SNAPSHOT_ORDER, "reason")
+def rollback_targets(events: DataFrame) -> DataFrame:
+    """One row per model: its ``live`` version, the ``previous`` one to restore, and its ``last_changed_at``.
+
+    ``second_highest`` is the second-highest restorable version. It is a tempting rule for what to
+    restore, but after one rollback it names the live version itself.
+    """
+    versions = materialize_if_large(current_versions(events))
+    version, is_restorable = F.col("version"), in_stage(PRODUCTION, ARCHIVED)
+    tops = versions.groupBy("model_name").agg(
+        highest_version(in_stage(PRODUCTION)).alias("live_version"), highest_version(is_restorable).alias("highest")
+    )
+    return (
+        join_lookup(versions, with_known_size(tops), ["model_name"])
+        .groupBy("model_name")
+        .agg(
+            highest_version(in_stage(PRODUCTION), "stage", "run_id").alias("live"),
+            highest_version(is_restorable & (version < F.col("live_version")), "stage", "run_id").alias("previous"),
+            highest_version(is_restorable & (version < F.col("highest"))).alias("second_highest"),
+            F.max("changed_at").alias("last_changed_at"),
+        )
+    )
+
+
+def with_version_numbers(rollbacks: DataFrame) -> DataFrame:
+    """Add ``from_version`` and ``to_version``."""
+    return rollbacks.withColumns({"from_version": F.col("live.version"), "to_version": F.col("previous.version")})
+
+
+def rollback_steps(targets: DataFrame, *kept: Column | str) -> DataFrame:
+    """The two stage changes for each row that has a ``previous`` version: archive the live one, restore that one."""
+
+    def move(which: str, stage: str) -> dict[str, Column]:
+        old = F.col(which)
+        return {"version": old["version"], "from_stage": old["stage"], "stage": F.lit(stage), "run_id": old["run_id"]}
+
+    steps = labelled_rows("step_no", {1: move("live", ARCHIVED), 2: move("previous", PRODUCTION)})
+    return targets.where("previous IS NOT NULL").select("model_name", *kept, steps)
+
+
+def impossible_rollbacks(targets: DataFrame, *kept: str) -> DataFrame:
+    """The models that have nothing to roll back or nothing to restore, with that ``obstacle``."""
+    obstacle = F.when(F.isnull("live"), "no_production_version").otherwise("no_previous_version")
+    return targets.where("previous IS NULL").select("model_name", *kept, obstacle.alias("obstacle"))
 
 
 def first_triggers(alerts: DataFrame, targets: DataFrame) -> DataFrame:
     """Each model's earliest alert since its last registry event, with its ``rollback_targets``."""
-    since = measured(targets.select("model_name", "last_changed_at"))
-    current = lookup(alerts, since, ["model_name"]).where("last_changed_at IS NULL OR checked_at > last_changed_at")
-    return first_per_key(current.drop("last_changed_at"), ["model_name"], SNAPSHOT_ORDER).join(targets, "model_name", "left")
-
-
-def rollback_ladder(events: DataFrame) -> DataFrame:
-    """Every step down that each model could take: ``rollback_no``, and ``live`` and ``previous`` at that step."""
-    versions = reusable(current_versions(events).where(RESTORABLE))
-    tops = versions.where("stage = 'Production'").groupBy("model_name").agg(F.expr("max(version) AS top"))
-    rungs = (
-        lookup(versions, measured(tops), ["model_name"], "inner")
-        .where("version <= top")
-        .selectExpr("model_name", "~version AS descent", "struct(version, stage, run_id) AS live")
+    targets = materialize_if_large(targets)
+    recent = (
+        join_lookup(alerts, targets.select("model_name", "last_changed_at"), ["model_name"])
+        .where("last_changed_at IS NULL OR checked_at > last_changed_at")
+        .drop("last_changed_at")
     )
+    return first_per_key(recent, ["model_name"], SNAPSHOT_ORDER).join(targets, "model_name", "left")
+
+
+def possible_rollbacks(events: DataFrame) -> DataFrame:
+    """Every step down that each model could take in turn: ``rollback_no``, and ``live`` and ``previous`` by then."""
+    versions = materialize_if_large(current_versions(events).where(in_stage(PRODUCTION, ARCHIVED)))
+    tops = versions.groupBy("model_name").agg(highest_version(in_stage(PRODUCTION)).alias("live_version"))
+    # The complement reverses the order of the numbers and, unlike negation, can't overflow.
+    descending = F.bitwise_not("version")
+    reachable = (
+        join_lookup(versions, with_known_size(tops), ["model_name"], "inner")
+        .where("version <= live_version")
+        .select("model_name", descending.alias("descending"), F.struct("version", "stage", "run_id").alias("live"))
+    )
+    neighbours = {"n_above": count_before(), "previous": next_value(F.col("live"))}
     return (
-        with_running(rungs, ["model_name"], ["descent"], {"above": sum_before("1"), "previous": next_value("live")})
+        with_running(reachable, ["model_name"], ["descending"], neighbours)
         .where("previous IS NOT NULL")
-        .selectExpr("model_name", "int(above + 1) AS rollback_no", "live", "previous")
+        .select("model_name", (F.col("n_above") + 1).cast("int").alias("rollback_no"), "live", "previous")
     )
 
 
-def successive_rollbacks(alerts: DataFrame, ladder: DataFrame, quiet_until: DataFrame, probation_minutes: int) -> DataFrame:
-    """The steps of the ladder that are taken, each with the alert that sets it off.
+def successive_rollbacks(
+    alerts: DataFrame, possible: DataFrame, quiet_until: DataFrame, probation_minutes: int
+) -> DataFrame:
+    """Those of the ``possible_rollbacks`` that happen, each with the alert that sets it off.
 
     A model's first trigger is its earliest alert after its ``quiet_until``, and each further one its
     earliest after the probation of the version just restored. Each depends on the one before, so all
-    models walk their alerts side by side, a bounded stretch per pass. Every pass takes at least one
-    step for each model still walking; a model stops when its alerts or its versions run out.
+    models walk through their alerts side by side, a bounded stretch per pass. Every pass takes at least
+    one step for each model that is still walking; a model stops when its alerts or its versions run out.
     """
-    alerts, ladder = reusable(alerts), reusable(ladder)
-    walking = ladder.groupBy("model_name").agg(F.expr("0 AS taken"), F.expr("max(rollback_no) AS possible"))
-    walking = measured(walking.join(quiet_until, "model_name"))
+    alerts, possible = materialize_if_large(alerts), materialize(possible)
+    starts = possible.groupBy("model_name").agg(F.lit(0).alias("n_taken"), F.max("rollback_no").alias("n_possible"))
+    walking = with_known_size(starts.join(quiet_until, "model_name"))
     passes = []
-    while not passes or not walking.isEmpty():
-        passes.append(materialize(_walk(alerts, walking, probation_minutes)))
-        walking = (
-            passes[-1]
-            .where("more_alerts AND taken + size(triggers) < possible")
-            .select(
-                "model_name",
-                F.expr("taken + size(triggers) AS taken"),
-                "possible",
-                (F.expr("element_at(triggers, -1).checked_at") + minutes(probation_minutes)).alias("quiet_until"),
-            )
-        )
+    while True:
+        passes.append(materialize(_next_triggers(alerts, walking, probation_minutes)))
+        progress = {
+            "n_taken": F.col("n_taken") + F.size("triggers"),
+            "quiet_until": _probation_end(F.col("triggers"), probation_minutes),
+        }
+        walking = passes[-1].withColumns(progress).where("has_more AND n_taken < n_possible").select(*walking.columns)
+        if walking.isEmpty():
+            break
     return (
         reduce(DataFrame.union, passes)
-        .selectExpr("*", "posexplode(triggers) AS (nth, alert)")
-        .selectExpr("model_name", "taken + nth + 1 AS rollback_no", "alert.*")
-        .join(ladder, ["model_name", "rollback_no"])
+        .select("*", F.posexplode("triggers").alias("index", "alert"))
+        .select("model_name", (F.col("n_taken") + F.col("index") + 1).alias("rollback_no"), "alert.*")
+        .join(possible, ["model_name", "rollback_no"])
     )
 
 
-def _walk(alerts: DataFrame, walking: DataFrame, probation_minutes: int) -> DataFrame:
-    ahead = lookup(alerts, walking, ["model_name"], "inner").where("checked_at > quiet_until")
-    probation_end = f"element_at(chosen, -1).checked_at + INTERVAL '{probation_minutes}' MINUTE"
+def _probation_end(triggers: Column, probation_minutes: int) -> Column:
+    return F.element_at(triggers, -1)["checked_at"] + minutes(probation_minutes)
+
+
+def _next_triggers(alerts: DataFrame, walking: DataFrame, probation_minutes: int) -> DataFrame:
+    """The ``triggers`` among each model's next ``ALERTS_PER_PASS`` alerts, and whether it ``has_more`` alerts."""
+
+    def add_if_due(triggers: Column, alert: Column) -> Column:
+        is_due = alert["checked_at"] > _probation_end(triggers, probation_minutes)
+        return F.when(is_due, F.concat(triggers, F.array(alert))).otherwise(triggers)
+
+    ahead = join_lookup(alerts, walking, ["model_name"], "inner").where("checked_at > quiet_until")
     return (
         top_per_key(ahead, ["model_name"], SNAPSHOT_ORDER, ALERTS_PER_PASS)
-        .groupBy("model_name", "taken", "possible")
-        .agg(F.expr("sort_array(collect_list(struct(checked_at, snapshot_id, reason))) AS alerts"))
-        .selectExpr(
-            "* EXCEPT (alerts)",
-            f"size(alerts) = {ALERTS_PER_PASS} AS more_alerts",
-            f"""aggregate(alerts, slice(alerts, 1, 1), (chosen, alert) ->
-                          IF(alert.checked_at > {probation_end}, concat(chosen, array(alert)), chosen)) AS triggers""",
-        )
+        .groupBy("model_name", "n_taken", "n_possible")
+        .agg(F.sort_array(F.collect_list(F.struct(*SNAPSHOT_ORDER, "reason"))).alias("alerts"))
+        .withColumn("triggers", F.aggregate("alerts", F.slice("alerts", 1, 1), add_if_due))
+        .withColumn("has_more", F.size("alerts") == ALERTS_PER_PASS)
+        .drop("alerts")
     )

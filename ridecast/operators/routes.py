@@ -1,47 +1,49 @@
 """Views of the stored routes and the trips on them. Route ids always compare exactly."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.operators.joins import lookup
+from ridecast.functions.columns import first_label
+from ridecast.skew.joins import join_lookup
+from ridecast.sources.tables import local_table
+
+_TERMINI_SEPARATOR = " to "
 
 
 def with_route(rows: DataFrame, routes: DataFrame, *details: str) -> DataFrame:
-    """Add columns of each row's route, and ``route_found``. Rows without a known route stay."""
-    return lookup(rows, routes.selectExpr("route_id", *details, "true AS route_found"), ["route_id"]).selectExpr(
-        *rows.columns, *details, "route_found IS NOT NULL AS route_found"
+    """Add some columns of each row's route, and ``route_found``. Rows without a known route stay."""
+    lookup = routes.select("route_id", *details, F.lit(True).alias("route_found"))
+    return join_lookup(rows, lookup, ["route_id"]).select(
+        *rows.columns, *details, F.isnotnull("route_found").alias("route_found")
     )
 
 
 def trip_counts_by_agency(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Trips and served routes per agency and route type, per agency, and in total, told apart by ``level``."""
-    per_route = trips.select("trip_id", "route_id").distinct().groupBy("route_id").agg(F.expr("count(*) AS trips"))
-    levels = """stack(3, 'type', agency_id, route_type, 'agency', agency_id, NULL, 'total', NULL, NULL)
-                AS (level, agency_id, route_type)"""
-    contributions = per_route.join(routes.selectExpr("*", "1 AS served"), "route_id", "left").selectExpr(
-        levels, "trips", "served"
+    per_route = trips.select("trip_id", "route_id").distinct().groupBy("route_id").agg(F.count("*").alias("n_trips"))
+    sums = [F.sum(name).alias(name) for name in ("n_trips", "n_routes")]
+    level = first_label({"total": F.grouping("agency_id") == 1, "agency": F.grouping("route_type") == 1})
+    rolled_up = (
+        per_route.join(routes.withColumn("n_routes", F.lit(1)), "route_id", "left")
+        .fillna(0, ["n_routes"])
+        .rollup("agency_id", "route_type")
+        .agg(level.otherwise("type").alias("level"), *sums)
     )
     # A rollup of no rows has no total, but this report has one.
-    empty_total = trips.sparkSession.sql("SELECT 'total', NULL, NULL, 0, NULL")
-    return (
-        contributions.union(empty_total)
-        .groupBy("level", "agency_id", "route_type")
-        .agg(F.expr("sum(trips) AS n_trips"), F.expr("count(served) AS n_routes"))
-    )
+    no_trips = {"level": "total", "n_trips": 0, "n_routes": 0}
+    zero = local_table(trips.sparkSession, [no_trips], rolled_up.schema)
+    return rolled_up.union(zero).groupBy("level", "agency_id", "route_type").agg(*sums)
 
 
 def endpoints(routes: DataFrame) -> DataFrame:
     """Origin and destination from a name like "A to B", and the direction letter that ends a route id."""
-    return routes.selectExpr(
-        "route_id",
-        "right(route_id, 1) BETWEEN 'A' AND 'Z' AS directed",
-        "IF(contains(route_long_name, ' to '), split(route_long_name, ' to ', 2), NULL) AS ends",
-    ).selectExpr(
+    name = F.col("route_long_name")
+    termini = F.when(name.contains(_TERMINI_SEPARATOR), F.split(name, _TERMINI_SEPARATOR, 2))
+    empty = F.lit("")
+    return routes.select(
         "route_id",
-        "left(route_id, length(route_id) - int(directed)) AS line_id",
-        "IF(directed, right(route_id, 1), NULL) AS direction",
-        "nullif(trim(ends[0]), '') AS origin",
-        "nullif(trim(ends[1]), '') AS destination",
+        F.regexp_replace("route_id", r"[A-Z]\z", "").alias("line_id"),
+        F.nullif(F.regexp_extract("route_id", r"[A-Z]\z", 0), empty).alias("direction"),
+        F.nullif(F.trim(termini[0]), empty).alias("origin"),
+        F.nullif(F.trim(termini[1]), empty).alias("destination"),
     )

@@ -1,79 +1,90 @@
-"""Applying logged tracker calls to stored runs."""
+"""Applying logged tracker calls to stored runs.
 
-from __future__ import annotations
+A parameter keeps the first value that it was given, a tag takes the last, and a run ends once.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import first_label
 from ridecast.functions.times import epoch_millis
-from ridecast.operators.joins import lookup
 from ridecast.operators.runs import name_or_default
-from ridecast.operators.sizing import measured
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.sizing import with_known_size
 
 
 def checked_calls(runs: DataFrame, logs: DataFrame) -> DataFrame:
-    """Each call once, with a ``reason`` on those that can't be applied."""
-    return (
-        lookup(logs, runs.selectExpr("run_id", "true AS known"), ["run_id"])
-        .selectExpr(
-            *logs.columns,
-            """CASE WHEN known IS NULL THEN 'unknown_run'
-                    WHEN kind NOT IN ('metric', 'param', 'tag', 'end') THEN 'unknown_kind'
-                    WHEN kind != 'end' AND name IS NULL THEN 'missing_name'
-                    WHEN kind != 'metric' AND text_value IS NULL THEN 'missing_value' END AS reason""",
-        )
-        .distinct()
-    )
+    """The calls, repeats included, with a ``reason`` on those that can't be applied."""
+    kind = F.col("kind")
+    faults = {
+        "unknown_run": F.isnull("is_stored"),
+        "unknown_kind": ~kind.isin("metric", "param", "tag", "end"),
+        "missing_name": (kind != "end") & F.isnull("name"),
+        "missing_value": (kind != "metric") & F.isnull("text_value"),
+    }
+    stored = runs.select("run_id", F.lit(True).alias("is_stored"))
+    return join_lookup(logs, stored, ["run_id"]).select(*logs.columns, first_label(faults).alias("reason"))
+
+
+def metric_points(calls: DataFrame) -> DataFrame:
+    """Each applicable metric call once."""
+    return calls.where("reason IS NULL AND kind = 'metric'").drop("kind", "text_value", "reason").distinct()
+
+
+def merged_runs(runs: DataFrame, calls: DataFrame) -> DataFrame:
+    """The runs after their param, tag and end calls. Only a run that is still RUNNING can be ended."""
+    is_ended = (F.col("status") == "RUNNING") & F.isnotnull("end_call")
+    updates = {
+        "run_name": name_or_default(),
+        "status": F.when(is_ended, F.col("end_call.text_value")).otherwise(F.col("status")),
+        "end_time": F.when(is_ended, epoch_millis(F.col("end_call.logged_at"))).otherwise(F.col("end_time")),
+        "params": _overlay("params", on="logged_params"),
+        "tags": _overlay("logged_tags", on="tags"),
+    }
+    return runs.join(_changes_per_run(calls), "run_id", "left").withColumns(updates).select(*runs.columns)
 
 
-def settled_values(runs: DataFrame, calls: DataFrame) -> DataFrame:
-    """The text that holds for each run's params, tags and end, with the time of the call that set it.
+def _changes_per_run(calls: DataFrame) -> DataFrame:
+    """Each run's deciding calls: maps of ``logged_params`` and ``logged_tags``, and its first ``end_call``.
 
-    Stored values count as earlier than any call. A tag keeps its last value, everything else its first.
+    Calls are reduced to one per key before the maps are built, so a map is no larger than the merged one.
     """
-    claims = calls.where("reason IS NULL AND kind != 'metric'").selectExpr(
-        "run_id", "kind", "IF(kind = 'end', '', name) AS name", "text_value", "logged_at", "log_id"
-    )
-    for kind in ("param", "tag"):
-        stored = runs.selectExpr("run_id", f"{kind!r} AS kind", f"explode({kind}s) AS (name, text_value)")
-        claims = claims.unionByName(stored, allowMissingColumns=True)
-    claim = "struct(logged_at, log_id, text_value)"
+    kind, call = F.col("kind"), F.struct("logged_at", "log_id", "text_value")
+
+    def entries(wanted: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(kind == wanted, F.struct("key", "call.text_value"))))
+
     return (
-        claims.groupBy("run_id", "kind", "name")
-        .agg(F.expr(f"IF(kind = 'tag', max({claim}), min({claim})) AS claim"))
-        .selectExpr("run_id", "kind", "name", "claim.text_value AS value", "claim.logged_at AS set_at")
+        calls.where("reason IS NULL AND kind != 'metric'")
+        .groupBy("run_id", kind, F.when(kind != "end", F.col("name")).alias("key"))
+        .agg(F.when(kind == "tag", F.max(call)).otherwise(F.min(call)).alias("call"))
+        .groupBy("run_id")
+        .agg(
+            entries("param").alias("logged_params"),
+            entries("tag").alias("logged_tags"),
+            F.max(F.when(kind == "end", F.col("call"))).alias("end_call"),
+        )
     )
 
 
-def refused_calls(calls: DataFrame, settled: DataFrame) -> DataFrame:
-    """The calls that have a reason, and those that tried to give a parameter another value."""
-    params = measured(settled.where("kind = 'param'").select("run_id", "name", "value"))
-    changes = lookup(calls.where("reason IS NULL AND kind = 'param'"), params, ["run_id", "name"], "inner")
-    refused = changes.where("NOT text_value <=> value").drop("value").withColumn("reason", F.lit("param_change"))
-    return calls.where("reason IS NOT NULL").unionByName(refused)
+def _overlay(top: str, on: str) -> Column:
+    """The entries of two map columns, of which the top one wins a shared key. A null map counts as empty."""
+    upper, lower = (F.coalesce(name, F.create_map()) for name in (top, on))
+    return F.map_concat(upper, F.map_filter(lower, lambda key, _: ~F.map_contains_key(upper, key)))
 
 
-def merged_runs(runs: DataFrame, calls: DataFrame, settled: DataFrame) -> DataFrame:
-    """The runs after all calls, with ``n_metric_points``. Only a run that is still RUNNING can be ended."""
-    entries = "map_from_entries(sort_array(collect_list(struct(name, value)) FILTER (WHERE kind = {!r})))"
-    per_run = settled.groupBy("run_id").agg(
-        F.expr(entries.format("param")).alias("params"),
-        F.expr(entries.format("tag")).alias("tags"),
-        F.expr("max(struct(value, set_at)) FILTER (WHERE kind = 'end') AS ending"),
-    )
-    points = calls.where("reason IS NULL AND kind = 'metric'").groupBy("run_id").agg(F.expr("count(*) AS points"))
-    ends = F.expr("status = 'RUNNING' AND ending IS NOT NULL")
-    updates = {
-        "run_name": name_or_default(),
-        "status": F.when(ends, F.col("ending.value")).otherwise(F.col("status")),
-        "end_time": F.when(ends, epoch_millis(F.col("ending.set_at"))).otherwise(F.col("end_time")),
-        "params": F.expr("coalesce(params, map())"),
-        "tags": F.expr("coalesce(tags, map())"),
-    }
-    return (
-        runs.drop("params", "tags")
-        .join(per_run, "run_id", "left")
-        .join(points, "run_id", "left")
-        .withColumns(updates)
-        .selectExpr(*runs.columns, "coalesce(points, 0) AS n_metric_points")
+def refused_calls(calls: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each call once that can't be applied, or that tried to give a parameter of the merged runs another value."""
+    params = with_known_size(merged.select("run_id", F.explode("params").alias("name", "kept_value")))
+    changes = (
+        join_lookup(calls.where("reason IS NULL AND kind = 'param'"), params, ["run_id", "name"], "inner")
+        .where("text_value IS DISTINCT FROM kept_value")
+        .withColumn("reason", F.lit("param_change"))
     )
+    return calls.where("reason IS NOT NULL").unionByName(changes.drop("kept_value")).distinct()
+
+
+def with_point_counts(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each run's ``n_metric_points``."""
+    counts = points.groupBy("run_id").agg(F.count("*").alias("n_metric_points"))
+    return runs.join(counts, "run_id", "left").fillna(0, ["n_metric_points"])

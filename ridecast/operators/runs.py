@@ -1,82 +1,78 @@
 """Reading tracked runs and their metric histories."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite, finite
+from ridecast.functions.columns import sorted_entries
+from ridecast.functions.numbers import finite_or_null, is_finite
 from ridecast.functions.times import compact_stamp, from_epoch_millis
-from ridecast.operators.groups import first_per_key, last_per_key, top_per_key, with_fresh_ids
-from ridecast.operators.joins import lookup
-from ridecast.operators.running import min_before, sum_before, with_running
-from ridecast.operators.sizing import measured, reusable
+from ridecast.skew.groups import first_per_key, last_per_key, top_per_key, with_fresh_ids
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.running import count_before, min_before, sum_before, with_running
+from ridecast.skew.sizing import materialize_if_large, with_known_size
 
 QUALITY_METRICS = ("mae", "rmse", "r2")
 EVALUATION_SUFFIX = "_evaluation"
-# The order in which a metric's points follow each other.
-_POINT_ORDER = "struct(step, logged_at, log_id)"
+
+# The order in which the points of a metric follow each other.
+_POINT_ORDER = ("step", "logged_at", "log_id")
+_COMPARED_PARAMS = ("learning_rate", "epochs", "batch_size")
 
 
 def name_or_default() -> Column:
     """A run's name, or ``run_`` and its start time if it has none."""
     default = F.concat(F.lit("run_"), compact_stamp(from_epoch_millis(F.col("start_time"))))
-    return F.coalesce(F.expr("nullif(run_name, '')"), default)
-
-
-def sorted_entries(name: str) -> Column:
-    """A map column as a list of keys and values in key order, empty if the map is null."""
-    return F.expr(f"coalesce(sort_array(map_entries({name})), array()) AS {name}")
+    return F.when(F.col("run_name") != "", F.col("run_name")).otherwise(default)
 
 
 def _metric_points(logs: DataFrame) -> DataFrame:
-    return logs.where("kind = 'metric' AND name IS NOT NULL").selectExpr(
-        "run_id", "name", "metric_value", "coalesce(step, 0) AS step", "logged_at", "log_id"
-    )
+    """The logged values of named metrics. A point without a step is at step 0."""
+    return logs.where("kind = 'metric' AND name IS NOT NULL").drop("kind", "text_value").fillna(0, ["step"])
 
 
 def latest_points(logs: DataFrame) -> DataFrame:
     """The last point of each run's metrics, and how many there are. A last value that isn't finite gives null."""
+    point = F.struct(finite_or_null("metric_value").alias("metric_value"), "step", "logged_at")
     return (
         _metric_points(logs)
-        .withColumn("metric_value", finite("metric_value"))
         .distinct()
         .groupBy("run_id", "name")
-        .agg(
-            F.expr(f"max_by(struct(metric_value, step, logged_at), {_POINT_ORDER}) AS point"),
-            F.expr("count(*) AS n_points"),
-        )
-        .select("run_id", "name", "point.*", "n_points")
+        .agg(F.max_by(point, F.struct(*_POINT_ORDER)).alias("latest"), F.count("*").alias("n_points"))
+        .select("run_id", "name", "latest.*", "n_points")
     )
 
 
 def latest_values(logs: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per run, one column per metric: its last value, NaN if that is null, and null if it was never logged."""
-    last = f"max_by(coalesce(metric_value, double('NaN')), {_POINT_ORDER})"
-    return (
-        _metric_points(logs)
-        .where(F.col("name").isin(*names))
-        .groupBy("run_id")
-        .agg(*[F.expr(f"{last} FILTER (WHERE name = {name!r}) AS `{name}`") for name in names])
-    )
+    """One row per run that logged any of the metrics, and one column per metric with its last value.
+
+    The column is null if the metric was never logged, and NaN if it was last logged without a value.
+    """
+    name, order = F.col("name"), F.struct(*_POINT_ORDER)
+    value = F.coalesce("metric_value", F.lit(float("nan")))
+    latest = [F.max_by(value, F.when(name == wanted, order)).alias(wanted) for wanted in names]
+    return _metric_points(logs).where(name.isin(*names)).groupBy("run_id").agg(*latest)
 
 
 def with_quality(rows: DataFrame, logs: DataFrame) -> DataFrame:
     """Add the latest ``mae``, ``rmse`` and ``r2`` of each row's run, null unless finite."""
-    quality = latest_values(logs, QUALITY_METRICS).withColumns({name: finite(name) for name in QUALITY_METRICS})
-    return lookup(rows, measured(quality), ["run_id"]).select(*rows.columns, *QUALITY_METRICS)
+    quality = latest_values(logs, QUALITY_METRICS).withColumns({name: finite_or_null(name) for name in QUALITY_METRICS})
+    return join_lookup(rows, with_known_size(quality), ["run_id"]).select(*rows.columns, *QUALITY_METRICS)
 
 
 def run_records(runs: DataFrame, logs: DataFrame) -> DataFrame:
-    """Each run as stored, with its params, tags and latest metrics as sorted lists."""
+    """Each run as stored, with its params, tags and latest metrics as sorted lists.
+
+    A history is reduced to one value per metric before the list is built, so the list is only as long
+    as the one in the result.
+    """
     metrics = (
         _metric_points(logs)
         .groupBy("run_id", F.col("name").alias("key"))
-        .agg(F.max_by(finite("metric_value"), F.expr(_POINT_ORDER)).alias("value"))
+        .agg(F.max_by(finite_or_null("metric_value"), F.struct(*_POINT_ORDER)).alias("value"))
         .groupBy("run_id")
-        .agg(F.expr("sort_array(collect_list(struct(key, value))) AS metrics"))
+        .agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("metrics"))
     )
     return runs.join(metrics, "run_id", "left").select(
         "run_id",
@@ -86,34 +82,49 @@ def run_records(runs: DataFrame, logs: DataFrame) -> DataFrame:
         "end_time",
         sorted_entries("params"),
         sorted_entries("tags"),
-        F.expr("coalesce(metrics, array()) AS metrics"),
+        F.coalesce("metrics", F.array()).alias("metrics"),
+    )
+
+
+def one_metric_per_run(runs: DataFrame, logs: DataFrame, metric: str) -> DataFrame:
+    """Each run's latest ``value`` of one metric, null unless logged and finite, beside its params and tags."""
+    values = latest_values(logs, [metric]).toDF("run_id", "value")
+    return runs.join(values, "run_id", "left").select(
+        "run_id",
+        "experiment_id",
+        F.lit(metric).alias("metric"),
+        finite_or_null("value").alias("value"),
+        sorted_entries("params"),
+        sorted_entries("tags"),
     )
 
 
 def registered_runs(events: DataFrame, runs: DataFrame, logs: DataFrame) -> DataFrame:
     """The runs behind each model's versions, with their settings and quality, ranked by ``mae`` within the model."""
-    described = runs.selectExpr(
+    described = runs.select(
         "run_id",
-        "tags['model_type'] AS model_type",
-        *[f"params[{name!r}] AS {name}" for name in ("learning_rate", "epochs", "batch_size")],
+        F.col("tags")["model_type"].alias("model_type"),
+        *[F.col("params")[name].alias(name) for name in _COMPARED_PARAMS],
+    )
+    versions = events.select("model_name", "version", "run_id").distinct()
+    compared = materialize_if_large(join_lookup(versions, with_quality(described, logs), ["run_id"], "inner"))
+    ties = compared.where("mae IS NOT NULL").groupBy("model_name", "mae").agg(F.count("*").alias("n_tied"))
+    ranks = with_running(ties, ["model_name"], ["mae"], {"n_better": sum_before(F.col("n_tied"))})
+    mae_rank = (F.col("n_better") + 1).cast("int")
+    return join_lookup(compared, ranks, ["model_name", "mae"]).select(
+        "model_name", "version", *described.columns, *QUALITY_METRICS, mae_rank.alias("mae_rank")
     )
-    versions = reusable(events.select("model_name", "version", "run_id").distinct())
-    compared = reusable(lookup(versions, with_quality(described, logs), ["run_id"], "inner"))
-    scores = compared.where("mae IS NOT NULL").groupBy("model_name", "mae").agg(F.expr("count(*) AS tied"))
-    ranks = with_running(scores, ["model_name"], ["mae"], {"better": sum_before("tied")})
-    ranked = lookup(compared, ranks.selectExpr("model_name", "mae", "int(better + 1) AS mae_rank"), ["model_name", "mae"])
-    return ranked.select("model_name", "version", *described.columns, *QUALITY_METRICS, "mae_rank")
 
 
 def best_runs(runs: DataFrame, logs: DataFrame, count: int) -> DataFrame:
     """Each experiment's finished runs with the lowest latest ``mae``; the earlier run wins a tie."""
-    scored = latest_values(logs, ["mae"]).where(all_finite("mae"))
+    scored = latest_values(logs, ["mae"]).where(is_finite("mae"))
     finished = runs.where("status = 'FINISHED'").select("run_id", "experiment_id", "start_time", "params")
-    candidates = reusable(finished.join(scored, "run_id"))
-    field = candidates.groupBy("experiment_id").agg(F.expr("count(*) AS n_candidates"))
+    candidates = materialize_if_large(finished.join(scored, "run_id"))
+    sizes = candidates.groupBy("experiment_id").agg(F.count("*").alias("n_candidates"))
     return (
         top_per_key(candidates, ["experiment_id"], ["mae", "start_time", "run_id"], count)
-        .join(field, "experiment_id")
+        .join(sizes, "experiment_id")
         .select("experiment_id", "place", "run_id", "mae", sorted_entries("params"), "n_candidates")
     )
 
@@ -124,44 +135,53 @@ def early_stops(logs: DataFrame, patience: int) -> DataFrame:
     The steps that fail to beat one and the same best loss form a streak. Training stops at the first
     step that is the ``patience``-th of its streak.
     """
-    points = logs.where("kind = 'metric' AND name = 'val_loss' AND step IS NOT NULL").select(
-        "run_id", "step", finite("metric_value").alias("loss"), "logged_at", "log_id"
-    )
-    curve = last_per_key(points, ["run_id", "step"], ["logged_at", "log_id"]).selectExpr(
-        "run_id", "step", "IF(loss IS NULL, NULL, struct(loss, step)) AS point"
+    curve = materialize_if_large(_validation_curves(logs))
+    so_far = {"n_before": count_before(), "best_before": min_before(F.col("point"))}
+    stalled = (
+        with_running(curve, ["run_id"], ["step"], so_far, sample_from=curve)
+        .where("point IS NULL OR point.loss >= best_before.loss")
+        .withColumn("streak", F.col("best_before.step"))
     )
-    curve = reusable(curve)
-    figures = {"n_before": sum_before("1"), "best_before": min_before("point")}
-    walked = with_running(curve, ["run_id"], ["step"], figures, like=curve)
-    stalled = walked.where("point IS NULL OR point.loss >= best_before.loss").selectExpr("*", "best_before.step AS streak")
-    exhausted = top_per_key(stalled, ["run_id", "streak"], ["step"], patience).where(f"place = {patience}")
-    stops = first_per_key(exhausted.select("run_id", "step", "n_before", "best_before"), ["run_id"], ["step"])
+    out_of_patience = top_per_key(stalled, ["run_id", "streak"], ["step"], patience).where(F.col("place") == patience)
+    stops = first_per_key(out_of_patience.select("run_id", "step", "n_before", "best_before"), ["run_id"], ["step"])
+    best = F.when(F.isnull("step"), F.col("best_overall")).otherwise(F.col("best_before"))
     return (
         curve.groupBy("run_id")
-        .agg(F.expr("count(*) AS n_steps"), F.expr("min(point) AS best_of_all"))
+        .agg(F.count("*").alias("n_steps"), F.min("point").alias("best_overall"))
         .join(stops, "run_id", "left")
-        .selectExpr("*", "IF(step IS NULL, best_of_all, best_before) AS best")
-        .selectExpr(
+        .select(
             "run_id",
             "n_steps",
-            "step AS stop_step",
-            "best.step AS best_step",
-            "best.loss AS best_loss",
-            "coalesce(n_steps - n_before - 1, 0) AS n_after_stop",
+            F.col("step").alias("stop_step"),
+            best["step"].alias("best_step"),
+            best["loss"].alias("best_loss"),
+            F.coalesce(F.col("n_steps") - F.col("n_before") - 1, F.lit(0)).alias("n_after_stop"),
         )
     )
 
 
+def _validation_curves(logs: DataFrame) -> DataFrame:
+    """One row per run and step. ``point`` is its last loss with the step, or null if that loss isn't finite."""
+    logged = logs.where("kind = 'metric' AND name = 'val_loss' AND step IS NOT NULL").select(
+        "run_id", "step", F.col("metric_value").alias("loss"), "logged_at", "log_id"
+    )
+    return last_per_key(logged, ["run_id", "step"], ["logged_at", "log_id"]).select(
+        "run_id", "step", F.when(is_finite("loss"), F.struct("loss", "step")).alias("point")
+    )
+
+
 def experiment_catalogue(runs: DataFrame, earlier: DataFrame) -> DataFrame:
     """All experiments, with an evaluation companion for each. Those in the ``earlier`` catalogue keep their ids."""
-    in_use = runs.groupBy("experiment_name").agg(
-        F.expr("min(experiment_id) AS experiment_id"), F.expr("false AS created"), F.expr("count(*) AS n_runs")
+    name = F.col("experiment_name")
+    in_use = runs.groupBy(name).agg(
+        F.min("experiment_id").alias("experiment_id"), F.lit(False).alias("created"), F.count("*").alias("n_runs")
     )
     known = in_use.unionByName(earlier.join(in_use, "experiment_name", "left_anti"))
     missing = (
-        in_use.where(~F.col("experiment_name").endswith(EVALUATION_SUFFIX))
-        .selectExpr(f"experiment_name || {EVALUATION_SUFFIX!r} AS experiment_name", "true AS created", "0L AS n_runs")
+        in_use.where(~name.endswith(EVALUATION_SUFFIX))
+        .select(F.concat(name, F.lit(EVALUATION_SUFFIX)).alias("experiment_name"))
         .join(known, "experiment_name", "left_anti")
+        .withColumns({"created": F.lit(True), "n_runs": F.lit(0)})
     )
     (highest,) = runs.select("experiment_id").union(earlier.select("experiment_id")).agg(F.max("experiment_id")).first()
     return known.unionByName(with_fresh_ids(missing, "experiment_id", highest or 0, ["experiment_name"]))

@@ -1,47 +1,40 @@
-"""Standardising features by their mean and population deviation."""
-
-from __future__ import annotations
+"""Standardising features by their mean and population standard deviation."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import finite
+from ridecast.functions.columns import labelled_rows
+from ridecast.functions.numbers import finite_or_null
+
+_STATISTICS = {"n": F.count, "mean": F.avg, "std": F.stddev_pop, "min_value": F.min, "max_value": F.max}
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature, in order, with the statistics of its finite values.
 
-    ``scale`` is what to divide by: the deviation, or 1 for a constant feature.
+    ``scale`` is what to divide by: the deviation, or 1 for a constant feature. A constant feature gets
+    its exact value as its mean, so that it scales to exactly 0.
     """
-    statistics = ", ".join(
-        f"""struct({name!r} AS feature, count({name}) AS n, avg({name}) AS mean, stddev_pop({name}) AS std,
-                   min({name}) AS min_value, max({name}) AS max_value)"""
-        for name in features
-    )
-    return (
-        rows.select(*[finite(name).cast("double").alias(name) for name in features])
-        .selectExpr(f"inline(array({statistics}))")
-        .selectExpr(
-            "feature",
-            "n",
-            "IF(min_value = max_value, min_value, mean) AS mean",
-            "IF(min_value = max_value, 0, std) AS std",
-            "IF(min_value = max_value, 1, std) AS scale",
-            "min_value",
-            "max_value",
-        )
+    values = rows.select(*[finite_or_null(name).cast("double").alias(name) for name in features])
+    statistics = {name: {label: measure(name) for label, measure in _STATISTICS.items()} for name in features}
+    is_constant, std = F.col("min_value") == F.col("max_value"), F.col("std")
+    return values.select(labelled_rows("feature", statistics)).select(
+        "feature",
+        "n",
+        F.when(is_constant, F.col("min_value")).otherwise(F.col("mean")).alias("mean"),
+        F.when(is_constant, 0).otherwise(std).alias("std"),
+        F.when(is_constant, 1).otherwise(std).alias("scale"),
+        "min_value",
+        "max_value",
     )
 
 
 def standardize(rows: DataFrame, scaler: DataFrame) -> DataFrame:
-    """Add ``FEATURE_z`` for each feature of a fitted scaler."""
-    return rows.withColumns(
-        {
-            f"{fitted.feature}_z": F.try_divide(
-                F.col(fitted.feature) - F.lit(fitted.mean).cast("double"), F.lit(fitted.scale).cast("double")
-            )
-            for fitted in scaler.collect()
-        }
-    )
+    """Add ``FEATURE_z`` for each feature of a fitted scaler. One that was fitted on no values gives nulls."""
+    scaled = {}
+    for fitted in scaler.collect():
+        mean, scale = (F.lit(value).cast("double") for value in (fitted.mean, fitted.scale))
+        scaled[f"{fitted.feature}_z"] = F.try_divide(F.col(fitted.feature) - mean, scale)
+    return rows.withColumns(scaled)

@@ -1,45 +1,50 @@
 """What each delivered feed says about fares, agencies, service days and trip lengths.
 
-Feeds never mix, and where a file repeats a key, its last record counts. Every join and window here
-has ``feed_id`` in its key, so no group outgrows the single file that it came from.
+Feeds never mix, and where a file repeats a key, its last record counts. Every join and window here has
+``feed_id`` in its key, so no group outgrows the single file, and thus the single input row, it came from.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.operators.groups import last_per_key
-from ridecast.operators.sizing import reusable
+from ridecast.functions.columns import first_label, labelled_rows
+from ridecast.skew.groups import last_per_key
+from ridecast.skew.sizing import materialize_if_large, shuffle_partitions
 from ridecast.sources.feeds import WEEKDAYS, feed_records
 
 EARTH_RADIUS_KM = 6371
-# Long service periods are dealt out to tasks in stretches of this many weeks.
-_STRETCH_WEEKS = 520
+# Long service periods are dealt out to tasks in stretches of this many days, which is 520 weeks.
+_STRETCH_DAYS = 3640
 
 
-def _only(feed_files: DataFrame, *file_names: str) -> DataFrame:
-    """Some of the small files, set apart so that reading each doesn't scan the large ones again."""
-    return reusable(feed_files.where(F.col("file_name").isin(*file_names)))
+def _only_files(feed_files: DataFrame, *file_names: str) -> DataFrame:
+    """Some of the small files, set apart so that reading each of them doesn't scan the large ones again."""
+    return materialize_if_large(feed_files.where(F.col("file_name").isin(*file_names)))
 
 
 def _last_records(
     feed_files: DataFrame, file_name: str, key: str, as_text: Sequence[str] = (), typed: Sequence[str] = ()
 ) -> DataFrame:
-    records = feed_records(feed_files, file_name, [key, *as_text], typed).where(f"{key} IS NOT NULL")
+    """The last record of each non-null key in each feed."""
+    records = feed_records(feed_files, file_name, [key, *as_text], typed).dropna(subset=key)
     return last_per_key(records, ["feed_id", key], ["line_no"]).drop("line_no")
 
 
+def _distinct_values(feed_files: DataFrame, file_name: str, *columns: str) -> DataFrame:
+    """Each feed's distinct combinations of some columns, none of them null."""
+    return feed_records(feed_files, file_name, columns).drop("line_no").dropna().distinct()
+
+
 def fares_by_route(feed_files: DataFrame) -> DataFrame:
     """Every route with each of its fares and that fare's price; a route without fares appears once."""
-    feeds = _only(feed_files, "routes.txt", "fare_rules.txt", "fare_attributes.txt")
-    routes = feed_records(feeds, "routes.txt", ["route_id"]).drop("line_no").dropna().distinct()
-    rules = feed_records(feeds, "fare_rules.txt", ["route_id", "fare_id"]).drop("line_no").dropna().distinct()
-    fares = _last_records(feeds, "fare_attributes.txt", "fare_id", ["currency_type"], ["price"])
+    feeds = _only_files(feed_files, "routes.txt", "fare_rules.txt", "fare_attributes.txt")
+    rules = _distinct_values(feeds, "fare_rules.txt", "route_id", "fare_id")
+    fares = _last_records(feeds, "fare_attributes.txt", "fare_id", as_text=["currency_type"], typed=["price"])
     return (
-        routes.join(rules, ["feed_id", "route_id"], "left")
+        _distinct_values(feeds, "routes.txt", "route_id")
+        .join(rules, ["feed_id", "route_id"], "left")
         .join(fares, ["feed_id", "fare_id"], "left")
         .select("feed_id", "route_id", "fare_id", "price", "currency_type")
     )
@@ -47,32 +52,25 @@ def fares_by_route(feed_files: DataFrame) -> DataFrame:
 
 def agency_directory(feed_files: DataFrame) -> DataFrame:
     """Routes with their agencies. ``link`` is matched, no_agency, or no_routes for an agency on its own."""
-    feeds = _only(feed_files, "routes.txt", "agency.txt")
+    feeds = _only_files(feed_files, "routes.txt", "agency.txt")
     routes = _last_records(feeds, "routes.txt", "route_id", ["agency_id", "route_long_name"])
-    agencies = _last_records(feeds, "agency.txt", "agency_id", ["agency_name"]).selectExpr("*", "true AS listed")
-    return routes.join(agencies, ["feed_id", "agency_id"], "full").selectExpr(
-        "feed_id",
-        "agency_id",
-        "route_id",
-        "agency_name",
-        "route_long_name",
-        "CASE WHEN route_id IS NULL THEN 'no_routes' WHEN listed THEN 'matched' ELSE 'no_agency' END AS link",
+    agencies = _last_records(feeds, "agency.txt", "agency_id", ["agency_name"]).withColumn("is_listed", F.lit(True))
+    link = first_label({"no_routes": F.isnull("route_id"), "matched": F.col("is_listed")}).otherwise("no_agency")
+    return routes.join(agencies, ["feed_id", "agency_id"], "full").select(
+        "feed_id", "agency_id", "route_id", "agency_name", "route_long_name", link.alias("link")
     )
 
 
 def _weekly_series(feed_files: DataFrame) -> DataFrame:
     """One row per service and weekday on which it runs, with the first and last such day, counted from 1970."""
     services = _last_records(feed_files, "calendar.txt", "service_id", typed=[*WEEKDAYS, "start_date", "end_date"])
+    weekday = F.col("weekday")
+    first_day = F.unix_date("start_date") + F.pmod(weekday - F.weekday("start_date"), 7)
+    last_day = F.unix_date("end_date") - F.pmod(F.weekday("end_date") - weekday, 7)
     return (
-        services.selectExpr("*", f"posexplode(array({', '.join(WEEKDAYS)})) AS (weekday, runs)")
+        services.select("*", F.posexplode(F.array(*WEEKDAYS)).alias("weekday", "runs"))
         .where("runs")
-        .selectExpr(
-            "feed_id",
-            "service_id",
-            "weekday",
-            "unix_date(start_date) + pmod(weekday - weekday(start_date), 7) AS first_day",
-            "unix_date(end_date) - pmod(weekday(end_date) - weekday, 7) AS last_day",
-        )
+        .select("feed_id", "service_id", weekday, first_day.alias("first_day"), last_day.alias("last_day"))
         .where("first_day <= last_day")
     )
 
@@ -82,13 +80,12 @@ def _on_each_date(series: DataFrame) -> DataFrame:
 
     A few rows can stand for millions of dates, so they are dealt out over all tasks before they grow.
     """
-    days = 7 * _STRETCH_WEEKS
-    stretches = series.selectExpr("*", f"explode(sequence(first_day, last_day, {days})) AS start")
-    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = series.withColumn("start", F.explode(F.sequence("first_day", "last_day", F.lit(_STRETCH_DAYS))))
+    end = F.least(F.col("start") + (_STRETCH_DAYS - 7), "last_day")
     return (
-        stretches.repartition(tasks, *stretches.columns)
-        .selectExpr("*", f"explode(sequence(start, least(start + {days - 7}, last_day), 7)) AS day")
-        .selectExpr("*", "date_from_unix_date(day) AS service_date")
+        stretches.repartition(shuffle_partitions(series.sparkSession), *stretches.columns)
+        .withColumn("day", F.explode(F.sequence("start", end, F.lit(7))))
+        .withColumn("service_date", F.date_from_unix_date("day"))
     )
 
 
@@ -100,68 +97,82 @@ def dates_of_service(feed_files: DataFrame) -> DataFrame:
 def trips_per_day(feed_files: DataFrame) -> DataFrame:
     """How many trips, routes and services each feed has on every date with a trip.
 
-    The counts of a weekday change only where a service begins or ends. They are tracked along those
-    changes and expanded to dates last, so trips and routes are never multiplied by dates.
+    The counts of a weekday change only where a service begins or ends. They are summed along those
+    changes and expanded to dates last, so that trips and routes are never multiplied by dates.
     """
-    feeds = _only(feed_files, "trips.txt", "calendar.txt")
-    trips = _last_records(feeds, "trips.txt", "trip_id", ["route_id", "service_id"])
-    # One route of each service carries the service itself into the counts.
-    carrier = F.row_number().over(Window.partitionBy("feed_id", "service_id").orderBy("route_id")) == 1
-    changes = (
-        trips.groupBy("feed_id", "service_id", "route_id")
-        .agg(F.count("*").alias("trips"))
-        .withColumn("services", carrier.cast("int"))
-        .join(_weekly_series(feeds), ["feed_id", "service_id"])
-        .selectExpr("*", "stack(2, first_day, 1, last_day + 7, -1) AS (day, sign)")
-        .groupBy("feed_id", "weekday", "route_id", "day")
-        .agg(F.expr("sum(sign * trips) AS trips"), F.expr("sum(sign * services) AS services"))
-        .selectExpr("*", "sum(trips) OVER (PARTITION BY feed_id, weekday, route_id ORDER BY day) AS running")
-        .selectExpr("*", "IF(route_id IS NULL, 0, int(running > 0) - int(running - trips > 0)) AS routes")
-    )
-    counted = ("trips", "routes", "services")
-    in_time = Window.partitionBy("feed_id", "weekday").orderBy("day")
-    spells = (
-        changes.groupBy("feed_id", "weekday", "day")
-        .agg(*[F.sum(name).alias(name) for name in counted])
+    feeds = _only_files(feed_files, "trips.txt", "calendar.txt")
+    counts = ("n_trips", "n_routes", "n_services")
+    by_day = Window.partitionBy("feed_id", "weekday").orderBy("day")
+    periods = (
+        _count_changes(feeds)
+        .groupBy("feed_id", "weekday", "day")
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .select(
             "feed_id",
             F.col("day").alias("first_day"),
-            (F.lead("day").over(in_time) - 7).alias("last_day"),
-            *[F.sum(name).over(in_time).alias(f"n_{name}") for name in counted],
+            (F.lead("day").over(by_day) - 7).alias("last_day"),
+            *[F.sum(name).over(by_day).alias(name) for name in counts],
         )
         .where("n_trips > 0")
     )
-    return _on_each_date(spells).select("feed_id", "service_date", "n_trips", "n_routes", "n_services")
+    return _on_each_date(periods).select("feed_id", "service_date", *counts)
+
+
+def _count_changes(feed_files: DataFrame) -> DataFrame:
+    """By how much each route changes its feed's counts for a weekday, on the days on which it does."""
+    trips = _last_records(feed_files.repartition("feed_id"), "trips.txt", "trip_id", ["route_id", "service_id"])
+    # A service is counted with the first of its routes only.
+    is_first_route = F.row_number().over(Window.partitionBy("feed_id", "service_id").orderBy("route_id")) == 1
+    begin_and_end = labelled_rows("sign", {1: {"day": F.col("first_day")}, -1: {"day": F.col("last_day") + 7}})
+    trips_after = F.sum("n_trips").over(Window.partitionBy("feed_id", "weekday", "route_id").orderBy("day"))
+    route_change = (trips_after > 0).cast("int") - (trips_after - F.col("n_trips") > 0).cast("int")
+    return (
+        trips.groupBy("feed_id", "service_id", "route_id")
+        .agg(F.count("*").alias("n_trips"))
+        .withColumn("n_services", is_first_route.cast("int"))
+        .join(_weekly_series(feed_files), ["feed_id", "service_id"])
+        .select("*", begin_and_end)
+        .repartition("feed_id", "weekday")
+        .groupBy("feed_id", "weekday", "route_id", "day")
+        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("n_trips", "n_services")])
+        .withColumn("n_routes", F.when(F.isnotnull("route_id"), route_change).otherwise(0))
+    )
 
 
 def trip_measurements(feed_files: DataFrame) -> DataFrame:
-    """Each trip's scheduled duration, great-circle length along its stops, and the speed that these imply."""
+    """Each trip's scheduled duration, its great-circle length along its stops, and the speed that these imply."""
     stops = _last_records(feed_files, "stops.txt", "stop_id", typed=["stop_lat", "stop_lon"]).dropna()
-    calls = feed_records(
-        feed_files, "stop_times.txt", ["trip_id", "stop_id"], ["stop_sequence", "arrival_time", "departure_time"]
-    ).where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
-    along = "OVER (PARTITION BY feed_id, trip_id ORDER BY stop_sequence, line_no)"
-    haversine = "pow(sin((lat - from_lat) / 2), 2) + cos(lat) * cos(from_lat) * pow(sin((lon - from_lon) / 2), 2)"
-    leg_km = f"IF(from_lat IS NULL, 0, 2 * {EARTH_RADIUS_KM} * asin(sqrt(greatest(0, least(1, {haversine})))))"
+    stop_times = feed_records(
+        feed_files, "stop_times.txt", ["trip_id", "stop_id"], typed=["stop_sequence", "arrival_time", "departure_time"]
+    ).dropna(subset=["trip_id", "stop_sequence"])
+
+    along_trip = Window.partitionBy("feed_id", "trip_id").orderBy("stop_sequence", "line_no")
+    place = [F.col("stop_lat"), F.col("stop_lon")]
+    leg_km = _great_circle_km(*[F.lag(degrees).over(along_trip) for degrees in place], *place)
+    seconds = F.max_by("arrival_time", "stop_sequence") - F.min_by("departure_time", "stop_sequence")
+    n_stops, minutes = F.count("*"), F.col("duration_minutes")
     return (
-        calls.join(stops, ["feed_id", "stop_id"], "left")
-        .selectExpr("*", f"stop_sequence <=> lead(stop_sequence) {along} AS overridden")
-        .where("NOT overridden")
-        .selectExpr("*", "radians(stop_lat) AS lat", "radians(stop_lon) AS lon")
-        .selectExpr("*", f"lag(lat) {along} AS from_lat", f"lag(lon) {along} AS from_lon")
+        stop_times.join(stops, ["feed_id", "stop_id"], "left")
+        .withColumn("is_overridden", F.col("stop_sequence").eqNullSafe(F.lead("stop_sequence").over(along_trip)))
+        .where("NOT is_overridden")
+        .withColumn("leg_km", leg_km)
         .groupBy("feed_id", "trip_id")
         .agg(
-            F.expr("count(*) AS n_stops"),
-            F.expr("count(lat) AS n_placed"),
-            F.expr("max_by(arrival_time, stop_sequence) - min_by(departure_time, stop_sequence) AS seconds"),
-            F.expr(f"sum({leg_km}) AS km"),
-        )
-        .selectExpr(
-            "feed_id",
-            "trip_id",
-            "n_stops",
-            "IF(n_stops > 1, seconds / 60, NULL) AS duration_minutes",
-            "IF(n_stops > 1 AND n_placed = n_stops, km, NULL) AS distance_km",
+            n_stops.alias("n_stops"),
+            F.when(n_stops > 1, seconds / 60).alias("duration_minutes"),
+            F.when(F.count("leg_km") == n_stops - 1, F.sum("leg_km")).alias("distance_km"),
         )
-        .selectExpr("*", "IF(duration_minutes > 0, 60 * distance_km / duration_minutes, NULL) AS speed_kmh")
+        .withColumn("speed_kmh", F.when(minutes > 0, 60 * F.col("distance_km") / minutes))
     )
+
+
+def _great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column) -> Column:
+    """The haversine distance between two places given in degrees; null if a coordinate is."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    narrowing = F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))
+    share = F.abs(haversine(to_lat - from_lat) + narrowing * haversine(to_lon - from_lon))
+    # Rounding can take the share a little beyond 0 or 1.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(share > 1, 1.0).otherwise(share)))

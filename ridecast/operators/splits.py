@@ -1,27 +1,24 @@
 """Dividing rows into train, validation and test sets by their ids alone."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import first_label, labelled_rows
 from ridecast.functions.draws import percent_bucket
-from ridecast.operators.running import sum_before, sum_overall, with_running_in_pieces
 from ridecast.settings import SplitSettings
+from ridecast.skew.running import count_before, sum_overall, with_running_in_ranges
 
 SPLITS = ("train", "val", "test")
-# The leading bits of a hash cut any number of rows into 16,384 even pieces.
-_PIECE_BITS = 14
+# The leading bits of a hash cut any number of rows into 16,384 even ranges.
+_RANGE_BITS = 14
 
 
 def with_stable_split(rows: DataFrame, key: str, settings: SplitSettings) -> DataFrame:
     """Add each row's ``bucket`` and ``split``. Shares are approximate, and no other row can ever move this one."""
     val_end = settings.test_percent + (100 - settings.test_percent) * settings.val_percent // 100
-    return rows.withColumn("bucket", percent_bucket(key, settings.seed)).selectExpr(
-        "*",
-        f"""CASE WHEN bucket < {settings.test_percent} THEN 'test' WHEN bucket < {val_end} THEN 'val'
-                 ELSE 'train' END AS split""",
-    )
+    bucket = F.col("bucket")
+    split = first_label({"test": bucket < settings.test_percent, "val": bucket < val_end}).otherwise("train")
+    return rows.withColumn("bucket", percent_bucket(key, settings.seed)).withColumn("split", split)
 
 
 def with_exact_split(rows: DataFrame, key: str, settings: SplitSettings) -> DataFrame:
@@ -29,33 +26,32 @@ def with_exact_split(rows: DataFrame, key: str, settings: SplitSettings) -> Data
 
     Rows are ranked by a hash of their key, so adding rows can move those near a boundary.
     """
-    shuffled = rows.withColumn("_lot", F.xxhash64(F.lit(f"{settings.seed}:split"), key))
-    figures = {"_rank": sum_before("1"), "_n": sum_overall("1")}
-    ranked = with_running_in_pieces(shuffled, [], ["_lot", key], figures, F.shiftright("_lot", 64 - _PIECE_BITS))
-    not_test = f"(_n * {100 - settings.test_percent} DIV 100)"
-    return ranked.selectExpr(
-        *rows.columns,
-        f"""CASE WHEN _rank < {not_test} * {100 - settings.val_percent} DIV 100 THEN 'train'
-                 WHEN _rank < {not_test} THEN 'val' ELSE 'test' END AS split""",
-    )
+    shuffled = rows.withColumn("_hash", F.xxhash64(F.lit(f"{settings.seed}:split"), key))
+    ranks = {"_rank": count_before(), "_n": sum_overall(F.lit(1))}
+    ranked = with_running_in_ranges(shuffled, [], ["_hash", key], ranks, F.shiftright("_hash", 64 - _RANGE_BITS))
+    n_not_test = _whole_percent(F.col("_n"), 100 - settings.test_percent)
+    n_train = _whole_percent(n_not_test, 100 - settings.val_percent)
+    split = first_label({"train": F.col("_rank") < n_train, "val": F.col("_rank") < n_not_test}).otherwise("test")
+    return ranked.select(*rows.columns, split.alias("split"))
+
+
+def _whole_percent(count: Column, percent: int) -> Column:
+    return F.call_function("div", count * percent, F.lit(100))
 
 
 def split_overlap(rows: DataFrame, key: str, settings: SplitSettings, evaluation_seed: int) -> DataFrame:
-    """Where a test set drawn with another seed falls in the split that training used."""
+    """Where a test set drawn with another seed falls in the split that training used. One row per split."""
     placed = with_stable_split(rows.select(key).distinct(), key, settings).withColumn(
-        "evaluated", percent_bucket(key, evaluation_seed) < settings.test_percent
-    )
-    counts = ", ".join(
-        f"""struct({name!r} AS split, count_if(split = {name!r}) AS n_records,
-                   count_if(split = {name!r} AND evaluated) AS n_in_evaluation)"""
-        for name in SPLITS
-    )
-    return (
-        placed.selectExpr(f"array({counts}) AS splits", "count_if(evaluated) AS n_evaluated")
-        .selectExpr("inline(splits)", "n_evaluated")
-        .selectExpr(
-            "* EXCEPT (n_evaluated)",
-            "try_divide(n_in_evaluation, n_evaluated) AS evaluation_share",
-            "split != 'test' AND n_in_evaluation > 0 AS leaks",
-        )
+        "is_evaluated", percent_bucket(key, evaluation_seed) < settings.test_percent
     )
+    report = {}
+    for name in SPLITS:
+        in_split = F.col("split") == name
+        n_shared = F.count_if(in_split & F.col("is_evaluated"))
+        report[name] = {
+            "n_records": F.count_if(in_split),
+            "n_in_evaluation": n_shared,
+            "evaluation_share": F.try_divide(n_shared, F.count_if("is_evaluated")),
+            "leaks": F.lit(False) if name == "test" else n_shared > 0,
+        }
+    return placed.select(labelled_rows("split", report))

@@ -1,83 +1,99 @@
-"""Which version of a model was live at a given moment."""
-
-from __future__ import annotations
+"""Which version of a model was live at a given moment: an as-of join against the registry's history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.operators.joins import lookup
-from ridecast.operators.registry import EVENT_ORDER
-from ridecast.operators.running import last_before, next_value, with_running
-from ridecast.operators.sizing import fits_one_task, measured
+from ridecast.functions.columns import struct_of
+from ridecast.operators.registry import EVENT_ORDER, PRODUCTION, VERSION_KEY, in_stage
+from ridecast.skew.joins import hashable_columns, with_keys_in
+from ridecast.skew.running import last_before, next_value, with_running, with_running_in_small_groups
 from ridecast.sources.scratch import materialize
 
-# The timeline is broadcast if it has at most so many rows, and no model so many that searching them is slow.
-MAX_SHARED_EVENTS = 200_000
-MAX_SHARED_EVENTS_PER_MODEL = 500
-# Versions are compared eight at a time.
-_HEAT_BITS = 3
+# The history is broadcast if it has at most so many events, and no model so many that searching them is slow.
+MAX_BROADCAST_EVENTS = 200_000
+MAX_BROADCAST_EVENTS_PER_MODEL = 500
+
+# Versions are compared in a tree in which every node has eight children.
+_BITS_PER_LEVEL = 3
+_CHILDREN = 1 << _BITS_PER_LEVEL
+
+
+def history_of_models(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """The events of the models that the rows name. These are usually a tiny part of the registry."""
+    return materialize(with_keys_in(events, rows, ["model_name"]))
 
 
 def with_live_version(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
     """Add the ``version`` of each row's model that was live at the row's time; an event at that very time applies.
 
-    A short history is broadcast as intervals, and the rows aren't shuffled. A long one is sorted in
-    among the rows, each of which then takes the last version named before it.
+    A short history is broadcast as intervals, and the rows aren't shuffled. A long one is sorted in among
+    the rows, each of which then takes the last version named before it.
     """
-    events = events.drop("run_id")
-    if not fits_one_task(events):
-        events = materialize(lookup(events, measured(rows.select("model_name").distinct()), ["model_name"], "left_semi"))
-    total, longest, varying_bits = (
+    differing_bits = F.bit_or("version").bitwiseXOR(F.bit_and("version"))
+    history = (
         events.groupBy("model_name")
-        .agg(F.expr("count(*) AS n"), F.expr("bit_or(version) ^ bit_and(version) AS varying"))
-        .selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)", "coalesce(bit_or(varying), 0)")
+        .agg(F.count("*").alias("n"), differing_bits.alias("bits"))
+        .agg(F.sum("n").alias("total"), F.max("n").alias("longest"), F.bit_or("bits").alias("differing_bits"))
+        .fillna(0)
         .first()
     )
-    timeline = _live_after_each_event(events, varying_bits)
-    if total <= MAX_SHARED_EVENTS and longest <= MAX_SHARED_EVENTS_PER_MODEL:
-        return _by_intervals(rows, time, timeline)
-    return _by_sorting(rows, time, timeline)
+    if history.total <= MAX_BROADCAST_EVENTS and history.longest <= MAX_BROADCAST_EVENTS_PER_MODEL:
+        # With short histories, one shuffle by model serves all the windows that follow.
+        timeline = _live_after_each_event(events.repartition("model_name"), history.differing_bits)
+        return _join_intervals(rows, time, timeline)
+    return _merge_by_time(rows, time, _live_after_each_event(events, history.differing_bits))
 
 
-def _live_after_each_event(events: DataFrame, varying_bits: int) -> DataFrame:
+def _live_after_each_event(events: DataFrame, differing_bits: int) -> DataFrame:
     """The events, each with its model's ``live.version`` right after it.
 
-    A maximum can't be carried along in time, because versions also leave Production. So it is found by
-    a knockout: eight neighbouring versions form a heat, whose winner at any moment follows from their
-    eight latest states; eight heats form the next heat, and so on through the bits in which a model's
-    version numbers differ. Every stage has one row per event.
+    A running maximum won't do, because versions also leave Production. So the versions are the leaves
+    of a tree, grouped by the digits of their numbers. At any moment a node's highest version in
+    Production is the greatest among the latest states of its children. That takes one window per level
+    in which the numbers differ, and there is always one row per event.
+
+    ``live`` is a struct so that "no version" can be told from "no event yet".
     """
-    seats = range(1 << _HEAT_BITS)
-    standing = events.selectExpr(
-        "model_name", "version", *EVENT_ORDER, "struct(IF(stage = 'Production', version, NULL) AS version) AS live"
+    kept = [*VERSION_KEY, *EVENT_ORDER]
+    version, live = F.col("version"), F.col("live")
+    timeline = events.select(*kept, struct_of(version=F.when(in_stage(PRODUCTION), version)).alias("live"))
+    updates = {f"child_{child}": F.when(F.col("child") == child, live) for child in range(_CHILDREN)}
+    states_before = {name: last_before(update) for name, update in updates.items()}
+    highest = F.greatest(*[F.coalesce(update, name)["version"] for name, update in updates.items()])
+    for shift in range(0, 64, _BITS_PER_LEVEL):
+        if (differing_bits >> shift) % _CHILDREN:
+            digits = F.shiftrightunsigned(version, shift)
+            nodes = timeline.withColumns(
+                {"node": F.shiftrightunsigned(digits, _BITS_PER_LEVEL), "child": digits.bitwiseAND(_CHILDREN - 1)}
+            )
+            nodes = with_running(nodes, ["model_name", "node"], EVENT_ORDER, states_before)
+            timeline = nodes.select(*kept, struct_of(version=highest).alias("live"))
+    return timeline
+
+
+def _join_intervals(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
+    before, until = {"before": last_before(F.col("live"))}, {"_until": next_value(F.col("changed_at"))}
+    changes = with_running_in_small_groups(timeline, ["model_name"], EVENT_ORDER, before).where(
+        "live IS DISTINCT FROM before"
     )
-    for shift in range(0, 64, _HEAT_BITS):
-        if not (varying_bits >> shift) & seats[-1]:
-            continue
-        number = f"shiftrightunsigned(version, {shift})"
-        seated = standing.selectExpr("*", f"{number} & {seats[-1]} AS seat", f"{number} >> {_HEAT_BITS} AS heat")
-        states = {f"seat_{seat}": last_before(f"IF(seat = {seat}, live, NULL)") for seat in seats}
-        winner = f"greatest({', '.join(f'IF(seat = {seat}, live, seat_{seat}).version' for seat in seats)})"
-        standing = with_running(seated, ["model_name", "heat"], EVENT_ORDER, states).selectExpr(
-            "model_name", "version", *EVENT_ORDER, f"struct({winner} AS version) AS live"
-        )
-    return standing
-
-
-def _by_intervals(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
-    intervals = (
-        with_running(timeline, ["model_name"], EVENT_ORDER, {"_until": next_value("changed_at")})
-        .where("live.version IS NOT NULL AND NOT _until <=> changed_at")
-        .selectExpr("model_name AS _model", "changed_at AS _since", "_until", "live.version")
+    intervals = with_running_in_small_groups(changes, ["model_name"], EVENT_ORDER, until).select(
+        F.col("model_name").alias("_model"), F.col("changed_at").alias("_since"), "_until", "live.version"
     )
-    covers = F.expr(f"model_name = _model AND _since <= {time} AND (_until IS NULL OR {time} < _until)")
-    return rows.join(F.broadcast(intervals), covers, "left").select(*rows.columns, "version")
+    moment = F.col(time)
+    covers = (F.col("_since") <= moment) & (F.isnull("_until") | (moment < F.col("_until")))
+    joined = rows.join(F.broadcast(intervals), (F.col("model_name") == F.col("_model")) & covers, "left")
+    return joined.select(*rows.columns, "version")
 
 
-def _by_sorting(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    asking = rows.selectExpr("*", "true AS _asks", f"xxhash64({', '.join(hashable)}) AS _turn")
-    telling = timeline.selectExpr("model_name", f"changed_at AS {time}", "false AS _asks", "event_id AS _turn", "live")
+def _merge_by_time(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
+    asking = rows.withColumns({"_is_row": F.lit(True), "_tiebreak": F.xxhash64(*hashable_columns(rows))})
+    telling = timeline.select(
+        "model_name",
+        F.col("changed_at").alias(time),
+        F.lit(False).alias("_is_row"),
+        F.col("event_id").alias("_tiebreak"),
+        "live",
+    )
     both = asking.unionByName(telling, allowMissingColumns=True)
-    answered = with_running(both, ["model_name"], [time, "_asks", "_turn"], {"_live": last_before("live")}, like=asking)
-    return answered.where("_asks").select(*rows.columns, "_live.version")
+    answered = with_running(both, ["model_name"], [time, "_is_row", "_tiebreak"], {"_live": last_before(F.col("live"))})
+    return answered.where("_is_row").select(*rows.columns, "_live.version")

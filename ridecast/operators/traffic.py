@@ -1,18 +1,20 @@
 """Counters, latencies and limits over the request log. A repeated request counts once, whatever its body."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite, finite
-from ridecast.operators.groups import top_per_key
-from ridecast.operators.joins import lookup
-from ridecast.operators.quantiles import PERCENTILE_ACCURACY
-from ridecast.operators.running import sum_before, with_running
-from ridecast.operators.sizing import measured
-from ridecast.operators.timeline import with_live_version
+from ridecast.functions.columns import labelled_rows
+from ridecast.functions.numbers import finite_or_null, is_finite
+from ridecast.functions.times import period_start
+from ridecast.operators.timeline import history_of_models, with_live_version
 from ridecast.settings import ServiceSettings
+from ridecast.skew.groups import top_per_key
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.quantiles import PERCENTILE_ACCURACY
+from ridecast.skew.running import sum_before, with_running
+from ridecast.skew.sizing import with_known_size
+
+CALLER_MINUTE = ["caller_id", "minute_start"]
 
 # The upper bounds of a Prometheus histogram's default buckets, in milliseconds.
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)
@@ -20,9 +22,12 @@ LATENCY_BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 75
 _CALLER_SKETCH_BITS = 14
 
 
-def clock_period(minutes: int) -> Column:
-    """The start of the period of the clock in which a request was received."""
-    return F.window("received_at", f"{minutes} minutes")["start"]
+def _error_rate() -> Column:
+    return (F.count_if("failed") / F.count("*")).alias("error_rate")
+
+
+def _latency() -> Column:
+    return finite_or_null("latency_ms").alias("latency_ms")
 
 
 def worker_counters(requests: DataFrame) -> DataFrame:
@@ -32,91 +37,91 @@ def worker_counters(requests: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("model_name", "worker_id")
         .agg(
-            F.expr("count(*) AS n_attempts"),
-            F.expr("count_if(NOT failed) AS n_succeeded"),
-            F.expr("count_if(failed) / count(*) AS error_rate"),
-            F.expr("min(received_at) AS first_request_at"),
-            F.expr("max(received_at) AS last_request_at"),
+            F.count("*").alias("n_attempts"),
+            F.count_if(~F.col("failed")).alias("n_succeeded"),
+            _error_rate(),
+            F.min("received_at").alias("first_request_at"),
+            F.max("received_at").alias("last_request_at"),
         )
     )
 
 
 def latency_buckets(requests: DataFrame) -> DataFrame:
     """Each model's cumulative latency histogram, one row per bound."""
-    buckets = [*(f"'{bound}', count_if(latency_ms <= {bound})" for bound in LATENCY_BOUNDS_MS), "'+Inf', count(*)"]
+    latency = F.col("latency_ms")
+    counts = {str(bound): F.count_if(latency <= bound) for bound in LATENCY_BOUNDS_MS} | {"+Inf": F.count("*")}
     return (
-        requests.where(all_finite("latency_ms"))
-        .select("request_id", "model_name", "latency_ms")
+        requests.where(is_finite("latency_ms"))
+        .select("request_id", "model_name", latency)
         .distinct()
         .groupBy("model_name")
         .agg(
-            F.expr(f"map({', '.join(buckets)}) AS buckets"),
-            F.expr("count(*) AS n_total"),
-            F.expr("sum(latency_ms) / 1000 AS sum_seconds"),
+            labelled_rows("le_ms", {bound: {"n_within": count} for bound, count in counts.items()}),
+            F.count("*").alias("n_total"),
+            (F.sum(latency) / 1000).alias("sum_seconds"),
         )
-        .selectExpr("model_name", "explode(buckets) AS (le_ms, n_within)", "n_total", "sum_seconds")
     )
 
 
 def time_spent_before(requests: DataFrame) -> DataFrame:
     """Each request's latency, and the summed latency of all that its worker received before it."""
-    timed = requests.select(
-        "request_id", "worker_id", "received_at", (finite("latency_ms") / 1000).alias("latency_seconds")
-    )
-    figures = {"earlier_seconds": sum_before("latency_seconds")}
-    return with_running(timed.distinct(), ["worker_id"], ["received_at", "request_id"], figures, like=timed).drop("received_at")
+    seconds = finite_or_null("latency_ms") / 1000
+    timed = requests.select("request_id", "worker_id", "received_at", seconds.alias("latency_seconds"))
+    total = {"earlier_seconds": sum_before(F.col("latency_seconds"))}
+    summed = with_running(timed.distinct(), ["worker_id"], ["received_at", "request_id"], total, sample_from=timed)
+    return summed.drop("received_at")
 
 
 def hourly_targets(requests: DataFrame, settings: ServiceSettings) -> DataFrame:
     """Whether each model met the error and latency targets in each clock hour."""
+    n_timed = F.col("n_timed")
+    error_ok = F.col("error_rate") <= settings.target_error_rate
+    latency_ok = 100 * (n_timed - F.col("n_slow")) >= settings.target_latency_percent * n_timed
+    hour_start = period_start("received_at", 60).alias("hour_start")
     return (
-        requests.select(
-            "request_id", "model_name", clock_period(60).alias("hour_start"), "failed", finite("latency_ms").alias("ms")
-        )
+        requests.select("request_id", "model_name", hour_start, "failed", _latency())
         .distinct()
         .groupBy("model_name", "hour_start")
         .agg(
-            F.expr("count(*) AS n_requests"),
-            F.expr("count_if(failed) AS n_failed"),
-            F.expr("count_if(failed) / count(*) AS error_rate"),
-            F.expr("count(ms) AS n_timed"),
-            F.expr(f"count_if(ms > {settings.target_latency_ms}D) AS n_slow"),
+            F.count("*").alias("n_requests"),
+            F.count_if("failed").alias("n_failed"),
+            _error_rate(),
+            F.count("latency_ms").alias("n_timed"),
+            F.count_if(F.col("latency_ms") > settings.target_latency_ms).alias("n_slow"),
         )
-        .selectExpr(
-            "*",
-            f"error_rate <= {settings.target_error_rate}D AS error_ok",
-            f"100 * (n_timed - n_slow) >= {settings.target_latency_percent} * n_timed AS latency_ok",
-        )
-        .selectExpr("*", "error_ok AND latency_ok AS slo_met")
+        .withColumns({"error_ok": error_ok, "latency_ok": latency_ok, "slo_met": error_ok & latency_ok})
     )
 
 
 def rate_breaches(calls: DataFrame, limit: int) -> DataFrame:
     """The minutes in which a caller passed the limit, from distinct requests that have their ``minute_start``."""
-    keys = ["caller_id", "minute_start"]
-    busy = calls.groupBy(*keys).agg(F.expr("count(*) AS n_requests")).where(f"n_requests > {limit}")
-    queue = top_per_key(lookup(calls, measured(busy), keys, "inner"), keys, ["received_at", "request_id"], limit + 1)
-    return queue.where(f"place > {limit}").selectExpr(
-        *keys, "n_requests", f"n_requests - {limit} AS n_over", "request_id AS first_refused_id"
+    n_requests = F.col("n_requests")
+    breaches = calls.groupBy(*CALLER_MINUTE).agg(F.count("*").alias("n_requests")).where(n_requests > limit)
+    their_calls = join_lookup(calls, with_known_size(breaches), CALLER_MINUTE, "inner")
+    return (
+        top_per_key(their_calls, CALLER_MINUTE, ["received_at", "request_id"], limit + 1)
+        .where(F.col("place") > limit)
+        .select(
+            *CALLER_MINUTE,
+            n_requests,
+            (n_requests - limit).alias("n_over"),
+            F.col("request_id").alias("first_refused_id"),
+        )
     )
 
 
 def health_per_version(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Each version's traffic while it was live. Percentiles and callers come from mergeable sketches."""
-    served = requests.select(
-        "request_id", "model_name", "received_at", "caller_id", "failed", finite("latency_ms").alias("ms")
-    )
-    percentiles = f"percentile_approx(ms, array(0.5, 0.95), {PERCENTILE_ACCURACY})"
+    served = requests.select("request_id", "model_name", "received_at", "caller_id", "failed", _latency()).distinct()
+    percentiles = F.percentile_approx("latency_ms", [0.5, 0.95], PERCENTILE_ACCURACY)
     return (
-        with_live_version(served, "received_at", events)
-        .drop("received_at")
-        .distinct()
-        .groupBy("model_name", F.expr("version AS model_version"))
+        with_live_version(served, "received_at", history_of_models(events, requests))
+        .groupBy("model_name", F.col("version").alias("model_version"))
         .agg(
-            F.expr("count(*) AS n_requests"),
-            F.expr("count_if(failed) / count(*) AS error_rate"),
-            F.expr(f"{percentiles}[0] AS latency_p50"),
-            F.expr(f"{percentiles}[1] AS latency_p95"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(caller_id, {_CALLER_SKETCH_BITS})) AS n_callers"),
+            F.count("*").alias("n_requests"),
+            _error_rate(),
+            percentiles[0].alias("latency_p50"),
+            percentiles[1].alias("latency_p95"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("caller_id", _CALLER_SKETCH_BITS)).alias("n_callers"),
         )
     )

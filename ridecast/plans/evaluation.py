@@ -1,123 +1,183 @@
-"""Jobs that measure models: saved networks on the test rides, and stored predictions against their actuals."""
-
-from __future__ import annotations
+"""Evaluation: saved models on the test rides, and stored predictions against their actual values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
-from ridecast.functions.times import instant, utc_now
+from ridecast.functions.times import timestamp_literal, utc_now, weekday_and_hour
 from ridecast.models.scoring import score_with_each
 from ridecast.operators import accuracy
+from ridecast.operators.demo import DEMO_LABEL, split_demo_trips
 from ridecast.operators.gates import with_required_checks
-from ridecast.operators.joins import lookup
-from ridecast.operators.registry import VERSION, staged_challengers
-from ridecast.operators.rides import LABEL, network_rides
+from ridecast.operators.registry import VERSION_KEY, staged_challengers
+from ridecast.operators.rides import LABEL, rides_with_route_type, rides_with_weekday
 from ridecast.operators.runs import EVALUATION_SUFFIX
 from ridecast.operators.scaling import fit_scaler
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.plans.inputs import read_trips_and_routes
+from ridecast.plans.tracked_training import DEMO_SUFFIX
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
+from ridecast.skew.joins import join_lookup
+from ridecast.skew.sizing import materialize_if_large
 from ridecast.sources import files
 from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import read_table, read_tables, write_report, write_table
+from ridecast.sources.tables import DataDir, local_table, read_table, read_tables, write_report, write_table
+from ridecast.stores.registry import Registry
 from ridecast.stores.tracker import Tracker
 
 
-def _test_rides(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return network_rides(read_table(spark, data_dir, "trip_records"), settings.split).where("split = 'test'")
-
-
 def model_evaluate(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     model_name: str | None = None,
     model_version: int | None = None,
 ) -> DataFrame:
-    """Score the test rides with every saved network, or the named ones, and check the evaluation thresholds.
+    """Score the test rides with every network in ``model_weights``, or the named ones, and check the thresholds.
 
-    Under ``evaluation`` it writes a JSON ``report`` per version and the cells of the two charts, and it
-    logs one run per version. A version without a scaler is scored on raw inputs, with a warning.
+    Under ``evaluation`` it writes a JSON ``report`` per version and the cells of the prediction and
+    residual charts, and it logs one run per version. A version without a scaler is scored on raw inputs,
+    with a warning. Returns each version's metrics and checks.
     """
-    folder = output_folder(spark, output_dir)
     weights = read_table(spark, data_dir, "model_weights")
-    for column, wanted in zip(VERSION, (model_name, model_version)):
+    for column, wanted in zip(VERSION_KEY, (model_name, model_version), strict=True):
         if wanted is not None:
             weights = weights.where(F.col(column) == wanted)
-    versions = weights.selectExpr(*VERSION, "scaler_mean IS NOT NULL AND scaler_std IS NOT NULL AS scaled")
+    versions = weights.select(*VERSION_KEY, (F.isnotnull("scaler_mean") & F.isnotnull("scaler_std")).alias("scaled"))
+    rides = materialize_if_large(_read_test_rides(spark, data_dir, settings))
+    scored = score_with_each(rides, LABEL, weights)
+    return _report_evaluation(versions, scored, rides.select(LABEL), output_folder(spark, output_dir), settings)
+
 
-    rides = reusable(_test_rides(spark, data_dir, settings))
-    cells, labels = side_by_side(
+def trained_model_evaluate(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    model_version: int | None = None,
+    demo: bool = False,
+) -> DataFrame:
+    """Evaluate a model that a training job registered in the output folder: the newest, or the given version.
+
+    With ``demo`` it is the demonstration model, on the trips that its training held out. The result, the
+    reports and the logged run have the same form as those of ``model_evaluate``.
+    """
+    name, registry = settings.training.model_name, Registry(spark, output_dir)
+    if demo:
+        name, label = name + DEMO_SUFFIX, DEMO_LABEL
+        rows = split_demo_trips(*read_trips_and_routes(spark, data_dir), settings.split, settings.training.seed)
+    else:
+        records, routes = read_tables(spark, data_dir, "trip_records", "routes")
+        dated = records.withColumns(weekday_and_hour("observed_at"))
+        rows, label = rides_with_route_type(dated, routes, settings.split, "day_of_week"), LABEL
+    version = {"model_name": name, "version": registry.find(name, version=model_version).version}
+    model = registry.load_model(**version)
+    scored = materialize(
+        model.predict(rows.where("split = 'test'"))
+        .withColumns({column: F.lit(value) for column, value in version.items()})
+        .select(*VERSION_KEY, F.col(label).alias("actual"), "predicted")
+    ).dropna()
+    version["scaled"] = model.network.scaler_mean is not None
+    versions = local_table(spark, [version], "model_name string, version bigint, scaled boolean")
+    return _report_evaluation(versions, scored, scored.select("actual"), output_dir, settings)
+
+
+def _read_test_rides(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
+    return rides_with_weekday(read_table(spark, data_dir, "trip_records"), settings.split).where("split = 'test'")
+
+
+def _report_evaluation(
+    versions: DataFrame, scored: DataFrame, labels: DataFrame, folder: str, settings: Settings
+) -> DataFrame:
+    """Write the metrics, reports and charts of versions that all predicted the same labels, and log their runs."""
+    spark, home = scored.sparkSession, files.child(folder, "evaluation")
+    cells, label_std = run_concurrently(
         spark,
-        lambda: materialize(accuracy.error_cells(score_with_each(rides, LABEL, weights), *VERSION)),
-        fit_scaler(rides, [LABEL]).first,
+        lambda: materialize(accuracy.error_cells(scored, *VERSION_KEY)),
+        lambda: fit_scaler(labels, labels.columns).first().std or 0.0,
     )
-    measured = versions.join(accuracy.metrics_of_cells(cells, (labels.std or 0.0) ** 2, *VERSION), VERSION, "left")
-    home = files.child(folder, "evaluation")
 
     def write_chart(name: str, *axes: str) -> None:
-        write_table(cells.groupBy(*VERSION, *axes).agg(F.expr("sum(n) AS n")), home, name)
-
-    def write_results() -> DataFrame:
-        checked = write_table(with_required_checks(measured.fillna(0, ["n"]), settings.quality.evaluation), home, "metrics")
-        logged = checked.withColumn("experiment_name", F.lit(settings.training.experiment_name + EVALUATION_SUFFIX))
-        tags = {"model_name": "model_name", "model_version": "version"}
-        side_by_side(
-            spark,
-            lambda: write_report(checked.withColumn("evaluated_at", instant(utc_now())), home, "report"),
-            lambda: Tracker(spark, folder).log_each(logged, "model_evaluate", tags, "mae", "rmse", "mape", "r2"),
-        )
-        return checked
-
-    results, *_ = side_by_side(
+        write_table(cells.groupBy(*VERSION_KEY, *axes).agg(F.sum("n").alias("n")), home, name)
+
+    def write_metrics() -> DataFrame:
+        found = versions.join(accuracy.metrics_of_cells(cells, label_std**2, *VERSION_KEY), VERSION_KEY, "left")
+        checked = with_required_checks(found.fillna(0, ["n"]), settings.quality.evaluation)
+        return write_table(checked, home, "metrics")
+
+    results, *_ = run_concurrently(
         spark,
-        write_results,
+        write_metrics,
         lambda: write_chart("prediction_chart", "actual_cell", "predicted_cell"),
         lambda: write_chart("residual_chart", "predicted_cell", "residual_cell"),
     )
+    runs = results.withColumn("experiment_name", F.lit(settings.training.experiment_name + EVALUATION_SUFFIX))
+    tags = {"model_name": "model_name", "model_version": "version"}
+    run_concurrently(
+        spark,
+        lambda: write_report(results.withColumn("evaluated_at", timestamp_literal(utc_now())), home, "report"),
+        lambda: Tracker(spark, folder).log_each(runs, "model_evaluate", tags, ["mae", "rmse", "mape", "r2"]),
+    )
     return results
 
 
-def staging_vs_production(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pit each saved Staging version against its model's live version on the test rides, ahead of a promotion."""
+def staging_vs_production(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare each Staging version with its model's live version on the same test rides, ahead of a promotion.
+
+    Both need a saved network. ``improvement_pct`` is positive if the Staging version errs less.
+    """
     events, weights = read_tables(spark, data_dir, "registry_events", "model_weights")
-    duels = materialize(staged_challengers(events, weights))
-    contenders = duels.selectExpr("model_name", "explode(array(staging_version, live_version)) AS version")
-    scored = score_with_each(_test_rides(spark, data_dir, settings), LABEL, weights.join(contenders, VERSION, "left_semi"))
-    errors = materialize(scored.groupBy(*VERSION).agg(F.expr("count(*) AS n"), metrics.mae()))
-    live = errors.selectExpr("model_name", "version AS live_version", "n", "mae AS live_mae")
-    staging = errors.selectExpr("model_name", "version AS staging_version", "mae AS staging_mae")
+    pairs = materialize(staged_challengers(events, weights))
+    compared = pairs.select("model_name", F.explode(F.array("staging_version", "live_version")).alias("version"))
+    networks = weights.join(compared.distinct(), VERSION_KEY, "left_semi")
+    scored = score_with_each(_read_test_rides(spark, data_dir, settings), LABEL, networks)
+    errors = materialize(scored.groupBy(*VERSION_KEY).agg(F.count("*").alias("n"), metrics.mae()))
+    live = errors.withColumnsRenamed({"version": "live_version", "mae": "live_mae"})
+    staging = errors.withColumnsRenamed({"version": "staging_version", "mae": "staging_mae"}).drop("n")
     return (
-        lookup(duels, live, ["model_name", "live_version"])
+        join_lookup(pairs, live, ["model_name", "live_version"])
         .join(staging, ["model_name", "staging_version"], "left")
         .fillna(0, ["n"])
-        .select(*duels.columns, "n", "live_mae", "staging_mae", metrics.improvement_pct("live_mae", "staging_mae"))
+        .select(*pairs.columns, "n", "live_mae", "staging_mae", metrics.improvement_pct("live_mae", "staging_mae"))
     )
 
 
-def run_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute MAE, RMSE, MAPE and R² for each run, over the predictions whose value and actual are finite."""
+def run_error_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Compute MAE, RMSE, MAPE and R² for each run's predictions.
+
+    Predictions whose value or actual isn't finite are only counted, in ``n_skipped``. MAPE also leaves
+    out the zero actuals.
+    """
     return accuracy.errors_per_run(read_table(spark, data_dir, "run_predictions"))
 
 
-def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each experiment's predictions on a one-minute grid of prediction and residual, for the residual chart."""
+def residual_density(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count each experiment's predictions on a one-minute grid of prediction and residual.
+
+    This is the data of a residual chart, at a size that can be drawn however many predictions there are.
+    """
     return accuracy.residual_cells(*read_tables(spark, data_dir, "run_predictions", "runs"))
 
 
-def error_by_route_type_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_route_type_and_hour(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Break the errors down by vehicle type and hour of the day, with the number of underestimates."""
     return accuracy.errors_by_type_and_hour(*read_tables(spark, data_dir, "run_predictions", "routes"))
 
 
-def worst_routes_per_version(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rank the routes that add most to each model version's total error."""
+def worst_routes_per_version(spark: SparkSession, data_dir: DataDir, top: int = 10) -> DataFrame:
+    """Rank the routes that add most to each model version's total error.
+
+    These are where better data or features would pay most. ``error_share`` is a route's part of the total.
+    """
     return accuracy.worst_routes(*read_tables(spark, data_dir, "run_predictions", "runs"), top)
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put an interval around each open prediction that would have covered the service's stated confidence so far."""
+def prediction_intervals(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put an interval around each prediction that still awaits its outcome.
+
+    It is just wide enough to have held the share of the run's past outcomes that the service states as
+    its confidence. A run without past outcomes gives no bounds.
+    """
     predictions = read_table(spark, data_dir, "run_predictions")
     return accuracy.open_prediction_intervals(predictions, settings.service.confidence)

@@ -7,7 +7,8 @@ from ridecast.plans.serving_sql import network_outputs
 # The predictions with finite values, as ``judged``.
 JUDGED = """
     judged AS (
-        SELECT *, abs(actual - predicted) AS error FROM run_predictions WHERE isfinite(actual) AND isfinite(predicted))"""
+        SELECT *, abs(actual - predicted) AS error FROM run_predictions
+        WHERE isfinite(actual) AND isfinite(predicted))"""
 
 ERRORS = "avg(error) AS mae, sqrt(avg(error * error)) AS rmse"
 MAPE = "100 * avg(error / abs(nullif(actual, 0))) AS mape"
@@ -24,7 +25,8 @@ def _tested(versions: str) -> str:
             FROM {versions} JOIN rides ON split = 'test' AND observed_at IS NOT NULL),
         tested AS (
             SELECT model_name, version, count(*) AS n, {ERRORS}, {MAPE}, {_R2}
-            FROM (SELECT *, abs(actual - output) AS error FROM {network_outputs("cases")}) GROUP BY model_name, version)"""
+            FROM (SELECT *, abs(actual - output) AS error FROM {network_outputs("cases")})
+            GROUP BY model_name, version)"""
 
 
 MODEL_EVALUATE = f"""
@@ -43,7 +45,8 @@ STAGING_VS_PRODUCTION = f"""
     scored AS (SELECT * FROM saved LEFT JOIN tested USING (model_name, version))
     SELECT s.model_name, s.version AS staging_version, s.live_version, coalesce(s.n, 0) AS n, l.mae AS live_mae,
            s.mae AS staging_mae, 100 * (l.mae - s.mae) / nullif(l.mae, 0) AS improvement_pct
-    FROM scored s JOIN scored l ON s.model_name = l.model_name AND l.version = s.live_version WHERE s.stage = 'Staging'"""
+    FROM scored s JOIN scored l ON s.model_name = l.model_name AND l.version = s.live_version
+    WHERE s.stage = 'Staging'"""
 
 RUN_ERROR_METRICS = f"""
     WITH {JUDGED}

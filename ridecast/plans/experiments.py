@@ -1,123 +1,150 @@
-"""Jobs on A/B experiments. A run belongs to a group if its ``group`` tag is exactly control or treatment."""
-
-from __future__ import annotations
+"""A/B experiments. A run belongs to a group if its ``group`` tag is exactly control or treatment."""
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import instant, utc_now
+from ridecast.functions.columns import struct_of
+from ridecast.functions.times import timestamp_literal, utc_now
 from ridecast.operators import experiments
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, ExperimentSettings, Settings
+from ridecast.skew.sizing import materialize_if_large
 from ridecast.sources import files
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import read_run_folders, read_table, read_tables, write_report, write_table
+from ridecast.sources.scratch import materialize, output_folder
+from ridecast.sources.tables import DataDir, read_run_folders, read_table, read_tables, write_report, write_table
 from ridecast.stores.tracker import Tracker
 
+_LOGGED_METRICS = ("control_mae", "treatment_mae", "p_value", "cohens_d")
+
 
-def _errors(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+def _read_errors(spark: SparkSession, data_dir: DataDir, *others: str) -> DataFrame:
     return experiments.group_errors(*read_tables(spark, data_dir, "run_predictions", "runs"), *others)
 
 
-def traffic_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put each identified caller in the control or the treatment group for good, and total each group's requests."""
+def traffic_split(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put each identified caller in the control or the treatment group for good.
+
+    A hash of the caller's id decides, so a caller always meets the same model. Each row also says whether
+    the caller's group has had enough requests.
+    """
     return experiments.caller_groups(read_table(spark, data_dir, "api_requests"), settings.experiment)
 
 
 def ab_test_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     experiment_id: int | None = None,
 ) -> DataFrame:
     """Decide every experiment, or one: both groups' errors, the improvement, Student's t-test and Cohen's d.
 
-    Under ``ab_test`` it writes a JSON ``report`` per experiment, the tables behind it and the data of
-    the error and prediction charts. It logs a comparison run in each experiment.
+    If the treatment errs less, the improvement and t are positive and d is negative. The tests are null
+    unless each group has two errors and some of them differ.
+
+    Under ``ab_test`` it writes a JSON ``report`` per experiment, the tables behind it and the data of the
+    error and prediction charts. It logs a comparison run in each experiment.
     """
     folder = output_folder(spark, output_dir)
     home = files.child(folder, "ab_test")
     predictions, runs = read_tables(spark, data_dir, "run_predictions", "runs")
     if experiment_id is not None:
         runs = runs.where(F.col("experiment_id") == experiment_id)
-    errors = reusable(experiments.group_errors(predictions, runs))
+    errors = materialize(experiments.group_errors(predictions, runs))
 
-    def write_verdicts() -> DataFrame:
-        verdicts, groups = side_by_side(
+    def write_comparisons() -> DataFrame:
+        comparisons, groups = run_concurrently(
             spark,
             lambda: write_table(experiments.comparisons(errors, runs, settings.experiment), home, "comparisons"),
             lambda: write_table(experiments.group_metrics(errors, settings.experiment), home, "group_metrics"),
         )
-        names = runs.groupBy("experiment_id").agg(F.expr("min(experiment_name) AS experiment_name"))
-        logged = ("control_mae", "treatment_mae", "p_value", "cohens_d")
-        side_by_side(
+        names = runs.groupBy("experiment_id").agg(F.min("experiment_name").alias("experiment_name"))
+        named, tags = comparisons.join(names, "experiment_id"), {"compares": "experiment_id"}
+        run_concurrently(
             spark,
-            lambda: write_report(_documents(verdicts, groups, settings.experiment), home, "report"),
-            lambda: Tracker(spark, folder).log_each(
-                verdicts.join(names, "experiment_id"), "ab_test_report", {"compares": "experiment_id"}, *logged
-            ),
+            lambda: write_report(_report_documents(comparisons, groups, settings.experiment), home, "report"),
+            lambda: Tracker(spark, folder).log_each(named, "ab_test_report", tags, _LOGGED_METRICS),
         )
-        return verdicts
+        return comparisons
 
-    result, *_ = side_by_side(
+    result, *_ = run_concurrently(
         spark,
-        write_verdicts,
+        write_comparisons,
         lambda: write_table(experiments.error_boxplots(errors), home, "error_chart"),
         lambda: write_table(experiments.prediction_cells(errors), home, "prediction_chart"),
     )
     return result
 
 
-def _documents(verdicts: DataFrame, groups: DataFrame, settings: ExperimentSettings) -> DataFrame:
-    by_group = groups.groupBy("experiment_id").pivot("ab_group", list(experiments.GROUPS))
-    return verdicts.join(by_group.agg(F.expr("max(struct(n, mae, rmse, mape, r2))")), "experiment_id", "left").select(
+def _report_documents(comparisons: DataFrame, groups: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    side_by_side = (
+        groups.groupBy("experiment_id")
+        .pivot("ab_group", list(experiments.GROUP_NAMES))
+        .agg(F.max(F.struct("n", "mae", "rmse", "mape", "r2")))
+    )
+    return comparisons.join(side_by_side, "experiment_id", "left").select(
         "experiment_id",
-        instant(utc_now()).alias("reported_at"),
-        F.struct(*[F.lit(value).alias(name) for name, value in asdict(settings).items()]).alias("settings"),
-        F.struct(*experiments.GROUPS).alias("groups"),
-        F.expr("struct(t_statistic, p_value, cohens_d) AS tests"),
-        F.expr("struct(improvement_pct, significant, effect, enough_data) AS conclusions"),
+        timestamp_literal(utc_now()).alias("reported_at"),
+        struct_of(**{name: F.lit(value) for name, value in asdict(settings).items()}).alias("settings"),
+        F.struct(*experiments.GROUP_NAMES).alias("groups"),
+        F.struct("t_statistic", "p_value", "cohens_d").alias("tests"),
+        F.struct("improvement_pct", "significant", "effect", "enough_data").alias("conclusions"),
     )
 
 
-def ab_labelled_predictions(spark: SparkSession, data_dir: str, run_folders: str | None = None) -> DataFrame:
-    """List the predictions of both groups with experiment, group, model version and error.
+def ab_labelled_predictions(spark: SparkSession, data_dir: DataDir, run_folders: str | None = None) -> DataFrame:
+    """List the predictions of both groups with their experiment, group, model version and error.
 
     ``run_folders`` names a folder with one Parquet folder per run, to read in place of ``run_predictions``.
     """
-    predictions = read_run_folders(spark, run_folders) if run_folders else read_table(spark, data_dir, "run_predictions")
+    if run_folders is None:
+        predictions = read_table(spark, data_dir, "run_predictions")
+    else:
+        predictions = read_run_folders(spark, run_folders)
     return experiments.labelled_predictions(predictions, read_table(spark, data_dir, "runs"))
 
 
-def ab_group_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ab_group_metrics(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute each group's regression metrics over all its runs, and say whether it has the minimum sample."""
-    return experiments.group_metrics(_errors(spark, data_dir), settings.experiment)
+    return experiments.group_metrics(_read_errors(spark, data_dir), settings.experiment)
 
 
-def ab_route_significance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the t-test route by route, to find where a treatment helps or harms."""
-    return experiments.route_comparisons(_errors(spark, data_dir, "route_id"), settings.experiment)
+def ab_route_significance(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the t-test route by route, to find where a treatment helps or harms.
 
+    The p-values aren't corrected for the number of routes, so expect some to be significant by chance.
+    """
+    return experiments.route_comparisons(_read_errors(spark, data_dir, "route_id"), settings.experiment)
 
-def ab_error_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact box, whiskers and outlier count of each group's absolute errors."""
-    return experiments.error_boxplots(_errors(spark, data_dir))
 
+def ab_error_boxplot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Compute the exact box, whiskers and outlier count of each group's absolute errors.
+
+    The whiskers end at the outermost errors within 1.5 box lengths of the box.
+    """
+    return experiments.error_boxplots(
+        materialize_if_large(_read_errors(spark, data_dir).select(*experiments.GROUP_KEY, "error"))
+    )
 
-def ab_error_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each group's error quartiles and 95th percentile, for a fraction of the box plot's cost."""
-    return experiments.estimated_error_quartiles(_errors(spark, data_dir))
 
+def ab_error_quartiles_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Estimate each group's error quartiles and 95th percentile in a single pass.
+
+    Each estimate is an actual error whose rank is off by at most a thousandth of the group.
+    """
+    return experiments.estimated_error_quartiles(_read_errors(spark, data_dir))
 
-def ab_prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each group's predictions on a one-minute grid of actual and predicted time, for the comparison chart."""
-    return experiments.prediction_cells(_errors(spark, data_dir))
+
+def ab_prediction_density(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count each group's predictions on a one-minute grid of actual and predicted time.
+
+    This is the data of the comparison chart. The experiment's range of actuals gives the ends of its diagonal.
+    """
+    return experiments.prediction_cells(_read_errors(spark, data_dir))
 
 
-def ab_daily_progress(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ab_daily_progress(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each experiment stood at the end of each day, and from when both groups were large enough."""
-    return experiments.daily_progress(_errors(spark, data_dir, "predicted_at"), settings.experiment)
+    return experiments.daily_progress(_read_errors(spark, data_dir, "predicted_at"), settings.experiment)

@@ -15,7 +15,8 @@ TRAFFIC_SPLIT = f"""
         SELECT caller_id, if({bucket("ab", "caller_id")} < 50, 'control', 'treatment') AS ab_group,
                count(DISTINCT request_id) AS n_requests
         FROM api_requests WHERE caller_id IS NOT NULL GROUP BY caller_id)
-    SELECT *, sum(n_requests) OVER (PARTITION BY ab_group)::bigint AS group_requests, group_requests >= 1000 AS enough_data
+    SELECT *, sum(n_requests) OVER (PARTITION BY ab_group)::bigint AS group_requests,
+           group_requests >= 1000 AS enough_data
     FROM callers"""
 
 AB_LABELLED_PREDICTIONS = f"""

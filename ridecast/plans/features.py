@@ -1,122 +1,162 @@
-"""Jobs that check observed rides and turn them into training data. A repeated ride always counts once."""
-
-from __future__ import annotations
+"""Training data: checking observed rides, and encoding, splitting and scaling them. A repeated ride counts once."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.operators import rides, splits
-from ridecast.operators.demo import DEMO_LABEL, DEMO_MEASUREMENTS, with_stand_ins
+from ridecast.operators.demo import coded_demo_trips
 from ridecast.operators.encoding import ordinal_codes, with_codes
 from ridecast.operators.rides import CATEGORIES, LABEL, MEASUREMENTS
-from ridecast.operators.routes import with_route
 from ridecast.operators.scaling import fit_scaler, standardize
-from ridecast.session import side_by_side
+from ridecast.plans.inputs import read_trips_and_routes
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
 from ridecast.sources import files
 from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import check_schema, read_table, read_tables, small_table, write_report, write_table
+from ridecast.sources.tables import (
+    DataDir,
+    check_schema,
+    local_table,
+    read_table,
+    read_tables,
+    write_report,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
+_PREPARED_FEATURES = ("distance", "passenger_count", "speed", "route_type")
+_COUNTS_SCHEMA = "n_read bigint, n_repeats bigint, n_rejected bigint, n_written bigint"
+
 
-def record_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the rides that fail each of nine checks for repeats, gaps and implausible values, and write the table."""
+def record_validation_report(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Count the rides that fail each of nine checks for repeats, gaps and implausible values.
+
+    A ride can fail several checks, and a missing value fails no range check. Returns one row per check,
+    and writes them as ``record_validation``.
+    """
     report = rides.validation_report(*read_tables(spark, data_dir, "trip_records", "routes"))
     return write_table(report, output_folder(spark, output_dir), "record_validation")
 
 
-def clipped_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull each ride's distance, passengers and duration into their plausible ranges and derive its speed."""
+def clipped_trip_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Pull each ride's distance, passengers and duration into their plausible ranges, and derive its speed.
+
+    Missing values stay missing. ``n_clipped`` counts the values of a ride that were moved.
+    """
     return rides.clipped_measurements(read_table(spark, data_dir, "trip_records"))
 
 
-def category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number the routes, stops and directions of the rides in sorted order, and write the codes for scoring."""
+def category_codes(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Number the routes, stops and directions of the rides in sorted order.
+
+    A missing value has the code -1. The table is written as ``category_codes``, which
+    ``operators.encoding.with_codes`` applies to other rows.
+    """
     records = read_table(spark, data_dir, "trip_records").select("record_id", *CATEGORIES).distinct()
     return write_table(ordinal_codes(records, CATEGORIES), output_folder(spark, output_dir), "category_codes")
 
 
-def encoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express every ride in numbers: coded route, stop and direction, measurements, weekday and hour."""
+def encoded_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Express every ride in numbers: coded route, stop and direction, measurements, weekday and hour.
+
+    The codes are those of ``category_codes``. No ride is dropped; what isn't finite becomes null.
+    """
     records = read_table(spark, data_dir, "trip_records")
     return rides.numeric_features(records, materialize(ordinal_codes(records, CATEGORIES).drop("n_records")))
 
 
-def stable_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Assign each ride to train, val or test by its id alone. All training and evaluation jobs use this split."""
+def stable_split(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Assign each ride to train, val or test by a hash of its id.
+
+    All training and evaluation jobs use this split. New rides never move old ones, so a test ride stays
+    unseen for good.
+    """
     ids = read_table(spark, data_dir, "trip_records").select("record_id").distinct()
     return splits.with_stable_split(ids, "record_id", settings.split)
 
 
-def exact_size_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Assign the rides at random to train, val and test sets whose sizes match the shares to the row."""
+def exact_size_split(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Assign the rides at random to train, val and test sets whose sizes match the shares to the row.
+
+    The same ids always give the same sets, but unlike in ``stable_split``, new rides can move old ones.
+    """
     ids = read_table(spark, data_dir, "trip_records").select("record_id").distinct()
     return splits.with_exact_split(ids, "record_id", settings.split)
 
 
 def split_overlap_check(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, evaluation_seed: int = 123
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS, evaluation_seed: int = 123
 ) -> DataFrame:
-    """Show how much of a test set drawn with another seed consists of rides that training has seen."""
-    return splits.split_overlap(read_table(spark, data_dir, "trip_records"), "record_id", settings.split, evaluation_seed)
+    """Show how much of a test set drawn with another seed consists of rides that training has seen.
+
+    Returns one row per split. ``leaks`` marks train or val if any of its rides would be evaluated on.
+    """
+    records = read_table(spark, data_dir, "trip_records")
+    return splits.split_overlap(records, "record_id", settings.split, evaluation_seed)
 
 
 def scaler_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit and write the scaler of the three measurements, each on its own finite values outside the test set."""
+    """Fit the scaler of the three measurements, each on its own finite values outside the test set.
+
+    Returns one row per measurement, and writes them as ``scaler`` for ``operators.scaling.standardize``.
+    """
     records = read_table(spark, data_dir, "trip_records").select("record_id", *MEASUREMENTS).distinct()
     known = splits.with_stable_split(records, "record_id", settings.split).where("split != 'test'")
     return write_table(fit_scaler(known, MEASUREMENTS), output_folder(spark, output_dir), "scaler")
 
 
-def target_leakage_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag features, and ratios of features, that track the travel time too closely to be honest inputs."""
+def target_leakage_check(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Flag features, and ratios of features, that track the travel time too closely to be honest inputs.
+
+    Returns each candidate's correlation with the label, over the rides with positive distance, speed and time.
+    """
     usable = rides.usable_rides(read_table(spark, data_dir, "trip_records"), settings.split)
     return rides.label_leaks(usable, settings.quality.leak_correlation)
 
 
 def training_set_prepare(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build standardised train, val and test sets from the usable rides and their route types.
 
     Under ``training_set`` it writes the ``rides`` by split, the ``scaler`` and ``route_type_codes`` that
-    scoring needs, the ``quarantine`` of unusable rides, and ``counts``. A rerun replaces all of them.
+    scoring needs, a ``quarantine`` of the unusable rides, and the row ``counts``. The scaler sees no test
+    ride. A rerun replaces all of these. Returns the prepared rides.
     """
     check_schema(spark, data_dir, "trip_records")
     folder = files.child(output_folder(spark, output_dir), "training_set")
     records, routes = read_tables(spark, data_dir, "trip_records", "routes")
-
-    def prepare() -> DataFrame:
-        features = ("distance", "passenger_count", "speed", "route_type")
-        usable = materialize(rides.usable_rides(with_route(records, routes, "route_type"), settings.split, "route_type"))
-        codes = write_table(ordinal_codes(usable, ["route_type"]), folder, "route_type_codes")
-        coded = with_codes(usable, codes, {"route_type": "type_code"}).selectExpr(
-            "* EXCEPT (route_type)", "type_code AS route_type"
-        )
-        scaler = write_table(fit_scaler(coded.where("split != 'test'"), features), folder, "scaler")
-        scaled = standardize(coded, scaler).select("record_id", "split", *[f"{name}_z" for name in features], LABEL)
-        return write_table(scaled, folder, "rides", "split")
-
-    prepared, n_read, n_rejected = side_by_side(
-        spark, prepare, records.count, lambda: write_table(rides.rejected_rides(records), folder, "quarantine").count()
+    prepared, n_rejected, n_read = run_concurrently(
+        spark,
+        lambda: _write_training_set(rides.rides_with_route_type(records, routes, settings.split), folder),
+        lambda: write_table(rides.rejected_rides(records), folder, "quarantine").count(),
+        records.count,
     )
     counts = {"n_read": n_read, "n_rejected": n_rejected, "n_written": prepared.count()}
     counts["n_repeats"] = n_read - n_rejected - counts["n_written"]
     log.info("prepared the training set: %s", counts)
-    write_report(small_table(spark, [counts], ", ".join(f"{name} bigint" for name in counts)), folder, "counts")
+    write_report(local_table(spark, [counts], _COUNTS_SCHEMA), folder, "counts")
     return prepared
 
 
-def demo_trip_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every stored trip its route type's code and repeatable random measurements, for demonstrations."""
-    trips, routes = read_tables(spark, data_dir, "trips", "routes")
-    reached = routes.join(trips.select("route_id").distinct(), "route_id", "left_semi")
-    typed = with_route(trips.select("trip_id", "route_id"), routes, "route_type")
-    coded = with_codes(typed, ordinal_codes(reached, ["route_type"]), {"route_type": "type_code"}).distinct()
-    return with_stand_ins(coded, settings.training.seed).selectExpr(
-        "trip_id", "route_id", "int(type_code) AS route_type_code", DEMO_LABEL, *DEMO_MEASUREMENTS
-    )
+def _write_training_set(usable: DataFrame, folder: str) -> DataFrame:
+    usable = materialize(usable)
+    codes = write_table(ordinal_codes(usable, ["route_type"]), folder, "route_type_codes")
+    coded = with_codes(usable, codes, {"route_type": "type_code"}).drop("route_type")
+    coded = coded.withColumnRenamed("type_code", "route_type")
+    scaler = write_table(fit_scaler(coded.where("split != 'test'"), _PREPARED_FEATURES), folder, "scaler")
+    scaled_names = [f"{name}_z" for name in _PREPARED_FEATURES]
+    scaled = standardize(coded, scaler).select("record_id", "split", *scaled_names, LABEL)
+    return write_table(scaled, folder, "rides", "split")
+
+
+def demo_trip_dataset(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give every scheduled trip its route type's code and repeatable random measurements, for demonstrations.
+
+    A trip's draws depend only on the seed and its id. The data folder may hold plain schedule files.
+    """
+    return coded_demo_trips(*read_trips_and_routes(spark, data_dir), settings.training.seed)

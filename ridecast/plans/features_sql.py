@@ -76,7 +76,8 @@ STABLE_SPLIT = f"WITH {RIDES} SELECT record_id, bucket, split FROM records"
 SPLIT_OVERLAP_CHECK = f"""
     WITH {RIDES},
     counted AS (
-        SELECT split, count(record_id) AS n_records, count(*) FILTER ({bucket(123, "record_id")} < 20) AS n_in_evaluation
+        SELECT split, count(record_id) AS n_records,
+               count(*) FILTER ({bucket(123, "record_id")} < 20) AS n_in_evaluation
         FROM (VALUES ('train'), ('val'), ('test')) s(split) LEFT JOIN records USING (split) GROUP BY split)
     SELECT *, n_in_evaluation / nullif(sum(n_in_evaluation) OVER (), 0) AS evaluation_share,
            split != 'test' AND n_in_evaluation > 0 AS leaks
@@ -119,6 +120,7 @@ def _standardized(column: str, name: str) -> str:
 TRAINING_SET_PREPARE = f"""
     WITH {RIDES},
     coded AS (SELECT *, {_code("route_type")} AS code FROM rides LEFT JOIN routes USING (route_id))
-    SELECT record_id, split, {", ".join(_standardized(name, name) for name in ("distance", "passenger_count", "speed"))},
+    SELECT record_id, split,
+           {", ".join(_standardized(name, name) for name in ("distance", "passenger_count", "speed"))},
            {_standardized("code", "route_type")}, travel_time
     FROM coded"""

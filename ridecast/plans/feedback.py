@@ -1,35 +1,40 @@
-"""Jobs on the outcomes that callers report after a prediction."""
-
-from __future__ import annotations
+"""Feedback: the outcomes that callers report after a prediction."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.operators import feedback
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import KeyedTable
+from ridecast.sources.incremental import SnapshotTable
 from ridecast.sources.schemas import SCHEMAS
 from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import read_table, read_tables
+from ridecast.sources.tables import DataDir, read_table, read_tables
+
+_BACKFILLED_SCHEMA = f"{SCHEMAS['run_predictions']}, feedback_id bigint, reported_at timestamp_ntz"
 
 
-def feedback_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feedback_backfill(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Fill the missing actuals in a copy of the predictions from each one's latest report.
 
-    ``origin`` says whether an actual is stored, from feedback or missing. Reports on unknown predictions
-    wait in ``unmatched_feedback`` and are tried again by the next run, which builds on the same copy.
+    Reports on unknown predictions wait in ``unmatched_feedback`` and are tried again by the next run,
+    which builds on the same copy. Returns each prediction's actual and its ``origin``: stored, feedback
+    or missing.
     """
     folder = output_folder(spark, output_dir)
-    schema = f"{SCHEMAS['run_predictions']}, feedback_id bigint, reported_at timestamp_ntz"
-    table = KeyedTable(spark, folder, "run_predictions", schema)
-    unmatched = KeyedTable(spark, folder, "unmatched_feedback", SCHEMAS["feedback"])
-    predictions = table.over(read_table(spark, data_dir, "run_predictions"), "prediction_id")
+    table = SnapshotTable(spark, folder, "run_predictions", _BACKFILLED_SCHEMA)
+    unmatched = SnapshotTable(spark, folder, "unmatched_feedback", SCHEMAS["feedback"])
+    predictions = table.on_top_of(read_table(spark, data_dir, "run_predictions"), "prediction_id")
     reports = read_table(spark, data_dir, "feedback").unionByName(unmatched.read())
+    # In this order a stop between the two writes loses no waiting report.
     merged = table.replace(feedback.backfill(predictions, reports))
     unmatched.replace(feedback.unmatched_reports(reports, merged))
     return merged.select("prediction_id", "run_id", "actual", "origin", "feedback_id")
 
 
-def live_accuracy_by_version(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow each model version's daily error on reported outcomes, and flag days beyond the promotion limits."""
+def live_accuracy_by_version(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow each model version's daily error on reported outcomes.
+
+    ``coverage`` is the share of the day's predictions that have an outcome so far, and ``degraded`` marks
+    the days on which the errors exceed the promotion thresholds.
+    """
     tables = read_tables(spark, data_dir, "run_predictions", "runs", "feedback")
     return feedback.daily_live_accuracy(*tables, settings.quality.promotion)

@@ -1,99 +1,136 @@
-"""Jobs on delivered schedule feeds and on the stored routes and trips."""
-
-from __future__ import annotations
+"""Schedule feeds: loading and checking the delivered files, and reports on routes, fares and service days."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.operators import feed_checks, routes, schedule
-from ridecast.operators.feed_merge import ORIGIN, TRIP_REVISIONS, skipped_lines
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.operators.feed_merge import ORIGIN, TRIPS_MERGE, skipped_lines
+from ridecast.session import run_concurrently
+from ridecast.skew.sizing import materialize_if_large
 from ridecast.sources.feeds import QUARANTINE_SCHEMA, read_feed_files
-from ridecast.sources.incremental import Journal, KeyedTable
+from ridecast.sources.incremental import AppendOnlyTable, SnapshotTable
 from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import read_table, read_tables
+from ridecast.sources.tables import DataDir, read_table, read_tables
 from ridecast.stores.feeds import FeedStore
 
 
-def feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered schedule files into typed tables and report, per feed and known file, what became of its lines.
+def feed_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Load delivered schedule files into typed tables, and account for every line.
+
+    Under ``feeds`` it writes one table per known file and a quarantine of the lines that have the wrong
+    number of fields or a field of the wrong type. Read them through ``FeedStore``. Loading a feed again
+    replaces its rows.
 
-    Ragged and mistyped lines go to a quarantine. Loading a feed again replaces its rows. Read the
-    tables through ``FeedStore``. A feed is ``trainable`` if it has routes, trips, stops and stop times.
+    Returns the line counts of each feed and known file, delivered or not. A feed is ``trainable`` if it
+    has routes, trips, stops and stop times.
     """
     return FeedStore(spark, output_folder(spark, output_dir)).load(read_feed_files(spark, data_dir))
 
 
-def trips_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the delivered trips into a copy of the stored ones, and say for each trip what the merge did.
+def trips_upsert(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Merge the delivered trips into a copy of the stored ones.
 
     The latest delivery of a trip wins, nulls included, and nothing is deleted. Later runs build on the
     copy, so the same files a second time change nothing. Unusable lines go to ``trips_quarantine``.
+
+    Returns every trip with its ``action``: inserted, updated, unchanged, or kept if it wasn't delivered.
     """
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(spark, folder, "trips", TRIP_REVISIONS.schema)
-    quarantine = Journal(spark, folder, "trips_quarantine", QUARANTINE_SCHEMA)
-    lines = reusable(TRIP_REVISIONS.checked_lines(read_feed_files(spark, data_dir)))
-    stored = table.over(read_table(spark, data_dir, "trips").distinct(), "trip_id")
-    merged, _ = side_by_side(
+    table = SnapshotTable(spark, folder, "trips", TRIPS_MERGE.schema)
+    quarantine = AppendOnlyTable(spark, folder, "trips_quarantine", QUARANTINE_SCHEMA)
+    lines = materialize_if_large(TRIPS_MERGE.checked_lines(read_feed_files(spark, data_dir)))
+    stored = table.on_top_of(read_table(spark, data_dir, "trips").distinct(), "trip_id")
+    merged, _ = run_concurrently(
         spark,
-        lambda: table.replace(TRIP_REVISIONS.merge(stored, lines)),
+        lambda: table.replace(TRIPS_MERGE.merge(stored, lines)),
         lambda: quarantine.append_unseen(skipped_lines(lines), ["feed_id", "line_no", "line"]),
     )
     return merged.drop(*ORIGIN)
 
 
-def feed_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that a schedule file holds more than once, and count the differing lines behind each."""
+def feed_duplicate_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Find the keys that a schedule file holds more than once.
+
+    Returns one row per feed, file and such key. ``n_variants`` counts the different lines behind it:
+    one is a harmless repeat, more are a conflict that the publisher should settle.
+    """
     return feed_checks.duplicate_keys(read_feed_files(spark, data_dir))
 
 
-def feed_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of missing values in every known column of every delivered file."""
+def feed_null_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Measure the share of missing values in every known column of every delivered file.
+
+    ``in_header`` tells a column that the file lacks from one that is merely empty. Files without
+    records have no rows.
+    """
     return feed_checks.null_rates(read_feed_files(spark, data_dir))
 
 
-def feed_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the route, trip, stop, service, agency and fare ids that a feed uses without defining them."""
+def feed_orphan_references(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the route, trip, stop, service, agency and fare ids that a feed uses without defining them.
+
+    Returns one row per feed, referring file, column and id, with the number of records that use it.
+    """
     return feed_checks.orphan_references(read_feed_files(spark, data_dir))
 
 
-def route_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every route of every feed, keeping the routes that no fare rule covers."""
+def route_fares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Price every route of every feed.
+
+    Returns one row per route and fare. A route that no fare rule covers has one row without a fare.
+    """
     return schedule.fares_by_route(read_feed_files(spark, data_dir))
 
 
-def agency_route_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each feed's routes with their operators, and show those on either side that have no partner."""
+def agency_route_directory(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Pair each feed's routes with their operators.
+
+    Routes without a known agency and agencies without routes are listed too; ``link`` says which is which.
+    """
     return schedule.agency_directory(read_feed_files(spark, data_dir))
 
 
-def service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out each weekly service calendar as the dates it covers."""
+def service_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Spell out each weekly service calendar as the dates it covers.
+
+    A calendar with an unreadable date, or one that ends before it starts, covers none.
+    """
     return schedule.dates_of_service(read_feed_files(spark, data_dir))
 
 
-def scheduled_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's trips, routes and services date by date."""
+def scheduled_trips_per_day(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count each feed's trips, routes and services for every date on which it runs a trip."""
     return schedule.trips_per_day(read_feed_files(spark, data_dir))
 
 
-def scheduled_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every scheduled trip's duration, length and speed from its stop times and stop positions."""
+def scheduled_trip_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Measure every scheduled trip's duration, length and speed from its stop times and stop positions.
+
+    The length adds up the great-circle distances from stop to stop, and is null if any stop can't be placed.
+    """
     return schedule.trip_measurements(read_feed_files(spark, data_dir))
 
 
-def trips_with_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the route's details to every row of the stored trips, whether or not the route is known."""
+def trips_with_routes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Add the route's details to every row of the stored trips.
+
+    No row is dropped or merged; ``route_found`` is false where the route is missing or unknown.
+    """
     details = ("route_short_name", "agency_id", "route_long_name", "route_type")
     return routes.with_route(*read_tables(spark, data_dir, "trips", "routes"), *details)
 
 
-def agency_trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored trips and the routes they serve by agency and route type, with subtotals and a total."""
+def agency_trip_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count the stored trips and the routes they serve by agency and route type, with subtotals and a total.
+
+    ``level`` (type, agency or total) tells a subtotal from a group whose agency or type is unknown.
+    """
     return routes.trip_counts_by_agency(*read_tables(spark, data_dir, "trips", "routes"))
 
 
-def route_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each stored route's termini off its name, and its line and direction off its id."""
+def route_endpoints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Read each stored route's termini off its name, and its line and direction off its id.
+
+    Route ``7012A`` named "Quay to Hill" is direction A of line 7012, from Quay to Hill. This stands in
+    for the direction column that many feeds lack.
+    """
     return routes.endpoints(read_table(spark, data_dir, "routes"))

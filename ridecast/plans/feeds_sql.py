@@ -15,7 +15,7 @@ LINES = """
     lines AS (SELECT *, string_split(line, ',') AS fields, len(fields) != len(header) AS ragged FROM numbered)"""
 
 _KNOWN_COLUMNS = "known(file_name, column_name, kind) AS (VALUES {})".format(
-    ", ".join(str((name, column, kind)) for name, columns in FEED_FILES.items() for column, kind in columns.items())
+    ", ".join(str((name, column, kind.name)) for name in FEED_FILES for column, kind in FEED_FILES[name].items())
 )
 
 
@@ -37,7 +37,8 @@ def _price(text: str) -> str:
 
 
 def _date(text: str) -> str:
-    return f"if(regexp_full_match({text}, '[0-9]{{8}}') AND {text} > '0001', try_strptime({text}, '%Y%m%d'), NULL)::date"
+    fits = f"regexp_full_match({text}, '[0-9]{{8}}') AND {text} > '0001'"
+    return f"if({fits}, try_strptime({text}, '%Y%m%d'), NULL)::date"
 
 
 def _seconds(text: str) -> str:
@@ -49,7 +50,8 @@ def _seconds(text: str) -> str:
 def records(file_name: str, *columns: str) -> str:
     """A subquery for a file's records, with some columns as written."""
     fields = ", ".join(f"{_field(repr(column))} AS {column}" for column in columns)
-    return f"(SELECT feed_id, delivered_at, line_no, {fields} FROM lines WHERE file_name = '{file_name}' AND NOT ragged)"
+    return f"""(SELECT feed_id, delivered_at, line_no, {fields} FROM lines
+                WHERE file_name = '{file_name}' AND NOT ragged)"""
 
 
 def _last_records(file_name: str, key: str, *columns: str) -> str:

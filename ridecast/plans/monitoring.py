@@ -1,75 +1,95 @@
-"""Jobs on the health of serving, from the request log and from the monitor's snapshots."""
+"""Monitoring: the health of serving, from the request log and from the monitor's snapshots.
 
-from __future__ import annotations
+A repeated request or snapshot counts once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import alerts, health, rollbacks, traffic
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.tables import read_table, read_tables
+from ridecast.sources.tables import DataDir, read_table, read_tables
 
 
-def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the attempts and successes of every serving process, per model."""
+def request_counters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Total the attempts and successes of every serving process, per model, with its first and last request."""
     return traffic.worker_counters(read_table(spark, data_dir, "api_requests"))
 
 
-def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_histogram(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each model's requests up to each of the usual latency bounds, as a Prometheus histogram would."""
     return traffic.latency_buckets(read_table(spark, data_dir, "api_requests"))
 
 
-def running_latency_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each request's own latency beside the time that its worker had spent on all requests before it."""
+def running_latency_total(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Set each request's own latency beside the time that its worker had spent on all requests before it.
+
+    The second is what a worker's latency counter reads when the request arrives. Both are in seconds.
+    """
     return traffic.time_spent_before(read_table(spark, data_dir, "api_requests"))
 
 
-def slo_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Say hour by hour whether each model kept the service's error and latency targets."""
+def slo_windows(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Say hour by hour whether each model kept the service's error and latency targets.
+
+    Requests without a usable latency count toward the error target only.
+    """
     return traffic.hourly_targets(read_table(spark, data_dir, "api_requests"), settings.service)
 
 
-def health_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute what the monitor would see at every check: the trailing window's count, error rate and exact p95."""
+def health_windows(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compute what the monitor would see at every check: the trailing window's count, error rate and exact p95.
+
+    Returns one row per model and window with a request. ``alert`` applies the rollback limits to it.
+    """
     return health.exact_health(read_table(spark, data_dir, "api_requests"), settings.monitor)
 
 
-def version_health_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each version's time in service: exact error rate, estimated latency percentiles and callers."""
+def version_health_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Sum up each version's time in service: exact error rate, estimated latency percentiles and callers.
+
+    Requests that came while their model had no live version form a row with a null version.
+    """
     return traffic.health_per_version(*read_tables(spark, data_dir, "api_requests", "registry_events"))
 
 
-def telemetry_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sort the monitor's snapshots into empty, incomplete, stale and valid ones."""
+def telemetry_validation(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sort the monitor's snapshots into empty, incomplete, stale and valid ones.
+
+    Only valid ones can raise an alert. A snapshot of unknown age isn't stale.
+    """
     return alerts.snapshot_verdicts(read_table(spark, data_dir, "telemetry"), settings.monitor)
 
 
-def rollback_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the rollback rule to every snapshot: which limit it breaks, and whether enough requests back that."""
+def rollback_checks(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Apply the rollback rule to every snapshot: which limit it breaks, and whether enough requests back that.
+
+    The error rate is checked before the latency. A missing figure breaks no limit, and age is ignored.
+    """
     return alerts.rollback_verdicts(read_table(spark, data_dir, "telemetry"), settings.monitor)
 
 
-def alert_incidents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge each instance's consecutive alerts into one incident. Only a valid, calm snapshot ends it."""
+def alert_incidents(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge each instance's consecutive alerts into one incident, so that an outage counts once.
+
+    Only a valid snapshot within the limits ends an incident. ``recovered_at`` is null while it lasts.
+    """
     return alerts.incidents(alerts.valid_snapshots(read_table(spark, data_dir, "telemetry"), settings.monitor))
 
 
-def rollback_chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Work out how far each model would have been rolled back if every restored version had only its probation."""
+def rollback_chain(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay the alerts since each model's last registry event, to see how far back it would have been rolled.
+
+    Each restored version is safe for its probation, after which the next alert takes the model down
+    another version. Returns one row per such step, and changes nothing.
+    """
     telemetry, events = read_tables(spark, data_dir, "telemetry", "registry_events")
     steps = rollbacks.successive_rollbacks(
-        rollbacks.model_alerts(telemetry, settings.monitor),
-        rollbacks.rollback_ladder(events),
-        events.groupBy("model_name").agg(F.expr("max(changed_at) AS quiet_until")),
+        alerts.model_alerts(telemetry, settings.monitor),
+        rollbacks.possible_rollbacks(events),
+        events.groupBy("model_name").agg(F.max("changed_at").alias("quiet_until")),
         settings.monitor.probation_minutes,
     )
-    return steps.selectExpr(
-        "model_name",
-        "rollback_no",
-        "snapshot_id",
-        "checked_at",
-        "reason",
-        "live.version AS from_version",
-        "previous.version AS to_version",
+    return rollbacks.with_version_numbers(steps).select(
+        "model_name", "rollback_no", "snapshot_id", "checked_at", "reason", "from_version", "to_version"
     )

@@ -60,7 +60,8 @@ ROLLBACK_CHECKS = f"""
            CASE WHEN coalesce({finite("error_rate")}, {finite("latency_p95")}) IS NULL THEN 'no_metrics'
                 WHEN {finite("error_rate")} > 0.05 THEN 'error_rate'
                 WHEN {finite("latency_p95")} > 200 THEN 'latency' ELSE 'ok' END AS reason,
-           reason IN ('error_rate', 'latency') AS breach, breach AND coalesce(request_count, 0) >= 100 AS should_rollback
+           reason IN ('error_rate', 'latency') AS breach,
+           breach AND coalesce(request_count, 0) >= 100 AS should_rollback
     FROM telemetry"""
 
 # The valid snapshots, with ``reason`` on those that alert and that of the one before, as ``states``.

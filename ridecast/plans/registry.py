@@ -1,69 +1,107 @@
-"""Jobs on model versions and their stages. Those that change stages do so in the output folder's registry."""
+"""The model registry: versions and their stages.
 
-from __future__ import annotations
+A model's *live* version is its highest in Production. Jobs that change stages do so in the output
+folder's copy of the registry.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecast.operators import registry as versions
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.operators import rollbacks
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import Journal
+from ridecast.skew.sizing import materialize_if_large
+from ridecast.sources.incremental import AppendOnlyTable
 from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import read_table, read_tables
+from ridecast.sources.tables import DataDir, read_table, read_tables
 from ridecast.stores.registry import Registry
 
 
-def current_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_stages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Say which stage every model version is in now, since when, and when it was registered."""
     return versions.version_summaries(read_table(spark, data_dir, "registry_events"))
 
 
-def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each version's life as back-to-back periods, one for each stay in a stage."""
+def stage_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Lay out each version's life as back-to-back periods, one for each stay in a stage.
+
+    Setting the same stage again starts no period, nor does a stage that is left in the same instant.
+    """
     return versions.stage_periods(read_table(spark, data_dir, "registry_events"))
 
 
-def production_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each model's live version by its features, training time and quality; without one it is unhealthy."""
+def production_model_metadata(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Describe each model's live version by its features, training time and quality.
+
+    A model without a live version has the status unhealthy.
+    """
     return versions.production_metadata(*read_tables(spark, data_dir, "registry_events", "runs", "run_logs"))
 
 
-def model_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the saved version that each model can load, falling back from the live to the newest to the first."""
+def model_resolution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Choose the saved version that each model can load, falling back from the live to the newest to the first.
+
+    ``resolved_by`` is production, latest, first, or none if none of the three has a saved network.
+    """
     return versions.loadable_versions(*read_tables(spark, data_dir, "registry_events", "model_weights"))
 
 
-def previous_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the version that a rollback would restore, and flag the models for which "second highest" is another."""
-    return (
-        versions.rollback_targets(read_table(spark, data_dir, "registry_events"))
-        .selectExpr("model_name", "live.version AS current_version", "previous.version AS previous_version", "second_highest")
-        .selectExpr("*", "NOT previous_version <=> second_highest AS rules_differ")
+def previous_version(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Name the version that a rollback would restore: the highest below the live one that has ever been released.
+
+    ``rules_differ`` marks the models for which simply taking the second-highest version in Production or
+    Archived would give another, as it does after an earlier rollback.
+    """
+    previous = F.col("previous.version")
+    return rollbacks.rollback_targets(read_table(spark, data_dir, "registry_events")).select(
+        "model_name",
+        F.col("live.version").alias("current_version"),
+        previous.alias("previous_version"),
+        "second_highest",
+        (~previous.eqNullSafe(F.col("second_highest"))).alias("rules_differ"),
     )
 
 
-def version_registration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Register a version for each finished training run that has none, numbered on from its model's highest."""
+def version_registration(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Register a version for each finished training run that has none.
+
+    A model's new versions are numbered on from its highest, in the order in which their runs started.
+    Returns the new versions; a rerun finds none.
+    """
     registry = Registry(spark, output_folder(spark, output_dir), data_dir)
     new = versions.unregistered_versions(read_table(spark, data_dir, "runs"), registry.events())
     return registry.record(registry.new_request("registration"), new).select(*new.columns)
 
 
 def staging_promotion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Move to Staging every new version whose training run meets the promotion thresholds."""
+    """Move to Staging every version without a stage whose training run meets the promotion thresholds.
+
+    The gate is that of ``quality_gate``. Returns the promoted versions with their metrics; a rerun finds none.
+    """
     registry = Registry(spark, output_folder(spark, output_dir), data_dir)
     logs = read_table(spark, data_dir, "run_logs")
     passing = versions.promotable_versions(registry.events(), logs, settings.quality.promotion)
-    promoted = registry.record(registry.new_request("promotion"), passing.selectExpr("*", "'Staging' AS stage"))
+    promoted = registry.record(registry.new_request("promotion"), passing.withColumn("stage", F.lit(versions.STAGING)))
     return promoted.withColumnRenamed("stage", "to_stage").drop("event_id", "changed_at")
 
 
+def stage_transition(
+    spark: SparkSession, data_dir: DataDir, output_dir: str, model_name: str, model_version: int, stage: str
+) -> DataFrame:
+    """Move one version to a stage by hand, for example to release it to Production.
+
+    The stages are None, Staging, Production and Archived. Returns the new event.
+    """
+    registry = Registry(spark, output_dir, data_dir)
+    return registry.transition(registry.new_request("transition"), model_name, model_version, stage)
+
+
 def rollback_transitions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     request_id: str = "first",
     model_name: str | None = None,
@@ -73,17 +111,16 @@ def rollback_transitions(
     Both events are recorded together. Repeating a ``request_id`` returns its steps and changes nothing,
     so a further rollback needs a new id. Models that can't go back are listed in ``rollback_refusals``.
     """
-    folder = output_folder(spark, output_dir)
+    folder, request = output_folder(spark, output_dir), f"rollback-{request_id}"
     registry = Registry(spark, folder, data_dir)
-    refusals = Journal(spark, folder, "rollback_refusals", "model_name string, obstacle string")
-    request = f"rollback-{request_id}"
-    events = registry.events([earlier for earlier in registry.requests() if earlier != request])
+    refusals = AppendOnlyTable(spark, folder, "rollback_refusals", "model_name string, obstacle string")
+    events = registry.events(excluding=request)
     if model_name is not None:
-        events = events.where(events.model_name == model_name)
-    targets = reusable(versions.rollback_targets(events))
-    steps, _ = side_by_side(
+        events = events.where(F.col("model_name") == model_name)
+    targets = materialize_if_large(rollbacks.rollback_targets(events))
+    steps, _ = run_concurrently(
         spark,
-        lambda: registry.record(request, versions.rollback_steps(targets)),
-        lambda: refusals.append(request, versions.impossible_rollbacks(targets)),
+        lambda: registry.record(request, rollbacks.rollback_steps(targets)),
+        lambda: refusals.append(request, rollbacks.impossible_rollbacks(targets)),
     )
-    return steps.selectExpr("model_name", "step_no", "version", "from_stage", "stage AS to_stage")
+    return steps.select("model_name", "step_no", "version", "from_stage", F.col("stage").alias("to_stage"))

@@ -47,7 +47,8 @@ MODEL_RESOLUTION = f"""
                 WHEN oldest IN saved THEN 'first' ELSE 'none' END AS resolved_by,
            CASE resolved_by WHEN 'production' THEN live_version WHEN 'latest' THEN newest
                 WHEN 'first' THEN oldest END AS version
-    FROM models LEFT JOIN (SELECT model_name, list(version) AS saved FROM model_weights GROUP BY ALL) USING (model_name)"""
+    FROM models
+    LEFT JOIN (SELECT model_name, list(version) AS saved FROM model_weights GROUP BY ALL) USING (model_name)"""
 
 PREVIOUS_VERSION = f"""
     WITH {MODELS}

@@ -1,6 +1,4 @@
-"""The daily chain from newly arrived rides to a version in Staging."""
-
-from __future__ import annotations
+"""Daily retraining: the chain from newly arrived rides to a version in Staging."""
 
 import hashlib
 import logging
@@ -9,17 +7,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
-from ridecast.functions.times import instant, utc_now
+from ridecast.functions.times import timestamp_literal, utc_now
 from ridecast.models.regressor import Regressor
 from ridecast.operators.gates import with_required_checks
-from ridecast.operators.rides import LABEL, rejected_rides
+from ridecast.operators.registry import NO_STAGE, STAGING
+from ridecast.operators.rides import LABEL, rejected_rides, rides_with_route_type
 from ridecast.operators.splits import SPLITS
-from ridecast.plans.training import RIDE_TASK, train_and_log, typed_rides
-from ridecast.session import side_by_side
+from ridecast.plans.tracked_training import STANDARD_FEATURES, train_and_log
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
 from ridecast.sources import files
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import check_schema, read_table, small_table, write_report, write_table
+from ridecast.sources.scratch import materialize, output_folder
+from ridecast.sources.tables import DataDir, check_schema, local_table, read_tables, write_report, write_table
 from ridecast.stores.markers import Markers
 from ridecast.stores.registry import Registry, model_folder
 
@@ -33,16 +32,19 @@ _SUMMARY_SCHEMA = (
 
 def daily_retrain(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     announce: bool = False,
 ) -> DataFrame:
     """If new rides are announced: validate, train, register, evaluate, and promote to Staging if the gate passes.
 
-    Returns one row on the new version, or none if no marker is waiting in the output folder. ``announce``
-    sets a marker first, as does a run without an output folder, to which all rides are new. The marker
-    is cleared last, so a chain that stopped is finished by the next run, with the version it already has.
+    New rides are announced by any file in ``markers/new`` of the output folder. ``announce`` sets such a
+    marker first, as does a run without an output folder, to which all rides are new. The marker is cleared
+    last, so a chain that stopped is finished by the next run, with the version that it already has.
+
+    The rejected rides and the evaluation report are written under ``retraining``. Returns one row on the
+    new version, or none if no marker is waiting.
     """
     folder = output_folder(spark, output_dir)
     markers = Markers(spark, folder)
@@ -51,46 +53,61 @@ def daily_retrain(
     pending = markers.pending()
     if not pending:
         log.info("no new rides are announced")
-        return small_table(spark, [], _SUMMARY_SCHEMA)
+        return local_table(spark, [], _SUMMARY_SCHEMA)
 
     request = f"retrain-{hashlib.sha256(pending[0].encode()).hexdigest()[:16]}"
     home = files.child(folder, "retraining", request)
-    check_schema(spark, data_dir, "trip_records")
-    rides, n_rejected, registry = side_by_side(
-        spark,
-        lambda: typed_rides(spark, data_dir, settings),
-        lambda: write_table(rejected_rides(read_table(spark, data_dir, "trip_records")), home, "quarantine").count(),
-        lambda: Registry(spark, folder, data_dir),
+    (rides, n_rejected), registry = run_concurrently(
+        spark, lambda: _validate(spark, data_dir, home, settings), lambda: Registry(spark, folder, data_dir)
     )
     if request in registry.requests():
         # This version was trained before the stop, so later markers still await a training of their own.
-        event, pending = registry.events([request]).first(), pending[:1]
+        event, pending = registry.events_of(request).first(), pending[:1]
     else:
-        trained = train_and_log(rides, RIDE_TASK, folder, settings.training, "daily_retrain")
+        trained = train_and_log(rides, STANDARD_FEATURES, folder, settings.training, "daily_retrain")
         event = registry.register(settings.training.model_name, trained.run_id, request)
 
-    verdict, sizes = side_by_side(
+    report, sizes = run_concurrently(
         spark,
         lambda: _evaluate(Regressor.load(spark, model_folder(folder, event.run_id)), rides, event, home, settings),
-        rides.selectExpr(*[f"count_if(split = {name!r}) AS n_{name}" for name in SPLITS]).first,
+        lambda: rides.agg(*[F.count_if(F.col("split") == name).alias(f"n_{name}") for name in SPLITS]).first(),
     )
-    if verdict.passed:
-        registry.transition(f"{request}-staging", event.model_name, event.version, "Staging")
+    if report.passed:
+        registry.transition(f"{request}-staging", event.model_name, event.version, STAGING)
     else:
-        log.warning("version %d of %s fails the quality gate: %s", event.version, event.model_name, verdict)
+        log.warning("version %d of %s fails the quality gate: %s", event.version, event.model_name, report)
+    # The first marker names the request, so a retry needs it until the very end.
     for marker in reversed(pending):
         markers.clear(marker)
-    outcome = {"n_rejected": n_rejected, "stage": "Staging" if verdict.passed else "None"}
-    return small_table(spark, [verdict.asDict() | sizes.asDict() | outcome], _SUMMARY_SCHEMA)
+    outcome = {"n_rejected": n_rejected, "stage": STAGING if report.passed else NO_STAGE}
+    return local_table(spark, [report.asDict() | sizes.asDict() | outcome], _SUMMARY_SCHEMA)
+
+
+def _validate(spark: SparkSession, data_dir: DataDir, home: str, settings: Settings) -> tuple[DataFrame, int]:
+    """Quarantine the unusable rides, and return the usable ones and the number of the others."""
+    check_schema(spark, data_dir, "trip_records")
+    records, routes = read_tables(spark, data_dir, "trip_records", "routes")
+    rides, n_rejected = run_concurrently(
+        spark,
+        lambda: materialize(rides_with_route_type(records, routes, settings.split)),
+        lambda: write_table(rejected_rides(records), home, "quarantine").count(),
+    )
+    return rides, n_rejected
 
 
 def _evaluate(model: Regressor, rides: DataFrame, event: Row, home: str, settings: Settings) -> Row:
     """Test a saved model against the promotion thresholds, and write and return the report."""
     scored = model.predict(rides.where("split = 'test'")).withColumnRenamed(LABEL, "actual")
-    measures = scored.agg(metrics.mae(), metrics.rmse(), metrics.mape(), metrics.r2())
-    report = with_required_checks(measures, settings.quality.promotion).withColumns(
-        {"model_name": F.lit(event.model_name), "version": F.lit(event.version), "evaluated_at": instant(utc_now())}
+    measures = scored.agg(
+        F.lit(event.model_name).alias("model_name"),
+        F.lit(event.version).alias("version"),
+        timestamp_literal(utc_now()).alias("evaluated_at"),
+        metrics.mae(),
+        metrics.rmse(),
+        metrics.mape(),
+        metrics.r2(),
     )
-    verdict = report.first()
-    write_report(small_table(rides.sparkSession, [verdict.asDict()], report.schema), home, "evaluation")
-    return verdict
+    checked = with_required_checks(measures, settings.quality.promotion)
+    report = checked.first()
+    write_report(local_table(rides.sparkSession, [report.asDict()], checked.schema), home, "evaluation")
+    return report

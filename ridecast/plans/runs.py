@@ -1,71 +1,91 @@
-"""Jobs on tracked runs. A metric's latest value is that of its highest step, then its latest call."""
-
-from __future__ import annotations
+"""Tracked runs. A metric's latest value is that of its highest step, and within a step that of its last call."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import sorted_entries
 from ridecast.operators import run_merge, runs
 from ridecast.operators.gates import with_available_checks
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import Journal, KeyedTable
+from ridecast.sources.incremental import AppendOnlyTable, SnapshotTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import read_table, read_tables
+from ridecast.sources.scratch import output_folder
+from ridecast.sources.tables import DataDir, read_table, read_tables
 
 _HISTORY_SCHEMA = "log_id bigint, run_id string, name string, metric_value double, step bigint, logged_at timestamp_ntz"
 _CATALOGUE_SCHEMA = "experiment_name string, experiment_id bigint, created boolean, n_runs bigint"
 
 
-def run_log_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the tracker's log to a copy of the runs: add parameters, set tags, end running runs and name nameless ones.
+def run_log_merge(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Apply the tracker's log to a copy of the runs: add parameters, set tags, end running runs, name nameless ones.
 
     Metric calls are appended once each to ``metric_history``. Calls that can't be applied, and attempts
     to change a parameter, go to ``run_log_quarantine``. Applying the same log again changes nothing.
+    Returns the merged runs, each with its number of points in the history.
     """
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(spark, folder, "runs", SCHEMAS["runs"])
-    history = Journal(spark, folder, "metric_history", _HISTORY_SCHEMA)
-    quarantine = Journal(spark, folder, "run_log_quarantine", f"{SCHEMAS['run_logs']}, reason string")
-    stored = table.over(read_table(spark, data_dir, "runs"), "run_id")
-    calls = materialize(run_merge.checked_calls(stored, read_table(spark, data_dir, "run_logs")))
-    settled = reusable(run_merge.settled_values(stored, calls))
-    merged, *_ = side_by_side(
-        spark,
-        lambda: table.replace(run_merge.merged_runs(stored, calls, settled)),
-        lambda: history.append_unseen(calls.where("reason IS NULL AND kind = 'metric'"), ["log_id"]),
-        lambda: quarantine.append_unseen(run_merge.refused_calls(calls, settled), ["log_id"]),
+    table = SnapshotTable(spark, folder, "runs", SCHEMAS["runs"])
+    history = AppendOnlyTable(spark, folder, "metric_history", _HISTORY_SCHEMA)
+    quarantine = AppendOnlyTable(spark, folder, "run_log_quarantine", f"{SCHEMAS['run_logs']}, reason string")
+    stored = table.on_top_of(read_table(spark, data_dir, "runs"), "run_id")
+    calls = run_merge.checked_calls(stored, read_table(spark, data_dir, "run_logs"))
+
+    def merge() -> DataFrame:
+        updated = table.replace(run_merge.merged_runs(stored, calls))
+        quarantine.append_unseen(run_merge.refused_calls(calls, updated), ["log_id"])
+        return updated
+
+    merged, _ = run_concurrently(
+        spark, merge, lambda: history.append_unseen(run_merge.metric_points(calls), ["log_id"])
     )
-    entries = map(runs.sorted_entries, ("params", "tags"))
-    return merged.select("run_id", "run_name", "status", "start_time", "end_time", *entries, "n_metric_points")
+    entries = [sorted_entries("params"), sorted_entries("tags")]
+    listed = merged.select("run_id", "run_name", "status", "start_time", "end_time", *entries)
+    return run_merge.with_point_counts(listed, history.read())
+
 
+def latest_run_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Reduce the metric history to the last point of each metric of each run.
 
-def latest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boil the metric history down to the last point of each metric of each run."""
+    A last value that isn't finite shows as null; an earlier one never stands in for it.
+    """
     return runs.latest_points(read_table(spark, data_dir, "run_logs"))
 
 
-def run_info(spark: SparkSession, data_dir: str, run_ids: list[str] | None = None) -> DataFrame:
+def run_info(spark: SparkSession, data_dir: DataDir, run_ids: list[str] | None = None) -> DataFrame:
     """Show every stored run, or the given ones, in full: state, times, parameters, tags and latest metrics."""
+    return runs.run_records(*_read_runs_and_logs(spark, data_dir, run_ids))
+
+
+def metric_across_runs(
+    spark: SparkSession, data_dir: DataDir, metric: str = "mae", run_ids: list[str] | None = None
+) -> DataFrame:
+    """Compare all stored runs, or the given ones, on one metric, beside the parameters and tags that explain it.
+
+    A run that never logged the metric stays, with a null value.
+    """
+    return runs.one_metric_per_run(*_read_runs_and_logs(spark, data_dir, run_ids), metric)
+
+
+def _read_runs_and_logs(spark: SparkSession, data_dir: DataDir, run_ids: list[str] | None) -> list[DataFrame]:
     tables = read_tables(spark, data_dir, "runs", "run_logs")
-    if run_ids is not None:
-        tables = [table.where(F.col("run_id").isin(run_ids)) for table in tables]
-    return runs.run_records(*tables)
+    return tables if run_ids is None else [table.where(F.col("run_id").isin(run_ids)) for table in tables]
+
 
+def run_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Line up the runs behind each model's versions by their settings and quality.
 
-def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up the runs behind each model's versions by their settings and quality, ranked by mean absolute error."""
+    ``mae_rank`` orders a model's versions by mean absolute error; equal errors share a rank.
+    """
     return runs.registered_runs(*read_tables(spark, data_dir, "registry_events", "runs", "run_logs"))
 
 
-def best_runs_per_experiment(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def best_runs_per_experiment(spark: SparkSession, data_dir: DataDir, top: int = 3) -> DataFrame:
     """Name each experiment's best finished runs by mean absolute error, with the parameters that they used."""
     return runs.best_runs(*read_tables(spark, data_dir, "runs", "run_logs"), top)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold every run's latest metrics against the promotion thresholds, each in its own direction.
 
     A metric that was never logged is skipped, one that isn't finite fails, and a run with none doesn't pass.
@@ -76,15 +96,18 @@ def quality_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return with_available_checks(values, settings.quality.promotion).drop(*names)
 
 
-def early_stopping_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find where early stopping would have ended each logged run, and how many steps were spent after that."""
+def early_stopping_replay(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find where early stopping would have ended each logged run, and how many steps were spent after that.
+
+    It reads the ``val_loss`` curves. Try another ``training.patience`` to see what that would have cost or saved.
+    """
     return runs.early_stops(read_table(spark, data_dir, "run_logs"), settings.training.patience)
 
 
-def experiment_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the catalogue of experiments, creating the ``_evaluation`` companion of each that lacks one.
+def experiment_create(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Write the catalogue of ``experiments``, creating the ``_evaluation`` companion of each that lacks one.
 
     A companion gets an id that is in use nowhere, and keeps it when the job runs again.
     """
-    catalogue = KeyedTable(spark, output_folder(spark, output_dir), "experiments", _CATALOGUE_SCHEMA)
+    catalogue = SnapshotTable(spark, output_folder(spark, output_dir), "experiments", _CATALOGUE_SCHEMA)
     return catalogue.replace(runs.experiment_catalogue(read_table(spark, data_dir, "runs"), catalogue.read()))

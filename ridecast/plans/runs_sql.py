@@ -39,6 +39,11 @@ RUN_INFO = f"""
                      WHERE latest.run_id = runs.run_id), []) AS metrics
     FROM runs"""
 
+METRIC_ACROSS_RUNS = f"""
+    WITH {QUALITY}
+    SELECT run_id, experiment_id, 'mae' AS metric, mae AS value, {_entries("params")}, {_entries("tags")}
+    FROM runs LEFT JOIN quality USING (run_id)"""
+
 RUN_COMPARISON = f"""
     WITH {QUALITY}
     SELECT model_name, version, run_id, tags['model_type'] AS model_type, params['learning_rate'] AS learning_rate,
@@ -60,7 +65,8 @@ EARLY_STOPPING_REPLAY = f"""
         QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at DESC, log_id DESC) = 1),
     judged AS (
         SELECT *, coalesce(loss < coalesce(min(loss) OVER (
-            PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf'), false) AS improves
+            PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 'inf'), false) AS improves
         FROM curve),
     counted AS (
         SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY step ROWS 4 PRECEDING) AS stalled
@@ -88,7 +94,8 @@ RUN_LOG_MERGE = """
                list({key: name, value: text_value} ORDER BY name) FILTER (kind = 'tag') AS tag_list
         FROM winners GROUP BY run_id),
     endings AS (
-        SELECT run_id, 'RUNNING' AS status, arg_min(text_value, turn) AS ending, epoch_ms(min(logged_at)) AS ended
+        SELECT run_id, 'RUNNING' AS status, arg_min(text_value, turn) AS ending,
+               epoch_us(min(logged_at)) // 1000 AS ended
         FROM calls WHERE kind = 'end' GROUP BY run_id)
     SELECT run_id, coalesce(nullif(run_name, ''), strftime(epoch_ms(start_time), 'run_%Y%m%d_%H%M%S')) AS run_name,
            coalesce(ending, status) AS status, start_time, coalesce(ended, end_time) AS end_time,

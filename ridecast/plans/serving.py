@@ -1,6 +1,7 @@
-"""Jobs that validate logged requests and score requests and rides in batch. A repeated row counts once."""
+"""Requests and scoring: validating logged requests, and scoring requests and rides in batch.
 
-from __future__ import annotations
+A repeated request or ride counts once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,79 +9,101 @@ from pyspark.sql import functions as F
 from ridecast.functions.times import weekday_and_hour
 from ridecast.models.scoring import Scorer
 from ridecast.operators import requests
-from ridecast.operators.groups import top_per_key
 from ridecast.operators.registry import live_versions
 from ridecast.operators.rides import NETWORK_INPUTS
-from ridecast.operators.timeline import with_live_version
-from ridecast.session import side_by_side
+from ridecast.operators.timeline import history_of_models, with_live_version
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
+from ridecast.skew.groups import drop_copies
 from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import read_table, read_tables, write_table
+from ridecast.sources.tables import DataDir, read_table, read_tables, write_table
 
 
-def request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every request its HTTP status and the field at fault, and write ``valid_requests`` and ``invalid_requests``."""
-    folder = output_folder(spark, output_dir)
-    checked = requests.with_verdict(read_table(spark, data_dir, "api_requests"))
-
-    def write_once_each(name: str, condition: str) -> DataFrame:
-        first_copies = top_per_key(checked.where(condition), ["request_id"], ["request_id"], 1)
-        return write_table(first_copies.drop("place"), folder, name)
+def request_validation(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Give every logged request its HTTP status, and name the problem and the field if it is rejected.
 
-    valid, invalid = side_by_side(
+    A missing field or a feature that isn't a JSON number gives 422, and a missing feature gives 400. The
+    whole requests are written to ``valid_requests`` and ``invalid_requests``.
+    """
+    folder, verdict = output_folder(spark, output_dir), ("status", "problem", "field")
+    checked = requests.with_verdict(read_table(spark, data_dir, "api_requests"))
+    valid, invalid = checked.where("problem IS NULL").drop(*verdict), checked.where("problem IS NOT NULL")
+    accepted, rejected = run_concurrently(
         spark,
-        lambda: write_once_each("valid_requests", "status = 200"),
-        lambda: write_once_each("invalid_requests", "status != 200"),
+        lambda: write_table(drop_copies(valid, "request_id"), folder, "valid_requests"),
+        lambda: write_table(drop_copies(invalid, "request_id"), folder, "invalid_requests"),
     )
-    return valid.union(invalid).select("request_id", "status", "problem", "field")
+    both = accepted.withColumn("status", F.lit(requests.OK)).unionByName(rejected, allowMissingColumns=True)
+    return both.select("request_id", *verdict)
+
 
+def request_time_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Read the departure time that each caller wrote, in whatever zone, as a UTC instant with weekday and hour.
 
-def request_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the departure time that each caller wrote, in whatever zone, as a UTC instant with weekday and hour."""
+    Only full ISO 8601 dates and times are ``readable``; nothing is guessed for the others.
+    """
     return requests.departure_times(read_table(spark, data_dir, "api_requests"))
 
 
-def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a four-number input from each request that allows one, in the three number types a model may ask for."""
+def model_input_vectors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Build a four-number input from each request that allows one, in the three number types a model may ask for.
+
+    The inputs are distance, speed, passenger count and the first of several candidates that the request
+    has, which ``fourth_feature`` names.
+    """
     return requests.input_vectors(read_table(spark, data_dir, "api_requests"))
 
 
-def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per model and day, how far the values that callers send have drifted from the observed rides."""
+def serving_feature_skew(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Measure, per model and day, how far the values that callers send have drifted from the observed rides.
+
+    ``shift`` is the difference of the means, in standard deviations of the rides.
+    """
     return requests.feature_drift(*read_tables(spark, data_dir, "api_requests", "trip_records"))
 
 
-def version_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the version of its model that was live when each request came in."""
+def version_at_request(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Name the version of its model that was live when each request came in, or null if there was none."""
     logged, events = read_tables(spark, data_dir, "api_requests", "registry_events")
-    dated = with_live_version(logged.select("request_id", "model_name", "received_at"), "received_at", events)
-    return dated.withColumnRenamed("version", "model_version").distinct()
+    distinct = logged.select("request_id", "model_name", "received_at").distinct()
+    dated = with_live_version(distinct, "received_at", history_of_models(events, logged))
+    return dated.withColumnRenamed("version", "model_version")
+
 
+def request_replay_scoring(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Answer each valid logged request with the version that was live at its time.
 
-def request_replay_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer each valid logged request with the version that was live at its time, and write ``replayed_predictions``."""
+    This recovers the answers, which the log doesn't keep. The prediction is null if no version was live
+    or its network isn't saved. The result is written as ``replayed_predictions``.
+    """
     logged, events, weights = read_tables(spark, data_dir, "api_requests", "registry_events", "model_weights")
-    bodies = logged.select("request_id", "model_name", "received_at", *requests.REQUIRED_FIELDS)
-    dated, scorer = side_by_side(spark, lambda: with_live_version(bodies, "received_at", events), lambda: Scorer(weights))
-    valid = requests.with_network_inputs(requests.with_verdict(dated).where("status = 200"))
-    scored = scorer.score(valid.select("request_id", "model_name", "version", *NETWORK_INPUTS).distinct())
-    answers = scored.selectExpr("request_id", "model_name", "version AS model_version", "prediction")
+    valid = requests.with_network_inputs(requests.with_verdict(logged).where("problem IS NULL"))
+    inputs = valid.select("request_id", "model_name", "received_at", *NETWORK_INPUTS).distinct()
+    dated, scorer = run_concurrently(
+        spark,
+        lambda: with_live_version(inputs, "received_at", history_of_models(events, logged)),
+        lambda: Scorer(weights),
+    )
+    answers = scorer.score(dated).select(
+        "request_id", "model_name", F.col("version").alias("model_version"), "prediction"
+    )
     return write_table(answers, output_folder(spark, output_dir), "replayed_predictions")
 
 
 def network_batch_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Predict every observed ride with the main model's live network, and write ``ride_predictions``.
+    """Predict every observed ride with the live network of the model that ``training.model_name`` names.
 
-    A ride that lacks an input stays, with a null prediction.
+    A ride that lacks an input stays, with a null prediction. The result is written as ``ride_predictions``.
     """
     records, events, weights = read_tables(spark, data_dir, "trip_records", "registry_events", "model_weights")
     name = F.lit(settings.training.model_name)
     live = live_versions(events.where(F.col("model_name") == name)).first()
     version = F.lit(live.version if live else None).cast("bigint")
-    rides = records.withColumns(weekday_and_hour("observed_at")).select("record_id", *NETWORK_INPUTS).distinct()
     scorer = Scorer(weights.where((F.col("model_name") == name) & (F.col("version") == version)))
-    scored = scorer.score(rides.withColumns({"model_name": name, "version": version}))
-    predictions = scored.selectExpr("record_id", "version AS model_version", "prediction AS predicted")
+    rides = records.withColumns(weekday_and_hour("observed_at")).select("record_id", *NETWORK_INPUTS).distinct()
+    predictions = scorer.score(rides.withColumns({"model_name": name, "version": version})).select(
+        "record_id", F.col("version").alias("model_version"), F.col("prediction").alias("predicted")
+    )
     return write_table(predictions, output_folder(spark, output_dir), "ride_predictions")

@@ -10,7 +10,7 @@ def _number(text: str) -> str:
 
 
 def network_outputs(cases: str) -> str:
-    """A subquery that adds ``output`` to the rows of ``cases``, which have ``model_name``, ``version`` and the list ``x``."""
+    """A subquery that adds ``output`` to ``cases``, which have ``model_name``, ``version`` and the list ``x``."""
 
     def layer(inputs: str, number: int, floor: str) -> str:
         return f"[greatest({floor}, unit[1] + list_dot_product({inputs}, unit[2:])) FOR unit IN units[{number}]]"
@@ -22,7 +22,8 @@ def network_outputs(cases: str) -> str:
             FROM model_weights),
         scaled AS (
             SELECT c.*, units,
-                   [coalesce((v - scaler_mean[i]) / if(scaler_std[i] = 0, 1, scaler_std[i]), v, 0) FOR v, i IN x] AS signal
+                   [coalesce((v - scaler_mean[i]) / if(scaler_std[i] = 0, 1, scaler_std[i]), v, 0)
+                    FOR v, i IN x] AS signal
             FROM {cases} c LEFT JOIN networks USING (model_name, version)),
         first_layer AS (SELECT * REPLACE ({layer("signal", 1, "0")} AS signal) FROM scaled),
         second_layer AS (SELECT * REPLACE ({layer("signal", 2, "0")} AS signal) FROM first_layer)

@@ -1,260 +1,232 @@
-"""Jobs that fit travel-time models. Train rides fit a model, val rides stop it, and test rides only judge it.
+"""Training: train rides fit a model, val rides stop it, and test rides only judge it.
 
 Models are saved under ``models/RUN_ID`` in the output folder, runs are logged under ``tracking``, and
 versions are registered in the folder's copy of the registry.
 """
 
-from __future__ import annotations
-
 import logging
-from dataclasses import asdict, replace
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import replace
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
+from ridecast.functions.columns import labelled_rows
 from ridecast.functions.times import weekday_and_hour
-from ridecast.models.fitting import Fit, fit_linear, fit_network
+from ridecast.models.fitting import Fit, fit_network
+from ridecast.models.least_squares import fit_linear
 from ridecast.models.network import Network
-from ridecast.models.regressor import Regressor, Task, fit_regressor
-from ridecast.models.scoring import output_of
-from ridecast.operators.demo import DEMO_LABEL, DEMO_MEASUREMENTS, with_stand_ins
-from ridecast.operators.rides import CATEGORIES, LABEL, MEASUREMENTS, NETWORK_INPUTS, network_rides, usable_rides
-from ridecast.operators.routes import with_route
-from ridecast.operators.sizing import reusable
-from ridecast.operators.splits import SPLITS, with_exact_split
-from ridecast.session import side_by_side
+from ridecast.models.regressor import Regressor
+from ridecast.models.scoring import network_output
+from ridecast.operators.demo import DEMO_LABEL, DEMO_MEASUREMENTS, split_demo_trips
+from ridecast.operators.rides import LABEL, MEASUREMENTS, rides_with_route_type, rides_with_weekday, usable_rides
+from ridecast.operators.splits import SPLITS
+from ridecast.plans.inputs import read_trips_and_routes
+from ridecast.plans.tracked_training import (
+    ALL_FEATURES,
+    DEMO_FEATURES,
+    DEMO_SUFFIX,
+    SERVED_FEATURES,
+    STANDARD_FEATURES,
+    log_fit,
+    train_and_log,
+)
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings, TrainingSettings
-from ridecast.sources.incremental import Journal
-from ridecast.sources.schemas import LAYERS_TYPE, SCHEMAS
+from ridecast.sources.incremental import appendable_copy
+from ridecast.sources.schemas import NETWORK_SCHEMA
 from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import read_table, read_tables, small_table, write_table
+from ridecast.sources.tables import DataDir, local_table, read_table, read_tables
 from ridecast.stores.registry import Registry, model_folder
 from ridecast.stores.tracker import Run, Tracker
 
 log = logging.getLogger(__name__)
 
-RIDE_TASK = Task("record_id", LABEL, MEASUREMENTS, ("route_type",))
-_FULL_TASK = Task("record_id", LABEL, MEASUREMENTS, (*CATEGORIES, "day_of_week", "hour_of_day"), by_effect=True)
-_DEMO_TASK = Task("trip_id", DEMO_LABEL, DEMO_MEASUREMENTS, ("route_type",))
-
-
-class Trained(NamedTuple):
-    """What a tracked training run produced."""
-
-    run_id: str
-    fit: Fit
-    predictions: DataFrame
-    test_metrics: dict[str, float | None]
+_HISTORY_SCHEMA = "round_no int, train_mse double, val_mse double, is_best boolean, n_train bigint, n_val bigint"
+_CANDIDATES_SCHEMA = (
+    "candidate string, n_train bigint, n_val bigint, n_test bigint, val_mae double, test_mae double, chosen boolean"
+)
 
 
 def model_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train on the rides' measurements and route type, register the model, and return its test predictions."""
+    """Train the travel-time model on the rides' measurements and route type, and register it as a new version.
+
+    The run is logged with its settings, loss curves and test metrics. Returns the test rides with their
+    predictions.
+    """
     folder = output_folder(spark, output_dir)
-    rides, registry = side_by_side(
-        spark, lambda: typed_rides(spark, data_dir, settings), lambda: Registry(spark, folder, data_dir)
-    )
-    trained = train_and_log(rides, RIDE_TASK, folder, settings.training, "model_train")
+    usable = rides_with_route_type(*read_tables(spark, data_dir, "trip_records", "routes"), settings.split)
+    rides, registry = run_concurrently(spark, lambda: materialize(usable), lambda: Registry(spark, folder, data_dir))
+    trained = train_and_log(rides, STANDARD_FEATURES, folder, settings.training, "model_train")
     registry.register(settings.training.model_name, trained.run_id)
     return trained.predictions.select("record_id", LABEL, "predicted")
 
 
 def full_feature_model_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train on route, stop, direction, weekday and hour as well as the measurements, and return the test predictions.
+    """Train on route, stop, direction, weekday and hour as well as the measurements.
 
-    Each category enters by the delay that its train rides show; missing and unseen ones add none.
+    Each category enters by the delay that its train rides show; missing and unseen ones add none. The
+    model is saved with these encodings and logged, but not registered. Returns the test predictions.
     """
-    records = read_table(spark, data_dir, "trip_records").withColumns(weekday_and_hour("observed_at"))
-    rides = materialize(usable_rides(records, settings.split, *_FULL_TASK.categories))
     folder = output_folder(spark, output_dir)
-    trained = train_and_log(rides, _FULL_TASK, folder, settings.training, "full_feature_model_train")
+    records = read_table(spark, data_dir, "trip_records").withColumns(weekday_and_hour("observed_at"))
+    rides = materialize(usable_rides(records, settings.split, *ALL_FEATURES.categories))
+    trained = train_and_log(rides, ALL_FEATURES, folder, settings.training, "full_feature_model_train")
     return trained.predictions.select("record_id", LABEL, "predicted")
 
 
 def demo_model_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the training chain on the stored trips with random stand-in measurements, and predict every trip.
+    """Run the whole training chain on scheduled trips with random stand-in measurements.
 
-    The model is registered with ``_demo`` after its name, so that it is never taken for a real one.
+    It needs no observed ride, and the data folder may hold plain schedule files. The model is registered
+    with ``_demo`` after its name. Returns every trip with its stand-ins, split and prediction.
     """
     folder = output_folder(spark, output_dir)
-    training = replace(settings.training, model_name=f"{settings.training.model_name}_demo")
-    trips, routes = read_tables(spark, data_dir, "trips", "routes")
-    typed = with_route(trips.select("trip_id", "route_id"), routes, "route_type").distinct()
-    drawn = with_stand_ins(with_exact_split(typed, "trip_id", settings.split), training.seed)
-    rows, registry, n_trips, n_routes = side_by_side(
-        spark, lambda: materialize(drawn), lambda: Registry(spark, folder, data_dir), trips.count, routes.count
+    training = replace(settings.training, model_name=settings.training.model_name + DEMO_SUFFIX)
+    trips, routes = read_trips_and_routes(spark, data_dir)
+    rows, registry, n_trips, n_routes = run_concurrently(
+        spark,
+        lambda: materialize(split_demo_trips(trips, routes, settings.split, training.seed)),
+        lambda: Registry(spark, folder, data_dir),
+        trips.count,
+        routes.count,
     )
     log.info("read %d trips and %d routes", n_trips, n_routes)
-    inputs = {"trips_read": n_trips, "routes_read": n_routes}
-    trained = train_and_log(rows, _DEMO_TASK, folder, training, "demo_model_train", SPLITS, inputs)
+    sizes = {"trips_read": n_trips, "routes_read": n_routes}
+    trained = train_and_log(rows, DEMO_FEATURES, folder, training, "demo_model_train", SPLITS, sizes)
     registry.register(training.model_name, trained.run_id)
     return trained.predictions.select("trip_id", "route_id", "split", *DEMO_MEASUREMENTS, DEMO_LABEL, "predicted")
 
 
 def training_loss_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train on the three measurements and return both losses after every epoch. The best epoch's model is saved."""
+    """Train on the three measurements, and return the train and val loss after every epoch.
+
+    The curves show whether training ends too early or overfits. They are also logged step by step, and
+    the model of the epoch marked ``is_best`` is saved.
+    """
     folder, training = output_folder(spark, output_dir), settings.training
-    rides = materialize(usable_rides(read_table(spark, data_dir, "trip_records"), settings.split))
+    rides = _read_usable_rides(spark, data_dir, settings)
     with Tracker(spark, folder).start_run(training.experiment_name, "training_loss_history") as run:
-        fit = fit_network(rides, "record_id", MEASUREMENTS, LABEL, training, scale_on_val=False)
-        _log_fit(run, fit, training)
+        fit = _fit_measurements(rides, training)
+        log_fit(run, fit, training)
         Regressor(fit.network, MEASUREMENTS).save(spark, model_folder(folder, run.run_id))
+    sizes = {"n_train": fit.n_train, "n_val": fit.n_val}
     history = [
-        {"round_no": number, "train_mse": losses.train, "val_mse": losses.val, "is_best": number == fit.best_epoch}
-        for number, losses in enumerate(fit.losses, 1)
+        {"round_no": number, "train_mse": train, "val_mse": val, "is_best": number == fit.best_epoch} | sizes
+        for number, (train, val) in enumerate(fit.losses, 1)
     ]
-    return small_table(spark, history, "round_no int, train_mse double, val_mse double, is_best boolean").selectExpr(
-        "*", f"{fit.n_train}L AS n_train", f"{fit.n_val}L AS n_val"
-    )
+    return local_table(spark, history, _HISTORY_SCHEMA)
 
 
 def dense_network_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train all layers of the served 64-32-1 network, and return it with its scaler and test error.
+    """Train all layers of the 64-32-1 network that answers requests.
 
-    The network is registered and appended to ``model_weights`` in the output folder, which is the
-    table that the scoring jobs load.
+    The network is registered and appended to the output folder's copy of ``model_weights``, which is the
+    table that the scoring jobs load. Returns one row with the network, its scaler and its test error.
     """
     folder, training = output_folder(spark, output_dir), replace(settings.training, method="gradient")
-    usable = network_rides(read_table(spark, data_dir, "trip_records"), settings.split)
-    rides, registry = side_by_side(spark, lambda: materialize(usable), lambda: Registry(spark, folder, data_dir))
-    trained = train_and_log(rides, Task("record_id", LABEL, NETWORK_INPUTS), folder, training, "dense_network_train")
-    saved = trained.fit.network.to_row()
-    event = registry.register(training.model_name, trained.run_id)
-    weights = Journal(spark, folder, "model_weights", SCHEMAS["model_weights"])
-    weights.append(trained.run_id, small_table(spark, [saved | event.asDict()], weights.schema))
-    sizes = {"n_train": trained.fit.n_train, "n_val": trained.fit.n_val}
-    return small_table(
-        spark,
-        [sizes | saved | {"test_mae": trained.test_metrics["mae"]}],
-        "n_train bigint, n_val bigint, scaler_mean array<double>, scaler_std array<double>, "
-        f"layers {LAYERS_TYPE}, test_mae double",
-    )
+    usable = rides_with_weekday(read_table(spark, data_dir, "trip_records"), settings.split)
+    rides, registry = run_concurrently(spark, lambda: materialize(usable), lambda: Registry(spark, folder, data_dir))
+    trained = train_and_log(rides, SERVED_FEATURES, folder, training, "dense_network_train")
+
+    network = trained.fit.network.to_row()
+    version = registry.register(training.model_name, trained.run_id).asDict()
+    weights = appendable_copy(spark, folder, "model_weights", data_dir)
+    weights.append(trained.run_id, local_table(spark, [version | network], weights.schema))
+    summary = {"n_train": trained.fit.n_train, "n_val": trained.fit.n_val, "test_mae": trained.test_metrics["mae"]}
+    return local_table(spark, [summary | network], f"n_train bigint, n_val bigint, {NETWORK_SCHEMA}, test_mae double")
 
 
-def linear_baseline_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit travel time to the measurements by least squares: the coefficients, and the test errors to beat."""
-    rides = reusable(usable_rides(read_table(spark, data_dir, "trip_records"), settings.split))
-    line = fit_linear(rides.where("split != 'test'"), MEASUREMENTS, LABEL)
+def linear_baseline_fit(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit travel time to the measurements by least squares, as the baseline that other models have to beat.
+
+    All rides outside the test set are used. Returns one row per coefficient, in the columns' own units,
+    each with the errors on the test rides.
+    """
+    rides = _read_usable_rides(spark, data_dir, settings)
+    is_test, unknown = F.col("split") == "test", F.lit(None).cast("double")
     terms = ("intercept", *MEASUREMENTS)
-    coefficients = [None] * len(terms) if line is None else np.roll(line.flat_weights(), 1).tolist()
-    predicted = F.lit(None).cast("double") if line is None else output_of(line, MEASUREMENTS)
-    judged = rides.select("split", F.expr(f"IF(split = 'test', {LABEL}, NULL) AS actual"), predicted.alias("predicted"))
-    errors = judged.agg(
-        F.expr("count_if(split != 'test') AS n_fit"),
-        F.expr("count(actual) AS n_test"),
+    predicted, coefficients = unknown, [unknown] * len(terms)
+    if line := fit_linear(rides.where(~is_test), MEASUREMENTS, LABEL):
+        *slopes, intercept = map(F.lit, line.flat_weights().tolist())
+        predicted, coefficients = network_output(line, MEASUREMENTS), [intercept, *slopes]
+    return rides.withColumns({"actual": F.when(is_test, F.col(LABEL)), "predicted": predicted}).select(
+        labelled_rows("term", {term: {"coefficient": value} for term, value in zip(terms, coefficients, strict=True)}),
+        F.count_if(~is_test).alias("n_fit"),
+        F.count_if(is_test).alias("n_test"),
         metrics.mae().alias("test_mae"),
         metrics.rmse().alias("test_rmse"),
     )
-    fitted = F.map_from_arrays(F.lit(list(terms)), F.lit(coefficients).cast("array<double>"))
-    return errors.select(F.explode(fitted).alias("term", "coefficient"), "*")
 
 
 def candidate_model_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit a constant, a line and a network as tracked runs, and register the one with the lowest validation error."""
+    """Fit a constant, a line and a network, and register the one with the lowest error on the val rides.
+
+    Each candidate is logged as a run, but only the ``chosen`` one is saved. The test errors are reported
+    and play no part in the choice.
+    """
     folder, training = output_folder(spark, output_dir), settings.training
-    rides = materialize(usable_rides(read_table(spark, data_dir, "trip_records"), settings.split))
+    rides = _read_usable_rides(spark, data_dir, settings)
     train = rides.where("split = 'train'")
-    mean, line, fit, registry = side_by_side(
+    mean, line, fit, registry = run_concurrently(
         spark,
         lambda: train.agg(F.avg(LABEL)).first()[0] or 0.0,
         lambda: fit_linear(train, MEASUREMENTS, LABEL),
-        lambda: fit_network(rides, "record_id", MEASUREMENTS, LABEL, training, scale_on_val=False),
+        lambda: _fit_measurements(rides, training),
         lambda: Registry(spark, folder, data_dir),
     )
     constant = Network([(np.zeros((len(MEASUREMENTS), 1)), np.array([mean]))])
     candidates = {"linear": line or constant, "mean": constant, "nonlinear": fit.network}
-    results = _held_out_errors(rides, candidates)
-    best = min(results, key=lambda result: (result["val_mae"] or 0.0, result["candidate"]))["candidate"]
-
-    runs = {}
-    for result in results:
-        name = result["candidate"]
-        result |= {"n_train": fit.n_train, "chosen": name == best}
-        run = runs[name] = Run(training.experiment_name, f"candidate_{name}")
-        if name == "nonlinear":
-            _log_fit(run, fit, training)
+    errors = _held_out_errors(rides, candidates)
+    chosen = min(candidates, key=lambda name: (errors[name]["val_mae"] or 0.0, name))
+
+    runs = {name: Run(training.experiment_name, f"candidate_{name}") for name in candidates}
+    log_fit(runs["nonlinear"], fit, training)
+    runs[chosen].set_tags({"model_name": training.model_name, "model_type": chosen})
+    for name, run in runs.items():
         run.log_params({"candidate": name, "features": ",".join(MEASUREMENTS), "n_train": fit.n_train})
-        run.log_metrics({"val_mae": result["val_mae"], "mae": result["test_mae"]})
-    runs[best].set_tags({"model_name": training.model_name, "model_type": best})
-    side_by_side(
+        run.log_metrics({"val_mae": errors[name]["val_mae"], "mae": errors[name]["test_mae"]})
+    run_concurrently(
         spark,
         lambda: Tracker(spark, folder).log(*runs.values()),
-        lambda: Regressor(candidates[best], MEASUREMENTS).save(spark, model_folder(folder, runs[best].run_id)),
-    )
-    registry.register(training.model_name, runs[best].run_id)
-    return small_table(
-        spark,
-        results,
-        "candidate string, n_train bigint, n_val bigint, n_test bigint, val_mae double, test_mae double, chosen boolean",
+        lambda: Regressor(candidates[chosen], MEASUREMENTS).save(spark, model_folder(folder, runs[chosen].run_id)),
     )
+    registry.register(training.model_name, runs[chosen].run_id)
+    results = [errors[name] | {"n_train": fit.n_train, "chosen": name == chosen} for name in candidates]
+    return local_table(spark, results, _CANDIDATES_SCHEMA)
 
 
-def typed_rides(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The usable rides with their route type and split, written down for the passes of training."""
-    typed = with_route(*read_tables(spark, data_dir, "trip_records", "routes"), "route_type")
-    return materialize(usable_rides(typed, settings.split, "route_type"))
-
-
-def train_and_log(
-    rows: DataFrame,
-    task: Task,
-    folder: str,
-    training: TrainingSettings,
-    run_name: str,
-    scored_splits: tuple[str, ...] = ("test",),
-    params: dict[str, int] | None = None,
-) -> Trained:
-    """Fit, save and test a model as one tracked run. Its predictions for some splits are saved beside it."""
-    spark = rows.sparkSession
-    with Tracker(spark, folder).start_run(training.experiment_name, run_name) as run:
-        model, fit = fit_regressor(rows, task, training)
-        _log_fit(run, fit, training)
-        run.log_params({"features": ",".join((*model.numbers, *model.categories)), **(params or {})})
-        run.set_tags({"model_name": training.model_name, "model_type": training.method})
-        home = model_folder(folder, run.run_id)
-        predictions = model.predict(rows.where(F.col("split").isin(*scored_splits)))
-        scored, _ = side_by_side(
-            spark, lambda: write_table(predictions, home, "predictions"), lambda: model.save(spark, home)
-        )
-        test = scored.where("split = 'test'").withColumnRenamed(task.label, "actual")
-        test_metrics = test.agg(metrics.mae(), metrics.rmse(), metrics.r2()).first().asDict()
-        run.log_metrics(test_metrics)
-    log.info("run %s ended after %d epochs with %s", run.run_id, len(fit.losses), test_metrics)
-    return Trained(run.run_id, fit, scored, test_metrics)
-
-
-def _log_fit(run: Run, fit: Fit, training: TrainingSettings) -> None:
-    unused = ("model_name", "experiment_name")
-    if training.method != "gradient":
-        unused += ("hidden_units", "learning_rate", "batch_size")
-    run.log_params({name: value for name, value in asdict(training).items() if name not in unused})
-    run.log_params({"n_train": fit.n_train, "n_val": fit.n_val, "best_epoch": fit.best_epoch})
-    for epoch, losses in enumerate(fit.losses, 1):
-        run.log_metrics({"loss": losses.train, "val_loss": losses.val}, step=epoch)
-
-
-def _held_out_errors(rides: DataFrame, candidates: dict[str, Network]) -> list[dict]:
-    """Each candidate's mean absolute error on the val and the test rides, from one pass for all."""
-    errors = {name: F.abs(F.col(LABEL) - output_of(network, MEASUREMENTS)) for name, network in candidates.items()}
-    summaries = ", ".join(
-        f"""struct({name!r} AS candidate, count_if(split = 'val') AS n_val, count_if(split = 'test') AS n_test,
-                   avg({name}) FILTER (WHERE split = 'val') AS val_mae,
-                   avg({name}) FILTER (WHERE split = 'test') AS test_mae)"""
-        for name in candidates
-    )
-    held_out = rides.where("split != 'train'").withColumns(errors)
-    return [row.asDict() for row in held_out.selectExpr(f"inline(array({summaries}))").collect()]
+def _read_usable_rides(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
+    return materialize(usable_rides(read_table(spark, data_dir, "trip_records"), settings.split))
+
+
+def _fit_measurements(rides: DataFrame, training: TrainingSettings) -> Fit:
+    """A network of the three measurements, to which the val rides only say when to stop."""
+    return fit_network(rides, "record_id", MEASUREMENTS, LABEL, training, scaler_splits=["train"])
+
+
+def _held_out_errors(rides: DataFrame, candidates: Mapping[str, Network]) -> dict[str, dict[str, Any]]:
+    """Each candidate's row counts and mean absolute errors on the val and the test rides, from one pass for all."""
+    errors = {name: F.abs(F.col(LABEL) - network_output(network, MEASUREMENTS)) for name, network in candidates.items()}
+    report = {name: {} for name in candidates}
+    for split in ("val", "test"):
+        in_split = F.col("split") == split
+        for name, fields in report.items():
+            fields[f"n_{split}"], fields[f"{split}_mae"] = F.count_if(in_split), F.avg(F.when(in_split, F.col(name)))
+    found = rides.where("split != 'train'").withColumns(errors).select(labelled_rows("candidate", report))
+    return {row.candidate: row.asDict() for row in found.collect()}

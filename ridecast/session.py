@@ -1,9 +1,8 @@
-"""Building a session, and running independent actions side by side on one."""
-
-from __future__ import annotations
+"""Building a Spark session, and running independent actions on it at the same time."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,11 +23,11 @@ def build_session(name: str = "ridecast", options: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**_OPTIONS, **(options or {})}).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run actions that don't depend on each other at once, so that small writes don't queue behind large ones.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that small writes don't queue behind large ones.
 
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

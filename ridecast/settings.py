@@ -1,10 +1,8 @@
 """Every limit, threshold and seed that the jobs use, with the values they default to."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
-from typing import Any
+from typing import Any, Self
 
 
 @dataclass(frozen=True)
@@ -34,7 +32,8 @@ class TrainingSettings:
     """What is trained and for how long.
 
     ``method`` is ``"one_pass"``, which reads the rides once, or ``"gradient"``, which reads them once
-    per epoch. Only the latter uses ``hidden_units``, ``learning_rate`` and ``batch_size``.
+    per epoch. Only the latter uses ``hidden_units``, ``learning_rate`` and ``batch_size``, which is the
+    smallest mini-batch: on large inputs the batches grow.
     """
 
     model_name: str = "eta_core"
@@ -136,14 +135,15 @@ class Settings:
     monitor: MonitorSettings = MonitorSettings()
     stream: StreamSettings = StreamSettings()
 
-    def changed(self, **sections: Mapping[str, Any]) -> Settings:
+    def changed(self, **sections: Mapping[str, Any]) -> Self:
         """A copy with some values replaced, as in ``changed(monitor={"auto_rollback": False})``."""
         _require_known(self, sections)
         updated = {}
         for name, values in sections.items():
             section = getattr(self, name)
             _require_known(section, values)
-            updated[name] = replace(section, **{key: _frozen(value) for key, value in values.items()})
+            checked = {key: _checked(f"{name}.{key}", value, getattr(section, key)) for key, value in values.items()}
+            updated[name] = replace(section, **checked)
         return replace(self, **updated)
 
 
@@ -153,8 +153,10 @@ def _require_known(section: Any, names: Mapping[str, Any]) -> None:
         raise ValueError(f"unknown settings {unknown}; {type(section).__name__} has {known}")
 
 
-def _frozen(value: Any) -> Any:
-    """Lists from a settings file become tuples, and the tables in them thresholds."""
+def _checked(name: str, value: Any, current: Any) -> Any:
+    """Refuse text for a setting that isn't text. Lists become tuples, and the tables in them thresholds."""
+    if isinstance(value, str) != isinstance(current, str):
+        raise ValueError(f"{name} needs a value like {current!r}, not {value!r}")
     if isinstance(value, list):
         return tuple(Threshold(**item) if isinstance(item, Mapping) else item for item in value)
     return value

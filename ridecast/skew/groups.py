@@ -1,12 +1,12 @@
-"""Picking rows per group. Every operator here shrinks a group inside each task before it is shuffled."""
-
-from __future__ import annotations
+"""Picking and numbering rows. Each picker shrinks a group inside every task before anything is shuffled."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridecast.skew.sizing import shuffle_partitions
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in the order, in which nulls come first."""
@@ -18,7 +18,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*")
@@ -34,12 +36,17 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """``distinct`` for rows that hold a map, which Spark can't compare. Rows that share the key must be copies."""
+    return top_per_key(rows, [key], [key], 1).drop("place")
+
+
 def with_fresh_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str]) -> DataFrame:
     """Give each row its own id above a number, repeatably and without a global sort.
 
-    Rows are hashed into lanes, and lane ``i`` of ``n`` hands out every ``n``-th id, starting at the ``i``-th.
+    Rows are hashed into ``n`` buckets, and bucket ``i`` hands out every ``n``-th id, starting at the ``i``-th.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane = F.pmod(F.xxhash64(*unique_by), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*unique_by)).cast("bigint") - 1
-    return rows.withColumn(name, turn * lanes + lane + (above + 1))
+    n_buckets = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*unique_by), F.lit(n_buckets))
+    index = F.row_number().over(Window.partitionBy(bucket).orderBy(*unique_by)).cast("bigint") - 1
+    return rows.withColumn(name, index * n_buckets + bucket + (above + 1))

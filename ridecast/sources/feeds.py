@@ -1,175 +1,204 @@
-"""Delivered schedule (GTFS) files: their columns, their field types, and how a file becomes rows.
+"""Delivered schedule (GTFS) files: their declared columns and field types, and how a file becomes rows.
 
 A file is comma-separated text without quoting or trimming. Its first non-empty line names the columns,
 in any order. A later line is a *record* if it has as many fields as that header, else it is *ragged*.
 A field is null if it is empty, reads ``NULL`` or has no column in the header.
 
-Every file can have a header of its own, which Spark's CSV source can't match by name within one
-scan, so lines and fields are cut with string functions. A file is a single input row, and so no
-group of records within a file is ever larger than what one task has already read.
+Every file can have a header of its own, which Spark's CSV source can't match by name within one scan,
+so lines and fields are cut with string functions.
 """
 
-from __future__ import annotations
+from collections.abc import Callable, Collection, Iterable, Mapping
+from typing import NamedTuple
 
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import any_of, computed_once, first_label, first_match
+from ridecast.functions.times import from_epoch_millis
 from ridecast.sources import files
-from ridecast.sources.tables import read_table, table_path
+from ridecast.sources.tables import DataDir, folder_of, has_table, read_table
+
+
+class FieldType(NamedTuple):
+    """A kind of field: its Spark type, the pattern that it must match in full, and any conversion beyond a cast.
+
+    A type ``has_range`` if a text can match the pattern and still not convert, like the 30th of February.
+    """
+
+    name: str
+    spark_type: str
+    pattern: str | None = None
+    conversion: Callable[[Column], Column] | None = None
+    has_range: bool = False
+
+    def convert(self, text: Column) -> Column:
+        """The value of a text that is known to fit."""
+        return self.conversion(text) if self.conversion else text.try_cast(self.spark_type)
+
+    def parse(self, text: Column) -> Column:
+        """The value of any text; null if it doesn't fit."""
+        return F.when(self._matches(text), self.convert(text)) if self.pattern else text
+
+    def rejects(self, text: Column) -> Column:
+        """Whether a text doesn't fit. Null fits any type."""
+        return text.isNotNull() & (self.parse(text).isNull() if self.has_range else ~self._matches(text))
+
+    def _matches(self, text: Column) -> Column:
+        return text.rlike(rf"\A{self.pattern}\z")
+
+
+def _date(text: Column) -> Column:
+    return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+
+
+def _seconds_into_service_day(text: Column) -> Column:
+    hours, minutes, seconds = F.substring_index(text, ":", 1), text.substr(-5, 2), text.substr(-2, 2)
+    return 3600 * hours.try_cast("int") + 60 * minutes.try_cast("int") + seconds.try_cast("int")
+
+
+TEXT = FieldType("text", "string")
+INT = FieldType("int", "int", "-?[0-9]+", has_range=True)
+BIGINT = FieldType("bigint", "bigint", "-?[0-9]+", has_range=True)
+NUMBER = FieldType("number", "double", "-?[0-9]+(?:[.][0-9]+)?")
+PRICE = FieldType("price", "decimal(10,2)", "[0-9]{1,8}(?:[.][0-9]{1,2})?")
+FLAG = FieldType("flag", "boolean", "[01]")
+DATE = FieldType("date", "date", "(?!0000)[0-9]{8}", _date, has_range=True)
+# A time may lie beyond 24:00:00, so it is kept as a number of seconds.
+TIME = FieldType("time", "int", "[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]", _seconds_into_service_day)
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
-# The known files, with the field type of each known column.
+# The known files, with the type of each known column.
 FEED_FILES = {
-    "agency.txt": {"agency_id": "bigint", "agency_name": "text", "agency_url": "text", "agency_timezone": "text"},
-    "calendar.txt": {"service_id": "text", **dict.fromkeys(WEEKDAYS, "flag"), "start_date": "date", "end_date": "date"},
+    "agency.txt": {"agency_id": BIGINT, "agency_name": TEXT, "agency_url": TEXT, "agency_timezone": TEXT},
+    "calendar.txt": {"service_id": TEXT, **dict.fromkeys(WEEKDAYS, FLAG), "start_date": DATE, "end_date": DATE},
     "fare_attributes.txt": {
-        "fare_id": "text",
-        "price": "price",
-        "currency_type": "text",
-        "payment_method": "int",
-        "transfers": "int",
-        "transfer_duration": "int",
+        "fare_id": TEXT,
+        "price": PRICE,
+        "currency_type": TEXT,
+        "payment_method": INT,
+        "transfers": INT,
+        "transfer_duration": INT,
     },
-    "fare_rules.txt": dict.fromkeys(("route_id", "fare_id", "contains_id", "destination_id", "origin_id"), "text"),
+    "fare_rules.txt": dict.fromkeys(("route_id", "fare_id", "contains_id", "destination_id", "origin_id"), TEXT),
     "routes.txt": {
-        "route_id": "text",
-        "route_short_name": "text",
-        "agency_id": "bigint",
-        "route_long_name": "text",
-        "route_type": "int",
+        "route_id": TEXT,
+        "route_short_name": TEXT,
+        "agency_id": BIGINT,
+        "route_long_name": TEXT,
+        "route_type": INT,
     },
     "stop_times.txt": {
-        "trip_id": "text",
-        "arrival_time": "time",
-        "departure_time": "time",
-        "stop_id": "text",
-        "stop_sequence": "int",
-    },
-    "stops.txt": {"stop_id": "text", "stop_name": "text", "stop_lat": "number", "stop_lon": "number"},
-    "trips.txt": {
-        "route_id": "text",
-        "service_id": "text",
-        "trip_id": "text",
-        "shape_id": "bigint",
-        "direction_id": "int",
+        "trip_id": TEXT,
+        "arrival_time": TIME,
+        "departure_time": TIME,
+        "stop_id": TEXT,
+        "stop_sequence": INT,
     },
-}
-
-# Each field type but text: the pattern that a field must match in full, and the SQL that converts it.
-# A time becomes the seconds since its service day began, because it may lie beyond 24:00:00.
-_FIELD_TYPES = {
-    "int": ("-?[0-9]+", "try_cast({0} AS int)"),
-    "bigint": ("-?[0-9]+", "try_cast({0} AS bigint)"),
-    "number": ("-?[0-9]+([.][0-9]+)?", "try_cast({0} AS double)"),
-    "price": ("[0-9]{1,8}([.][0-9]{1,2})?", "try_cast({0} AS decimal(10,2))"),
-    "flag": ("[01]", "{0} = '1'"),
-    "date": ("(?!0000)[0-9]{8}", "try_cast(concat_ws('-', left({0}, 4), substr({0}, 5, 2), right({0}, 2)) AS date)"),
-    "time": (
-        "[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]",
-        "3600 * int(substring_index({0}, ':', 1)) + 60 * int(substr({0}, -5, 2)) + int(right({0}, 2))",
-    ),
+    "stops.txt": {"stop_id": TEXT, "stop_name": TEXT, "stop_lat": NUMBER, "stop_lon": NUMBER},
+    "trips.txt": {"route_id": TEXT, "service_id": TEXT, "trip_id": TEXT, "shape_id": BIGINT, "direction_id": INT},
 }
 
 QUARANTINE_SCHEMA = "feed_id bigint, file_name string, line_no int, line string, reason string"
 
 
-def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files: the ``feed_files`` table, or else files that lie at ``data_dir/FEED_ID/NAME.txt``."""
-    if files.exists(spark, table_path(data_dir, "feed_files")):
+def read_feed_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The delivered files, one per row.
+
+    They come from the ``feed_files`` table if the folder has one. Otherwise they are plain files: those
+    at ``FEED_ID/NAME.txt``, or a single feed with the id 0 whose files lie in the folder itself.
+    """
+    if has_table(spark, data_dir, "feed_files"):
         return read_table(spark, data_dir, "feed_files")
-    found = spark.read.format("binaryFile").load(files.child(files.literal_glob(str(data_dir)), "[0-9]*", "*.txt"))
-    return found.select(
-        F.expr("bigint(split_part(path, '/', -2)) AS feed_id"),
-        F.expr("split_part(path, '/', -1) AS file_name"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS delivered_at"),
-        F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "").alias("content"),
+    folder = folder_of(spark, data_dir, "feed_files")
+    is_one_feed = any(files.exists(spark, files.child(folder, name)) for name in FEED_FILES)
+    pattern = files.child(files.escape_glob(folder), "*.txt" if is_one_feed else "[0-9]*/*.txt")
+    path = F.split("path", "/")
+    return (
+        spark.read.format("binaryFile")
+        .load(pattern)
+        .select(
+            (F.lit(0) if is_one_feed else F.element_at(path, -2)).cast("bigint").alias("feed_id"),
+            F.element_at(path, -1).alias("file_name"),
+            from_epoch_millis(F.unix_millis("modificationTime")).alias("delivered_at"),
+            F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "").alias("content"),
+        )
     )
 
 
-def per_file(expressions: Mapping[str, str]) -> str:
-    """SQL that picks one of the expressions by ``file_name``."""
-    return f"CASE file_name {' '.join(f'WHEN {name!r} THEN {sql}' for name, sql in expressions.items())} END"
-
+def by_file_name(choices: Mapping[str, Column]) -> Column:
+    """The one of the expressions that belongs to the row's ``file_name``."""
+    file_name = F.col("file_name")
+    return first_match((file_name == name, choice) for name, choice in choices.items())
 
-def field_text(file_name: str, column: str) -> str:
-    """The column of ``feed_lines`` that holds a field as written."""
-    return f"text_{list(FEED_FILES[file_name]).index(column)}"
 
-
-def field_value(file_name: str, column: str) -> str:
-    """SQL over ``feed_lines`` for a field in its type, null if it doesn't fit."""
-    text, kind = field_text(file_name, column), FEED_FILES[file_name][column]
-    if kind == "text":
-        return text
-    pattern, conversion = _FIELD_TYPES[kind]
-    return rf"IF({text} RLIKE r'\A{pattern}\z', {conversion.format(text)}, NULL)"
-
-
-def line_fault(file_name: str, checked: Iterable[str], key: str | None = None) -> str:
-    """SQL over ``feed_lines`` for why a line is set aside: ragged, missing_key or mistyped. Null if it is sound."""
-    misfits = [
-        f"({field_text(file_name, column)} IS NOT NULL AND {field_value(file_name, column)} IS NULL)"
-        for column in checked
-        if FEED_FILES[file_name][column] != "text"
-    ]
-    keyless = f"{field_text(file_name, key)} IS NULL" if key else "false"
-    mistyped = " OR ".join(misfits) or "false"
-    return f"CASE WHEN ragged THEN 'ragged' WHEN {keyless} THEN 'missing_key' WHEN {mistyped} THEN 'mistyped' END"
+def known_columns(file_names: Iterable[str]) -> Column:
+    """The names of the known columns of the row's file, which is one of the named ones."""
+    return F.split(by_file_name({name: F.lit(",".join(FEED_FILES[name])) for name in file_names}), ",")
 
 
 def feed_lines(feed_files: DataFrame, *file_names: str) -> DataFrame:
     """One row per non-empty line below the header of the named files, or of all known ones, in a single scan.
 
-    Besides the file's own columns there are ``line_no`` (from 1, as an editor counts), ``line`` and
-    ``ragged``. ``text_N`` is the field in the file's N-th known column, and ``positions[N]`` is where
-    the header has that column (from 0; -1 if it is absent).
+    Besides the file's ``feed_id``, ``file_name`` and ``delivered_at``, a row has:
+
+    - ``line_no`` (from 1, as an editor counts), ``line`` and ``ragged``;
+    - ``text_N``, the field in the file's N-th known column, which ``field_text`` finds by name;
+    - ``positions``, where the header has each known column (from 1; 0 if it is absent).
     """
     file_names = file_names or tuple(FEED_FILES)
-    known = per_file({name: f"array({', '.join(map(repr, FEED_FILES[name]))})" for name in file_names})
-    slots = range(max(len(FEED_FILES[name]) for name in file_names))
-    texts = ", ".join(f"IF(field_{slot} IN ('', 'NULL'), NULL, field_{slot}) AS text_{slot}" for slot in slots)
     origin = ["feed_id", "file_name", "delivered_at"]
+    # Every step down to the explosion runs once per file.
+    headed = (
+        feed_files.where(F.col("file_name").isin(*file_names))
+        .select(*origin, F.split("content", r"\r?\n").alias("lines"))
+        .withColumn("header", F.get(F.array_remove("lines", ""), 0))
+        .withColumns({"header_no": F.array_position("lines", F.col("header")), "names": F.split("header", ",")})
+        .withColumn("positions", F.transform(known_columns(file_names), lambda name: F.array_position("names", name)))
+    )
+    indexes = range(max(len(FEED_FILES[name]) for name in file_names))
+    fields = {f"text_{index}": F.get("fields", F.get("positions", index).cast("int") - 1) for index in indexes}
+    texts = {name: F.when(~F.col(name).isin("", "NULL"), F.col(name)) for name in fields}
+    is_ragged = F.size("fields") != F.size("names")
     return (
-        feed_files.where(f"file_name IN ({', '.join(map(repr, file_names))})")
-        .selectExpr(*origin, r"replace(content, '\r\n', '\n') AS text")
-        .selectExpr("*", r"trim(LEADING '\n' FROM text) AS body")
-        .selectExpr("*", r"split(substring_index(body, '\n', 1), ',') AS header")
-        .selectExpr(
-            *origin,
-            "text",
-            "octet_length(text) - octet_length(body) AS header_index",
-            "size(header) AS width",
-            f"transform({known}, name -> int(array_position(header, name)) - 1) AS positions",
-        )
-        .selectExpr("*", r"posexplode(split(text, '\n')) AS (line_index, line)")
-        .where("line_index > header_index AND line != ''")
-        .selectExpr("*", "split(line, ',') AS fields")
-        .selectExpr("*", *[f"get(fields, get(positions, {slot})) AS field_{slot}" for slot in slots])
-        # Filters can't be pushed through a generator, so a line is split once and not once per predicate.
-        .selectExpr(
-            *origin,
-            "line_index + 1 AS line_no",
-            "line",
-            "positions",
-            f"inline(array(struct(size(fields) != width AS ragged, {texts})))",
-        )
+        headed.select("*", F.posexplode("lines").alias("line_index", "line"))
+        .where("line_index >= header_no AND line != ''")
+        .withColumns({"line_no": F.col("line_index") + 1, "fields": F.split("line", ",")})
+        .withColumns(fields)
+        .select(*origin, "line_no", "line", "positions", computed_once(ragged=is_ragged, **texts))
     )
 
 
-def feed_records(
-    feed_files: DataFrame, file_name: str, as_text: Iterable[str], typed: Iterable[str] = ()
-) -> DataFrame:
+def field_text(file_name: str, column: str) -> Column:
+    """A field of ``feed_lines`` as written."""
+    return F.col(f"text_{list(FEED_FILES[file_name]).index(column)}")
+
+
+def field_value(file_name: str, column: str) -> Column:
+    """A field of ``feed_lines`` in its type, null if it doesn't fit."""
+    return FEED_FILES[file_name][column].parse(field_text(file_name, column))
+
+
+def line_fault(file_name: str, checked: Collection[str], key: str | None = None) -> Column:
+    """Why a row of ``feed_lines`` is set aside: ragged, missing_key, or mistyped in a checked column. Else null."""
+    faults = {"ragged": F.col("ragged")}
+    if key:
+        faults["missing_key"] = field_text(file_name, key).isNull()
+    typed = {column: kind for column, kind in FEED_FILES[file_name].items() if column in checked and kind is not TEXT}
+    faults["mistyped"] = any_of(kind.rejects(field_text(file_name, column)) for column, kind in typed.items())
+    return first_label(faults)
+
+
+def feed_records(feed_files: DataFrame, file_name: str, as_text: Iterable[str], typed: Iterable[str] = ()) -> DataFrame:
     """A file's records in every feed: ``feed_id``, ``line_no``, some columns as written and some in their types."""
     return (
         feed_lines(feed_files, file_name)
         .where("NOT ragged")
-        .selectExpr(
+        .select(
             "feed_id",
             "line_no",
-            *[f"{field_text(file_name, column)} AS {column}" for column in as_text],
-            *[f"{field_value(file_name, column)} AS {column}" for column in typed],
+            *[field_text(file_name, column).alias(column) for column in as_text],
+            *[field_value(file_name, column).alias(column) for column in typed],
         )
     )

@@ -1,13 +1,13 @@
-"""The few file operations that DataFrames lack, on whichever file system a path names."""
-
-from __future__ import annotations
+"""The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
 import re
+import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -17,9 +17,9 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def literal_glob(path: str) -> str:
+def escape_glob(path: str) -> str:
     """A glob pattern that matches this path only."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,33 +34,44 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder has committed."""
-    return exists(spark, child(folder, "_SUCCESS"))
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    system, pattern = _locate(spark, child(literal_glob(folder), "*"))
+    system, pattern = _locate(spark, child(escape_glob(folder), "*"))
     return sorted(status.getPath().getName() for status in system.globStatus(pattern) or ())
 
 
-def complete_parts(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders to which a Spark write has committed."""
-    system, pattern = _locate(spark, child(literal_glob(folder), "*", "_SUCCESS"))
+def subfolders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The sorted names of the subfolders that hold a file or folder of this name."""
+    system, pattern = _locate(spark, child(escape_glob(folder), "*", name))
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder has finished."""
+    return exists(spark, child(folder, "_SUCCESS"))
+
+
+def committed_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the subfolders to which a Spark write has finished."""
+    return subfolders_holding(spark, folder, "_SUCCESS")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one is there."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a unique name, which is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

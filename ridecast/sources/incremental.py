@@ -1,22 +1,20 @@
-"""Parquet tables that jobs add to over many runs or batches.
+"""Parquet tables that jobs add to over many runs or micro-batches.
 
-Every write goes to a subfolder of its own, named after the request or batch behind it. Doing the
-same work again after a stop therefore neither loses nor doubles rows, and no write touches rows that
-an earlier one committed. Each table expects one writer at a time.
+Every write goes to a subfolder of its own, named after the request or batch behind it. Repeating the
+work after a failure therefore neither loses nor doubles rows, and no write touches rows that another
+one committed. Each table expects one writer at a time.
 """
 
-from __future__ import annotations
-
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridecast.functions.times import minutes, period_number
 from ridecast.sources import files
-from ridecast.sources.tables import CHANGES, ENTRY, SNAPSHOT, read_parquet, table_path
+from ridecast.sources.schemas import SCHEMAS
+from ridecast.sources.tables import CHANGES, ENTRY, SNAPSHOT, DataDir, has_table, read_parquet, read_table, table_path
 
 
 class _Table:
@@ -25,29 +23,26 @@ class _Table:
         self.path = table_path(folder, name)
         self.schema = StructType.fromDDL(schema)
 
-    def _parts(self, prefix: str) -> list[str]:
-        parts = files.complete_parts(self.spark, self.path)
-        return [part.removeprefix(prefix) for part in parts if part.startswith(prefix)]
-
-    def _read(self, parts: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, [files.child(self.path, part) for part in parts], self.schema)
+    def _read(self, parts: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        return read_parquet(self.spark, [files.child(self.path, part) for part in parts], schema or self.schema)
 
     def _write_once(self, part: str, rows: DataFrame) -> None:
         folder = files.child(self.path, part)
-        if not files.is_complete(self.spark, folder):
+        if not files.is_committed(self.spark, folder):
             rows.write.mode("overwrite").parquet(folder)
 
 
-class Journal(_Table):
-    """An append-only table of named entries. Readers see all rows of an entry or none."""
+class AppendOnlyTable(_Table):
+    """A table of named entries. Readers see all rows of an entry or none."""
 
     def entries(self) -> list[str]:
         """The names of the committed entries."""
-        return self._parts(ENTRY)
+        parts = files.committed_subfolders(self.spark, self.path)
+        return [part.removeprefix(ENTRY) for part in parts if part.startswith(ENTRY)]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given entries, or of all."""
-        return self._read([ENTRY + name for name in (self.entries() if entries is None else entries)])
+        return self._read(ENTRY + name for name in (self.entries() if entries is None else entries))
 
     def append(self, name: str | int, rows: DataFrame) -> DataFrame:
         """Add an entry unless one of this name exists, and return the entry as stored.
@@ -57,7 +52,7 @@ class Journal(_Table):
         if not re.fullmatch(r"[\w.-]+", str(name), re.ASCII):
             raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
         self._write_once(f"{ENTRY}{name}", rows)
-        return read_parquet(self.spark, [files.child(self.path, f"{ENTRY}{name}")], rows.schema)
+        return self._read([f"{ENTRY}{name}"], rows.schema)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the rows, which are unique by ``keys``, that the table doesn't hold yet."""
@@ -66,128 +61,92 @@ class Journal(_Table):
         self.append(f"{len(entries):010d}", unseen.to(self.schema))
 
 
-class KeyedTable(_Table):
-    """A table with one row per key, stored as its last snapshot and the changes since.
+def appendable_copy(spark: SparkSession, folder: str, name: str, data_dir: DataDir | None) -> AppendOnlyTable:
+    """An output folder's own version of an input table, which begins as a copy of that table if there is one."""
+    table = AppendOnlyTable(spark, folder, name, SCHEMAS[name])
+    if data_dir and not table.entries() and has_table(spark, data_dir, name):
+        table.append("copied", read_table(spark, data_dir, name))
+    return table
 
-    An upsert writes only the rows that changed. ``merge`` reduces rows that share a key to one; it
-    must not care in which order or grouping it meets them. Once ``MAX_CHANGES`` writes have piled up
-    they are folded into a new snapshot, after which older subfolders are unused and may be expired.
-    """
-
-    MAX_CHANGES = 24
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        super().__init__(spark, folder, name, schema)
-        self._merge = merge
+class SnapshotTable(_Table):
+    """A table that is rewritten as a whole, each time as a new numbered snapshot.
 
-    def _live_parts(self, before_batch: int | None = None) -> list[str]:
-        """The last snapshot and the later changes. Batch N makes state N + 1, which leaves 0 for a first copy."""
-        live: list[str] = []
-        for part in sorted(files.complete_parts(self.spark, self.path), key=lambda part: (_state(part), part)):
-            if before_batch is None or _state(part) <= before_batch:
-                live = [part] if part.startswith(SNAPSHOT) else [*live, part]
-        return live
+    The next snapshot can thus be computed from the current one, which stays in force until the write
+    has finished. Older snapshots are unused and may be expired.
+    """
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._live_parts())
+        return bool(self._current_parts())
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or those that a batch found when it first ran."""
-        parts = self._live_parts(before_batch)
-        return self._merge(self._read(parts)).to(self.schema) if len(parts) > 1 else self._read(parts)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._current_parts())
 
-    def over(self, stored: DataFrame, key: str) -> DataFrame:
+    def on_top_of(self, stored: DataFrame, key: str) -> DataFrame:
         """The table as a working copy of ``stored``: its own rows, and the stored ones whose key it lacks."""
         own = self.read()
         missing = stored.join(own, key, "left_anti") if self.exists() else stored
         return own.unionByName(missing, allowMissingColumns=True)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Record a batch's changed rows, which are unique by key."""
-        self._write_once(f"{CHANGES}{batch_id + 1:010d}", rows.to(self.schema))
-        if len(self._live_parts()) > self.MAX_CHANGES:
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the current rows as a snapshot, unless nothing changed since the last."""
-        parts = self._live_parts()
-        if parts and parts[-1].startswith(CHANGES):
-            self._write_once(f"{SNAPSHOT}{_state(parts[-1]):010d}", self.read())
-
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows, which may derive from the table itself, its next snapshot, and return them as stored.
+        """Make the rows the next snapshot, and return them as stored.
 
         Columns beyond the table's schema are kept with the snapshot, but ``read`` leaves them out.
         """
-        parts = self._live_parts()
-        part = f"{SNAPSHOT}{_state(parts[-1]) + 1 if parts else 0:010d}"
+        parts = self._current_parts()
+        part = _part_name(SNAPSHOT, _part_number(parts[-1]) + 1 if parts else 0)
         self._write_once(part, rows)
-        return read_parquet(self.spark, [files.child(self.path, part)], rows.schema)
+        return self._read([part], rows.schema)
 
+    def _current_parts(self, up_to: int | None = None) -> list[str]:
+        """The last snapshot and the parts after it, among those numbered ``up_to`` or less."""
+        current: list[str] = []
+        parts = files.committed_subfolders(self.spark, self.path)
+        for part in sorted(parts, key=lambda name: (_part_number(name), name.startswith(SNAPSHOT))):
+            if up_to is None or _part_number(part) <= up_to:
+                current = [part] if part.startswith(SNAPSHOT) else [*current, part]
+        return current
 
-def _state(part: str) -> int:
-    return int(part.rpartition("-")[2])
 
+class UpsertTable(SnapshotTable):
+    """A table with one row per key, to which each micro-batch writes only the rows that it changes.
 
-class History(_Table):
-    """A stream's earlier rows, partitioned by period of event time and then by batch.
-
-    A batch looks only into the periods that its own rows fall in. That keeps its cost independent of
-    the stream's age, and still finds the neighbours of a row that is years late.
+    Readers merge the changes into the last snapshot. ``merge`` reduces rows that share a key to one, and
+    must not depend on the order or grouping in which it meets them. Batch N writes part N + 1, which
+    leaves part 0 for an initial snapshot.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, time: str, hours: int) -> None:
+    MAX_CHANGES = 24
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
         super().__init__(spark, folder, name, schema)
-        self._time = time
-        self._hours = hours
-        self._period = f"period_{hours}h"
-
-    def _stored_periods(self) -> set[str]:
-        periods = {name for name in files.names_in(self.spark, self.path) if name.startswith("period_")}
-        if any(not name.startswith(f"{self._period}=") for name in periods):
-            raise ValueError(f"{self.path} was written with another history_hours than {self._hours}")
-        return periods
-
-    def _read_periods(self, periods: set[str], before_batch: int | None = None) -> DataFrame:
-        if not periods:
-            return self._read([])
-        paths = [files.child(self.path, period) for period in sorted(periods)]
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).to(self.schema)
+        self._merge = merge
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._read_periods(self._stored_periods())
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The current rows, or those that a batch found when it first ran."""
+        parts = self._current_parts(before_batch)
+        return self._merge(self._read(parts)).to(self.schema) if len(parts) > 1 else self._read(parts)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Record a batch's changed rows, which are unique by key. After ``MAX_CHANGES`` writes, compact the table."""
+        self._write_once(_part_name(CHANGES, batch_id + 1), rows.to(self.schema))
+        if len(self._current_parts()) > self.MAX_CHANGES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, unless nothing has changed since the last one."""
+        parts = self._current_parts()
+        if parts and parts[-1].startswith(CHANGES):
+            self._write_once(_part_name(SNAPSHOT, _part_number(parts[-1])), self.read())
 
-    def near(self, moments: DataFrame, before_batch: int, back: int = 0, ahead: int = 0) -> DataFrame:
-        """Earlier batches' rows in the periods from ``back`` minutes before to ``ahead`` minutes after any moment.
 
-        ``moments`` has one timestamp column. Only the numbers of its periods are collected.
-        """
-        periods = self._stored_periods()
-        if periods:
-            moment = F.col(moments.columns[0])
-            first, last = (period_number(moment + minutes(shift), self._hours) for shift in (-back, ahead))
-            touched = moments.select(F.explode(F.sequence(first, last))).distinct().collect()
-            periods &= {f"{self._period}={row[0]}" for row in touched}
-        return self._read_periods(periods, before_batch)
-
-    def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """Each of a batch's rows once, unless an earlier batch had it. A repeat shares its original's period."""
-        return rows.distinct().join(self.near(rows.select(self._time), batch_id), key, "left_anti")
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch's rows, in place of whatever an interrupted attempt at the same batch left."""
-        placed = rows.to(self.schema).withColumns(
-            {self._period: period_number(F.col(self._time), self._hours), "batch_id": F.lit(batch_id)}
-        )
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._period, "batch_id").parquet(self.path)
+def _part_name(kind: str, number: int) -> str:
+    return f"{kind}{number:010d}"
+
+
+def _part_number(name: str) -> int:
+    return int(name.rpartition("-")[2])

@@ -1,6 +1,10 @@
 """The declared schemas of the input tables. Timestamps carry no zone and mean UTC."""
 
-LAYERS_TYPE = "array<struct<weights:array<array<double>>,bias:array<double>>>"
+# A saved network: its optional scaler and its dense layers.
+NETWORK_SCHEMA = (
+    "scaler_mean array<double>, scaler_std array<double>, "
+    "layers array<struct<weights:array<array<double>>,bias:array<double>>>"
+)
 
 SCHEMAS = {
     "feed_files": "feed_id bigint, file_name string, delivered_at timestamp_ntz, content string",
@@ -35,7 +39,5 @@ SCHEMAS = {
     "registry_events": (
         "event_id bigint, model_name string, version bigint, stage string, changed_at timestamp_ntz, run_id string"
     ),
-    "model_weights": (
-        f"model_name string, version bigint, scaler_mean array<double>, scaler_std array<double>, layers {LAYERS_TYPE}"
-    ),
+    "model_weights": f"model_name string, version bigint, {NETWORK_SCHEMA}",
 }

@@ -1,15 +1,15 @@
 """Intermediate tables and default output folders, in the shared folder that ``spark.checkpoint.dir`` names.
 
-Intermediate results are written there as Parquet. They outlive any executor, later readers can prune
-their columns, and their size is measured instead of estimated.
+Intermediate results are written as Parquet. They outlive any executor, later readers can prune their
+columns, and their size is measured instead of estimated.
 """
 
-from __future__ import annotations
-
 import logging
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +17,15 @@ from ridecast.sources import files
 
 log = logging.getLogger(__name__)
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ridecast-"))
     return context.getCheckpointDir()
@@ -39,9 +41,23 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute the rows once and read them back. The copy lasts until the application ends."""
+    """Compute the rows once and read them back.
+
+    The copy lasts until the enclosing ``scratch_scope`` ends, or without one until the application does.
+    """
     spark = rows.sparkSession
-    folder = files.child(shared_folder(spark), f"ridecast-scratch-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "ridecast-scratch")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    # Without dictionaries the write is faster, and the size on disk is closer to the size in memory.
+    writer = rows.write.mode("append").option("parquet.enable.dictionary", False)
+    writer.partitionBy(*partition_by).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized within the block when it ends, so that a stream's don't pile up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -1,8 +1,7 @@
 """Plain Parquet tables. Table ``NAME`` of a data or output folder is the file or folder ``NAME.parquet``."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
+from os import PathLike
 from typing import Any
 
 import pyarrow as pa
@@ -14,41 +13,59 @@ from pyspark.sql.types import StructType
 from ridecast.sources import files
 from ridecast.sources.schemas import SCHEMAS
 
-# How the subfolders of a journal and of a keyed table begin.
+# Where a job's input tables lie: a folder, or several, of which the first that has a table supplies it.
+DataDir = str | Sequence[str]
+
+# How the subfolders of the tables in ``incremental`` begin.
 ENTRY, SNAPSHOT, CHANGES = "entry=", "snapshot-", "changes-"
 
+# The folder above a run's Parquet file or files, named RUN or run_id=RUN.
+_RUN_FOLDER = r"/(?:run_id=)?([^/]+)(?<!\.parquet)(?:/[^/]+\.parquet)+$"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of this name."""
     return files.child(folder, f"{name}.parquet")
 
 
+def folder_of(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    """The data folder that supplies a table. If none has it, this is the last one."""
+    *preferred, last = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
+    return str(next((folder for folder in preferred if files.exists(spark, table_path(folder, name))), last))
+
+
+def has_table(spark: SparkSession, data_dir: DataDir, name: str) -> bool:
+    """Whether there is an input table of this name."""
+    return files.exists(spark, table_path(folder_of(spark, data_dir, name), name))
+
+
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows at any number of paths, none included, under a declared schema."""
-    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """An input table under its declared schema. It may be one that another job keeps in its output folder."""
-    return read_parquet(spark, _current_paths(spark, table_path(data_dir, name)), SCHEMAS[name])
+    return read_parquet(spark, _current_paths(spark, data_dir, name), SCHEMAS[name])
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _current_paths(spark: SparkSession, path: str) -> list[str]:
-    """A journal counts by its complete entries, a keyed table by its last snapshot, anything else whole."""
-    parts = files.complete_parts(spark, path)
+def _current_paths(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
+    """The committed entries of an append-only table, the last snapshot of a versioned one, or else the whole table."""
+    path = table_path(folder_of(spark, data_dir, name), name)
+    parts = files.committed_subfolders(spark, path)
     entries = [part for part in parts if part.startswith(ENTRY)]
     snapshots = [part for part in parts if part.startswith(SNAPSHOT)]
     return [files.child(path, part) for part in entries or snapshots[-1:]] or [path]
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+def check_schema(spark: SparkSession, data_dir: DataDir, name: str) -> None:
     """Fail if the stored table lacks a declared column, which would read as nulls, or has it in another type."""
-    stored = dict(spark.read.parquet(*_current_paths(spark, table_path(data_dir, name))).dtypes)
+    stored = dict(spark.read.parquet(*_current_paths(spark, data_dir, name)).dtypes)
     faults = [
         f"{field.name} is {stored.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
         for field in StructType.fromDDL(SCHEMAS[name])
@@ -58,23 +75,25 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
         raise ValueError(f"{name} doesn't match its schema: {'; '.join(faults)}")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    path = table_path(data_dir, name)
+    folder = folder_of(spark, data_dir, name)
+    path = table_path(folder, name)
     if files.is_file(spark, path):
-        # The file source takes folders and patterns, so a single file is named by a pattern.
-        path = files.child(files.literal_glob(str(data_dir)), f"{{{name}.parquet}}")
+        # The file source takes only folders and patterns, so a single file is named by a pattern.
+        path = files.child(files.escape_glob(folder), f"{{{name}.parquet}}")
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def read_run_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions kept as one Parquet folder per run, named ``RUN`` or ``run_id=RUN``, in a single scan.
+    """Predictions that are kept as one Parquet folder per run, in a single scan.
 
-    Rows that carry no run id take it from their folder's name.
+    Rows that carry no run id take it from their folder's name, which is ``RUN`` or ``run_id=RUN``.
     """
     rows = spark.read.schema(SCHEMAS["run_predictions"]).option("recursiveFileLookup", True).parquet(str(folder))
-    folder_name = F.regexp_extract("_metadata.file_path", r"/(?:run_id=)?([^/]+)(?<!\.parquet)(?:/[^/]+\.parquet)+$", 1)
+    folder_name = F.regexp_extract("_metadata.file_path", _RUN_FOLDER, 1)
+    # The path is a URI, in which a plus sign stands for itself and not for a space.
     decoded = F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B")))
     return rows.withColumn("run_id", F.coalesce("run_id", decoded))
 
@@ -92,7 +111,7 @@ def write_report(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.mode("overwrite").option("ignoreNullFields", False).json(files.child(folder, f"{name}.json"))
 
 
-def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
-    """A few rows that a job holds in memory, such as fitted parameters, as a DataFrame."""
+def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
+    """A few rows that a job holds in memory, such as fitted parameters, as a DataFrame. Other keys are ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct).coalesce(1)

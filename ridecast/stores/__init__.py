@@ -1 +1 @@
-"""What jobs keep in an output folder across runs: loaded feeds, the model registry and tracked runs."""
+"""What jobs keep in an output folder across runs: loaded feeds, the registry, tracked runs and new-data markers."""

@@ -1,123 +1,82 @@
 """Loaded schedule feeds: one typed table per known file, the lines set aside, and a report.
 
 Each load appends a numbered entry to every table and commits by writing its report. A feed's current
-rows are those of its last reported load, so a changed feed replaces its rows in all tables at once,
-a load that stopped halfway shows nowhere, and an unchanged feed isn't loaded twice.
+rows are those of its last reported load. So a changed feed replaces its rows in all tables at once, a
+load that stopped halfway shows nowhere, and an unchanged feed isn't loaded twice.
 """
 
-from __future__ import annotations
-
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.operators.groups import last_per_key
-from ridecast.operators.joins import lookup
-from ridecast.session import side_by_side
+from ridecast.operators.feed_load import REPORT_SCHEMA, checked_lines, feed_contents, load_report, typed_records
+from ridecast.session import run_concurrently
+from ridecast.skew.groups import last_per_key
+from ridecast.skew.joins import join_lookup
 from ridecast.sources import files
-from ridecast.sources.feeds import FEED_FILES, QUARANTINE_SCHEMA, feed_lines, field_value, line_fault, per_file
-from ridecast.sources.incremental import Journal
+from ridecast.sources.feeds import FEED_FILES, QUARANTINE_SCHEMA
+from ridecast.sources.incremental import AppendOnlyTable
 from ridecast.sources.scratch import materialize
 
-# The files without which no model can be trained on a feed.
-NEEDED_FOR_TRAINING = ("routes.txt", "stop_times.txt", "stops.txt", "trips.txt")
-
-_SPARK_TYPES = {"text": "string", "number": "double", "price": "decimal(10,2)", "flag": "boolean", "time": "int"}
-_REPORT_SCHEMA = (
-    "feed_id bigint, file_name string, delivered boolean, n_lines bigint, n_ragged bigint, n_mistyped bigint, "
-    "n_loaded bigint, trainable boolean, fingerprint bigint"
-)
-
 
 class FeedStore:
-    """The loaded feeds below an output folder."""
+    """The loaded feeds under ``feeds`` in an output folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        def journal(name: str, schema: str) -> Journal:
-            return Journal(spark, files.child(output_dir, "feeds"), name, f"{schema}, load_no int")
+        def table(name: str, schema: str) -> AppendOnlyTable:
+            return AppendOnlyTable(spark, files.child(output_dir, "feeds"), name, f"{schema}, load_no int")
 
         self._spark = spark
-        self._report = journal("report", _REPORT_SCHEMA)
-        self._quarantine = journal("quarantine", QUARANTINE_SCHEMA)
-        self._tables = {name: journal(name.removesuffix(".txt"), _typed_schema(name)) for name in FEED_FILES}
+        self._report = table("report", REPORT_SCHEMA)
+        self._quarantine = table("quarantine", QUARANTINE_SCHEMA)
+        self._tables = {name: table(name.removesuffix(".txt"), _typed_schema(name)) for name in FEED_FILES}
 
     def table(self, file_name: str) -> DataFrame:
         """The current typed records of a known file, in all feeds."""
-        return self._current(self._tables[file_name])
+        return self._current_rows(self._tables[file_name])
 
     def quarantine(self) -> DataFrame:
         """The ragged and mistyped lines of the current feeds."""
-        return self._current(self._quarantine)
+        return self._current_rows(self._quarantine)
 
     def load(self, feed_files: DataFrame) -> DataFrame:
         """Load the feeds that are new or changed, and return the report on all the given ones."""
-        known = F.col("file_name").isin(*FEED_FILES)
-        feeds = feed_files.groupBy("feed_id").agg(
-            F.collect_set(F.when(known, F.col("file_name"))).alias("file_names"),
-            F.expr("bit_xor(xxhash64(file_name, content)) AS fingerprint"),
-        )
-        if not self._report.entries():
-            return self._write_load(feed_files, feeds).drop("fingerprint", "load_no")
-        changed = materialize(feeds.join(self._latest_reports(), ["feed_id", "fingerprint"], "left_anti"))
-        if not changed.isEmpty():
-            self._write_load(lookup(feed_files, changed.select("feed_id"), ["feed_id"], "left_semi"), changed)
-        return self._latest_reports().join(feed_files, "feed_id", "left_semi").drop("fingerprint", "load_no")
+        feeds = feed_contents(feed_files)
+        if self._report.entries():
+            changed = materialize(feeds.join(self._latest_reports(), ["feed_id", "fingerprint"], "left_anti"))
+            if not changed.isEmpty():
+                self._write_load(join_lookup(feed_files, changed.select("feed_id"), ["feed_id"], "left_semi"), changed)
+            report = self._latest_reports().join(feed_files, "feed_id", "left_semi")
+        else:
+            report = self._write_load(feed_files, feeds)
+        return report.drop("fingerprint", "load_no")
 
     def _latest_reports(self) -> DataFrame:
         return last_per_key(self._report.read(), ["feed_id", "file_name"], ["load_no"])
 
-    def _current(self, journal: Journal) -> DataFrame:
-        loads = self._report.read().groupBy("feed_id").agg(F.max("load_no").alias("load_no"))
-        return lookup(journal.read(), loads, ["feed_id", "load_no"], "left_semi").drop("load_no")
+    def _current_rows(self, table: AppendOnlyTable) -> DataFrame:
+        last_loads = self._report.read().groupBy("feed_id").agg(F.max("load_no").alias("load_no"))
+        return join_lookup(table.read(), last_loads, ["feed_id", "load_no"], "left_semi").drop("load_no")
 
     def _write_load(self, feed_files: DataFrame, feeds: DataFrame) -> DataFrame:
         # Numbers taken by loads that never committed aren't used again, as their rows may be stale.
-        taken = [int(entry) for journal in (self._quarantine, *self._tables.values()) for entry in journal.entries()]
+        taken = [int(entry) for table in (self._quarantine, *self._tables.values()) for entry in table.entries()]
         load_no = max(taken, default=0) + 1
 
-        def append(journal: Journal, rows: DataFrame) -> DataFrame:
-            return journal.append(load_no, rows.selectExpr("*", f"{load_no} AS load_no").to(journal.schema))
+        def append(table: AppendOnlyTable, rows: DataFrame) -> DataFrame:
+            return table.append(load_no, rows.withColumn("load_no", F.lit(load_no)).to(table.schema))
 
-        def append_typed(name: str) -> None:
-            values = [f"{field_value(name, column)} AS {column}" for column in FEED_FILES[name]]
-            records = lines.where(f"file_name = {name!r} AND reason IS NULL")
-            append(self._tables[name], records.selectExpr("feed_id", *values))
-
-        # One pass checks all lines and sorts them by file, so that each table reads only its own.
-        fault = per_file({name: line_fault(name, columns) for name, columns in FEED_FILES.items()})
-        checked = (
-            feed_lines(feed_files)
-            .selectExpr("*", f"{fault} AS reason")
-            .selectExpr("* EXCEPT (delivered_at, positions, ragged, line)", "IF(reason IS NULL, NULL, line) AS line")
-        )
-        lines = materialize(checked, "file_name")
-        side_by_side(
+        # One pass checks all lines and files them by name, so that each table reads only its own.
+        lines = materialize(checked_lines(feed_files), "file_name")
+        run_concurrently(
             self._spark,
             partial(append, self._quarantine, lines.where("reason IS NOT NULL")),
-            *[partial(append_typed, name) for name in FEED_FILES],
+            *[partial(append, table, typed_records(lines, name)) for name, table in self._tables.items()],
         )
-        return append(self._report, _load_report(lines, feeds))
+        return append(self._report, load_report(lines, feeds))
 
 
 def _typed_schema(file_name: str) -> str:
-    columns = [f"{column} {_SPARK_TYPES.get(kind, kind)}" for column, kind in FEED_FILES[file_name].items()]
+    columns = [f"{column} {kind.spark_type}" for column, kind in FEED_FILES[file_name].items()]
     return ", ".join(["feed_id bigint", *columns])
-
-
-def _load_report(lines: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One row per feed and known file, delivered or not."""
-    tallies = {
-        "n_lines": "count(*)",
-        "n_ragged": "count_if(reason = 'ragged')",
-        "n_mistyped": "count_if(reason = 'mistyped')",
-        "n_loaded": "count_if(reason IS NULL)",
-    }
-    counts = lines.groupBy("feed_id", "file_name").agg(*[F.expr(f"{sql} AS {name}") for name, sql in tallies.items()])
-    trainable = " AND ".join(f"array_contains(file_names, {name!r})" for name in NEEDED_FOR_TRAINING)
-    return (
-        feeds.selectExpr("*", f"explode(array({', '.join(map(repr, FEED_FILES))})) AS file_name")
-        .join(counts, ["feed_id", "file_name"], "left")
-        .fillna(0, list(tallies))
-        .selectExpr("*", "array_contains(file_names, file_name) AS delivered", f"{trainable} AS trainable")
-    )

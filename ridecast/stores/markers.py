@@ -4,8 +4,6 @@ A marker is any file in ``markers/new`` of an output folder. It is cleared by a
 name in ``markers/cleared``, so that a marker set while a retraining runs is never lost.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import SparkSession
 
 from ridecast.functions.times import utc_now

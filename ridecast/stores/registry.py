@@ -1,18 +1,26 @@
 """The model registry that jobs change: an append-only copy of ``registry_events`` in an output folder."""
 
-from __future__ import annotations
+from datetime import datetime
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import instant, utc_now
+from ridecast.functions.times import timestamp_literal, utc_now
 from ridecast.models.regressor import Regressor
-from ridecast.operators.groups import with_fresh_ids
-from ridecast.operators.registry import current_versions
+from ridecast.operators.registry import (
+    NO_STAGE,
+    PRODUCTION,
+    STAGES,
+    VERSION_KEY,
+    current_versions,
+    highest_version,
+    in_stage,
+)
+from ridecast.skew.groups import with_fresh_ids
 from ridecast.sources import files
-from ridecast.sources.incremental import Journal
-from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.tables import read_table, table_path
+from ridecast.sources.incremental import appendable_copy
+from ridecast.sources.tables import DataDir, local_table
 
 
 def model_folder(output_dir: str, run_id: str) -> str:
@@ -27,56 +35,85 @@ class Registry:
     repeating a request adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, data_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, data_dir: DataDir | None = None) -> None:
         self._spark = spark
         self._folder = output_dir
-        self._journal = Journal(spark, output_dir, "registry_events", SCHEMAS["registry_events"])
-        if data_dir and not self.requests() and files.exists(spark, table_path(data_dir, "registry_events")):
-            self._journal.append("copied", read_table(spark, data_dir, "registry_events"))
+        self._table = appendable_copy(spark, output_dir, "registry_events", data_dir)
 
     def requests(self) -> list[str]:
         """The ids of the requests carried out so far."""
-        return self._journal.entries()
+        return self._table.entries()
 
     def new_request(self, purpose: str) -> str:
         """An id that no request has had."""
         return f"{purpose}-{len(self.requests())}"
 
-    def events(self, requests: list[str] | None = None) -> DataFrame:
-        """The events of some requests, or the whole history."""
-        return self._journal.read(requests)
+    def events(self, excluding: str = "") -> DataFrame:
+        """The whole history, or the history without the requests whose ids match a shell pattern."""
+        return self._table.read([request for request in self.requests() if not fnmatchcase(request, excluding)])
+
+    def events_of(self, request: str) -> DataFrame:
+        """The events that a request added; none if it hasn't been carried out."""
+        return self._table.read([request] if request in self.requests() else [])
 
     def record(self, request: str, changes: DataFrame) -> DataFrame:
         """Append one event per row of ``model_name``, ``version``, ``stage`` and ``run_id``, and return them.
 
-        The events follow all earlier ones, unless the rows bring a ``changed_at`` of their own. Any
-        other columns are returned too, also when the request is a repeat.
+        The events follow all earlier ones, unless the rows bring a ``changed_at`` of their own. Any other
+        columns are returned too, also when the request is a repeat.
         """
-        last_id, last_time = self.events().selectExpr("max(event_id)", "max(changed_at)").first()
+        last_id, last_time = self.events().agg(F.max("event_id"), F.max("changed_at")).first()
         if "changed_at" not in changes.columns:
-            changes = changes.withColumn("changed_at", instant(max(filter(None, [utc_now(), last_time]))))
-        events = with_fresh_ids(changes, "event_id", last_id or 0, ["model_name", "version", "changed_at"])
-        return self._journal.append(request, events)
+            changes = changes.withColumn("changed_at", timestamp_literal(_not_before(last_time)))
+        events = with_fresh_ids(changes, "event_id", last_id or 0, [*VERSION_KEY, "changed_at"])
+        return self._table.append(request, events)
 
     def register(self, model_name: str, run_id: str, request: str | None = None) -> Row:
         """Give the model that a run trained the next version number, and return the event that says so."""
-        name = F.lit(model_name)
-        version = self.events().where(F.col("model_name") == name).selectExpr("coalesce(max(version), 0) + 1 AS version")
-        change = version.withColumns({"model_name": name, "stage": F.lit("None"), "run_id": F.lit(run_id)})
-        return self.record(request or f"register-{run_id}", change).first()
+        return self._record_one(request or f"register-{run_id}", model_name, None, NO_STAGE, run_id).first()
 
     def transition(self, request: str, model_name: str, version: int, stage: str) -> DataFrame:
-        """Move one registered version to a stage. Other versions stay where they are."""
-        chosen = self._versions_of(model_name).where(F.col("version") == version)
-        return self.record(request, chosen.select("model_name", "version", F.lit(stage).alias("stage"), "run_id"))
-
-    def load_model(self, model_name: str, stage: str = "Production", version: int | None = None) -> Regressor:
-        """A model trained into this output folder: the given version, or else the highest in a stage."""
-        wanted = F.col("stage") == stage if version is None else F.col("version") == version
-        found = self._versions_of(model_name).where(wanted).orderBy(F.desc("version")).first()
-        if found is None or found.run_id is None:
-            raise LookupError(f"{model_name} has no trained version {f'in {stage}' if version is None else version}")
+        """Move one registered version to a stage, and return that event. Other versions stay where they are."""
+        if stage not in STAGES:
+            raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
+        return self._record_one(request, model_name, version, stage, self.find(model_name, version=version).run_id)
+
+    def find(self, model_name: str, stage: str | None = None, version: int | None = None) -> Row:
+        """The latest event of a model's given version, or else of its highest one in a stage or overall."""
+        versions = current_versions(self.events().where(F.col("model_name") == model_name))
+        if version is not None:
+            versions, wanted = versions.where(F.col("version") == version), f"version {version}"
+        elif stage is not None:
+            versions, wanted = versions.where(in_stage(stage)), f"version in {stage}"
+        else:
+            wanted = "version"
+        found = versions.orderBy(F.desc("version")).first()
+        if found is None:
+            raise LookupError(f"{model_name} has no {wanted}")
+        return found
+
+    def load_model(self, model_name: str, stage: str | None = PRODUCTION, version: int | None = None) -> Regressor:
+        """The model of the version that ``find`` gives, which must have been trained into this output folder."""
+        found = self.find(model_name, stage, version)
+        if found.run_id is None or not files.exists(self._spark, model_folder(self._folder, found.run_id)):
+            raise LookupError(f"version {found.version} of {model_name} wasn't trained into {self._folder}")
         return Regressor.load(self._spark, model_folder(self._folder, found.run_id))
 
-    def _versions_of(self, model_name: str) -> DataFrame:
-        return current_versions(self.events().where(F.col("model_name") == model_name))
+    def _record_one(self, request: str, model_name: str, version: int | None, stage: str, run_id: str) -> DataFrame:
+        """Append a single event, for the given version or else for the model's next."""
+        highest = highest_version(F.col("model_name") == model_name)
+        last_id, last_time, last_version = self.events().agg(F.max("event_id"), F.max("changed_at"), highest).first()
+        event = {
+            "event_id": (last_id or 0) + 1,
+            "model_name": model_name,
+            "version": (last_version or 0) + 1 if version is None else version,
+            "stage": stage,
+            "changed_at": _not_before(last_time),
+            "run_id": run_id,
+        }
+        return self._table.append(request, local_table(self._spark, [event], self._table.schema))
+
+
+def _not_before(last_time: datetime | None) -> datetime:
+    """Now, unless the clock is behind the registry's last event."""
+    return max(utc_now(), last_time or datetime.min)

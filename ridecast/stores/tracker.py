@@ -3,11 +3,9 @@
 Its folder, ``tracking`` in a job's output folder, is therefore a data folder for the jobs on runs.
 """
 
-from __future__ import annotations
-
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -15,13 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import struct_of
 from ridecast.functions.times import from_epoch_millis
 from ridecast.operators.runs import name_or_default
-from ridecast.session import side_by_side
+from ridecast.session import run_concurrently
 from ridecast.sources import files
-from ridecast.sources.incremental import Journal
+from ridecast.sources.incremental import AppendOnlyTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.tables import small_table
+from ridecast.sources.tables import local_table
 
 _RUN_SCHEMA = (
     "run_id string, experiment_name string, run_name string, status string, start_time bigint, "
@@ -63,13 +62,13 @@ class Run:
 
 
 class Tracker:
-    """The runs logged below an output folder."""
+    """The runs logged under ``tracking`` in an output folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.folder = files.child(output_dir, "tracking")
         self._spark = spark
-        self._runs = Journal(spark, self.folder, "runs", SCHEMAS["runs"])
-        self._logs = Journal(spark, self.folder, "run_logs", SCHEMAS["run_logs"])
+        self._runs = AppendOnlyTable(spark, self.folder, "runs", SCHEMAS["runs"])
+        self._logs = AppendOnlyTable(spark, self.folder, "run_logs", SCHEMAS["run_logs"])
 
     @contextmanager
     def start_run(self, experiment_name: str, run_name: str | None = None) -> Iterator[Run]:
@@ -83,44 +82,44 @@ class Tracker:
 
     def log(self, *runs: Run) -> None:
         """Write runs that have ended."""
-        self._write(small_table(self._spark, [asdict(run) for run in runs], _RUN_SCHEMA))
+        self._write(local_table(self._spark, [asdict(run) for run in runs], _RUN_SCHEMA))
 
-    def log_each(self, rows: DataFrame, run_name: str, tags: Mapping[str, str], *metrics: str) -> None:
+    def log_each(self, rows: DataFrame, run_name: str, tags: Mapping[str, str], metrics: Sequence[str]) -> None:
         """Write one finished run per row, however many there are.
 
-        The rows hold ``experiment_name``, the metrics and optionally ``experiment_id``. ``tags`` maps
-        tag names to the columns that together identify a row.
+        The rows hold ``experiment_name``, the metrics and optionally ``experiment_id``. ``tags`` maps tag
+        names to the columns that together identify a row.
         """
-        points = ", ".join(
-            f"struct({name!r} AS name, double({name}) AS metric_value, bigint(NULL) AS step)" for name in metrics
-        )
-        self._write(
-            rows.selectExpr(
-                "*",
-                f"md5(to_json(struct('{uuid.uuid4().hex}', {', '.join(tags.values())}))) AS run_id",
-                f"{run_name!r} AS run_name",
-                "'FINISHED' AS status",
-                f"{_now_millis()}L AS start_time",
-                "CAST(map() AS map<string,string>) AS params",
-                f"map({', '.join(f'{tag!r}, string({column})' for tag, column in tags.items())}) AS tags",
-                f"array({points}) AS metrics",
-            )
-        )
+        tag_values = F.array(*[F.col(column).cast("string") for column in tags.values()])
+        no_step = F.lit(None).cast("bigint")
+        points = [
+            struct_of(name=F.lit(name), metric_value=F.col(name).cast("double"), step=no_step) for name in metrics
+        ]
+        run = {
+            "run_id": F.md5(F.concat(F.lit(uuid.uuid4().hex), F.to_json(tag_values))),
+            "run_name": F.lit(run_name),
+            "status": F.lit("FINISHED"),
+            "start_time": F.lit(_now_millis()),
+            "params": F.create_map().cast("map<string,string>"),
+            "tags": F.map_from_arrays(F.lit(list(tags)), tag_values),
+            "metrics": F.array(*points),
+        }
+        self._write(rows.withColumns(run))
 
     def _write(self, runs: DataFrame) -> None:
         if "experiment_id" not in runs.columns:
-            runs = runs.selectExpr("*", "shiftrightunsigned(xxhash64(experiment_name), 8) AS experiment_id")
+            runs = runs.withColumn("experiment_id", F.shiftrightunsigned(F.xxhash64("experiment_name"), 8))
         runs = runs.withColumns({"run_name": name_or_default(), "end_time": F.lit(_now_millis())})
         # A run's calls share one time, so their ids rise to keep them in the order of logging.
-        calls = runs.selectExpr("run_id", "end_time", "posexplode(metrics) AS (nth, point)").select(
-            F.expr("shiftrightunsigned(xxhash64(run_id), 2) + nth AS log_id"),
+        calls = runs.select("run_id", "end_time", F.posexplode("metrics").alias("index", "point")).select(
+            (F.shiftrightunsigned(F.xxhash64("run_id"), 2) + F.col("index")).alias("log_id"),
             "run_id",
-            F.expr("'metric' AS kind"),
+            F.lit("metric").alias("kind"),
             "point.*",
             from_epoch_millis(F.col("end_time")).alias("logged_at"),
         )
         entry = uuid.uuid4().hex
-        side_by_side(
+        run_concurrently(
             self._spark,
             lambda: self._runs.append(entry, runs.to(self._runs.schema)),
             lambda: self._logs.append(entry, calls.to(self._logs.schema)),

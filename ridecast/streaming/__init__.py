@@ -2,5 +2,6 @@
 
 Rows can be late by any amount, so no job drops rows behind a watermark. State that is no larger than
 the result lives in Spark's state store. Whatever grows with the input, such as the ids already seen,
-lives in Parquet tables partitioned by event time, of which a batch reads only the periods it touches.
+would never leave that store; it lives in Parquet tables partitioned by event time instead, of which a
+batch reads only the periods it touches.
 """

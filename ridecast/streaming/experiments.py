@@ -1,16 +1,12 @@
 """Keeping A/B statistics current while predictions arrive."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridecast.functions import metrics
-from ridecast.operators.experiments import GROUP, group_errors
+from ridecast.operators.experiments import GROUP_KEY, group_errors, group_statistics
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import read_table, stream_table
-from ridecast.streaming.runner import ResultTable, run_stream
+from ridecast.sources.scratch import materialize
+from ridecast.sources.tables import DataDir, read_table
+from ridecast.streaming.runner import StreamRunner
 
 _STATISTICS_SCHEMA = (
     "experiment_id bigint, ab_group string, n bigint, mae double, rmse double, error_variance double, "
@@ -19,31 +15,20 @@ _STATISTICS_SCHEMA = (
 
 
 def ab_metrics_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each group's count, errors and error variance in ``group_statistics``: all that a t-test needs.
+    """Keep each A/B group's count, errors and error variance current, which is all that a t-test needs.
 
-    The state is one row per group, so it needs no watermark and late predictions always count.
+    The state is one row per group, so it needs no watermark and late predictions always count. The
+    groups that a batch changes are upserted into ``group_statistics``, which is returned.
     """
-    folder = output_folder(spark, output_dir)
-    table = ResultTable(spark, folder, "group_statistics", _STATISTICS_SCHEMA, GROUP)
-    predictions = stream_table(spark, data_dir, "run_predictions", settings.stream.files_per_batch)
-    statistics = (
-        group_errors(predictions, read_table(spark, data_dir, "runs"), "predicted_at")
-        .groupBy(*GROUP)
-        .agg(
-            F.expr("count(*) AS n"),
-            metrics.mae(),
-            metrics.rmse(),
-            F.expr("var_samp(error) AS error_variance"),
-            F.expr("max(predicted_at) AS last_predicted_at"),
-            F.expr(f"count(*) >= {settings.experiment.min_sample_size} AS enough_data"),
-        )
-    )
+    runner = StreamRunner(spark, "ab_metrics", data_dir, output_dir, settings.stream)
+    table = runner.result_table("group_statistics", _STATISTICS_SCHEMA, GROUP_KEY)
+    errors = group_errors(runner.source("run_predictions"), read_table(spark, data_dir, "runs"), "predicted_at")
 
     def handle_batch(changed: DataFrame, batch_id: int) -> None:
-        # The state is committed only by computing the batch, also when its upsert is a repeat.
+        # Spark commits the state only if the batch is computed, also when its upsert is a repeat and skipped.
         table.upsert(batch_id, materialize(changed))
 
-    run_stream(statistics, handle_batch, folder, "ab_metrics", settings.stream, output_mode="update")
+    runner.run(group_statistics(errors, settings.experiment), handle_batch, output_mode="update")
     return table.read()

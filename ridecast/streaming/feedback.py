@@ -1,21 +1,20 @@
 """Streams of reported outcomes."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridecast.functions.numbers import all_finite
+from ridecast.functions.numbers import is_finite
 from ridecast.operators.feedback import merge_outcomes, report_fault, timely_pairs
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import History, Journal, KeyedTable
+from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import stream_table
-from ridecast.streaming.runner import run_stream
+from ridecast.sources.tables import DataDir
+from ridecast.streaming.runner import StreamRunner
 
-OUTCOMES_SCHEMA = "prediction_id string, actual_value double, feedback_id bigint, received_at timestamp_ntz, n_reports bigint"
+_OUTCOMES_SCHEMA = (
+    "prediction_id string, actual_value double, feedback_id bigint, received_at timestamp_ntz, n_reports bigint"
+)
 _PREDICTIONS_SCHEMA = "prediction_id string, run_id string, predicted double, predicted_at timestamp_ntz"
 _PAIRS_SCHEMA = (
     "feedback_id bigint, prediction_id string, run_id string, predicted double, actual_value double, "
@@ -24,71 +23,65 @@ _PAIRS_SCHEMA = (
 
 
 def feedback_ingest_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Take in reports as they arrive, and keep and return each prediction's latest outcome and number of reports.
+    """Take in reports as they arrive, and keep each prediction's latest outcome and number of reports.
 
-    Each valid report is appended once to ``feedback_history``, each other one to ``feedback_quarantine``.
+    Each valid report is appended once to ``feedback_history``, and each without a prediction id or a
+    finite value to ``feedback_quarantine``. A late report is counted but never replaces a newer one.
+    Returns the ``outcomes`` table.
     """
-    folder, hours = output_folder(spark, output_dir), settings.stream.history_hours
-    history = History(spark, folder, "feedback_history", SCHEMAS["feedback"], "received_at", hours)
-    quarantine = History(spark, folder, "feedback_quarantine", f"{SCHEMAS['feedback']}, reason string", "received_at", hours)
-    outcomes = KeyedTable(spark, folder, "outcomes", OUTCOMES_SCHEMA, merge_outcomes)
+    runner = StreamRunner(spark, "feedback_ingest", data_dir, output_dir, settings.stream)
+    history = runner.history("feedback_history", SCHEMAS["feedback"], "received_at")
+    quarantine = runner.history("feedback_quarantine", f"{SCHEMAS['feedback']}, reason string", "received_at")
+    outcomes = UpsertTable(spark, runner.folder, "outcomes", _OUTCOMES_SCHEMA, merge_outcomes)
+
+    def take_in(valid: DataFrame, batch_id: int) -> None:
+        new = history.append_unseen(batch_id, valid, "feedback_id")
+        outcomes.upsert(batch_id, merge_outcomes(new.withColumn("n_reports", F.lit(1))))
 
     def handle_batch(reports: DataFrame, batch_id: int) -> None:
-        valid = reusable(history.unseen(reports.where("reason IS NULL"), "feedback_id", batch_id))
-        invalid = quarantine.unseen(reports.where("reason IS NOT NULL"), "feedback_id", batch_id)
-        side_by_side(
+        run_concurrently(
             spark,
-            lambda: history.append(batch_id, valid),
-            lambda: quarantine.append(batch_id, invalid),
-            lambda: outcomes.upsert(batch_id, merge_outcomes(valid.selectExpr("*", "1 AS n_reports"))),
+            lambda: take_in(reports.where("reason IS NULL"), batch_id),
+            lambda: quarantine.append_unseen(batch_id, reports.where("reason IS NOT NULL"), "feedback_id"),
         )
 
-    stream = stream_table(spark, data_dir, "feedback", settings.stream.files_per_batch)
-    run_stream(stream.withColumn("reason", report_fault()), handle_batch, folder, "feedback_ingest", settings.stream)
+    runner.run(runner.source("feedback").withColumn("reason", report_fault()), handle_batch)
     return outcomes.read()
 
 
 def feedback_join_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     wait_hours: int = 24,
 ) -> DataFrame:
-    """Pair streamed predictions with the reports dated up to ``wait_hours`` after them, in ``feedback_pairs``.
+    """Pair streamed predictions with the reports that are dated up to ``wait_hours`` after them.
 
-    Either side may arrive first and any amount of time before the other. A pair is made by the batch
-    that brings its second half, from the stored periods in which the first half could lie.
+    Either side may arrive first, and any amount of time before the other. A pair is made by the batch
+    that brings its second half, from the stored periods in which the first half could lie. Pairs are
+    appended to ``feedback_pairs``, which is returned.
     """
-    folder, hours, wait = output_folder(spark, output_dir), settings.stream.history_hours, wait_hours * 60
-    made = History(spark, folder, "pairing_predictions", _PREDICTIONS_SCHEMA, "predicted_at", hours)
-    reported = History(spark, folder, "pairing_reports", SCHEMAS["feedback"], "received_at", hours)
-    pairs = Journal(spark, folder, "feedback_pairs", _PAIRS_SCHEMA)
+    runner, wait = StreamRunner(spark, "feedback_join", data_dir, output_dir, settings.stream), wait_hours * 60
+    made = runner.history("pairing_predictions", _PREDICTIONS_SCHEMA, "predicted_at")
+    reported = runner.history("pairing_reports", SCHEMAS["feedback"], "received_at")
+    pairs = AppendOnlyTable(spark, runner.folder, "feedback_pairs", _PAIRS_SCHEMA)
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        rows = reusable(rows)
-        predictions = rows.where("feedback_id IS NULL").to(made.schema)
-        reports = reusable(reported.unseen(rows.where("feedback_id IS NOT NULL").to(reported.schema), "feedback_id", batch_id))
-        earlier_predictions = made.near(reports.select("received_at"), batch_id, back=wait)
-        earlier_reports = reported.near(predictions.select("predicted_at"), batch_id, ahead=wait)
-        by_new_reports = timely_pairs(reports, predictions.union(earlier_predictions), wait)
-        by_new_predictions = timely_pairs(earlier_reports, predictions, wait)
-        side_by_side(
+        predictions, reports = run_concurrently(
             spark,
-            lambda: made.append(batch_id, predictions),
-            lambda: reported.append(batch_id, reports),
-            lambda: pairs.append(batch_id, by_new_reports.union(by_new_predictions)),
+            lambda: made.append(batch_id, rows.where("feedback_id IS NULL")),
+            lambda: reported.append_unseen(batch_id, rows.where("feedback_id IS NOT NULL"), "feedback_id"),
         )
+        earlier_predictions = made.around(batch_id, reports, "received_at", minutes_before=wait)
+        earlier_reports = reported.around(batch_id, predictions, "predicted_at", minutes_after=wait)
+        by_new_reports = timely_pairs(reports, predictions.union(earlier_predictions), wait)
+        by_new_predictions = timely_pairs(earlier_reports, predictions, wait)
+        pairs.append(batch_id, by_new_reports.union(by_new_predictions))
 
-    predicted, feedback = (
-        stream_table(spark, data_dir, name, settings.stream.files_per_batch) for name in ("run_predictions", "feedback")
-    )
-    both = (
-        predicted.where(all_finite("predicted"))
-        .select(*made.schema.names)
-        .unionByName(feedback.where(all_finite("actual_value")).dropna(), allowMissingColumns=True)
-    )
-    run_stream(both, handle_batch, folder, "feedback_join", settings.stream)
+    predicted = runner.source("run_predictions").where(is_finite("predicted")).select(*made.schema.names)
+    feedback = runner.source("feedback").where(is_finite("actual_value") & F.isnotnull("prediction_id"))
+    runner.run(predicted.unionByName(feedback, allowMissingColumns=True), handle_batch)
     return pairs.read()

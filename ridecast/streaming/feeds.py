@@ -1,43 +1,40 @@
 """Keeping the routes current while schedule feeds arrive."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.operators.feed_merge import ROUTE_REVISIONS, skipped_lines
-from ridecast.operators.sizing import reusable
-from ridecast.session import side_by_side
+from ridecast.operators.feed_merge import ROUTES_MERGE, skipped_lines
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
+from ridecast.skew.sizing import materialize_if_large
 from ridecast.sources.feeds import QUARANTINE_SCHEMA
-from ridecast.sources.incremental import Journal, KeyedTable
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import read_table, stream_table
-from ridecast.streaming.runner import run_stream
+from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
+from ridecast.sources.tables import DataDir, read_table
+from ridecast.streaming.runner import StreamRunner
 
 
 def feed_arrival_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the routes of each arriving feed into a copy of the stored routes, and return that table.
+    """Upsert the routes of each arriving feed into a copy of the stored routes.
 
-    The latest delivery of a route wins whenever it arrives; ``feed_id`` names it, and is null for
-    routes that no feed revised. Unusable lines go to ``routes_quarantine``.
+    The latest delivery of a route wins, whenever it arrives. Unusable lines go to ``routes_quarantine``.
+    Returns the ``routes`` table, in which ``feed_id`` is null for the routes that no feed revised.
     """
-    folder = output_folder(spark, output_dir)
-    routes = KeyedTable(spark, folder, "routes", ROUTE_REVISIONS.schema, ROUTE_REVISIONS.newest)
-    quarantine = Journal(spark, folder, "routes_quarantine", QUARANTINE_SCHEMA)
+    runner = StreamRunner(spark, "feed_arrival", data_dir, output_dir, settings.stream)
+    routes = UpsertTable(spark, runner.folder, "routes", ROUTES_MERGE.schema, ROUTES_MERGE.newest)
+    quarantine = AppendOnlyTable(spark, runner.folder, "routes_quarantine", QUARANTINE_SCHEMA)
     if not routes.exists():
-        routes.replace(routes.over(read_table(spark, data_dir, "routes"), "route_id"))
+        routes.replace(routes.on_top_of(read_table(spark, data_dir, "routes"), "route_id"))
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = reusable(ROUTE_REVISIONS.checked_lines(batch))
-        side_by_side(
+    def handle_batch(feed_files: DataFrame, batch_id: int) -> None:
+        lines = materialize_if_large(ROUTES_MERGE.checked_lines(feed_files))
+        run_concurrently(
             spark,
-            lambda: routes.upsert(batch_id, ROUTE_REVISIONS.newest(lines.where("reason IS NULL"))),
+            lambda: routes.upsert(batch_id, ROUTES_MERGE.revisions(lines)),
             lambda: quarantine.append(batch_id, skipped_lines(lines)),
         )
 
-    feed_files = stream_table(spark, data_dir, "feed_files", settings.stream.files_per_batch)
-    run_stream(feed_files, handle_batch, folder, "feed_arrival", settings.stream)
-    routes.fold()
+    runner.run(runner.source("feed_files"), handle_batch)
+    # Jobs that take this output folder as their data folder read the last snapshot.
+    routes.compact()
     return routes.read().drop("delivered_at", "line_no")

@@ -1,99 +1,90 @@
 """Streams that watch the health of serving."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import minutes, period_number
 from ridecast.operators import health
-from ridecast.operators.alerts import INSTANCE, valid_snapshots, with_transition
-from ridecast.operators.joins import lookup
-from ridecast.operators.sizing import measured, reusable
-from ridecast.session import side_by_side
+from ridecast.operators.alerts import INSTANCE_KEY, changed_transitions, valid_snapshots
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import History, KeyedTable
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import stream_table
-from ridecast.streaming.runner import ResultTable, run_stream
-
-_COUNTED_SCHEMA = "request_id bigint, received_at timestamp_ntz"
-_STALE_SCHEMA = f"{_COUNTED_SCHEMA}, logged_at timestamp_ntz, model_name string, latency_ms double, failed boolean"
-_WINDOWS_SCHEMA = "model_name string, window_start timestamp_ntz, request_count bigint, error_rate double, latency_p95 double"
+from ridecast.sources.incremental import UpsertTable
+from ridecast.sources.tables import DataDir
+from ridecast.streaming.runner import StreamRunner
 
+_REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, model_name string, latency_ms double, failed boolean"
 _SNAPSHOT_SCHEMA = "snapshot_id bigint, model_name string, instance_id bigint, checked_at timestamp_ntz"
-_EDGE_TYPE = "struct<checked_at:timestamp_ntz,snapshot_id:bigint,reason:string>"
-_EDGES_SCHEMA = f"model_name string, instance_id bigint, period bigint, opening {_EDGE_TYPE}, closing {_EDGE_TYPE}"
+_STATE_TYPE = "struct<checked_at:timestamp_ntz,snapshot_id:bigint,reason:string>"
+_EDGES_SCHEMA = f"model_name string, instance_id bigint, period bigint, opening {_STATE_TYPE}, closing {_STATE_TYPE}"
 
 
 def health_windows_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep every model's sliding request count, error rate and estimated p95 latency in ``health_windows``.
+    """Keep every model's sliding request count, error rate and estimated p95 latency current.
 
-    A request that reached the log too long after it was served goes to ``stale_requests`` instead. All
-    others count whenever they arrive: a batch adds its band counts and recomputes the windows it touches.
+    A request that reached the log too long after it was served goes to ``stale_requests``. All others
+    count whenever they arrive: a batch adds its histograms and recomputes the windows that it touches in
+    ``health_windows``, which is returned. The estimate is less than one percent above the exact value.
     """
-    folder, hours, monitor = output_folder(spark, output_dir), settings.stream.history_hours, settings.monitor
-    counted = History(spark, folder, "counted_requests", _COUNTED_SCHEMA, "received_at", hours)
-    stale = History(spark, folder, "stale_requests", _STALE_SCHEMA, "received_at", hours)
-    bands = History(spark, folder, "latency_bands", health.BANDS_SCHEMA, "slice_start", hours)
-    windows = ResultTable(spark, folder, "health_windows", _WINDOWS_SCHEMA, health.WINDOW)
-    is_stale = F.expr("logged_at - received_at") > minutes(monitor.stale_minutes)
+    runner, monitor = StreamRunner(spark, "health_windows", data_dir, output_dir, settings.stream), settings.monitor
+    counted = runner.history("counted_requests", _REQUEST_SCHEMA, "received_at")
+    stale = runner.history("stale_requests", f"{_REQUEST_SCHEMA}, logged_at timestamp_ntz", "received_at")
+    histograms = runner.history("latency_histograms", health.HISTOGRAM_SCHEMA, "slice_start")
+    windows = runner.result_table("health_windows", health.HEALTH_SCHEMA, health.WINDOW_KEY)
+    is_stale = F.col("logged_at") - F.col("received_at") > minutes(monitor.stale_minutes)
+
+    def count(requests: DataFrame, batch_id: int) -> None:
+        new = counted.append_unseen(batch_id, requests, "request_id")
+        added = histograms.append(batch_id, health.latency_histograms(new, monitor))
+        reach = monitor.window_minutes
+        earlier = histograms.around(batch_id, added, minutes_before=reach, minutes_after=reach)
+        windows.upsert(batch_id, health.changed_health(added, earlier, monitor))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        fresh = reusable(counted.unseen(requests.where(~is_stale).drop("logged_at"), "request_id", batch_id))
-        added = reusable(health.latency_bands(fresh, monitor))
-        earlier = bands.near(added.select("slice_start"), batch_id, monitor.window_minutes, monitor.window_minutes)
-        side_by_side(
+        run_concurrently(
             spark,
-            lambda: windows.upsert(batch_id, health.changed_health(added, earlier, monitor)),
-            lambda: counted.append(batch_id, fresh),
-            lambda: bands.append(batch_id, added),
-            lambda: stale.append(batch_id, stale.unseen(requests.where(is_stale), "request_id", batch_id)),
+            lambda: count(requests.where(~is_stale), batch_id),
+            lambda: stale.append_unseen(batch_id, requests.where(is_stale), "request_id"),
         )
 
-    stream = stream_table(spark, data_dir, "api_requests", settings.stream.files_per_batch)
-    run_stream(stream.select(*stale.schema.names), handle_batch, folder, "health_windows", settings.stream)
+    runner.run(runner.source("api_requests").select(*stale.schema.names), handle_batch)
     return windows.read()
 
 
 def alert_notifications_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep in ``alert_notifications`` one row when an instance starts alerting and one when it recovers.
+    """Notify once when a serving instance starts alerting, and once when it recovers.
 
-    A late snapshot takes its place in time, so it can move or withdraw an earlier notification. It can
-    affect only itself and its successor. Its neighbours lie in its own period, or else they are the
-    first or last snapshot of another, and those edges are kept for every instance and period.
+    A late snapshot takes its place in time, so it can move or withdraw a row of ``alert_notifications``,
+    which is returned.
     """
-    folder, hours = output_folder(spark, output_dir), settings.stream.history_hours
-    history = History(spark, folder, "instance_states", f"{_SNAPSHOT_SCHEMA}, reason string", "checked_at", hours)
-    edges = KeyedTable(spark, folder, "instance_state_edges", _EDGES_SCHEMA, _outermost)
+    runner = StreamRunner(spark, "alert_notifications", data_dir, output_dir, settings.stream)
+    history = runner.history("instance_states", f"{_SNAPSHOT_SCHEMA}, reason string", "checked_at")
+    # A snapshot's neighbours lie in its own period, or else they are the first or last of another.
+    edges = UpsertTable(spark, runner.folder, "instance_state_edges", _EDGES_SCHEMA, _outermost_states)
     schema = f"{_SNAPSHOT_SCHEMA}, transition string, reason string"
-    notifications = ResultTable(spark, folder, "alert_notifications", schema, ["snapshot_id"])
+    notifications = runner.result_table("alert_notifications", schema, ["snapshot_id"])
+    state = F.struct("checked_at", "snapshot_id", "reason")
+    period = period_number(F.col("checked_at"), settings.stream.history_hours)
 
     def handle_batch(snapshots: DataFrame, batch_id: int) -> None:
-        fresh = reusable(history.unseen(snapshots, "snapshot_id", batch_id))
-        far = edges.read(batch_id).selectExpr(*INSTANCE, "inline(array(opening, closing))")
-        earlier = history.near(fresh.select("checked_at"), batch_id).unionByName(far)
-        neighbours = lookup(earlier, measured(fresh.select(*INSTANCE).distinct()), INSTANCE, "left_semi").distinct()
-        known = fresh.selectExpr("*", "true AS is_new").unionByName(neighbours.selectExpr("*", "false AS is_new"))
-        changed = with_transition(known).where("IF(is_new, transition IS NOT NULL, previous.is_new)")
-        state = F.struct("checked_at", "snapshot_id", "reason")
-        reach = fresh.withColumns({"period": period_number(F.col("checked_at"), hours), "opening": state, "closing": state})
-        side_by_side(
+        added = history.append_unseen(batch_id, snapshots, "snapshot_id")
+        near = history.around(batch_id, added, same=INSTANCE_KEY)
+        far = edges.read(before_batch=batch_id).select(*INSTANCE_KEY, F.inline(F.array("opening", "closing")))
+        added_edges = added.withColumns({"period": period, "opening": state, "closing": state})
+        run_concurrently(
             spark,
-            lambda: notifications.upsert(batch_id, changed),
-            lambda: history.append(batch_id, fresh),
-            lambda: edges.upsert(batch_id, _outermost(reach)),
+            lambda: notifications.upsert(batch_id, changed_transitions(added, near.unionByName(far).distinct())),
+            lambda: edges.upsert(batch_id, _outermost_states(added_edges)),
         )
 
-    telemetry = stream_table(spark, data_dir, "telemetry", settings.stream.files_per_batch)
-    stream = valid_snapshots(telemetry, settings.monitor).select(*history.schema.names)
-    run_stream(stream, handle_batch, folder, "alert_notifications", settings.stream)
+    valid = valid_snapshots(runner.source("telemetry"), settings.monitor)
+    runner.run(valid.select(*history.schema.names), handle_batch)
     return notifications.read().where("transition IS NOT NULL")
 
 
-def _outermost(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(*INSTANCE, "period").agg(F.expr("min(opening) AS opening"), F.expr("max(closing) AS closing"))
+def _outermost_states(edges: DataFrame) -> DataFrame:
+    first, last = F.min("opening").alias("opening"), F.max("closing").alias("closing")
+    return edges.groupBy(*INSTANCE_KEY, "period").agg(first, last)

@@ -4,5 +4,6 @@ from ridecast.plans.monitoring_sql import STATES
 
 ALERT_NOTIFICATIONS_STREAM = f"""
     WITH {STATES}
-    SELECT snapshot_id, model_name, instance_id, checked_at, if(reason IS NULL, 'cleared', 'raised') AS transition, reason
+    SELECT snapshot_id, model_name, instance_id, checked_at,
+           if(reason IS NULL, 'cleared', 'raised') AS transition, reason
     FROM states WHERE (reason IS NULL) != (reason_before IS NULL)"""

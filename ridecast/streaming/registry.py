@@ -1,18 +1,14 @@
 """Following the model registry while its events arrive."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.operators.joins import lookup
 from ridecast.operators.registry import current_versions, model_states
-from ridecast.operators.sizing import measured
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import KeyedTable
+from ridecast.skew.joins import with_keys_in
+from ridecast.sources.incremental import UpsertTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import stream_table
-from ridecast.streaming.runner import ResultTable, run_stream
+from ridecast.sources.tables import DataDir
+from ridecast.streaming.runner import StreamRunner
 
 _STATES_SCHEMA = (
     "model_name string, production_version bigint, staging_version bigint, latest_version bigint, "
@@ -21,21 +17,20 @@ _STATES_SCHEMA = (
 
 
 def registry_state_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each model's highest Production, Staging and overall version in ``model_states``.
+    """Keep each model's highest Production, Staging and overall version current as registry events arrive.
 
-    ``model_versions`` holds every version's latest event, which an older one can't displace.
+    ``model_versions`` holds every version's latest event, which an older one can't displace. The models
+    that a batch touches are recomputed from it in ``model_states``, which is returned.
     """
-    folder = output_folder(spark, output_dir)
-    versions = KeyedTable(spark, folder, "model_versions", SCHEMAS["registry_events"], current_versions)
-    states = ResultTable(spark, folder, "model_states", _STATES_SCHEMA, ["model_name"])
+    runner = StreamRunner(spark, "registry_state", data_dir, output_dir, settings.stream)
+    versions = UpsertTable(spark, runner.folder, "model_versions", SCHEMAS["registry_events"], current_versions)
+    states = runner.result_table("model_states", _STATES_SCHEMA, ["model_name"])
 
     def handle_batch(events: DataFrame, batch_id: int) -> None:
         versions.upsert(batch_id, current_versions(events))
-        changed = measured(events.select("model_name").distinct())
-        states.upsert(batch_id, model_states(lookup(versions.read(), changed, ["model_name"], "left_semi")))
+        states.upsert(batch_id, model_states(with_keys_in(versions.read(), events, ["model_name"])))
 
-    stream = stream_table(spark, data_dir, "registry_events", settings.stream.files_per_batch)
-    run_stream(stream, handle_batch, folder, "registry_state", settings.stream)
+    runner.run(runner.source("registry_events"), handle_batch)
     return states.read()

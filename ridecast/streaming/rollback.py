@@ -1,141 +1,143 @@
 """Streams that roll a failing model back, in the output folder's copy of the registry."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import minutes
 from ridecast.models.scoring import Scorer
-from ridecast.operators import health
-from ridecast.operators.joins import lookup
-from ridecast.operators.registry import VERSION, impossible_rollbacks, live_versions, rollback_steps, rollback_targets
-from ridecast.operators.rollbacks import first_triggers, model_alerts, rollback_ladder, successive_rollbacks
-from ridecast.operators.sizing import measured, reusable
-from ridecast.operators.timeline import with_live_version
-from ridecast.session import side_by_side
+from ridecast.operators import health, rollbacks
+from ridecast.operators.alerts import model_alerts
+from ridecast.operators.registry import VERSION_KEY, live_versions
+from ridecast.operators.requests import OK
+from ridecast.operators.timeline import history_of_models, with_live_version
+from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, MonitorSettings, Settings
-from ridecast.sources.incremental import History, Journal, KeyedTable
-from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import read_table, stream_table
+from ridecast.skew.joins import join_lookup
+from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
+from ridecast.sources.scratch import materialize
+from ridecast.sources.tables import DataDir, read_table
 from ridecast.stores.registry import Registry
-from ridecast.streaming.runner import run_stream
-from ridecast.streaming.serving import RESPONSES_SCHEMA, answer, checked_requests
-
-_TRIGGER_SCHEMA = "model_name string, snapshot_id bigint, checked_at timestamp_ntz, reason string"
-_DECISIONS_SCHEMA = f"{_TRIGGER_SCHEMA}, from_version bigint, to_version bigint, rolled_back boolean, batch_id bigint"
-NOTIFICATIONS_SCHEMA = f"{_TRIGGER_SCHEMA}, from_version bigint, to_version bigint, message string"
-
+from ridecast.streaming.answers import RESPONSES_SCHEMA, answer, checked_requests
+from ridecast.streaming.runner import StreamRunner
 
-def _roll_back(registry: Registry, folder: str, request: str, rollbacks: DataFrame, *dated_by: str) -> None:
-    """Record both events of each rollback, and then its notification. Repeating the request repeats neither."""
-    if rollbacks.isEmpty():
-        return
-    registry.record(request, rollback_steps(rollbacks, *dated_by))
-    notes = rollbacks.selectExpr(
-        "*",
-        "live.version AS from_version",
-        "previous.version AS to_version",
-        """format_string('%s went back from version %d to %d: %s passed its limit',
-                         model_name, live.version, previous.version, reason) AS message""",
-    )
-    notifications = Journal(rollbacks.sparkSession, folder, "rollback_notifications", NOTIFICATIONS_SCHEMA)
-    notifications.append(request, notes.to(notifications.schema))
+_ALERT_SCHEMA = "model_name string, snapshot_id bigint, checked_at timestamp_ntz, reason string"
+_DECISIONS_SCHEMA = f"{_ALERT_SCHEMA}, from_version bigint, to_version bigint, rolled_back boolean, batch_id bigint"
+_NOTIFICATIONS_SCHEMA = f"{_ALERT_SCHEMA}, from_version bigint, to_version bigint, message string"
+_MESSAGE = "%s went back from version %d to %d: %s passed its limit"
 
 
 def monitor_and_rollback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Watch the telemetry, and roll each model back at most once, at its first alert since its last registry event.
 
-    Returns one row per alerting model. Each rollback is announced in ``rollback_notifications``; a model
-    that can't go back is listed in ``impossible_rollbacks``. With ``monitor.auto_rollback`` off, alerts
-    are still reported but the registry isn't touched.
+    Each rollback is announced in ``rollback_notifications``; a model that can't go back is listed in
+    ``impossible_rollbacks``. With ``monitor.auto_rollback`` off, alerts are still reported but the registry
+    isn't touched. Returns one row per alerting model, with its earliest alert and what was done.
     """
-    folder = output_folder(spark, output_dir)
-    registry = Registry(spark, folder, data_dir)
-    decisions = KeyedTable(spark, folder, "rollback_decisions", _DECISIONS_SCHEMA, _first_decisions)
-    impossible = Journal(spark, folder, "impossible_rollbacks", f"{_TRIGGER_SCHEMA}, obstacle string")
+    runner = StreamRunner(spark, "monitor", data_dir, output_dir, settings.stream)
+    registry = Registry(spark, runner.folder, data_dir)
+    decisions = UpsertTable(spark, runner.folder, "rollback_decisions", _DECISIONS_SCHEMA, _merge_decisions)
+    impossible = AppendOnlyTable(spark, runner.folder, "impossible_rollbacks", f"{_ALERT_SCHEMA}, obstacle string")
+    rolls_back = F.isnotnull("previous") & F.lit(settings.monitor.auto_rollback)
 
     def handle_batch(alerts: DataFrame, batch_id: int) -> None:
-        events = registry.events([request for request in registry.requests() if not request.startswith("monitor-")])
-        triggered = materialize(first_triggers(alerts, reusable(rollback_targets(events)))).selectExpr(
-            "*", f"previous IS NOT NULL AND {settings.monitor.auto_rollback} AS rolled_back", f"{batch_id}L AS batch_id"
-        )
-        undecided = triggered.join(decisions.read(batch_id), "model_name", "left_anti")
-        decided = triggered.selectExpr("*", "live.version AS from_version", "previous.version AS to_version")
-        side_by_side(
+        targets = rollbacks.rollback_targets(registry.events(excluding="monitor-*"))
+        triggered = materialize(rollbacks.first_triggers(alerts, targets))
+        triggered = triggered.withColumns({"rolled_back": rolls_back, "batch_id": F.lit(batch_id)})
+        undecided = triggered.join(decisions.read(before_batch=batch_id), "model_name", "left_anti")
+        stuck = rollbacks.impossible_rollbacks(undecided, "snapshot_id", "checked_at", "reason")
+        run_concurrently(
             spark,
-            lambda: _roll_back(registry, folder, f"monitor-{batch_id}", undecided.where("rolled_back")),
-            lambda: impossible.append(batch_id, impossible_rollbacks(undecided, "snapshot_id", "checked_at", "reason")),
-            lambda: decisions.upsert(batch_id, decided),
+            lambda: _roll_back(registry, runner.folder, f"monitor-{batch_id}", undecided.where("rolled_back")),
+            lambda: impossible.append(batch_id, stuck),
+            lambda: decisions.upsert(batch_id, rollbacks.with_version_numbers(triggered)),
         )
 
-    telemetry = stream_table(spark, data_dir, "telemetry", settings.stream.files_per_batch)
-    run_stream(model_alerts(telemetry, settings.monitor), handle_batch, folder, "monitor", settings.stream)
+    runner.run(model_alerts(runner.source("telemetry"), settings.monitor), handle_batch)
     return decisions.read().drop("batch_id")
 
 
-def _first_decisions(decisions: DataFrame) -> DataFrame:
+def _merge_decisions(decisions: DataFrame) -> DataFrame:
     """What was first decided for a model stands, but the alert on record is its earliest, whenever that arrived."""
     return (
         decisions.groupBy("model_name")
         .agg(
-            F.expr("min(struct(checked_at, snapshot_id, reason)) AS alert"),
-            F.expr("min(struct(batch_id, from_version, to_version, rolled_back)) AS decision"),
+            F.min(F.struct("checked_at", "snapshot_id", "reason")).alias("alert"),
+            F.min(F.struct("batch_id", "from_version", "to_version", "rolled_back")).alias("decision"),
         )
         .select("model_name", "alert.*", "decision.*")
     )
 
 
+def _roll_back(registry: Registry, folder: str, request: str, due: DataFrame, *event_columns: Column) -> None:
+    """Record both events of each rollback, and then its notification. Repeating the request repeats neither."""
+    if due.isEmpty():
+        return
+    registry.record(request, rollbacks.rollback_steps(due, *event_columns))
+    message = F.format_string(_MESSAGE, "model_name", "from_version", "to_version", "reason")
+    notes = rollbacks.with_version_numbers(due).withColumn("message", message)
+    notifications = AppendOnlyTable(due.sparkSession, folder, "rollback_notifications", _NOTIFICATIONS_SCHEMA)
+    notifications.append(request, notes.to(notifications.schema))
+
+
 def serve_with_live_rollback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Answer requests, watch the answers and roll back in one stream. Returns one answer per request.
+    """Answer requests, watch the answers and roll back, all in one stream that never has to stop.
 
     A model is checked at the start of every interval in which it has traffic, on the window before. An
     answer is an error if the service failed on it or had no network for it. An alert, once the live
-    version's probation is over, restores the next lower version that has a saved network. The switch
-    is dated at the check, and every later request is answered by the restored version, within the same
-    batch already. Answers go to ``live_responses`` and are never revised.
+    version's probation is over, restores the next lower version that has a saved network. The switch is
+    dated at the check, and every later request is answered by the restored version, even within the same
+    batch. Rollbacks are announced in ``rollback_notifications``.
+
+    Returns ``live_responses``: one answer per request, which is never revised.
     """
-    folder, hours, monitor = output_folder(spark, output_dir), settings.stream.history_hours, settings.monitor
+    runner, monitor = StreamRunner(spark, "live_serving", data_dir, output_dir, settings.stream), settings.monitor
+    responses = runner.history("live_responses", RESPONSES_SCHEMA, "received_at")
+    histograms = runner.history("live_latency_histograms", health.HISTOGRAM_SCHEMA, "slice_start")
     weights = read_table(spark, data_dir, "model_weights")
-    registry, scorer = side_by_side(spark, lambda: Registry(spark, folder, data_dir), lambda: Scorer(weights))
-    responses = History(spark, folder, "live_responses", RESPONSES_SCHEMA, "received_at", hours)
-    bands = History(spark, folder, "live_latency_bands", health.BANDS_SCHEMA, "slice_start", hours)
+    registry, scorer = run_concurrently(
+        spark, lambda: Registry(spark, runner.folder, data_dir), lambda: Scorer(weights)
+    )
+
+    def check_health(requests: DataFrame, events: DataFrame, batch_id: int) -> DataFrame:
+        unsaved = materialize(live_versions(events).join(weights, VERSION_KEY, "left_anti"))
+        added = histograms.append(batch_id, health.latency_histograms(_with_failures(requests, unsaved), monitor))
+        # Later slices are read too, to tell which checks have already been made.
+        reach = {"minutes_before": monitor.window_minutes, "minutes_after": settings.stream.history_hours * 60}
+        alerts = materialize(health.new_alerts(added, histograms.around(batch_id, added, **reach), monitor))
+        return _due_rollbacks(alerts, events, weights, unsaved, monitor)
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        request = f"serving-{batch_id}"
-        fresh = materialize(responses.unseen(requests, "request_id", batch_id))
-        asked = measured(fresh.select("model_name").distinct())
-        before = registry.events([earlier for earlier in registry.requests() if earlier != request])
-        events = materialize(lookup(before, asked, ["model_name"], "left_semi"))
-        unsaved = live_versions(events).join(weights, VERSION, "left_anti")
-        outcomes = lookup(fresh, unsaved, ["model_name"]).withColumn(
-            "failed", F.expr("failed OR (status = 200 AND version IS NOT NULL)")
-        )
-        added = materialize(health.latency_bands(outcomes, monitor))
+        change = f"serving-{batch_id}"
+        new = materialize(responses.unseen(batch_id, requests, "request_id"))
+        events = history_of_models(registry.events(excluding=change), new)
         if monitor.auto_rollback:
-            earlier = bands.near(added.select("slice_start"), batch_id, monitor.window_minutes, hours * 60)
-            rollbacks = _due_rollbacks(health.new_alerts(added, earlier, monitor), events, weights, unsaved, monitor)
-            _roll_back(registry, folder, request, materialize(rollbacks), "checked_at AS changed_at")
-        answers = answer(with_live_version(fresh, "received_at", registry.events()), scorer, settings.service.confidence)
-        side_by_side(spark, lambda: responses.append(batch_id, answers), lambda: bands.append(batch_id, added))
+            due = materialize(check_health(new, events, batch_id))
+            _roll_back(registry, runner.folder, change, due, F.col("checked_at").alias("changed_at"))
+        routed = with_live_version(new, "received_at", events.unionByName(registry.events_of(change)))
+        responses.append(batch_id, answer(routed, scorer, settings.service.confidence))
+
+    runner.run(checked_requests(runner.source("api_requests"), "latency_ms", "failed"), handle_batch)
+    return responses.read().drop("problem", "field")
 
-    stream = checked_requests(spark, data_dir, settings, "latency_ms", "failed")
-    run_stream(stream, handle_batch, folder, "live_serving", settings.stream)
-    return responses.read()
+
+def _with_failures(requests: DataFrame, unsaved: DataFrame) -> DataFrame:
+    """Also mark as ``failed`` the valid requests to a model whose live version has no saved network."""
+    cannot_answer = (F.col("status") == OK) & F.isnotnull("version")
+    return join_lookup(requests, unsaved, ["model_name"]).withColumn("failed", F.col("failed") | cannot_answer)
 
 
 def _due_rollbacks(
     alerts: DataFrame, events: DataFrame, weights: DataFrame, unsaved: DataFrame, settings: MonitorSettings
 ) -> DataFrame:
     """The rollbacks that a batch's alerts call for. ``unsaved`` holds the live versions without a network."""
-    usable = events.join(weights.select(*VERSION).union(unsaved), VERSION, "left_semi")
-    probation_ends = (F.max("changed_at") + minutes(settings.probation_minutes)).alias("quiet_until")
-    steps = successive_rollbacks(
-        materialize(alerts), rollback_ladder(usable), events.groupBy("model_name").agg(probation_ends), settings.probation_minutes
-    )
+    usable = events.join(weights.select(*VERSION_KEY).union(unsaved), VERSION_KEY, "left_semi")
+    probation_end = F.max("changed_at") + minutes(settings.probation_minutes)
+    quiet = events.groupBy("model_name").agg(probation_end.alias("quiet_until"))
+    possible = rollbacks.possible_rollbacks(usable)
+    steps = rollbacks.successive_rollbacks(alerts, possible, quiet, settings.probation_minutes)
     # The errors of a version without a network say nothing about the one restored in its place.
     return steps.join(unsaved, "model_name", "left").where("rollback_no = 1 OR version IS NULL").drop("version")

@@ -7,5 +7,6 @@ MONITOR_AND_ROLLBACK = f"""
     WITH {STATES}, {MODELS}
     SELECT model_name, snapshot_id, checked_at, reason, live_version AS from_version, previous_version AS to_version,
            previous_version IS NOT NULL AS rolled_back
-    FROM states LEFT JOIN models USING (model_name) WHERE reason IS NOT NULL AND coalesce(checked_at > last_change, true)
+    FROM states LEFT JOIN models USING (model_name)
+    WHERE reason IS NOT NULL AND coalesce(checked_at > last_change, true)
     QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY checked_at, snapshot_id) = 1"""

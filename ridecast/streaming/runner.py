@@ -1,58 +1,89 @@
-"""Starting and stopping a stream, and the table in which it keeps its result."""
-
-from __future__ import annotations
+"""Starting and stopping a stream, and the tables that it keeps in its output folder."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridecast.operators.groups import last_per_key
 from ridecast.settings import StreamSettings
+from ridecast.skew.groups import last_per_key
 from ridecast.sources import files
-from ridecast.sources.incremental import KeyedTable
-
+from ridecast.sources.incremental import UpsertTable
+from ridecast.sources.scratch import output_folder, scratch_scope
+from ridecast.sources.tables import DataDir, stream_table
+from ridecast.streaming.history import EventHistory
 
-def run_stream(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    name: str,
-    settings: StreamSettings,
-    output_mode: str = "append",
-) -> None:
-    """Feed a stream's batches to ``handle_batch`` until it runs dry, its time is up or it is interrupted.
-
-    The checkpoint lies with the tables that the batches write, so the same folder resumes the stream.
-    After a stop Spark repeats the last batch under the same id, which ``handle_batch`` must allow for.
-    """
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", files.child(folder, "checkpoints", name))
-        .foreachBatch(handle_batch)
-    )
-    if settings.poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
-    query = writer.start()
-    try:
-        query.awaitTermination(settings.run_seconds)
-    finally:
-        query.stop()
+log = logging.getLogger(__name__)
 
 
 class ResultTable:
-    """A keyed table in which a batch's row for a key replaces those of earlier batches."""
+    """A table with one row per key, in which a batch's row replaces those of earlier batches."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, keys: Sequence[str]) -> None:
         newest = partial(last_per_key, keys=keys, order=["batch_id"])
-        self._table = KeyedTable(spark, folder, name, f"{schema}, batch_id bigint", newest)
+        self._table = UpsertTable(spark, folder, name, f"{schema}, batch_id bigint", newest)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Record the rows that a batch computed anew."""
-        self._table.upsert(batch_id, rows.selectExpr("*", f"{batch_id}L AS batch_id"))
+        self._table.upsert(batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._table.read().drop("batch_id")
+
+
+class StreamRunner:
+    """One stream job's input, output folder and checkpoint.
+
+    The checkpoint lies with the tables that the batches write, so the same output folder resumes the stream.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, data_dir: DataDir, output_dir: str | None, settings: StreamSettings
+    ) -> None:
+        self.folder = output_folder(spark, output_dir)
+        self._spark = spark
+        self._name = name
+        self._data_dir = data_dir
+        self._settings = settings
+
+    def source(self, table: str) -> DataFrame:
+        """An input table as a stream of its files, under its declared schema."""
+        return stream_table(self._spark, self._data_dir, table, self._settings.files_per_batch)
+
+    def history(self, name: str, schema: str, time: str) -> EventHistory:
+        """A table of earlier rows, laid out by the timestamp column ``time``."""
+        return EventHistory(self._spark, self.folder, name, schema, time, self._settings.history_hours)
+
+    def result_table(self, name: str, schema: str, keys: Sequence[str]) -> ResultTable:
+        """A table that batches upsert into."""
+        return ResultTable(self._spark, self.folder, name, schema, keys)
+
+    def run(
+        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+    ) -> None:
+        """Feed the stream's batches to ``handle_batch`` until it runs dry, its time is up or it is interrupted.
+
+        After a stop Spark repeats the last batch under the same id, which ``handle_batch`` must allow for.
+        """
+
+        def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle_batch(batch, batch_id)
+            log.info("%s finished batch %d", self._name, batch_id)
+
+        writer = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", files.child(self.folder, "checkpoints", self._name))
+            .foreachBatch(handle_and_clean_up)
+        )
+        if self._settings.poll_seconds is None:
+            query = writer.trigger(availableNow=True).start()
+        else:
+            query = writer.trigger(processingTime=f"{self._settings.poll_seconds} seconds").start()
+        try:
+            query.awaitTermination(self._settings.run_seconds)
+        finally:
+            query.stop()

@@ -1,105 +1,69 @@
 """Streams of prediction requests: answering them, and policing how fast callers send them."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridecast.functions.times import period_start
 from ridecast.models.scoring import Scorer
-from ridecast.operators.joins import lookup
-from ridecast.operators.registry import VERSION, live_versions
-from ridecast.operators.requests import with_network_inputs, with_verdict
-from ridecast.operators.rides import NETWORK_INPUTS
-from ridecast.operators.sizing import measured, reusable
-from ridecast.operators.traffic import clock_period, rate_breaches
-from ridecast.session import side_by_side
+from ridecast.operators.registry import VERSION_KEY, live_versions
+from ridecast.operators.requests import OK
+from ridecast.operators.traffic import CALLER_MINUTE, rate_breaches
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources.incremental import History
-from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import read_tables, stream_table
-from ridecast.streaming.runner import ResultTable, run_stream
+from ridecast.skew.joins import join_lookup
+from ridecast.sources.scratch import materialize
+from ridecast.sources.tables import DataDir, read_tables
+from ridecast.streaming.answers import REJECTIONS_SCHEMA, RESPONSES_SCHEMA, answer, checked_requests
+from ridecast.streaming.runner import StreamRunner
 
-_REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, model_name string, status int"
-RESPONSES_SCHEMA = f"{_REQUEST_SCHEMA}, model_version bigint, prediction double, confidence double"
 _CALLS_SCHEMA = "request_id bigint, received_at timestamp_ntz, caller_id bigint, minute_start timestamp_ntz"
-_BREACHES_SCHEMA = "caller_id bigint, minute_start timestamp_ntz, n_requests bigint, n_over bigint, first_refused_id bigint"
-
-
-def checked_requests(spark: SparkSession, data_dir: str, settings: Settings, *others: str) -> DataFrame:
-    """The request stream reduced to each request's verdict, its network inputs and some other columns."""
-    requests = stream_table(spark, data_dir, "api_requests", settings.stream.files_per_batch)
-    return with_network_inputs(with_verdict(requests)).select(
-        "request_id", "received_at", "model_name", "status", "problem", "field", *NETWORK_INPUTS, *others
-    )
-
-
-def answer(requests: DataFrame, scorer: Scorer, confidence: float) -> DataFrame:
-    """Answer checked requests that name their ``version``. A valid one that no network can answer gets status 500."""
-    return (
-        scorer.score(requests.selectExpr("* EXCEPT (version)", "IF(status = 200, version, NULL) AS version"))
-        .selectExpr("*", "status = 200 AND prediction IS NULL AS unanswered")
-        .selectExpr(
-            "request_id",
-            "received_at",
-            "model_name",
-            "IF(unanswered, 500, status) AS status",
-            "IF(unanswered, 'no_model', problem) AS problem",
-            "field",
-            "IF(prediction IS NULL, NULL, version) AS model_version",
-            "prediction",
-            f"IF(prediction IS NULL, NULL, {confidence}D) AS confidence",
-        )
-    )
+_BREACHES_SCHEMA = (
+    "caller_id bigint, minute_start timestamp_ntz, n_requests bigint, n_over bigint, first_refused_id bigint"
+)
 
 
 def request_scoring_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Answer each arriving request once, with the versions that were live when the stream started.
 
-    Every answer is appended to ``responses``. Those with a status other than 200 also go to
-    ``rejected_requests``, with the problem and the field at fault.
+    Requests are checked as in ``request_validation``. Every answer is appended to ``responses``, which is
+    returned. Those with a status other than 200 also go to ``rejected_requests``, with their problem.
     """
-    folder, hours = output_folder(spark, output_dir), settings.stream.history_hours
-    responses = History(spark, folder, "responses", RESPONSES_SCHEMA, "received_at", hours)
-    rejected = History(
-        spark, folder, "rejected_requests", f"{_REQUEST_SCHEMA}, problem string, field string", "received_at", hours
-    )
+    runner = StreamRunner(spark, "request_scoring", data_dir, output_dir, settings.stream)
+    responses = runner.history("responses", RESPONSES_SCHEMA, "received_at")
+    rejected = runner.history("rejected_requests", REJECTIONS_SCHEMA, "received_at")
     events, weights = read_tables(spark, data_dir, "registry_events", "model_weights")
-    served = materialize(weights.join(live_versions(events), VERSION, "left_semi"))
+    served = materialize(weights.join(live_versions(events), VERSION_KEY, "left_semi"))
     scorer = Scorer(served)
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        fresh = responses.unseen(lookup(requests, served.select(*VERSION), ["model_name"]), "request_id", batch_id)
-        answers = materialize(answer(fresh, scorer, settings.service.confidence))
-        side_by_side(
-            spark,
-            lambda: responses.append(batch_id, answers),
-            lambda: rejected.append(batch_id, answers.where("status != 200")),
-        )
+        routed = join_lookup(requests, served.select(*VERSION_KEY), ["model_name"])
+        new = responses.unseen(batch_id, routed, "request_id")
+        answers = responses.append(batch_id, answer(new, scorer, settings.service.confidence))
+        rejected.append(batch_id, answers.where(F.col("status") != OK))
 
-    run_stream(checked_requests(spark, data_dir, settings), handle_batch, folder, "request_scoring", settings.stream)
-    return responses.read().drop("received_at", "model_name")
+    runner.run(checked_requests(runner.source("api_requests")), handle_batch)
+    return responses.read().select("request_id", "status", "model_version", "prediction", "confidence")
 
 
 def rate_limit_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep in ``rate_breaches`` each clock minute in which a caller passed the limit, with its first request too many."""
-    folder, keys = output_folder(spark, output_dir), ["caller_id", "minute_start"]
-    history = History(spark, folder, "caller_requests", _CALLS_SCHEMA, "received_at", settings.stream.history_hours)
-    breaches = ResultTable(spark, folder, "rate_breaches", _BREACHES_SCHEMA, keys)
+    """Detect the clock minutes in which a caller sends more requests than it may.
+
+    Each breach names the first request too many, which a late request can still change. Breaches are
+    upserted into ``rate_breaches``, which is returned. Unidentified callers aren't counted.
+    """
+    runner = StreamRunner(spark, "rate_limit", data_dir, output_dir, settings.stream)
+    history = runner.history("caller_requests", _CALLS_SCHEMA, "received_at")
+    breaches = runner.result_table("rate_breaches", _BREACHES_SCHEMA, CALLER_MINUTE)
 
     def handle_batch(calls: DataFrame, batch_id: int) -> None:
-        fresh = reusable(history.unseen(calls, "request_id", batch_id))
-        earlier = history.near(fresh.select("received_at"), batch_id)
-        same_minutes = lookup(earlier, measured(fresh.select(*keys).distinct()), keys, "left_semi")
-        changed = rate_breaches(fresh.unionByName(same_minutes), settings.service.requests_per_minute)
-        side_by_side(spark, lambda: history.append(batch_id, fresh), lambda: breaches.upsert(batch_id, changed))
+        new = history.append_unseen(batch_id, calls, "request_id")
+        whole_minutes = new.unionByName(history.around(batch_id, new, same=CALLER_MINUTE))
+        breaches.upsert(batch_id, rate_breaches(whole_minutes, settings.service.requests_per_minute))
 
-    identified = (
-        stream_table(spark, data_dir, "api_requests", settings.stream.files_per_batch)
-        .where("caller_id IS NOT NULL")
-        .select("request_id", "received_at", "caller_id", clock_period(1).alias("minute_start"))
-    )
-    run_stream(identified, handle_batch, folder, "rate_limit", settings.stream)
+    identified = runner.source("api_requests").where("caller_id IS NOT NULL")
+    minute_start = period_start("received_at", 1).alias("minute_start")
+    runner.run(identified.select("request_id", "received_at", "caller_id", minute_start), handle_batch)
     return breaches.read()

@@ -6,7 +6,8 @@ from ridecast.plans.serving_sql import CHECKED, REQUESTS, network_outputs
 REQUEST_SCORING_STREAM = f"""
     WITH {CHECKED}, {MODELS},
     cases AS (
-        SELECT request_id, status, x, model_name, live_version AS version FROM checked LEFT JOIN models USING (model_name))
+        SELECT request_id, status, x, model_name, live_version AS version
+        FROM checked LEFT JOIN models USING (model_name))
     SELECT request_id, if(status = 200 AND output IS NULL, 500, status) AS status,
            if(output IS NULL, NULL, version) AS model_version, output AS prediction,
            if(output IS NULL, NULL, 0.95::double) AS confidence

@@ -1,21 +1,23 @@
 """The session and the sample tables that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from ridecast.operators.sizing import GROUP_ROWS_OPTION
 from ridecast.session import build_session
+from ridecast.skew.sizing import ROWS_PER_TASK_OPTION
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may notice."""
+    """A session in a zone with daylight saving, which no result may notice. A failed task is tried once more."""
     options = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "5",
@@ -51,12 +53,24 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the plans of large ones: nothing is broadcast, and groups over ten rows are spread."""
-    options = {GROUP_ROWS_OPTION: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+@contextmanager
+def session_options(spark, options):
     for name, value in options.items():
         spark.conf.set(name, value)
     yield
     for name in options:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small tables take the plans of large ones: nothing is broadcast, and groups over ten rows are spread."""
+    with session_options(spark, {ROWS_PER_TASK_OPTION: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffle partitions apart, so that a test can see how rows were spread."""
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

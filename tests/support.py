@@ -1,7 +1,5 @@
 """Helpers for building small tables and comparing results."""
 
-from __future__ import annotations
-
 import math
 from datetime import datetime, timedelta
 from importlib import import_module
@@ -54,8 +52,8 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Assert equal columns, types and rows, in any row order and up to rounding."""
     tables = [table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected)]
-    actual_types, expected_types = ([(field.name, _type_name(field.type)) for field in table.schema] for table in tables)
-    assert actual_types == expected_types
+    got, wanted = ([(field.name, _type_name(field.type)) for field in table.schema] for table in tables)
+    assert got == wanted
     got, wanted = (sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key) for table in tables)
     assert len(got) == len(wanted)
     assert [pair for pair in zip(got, wanted) if not _close(*pair)][:3] == []
@@ -106,7 +104,8 @@ def written(spark, folder: str, name: str) -> DataFrame:
 
 def event(event_id: int, version: int, stage: str, minute: float, model_name: str = "m", run_id=None) -> dict:
     """A row of ``registry_events``."""
-    return dict(event_id=event_id, model_name=model_name, version=version, stage=stage, changed_at=at(minute), run_id=run_id)
+    change = dict(model_name=model_name, version=version, stage=stage, run_id=run_id)
+    return dict(event_id=event_id, changed_at=at(minute)) | change
 
 
 def run(run_id: str, **columns) -> dict:

@@ -1,17 +1,21 @@
-"""Every batch job that SQL can state, against that SQL on the sample tables. Streams have their own tests."""
+"""Every job that SQL can state, against that SQL: on the sample tables, on awkward rows and with large-input plans."""
 
 import pytest
 
 from ridecast.catalog import JOBS
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, sql_of
 
-BATCH_JOBS = [name for name, job in JOBS.items() if ".plans." in job.__module__ and sql_of(job)]
+STATED_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
+# Streams meet the sample tables in their own tests, in several batches.
+BATCH_JOBS = [name for name in STATED_JOBS if ".plans." in JOBS[name].__module__]
 # One job for each way in which a large input changes a plan.
 SPREADING_JOBS = [
     "trips_with_routes",
     "encoded_records",
     "prediction_intervals",
     "ab_error_boxplot",
+    "ab_metrics_stream",
     "run_comparison",
     "early_stopping_replay",
     "stage_history",
@@ -20,13 +24,41 @@ SPREADING_JOBS = [
     "health_windows",
     "alert_incidents",
 ]
+# Physical operators that compare all pairs of rows or call Python row by row.
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def odd_data(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql(spark, medium_data, name):
-    assert_matches_sql(spark, JOBS[name], medium_data)
+def test_job_matches_its_sql_with_a_scalable_plan(spark, medium_data, capsys, name):
+    assert_matches_sql(spark, JOBS[name], medium_data).explain()
+    plan = capsys.readouterr().out
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql_on_odd_rows(spark, odd_data, name):
+    assert_matches_sql(spark, JOBS[name], odd_data)
 
 
 @pytest.mark.parametrize("name", SPREADING_JOBS)
 def test_job_matches_its_sql_when_groups_are_spread(spark, small_data, as_if_large, name):
     assert_matches_sql(spark, JOBS[name], small_data)
+
+
+@pytest.mark.parametrize(
+    ("name", "read", "unread"),
+    [
+        ("request_counters", "worker_id", "features"),
+        ("quality_gate", "EqualTo(kind,metric)", "text_value"),
+        ("service_dates", "EqualTo(file_name,calendar.txt)", "delivered_at"),
+    ],
+)
+def test_scans_get_the_filters_and_only_the_needed_columns(spark, small_data, capsys, name, read, unread):
+    JOBS[name](spark, small_data).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith(("PushedFilters", "ReadSchema"))]
+    assert read in "".join(scans) and unread not in "".join(scans)

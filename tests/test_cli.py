@@ -1,5 +1,7 @@
 """The command line and the settings that it reads."""
 
+from pathlib import Path
+
 import pytest
 
 from ridecast import cli
@@ -7,6 +9,13 @@ from ridecast.catalog import JOBS
 from ridecast.settings import Threshold
 from tests.support import put, snapshot, tuples
 
+BAD_ASSIGNMENTS = ["training.epoch=3", "training.method=magic", "monitor.check_minutes=7", "monitor.auto_rollback=no"]
+
+
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}`" not in readme] == []
+
 
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
@@ -29,7 +38,7 @@ def test_assignments_override_the_settings_file(tmp_path):
     assert settings.quality.promotion == (Threshold("mape", 12),)
 
 
-@pytest.mark.parametrize("assignment", ["training.epoch=3", "training.method=magic", "monitor.check_minutes=7"])
+@pytest.mark.parametrize("assignment", BAD_ASSIGNMENTS)
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):
         cli.load_settings(None, [assignment])

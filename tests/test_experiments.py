@@ -33,7 +33,10 @@ def student_test(rows):
 
 @pytest.mark.parametrize(
     ("job", "keys"),
-    [(experiments.ab_test_report, ["experiment_id"]), (experiments.ab_route_significance, ["experiment_id", "route_id"])],
+    [
+        (experiments.ab_test_report, ["experiment_id"]),
+        (experiments.ab_route_significance, ["experiment_id", "route_id"]),
+    ],
 )
 def test_significance(spark, medium_data, errors, job, keys):
     expected = {key: test for key, rows in errors.groupby(keys) if (test := student_test(rows))}
@@ -69,9 +72,10 @@ def thin_experiments(data):
         (3, "control"): [2.0],
         (4, "treatment"): [NAN],
     }
-    put(data, "runs", [run(f"{group}{number}", experiment_id=number, tags={"group": group}) for number, group in errors])
+    put(data, "runs", [run(f"{group}{n}", experiment_id=n, tags={"group": group}) for n, group in errors])
+    made = dict(predicted_at=at(), predicted=0.0)
     predictions = [
-        dict(prediction_id=f"{group}{number}-{n}", run_id=f"{group}{number}", predicted_at=at(), predicted=0.0, actual=error)
+        dict(made, prediction_id=f"{group}{number}-{n}", run_id=f"{group}{number}", actual=error)
         for (number, group), values in errors.items()
         for n, error in enumerate(values)
     ]
@@ -94,7 +98,8 @@ def test_report_on_one_experiment_is_written_and_logged(spark, thin_experiments,
     (document,) = spark.read.json(f"{out}/ab_test/report.json").collect()
     assert (document.groups.control.mae, document.groups.treatment.mape) == (6.0, 100.0)
     assert document.conclusions.significant and document.settings.min_sample_size == 1000
-    assert tuples(written(spark, out, "ab_test/error_chart"), "ab_group", "median") == [("control", 6), ("treatment", 2)]
+    medians = tuples(written(spark, out, "ab_test/error_chart"), "ab_group", "median")
+    assert medians == [("control", 6), ("treatment", 2)]
     assert written(spark, out, "ab_test/prediction_chart").count() == 6
     (logged,) = runs.run_info(spark, f"{out}/tracking").collect()
     assert logged.experiment_id == 1 and dict(logged.metrics)["cohens_d"] == -4.0

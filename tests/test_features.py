@@ -67,11 +67,27 @@ def odd_rides(data):
     return put(data, "trip_records", rides)
 
 
-@pytest.mark.parametrize("job", [features.record_validation_report, features.clipped_trip_features, features.scaler_fit])
+@pytest.mark.parametrize(
+    "job", [features.record_validation_report, features.clipped_trip_features, features.scaler_fit]
+)
 def test_odd_rides(spark, odd_rides, job):
     assert_matches_sql(spark, job, odd_rides)
 
 
+@pytest.mark.parametrize(
+    ("job", "n_rows", "undefined"),
+    [
+        (features.record_validation_report, 9, "failed_share"),
+        (features.scaler_fit, 3, "scale"),
+        (features.target_leakage_check, 6, "correlation"),
+        (features.split_overlap_check, 3, "evaluation_share"),
+    ],
+)
+def test_reports_keep_their_rows_without_any_ride(spark, data, job, n_rows, undefined):
+    put(data, "routes", [])
+    assert tuples(job(spark, put(data, "trip_records", [])), undefined) == [(None,)] * n_rows
+
+
 def test_numbers_are_coded_by_value_and_text_by_code_point(spark, odd_rides, out):
     features.category_codes(spark, odd_rides, out)
     codes = tuples(written(spark, out, "category_codes"), "feature", "code", "category")

@@ -21,7 +21,8 @@ ODD_FEED = {
         "long,0,1,19900101,20301231\nbackward,1,1,20240304,20240301\nunreal,1,1,20230229,20240301\n"
     ),
     "trips.txt": (
-        "trip_id,route_id,service_id\nt1,203(1)B,weekly\nt2,203(1)B,later\nt3,,later\nt4,lone,unknown\nt1,203(1)B,weekly\n"
+        "trip_id,route_id,service_id\nt1,203(1)B,weekly\nt2,203(1)B,later\nt3,,later\n"
+        "t4,lone,unknown\nt1,203(1)B,weekly\n"
     ),
     "stops.txt": "stop_id,stop_lat,stop_lon\na,5,5\na,0,0\nb,0,1\nc,1e3,0\n",
     "stop_times.txt": (
@@ -33,8 +34,8 @@ ODD_FEED = {
 
 
 def deliver(data, feed_id, contents, minute=0):
-    rows = [dict(feed_id=feed_id, file_name=name, delivered_at=at(minute), content=text) for name, text in contents.items()]
-    return put(data, "feed_files", rows)
+    delivery = dict(feed_id=feed_id, delivered_at=at(minute))
+    return put(data, "feed_files", [dict(delivery, file_name=name, content=text) for name, text in contents.items()])
 
 
 @pytest.fixture
@@ -114,8 +115,8 @@ def test_upsert_is_repeatable_and_ignores_an_older_feed(spark, data, out, tmp_pa
         ("same", "old", None, None, "unchanged"),
     ]
     feeds.trips_upsert(spark, data, out)
-    older = deliver(put(tmp_path / "older", "trips", stored), 3, {"trips.txt": "trip_id,route_id\nmoved,stale"}, minute=-1)
-    feeds.trips_upsert(spark, older, out)
+    older = deliver(tmp_path / "older", 3, {"trips.txt": "trip_id,route_id\nmoved,stale"}, minute=-1)
+    feeds.trips_upsert(spark, [older, data], out)
     assert tuples(read_table(spark, out, "trips")) == [row[:-1] for row in merged]
     assert tuples(written(spark, out, "trips_quarantine"), "line_no", "reason") == [(6, "mistyped"), (7, "missing_key")]
 

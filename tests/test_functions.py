@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ridecast.functions import metrics, numbers, significance, times
 from ridecast.settings import Threshold
-from ridecast.sources.tables import small_table
+from ridecast.sources.tables import local_table
 from tests.support import INF, NAN
 
 
 def evaluate(spark, kind, values, expression):
-    rows = small_table(spark, [{"x": value} for value in values], f"x {kind}")
+    rows = local_table(spark, [{"x": value} for value in values], f"x {kind}")
     return [row[0] for row in rows.select(expression).collect()]
 
 
@@ -22,19 +22,28 @@ def test_clip_moves_infinities_but_not_gaps(spark):
     assert clipped == [1.0, 1.0, 7.0, 50.0, None, None]
 
 
-def test_whole_below_floors_any_double(spark):
-    assert evaluate(spark, "double", [-0.2, 3.0, 3.9, 1e30], numbers.whole_below(F.col("x"))) == [-1, 3, 3, 1e30]
+def test_floor_as_double_floors_any_double(spark):
+    assert evaluate(spark, "double", [-0.2, 3.0, 3.9, 1e30], numbers.floor_as_double(F.col("x"))) == [-1, 3, 3, 1e30]
 
 
 def test_json_numbers_are_read_strictly(spark):
     good = {"-3": -3.0, "1.25e1": 12.5, "0": 0.0, "2E-1": 0.2}
     bad = [" 7.5", "7.5\n", "12,5", "NaN", "01", "1.", ".5", "+1", "1e999", "9" * 400, "1d", "２４", "", None]
-    parsed = evaluate(spark, "string", [*good, *bad], numbers.json_number(F.col("x")))
-    assert parsed == [*good.values(), *[None] * len(bad)]
+    texts = local_table(spark, [{"x": text} for text in [*good, *bad]], "x string")
+    parsed = texts.withColumn("number", numbers.json_number(F.col("x"))).select(
+        numbers.finite_or_null("number"), numbers.all_finite_json_numbers(F.array(F.lit("1"), "x"))
+    )
+    assert parsed.collect() == [(value, True) for value in good.values()] + [(None, False)] * len(bad)
+
+
+def test_an_array_of_any_length_can_be_checked_for_numbers(spark):
+    arrays = [[], ["1.5"] * 100_000, ["1.5"] * 100_000 + ["x"]]
+    assert evaluate(spark, "array<string>", arrays, numbers.all_finite_json_numbers(F.col("x"))) == [True, True, False]
 
 
 def test_log_bands_keep_the_order_of_all_doubles(spark):
-    bands = evaluate(spark, "double", [-1e308, -1.0, -5e-324, 0.0, 5e-324, 1.0, 1.01, 1e308], numbers.log_band("x", 72))
+    values = [-1e308, -1.0, -5e-324, 0.0, 5e-324, 1.0, 1.01, 1e308, INF]
+    bands = evaluate(spark, "double", values, numbers.log_band(F.col("x"), 72))
     assert bands == sorted(set(bands))
 
 
@@ -94,7 +103,7 @@ def test_effect_names_change_at_their_limits(spark):
 )
 def test_regression_metrics(spark, actuals, offset, expected):
     rows = [{"actual": value, "predicted": value + offset} for value in actuals]
-    scored = small_table(spark, rows, "actual double, predicted double")
+    scored = local_table(spark, rows, "actual double, predicted double")
     found = scored.agg(metrics.mae(), metrics.rmse(), metrics.mape(), metrics.r2()).first()
     assert tuple(found) == pytest.approx(expected)
 

@@ -8,6 +8,7 @@ import pytest
 from ridecast.operators import rollbacks
 from ridecast.plans import monitoring
 from ridecast.plans.serving_sql import REQUESTS
+from ridecast.settings import DEFAULTS
 from tests.support import INF, NAN, assert_matches_sql, at, event, put, request, run_sql, snapshot, tuples
 
 
@@ -21,8 +22,9 @@ def test_rollback_rule(spark, data):
         ((0.06, 150.0, None), ("error_rate", False)),
         ((None, INF, 500), ("no_metrics", False)),
     ]
-    rows = [snapshot(n, 0, rate, latency_p95=p95, request_count=count) for n, ((rate, p95, count), _) in enumerate(table)]
-    checks = tuples(monitoring.rollback_checks(spark, put(data, "telemetry", rows)), "snapshot_id", "reason", "should_rollback")
+    for n, ((rate, p95, count), _) in enumerate(table):
+        put(data, "telemetry", [snapshot(n, 0, rate, latency_p95=p95, request_count=count)])
+    checks = tuples(monitoring.rollback_checks(spark, data), "snapshot_id", "reason", "should_rollback")
     assert checks == [(n, *verdict) for n, (_, verdict) in enumerate(table)]
 
 
@@ -35,7 +37,8 @@ def test_only_a_known_age_above_an_hour_is_stale(spark, data):
 
 def test_an_invalid_snapshot_does_not_end_an_incident(spark, data):
     put(data, "telemetry", [snapshot(n, n, rate) for n, rate in enumerate([0.2, NAN, 0.3, 0.0, 0.0, 0.1])] * 2)
-    found = tuples(monitoring.alert_incidents(spark, data), "first_snapshot_id", "n_alerts", "recovered_at", "max_error_rate")
+    incidents = monitoring.alert_incidents(spark, data)
+    found = tuples(incidents, "first_snapshot_id", "n_alerts", "recovered_at", "max_error_rate")
     assert found == [(0, 2, at(3), 0.3), (5, 1, None, 0.1)]
 
 
@@ -57,12 +60,19 @@ def test_window_percentiles_are_exact_for_awkward_latencies(spark, data):
         "untimed": lambda: draw.choice([None, NAN, INF]),
     }
     models = list(latencies) * 200
-    put(data, "api_requests", [request(n, n / 5, model_name=name, latency_ms=latencies[name]()) for n, name in enumerate(models)])
-    assert_matches_sql(spark, monitoring.health_windows, data)
+    requests = [request(n, 660 + n / 5, model_name=name, latency_ms=latencies[name]()) for n, name in enumerate(models)]
+    assert_matches_sql(spark, monitoring.health_windows, put(data, "api_requests", requests))
+
+
+def test_windows_follow_the_configured_length_and_step(spark, data):
+    put(data, "api_requests", [request(n, minute, latency_ms=10.0 * n) for n, minute in enumerate([0, 9, 10, 25])])
+    settings = DEFAULTS.changed(monitor={"window_minutes": 20, "check_minutes": 10})
+    windows = tuples(monitoring.health_windows(spark, data, settings), "window_start", "request_count", "latency_p95")
+    assert windows == [(at(-10), 2, 9.5), (at(0), 3, 19.0), (at(10), 2, 29.5), (at(20), 1, 30.0)]
 
 
 def test_version_estimates_are_close(spark, medium_data):
-    sql = f"WITH {REQUESTS} SELECT model_name, coalesce(version, -1) AS version, caller_id, failed, latency_ms FROM served"
+    sql = f"WITH {REQUESTS} SELECT * REPLACE (coalesce(version, -1) AS version) FROM served"
     groups = run_sql(medium_data, sql).to_pandas().groupby(["model_name", "version"])
     estimates = monitoring.version_health_approx(spark, medium_data).collect()
     assert len(estimates) == len(groups)

@@ -11,7 +11,8 @@ from tests.support import assert_matches_sql, at, event, put, tuples, written
 def history(data):
     stages = {2: "Archived", 9: "Archived", 10: "Production", 11: "Staging"}
     events = [event(version, version, stage, version) for version, stage in stages.items()]
-    return put(data, "registry_events", [*events, event(20, 1, "Production", 0, "alone"), event(21, 1, "None", 0, "idle")])
+    events += [event(20, 1, "Production", 0, "alone"), event(21, 1, "None", 0, "idle")]
+    return put(data, "registry_events", events)
 
 
 def test_a_rollback_request_acts_once(spark, history, out):
@@ -36,8 +37,17 @@ def test_a_rerun_adds_no_events(spark, small_data, out, job):
 
 
 def test_loading_an_untrained_version_says_so(spark, history, out):
-    with pytest.raises(LookupError, match="idle has no trained version in Production"):
+    with pytest.raises(LookupError, match="idle has no version in Production"):
         Registry(spark, out, history).load_model("idle")
+    with pytest.raises(LookupError, match="version 10 of m wasn't trained into"):
+        Registry(spark, out).load_model("m")
+
+
+@pytest.mark.parametrize(("version", "stage", "error"), [(12, "Production", LookupError), (11, "Live", ValueError)])
+def test_an_unknown_version_or_stage_is_refused(spark, history, out, version, stage, error):
+    with pytest.raises(error):
+        registry.stage_transition(spark, history, out, "m", version, stage)
+    assert Registry(spark, out).events().count() == 6
 
 
 def test_periods_skip_instant_and_repeated_stages(spark, data):

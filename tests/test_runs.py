@@ -21,6 +21,7 @@ def log(data, *calls):
 
 def test_merge_keeps_params_replaces_tags_and_ends_once(spark, data, out):
     put(data, "runs", [run("a", status="RUNNING", params={"rate": "1"}, tags={"team": "x"}), run("b", run_name="kept")])
+    params = [("epochs", "5"), ("rate", "1")]
     log(
         data,
         ("a", "metric", "loss", NAN, 1),
@@ -36,7 +37,7 @@ def test_merge_keeps_params_replaces_tags_and_ends_once(spark, data, out):
     )
     for _ in range(2):
         assert tuples(runs.run_log_merge(spark, data, out)) == [
-            ("a", "run_19700101_000000", "KILLED", 0, 1709510760000, [("epochs", "5"), ("rate", "1")], [("team", "y")], 1),
+            ("a", "run_19700101_000000", "KILLED", 0, 1709510760000, params, [("team", "y")], 1),
             ("b", "kept", "FINISHED", 0, None, [], [], 0),
         ]
     refused = tuples(written(spark, out, "run_log_quarantine"), "log_id", "reason")
@@ -65,9 +66,20 @@ def test_gate_skips_unlogged_metrics_and_fails_broken_ones(spark, data):
     assert_matches_sql(spark, runs.latest_run_metrics, data)
 
 
+def test_chosen_runs_are_compared_on_any_metric(spark, data):
+    put(data, "runs", [run("a", params={"rate": "1"}), run("silent"), run("other")])
+    log(data, ("a", "metric", "val.loss", 2.0, 1), ("a", "metric", "val.loss", 9.0, 0))
+    compared = runs.metric_across_runs(spark, data, "val.loss", ["a", "silent"])
+    assert tuples(compared, "run_id", "params", "value") == [("a", [("rate", "1")], 2.0), ("silent", [], None)]
+
+
 def test_early_stopping_counts_ties_and_gaps_as_no_gain(spark, data):
-    curves = {"stops": [9, 5, 5, NAN, 6, None, -INF, 1, 0], "goes_on": [9, 9, 9, 9, 9, 8], "never_starts": [NAN] * 5 + [1]}
-    log(data, *[(name, "metric", "val_loss", loss, 10 * n) for name, curve in curves.items() for n, loss in enumerate(curve)])
+    curves = {
+        "stops": [9, 5, 5, NAN, 6, None, -INF, 1, 0],
+        "goes_on": [9, 9, 9, 9, 9, 8],
+        "never_starts": [NAN] * 5 + [1],
+    }
+    log(data, *[(name, "metric", "val_loss", loss, 10 * n) for name in curves for n, loss in enumerate(curves[name])])
     assert tuples(runs.early_stopping_replay(spark, data)) == [
         ("goes_on", 6, None, 50, 8.0, 0),
         ("never_starts", 6, 40, None, None, 1),
@@ -77,9 +89,10 @@ def test_early_stopping_counts_ties_and_gaps_as_no_gain(spark, data):
 
 def test_companion_experiments_get_fresh_ids_and_keep_them(spark, data, out):
     names = {3: "a", 9: "a", 4: "b", 5: "b_evaluation"}
-    put(data, "runs", [run(str(number), experiment_id=number, experiment_name=name) for number, name in names.items()])
+    put(data, "runs", [run(str(n), experiment_id=n, experiment_name=name) for n, name in names.items()])
     first = tuples(runs.experiment_create(spark, data, out))
-    assert [row for row in first if not row[2]] == [("a", 3, False, 2), ("b", 4, False, 1), ("b_evaluation", 5, False, 1)]
+    existing = [row for row in first if not row[2]]
+    assert existing == [("a", 3, False, 2), ("b", 4, False, 1), ("b_evaluation", 5, False, 1)]
 
     put(data, "runs", [run("new", experiment_id=1, experiment_name="0")])
     second = tuples(runs.experiment_create(spark, data, out))

@@ -4,7 +4,7 @@ import pytest
 
 from ridecast.models import scoring
 from ridecast.plans import evaluation, feedback, runs, serving
-from ridecast.sources.incremental import KeyedTable
+from ridecast.sources.incremental import SnapshotTable
 from ridecast.sources.schemas import SCHEMAS
 from ridecast.sources.tables import read_table
 from tests.support import NAN, assert_matches_sql, at, constant_network, put, request, tuples, written
@@ -24,13 +24,14 @@ def test_a_request_is_rejected_for_its_first_problem(spark, data, out):
         (dict(features=MEASURED | {"Day_of_week": "1"}), (400, "missing_feature", "day_of_week or hour_of_day")),
     ]
     put(data, "api_requests", [request(n, **body) for n, (body, _) in enumerate(cases)] * 2)
-    assert tuples(serving.request_validation(spark, data, out)) == [(n, *verdict) for n, (_, verdict) in enumerate(cases)]
+    verdicts = tuples(serving.request_validation(spark, data, out))
+    assert verdicts == [(n, *verdict) for n, (_, verdict) in enumerate(cases)]
     assert written(spark, out, "valid_requests").first().features == cases[0][0]["features"]
     assert tuples(written(spark, out, "invalid_requests"), "request_id") == [(n,) for n in range(1, len(cases))]
 
 
 def test_input_vectors_take_the_first_numeric_candidate(spark, data):
-    features = MEASURED | {"distance": "-1.9", "speed": "3e9", "hour": "noon", "stop_encoded": "0.1", "hour_of_day": "7"}
+    features = dict(MEASURED, distance="-1.9", speed="3e9", hour="noon", stop_encoded="0.1", hour_of_day="7")
     put(data, "api_requests", [request(1, features=features), request(2, features=MEASURED), request(3, features=None)])
     (row,) = assert_matches_sql(spark, serving.model_input_vectors, data).collect()
     assert (row.fourth_feature, row.as_int) == ("stop_encoded", [-1, None, 3, 0])
@@ -38,7 +39,7 @@ def test_input_vectors_take_the_first_numeric_candidate(spark, data):
 
 @pytest.mark.parametrize("job", [serving.request_replay_scoring, evaluation.model_evaluate])
 def test_more_networks_than_one_broadcast_holds(spark, small_data, monkeypatch, job):
-    monkeypatch.setattr(scoring, "MAX_SHARED_NETWORKS", 20)
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NETWORKS", 20)
     assert_matches_sql(spark, job, small_data)
 
 
@@ -69,10 +70,11 @@ def test_backfill_builds_on_its_copy(spark, data, out, tmp_path):
         return dict(feedback_id=number, prediction_id=name, actual_value=value, received_at=at(number))
 
     def unmatched():
-        return tuples(KeyedTable(spark, out, "unmatched_feedback", SCHEMAS["feedback"]).read(), "feedback_id")
+        return tuples(SnapshotTable(spark, out, "unmatched_feedback", SCHEMAS["feedback"]).read(), "feedback_id")
 
     put(data, "run_predictions", [prediction("known", 5.0), prediction("open", NAN), prediction("silent")])
-    put(data, "feedback", [report(1, "known", 9.0), report(2, "open", -1.0), report(3, "open", NAN), report(4, "soon", 7.0)])
+    put(data, "feedback", [report(1, "known", 9.0), report(2, "open", -1.0), report(3, "open", NAN)])
+    put(data, "feedback", [report(4, "soon", 7.0)])
     for _ in range(2):
         assert tuples(feedback.feedback_backfill(spark, data, out)) == [
             ("known", "r", 5.0, "stored", None),

@@ -1,7 +1,5 @@
 """Streams fed in random order, in several batches, and stopped at the worst moment."""
 
-import sys
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +10,7 @@ from ridecast.settings import DEFAULTS
 from ridecast.sources.tables import read_table
 from ridecast.stores.registry import Registry
 from ridecast.streaming import experiments, feedback, feeds, monitoring, registry, rollback, serving
-from ridecast.streaming.runner import run_stream
+from ridecast.streaming.runner import StreamRunner
 from tests.support import (
     assert_same,
     at,
@@ -33,18 +31,19 @@ FILE_BY_FILE = DEFAULTS.changed(stream={"files_per_batch": 1})
 @pytest.fixture
 def interrupted(spark, data, out, monkeypatch):
     """Run a job so that it fails after the second batch has written everything, and then run it again."""
+    run_stream = StreamRunner.run
 
-    def failing(stream, handle_batch, *others, **options):
+    def failing(runner, stream, handle_batch, **options):
         def handle_and_fail(batch, batch_id):
             handle_batch(batch, batch_id)
             if batch_id == 1:
                 raise InterruptedError("stopped before the commit")
 
-        run_stream(stream, handle_and_fail, *others, **options)
+        run_stream(runner, stream, handle_and_fail, **options)
 
     def run(job):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
-            patch.setattr(sys.modules[job.__module__], "run_stream", failing)
+            patch.setattr(StreamRunner, "run", failing)
             job(spark, data, out, FILE_BY_FILE)
         return job(spark, data, out, FILE_BY_FILE)
 

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridecast.sources.incremental import History, Journal, KeyedTable
-from ridecast.sources.scratch import materialize, shared_folder
-from ridecast.sources.tables import check_schema, small_table
+from ridecast.session import run_concurrently
+from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
+from ridecast.sources.scratch import materialize, scratch_scope, shared_folder
+from ridecast.sources.tables import check_schema, local_table, read_table
+from ridecast.streaming.history import EventHistory
 from tests.support import at, put, tuples
 
 
@@ -23,33 +25,51 @@ def test_schema_check_names_every_fault(spark, data):
         check_schema(spark, data, "trips")
 
 
+def test_the_first_data_folder_that_has_a_table_supplies_it(spark, data, out):
+    put(data, "trips", [dict(trip_id="stored")])
+    put(data, "routes", [dict(route_id="stored")])
+    put(out, "routes", [dict(route_id="revised")])
+    assert [read_table(spark, [out, data], name).first()[0] for name in ("trips", "routes")] == ["stored", "revised"]
+
+
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+    before = folder_of(materialize(spark.range(3)))
+    with scratch_scope():
+        inside = run_concurrently(spark, *[lambda: folder_of(materialize(spark.range(3)))] * 2)
+    after = folder_of(materialize(spark.range(3)))
+    assert [folder.exists() for folder in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_journal_takes_an_entry_once_and_hides_an_uncommitted_one(spark, out):
-    journal = Journal(spark, out, "log", "id bigint")
-    assert journal.read().count() == 0
-    journal.append("a", spark.range(2))
-    journal.append("a", spark.range(9))
-    interrupted = Path(journal.path, "entry=b")
+def test_append_only_table_takes_an_entry_once_and_hides_an_uncommitted_one(spark, out):
+    table = AppendOnlyTable(spark, out, "log", "id bigint")
+    assert table.read().count() == 0
+    table.append("a", spark.range(2))
+    table.append("a", spark.range(9))
+    interrupted = Path(table.path, "entry=b")
     interrupted.mkdir()
     pq.write_table(pa.table({"id": [99]}), interrupted / "part-0.parquet")
-    assert tuples(journal.read()) == [(0,), (1,)]
-    journal.append("b", spark.range(2, 3))
-    journal.append_unseen(spark.range(4), ["id"])
-    assert tuples(journal.read()) == [(0,), (1,), (2,), (3,)]
+    assert tuples(table.read()) == [(0,), (1,)]
+    table.append("b", spark.range(2, 3))
+    table.append_unseen(spark.range(4), ["id"])
+    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
 
 
-def test_journal_refuses_a_name_that_leaves_its_folder(spark, out):
+def test_append_only_table_refuses_a_name_that_leaves_its_folder(spark, out):
     with pytest.raises(ValueError):
-        Journal(spark, out, "log", "id bigint").append("../elsewhere", spark.range(1))
+        AppendOnlyTable(spark, out, "log", "id bigint").append("../elsewhere", spark.range(1))
 
 
-def test_keyed_table_counts_a_repeated_batch_once_across_a_fold(spark, out, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_CHANGES", 2)
+def test_upsert_table_counts_a_repeated_batch_once_across_a_fold(spark, out, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MAX_CHANGES", 2)
     for batch_id in (0, 1, 1, 2, 2, 3):
-        table = KeyedTable(spark, out, "counts", "id bigint, n bigint", add_up)
+        table = UpsertTable(spark, out, "counts", "id bigint, n bigint", add_up)
         table.upsert(batch_id, spark.range(batch_id + 1).selectExpr("id", "1L AS n"))
     assert tuples(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
     assert tuples(table.read(before_batch=2)) == [(0, 2), (1, 1)]
@@ -58,12 +78,12 @@ def test_keyed_table_counts_a_repeated_batch_once_across_a_fold(spark, out, monk
 
 def test_history_reads_only_the_periods_of_a_batch(spark, out):
     schema = "id bigint, seen_at timestamp_ntz"
-    history = History(spark, out, "seen", schema, "seen_at", hours=1)
-    history.append(0, small_table(spark, [{"id": hour, "seen_at": at(60 * hour)} for hour in range(5)], schema))
-    batch = small_table(spark, [{"id": n, "seen_at": at(120)} for n in (2, 7, 7)], schema)
-    assert tuples(history.near(batch.select("seen_at"), 1, back=1), "id") == [(1,), (2,)]
+    history = EventHistory(spark, out, "seen", schema, "seen_at", period_hours=1)
+    history.append(0, local_table(spark, [{"id": hour, "seen_at": at(60 * hour)} for hour in range(5)], schema))
+    batch = local_table(spark, [{"id": n, "seen_at": at(120)} for n in (2, 7, 7)], schema)
+    assert tuples(history.around(1, batch, minutes_before=1), "id") == [(1,), (2,)]
     for _ in range(2):
-        history.append(1, history.unseen(batch, "id", 1))
+        assert tuples(history.append_unseen(1, batch, "id"), "id") == [(7,)]
     assert tuples(history.read(), "id") == [(0,), (1,), (2,), (3,), (4,), (7,)]
     with pytest.raises(ValueError, match="history_hours"):
-        History(spark, out, "seen", schema, "seen_at", hours=24).read()
+        EventHistory(spark, out, "seen", schema, "seen_at", period_hours=24).read()

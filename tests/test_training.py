@@ -4,17 +4,19 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import weekday_and_hour
-from ridecast.models.fitting import fit_linear
+from ridecast.models.least_squares import fit_linear
 from ridecast.models.network import Network
-from ridecast.models.regressor import Regressor, Task, fit_regressor
-from ridecast.operators.rides import MEASUREMENTS, NETWORK_INPUTS, usable_rides
+from ridecast.models.passes import sum_over_tasks
+from ridecast.models.regressor import FeatureSpec, Regressor, fit_regressor
+from ridecast.operators.rides import MEASUREMENTS, NETWORK_INPUTS, rides_with_route_type, usable_rides
 from ridecast.plans import retraining, runs, training
 from ridecast.plans.features_sql import RIDES
 from ridecast.settings import DEFAULTS
-from ridecast.sources.tables import read_table
+from ridecast.sources.tables import read_table, read_tables
 from ridecast.stores.markers import Markers
 from ridecast.stores.registry import Registry, model_folder
 from tests.support import assert_same, run_sql, tuples
@@ -51,12 +53,23 @@ def test_gradient_matches_finite_differences():
     inputs, labels, weights = random.normal(size=(9, 3)), random.normal(size=9), network.flat_weights()
 
     def loss(changed):
-        return ((network.viewing(changed).predict(inputs) - labels) ** 2).mean()
+        return ((network.with_weights(changed).predict(inputs) - labels) ** 2).mean()
 
     slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in np.eye(len(weights)) * 1e-6]
     assert network.gradient(inputs, labels) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_failed_task_adds_to_a_pass_only_once(spark):
+    def count_but_fail_at_first(batches):
+        total = sum(len(batch.labels) for batch in batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        return np.array([float(total)])
+
+    cases = spark.range(100, numPartitions=2).selectExpr("false", "id", "id + 1")
+    assert sum_over_tasks(cases, count_but_fail_at_first, 1) == [100]
+
+
 def test_model_is_accurate_logged_registered_and_reloadable(spark, medium_data, rides, out):
     result = training.model_train(spark, medium_data, out)
     scored = result.toPandas()
@@ -67,7 +80,8 @@ def test_model_is_accurate_logged_registered_and_reloadable(spark, medium_data,
     assert run.status == "FINISHED" and dict(run.params)["patience"] == "5"
     assert dict(run.metrics)["mae"] == pytest.approx((scored.travel_time - scored.predicted).abs().mean())
     model = Registry(spark, out).load_model("eta_core", stage="None")
-    test_rides = training.typed_rides(spark, medium_data, DEFAULTS).where("split = 'test'")
+    tables = read_tables(spark, medium_data, "trip_records", "routes")
+    test_rides = rides_with_route_type(*tables, DEFAULTS.split).where("split = 'test'")
     assert_same(model.predict(test_rides).select(*result.columns), result)
 
 
@@ -82,14 +96,14 @@ def test_full_feature_model_is_accurate_and_reloadable(spark, medium_data, out):
     assert_same(model.predict(test_rides).select(*result.columns), result)
 
 
-@pytest.mark.parametrize("by_effect", [False, True])
-def test_neither_test_rides_nor_layout_nor_absent_features_change_a_model(spark, small_data, by_effect):
+@pytest.mark.parametrize("target_encoded", [False, True])
+def test_neither_test_rides_nor_layout_nor_absent_features_change_a_model(spark, small_data, target_encoded):
     rides = usable_rides(read_table(spark, small_data, "trip_records"), DEFAULTS.split, "route_id")
     spoiled = rides.repartition(5).withColumns(
         {name: F.expr(f"IF(split = 'test', {odd}, {name})") for name, odd in (("travel_time", -9), ("route_id", "'!'"))}
     )
-    task = Task("record_id", "travel_time", (*MEASUREMENTS, "weather"), ("route_id",), by_effect)
-    models = [fit_regressor(rows, task, DEFAULTS.training)[0] for rows in (rides, spoiled)]
+    spec = FeatureSpec("record_id", "travel_time", (*MEASUREMENTS, "weather"), ("route_id",), target_encoded)
+    models = [fit_regressor(rows, spec, DEFAULTS.training)[0] for rows in (rides, spoiled)]
     assert models[0].numbers == MEASUREMENTS
     assert models[0].network.flat_weights() == pytest.approx(models[1].network.flat_weights(), abs=1e-6)
 
@@ -126,7 +140,9 @@ def test_dense_network_has_the_served_form(spark, medium_data, rides, out):
     assert row.scaler_mean + row.scaler_std == pytest.approx([*known.mean(), *known.std(ddof=0)])
     assert row.test_mae == pytest.approx((test.travel_time - predicted).abs().mean())
     assert_accurate(test.travel_time, predicted)
-    assert read_table(spark, out, "model_weights").first().layers == row.layers
+    saved, given = (read_table(spark, folder, "model_weights") for folder in (out, medium_data))
+    (added,) = saved.subtract(given).collect()
+    assert added.layers == row.layers
 
 
 def test_linear_baseline_is_the_least_squares_fit(spark, medium_data, rides):
