@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(column: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     first, *others = list(conditions) or [F.lit(True)]

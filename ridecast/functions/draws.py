@@ -24,11 +24,9 @@ def normal(key: str, seed: str, mean: float, deviation: float) -> Column:
     return mean + deviation * radius * F.cos(2.0 * math.pi * uniform(key, f"{seed}:angle"))
 
 
-def poisson_quantile(share: str, mean: float, highest: int) -> Column:
-    """The Poisson count at the cumulative probability in the column ``share``, capped at ``highest``.
-
-    Applied to a uniform draw, this gives a Poisson draw.
-    """
+def poisson(key: str, seed: str, mean: float, highest: int) -> Column:
+    """A Poisson draw, capped at ``highest``: the number of cumulative probabilities below a uniform draw."""
     masses = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(highest))
-    steps = " ".join(f"WHEN `{share}` <= {total!r}D THEN {count}" for count, total in enumerate(accumulate(masses)))
-    return F.expr(f"CASE {steps} ELSE {highest} END")
+    draw = uniform(key, seed)
+    ordered = F.sort_array(F.array_append(F.lit(list(accumulate(masses))), draw))
+    return F.array_position(ordered, draw).cast("int") - 1

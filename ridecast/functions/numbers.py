@@ -6,7 +6,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridecast.functions.columns import all_of
+from ridecast.functions.columns import all_of, as_column
 
 _LARGEST = sys.float_info.max
 # From here on every double is a whole number.
@@ -14,8 +14,9 @@ _ALWAYS_WHOLE = 2.0**52
 # Added to a base-2 logarithm, this makes it positive for every nonzero double.
 _EXPONENT_OFFSET = 1100
 
-# A number as JSON writes it.
+# A number as JSON writes it, and the common kind that is too short to overflow and has no exponent.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?"
 
 
 def _in_finite_range(value: Column) -> Column:
@@ -28,9 +29,9 @@ def is_finite(*names: str) -> Column:
     return all_of(column.isNotNull() & _in_finite_range(column) for column in map(F.col, names))
 
 
-def finite_or_null(name: str) -> Column:
+def finite_or_null(column: Column | str) -> Column:
     """The column's value if it is finite, else null, so that aggregates skip it."""
-    value = F.col(name)
+    value = as_column(column)
     return F.when(_in_finite_range(value), value)
 
 
@@ -66,6 +67,7 @@ def all_finite_json_numbers(texts: Column) -> Column:
     generation for the whole stage. A comma within an element would pass as a separator, so it is ruled out.
     """
     joined = F.concat(F.array_join(texts, ",", "null"), F.lit(","))
-    well_formed = joined.rlike(rf"\A(?:{_JSON_NUMBER},)*+\z") & ~F.concat_ws("", texts).contains(",")
+    all_plain, all_numbers = (joined.rlike(rf"\A(?:{number},)*+\z") for number in (_PLAIN_NUMBER, _JSON_NUMBER))
     overflows = F.arrays_overlap(texts.try_cast("array<double>"), F.lit([math.inf, -math.inf]))
-    return (F.size(texts) == 0) | (well_formed & ~overflows)
+    has_own_comma = F.concat_ws("", texts).contains(",")
+    return ((all_plain | (all_numbers & ~overflows)) & ~has_own_comma) | (F.size(texts) == 0)

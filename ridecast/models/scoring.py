@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import as_column
 from ridecast.functions.numbers import is_finite
 from ridecast.models.network import Network, as_matrix
 from ridecast.operators.registry import VERSION_KEY
@@ -30,8 +31,7 @@ def network_output(network: Network, inputs: Sequence[Column | str]) -> Column:
     """One network's output for some input columns. A bare linear layer needs no Python."""
     if len(network.layers) == 1 and network.scaler_mean is None:
         *slopes, intercept = network.flat_weights().tolist()
-        columns = [F.col(column) if isinstance(column, str) else column for column in inputs]
-        return sum((column * slope for column, slope in zip(columns, slopes, strict=True)), F.lit(intercept))
+        return sum((as_column(value) * slope for value, slope in zip(inputs, slopes, strict=True)), F.lit(intercept))
 
     @F.arrow_udf("double")
     def predict(*columns: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.draws import normal, poisson_quantile, uniform
+from ridecast.functions.draws import normal, poisson
 from ridecast.functions.numbers import clip
 from ridecast.operators.encoding import ordinal_codes, with_codes
 from ridecast.operators.rides import PLAUSIBLE
@@ -30,7 +30,7 @@ def with_stand_ins(trips: DataFrame, seed: int) -> DataFrame:
     draws = {
         "_duration": normal("trip_id", f"{seed}:duration", **_DURATION),
         "_distance": normal("trip_id", f"{seed}:distance", **_DISTANCE),
-        "_crowding": uniform("trip_id", f"{seed}:passengers"),
+        "_passengers": poisson("trip_id", f"{seed}:passengers", _MEAN_PASSENGERS, most),
     }
     return (
         trips.withColumns(draws)
@@ -38,7 +38,7 @@ def with_stand_ins(trips: DataFrame, seed: int) -> DataFrame:
             *trips.columns,
             clip(F.col("_duration"), *PLAUSIBLE["travel_time"]).alias(DEMO_LABEL),
             clip(F.col("_distance"), *PLAUSIBLE["distance"]).alias("distance_km"),
-            F.greatest(poisson_quantile("_crowding", _MEAN_PASSENGERS, most), F.lit(fewest)).alias("passenger_count"),
+            F.greatest("_passengers", F.lit(fewest)).alias("passenger_count"),
         )
         .withColumn("speed_kmh", 60 * F.col("distance_km") / F.col(DEMO_LABEL))
     )

@@ -79,28 +79,39 @@ def exact_health(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
     """Every window's figures with the exact, interpolated percentile, and whether they raise an ``alert``."""
     banded = _banded(requests, settings, _COARSE_BANDS)
     windows = materialize(_sliding_windows(_histograms(banded.distinct()).withColumn("is_new", F.lit(True)), settings))
+    exact = (
+        rank_candidates(_latencies_near_percentile(banded, windows, settings), WINDOW_KEY)
+        .groupBy(*WINDOW_KEY)
+        .agg(Percentile(_PERCENT / 100).of_ranked_values().alias("latency_p95"))
+    )
+    return (
+        windows.select(*WINDOW_KEY, "request_count", "error_rate")
+        .join(exact, WINDOW_KEY, "left")
+        .withColumn("alert", alert_reason(settings).isNotNull())
+    )
+
+
+def _latencies_near_percentile(banded: DataFrame, windows: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """The distinct latencies in each window's low and high band, with how many requests had them.
 
-    start, step = F.col("window_start"), minutes(settings.check_minutes)
+    They are counted per slice before they go to the windows, because a timeout gives many the same value.
+    """
+    cell, start, step = [*SLICE_KEY, "band"], F.col("window_start"), minutes(settings.check_minutes)
     searches = materialize(
         windows.where("n > 0")
         .withColumn("band", F.explode(F.array_distinct(F.array("low_band", "high_band"))))
         .withColumn("slice_start", F.explode(F.sequence(start, start + minutes(settings.window_minutes) - step, step)))
-        .select(*SLICE_KEY, "band", "window_start", "n", "n_smaller")
+        .select(*cell, "window_start", "n", "n_smaller")
     )
-    candidates = (
-        join_lookup(banded.drop("failed"), searches, [*SLICE_KEY, "band"], "inner")
-        .groupBy(*WINDOW_KEY, "n", "n_smaller", "value")
+    per_slice = (
+        join_lookup(banded.drop("failed"), searches, cell, "left_semi")
+        .groupBy(*cell, "value")
         .agg(F.count_distinct("request_id").alias("weight"))
     )
-    exact = (
-        rank_candidates(candidates, WINDOW_KEY)
-        .groupBy(*WINDOW_KEY)
-        .agg(Percentile(_PERCENT / 100).of_ranked_values().alias("latency_p95"))
-    )
     return (
-        windows.select(*WINDOW_KEY, "request_count", "error_rate")
-        .join(exact, WINDOW_KEY, "left")
-        .withColumn("alert", alert_reason(settings).isNotNull())
+        join_lookup(per_slice, searches, cell, "inner")
+        .groupBy(*WINDOW_KEY, "n", "n_smaller", "value")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 

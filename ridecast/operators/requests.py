@@ -37,7 +37,7 @@ def with_verdict(requests: DataFrame) -> DataFrame:
     """
     features, problem = F.col("features"), F.col("problem")
     missing_field = first_label({name: F.isnull(name) for name in REQUIRED_FIELDS})
-    not_numeric = F.map_filter(features, lambda _, text: ~all_finite_json_numbers(F.array(text)))
+    not_numeric = F.map_filter(features, lambda _, text: finite_or_null(json_number(text)).isNull())
     missing_feature = first_label(
         {name: features[name].isNull() for name in MEASUREMENTS}
         | {" or ".join(TIME_FEATURES): all_of(features[name].isNull() for name in TIME_FEATURES)}

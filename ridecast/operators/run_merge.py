@@ -11,19 +11,28 @@ from ridecast.functions.times import epoch_millis
 from ridecast.operators.runs import name_or_default
 from ridecast.skew.joins import join_lookup
 from ridecast.skew.sizing import with_known_size
+from ridecast.sources.scratch import materialize
 
 
-def checked_calls(runs: DataFrame, logs: DataFrame) -> DataFrame:
-    """The calls, repeats included, with a ``reason`` on those that can't be applied."""
+def _call_fault() -> Column:
+    """What is wrong with a call in itself, or null."""
     kind = F.col("kind")
     faults = {
-        "unknown_run": F.isnull("is_stored"),
         "unknown_kind": ~kind.isin("metric", "param", "tag", "end"),
         "missing_name": (kind != "end") & F.isnull("name"),
         "missing_value": (kind != "metric") & F.isnull("text_value"),
     }
-    stored = runs.select("run_id", F.lit(True).alias("is_stored"))
-    return join_lookup(logs, stored, ["run_id"]).select(*logs.columns, first_label(faults).alias("reason"))
+    return first_label(faults)
+
+
+def checked_calls(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """The calls, repeats included, with a ``reason`` on those that can't be applied.
+
+    The unknown run ids are found first. They are far fewer than the known ones, so the log seldom needs a shuffle.
+    """
+    unknown = logs.select("run_id").distinct().join(runs, "run_id", "left_anti")
+    marked = join_lookup(logs, materialize(unknown).withColumn("reason", F.lit("unknown_run")), ["run_id"])
+    return marked.select(*logs.columns, F.coalesce("reason", _call_fault()).alias("reason"))
 
 
 def metric_points(calls: DataFrame) -> DataFrame:
@@ -31,7 +40,7 @@ def metric_points(calls: DataFrame) -> DataFrame:
     return calls.where("reason IS NULL AND kind = 'metric'").drop("kind", "text_value", "reason").distinct()
 
 
-def merged_runs(runs: DataFrame, calls: DataFrame) -> DataFrame:
+def merged_runs(runs: DataFrame, logs: DataFrame) -> DataFrame:
     """The runs after their param, tag and end calls. Only a run that is still RUNNING can be ended."""
     is_ended = (F.col("status") == "RUNNING") & F.isnotnull("end_call")
     updates = {
@@ -41,10 +50,10 @@ def merged_runs(runs: DataFrame, calls: DataFrame) -> DataFrame:
         "params": _overlay("params", on="logged_params"),
         "tags": _overlay("logged_tags", on="tags"),
     }
-    return runs.join(_changes_per_run(calls), "run_id", "left").withColumns(updates).select(*runs.columns)
+    return runs.join(_changes_per_run(logs), "run_id", "left").withColumns(updates).select(*runs.columns)
 
 
-def _changes_per_run(calls: DataFrame) -> DataFrame:
+def _changes_per_run(logs: DataFrame) -> DataFrame:
     """Each run's deciding calls: maps of ``logged_params`` and ``logged_tags``, and its first ``end_call``.
 
     Calls are reduced to one per key before the maps are built, so a map is no larger than the merged one.
@@ -55,7 +64,7 @@ def _changes_per_run(calls: DataFrame) -> DataFrame:
         return F.map_from_entries(F.collect_list(F.when(kind == wanted, F.struct("key", "call.text_value"))))
 
     return (
-        calls.where("reason IS NULL AND kind != 'metric'")
+        logs.where((kind != "metric") & _call_fault().isNull())
         .groupBy("run_id", kind, F.when(kind != "end", F.col("name")).alias("key"))
         .agg(F.when(kind == "tag", F.max(call)).otherwise(F.min(call)).alias("call"))
         .groupBy("run_id")

@@ -15,10 +15,13 @@ _RANGE_BITS = 14
 
 def with_stable_split(rows: DataFrame, key: str, settings: SplitSettings) -> DataFrame:
     """Add each row's ``bucket`` and ``split``. Shares are approximate, and no other row can ever move this one."""
-    val_end = settings.test_percent + (100 - settings.test_percent) * settings.val_percent // 100
-    bucket = F.col("bucket")
-    split = first_label({"test": bucket < settings.test_percent, "val": bucket < val_end}).otherwise("train")
-    return rows.withColumn("bucket", percent_bucket(key, settings.seed)).withColumn("split", split)
+    rest = 100 - settings.test_percent
+    val_buckets = rest * settings.val_percent // 100
+    buckets = {"test": settings.test_percent, "val": val_buckets, "train": rest - val_buckets}
+    # A lookup names the bucket once, so a filter on the split that is pushed down hashes each id only once.
+    split_of_bucket = F.concat(*[F.array_repeat(F.lit(name), count) for name, count in buckets.items()])
+    bucketed = rows.withColumn("bucket", percent_bucket(key, settings.seed))
+    return bucketed.withColumn("split", F.get(split_of_bucket, "bucket"))
 
 
 def with_exact_split(rows: DataFrame, key: str, settings: SplitSettings) -> DataFrame:

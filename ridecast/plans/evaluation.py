@@ -84,7 +84,8 @@ def trained_model_evaluate(
 
 
 def _read_test_rides(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
-    return rides_with_weekday(read_table(spark, data_dir, "trip_records"), settings.split).where("split = 'test'")
+    rides = rides_with_weekday(read_table(spark, data_dir, "trip_records"), settings.split)
+    return rides.where("split = 'test'").drop("record_id", "split")
 
 
 def _report_evaluation(

@@ -29,10 +29,11 @@ def run_log_merge(spark: SparkSession, data_dir: DataDir, output_dir: str | None
     history = AppendOnlyTable(spark, folder, "metric_history", _HISTORY_SCHEMA)
     quarantine = AppendOnlyTable(spark, folder, "run_log_quarantine", f"{SCHEMAS['run_logs']}, reason string")
     stored = table.on_top_of(read_table(spark, data_dir, "runs"), "run_id")
-    calls = run_merge.checked_calls(stored, read_table(spark, data_dir, "run_logs"))
+    logs = read_table(spark, data_dir, "run_logs")
+    calls = run_merge.checked_calls(stored, logs)
 
     def merge() -> DataFrame:
-        updated = table.replace(run_merge.merged_runs(stored, calls))
+        updated = table.replace(run_merge.merged_runs(stored, logs))
         quarantine.append_unseen(run_merge.refused_calls(calls, updated), ["log_id"])
         return updated
 
