@@ -7,10 +7,11 @@ from ridecast.functions.columns import first_label, labelled_rows
 from ridecast.functions.draws import percent_bucket
 from ridecast.settings import SplitSettings
 from ridecast.skew.running import count_before, sum_overall, with_running_in_ranges
+from ridecast.skew.sizing import shuffle_partitions
 
 SPLITS = ("train", "val", "test")
-# The leading bits of a hash cut any number of rows into 16,384 even ranges.
-_RANGE_BITS = 14
+# The leading bits of a hash cut any number of rows into even ranges: a few per task, and at most 16,384.
+_MAX_RANGE_BITS = 14
 
 
 def with_stable_split(rows: DataFrame, key: str, settings: SplitSettings) -> DataFrame:
@@ -31,7 +32,8 @@ def with_exact_split(rows: DataFrame, key: str, settings: SplitSettings) -> Data
     """
     shuffled = rows.withColumn("_hash", F.xxhash64(F.lit(f"{settings.seed}:split"), key))
     ranks = {"_rank": count_before(), "_n": sum_overall(F.lit(1))}
-    ranked = with_running_in_ranges(shuffled, [], ["_hash", key], ranks, F.shiftright("_hash", 64 - _RANGE_BITS))
+    range_bits = min(_MAX_RANGE_BITS, (4 * shuffle_partitions(rows.sparkSession)).bit_length())
+    ranked = with_running_in_ranges(shuffled, [], ["_hash", key], ranks, F.shiftright("_hash", 64 - range_bits))
     n_not_test = _whole_percent(F.col("_n"), 100 - settings.test_percent)
     n_train = _whole_percent(n_not_test, 100 - settings.val_percent)
     split = first_label({"train": F.col("_rank") < n_train, "val": F.col("_rank") < n_not_test}).otherwise("test")

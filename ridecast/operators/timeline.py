@@ -1,5 +1,8 @@
 """Which version of a model was live at a given moment: an as-of join against the registry's history."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +10,10 @@ from ridecast.functions.columns import struct_of
 from ridecast.operators.registry import EVENT_ORDER, PRODUCTION, VERSION_KEY, in_stage
 from ridecast.skew.joins import hashable_columns, with_keys_in
 from ridecast.skew.running import last_before, next_value, with_running, with_running_in_small_groups
+from ridecast.skew.sizing import rows_per_task
 from ridecast.sources.scratch import materialize
 
-# The history is broadcast if it has at most so many events, and no model so many that searching them is slow.
+# A history is broadcast if it has at most so many events, and no model so many that searching them is slow.
 MAX_BROADCAST_EVENTS = 200_000
 MAX_BROADCAST_EVENTS_PER_MODEL = 500
 
@@ -18,6 +22,17 @@ _BITS_PER_LEVEL = 3
 _CHILDREN = 1 << _BITS_PER_LEVEL
 
 
+class _HistorySize(NamedTuple):
+    """The number of events, the most that one model has, and the bits in which a model's version numbers differ."""
+
+    total: int
+    longest: int
+    differing_bits: int
+
+    def fits_broadcast(self) -> bool:
+        return self.total <= MAX_BROADCAST_EVENTS and self.longest <= MAX_BROADCAST_EVENTS_PER_MODEL
+
+
 def history_of_models(events: DataFrame, rows: DataFrame) -> DataFrame:
     """The events of the models that the rows name. These are usually a tiny part of the registry."""
     return materialize(with_keys_in(events, rows, ["model_name"]))
@@ -26,25 +41,35 @@ def history_of_models(events: DataFrame, rows: DataFrame) -> DataFrame:
 def with_live_version(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
     """Add the ``version`` of each row's model that was live at the row's time; an event at that very time applies.
 
-    A short history is broadcast as intervals, and the rows aren't shuffled. A long one is sorted in among
-    the rows, each of which then takes the last version named before it.
+    Only the events that change a model's live version matter. If they are few, they are broadcast as
+    intervals and the rows aren't shuffled. Otherwise they are sorted in among the rows, each of which
+    then takes the last version named before it.
     """
+    size = _measure(events)
+    changes = _changes_of_live_version(events, size)
+    if not size.fits_broadcast():
+        changes = materialize(changes)
+        size = _measure(changes)
+    return _join_intervals(rows, time, changes) if size.fits_broadcast() else _merge_by_time(rows, time, changes)
+
+
+def _measure(events: DataFrame) -> _HistorySize:
     differing_bits = F.bit_or("version").bitwiseXOR(F.bit_and("version"))
-    history = (
-        events.groupBy("model_name")
-        .agg(F.count("*").alias("n"), differing_bits.alias("bits"))
-        .agg(F.sum("n").alias("total"), F.max("n").alias("longest"), F.bit_or("bits").alias("differing_bits"))
-        .fillna(0)
-        .first()
-    )
-    if history.total <= MAX_BROADCAST_EVENTS and history.longest <= MAX_BROADCAST_EVENTS_PER_MODEL:
-        # With short histories, one shuffle by model serves all the windows that follow.
-        timeline = _live_after_each_event(events.repartition("model_name"), history.differing_bits)
-        return _join_intervals(rows, time, timeline)
-    return _merge_by_time(rows, time, _live_after_each_event(events, history.differing_bits))
+    per_model = events.groupBy("model_name").agg(F.count("*").alias("n"), differing_bits.alias("bits"))
+    return _HistorySize(*(value or 0 for value in per_model.agg(F.sum("n"), F.max("n"), F.bit_or("bits")).first()))
+
 
+def _changes_of_live_version(events: DataFrame, size: _HistorySize) -> DataFrame:
+    add_running = with_running
+    if size.longest <= rows_per_task(events.sparkSession):
+        # Every model fits a task, so one shuffle serves all the windows.
+        events, add_running = events.repartition("model_name"), with_running_in_small_groups
+    timeline = _live_after_each_event(events, size.differing_bits, add_running)
+    compared = add_running(timeline, ["model_name"], EVENT_ORDER, {"before": last_before(F.col("live"))})
+    return compared.where("live IS DISTINCT FROM before").drop("before")
 
-def _live_after_each_event(events: DataFrame, differing_bits: int) -> DataFrame:
+
+def _live_after_each_event(events: DataFrame, differing_bits: int, add_running: Callable[..., DataFrame]) -> DataFrame:
     """The events, each with its model's ``live.version`` right after it.
 
     A running maximum won't do, because versions also leave Production. So the versions are the leaves
@@ -66,16 +91,13 @@ def _live_after_each_event(events: DataFrame, differing_bits: int) -> DataFrame:
             nodes = timeline.withColumns(
                 {"node": F.shiftrightunsigned(digits, _BITS_PER_LEVEL), "child": digits.bitwiseAND(_CHILDREN - 1)}
             )
-            nodes = with_running(nodes, ["model_name", "node"], EVENT_ORDER, states_before)
+            nodes = add_running(nodes, ["model_name", "node"], EVENT_ORDER, states_before)
             timeline = nodes.select(*kept, struct_of(version=highest).alias("live"))
     return timeline
 
 
-def _join_intervals(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
-    before, until = {"before": last_before(F.col("live"))}, {"_until": next_value(F.col("changed_at"))}
-    changes = with_running_in_small_groups(timeline, ["model_name"], EVENT_ORDER, before).where(
-        "live IS DISTINCT FROM before"
-    )
+def _join_intervals(rows: DataFrame, time: str, changes: DataFrame) -> DataFrame:
+    until = {"_until": next_value(F.col("changed_at"))}
     intervals = with_running_in_small_groups(changes, ["model_name"], EVENT_ORDER, until).select(
         F.col("model_name").alias("_model"), F.col("changed_at").alias("_since"), "_until", "live.version"
     )
@@ -85,15 +107,16 @@ def _join_intervals(rows: DataFrame, time: str, timeline: DataFrame) -> DataFram
     return joined.select(*rows.columns, "version")
 
 
-def _merge_by_time(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
-    asking = rows.withColumns({"_is_row": F.lit(True), "_tiebreak": F.xxhash64(*hashable_columns(rows))})
-    telling = timeline.select(
+def _merge_by_time(rows: DataFrame, time: str, changes: DataFrame) -> DataFrame:
+    # At equal times a change sorts before a row. The hash lets rows with equal times be cut apart.
+    marked_rows = rows.withColumns({"_is_row": F.lit(True), "_tiebreak": F.xxhash64(*hashable_columns(rows))})
+    marked_changes = changes.select(
         "model_name",
         F.col("changed_at").alias(time),
         F.lit(False).alias("_is_row"),
         F.col("event_id").alias("_tiebreak"),
         "live",
     )
-    both = asking.unionByName(telling, allowMissingColumns=True)
-    answered = with_running(both, ["model_name"], [time, "_is_row", "_tiebreak"], {"_live": last_before(F.col("live"))})
-    return answered.where("_is_row").select(*rows.columns, "_live.version")
+    both = marked_rows.unionByName(marked_changes, allowMissingColumns=True)
+    filled = with_running(both, ["model_name"], [time, "_is_row", "_tiebreak"], {"_live": last_before(F.col("live"))})
+    return filled.where("_is_row").select(*rows.columns, "_live.version")
