@@ -6,6 +6,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The write option behind the ``_SUCCESS`` file, which some clusters switch off.
+MARK_COMMIT_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

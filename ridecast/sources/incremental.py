@@ -28,7 +28,7 @@ class _Table:
     def _write_once(self, part: str, rows: DataFrame) -> None:
         folder = files.child(self.path, part)
         if not files.is_committed(self.spark, folder):
-            rows.write.mode("overwrite").parquet(folder)
+            rows.write.mode("overwrite").option(files.MARK_COMMIT_OPTION, True).parquet(folder)
 
 
 class AppendOnlyTable(_Table):

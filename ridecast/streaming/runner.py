@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,9 @@ class StreamRunner:
             query = writer.trigger(availableNow=True).start()
         else:
             query = writer.trigger(processingTime=f"{self._settings.poll_seconds} seconds").start()
-        try:
-            query.awaitTermination(self._settings.run_seconds)
-        finally:
-            query.stop()
+        # A helper thread does the waiting, so that an interrupt doesn't break off a call to the JVM.
+        with ThreadPoolExecutor(1) as helper:
+            try:
+                helper.submit(query.awaitTermination, self._settings.run_seconds).result()
+            finally:
+                query.stop()

@@ -1,5 +1,8 @@
 """Every job that SQL can state, against that SQL: on the sample tables, on awkward rows and with large-input plans."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from ridecast.catalog import JOBS
@@ -29,22 +32,23 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def comparisons(request, spark, medium_data, tmp_path_factory):
+    """The selected comparisons as futures. They run several at a time, because each leaves most cores idle."""
+    folders = {"sample": medium_data, "odd": write_odd_tables(tmp_path_factory.mktemp("odd"))}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["name"], params["rows"]) for params in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(name, rows): pool.submit(assert_matches_sql, spark, JOBS[name], folders[rows]) for name, rows in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql_with_a_scalable_plan(spark, medium_data, capsys, name):
-    assert_matches_sql(spark, JOBS[name], medium_data).explain()
+@pytest.mark.parametrize(("name", "rows"), [*product(BATCH_JOBS, ["sample"]), *product(STATED_JOBS, ["odd"])])
+def test_job_matches_its_sql_with_a_scalable_plan(comparisons, capsys, name, rows):
+    comparisons[name, rows].result().explain()
     plan = capsys.readouterr().out
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(spark, JOBS[name], odd_data)
-
-
 @pytest.mark.parametrize("name", SPREADING_JOBS)
 def test_job_matches_its_sql_when_groups_are_spread(spark, small_data, as_if_large, name):
     assert_matches_sql(spark, JOBS[name], small_data)
