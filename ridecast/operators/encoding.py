@@ -68,12 +68,13 @@ def with_codes(
 
     Null and unseen categories get ``unknown``. ``code`` may use the columns of both encoding and row.
     """
+    encoded = rows
     for feature, name in names.items():
         categories = (
             encodings.where(F.col("feature") == feature)
             .withColumn(feature, F.col("category").try_cast(rows.schema[feature].dataType))
             .drop("feature", "category")
         )
-        joined = join_lookup(rows, with_known_size(categories), [feature])
-        rows = joined.select(*rows.columns, F.coalesce(code, F.lit(unknown)).alias(name))
-    return rows
+        joined = join_lookup(encoded, with_known_size(categories), [feature], sample_from=rows)
+        encoded = joined.select(*encoded.columns, F.coalesce(code, F.lit(unknown)).alias(name))
+    return encoded

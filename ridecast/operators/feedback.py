@@ -46,14 +46,17 @@ def backfill(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     outcome_columns = ("reported_at", "feedback_id", "actual")
     outcome = F.struct(*outcome_columns)
     reports = latest_reports(feedback).withColumnsRenamed({"received_at": "reported_at", "actual_value": "actual"})
-    origin = first_label({"missing": F.isnull("actual"), "stored": F.isnull("feedback_id")}).otherwise("feedback")
-    return (
-        predictions.withColumn("actual", finite_or_null("actual"))
+    # Most predictions have their own actual, and those bypass the join's shuffle.
+    has_own_actual = is_finite("actual") & F.isnull("feedback_id")
+    filled = (
+        predictions.where(~has_own_actual)
+        .withColumn("actual", finite_or_null("actual"))
         .join(reports.select("prediction_id", outcome.alias("report")), "prediction_id", "left")
-        .withColumn("outcome", F.when(origin == "stored", outcome).otherwise(F.greatest(outcome, "report")))
+        .withColumn("outcome", F.greatest(outcome, "report"))
         .select(*predictions.drop(*outcome_columns).columns, "outcome.*")
-        .withColumn("origin", origin)
+        .withColumn("origin", F.when(F.isnull("actual"), "missing").otherwise("feedback"))
     )
+    return predictions.where(has_own_actual).withColumn("origin", F.lit("stored")).unionByName(filled)
 
 
 def unmatched_reports(feedback: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _latencies_near_percentile(banded: DataFrame, windows: DataFrame, settings:
         .agg(F.count_distinct("request_id").alias("weight"))
     )
     return (
-        join_lookup(per_slice, searches, cell, "inner")
+        join_lookup(per_slice, searches, cell, "inner", sample_from=banded)
         .groupBy(*WINDOW_KEY, "n", "n_smaller", "value")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -13,12 +13,13 @@ from ridecast.functions.columns import first_label, first_match
 from ridecast.functions.times import from_epoch_millis
 from ridecast.operators.gates import with_available_checks
 from ridecast.operators.rides import CATEGORIES, MEASUREMENTS
-from ridecast.operators.runs import latest_values, with_quality
+from ridecast.operators.runs import QUALITY_METRICS, latest_values, with_quality
 from ridecast.settings import Threshold
 from ridecast.skew.groups import last_per_key
 from ridecast.skew.joins import join_lookup, with_keys_in
 from ridecast.skew.running import count_before, last_before, next_value, with_running
 from ridecast.skew.sizing import materialize_if_large, with_known_size
+from ridecast.sources.scratch import materialize
 
 # A version starts with the text "None" as its stage, which is not a null.
 NO_STAGE, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
@@ -37,6 +38,11 @@ def highest_version(among: Column, *details: str) -> Column:
     return F.max(F.when(among, F.struct("version", *details) if details else F.col("version")))
 
 
+def history_of_models(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """The events of the models that the rows name. Served models are usually a tiny part of the registry."""
+    return materialize(with_keys_in(events, rows, ["model_name"]))
+
+
 def current_versions(events: DataFrame) -> DataFrame:
     """Each version's latest event."""
     return last_per_key(events, VERSION_KEY, EVENT_ORDER)
@@ -98,18 +104,17 @@ def production_metadata(events: DataFrame, runs: DataFrame, logs: DataFrame) ->
         )
     )
     ended = runs.select("run_id", from_epoch_millis(F.col("end_time")).alias("last_trained"))
-    return with_quality(join_lookup(models, ended, ["run_id"]).select(*models.columns, "last_trained"), logs)
+    described = join_lookup(with_quality(models, logs), ended, ["run_id"], sample_from=models)
+    return described.select(*models.columns, "last_trained", *QUALITY_METRICS)
 
 
 def unregistered_versions(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The next version numbers, in order of starting, for the finished training runs that no event mentions."""
-    waiting = (
-        runs.where("status = 'FINISHED' AND tags['model_name'] IS NOT NULL AND tags['model_type'] IS NOT NULL")
-        .select(F.col("tags")["model_name"].alias("model_name"), "start_time", "run_id")
-        .join(events.select("run_id").distinct(), "run_id", "left_anti")
-    )
+    trained = runs.where("status = 'FINISHED' AND tags['model_name'] IS NOT NULL AND tags['model_type'] IS NOT NULL")
+    trained = trained.select(F.col("tags")["model_name"].alias("model_name"), "start_time", "run_id")
+    waiting = trained.join(events.select("run_id").distinct(), "run_id", "left_anti")
     highest = events.groupBy("model_name").agg(F.max("version").alias("highest"))
-    queue = join_lookup(waiting, with_known_size(highest), ["model_name"])
+    queue = join_lookup(waiting, with_known_size(highest), ["model_name"], sample_from=trained)
     return with_running(queue, ["model_name"], ["start_time", "run_id"], {"n_ahead": count_before()}).select(
         "model_name",
         (F.coalesce("highest", F.lit(0)) + F.col("n_ahead") + 1).alias("version"),

@@ -107,7 +107,9 @@ def registered_runs(events: DataFrame, runs: DataFrame, logs: DataFrame) -> Data
         *[F.col("params")[name].alias(name) for name in _COMPARED_PARAMS],
     )
     versions = events.select("model_name", "version", "run_id").distinct()
-    compared = materialize_if_large(join_lookup(versions, with_quality(described, logs), ["run_id"], "inner"))
+    compared = materialize_if_large(
+        join_lookup(versions, with_quality(described, logs), ["run_id"], "inner", sample_from=events)
+    )
     ties = compared.where("mae IS NOT NULL").groupBy("model_name", "mae").agg(F.count("*").alias("n_tied"))
     ranks = with_running(ties, ["model_name"], ["mae"], {"n_better": sum_before(F.col("n_tied"))})
     mae_rank = (F.col("n_better") + 1).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.columns import struct_of
 from ridecast.operators.registry import EVENT_ORDER, PRODUCTION, VERSION_KEY, in_stage
-from ridecast.skew.joins import hashable_columns, with_keys_in
+from ridecast.skew.joins import hashable_columns
 from ridecast.skew.running import last_before, next_value, with_running, with_running_in_small_groups
 from ridecast.skew.sizing import rows_per_task
 from ridecast.sources.scratch import materialize
@@ -33,11 +33,6 @@ class _HistorySize(NamedTuple):
         return self.total <= MAX_BROADCAST_EVENTS and self.longest <= MAX_BROADCAST_EVENTS_PER_MODEL
 
 
-def history_of_models(events: DataFrame, rows: DataFrame) -> DataFrame:
-    """The events of the models that the rows name. These are usually a tiny part of the registry."""
-    return materialize(with_keys_in(events, rows, ["model_name"]))
-
-
 def with_live_version(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
     """Add the ``version`` of each row's model that was live at the row's time; an event at that very time applies.
 

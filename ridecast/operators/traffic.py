@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ridecast.functions.columns import labelled_rows
 from ridecast.functions.numbers import finite_or_null, is_finite
 from ridecast.functions.times import period_start
-from ridecast.operators.timeline import history_of_models, with_live_version
+from ridecast.operators.registry import history_of_models
+from ridecast.operators.timeline import with_live_version
 from ridecast.settings import ServiceSettings
 from ridecast.skew.groups import top_per_key
 from ridecast.skew.joins import join_lookup

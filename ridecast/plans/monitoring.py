@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import alerts, health, rollbacks, traffic
+from ridecast.operators.registry import history_of_models
 from ridecast.settings import DEFAULTS, Settings
 from ridecast.sources.tables import DataDir, read_table, read_tables
 
@@ -83,7 +84,8 @@ def rollback_chain(spark: SparkSession, data_dir: DataDir, settings: Settings =
     Each restored version is safe for its probation, after which the next alert takes the model down
     another version. Returns one row per such step, and changes nothing.
     """
-    telemetry, events = read_tables(spark, data_dir, "telemetry", "registry_events")
+    telemetry = read_table(spark, data_dir, "telemetry")
+    events = history_of_models(read_table(spark, data_dir, "registry_events"), telemetry)
     steps = rollbacks.successive_rollbacks(
         alerts.model_alerts(telemetry, settings.monitor),
         rollbacks.possible_rollbacks(events),

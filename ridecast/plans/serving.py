@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ridecast.functions.times import weekday_and_hour
 from ridecast.models.scoring import Scorer
 from ridecast.operators import requests
-from ridecast.operators.registry import live_versions
+from ridecast.operators.registry import history_of_models, live_versions
 from ridecast.operators.rides import NETWORK_INPUTS
-from ridecast.operators.timeline import history_of_models, with_live_version
+from ridecast.operators.timeline import with_live_version
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
 from ridecast.skew.groups import drop_copies

@@ -21,19 +21,23 @@ _MAX_SALTS = 4096
 _STREAM_SALTS = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` table that has one row per key, or a small fixed number of them.
 
     A lookup within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled:
     the rows of each hot key are salted, and that key's lookup row is repeated once per salt. The sample
-    that finds hot keys decides only where rows go, never which rows match.
+    that finds hot keys decides only where rows go, never which rows match. If ``rows`` are costly to
+    compute, ``sample_from`` can name cheaper ones with the same keys.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, keys)
+    sampled = rows if sample_from is None else sample_from
+    salts = F.lit(_STREAM_SALTS) if sampled.isStreaming else _salts_per_key(sampled, keys)
     if salts is None:
         return rows.join(lookup, keys, how)
     # The partition number tells identical rows apart and, unlike a random salt, survives a task's retry.

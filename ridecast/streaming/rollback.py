@@ -7,9 +7,9 @@ from ridecast.functions.times import minutes
 from ridecast.models.scoring import Scorer
 from ridecast.operators import health, rollbacks
 from ridecast.operators.alerts import model_alerts
-from ridecast.operators.registry import VERSION_KEY, live_versions
+from ridecast.operators.registry import VERSION_KEY, history_of_models, live_versions
 from ridecast.operators.requests import OK
-from ridecast.operators.timeline import history_of_models, with_live_version
+from ridecast.operators.timeline import with_live_version
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, MonitorSettings, Settings
 from ridecast.skew.joins import join_lookup
@@ -42,7 +42,7 @@ def monitor_and_rollback(
     rolls_back = F.isnotnull("previous") & F.lit(settings.monitor.auto_rollback)
 
     def handle_batch(alerts: DataFrame, batch_id: int) -> None:
-        targets = rollbacks.rollback_targets(registry.events(excluding="monitor-*"))
+        targets = rollbacks.rollback_targets(history_of_models(registry.events(excluding="monitor-*"), alerts))
         triggered = materialize(rollbacks.first_triggers(alerts, targets))
         triggered = triggered.withColumns({"rolled_back": rolls_back, "batch_id": F.lit(batch_id)})
         undecided = triggered.join(decisions.read(before_batch=batch_id), "model_name", "left_anti")
@@ -102,21 +102,22 @@ def serve_with_live_rollback(
         spark, lambda: Registry(spark, runner.folder, data_dir), lambda: Scorer(weights)
     )
 
-    def check_health(requests: DataFrame, events: DataFrame, batch_id: int) -> DataFrame:
+    def watch(requests: DataFrame, events: DataFrame, batch_id: int, change: str) -> None:
         unsaved = materialize(live_versions(events).join(weights, VERSION_KEY, "left_anti"))
         added = histograms.append(batch_id, health.latency_histograms(_with_failures(requests, unsaved), monitor))
         # Later slices are read too, to tell which checks have already been made.
         reach = {"minutes_before": monitor.window_minutes, "minutes_after": settings.stream.history_hours * 60}
         alerts = materialize(health.new_alerts(added, histograms.around(batch_id, added, **reach), monitor))
-        return _due_rollbacks(alerts, events, weights, unsaved, monitor)
+        if not alerts.isEmpty():
+            due = materialize(_due_rollbacks(alerts, events, weights, unsaved, monitor))
+            _roll_back(registry, runner.folder, change, due, F.col("checked_at").alias("changed_at"))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
         change = f"serving-{batch_id}"
         new = materialize(responses.unseen(batch_id, requests, "request_id"))
         events = history_of_models(registry.events(excluding=change), new)
         if monitor.auto_rollback:
-            due = materialize(check_health(new, events, batch_id))
-            _roll_back(registry, runner.folder, change, due, F.col("checked_at").alias("changed_at"))
+            watch(new, events, batch_id, change)
         routed = with_live_version(new, "received_at", events.unionByName(registry.events_of(change)))
         responses.append(batch_id, answer(routed, scorer, settings.service.confidence))
 

@@ -9,7 +9,7 @@ from ridecast.operators.registry import VERSION_KEY, live_versions
 from ridecast.operators.requests import OK
 from ridecast.operators.traffic import CALLER_MINUTE, rate_breaches
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.skew.joins import join_lookup
+from ridecast.skew.joins import join_lookup, with_keys_in
 from ridecast.sources.scratch import materialize
 from ridecast.sources.tables import DataDir, read_tables
 from ridecast.streaming.answers import REJECTIONS_SCHEMA, RESPONSES_SCHEMA, answer, checked_requests
@@ -33,7 +33,8 @@ def request_scoring_stream(
     responses = runner.history("responses", RESPONSES_SCHEMA, "received_at")
     rejected = runner.history("rejected_requests", REJECTIONS_SCHEMA, "received_at")
     events, weights = read_tables(spark, data_dir, "registry_events", "model_weights")
-    served = materialize(weights.join(live_versions(events), VERSION_KEY, "left_semi"))
+    live = live_versions(with_keys_in(events, weights, ["model_name"]))
+    served = materialize(weights.join(live, VERSION_KEY, "left_semi"))
     scorer = Scorer(served)
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
