@@ -1,6 +1,5 @@
 """Numbers that may be missing, NaN, infinite or still text. A number is *finite* if it is none of the first three."""
 
-import math
 import sys
 
 from pyspark.sql import Column
@@ -60,14 +59,20 @@ def json_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_JSON_NUMBER}\z"), text.try_cast("double"))
 
 
+def is_finite_json_number(text: Column) -> Column:
+    """Whether the text is a JSON number that a double can hold. Never null."""
+    return finite_or_null(json_number(text)).isNotNull()
+
+
 def all_finite_json_numbers(texts: Column) -> Column:
     """Whether every element of an array of texts is a finite JSON number.
 
-    One match on the joined texts does the work of a lambda per element, which would switch off code
-    generation for the whole stage. A comma within an element would pass as a separator, so it is ruled out.
+    Nearly all arrays hold plain decimals, which one match on the joined texts accepts, unless a comma
+    within an element passes as a separator. Only the other arrays are checked element by element.
+
+    The lambda also keeps the check out of whole-stage code generation. That is several times faster for
+    texts from Parquet, which would otherwise be decoded again at every access.
     """
     joined = F.concat(F.array_join(texts, ",", "null"), F.lit(","))
-    all_plain, all_numbers = (joined.rlike(rf"\A(?:{number},)*+\z") for number in (_PLAIN_NUMBER, _JSON_NUMBER))
-    overflows = F.arrays_overlap(texts.try_cast("array<double>"), F.lit([math.inf, -math.inf]))
-    has_own_comma = F.concat_ws("", texts).contains(",")
-    return ((all_plain | (all_numbers & ~overflows)) & ~has_own_comma) | (F.size(texts) == 0)
+    all_plain = joined.rlike(rf"\A(?:{_PLAIN_NUMBER},)*+\z") & ~F.concat_ws("", texts).contains(",")
+    return all_plain | F.forall(texts, is_finite_json_number)

@@ -1,4 +1,4 @@
-"""Judging monitoring snapshots, and following each serving instance in and out of trouble."""
+"""Checking monitoring snapshots, and following each serving instance in and out of trouble."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -72,7 +72,7 @@ def group_errors(predictions: DataFrame, runs: DataFrame, *others: str) -> DataF
 
 
 def group_metrics(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
-    """Each group's regression metrics, pooled over its runs, and whether it is large enough to judge."""
+    """Each group's regression metrics, pooled over its runs, and whether it has the minimum sample."""
     return errors.groupBy(*GROUP_KEY).agg(
         F.count("*").alias("n"),
         F.count_distinct("run_id").alias("n_runs"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import all_of, computed_once, first_label, first_match, labelled_rows
-from ridecast.functions.numbers import all_finite_json_numbers, finite_or_null, json_number
+from ridecast.functions.numbers import all_finite_json_numbers, finite_or_null, is_finite_json_number, json_number
 from ridecast.functions.times import parse_iso_time, weekday_and_hour
 from ridecast.operators.rides import MEASUREMENTS
 from ridecast.operators.scaling import fit_scaler
@@ -37,7 +37,7 @@ def with_verdict(requests: DataFrame) -> DataFrame:
     """
     features, problem = F.col("features"), F.col("problem")
     missing_field = first_label({name: F.isnull(name) for name in REQUIRED_FIELDS})
-    not_numeric = F.map_filter(features, lambda _, text: finite_or_null(json_number(text)).isNull())
+    not_numeric = F.map_filter(features, lambda _, text: ~is_finite_json_number(text))
     missing_feature = first_label(
         {name: features[name].isNull() for name in MEASUREMENTS}
         | {" or ".join(TIME_FEATURES): all_of(features[name].isNull() for name in TIME_FEATURES)}

@@ -2,5 +2,5 @@
 
 Jobs that write also take ``output_dir``; without it they write to a fresh folder under
 ``spark.checkpoint.dir``. Beside each module, ``*_sql.py`` states the same results in DuckDB SQL,
-which the tests compare the jobs with.
+which the tests compare the jobs with. ``inputs`` and ``tracked_training`` hold shared steps, not jobs.
 """

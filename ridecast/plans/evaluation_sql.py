@@ -4,9 +4,9 @@ from ridecast.plans.features_sql import RIDES
 from ridecast.plans.registry_sql import MODELS
 from ridecast.plans.serving_sql import network_outputs
 
-# The predictions with finite values, as ``judged``.
-JUDGED = """
-    judged AS (
+# The predictions with finite values, as ``measurable``.
+MEASURABLE = """
+    measurable AS (
         SELECT *, abs(actual - predicted) AS error FROM run_predictions
         WHERE isfinite(actual) AND isfinite(predicted))"""
 
@@ -49,39 +49,39 @@ STAGING_VS_PRODUCTION = f"""
     WHERE s.stage = 'Staging'"""
 
 RUN_ERROR_METRICS = f"""
-    WITH {JUDGED}
+    WITH {MEASURABLE}
     SELECT run_id, count(error) AS n, count(*) - n AS n_skipped, count(*) FILTER (actual = 0) AS n_zero_actual,
            {ERRORS}, {MAPE}, {_R2}, min(actual) AS min_actual, max(actual) AS max_actual
-    FROM (SELECT prediction_id, run_id FROM run_predictions) LEFT JOIN judged USING (prediction_id, run_id)
+    FROM (SELECT prediction_id, run_id FROM run_predictions) LEFT JOIN measurable USING (prediction_id, run_id)
     GROUP BY run_id"""
 
 RESIDUAL_DENSITY = f"""
-    WITH {JUDGED}
+    WITH {MEASURABLE}
     SELECT experiment_id, floor(predicted) AS predicted_cell, floor(actual - predicted) AS residual_cell, count(*) AS n
-    FROM judged JOIN runs USING (run_id) GROUP BY ALL"""
+    FROM measurable JOIN runs USING (run_id) GROUP BY ALL"""
 
 ERROR_BY_ROUTE_TYPE_AND_HOUR = f"""
-    WITH {JUDGED}
+    WITH {MEASURABLE}
     SELECT route_type, hour(predicted_at)::int AS hour_of_day, count(*) AS n, {ERRORS},
            count(*) FILTER (predicted < actual) AS n_under
-    FROM judged LEFT JOIN routes USING (route_id) GROUP BY ALL"""
+    FROM measurable LEFT JOIN routes USING (route_id) GROUP BY ALL"""
 
 WORST_ROUTES_PER_VERSION = f"""
-    WITH {JUDGED},
+    WITH {MEASURABLE},
     totals AS (
         SELECT tags['model_name'] AS model_name, tags['model_version'] AS model_version, route_id, count(*) AS n,
                sum(error) AS total_error
-        FROM judged JOIN runs USING (run_id)
+        FROM measurable JOIN runs USING (run_id)
         WHERE model_name IS NOT NULL AND model_version IS NOT NULL AND route_id IS NOT NULL GROUP BY ALL)
     SELECT model_name, model_version, route_id, row_number() OVER (w ORDER BY total_error DESC, route_id)::int AS place,
            n, total_error, total_error / n AS mae, total_error / nullif(sum(total_error) OVER w, 0) AS error_share
     FROM totals WINDOW w AS (PARTITION BY model_name, model_version) QUALIFY place <= 10"""
 
 PREDICTION_INTERVALS = f"""
-    WITH {JUDGED},
+    WITH {MEASURABLE},
     widths AS (
         SELECT run_id, count(*) AS n, list(error ORDER BY error)[(95 * count(*) + 99) // 100] AS half_width
-        FROM judged GROUP BY run_id)
+        FROM measurable GROUP BY run_id)
     SELECT prediction_id, run_id, predicted, coalesce(n, 0) AS n_errors, half_width,
            predicted - half_width AS lower_bound, predicted + half_width AS upper_bound
     FROM run_predictions LEFT JOIN widths USING (run_id)

@@ -1,13 +1,13 @@
 """The results of the A/B jobs, stated in DuckDB SQL. DuckDB has no t distribution, so the tests are missing."""
 
-from ridecast.plans.evaluation_sql import ERRORS, EXPLAINED, JUDGED, MAPE
+from ridecast.plans.evaluation_sql import ERRORS, EXPLAINED, MEASURABLE, MAPE
 from ridecast.plans.features_sql import bucket, finite
 
-# The judged predictions of both groups, as ``errors``.
+# The measurable predictions of both groups, as ``errors``.
 GROUP_ERRORS = f"""
-    {JUDGED},
+    {MEASURABLE},
     errors AS (
-        SELECT judged.*, experiment_id, tags['group'] AS ab_group FROM judged JOIN runs USING (run_id)
+        SELECT measurable.*, experiment_id, tags['group'] AS ab_group FROM measurable JOIN runs USING (run_id)
         WHERE ab_group IN ('control', 'treatment'))"""
 
 TRAFFIC_SPLIT = f"""

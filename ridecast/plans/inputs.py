@@ -1,4 +1,4 @@
-"""The data sets that several jobs start from."""
+"""Finding the schedule that the demonstration jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -63,14 +63,14 @@ EARLY_STOPPING_REPLAY = f"""
         SELECT run_id, step, {finite("metric_value")} AS loss FROM run_logs
         WHERE kind = 'metric' AND name = 'val_loss' AND step IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at DESC, log_id DESC) = 1),
-    judged AS (
+    compared AS (
         SELECT *, coalesce(loss < coalesce(min(loss) OVER (
             PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ), 'inf'), false) AS improves
         FROM curve),
     counted AS (
         SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY step ROWS 4 PRECEDING) AS stalled
-        FROM judged),
+        FROM compared),
     stopped AS (SELECT *, min(step) FILTER (stalled = 5) OVER (PARTITION BY run_id) AS stop_step FROM counted)
     SELECT run_id, count(*) AS n_steps, stop_step,
            max(step) FILTER (improves AND coalesce(step < stop_step, true)) AS best_step,

@@ -1,4 +1,4 @@
-"""Training: train rides fit a model, val rides stop it, and test rides only judge it.
+"""Training: train rides fit a model, val rides stop it, and test rides only measure it.
 
 Models are saved under ``models/RUN_ID`` in the output folder, runs are logged under ``tracking``, and
 versions are registered in the folder's copy of the registry.

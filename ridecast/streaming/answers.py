@@ -15,6 +15,7 @@ RESPONSES_SCHEMA = f"{REJECTIONS_SCHEMA}, model_version bigint, prediction doubl
 
 def checked_requests(requests: DataFrame, *others: str) -> DataFrame:
     """Requests reduced to their verdict, their network inputs and some other columns."""
+    # In this order the inputs and the checks read the feature map in the same projection.
     return with_verdict(with_network_inputs(requests)).select(
         "request_id", "received_at", "model_name", "status", "problem", "field", *NETWORK_INPUTS, *others
     )

@@ -97,6 +97,17 @@ def test_loading_types_quarantines_and_replaces(spark, odd_feeds, out, tmp_path)
     assert store.quarantine().count() == 0
 
 
+def test_a_load_that_stopped_before_its_report_shows_nowhere(spark, data, out, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    feeds.feed_load(spark, deliver(data, 1, {"routes.txt": "route_id\nfirst"}), out)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("ridecast.stores.feeds.load_report", stop)
+        feeds.feed_load(spark, deliver(tmp_path / "second", 1, {"routes.txt": "route_id\nsecond"}), out)
+    assert tuples(FeedStore(spark, out).table("routes.txt"), "route_id") == [("first",)]
+
+
 def test_feeds_can_be_folders_of_files(spark, data):
     Path(data, "7").mkdir(parents=True)
     Path(data, "7", "stops.txt").write_text("stop_id,stop_name\na,Süd\na,Nord\n", encoding="utf-8-sig")

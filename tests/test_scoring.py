@@ -1,4 +1,4 @@
-"""Validating requests, scoring with saved networks and judging the predictions."""
+"""Validating requests, scoring with saved networks and measuring the predictions."""
 
 import pytest
 

@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from ridecast.plans.serving_sql import REQUESTS
 from ridecast.settings import DEFAULTS
+from ridecast.sources import files
+from ridecast.sources.scratch import shared_folder
 from ridecast.sources.tables import read_table
 from ridecast.stores.registry import Registry
 from ridecast.streaming import experiments, feedback, feeds, monitoring, registry, rollback, serving
@@ -166,6 +168,15 @@ def test_monitor_only_reports_when_switched_off(spark, data, out, three_versions
     assert Registry(spark, out).events().count() == 4
 
 
+def test_a_stream_leaves_no_scratch_tables(spark, data, three_versions):
+    def scratch_tables():
+        return [name for name in files.names_in(spark, shared_folder(spark)) if "scratch" in name]
+
+    before = scratch_tables()
+    decisions = rollback.monitor_and_rollback(spark, put(data, "telemetry", [snapshot(1, 20, 0.5)]))
+    assert scratch_tables() == before and decisions.count() == 1
+
+
 def test_a_polling_stream_stops_when_its_time_is_up(spark, data, out):
     put(data, "registry_events", [])
     registry.registry_state_stream(spark, data, out, DEFAULTS.changed(stream={"poll_seconds": 1, "run_seconds": 1}))

@@ -1,6 +1,7 @@
 """Reading inputs, and the tables that survive repeated and interrupted writes."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -47,6 +48,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_append_only_table_takes_an_entry_once_and_hides_an_uncommitted_one(spark, out):
     table = AppendOnlyTable(spark, out, "log", "id bigint")
     assert table.read().count() == 0

@@ -42,6 +42,12 @@ def test_a_short_history_is_broadcast(assert_matches_replay):
     assert_matches_replay()
 
 
+def test_a_long_history_with_few_changes_is_broadcast_too(assert_matches_replay, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_BROADCAST_EVENTS", 100)
+    monkeypatch.delattr(timeline, "_merge_by_time")
+    assert_matches_replay()
+
+
 def test_a_long_history_is_cut_and_sorted_in(assert_matches_replay, as_if_large, monkeypatch):
     monkeypatch.setattr(timeline, "MAX_BROADCAST_EVENTS", 0)
     assert_matches_replay()
