@@ -152,7 +152,7 @@ def feed_lines(feed_files: DataFrame, *file_names: str) -> DataFrame:
     # Every step down to the explosion runs once per file.
     headed = (
         feed_files.where(F.col("file_name").isin(*file_names))
-        .select(*origin, computed_once(lines=F.split("content", r"\r?\n")))
+        .select(*origin, computed_once(lines=F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")))
         .withColumn("header", F.get(F.array_remove("lines", ""), 0))
         .withColumns({"header_no": F.array_position("lines", F.col("header")), "names": F.split("header", ",")})
         .withColumn("positions", F.transform(known_columns(file_names), lambda name: F.array_position("names", name)))
