@@ -4,21 +4,18 @@ Spark's adaptive skew join doesn't apply when one side was just aggregated on th
 the next step relies on the join's partitioning. Both are common here, so hot keys are salted instead.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.skew.sizing import fits_broadcast, is_small, rows_per_task, with_known_size
+from ridecast.functions.columns import first_match
+from ridecast.skew.sizing import fits_broadcast, is_small, rows_per_task, shuffle_partitions, with_known_size
 
 # A key with as many rows as one task may take is expected this often in the sample.
 _SAMPLE_HITS = 20
-# A key beyond the most frequent thousand holds under a thousandth of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 1000
-_MAX_SALTS = 4096
-# A stream can't be sampled in advance, so all of its keys are spread this wide.
-_STREAM_SALTS = 16
+# Keys and salts land on tasks by hash, so several per task are needed for an even spread.
+_PIECES_PER_TASK = 4
 
 
 def join_lookup(
@@ -26,25 +23,35 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` table that has one row per key, or a small fixed number of them.
 
-    A lookup within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled:
-    the rows of each hot key are salted, and that key's lookup row is repeated once per salt. The sample
-    that finds hot keys decides only where rows go, never which rows match. If ``rows`` are costly to
-    compute, ``sample_from`` can name cheaper ones with the same keys.
-
+    A lookup within the session's broadcast threshold is broadcast; any other goes through ``salted_join``.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    sampled = rows if sample_from is None else sample_from
-    salts = F.lit(_STREAM_SALTS) if sampled.isStreaming else _salts_per_key(sampled, keys)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, sample_from)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """As ``join_lookup``, but always by shuffling both sides.
+
+    Each hot key gets as many salts as its size asks for, and its lookup row is repeated once per salt. The
+    sample that finds hot keys decides only where rows go, never which rows match. If ``rows`` are costly to
+    compute, ``sample_from`` can name cheaper ones with the same keys.
+    """
+    keys = list(keys)
+    salts = _salts_per_key(rows if sample_from is None else sample_from, keys)
+    # The hints keep Spark from broadcasting a lookup whose files are small but whose rows aren't.
     if salts is None:
-        return rows.join(lookup, keys, how)
-    # The partition number tells identical rows apart and, unlike a random salt, survives a task's retry.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), salts))
+        return rows.join(lookup.hint("merge"), keys, how)
+    # The first other column is a table's id. With the partition number it spreads even identical rows and,
+    # unlike a random salt, survives a task's retry.
+    row_id = [name for name in hashable_columns(rows) if name not in keys][:1]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *row_id), salts))
     same_key_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     repeated = same_key_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +65,11 @@ def hashable_columns(rows: DataFrame) -> list[str]:
 
 
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
-    """Over how many salts a row's key is spread, or None if no key is hot."""
+    """Over how many salts a row's key is spread, or None if no key is hot.
+
+    A key is hot if it has more rows than a task may take of one key, and more than a quarter of an average
+    task's. At most four keys per task can be that large, which bounds what is collected.
+    """
     if is_small(rows):
         return None
     limit = rows_per_task(rows.sparkSession)
@@ -68,13 +79,13 @@ def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
         .groupBy("key_hash")
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
-        .take(_MAX_HOT_KEYS)
+        .agg((F.count("*") / fraction / limit).alias("tasks"))
+        .where("tasks > 1")
+        .orderBy(F.desc("tasks"))
+        .limit(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+        .groupBy(F.ceil(F.log2("tasks")).alias("doublings"))
+        .agg(F.collect_list("key_hash").alias("key_hashes"))
+        .collect()
     )
-    if not hot:
-        return None
-    # Salts land on tasks by hash, so several per task are needed for an even spread.
-    salts = min(_MAX_SALTS, 4 * math.ceil(hot[0].size / limit))
-    return F.when(key_hash.isin([key.key_hash for key in hot]), salts).otherwise(1)
+    cases = [(key_hash.isin(size.key_hashes), _PIECES_PER_TASK << size.doublings) for size in hot]
+    return first_match(cases).otherwise(1) if cases else None

@@ -1,6 +1,8 @@
 """The size checks behind every broadcast, and behind every choice between a plain and a skew-proof plan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ridecast.sources.scratch import materialize
 
@@ -8,6 +10,7 @@ from ridecast.sources.scratch import materialize
 ROWS_PER_TASK_OPTION = "spark.ridecast.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 100_000
 _STORED_BYTES_PER_ROW = 32
+_FIELD_BYTES = "8L"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -20,9 +23,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _is_within(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    """Whether the rows, once decoded, are within the session's broadcast threshold.
+
+    Rows with large inputs are refused unread. The others are measured, since compression and explodes can
+    hide any amount of data behind a small file.
+    """
+    limit = broadcast_threshold(rows.sparkSession)
+    return _is_within(rows, limit) and rows.agg(decoded_bytes(rows.schema)).first()[0] <= limit
+
+
+def decoded_bytes(schema: StructType) -> Column:
+    """An aggregate: the memory that rows take, at eight bytes a value plus the length of texts and binaries."""
+    row = " + ".join(_value_bytes(_quoted(field.name), field.dataType) for field in schema)
+    return F.expr(f"coalesce(sum({row}), 0)")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,9 +57,9 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Prepare a filtered or aggregated lookup table for a join.
 
-    Its size can't be told from its inputs, so unless even those are small it is written and measured.
+    Its size can't be told from its inputs, so unless even those are small it is written first.
     """
-    return rows if fits_broadcast(rows) else materialize_if_large(rows)
+    return rows if _is_within(rows, broadcast_threshold(rows.sparkSession)) else materialize_if_large(rows)
 
 
 def _is_within(rows: DataFrame, limit_bytes: int) -> bool:
@@ -53,3 +72,24 @@ def _is_within(rows: DataFrame, limit_bytes: int) -> bool:
     inputs = query.analyzed().collectLeaves()
     input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
     return input_bytes <= limit_bytes or int(query.optimizedPlan().stats().sizeInBytes()) <= limit_bytes
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the decoded size of one value."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_value_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        case ArrayType():
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _value_bytes(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return _FIELD_BYTES
+    return f"{_FIELD_BYTES} + coalesce({content}, 0)"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
