@@ -30,6 +30,12 @@ class Measured:
         """Some of the columns, possibly renamed. The size stays an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def among(self, others: Self, key: str) -> Self:
+        """Ahead of a join to the others, drop the rows whose key they lack, if that takes no shuffle."""
+        if not _fits_broadcast(others):
+            return self
+        return replace(self, rows=self.rows.join(F.broadcast(others.rows.select(key)), key, "left_semi"))
+
 
 def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Write the rows to the shared folder, and take their size and the given aggregates in the same pass."""

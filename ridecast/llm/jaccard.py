@@ -232,10 +232,12 @@ def _tiled_join(left: DataFrame, n_left: str, right: DataFrame, n_right: str) ->
 def _verified(candidates: DataFrame, profiles: Measured, similarity: Similarity) -> DataFrame:
     """The links among pairs of ids: those that share a prefix token under every order, and then enough shingles."""
     ordered = candidates.toDF("a", "b").selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id")
-    pairs = stored = measure(ordered.distinct()).rows
+    stored = measure(ordered.distinct())
+    pairs = stored.rows
     for side in ("left", "right"):
         key, profile = f"{side}_id", F.struct("size", "tokens", "other_prefixes").alias(side)
-        pairs = attach(pairs, profiles.select(F.col("doc_id").alias(key), profile), [key], "inner", stored)
+        needed = profiles.select(F.col("doc_id").alias(key), profile).among(stored, key)
+        pairs = attach(pairs, needed, [key], "inner", stored.rows)
     share_prefixes = all_of(
         F.arrays_overlap(F.col("left.other_prefixes")[order], F.col("right.other_prefixes")[order])
         for order in range(similarity.n_orders - 1)

@@ -45,7 +45,8 @@ def shared_tokens(texts: DataFrame, width: int, n_documents: int, n_postings: in
 
     Shingles that occur in exactly the same documents are interchangeable in any intersection, so they become
     one token whose weight is their number; ``frequency`` is the number of those documents. Two near copies
-    thus share one token instead of hundreds of shingles. Postings are shuffled once, packed into arrays.
+    thus share one token instead of hundreds of shingles. Postings are shuffled once, packed into arrays, and the
+    result is partitioned by document.
 
     A shingle that is in very many documents has its postings spread over all buckets. It stays a token of its
     own, and its frequency is an estimate that is the same everywhere.
@@ -63,6 +64,7 @@ def shared_tokens(texts: DataFrame, width: int, n_documents: int, n_postings: in
             lambda postings: _tokens_of_bucket(postings, *hot.value),
             "doc_id bigint, token bigint, frequency bigint, weight bigint",
         )
+        .repartition("doc_id")
         .groupBy("doc_id", "token", "frequency")
         .agg(F.sum("weight").alias("weight"))
     )
