@@ -36,7 +36,9 @@ class ContentStore:
             suppliers = heads.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("place"))
             if self.payloads.entries():
                 suppliers = suppliers.join(self.payloads.read(), "digest", "left_anti")
-            new = attach_by_id(records, measure(suppliers.select("place.*")), _PLACE, "left_semi")
+            short_place = {"archive": F.xxhash64("archive")}
+            places = measure(suppliers.select("place.*").withColumns(short_place))
+            new = attach_by_id(records.withColumns(short_place), places, _PLACE, "left_semi")
             self.payloads.append(crawl, new.select("digest", "payload"))
             self.heads.append(crawl, heads)
 
