@@ -65,7 +65,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``representative_id``.
 
     The component is the smallest id that can be reached by links. It is exact, but a pair that is already
-    connected isn't compared. While many comparisons are left, each document is first tried against one pivot,
+    connected isn't compared. While many comparisons are left, each document is first tried against two pivots,
     which connects a family of near copies at linear cost. Then all candidates in different components are
     verified.
     """
@@ -159,7 +159,7 @@ def _open_buckets(entries: DataFrame, attempt: int) -> Measured:
     """
     draw = F.xxhash64("doc_id", "token", F.lit(attempt))
     rank = draw if attempt else F.col("size") - F.col("reach")
-    pivot = struct_of(rank=rank, draw=draw, doc_id=F.col("doc_id"), size=F.col("size"), reach=F.col("reach"))
+    pivot = F.struct(rank.alias("rank"), draw.alias("draw"), "doc_id", "size", "reach", "component")
     buckets = (
         entries.groupBy("token", "component")
         .agg(F.count("*").alias("n"), F.count_if("early").alias("n_early"), F.min(pivot).alias("pivot"))
@@ -185,13 +185,14 @@ def _open_buckets(entries: DataFrame, attempt: int) -> Measured:
 
 
 def _pivot_pairs(holders: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with the most promising pivot among its tokens."""
+    """Each document with two pivots from other components: its most crowded token's, and its most promising."""
     overlap, size, pivot_size = F.least("reach", "pivot.reach"), F.col("size"), F.col("pivot.size")
-    promise = struct_of(share=overlap / (size + pivot_size), draw=F.col("pivot.draw"))
+    merits = (F.col("n_early") + F.col("n_late"), overlap / (size + pivot_size))
+    picks = [F.max_by("pivot.doc_id", F.struct(merit, "pivot.draw")) for merit in merits]
     return (
-        holders.where(similarity.is_reached(overlap, size, pivot_size) & (F.col("doc_id") != F.col("pivot.doc_id")))
+        holders.where(similarity.is_reached(overlap, size, pivot_size) & F.expr("component <> pivot.component"))
         .groupBy("doc_id")
-        .agg(F.max_by("pivot.doc_id", promise))
+        .agg(F.explode(F.array_distinct(F.array(*picks))))
     )
 
 

@@ -104,14 +104,15 @@ def _pack_unless_first(lane: int, sizes: Sequence[int], room: int) -> Sequence[i
 
 
 def _pack_lanes(items: DataFrame, lane: Column, pack: Callable[[int, Sequence[int]], Sequence[int]]) -> DataFrame:
-    """Per item: its ``lane``, its ``bin`` there, and that bin's first item, which names it as a ``parcel``."""
+    """Add each item's ``lane``, its ``bin`` there, and that bin's first item, which names it as a ``parcel``."""
 
     def pack_lane(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("item", "ascending")])
         bins = pack(rows["lane"][0].as_py(), rows["size"].to_pylist())
         first_items: dict[int, int] = {}
         parcels = [first_items.setdefault(number, item) for number, item in zip(bins, rows["item"].to_pylist())]
-        return pa.table({"item": rows["item"], "lane": rows["lane"], "bin": pa.array(bins), "parcel": parcels})
+        return rows.append_column("bin", pa.array(bins)).append_column("parcel", pa.array(parcels))
 
     lanes = items.withColumn("lane", lane).groupBy("lane")
-    return materialize(lanes.applyInArrow(pack_lane, "item bigint, lane bigint, bin bigint, parcel bigint"))
+    schema = "item bigint, size bigint, lane bigint, bin bigint, parcel bigint"
+    return materialize(lanes.applyInArrow(pack_lane, schema))

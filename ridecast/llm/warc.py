@@ -156,7 +156,8 @@ def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     rows, n_bytes = [], 0
     for archive, own_pieces in groupby(pieces, itemgetter(0)):
         stream = _Stream(map(itemgetter(1), own_pieces))
-        while stream.peek(0, 1):
+        # The text source doesn't say whether an archive's last piece had its separator, so one may be left over.
+        while stream.peek(0, len(_BLANK_LINE) + 1) not in (b"", _BLANK_LINE):
             record = {"archive": archive, "offset": stream.offset} | _take_record(stream)
             rows.append(record | {"digest": hashlib.sha256(record["payload"]).hexdigest()})
             n_bytes += stream.offset - record["offset"]
