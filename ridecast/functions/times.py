@@ -50,11 +50,6 @@ def period_start(name: str, length_minutes: int) -> Column:
     return F.window(name, f"{length_minutes} minutes")["start"]
 
 
-def period_number(moment: Column, length_hours: int) -> Column:
-    """Which period of the given length the moment falls in, counted from 1970."""
-    return F.floor((F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)) / length_hours)
-
-
 def compact_stamp(moment: Column) -> Column:
     """The moment as ``yyyyMMdd_HHmmss``. ``date_format`` would shift times that the session's zone skips."""
     return F.translate(F.substring_index(moment.cast("string"), ".", 1), " -:", "_")

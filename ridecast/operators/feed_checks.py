@@ -35,7 +35,7 @@ def duplicate_keys(feed_files: DataFrame) -> DataFrame:
     """Keys that several records of one file share. One variant means a plain repeat, more mean a conflict."""
     key_value = by_file_name({name: _key_text(name) for name in PRIMARY_KEYS})
     return (
-        feed_lines(feed_files.repartition("feed_id", "file_name"), *PRIMARY_KEYS)
+        feed_lines(feed_files, *PRIMARY_KEYS)
         .where("NOT ragged")
         .groupBy("feed_id", "file_name", key_value.alias("key_value"), "line")
         .agg(F.count("*").alias("n_copies"))
@@ -87,7 +87,7 @@ def orphan_references(feed_files: DataFrame) -> DataFrame:
     uses = {name: F.count_if(F.col("file_name") == name).alias(name) for name in FOREIGN_KEYS}
     per_file = labelled_rows("file_name", {name: {"n_records": F.col(f"`{name}`")} for name in uses})
     return (
-        feed_lines(feed_files.repartition("feed_id"))
+        feed_lines(feed_files)
         .where("NOT ragged")
         .select("feed_id", "file_name", F.inline(by_file_name({name: _mentioned_ids(name) for name in FEED_FILES})))
         .where("id IS NOT NULL")

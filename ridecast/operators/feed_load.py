@@ -4,11 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import all_of
-from ridecast.sources.feeds import FEED_FILES, by_file_name, feed_lines, field_text, line_fault
+from ridecast.sources.feeds import FEED_FILES, by_file_name, content_hash, feed_lines, field_text, line_fault
 
 # The files without which no model can be trained on a feed.
 NEEDED_FOR_TRAINING = ("routes.txt", "stop_times.txt", "stops.txt", "trips.txt")
 
+# The id that a record can't do without. A feed with a single agency may leave out that one's.
+_ID_COLUMNS = {
+    "calendar.txt": "service_id",
+    "fare_attributes.txt": "fare_id",
+    "fare_rules.txt": "fare_id",
+    "routes.txt": "route_id",
+    "stop_times.txt": "trip_id",
+    "stops.txt": "stop_id",
+    "trips.txt": "trip_id",
+}
+
 REPORT_SCHEMA = (
     "feed_id bigint, file_name string, delivered boolean, n_lines bigint, n_ragged bigint, n_mistyped bigint, "
     "n_loaded bigint, trainable boolean, fingerprint bigint"
@@ -20,13 +31,17 @@ def feed_contents(feed_files: DataFrame) -> DataFrame:
     file_name = F.col("file_name")
     return feed_files.groupBy("feed_id").agg(
         F.collect_set(F.when(file_name.isin(*FEED_FILES), file_name)).alias("file_names"),
-        F.bit_xor(F.xxhash64(file_name, "content")).alias("fingerprint"),
+        F.bit_xor(content_hash(feed_files)).alias("fingerprint"),
     )
 
 
-def checked_lines(feed_files: DataFrame) -> DataFrame:
-    """The lines of all known files. A ragged or mistyped one has a ``reason``, and only it keeps its ``line``."""
-    reason = by_file_name({name: line_fault(name, columns) for name, columns in FEED_FILES.items()})
+def checked_lines(feed_files: DataFrame, needs_id: bool = False) -> DataFrame:
+    """The lines of all known files. A ragged or mistyped one has a ``reason``, and only it keeps its ``line``.
+
+    With ``needs_id``, so has one without the id that its file's records start from.
+    """
+    ids = _ID_COLUMNS if needs_id else {}
+    reason = by_file_name({name: line_fault(name, columns, ids.get(name)) for name, columns in FEED_FILES.items()})
     return (
         feed_lines(feed_files)
         .withColumn("reason", reason)

@@ -18,6 +18,12 @@ def with_route(rows: DataFrame, routes: DataFrame, *details: str) -> DataFrame:
     )
 
 
+def with_trip_counts(routes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add each route's ``n_trips``."""
+    counts = trips.groupBy("route_id").agg(F.count("*").alias("n_trips"))
+    return routes.join(counts, "route_id", "left").fillna(0, ["n_trips"])
+
+
 def trip_counts_by_agency(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Trips and served routes per agency and route type, per agency, and in total, told apart by ``level``."""
     per_route = trips.select("trip_id", "route_id").distinct().groupBy("route_id").agg(F.count("*").alias("n_trips"))

@@ -1,7 +1,7 @@
 """What each delivered feed says about fares, agencies, service days and trip lengths.
 
-Feeds never mix, and where a file repeats a key, its last record counts. Every join and window here has
-``feed_id`` in its key, so no group outgrows the single file, and thus the single input row, it came from.
+Feeds never mix, and where a file repeats a key, its last record counts. Joins and windows are keyed by
+a route, trip, stop or service within a feed, so one large feed is spread over all tasks.
 """
 
 from collections.abc import Sequence
@@ -120,7 +120,7 @@ def trips_per_day(feed_files: DataFrame) -> DataFrame:
 
 def _count_changes(feed_files: DataFrame) -> DataFrame:
     """By how much each route changes its feed's counts for a weekday, on the days on which it does."""
-    trips = _last_records(feed_files.repartition("feed_id"), "trips.txt", "trip_id", ["route_id", "service_id"])
+    trips = _last_records(feed_files, "trips.txt", "trip_id", ["route_id", "service_id"])
     # A service is counted with the first of its routes only.
     is_first_route = F.row_number().over(Window.partitionBy("feed_id", "service_id").orderBy("route_id")) == 1
     begin_and_end = labelled_rows("sign", {1: {"day": F.col("first_day")}, -1: {"day": F.col("last_day") + 7}})
@@ -132,7 +132,6 @@ def _count_changes(feed_files: DataFrame) -> DataFrame:
         .withColumn("n_services", is_first_route.cast("int"))
         .join(_weekly_series(feed_files), ["feed_id", "service_id"])
         .select("*", begin_and_end)
-        .repartition("feed_id", "weekday")
         .groupBy("feed_id", "weekday", "route_id", "day")
         .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("n_trips", "n_services")])
         .withColumn("n_routes", F.when(F.isnotnull("route_id"), route_change).otherwise(0))

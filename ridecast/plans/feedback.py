@@ -25,8 +25,8 @@ def feedback_backfill(spark: SparkSession, data_dir: DataDir, output_dir: str |
     predictions = table.on_top_of(read_table(spark, data_dir, "run_predictions"), "prediction_id")
     reports = read_table(spark, data_dir, "feedback").unionByName(unmatched.read())
     # In this order a stop between the two writes loses no waiting report.
-    merged = table.replace(feedback.backfill(predictions, reports))
-    unmatched.replace(feedback.unmatched_reports(reports, merged))
+    merged = table.revise(feedback.backfill(predictions, reports))
+    unmatched.replace(feedback.unmatched_reports(reports, table.read()))
     return merged.select("prediction_id", "run_id", "actual", "origin", "feedback_id")
 
 

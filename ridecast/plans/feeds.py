@@ -1,15 +1,21 @@
 """Schedule feeds: loading and checking the delivered files, and reports on routes, fares and service days."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecast.operators import feed_checks, routes, schedule
+from ridecast.operators.feed_load import checked_lines, typed_records
 from ridecast.operators.feed_merge import ORIGIN, TRIPS_MERGE, skipped_lines
 from ridecast.session import run_concurrently
 from ridecast.skew.sizing import materialize_if_large
-from ridecast.sources.feeds import QUARANTINE_SCHEMA, read_feed_files
+from ridecast.sources import files
+from ridecast.sources.feeds import FEED_FILES, QUARANTINE_SCHEMA, read_feed_files
 from ridecast.sources.incremental import AppendOnlyTable, SnapshotTable
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import DataDir, read_table, read_tables
+from ridecast.sources.plain_feeds import read_plain_feeds
+from ridecast.sources.scratch import materialize, output_folder
+from ridecast.sources.tables import DataDir, folders_in, read_table, read_tables, write_report, write_table
 from ridecast.stores.feeds import FeedStore
 
 
@@ -26,6 +32,31 @@ def feed_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None = N
     return FeedStore(spark, output_folder(spark, output_dir)).load(read_feed_files(spark, data_dir))
 
 
+def schedule_folder_load(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of plain schedule files, whose fields may be quoted, as one typed table per file.
+
+    The tables go under ``schedule``, which is then a data folder with ``routes`` and ``trips``. Beside them lie a
+    ``quarantine`` of the ragged, mistyped and id-less lines, and a ``report`` of the lines read and set aside per file.
+    A rerun replaces all of these. Returns the loaded routes, each with its number of loaded trips.
+    """
+    folder = files.child(output_folder(spark, output_dir), "schedule")
+    delivered = read_plain_feeds(spark, folders_in(data_dir)[0], FEED_FILES)
+    lines = materialize(checked_lines(delivered, needs_id=True), "file_name")
+    report = lines.groupBy("file_name").agg(F.count("*").alias("n_read"), F.count("reason").alias("n_quarantined"))
+
+    def load(file_name: str) -> DataFrame:
+        return write_table(typed_records(lines, file_name).drop("feed_id"), folder, file_name.removesuffix(".txt"))
+
+    *loaded, _, _ = run_concurrently(
+        spark,
+        *[partial(load, file_name) for file_name in FEED_FILES],
+        lambda: write_table(skipped_lines(lines).drop("feed_id"), folder, "quarantine"),
+        lambda: write_report(report, folder, "report"),
+    )
+    tables = dict(zip(FEED_FILES, loaded, strict=True))
+    return routes.with_trip_counts(tables["routes.txt"], tables["trips.txt"])
+
+
 def trips_upsert(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered trips into a copy of the stored ones.
 
@@ -41,7 +72,7 @@ def trips_upsert(spark: SparkSession, data_dir: DataDir, output_dir: str | None
     stored = table.on_top_of(read_table(spark, data_dir, "trips").distinct(), "trip_id")
     merged, _ = run_concurrently(
         spark,
-        lambda: table.replace(TRIPS_MERGE.merge(stored, lines)),
+        lambda: table.revise(TRIPS_MERGE.merge(stored, lines)),
         lambda: quarantine.append_unseen(skipped_lines(lines), ["feed_id", "line_no", "line"]),
     )
     return merged.drop(*ORIGIN)

@@ -32,8 +32,8 @@ class TrainingSettings:
     """What is trained and for how long.
 
     ``method`` is ``"one_pass"``, which reads the rides once, or ``"gradient"``, which reads them once
-    per epoch. Only the latter uses ``hidden_units``, ``learning_rate`` and ``batch_size``, which is the
-    smallest mini-batch: on large inputs the batches grow.
+    per epoch. Only the latter uses ``hidden_units``, ``learning_rate`` and ``batch_size``. It deals the
+    rides into at least ``min_shards`` shards of at most about ``rows_per_shard``, whose weights it averages.
     """
 
     model_name: str = "eta_core"
@@ -44,11 +44,13 @@ class TrainingSettings:
     hidden_units: tuple[int, ...] = (64, 32)
     learning_rate: float = 0.001
     batch_size: int = 32
+    min_shards: int = 8
+    rows_per_shard: int = 100_000
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.patience, self.batch_size) < 1:
-            raise ValueError("epochs, patience and batch_size must be at least 1")
+        if min(self.epochs, self.patience, self.batch_size, self.min_shards, self.rows_per_shard) < 1:
+            raise ValueError("epochs, patience, batch_size, min_shards and rows_per_shard must be at least 1")
         if self.method not in ("one_pass", "gradient"):
             raise ValueError(f"method must be 'one_pass' or 'gradient', not {self.method!r}")
 
@@ -72,8 +74,9 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class ExperimentSettings:
-    """How A/B traffic is divided and when a difference counts."""
+    """Whether and how A/B traffic is divided, and when a difference counts."""
 
+    enabled: bool = True
     control_percent: int = 50
     min_sample_size: int = 1000
     significance_level: float = 0.05
@@ -102,6 +105,7 @@ class MonitorSettings:
     stale_minutes: int = 60
     probation_minutes: int = 60
     auto_rollback: bool = True
+    rearm: bool = False
 
     def __post_init__(self) -> None:
         if self.check_minutes < 1 or self.window_minutes % self.check_minutes:
@@ -113,14 +117,12 @@ class StreamSettings:
     """How a stream runs.
 
     Without ``poll_seconds`` it takes what has arrived and stops. With it, it keeps looking for files
-    until ``run_seconds`` have passed or it is interrupted. ``history_hours`` is the length of the
-    periods by which earlier rows are stored; it must stay the same for the life of an output folder.
+    until ``run_seconds`` have passed or it is interrupted.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
     run_seconds: int | None = None
-    history_hours: int = 24
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from ridecast.skew.sizing import fits_broadcast, is_small, rows_per_task, shuffl
 _SAMPLE_HITS = 20
 # Keys and salts land on tasks by hash, so several per task are needed for an even spread.
 _PIECES_PER_TASK = 4
+_MAX_PUSHED_VALUES = 1000
 
 
 def join_lookup(
@@ -59,6 +60,16 @@ def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(rows, with_known_size(others.select(*keys).distinct()), keys, "left_semi")
 
 
+def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``with_keys_in``, for files sorted by the first key. Few enough values of it are pushed into the scan."""
+    values = [value for (value,) in wanted.select(keys[0]).distinct().take(_MAX_PUSHED_VALUES + 1)]
+    if len(values) <= _MAX_PUSHED_VALUES:
+        stored = stored.where(F.col(keys[0]).isin(values))
+        if len(keys) == 1:
+            return stored
+    return with_keys_in(stored, wanted, keys).select(*stored.columns)
+
+
 def hashable_columns(rows: DataFrame) -> list[str]:
     """The columns that Spark can hash, which is all but those that hold a map."""
     return [name for name, kind in rows.dtypes if "map<" not in kind]

@@ -1,7 +1,8 @@
 """Delivered schedule (GTFS) files: their declared columns and field types, and how a file becomes rows.
 
-A file is comma-separated text without quoting or trimming. Its first non-empty line names the columns,
-in any order. A later line is a *record* if it has as many fields as that header, else it is *ragged*.
+A file is comma-separated text without trimming. Plain files may quote their fields; the contents in the
+``feed_files`` table have no quoting. A file's first non-empty line names the columns, in any order.
+A later line is a *record* if it has as many fields as that header, else it is *ragged*.
 A field is null if it is empty, reads ``NULL`` or has no column in the header.
 
 Every file can have a header of its own, which Spark's CSV source can't match by name within one scan,
@@ -15,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import any_of, computed_once, first_label, first_match
-from ridecast.functions.times import from_epoch_millis
-from ridecast.sources import files
+from ridecast.sources.plain_feeds import read_plain_feeds, split_quoted
 from ridecast.sources.tables import DataDir, folder_of, has_table, read_table
 
 
@@ -104,27 +104,18 @@ QUARANTINE_SCHEMA = "feed_id bigint, file_name string, line_no int, line string,
 
 
 def read_feed_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The delivered files, one per row.
+    """The deliveries: the ``feed_files`` table if the folder has one, or else the lines of its plain files.
 
-    They come from the ``feed_files`` table if the folder has one. Otherwise they are plain files: those
-    at ``FEED_ID/NAME.txt``, or a single feed with the id 0 whose files lie in the folder itself.
+    Both have ``feed_id``, ``file_name`` and ``delivered_at``, and ``feed_lines`` takes either.
     """
     if has_table(spark, data_dir, "feed_files"):
         return read_table(spark, data_dir, "feed_files")
-    folder = folder_of(spark, data_dir, "feed_files")
-    is_one_feed = any(files.exists(spark, files.child(folder, name)) for name in FEED_FILES)
-    pattern = files.child(files.escape_glob(folder), "*.txt" if is_one_feed else "[0-9]*/*.txt")
-    path = F.split("path", "/")
-    return (
-        spark.read.format("binaryFile")
-        .load(pattern)
-        .select(
-            (F.lit(0) if is_one_feed else F.element_at(path, -2)).cast("bigint").alias("feed_id"),
-            F.element_at(path, -1).alias("file_name"),
-            from_epoch_millis(F.unix_millis("modificationTime")).alias("delivered_at"),
-            F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "").alias("content"),
-        )
-    )
+    return read_plain_feeds(spark, folder_of(spark, data_dir, "feed_files"), FEED_FILES)
+
+
+def content_hash(feed_files: DataFrame) -> Column:
+    """A hash of what a row of the deliveries holds."""
+    return F.xxhash64("file_name", *(["content"] if "content" in feed_files.columns else ["line_no", "line"]))
 
 
 def by_file_name(choices: Mapping[str, Column]) -> Column:
@@ -149,27 +140,35 @@ def feed_lines(feed_files: DataFrame, *file_names: str) -> DataFrame:
     """
     file_names = file_names or tuple(FEED_FILES)
     origin = ["feed_id", "file_name", "delivered_at"]
-    # Every step down to the explosion runs once per file.
-    headed = (
-        feed_files.where(F.col("file_name").isin(*file_names))
-        .select(*origin, computed_once(lines=F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")))
-        .withColumn("header", F.get(F.array_remove("lines", ""), 0))
-        .withColumns({"header_no": F.array_position("lines", F.col("header")), "names": F.split("header", ",")})
-        .withColumn("positions", F.transform(known_columns(file_names), lambda name: F.array_position("names", name)))
-    )
+    wanted = feed_files.where(F.col("file_name").isin(*file_names))
+    positions = F.transform(known_columns(file_names), lambda name: F.array_position("names", name))
+    if "content" in wanted.columns:
+        lines = _lines_of_contents(wanted, positions).withColumn("fields", F.split("line", ","))
+    else:
+        lines = wanted.select("*", computed_once(positions=positions, fields=split_quoted(F.col("line"))))
     indexes = range(max(len(FEED_FILES[name]) for name in file_names))
     fields = {f"text_{index}": F.get("fields", F.get("positions", index).cast("int") - 1) for index in indexes}
     texts = {name: F.when(~F.col(name).isin("", "NULL"), F.col(name)) for name in fields}
     is_ragged = F.size("fields") != F.size("names")
     return (
-        headed.select("*", F.posexplode("lines").alias("line_index", "line"))
-        .where("line_index >= header_no AND line != ''")
-        .withColumns({"line_no": F.col("line_index") + 1, "fields": F.split("line", ",")})
+        lines.where("line_no > header_no AND line != ''")
         .withColumns(fields)
         .select(*origin, "line_no", "line", "positions", computed_once(ragged=is_ragged, **texts))
     )
 
 
+def _lines_of_contents(feed_files: DataFrame, positions: Column) -> DataFrame:
+    """One row per line of whole files. Every step down to the explosion runs once per file."""
+    return (
+        feed_files.select("*", computed_once(lines=F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")))
+        .withColumn("header", F.get(F.array_remove("lines", ""), 0))
+        .withColumns({"header_no": F.array_position("lines", F.col("header")), "names": F.split("header", ",")})
+        .withColumn("positions", positions)
+        .select("*", F.posexplode("lines").alias("line_index", "line"))
+        .withColumn("line_no", F.col("line_index") + 1)
+    )
+
+
 def field_text(file_name: str, column: str) -> Column:
     """A field of ``feed_lines`` as written."""
     return F.col(f"text_{list(FEED_FILES[file_name]).index(column)}")

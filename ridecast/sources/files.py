@@ -2,12 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# The write option behind the ``_SUCCESS`` file, which some clusters switch off.
-MARK_COMMIT_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The write options behind a folder's ``_SUCCESS`` file, which the defaults of some clusters leave out.
+WHOLE_FOLDER_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,16 +38,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    system, pattern = _locate(spark, child(escape_glob(folder), "*"))
-    return sorted(status.getPath().getName() for status in system.globStatus(pattern) or ())
+def _listing(spark: SparkSession, folder: str, *pattern: str) -> list[JavaObject]:
+    system, location = _locate(spark, child(escape_glob(folder), *pattern))
+    return list(system.globStatus(location) or ())
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it doesn't exist."""
+    return sorted(status.getPath().getName() for status in _listing(spark, folder, pattern))
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each file in a folder was last written, in epoch milliseconds."""
+    return {status.getPath().getName(): status.getModificationTime() for status in _listing(spark, folder, "*")}
 
 
 def subfolders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The sorted names of the subfolders that hold a file or folder of this name."""
-    system, pattern = _locate(spark, child(escape_glob(folder), "*", name))
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
+    return sorted(status.getPath().getParent().getName() for status in _listing(spark, folder, "*", name))
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -65,6 +74,31 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless one is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+class MadeFolders:
+    """The folders that this run wrote and may supersede. Those that an earlier run left are never removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        """Note a folder that this run has just written."""
+        self._paths.add(path)
+
+    def remove_any(self, paths: Iterable[str]) -> None:
+        """Remove those of the folders that this run wrote."""
+        for path in self._paths.intersection(paths):
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._paths.remove(path)
+
+
 class TemporaryFolder:
     """A new folder with a unique name, which is removed on request or else when the application ends."""
 

@@ -8,36 +8,45 @@ one committed. Each table expects one writer at a time.
 import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
-from ridecast.sources import files
+from ridecast.skew.joins import look_up
+from ridecast.sources import files, tables
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.tables import CHANGES, ENTRY, SNAPSHOT, DataDir, has_table, read_parquet, read_table, table_path
+from ridecast.sources.tables import CHANGES, DRAFT, ENTRY, REVISION, SNAPSHOT, DataDir
+
+# The ids that jobs hand out begin here, far above any that an input table will reach as it grows.
+OWN_IDS_ABOVE = 1 << 52
 
 
 class _Table:
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
         self.spark = spark
-        self.path = table_path(folder, name)
+        self.path = tables.table_path(folder, name)
         self.schema = StructType.fromDDL(schema)
 
     def _read(self, parts: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        return read_parquet(self.spark, [files.child(self.path, part) for part in parts], schema or self.schema)
+        return tables.read_parts(self.spark, [files.child(self.path, part) for part in parts], schema or self.schema)
 
-    def _write_once(self, part: str, rows: DataFrame) -> None:
+    def _write_once(self, part: str, rows: DataFrame, **options: str) -> None:
         folder = files.child(self.path, part)
         if not files.is_committed(self.spark, folder):
-            rows.write.mode("overwrite").option(files.MARK_COMMIT_OPTION, True).parquet(folder)
+            rows.write.mode("overwrite").options(**files.WHOLE_FOLDER_COMMIT, **options).parquet(folder)
 
 
 class AppendOnlyTable(_Table):
     """A table of named entries. Readers see all rows of an entry or none."""
 
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
+        super().__init__(spark, folder, name, schema)
+        self._drafts = files.MadeFolders(spark)
+
     def entries(self) -> list[str]:
         """The names of the committed entries."""
         parts = files.committed_subfolders(self.spark, self.path)
-        return [part.removeprefix(ENTRY) for part in parts if part.startswith(ENTRY)]
+        return [part.removeprefix(ENTRY) for part in tables.current_entries(parts)]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given entries, or of all."""
@@ -51,8 +60,14 @@ class AppendOnlyTable(_Table):
         if not re.fullmatch(r"[\w.-]+", str(name), re.ASCII):
             raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
         self._write_once(f"{ENTRY}{name}", rows)
+        self._drafts.remove_any([files.child(self.path, f"{ENTRY}{name}{DRAFT}")])
         return self._read([f"{ENTRY}{name}"], rows.schema)
 
+    def draft(self, name: str, rows: DataFrame) -> None:
+        """Store rows under a new name. They stand for the entry of that name until it is appended."""
+        self.append(name + DRAFT, rows)
+        self._drafts.add(files.child(self.path, f"{ENTRY}{name}{DRAFT}"))
+
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the rows, which are unique by ``keys``, that the table doesn't hold yet."""
         entries = self.entries()
@@ -60,21 +75,36 @@ class AppendOnlyTable(_Table):
         self.append(f"{len(entries):010d}", unseen.to(self.schema))
 
 
-def appendable_copy(spark: SparkSession, folder: str, name: str, data_dir: DataDir | None) -> AppendOnlyTable:
-    """An output folder's own version of an input table, which begins as a copy of that table if there is one."""
-    table = AppendOnlyTable(spark, folder, name, SCHEMAS[name])
-    if data_dir and not table.entries() and has_table(spark, data_dir, name):
-        table.append("copied", read_table(spark, data_dir, name))
-    return table
+class FollowingCopy(AppendOnlyTable):
+    """An output folder's own version of an input table, which takes in whatever that table gains."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, data_dir: DataDir | None, keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, folder, name, SCHEMAS[name])
+        self._name, self._keys = name, list(keys)
+        self._sources = [source for source in tables.folders_in(data_dir) if source != str(folder)]
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Add the input's rows whose keys aren't here yet. Unless its files have changed, no rows are compared."""
+        if not tables.has_table(self.spark, self._sources, self._name):
+            return
+        entries, entry = self.entries(), f"input-{tables.fingerprint(self.spark, self._sources, self._name)}"
+        if entry not in entries:
+            given = tables.read_table(self.spark, self._sources, self._name)
+            self.append(entry, given.join(self.read(entries), self._keys, "left_anti") if entries else given)
 
 
 class SnapshotTable(_Table):
-    """A table that is rewritten as a whole, each time as a new numbered snapshot.
+    """A table with its key in the first column, kept as a numbered snapshot and the revisions since.
 
-    The next snapshot can thus be computed from the current one, which stays in force until the write
-    has finished. Older snapshots are unused and may be expired.
+    The next state can thus be computed from the current one, which stays in force until the write has
+    finished. Parts before the last snapshot are unused and may be expired.
     """
 
+    MAX_CHANGES = 24
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return bool(self._current_parts())
@@ -99,6 +129,26 @@ class SnapshotTable(_Table):
         self._write_once(part, rows)
         return self._read([part], rows.schema)
 
+    def revise(self, rows: DataFrame) -> DataFrame:
+        """As ``replace``, for rows that include all current keys, but writing only those that are new or differ.
+
+        After ``MAX_CHANGES`` revisions the next is a whole snapshot.
+        """
+        parts = self._current_parts()
+        if not parts or len(parts) > self.MAX_CHANGES:
+            return self.replace(rows)
+        key, content = self.schema.names[0], self._comparable().alias("_content")
+        current = self.read().select(key, content)
+        changed = rows.to(self.schema).select("*", content).join(current, [key, "_content"], "left_anti")
+        self._write_once(_part_name(REVISION, _part_number(parts[-1]) + 1), changed.drop("_content"))
+        return rows
+
+    def _comparable(self) -> Column:
+        """All columns as a struct, with each map as its sorted entries."""
+        maps = {field.name for field in self.schema if isinstance(field.dataType, MapType)}
+        values = [F.sort_array(F.map_entries(name)).alias(name) if name in maps else name for name in self.schema.names]
+        return F.struct(*values)
+
     def _current_parts(self, up_to: int | None = None) -> list[str]:
         """The last snapshot and the parts after it, among those numbered ``up_to`` or less."""
         current: list[str] = []
@@ -114,11 +164,9 @@ class UpsertTable(SnapshotTable):
 
     Readers merge the changes into the last snapshot. ``merge`` reduces rows that share a key to one, and
     must not depend on the order or grouping in which it meets them. Batch N writes part N + 1, which
-    leaves part 0 for an initial snapshot.
+    leaves part 0 for an initial snapshot. Files are sorted by the first column.
     """
 
-    MAX_CHANGES = 24
-
     def __init__(
         self, spark: SparkSession, folder: str, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -130,9 +178,13 @@ class UpsertTable(SnapshotTable):
         parts = self._current_parts(before_batch)
         return self._merge(self._read(parts)).to(self.schema) if len(parts) > 1 else self._read(parts)
 
+    def look_up(self, wanted: DataFrame, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
+        """As ``read``, but merging only the rows that agree with a wanted one in some leading columns."""
+        return self._merge(look_up(self._read(self._current_parts(before_batch)), wanted, keys)).to(self.schema)
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Record a batch's changed rows, which are unique by key. After ``MAX_CHANGES`` writes, compact the table."""
-        self._write_once(_part_name(CHANGES, batch_id + 1), rows.to(self.schema))
+        self._write_sorted(_part_name(CHANGES, batch_id + 1), rows.to(self.schema))
         if len(self._current_parts()) > self.MAX_CHANGES:
             self.compact()
 
@@ -140,7 +192,10 @@ class UpsertTable(SnapshotTable):
         """Write the current rows as a snapshot, unless nothing has changed since the last one."""
         parts = self._current_parts()
         if parts and parts[-1].startswith(CHANGES):
-            self._write_once(_part_name(SNAPSHOT, _part_number(parts[-1])), self.read())
+            self._write_sorted(_part_name(SNAPSHOT, _part_number(parts[-1])), self.read())
+
+    def _write_sorted(self, part: str, rows: DataFrame) -> None:
+        self._write_once(part, rows.sortWithinPartitions(self.schema.names[0]), **tables.SMALL_PAGES)
 
 
 def _part_name(kind: str, number: int) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridecast.skew.groups import last_per_key
 from ridecast.sources import files
 from ridecast.sources.schemas import SCHEMAS
 
@@ -17,7 +18,12 @@ from ridecast.sources.schemas import SCHEMAS
 DataDir = str | Sequence[str]
 
 # How the subfolders of the tables in ``incremental`` begin.
-ENTRY, SNAPSHOT, CHANGES = "entry=", "snapshot-", "changes-"
+ENTRY, SNAPSHOT, REVISION, CHANGES = "entry=", "snapshot-", "revision-", "changes-"
+# How the name of an entry ends that only stands in until the entry itself is written.
+DRAFT = ".draft"
+
+# The write option that lets a lookup in a sorted table skip all but a few thousand rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 # The folder above a run's Parquet file or files, named RUN or run_id=RUN.
 _RUN_FOLDER = r"/(?:run_id=)?([^/]+)(?<!\.parquet)(?:/[^/]+\.parquet)+$"
@@ -28,15 +34,20 @@ def table_path(folder: str, name: str) -> str:
     return files.child(folder, f"{name}.parquet")
 
 
+def folders_in(data_dir: DataDir | None) -> list[str]:
+    """The data folders in order of preference."""
+    return [str(folder) for folder in ([data_dir] if isinstance(data_dir, str | PathLike) else data_dir or ())]
+
+
 def folder_of(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     """The data folder that supplies a table. If none has it, this is the last one."""
-    *preferred, last = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
-    return str(next((folder for folder in preferred if files.exists(spark, table_path(folder, name))), last))
+    *preferred, last = folders_in(data_dir)
+    return next((folder for folder in preferred if files.exists(spark, table_path(folder, name))), last)
 
 
-def has_table(spark: SparkSession, data_dir: DataDir, name: str) -> bool:
+def has_table(spark: SparkSession, data_dir: DataDir | None, name: str) -> bool:
     """Whether there is an input table of this name."""
-    return files.exists(spark, table_path(folder_of(spark, data_dir, name), name))
+    return any(files.exists(spark, table_path(folder, name)) for folder in folders_in(data_dir))
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -46,7 +57,7 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """An input table under its declared schema. It may be one that another job keeps in its output folder."""
-    return read_parquet(spark, _current_paths(spark, data_dir, name), SCHEMAS[name])
+    return read_parts(spark, _current_paths(spark, data_dir, name), SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
@@ -54,13 +65,47 @@ def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[Dat
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_table_if_any(spark: SparkSession, data_dir: DataDir | None, name: str) -> DataFrame:
+    """An input table that a job can do without; it is empty if no data folder has it."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return local_table(spark, [], SCHEMAS[name])
+
+
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of a table's parts, in which those of a revision replace earlier ones with the same first column."""
+    revisions = [path for path in paths if path.rpartition("/")[2].startswith(REVISION)]
+    rows = read_parquet(spark, [path for path in paths if path not in revisions], schema)
+    if not revisions:
+        return rows
+    key = rows.columns[:1]
+    numbered = read_parquet(spark, revisions, schema).withColumn("_part", F.col("_metadata.file_path"))
+    revised = last_per_key(numbered, key, ["_part"]).drop("_part")
+    return rows.join(numbered, key, "left_anti").unionByName(revised)
+
+
+def current_entries(parts: Sequence[str]) -> list[str]:
+    """The entries among a table's committed parts, without the drafts whose final form is there."""
+    superseded = {part + DRAFT for part in parts}
+    return [part for part in parts if part.startswith(ENTRY) and part not in superseded]
+
+
 def _current_paths(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
-    """The committed entries of an append-only table, the last snapshot of a versioned one, or else the whole table."""
+    """The entries of an append-only table, the last snapshot and later revisions of a versioned one, or else all."""
     path = table_path(folder_of(spark, data_dir, name), name)
     parts = files.committed_subfolders(spark, path)
-    entries = [part for part in parts if part.startswith(ENTRY)]
-    snapshots = [part for part in parts if part.startswith(SNAPSHOT)]
-    return [files.child(path, part) for part in entries or snapshots[-1:]] or [path]
+    versions = [part for part in parts if part.startswith(SNAPSHOT)][-1:]
+    if versions:
+        since = versions[0].replace(SNAPSHOT, REVISION)
+        versions += [part for part in parts if part.startswith(REVISION) and part > since]
+    return [files.child(path, part) for part in current_entries(parts) or versions] or [path]
+
+
+def fingerprint(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    """A short text that changes whenever a file of an input table is added, removed or written anew."""
+    rows = read_parquet(spark, _current_paths(spark, data_dir, name), SCHEMAS[name])
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return rows.select(stamp.alias("stamp")).distinct().agg(F.hex(F.bit_xor("stamp"))).first()[0] or "empty"
 
 
 def check_schema(spark: SparkSession, data_dir: DataDir, name: str) -> None:
@@ -111,6 +156,12 @@ def write_report(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.mode("overwrite").option("ignoreNullFields", False).json(files.child(folder, f"{name}.json"))
 
 
+def write_by_key(rows: DataFrame, folder: str, name: str, keys: Sequence[str], kind: str = "parquet") -> None:
+    """Write a table or a JSON report with a subfolder per key. Only the keys among the rows are replaced."""
+    writer = rows.write.format(kind).mode("overwrite").options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+    writer.partitionBy(*keys).save(files.child(folder, f"{name}.{kind}"))
+
+
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few rows that a job holds in memory, such as fitted parameters, as a DataFrame. Other keys are ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
