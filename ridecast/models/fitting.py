@@ -4,7 +4,7 @@ Rows say by their ``split`` whether they are ``train`` or ``val``. Test rows are
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -31,6 +31,10 @@ class Losses(NamedTuple):
     val: float
 
 
+# Is told each epoch's number and losses as soon as they are known.
+OnEpoch = Callable[[int, Losses], None]
+
+
 class Fit(NamedTuple):
     """The best network, the losses of every epoch done, and which epoch (from 1) that network is from."""
 
@@ -48,40 +52,44 @@ def fit_network(
     label: str,
     settings: TrainingSettings,
     scaler_splits: Sequence[str] = ("train", "val"),
+    on_epoch: OnEpoch | None = None,
 ) -> Fit:
     """Fit a scaler and then a network by ``settings.method``, and keep the epoch with the lowest val loss.
 
     ``key`` identifies a row. ``one_pass`` fits the output layer over one wide random layer. ``gradient``
-    starts in the same way from ``settings.hidden_units``, and goes on to train all layers.
+    starts in the same way from ``settings.hidden_units``, and goes on to train all layers. Without
+    ``scaler_splits`` the features are taken as they are.
     """
     statistics = fit_scaler(rows.where(F.col("split").isin(*scaler_splits)), features).collect()
     scaler = Network([], *(np.array([fitted[name] or 0.0 for fitted in statistics]) for name in ("mean", "std")))
     known = rows.where("split IN ('train', 'val')")
     columns = [(F.col("split") == "val").alias("is_val"), label, *features]
     if settings.method == "gradient":
-        n_rows, order = statistics[0].n, F.xxhash64(key)
-        shards = known.repartition(shard_count(n_rows), order).sortWithinPartitions(order).select(*columns)
-        fit = _fit_all_layers(shards, n_rows, scaler, settings)
+        n_shards, order = shard_count(known.count(), settings), F.xxhash64(key)
+        shards = known.repartition(n_shards, order).sortWithinPartitions(order).select(*columns)
+        fit = _fit_all_layers(shards, n_shards, scaler, settings, on_epoch)
     else:
         epochs = output_layer_epochs(known.select(*columns), scaler, [_ONE_PASS_UNITS], settings.seed)
-        fit = _stop_early(epochs, settings)
+        fit = _stop_early(epochs, settings, on_epoch)
     if not fit.n_train:
         log.warning("there are no train rows, so the model predicts zero")
     return fit
 
 
-def _fit_all_layers(shards: DataFrame, n_rows: int, scaler: Network, settings: TrainingSettings) -> Fit:
+def _fit_all_layers(
+    shards: DataFrame, n_shards: int, scaler: Network, settings: TrainingSettings, on_epoch: OnEpoch | None
+) -> Fit:
     shards.persist()
     try:
         start = _stop_early(output_layer_epochs(shards, scaler, settings.hidden_units, settings.seed), settings)
         if not start.n_train:
             return start
-        return _stop_early(descent_epochs(shards, n_rows, start.network, settings), settings)
+        return _stop_early(descent_epochs(shards, n_shards, start.network, settings), settings, on_epoch)
     finally:
         shards.unpersist()
 
 
-def _stop_early(epochs: Iterator[Epoch], settings: TrainingSettings) -> Fit:
+def _stop_early(epochs: Iterator[Epoch], settings: TrainingSettings, on_epoch: OnEpoch | None = None) -> Fit:
     """Take epochs until ``patience`` in a row bring no lower val loss. Without val rows the train loss decides."""
     losses: list[Losses] = []
     best_number = 0
@@ -89,6 +97,8 @@ def _stop_early(epochs: Iterator[Epoch], settings: TrainingSettings) -> Fit:
         n_train, n_val = map(int, epoch.n_rows)
         train, val = (epoch.squared_errors / np.maximum(epoch.n_rows, 1)).tolist()
         losses.append(Losses(train, val if n_val else train))
+        if on_epoch:
+            on_epoch(number, losses[-1])
         if number == 1 or losses[-1].val < losses[best_number - 1].val:
             best, best_number = epoch.network, number
         if number - best_number == settings.patience:

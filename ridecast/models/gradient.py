@@ -17,25 +17,20 @@ from ridecast.models.network import Network
 from ridecast.models.passes import Batch, Epoch, sum_over_tasks
 from ridecast.settings import TrainingSettings
 
-_MIN_SHARDS = 8
-_MAX_SHARD_ROWS = 1_000_000
-# Mini-batches grow with a shard once it would take more steps than this in an epoch.
-_MAX_STEPS = 500
 # Adam's decay rates and its guard against dividing by zero, as Kingma and Ba recommend them.
 _MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
-def shard_count(n_rows: int) -> int:
+def shard_count(n_rows: int, settings: TrainingSettings) -> int:
     """Into how many shards the rows are divided. It doesn't depend on the cluster, so neither does the model."""
-    return max(_MIN_SHARDS, math.ceil(n_rows / _MAX_SHARD_ROWS))
+    return max(settings.min_shards, math.ceil(n_rows / settings.rows_per_shard))
 
 
-def descent_epochs(shards: DataFrame, n_rows: int, network: Network, settings: TrainingSettings) -> Iterator[Epoch]:
+def descent_epochs(shards: DataFrame, n_shards: int, network: Network, settings: TrainingSettings) -> Iterator[Epoch]:
     """The given network and its successors. Each job both measures the weights that it gets and computes the next."""
-    n_shards, size = shard_count(n_rows), 4 + len(network.flat_weights())
-    batch_size = max(settings.batch_size, math.ceil(n_rows / n_shards / _MAX_STEPS))
+    size = 4 + len(network.flat_weights())
     for epoch in count():
-        descend = partial(_descend, network, settings.learning_rate, batch_size, [settings.seed, epoch])
+        descend = partial(_descend, network, settings.learning_rate, settings.batch_size, [settings.seed, epoch])
         squared_errors, counts, weighted = np.split(sum_over_tasks(shards, descend, size, n_shards), [2, 4])
         yield Epoch(network, squared_errors, counts)
         network = network.with_weights(weighted / counts[0])
@@ -47,19 +42,18 @@ def _descend(start: Network, rate: float, batch_size: int, seed: list[int], batc
     Once scaled, the inputs lose nothing that matters in single precision, which is twice as fast.
     """
     weights = start.flat_weights().astype(np.float32)
-    unscaled = Network(start.layers)
-    measured, trained = unscaled.with_weights(weights.copy()), unscaled.with_weights(weights)
+    trained = Network(start.layers).with_weights(weights)
     adam, random = _Adam(rate), np.random.default_rng(seed)
-    squared_errors, counts = np.zeros(2), np.zeros(2)
-    for batch in batches:
-        inputs, labels = start.scaled(batch.inputs).astype(np.float32), batch.labels.astype(np.float32)
-        squared_errors += np.bincount(batch.is_val, (batch.labels - measured.predict(inputs)) ** 2, 2)
-        counts += np.bincount(batch.is_val, minlength=2)
-        order = random.permutation(np.flatnonzero(~batch.is_val))
-        for first in range(0, len(order), batch_size):
-            picked = order[first : first + batch_size]
-            weights -= adam.step(trained.gradient(inputs[picked], labels[picked]))
-    return np.concatenate([squared_errors, counts, weights * counts[0]])
+    no_rows = Batch(np.empty(0, bool), np.empty(0), np.empty((0, len(start.layers[0][0]))))
+    shard = Batch(*map(np.concatenate, zip(no_rows, *batches)))
+    inputs, labels = start.scaled(shard.inputs).astype(np.float32), shard.labels.astype(np.float32)
+    squared_errors = np.bincount(shard.is_val, (shard.labels - trained.predict(inputs)) ** 2, 2)
+    counts = np.bincount(shard.is_val, minlength=2)
+    order = random.permutation(np.flatnonzero(~shard.is_val))
+    for first in range(0, len(order), batch_size):
+        picked = order[first : first + batch_size]
+        weights -= adam.step(trained.gradient(inputs[picked], labels[picked]))
+    return np.concatenate([squared_errors, counts, weights.astype(np.float64) * counts[0]])
 
 
 class _Adam:

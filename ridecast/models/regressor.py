@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.numbers import clip, is_finite
-from ridecast.models.fitting import Fit, fit_network
+from ridecast.models.fitting import Fit, OnEpoch, fit_network
 from ridecast.models.network import Network
 from ridecast.models.scoring import network_output
 from ridecast.operators.encoding import FOLDS, MISSING_CODE, effect_codes, ordinal_codes, with_codes
 from ridecast.settings import TrainingSettings
-from ridecast.skew.sizing import fits_broadcast
+from ridecast.skew.sizing import is_small
 from ridecast.sources.schemas import NETWORK_SCHEMA
 from ridecast.sources.scratch import materialize
 from ridecast.sources.tables import local_table, read_parquet, table_path, write_table
@@ -32,7 +32,8 @@ class FeatureSpec:
     """What to learn from which columns; ``key`` identifies a row.
 
     Categories enter by their ordinal code, or with ``target_encoded`` by how much their rows differ from
-    what the numbers alone predict. The latter suits ids, whose order means nothing.
+    what the numbers alone predict. The latter suits ids, whose order means nothing. Numbers that are already
+    ``standardized`` aren't scaled again.
     """
 
     key: str
@@ -40,6 +41,7 @@ class FeatureSpec:
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = ()
     target_encoded: bool = False
+    standardized: bool = False
 
     def limited_to(self, columns: Sequence[str]) -> Self:
         """The spec with only those wanted features that the input has."""
@@ -84,7 +86,9 @@ class Regressor:
         return cls(Network.from_row(row), tuple(row.numbers), tuple(row.categories), encodings, row.unknown_code)
 
 
-def fit_regressor(rows: DataFrame, spec: FeatureSpec, settings: TrainingSettings) -> tuple[Regressor, Fit]:
+def fit_regressor(
+    rows: DataFrame, spec: FeatureSpec, settings: TrainingSettings, on_epoch: OnEpoch | None = None
+) -> tuple[Regressor, Fit]:
     """Fit encodings, scaler and network to rows with a ``split``. They are read several times, test rows never."""
     spec = spec.limited_to(rows.columns)
     known = rows.where("split != 'test'")
@@ -95,9 +99,11 @@ def fit_regressor(rows: DataFrame, spec: FeatureSpec, settings: TrainingSettings
     elif spec.categories:
         encodings = materialize(ordinal_codes(known, spec.categories))
         known = with_codes(known, encodings, codes)
-    if encodings is not None and not fits_broadcast(encodings):
+    if len(spec.categories) > 1 or (spec.categories and not is_small(encodings)):
+        # The scaler and the fit each read the rows, and would repeat the joins.
         known = materialize(known.drop(*spec.categories))
-    fit = fit_network(known, spec.key, [*spec.numbers, *codes.values()], spec.label, settings)
+    scaler_splits = () if spec.standardized else ("train", "val")
+    fit = fit_network(known, spec.key, [*spec.numbers, *codes.values()], spec.label, settings, scaler_splits, on_epoch)
     return Regressor(fit.network, spec.numbers, spec.categories, encodings, unknown_code), fit
 
 

@@ -1,10 +1,9 @@
 """Running networks over DataFrames, with one matrix product per layer and Arrow batch."""
 
 import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import batched
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # The most networks that are broadcast together; a served network takes about 20 kB.
 MAX_BROADCAST_NETWORKS = 1000
+_EACH_SCHEMA = "model_name string, version bigint, actual double, predicted double"
 
 
 def network_output(network: Network, inputs: Sequence[Column | str]) -> Column:
@@ -48,10 +48,8 @@ class Scorer:
     """
 
     def __init__(self, weights: DataFrame) -> None:
-        saved = weights.limit(MAX_BROADCAST_NETWORKS + 1).toArrow().to_pylist()
-        fits = len(saved) <= MAX_BROADCAST_NETWORKS
         self._weights = weights
-        self._broadcast = _BroadcastNetworks(weights.sparkSession, saved) if fits else None
+        self._broadcast = _BroadcastNetworks.if_few(weights)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is null without a saved network or if an input isn't finite."""
@@ -62,13 +60,11 @@ class Scorer:
 def score_with_each(rides: DataFrame, label: str, weights: DataFrame) -> DataFrame:
     """Every saved network's answer to every ride, as ``model_name``, ``version``, ``actual`` and ``predicted``.
 
-    The rides stay where they are and are read once per ``MAX_BROADCAST_NETWORKS`` networks. Aggregate
-    the result right away, and the rows that it multiplies out never reach a shuffle.
+    Up to ``MAX_BROADCAST_NETWORKS`` networks are sent to the rides. Beyond that, blocks of networks meet blocks
+    of rides in a shuffle. Aggregate the result right away, and the rows that it multiplies out are never shuffled.
     """
-    pages = batched(weights.toLocalIterator(), MAX_BROADCAST_NETWORKS)
-    broadcasts = [_BroadcastNetworks(rides.sparkSession, page) for page in pages]
-    broadcasts = broadcasts or [_BroadcastNetworks(rides.sparkSession, [])]
-    return reduce(DataFrame.union, (networks.score_with_each(rides, label) for networks in broadcasts))
+    broadcast = _BroadcastNetworks.if_few(weights)
+    return broadcast.score_with_each(rides, label) if broadcast else _score_in_blocks(rides, label, weights)
 
 
 class _BroadcastNetworks:
@@ -85,6 +81,12 @@ class _BroadcastNetworks:
         self._networks = spark.sparkContext.broadcast([tuple(network) for network in networks])
         self._slots = F.broadcast(local_table(spark, slots, "model_name string, version bigint, slot int"))
 
+    @classmethod
+    def if_few(cls, weights: DataFrame) -> Self | None:
+        """All of a table's networks, unless they are too many to broadcast."""
+        saved = weights.limit(MAX_BROADCAST_NETWORKS + 1).toArrow().to_pylist()
+        return cls(weights.sparkSession, saved) if len(saved) <= MAX_BROADCAST_NETWORKS else None
+
     def score_by_version(self, rows: DataFrame) -> DataFrame:
         """Add the ``output`` of the network that each row names."""
         networks = self._networks
@@ -115,6 +117,32 @@ class _BroadcastNetworks:
         return scored.join(self._slots, "slot").select(*VERSION_KEY, "actual", "predicted")
 
 
+def _score_in_blocks(rides: DataFrame, label: str, weights: DataFrame) -> DataFrame:
+    """As ``score_with_each``, with each block of networks and each block of rides meeting in a task."""
+    cases = materialize(rides.select(F.col(label).cast("double").alias("actual"), *NETWORK_INPUTS))
+    n_blocks = {
+        "ride_block": max(1, math.ceil(cases.count() / rows_per_task(rides.sparkSession))),
+        "network_block": math.ceil(weights.count() / MAX_BROADCAST_NETWORKS),
+    }
+
+    def in_blocks(rows: DataFrame, own: str, other: str, hashed: Sequence[str]) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(*hashed), F.lit(n_blocks[own])).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        rows = block.filter(block["layers"].is_null())
+        inputs, actual = as_matrix(rows.select(NETWORK_INPUTS).columns), rows["actual"].combine_chunks()
+        for saved in block.filter(block["layers"].is_valid()).to_pylist():
+            names = {name: pa.repeat(saved[name], len(rows)) for name in VERSION_KEY}
+            yield pa.record_batch(names | {"actual": actual, "predicted": Network.from_row(saved).predict(inputs)})
+
+    networks = in_blocks(weights, "network_block", "ride_block", VERSION_KEY)
+    rides = in_blocks(cases, "ride_block", "network_block", cases.columns)
+    both = rides.unionByName(networks, allowMissingColumns=True)
+    return both.groupBy(*n_blocks).applyInArrow(predict, _EACH_SCHEMA)
+
+
 def _score_shuffled(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Add ``output`` by salting each version's rows into groups that fit a task, and sending its network to each."""
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
+from ridecast.functions.columns import first_label, labelled_rows
 from ridecast.functions.draws import percent_bucket
 from ridecast.functions.numbers import finite_or_null
 from ridecast.functions.significance import Sample, cohens_d, effect_name, pooled_t, two_sided_p
@@ -21,14 +22,32 @@ _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
 
 
+def caller_group(settings: ExperimentSettings) -> Column:
+    """The group that a row's ``caller_id`` belongs to for good; null for an unidentified caller."""
+    in_control = percent_bucket("caller_id", "ab") < settings.control_percent
+    return first_label({"control": in_control, "treatment": ~in_control})
+
+
+def trial_arms(states: DataFrame, loadable: DataFrame) -> DataFrame:
+    """Two rows for each of the ``model_states`` whose Production and Staging versions are both ``loadable``.
+
+    They have ``model_name``, an ``experiment_name`` that names both versions, ``ab_group`` and ``version``.
+    """
+    versions = dict(zip(GROUP_NAMES, ("production_version", "staging_version"), strict=True))
+    for column in versions.values():
+        states = states.join(loadable.withColumnRenamed("version", column), ["model_name", column], "left_semi")
+    name = F.format_string("%s_v%d_against_v%d", "model_name", *versions.values()).alias("experiment_name")
+    arms = labelled_rows("ab_group", {group: {"version": F.col(column)} for group, column in versions.items()})
+    return states.select("model_name", name, arms)
+
+
 def caller_groups(requests: DataFrame, settings: ExperimentSettings) -> DataFrame:
     """Each identified caller's group, which its id alone decides, with the traffic of both caller and group."""
-    in_control = percent_bucket("caller_id", "ab") < settings.control_percent
     callers = (
         requests.where("caller_id IS NOT NULL")
         .groupBy("caller_id")
         .agg(F.count_distinct("request_id").alias("n_requests"))
-        .withColumn("ab_group", F.when(in_control, "control").otherwise("treatment"))
+        .withColumn("ab_group", caller_group(settings))
     )
     two_totals = callers.groupBy("ab_group").agg(F.sum("n_requests").alias("group_requests"))
     return callers.join(F.broadcast(two_totals), "ab_group").select(
@@ -64,7 +83,7 @@ def labelled_predictions(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 def group_errors(predictions: DataFrame, runs: DataFrame, *others: str) -> DataFrame:
     """The measurable predictions of both groups, with their experiment, group and absolute ``error``.
 
-    This is what the comparisons below take. ``predictions`` may be a stream.
+    This is what the comparisons below take.
     """
     labels = with_known_size(group_runs(runs).select("run_id", *GROUP_KEY))
     labelled = join_lookup(measurable(predictions, "run_id", *others), labels, ["run_id"], "inner")
@@ -84,15 +103,42 @@ def group_metrics(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
     )
 
 
-def group_statistics(errors: DataFrame, settings: ExperimentSettings) -> DataFrame:
-    """What a t-test needs of each group. Every aggregate is mergeable, so ``errors`` may be a stream."""
+def error_moments(errors: DataFrame) -> DataFrame:
+    """Each group's ``n``, mean error ``mae`` and sum of ``squared_deviations`` from it, and its latest prediction."""
     return errors.groupBy(*GROUP_KEY).agg(
         F.count("*").alias("n"),
         metrics.mae(),
-        metrics.rmse(),
-        F.var_samp("error").alias("error_variance"),
+        (F.var_pop("error") * F.count("*")).alias("squared_deviations"),
         F.max("predicted_at").alias("last_predicted_at"),
-        _enough_data(F.count("*"), settings),
+    )
+
+
+def merge_moments(moments: DataFrame) -> DataFrame:
+    """Pool a few rows of ``error_moments`` per group, without the cancellation that sums of squares suffer."""
+    n, mae, group = F.col("n"), F.col("mae"), Window.partitionBy(*GROUP_KEY)
+    return (
+        moments.withColumn("pooled", F.sum(n * mae).over(group) / F.sum(n).over(group))
+        .groupBy(*GROUP_KEY)
+        .agg(
+            F.sum(n).alias("n"),
+            F.max("pooled").alias("mae"),
+            F.sum(F.col("squared_deviations") + n * (mae - F.col("pooled")) ** 2).alias("squared_deviations"),
+            F.max("last_predicted_at").alias("last_predicted_at"),
+        )
+    )
+
+
+def group_statistics(moments: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """What a t-test needs of each group, from its ``error_moments``."""
+    n, deviations = F.col("n"), F.col("squared_deviations")
+    return moments.select(
+        *GROUP_KEY,
+        n,
+        "mae",
+        F.sqrt(deviations / n + F.col("mae") ** 2).alias("rmse"),
+        F.try_divide(deviations, n - 1).alias("error_variance"),
+        "last_predicted_at",
+        _enough_data(n, settings),
     )
 
 

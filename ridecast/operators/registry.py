@@ -73,9 +73,9 @@ def model_states(versions: DataFrame) -> DataFrame:
 
 
 def live_versions(events: DataFrame) -> DataFrame:
-    """``model_name`` and ``version`` for each model that has a live version."""
-    in_production = current_versions(events.drop("run_id")).where(in_stage(PRODUCTION))
-    return in_production.groupBy("model_name").agg(F.max("version").alias("version"))
+    """``model_name``, ``version`` and ``run_id`` for each model that has a live version."""
+    in_production = current_versions(events).where(in_stage(PRODUCTION))
+    return last_per_key(in_production.select(*VERSION_KEY, "run_id"), ["model_name"], ["version"])
 
 
 def stage_periods(events: DataFrame) -> DataFrame:

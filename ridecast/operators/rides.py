@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.columns import labelled_rows
+from ridecast.functions.columns import first_label, labelled_rows
 from ridecast.functions.metrics import varies
 from ridecast.functions.numbers import clip, finite_or_null, is_finite
 from ridecast.functions.times import weekday_and_hour
@@ -42,9 +42,17 @@ def rides_with_weekday(records: DataFrame, settings: SplitSettings) -> DataFrame
 
 def rejected_rides(records: DataFrame) -> DataFrame:
     """Each ride that isn't usable once, with the ``reason``: missing_feature, or else missing_label."""
-    has_features = is_finite(*MEASUREMENTS)
-    reason = F.when(has_features, "missing_label").otherwise("missing_feature")
-    return records.where(~(has_features & is_finite(LABEL))).distinct().withColumn("reason", reason)
+    return records.withColumn("reason", _fault()).where("reason IS NOT NULL").distinct()
+
+
+def checked_rides(records: DataFrame, routes: DataFrame, settings: SplitSettings) -> DataFrame:
+    """Each ride once, with its ``route_type``, its ``split`` and, unless it is usable, the ``reason``."""
+    rides = with_route(records, routes, "route_type").distinct()
+    return with_stable_split(rides, "record_id", settings).withColumn("reason", _fault())
+
+
+def _fault() -> Column:
+    return first_label({"missing_feature": ~is_finite(*MEASUREMENTS), "missing_label": ~is_finite(LABEL)})
 
 
 def validation_report(records: DataFrame, routes: DataFrame) -> DataFrame:

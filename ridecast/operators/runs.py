@@ -172,18 +172,20 @@ def _validation_curves(logs: DataFrame) -> DataFrame:
     )
 
 
-def experiment_catalogue(runs: DataFrame, earlier: DataFrame) -> DataFrame:
-    """All experiments, with an evaluation companion for each. Those in the ``earlier`` catalogue keep their ids."""
-    name = F.col("experiment_name")
+def experiment_catalogue(runs: DataFrame, earlier: DataFrame, wanted: DataFrame, ids_above: int) -> DataFrame:
+    """The runs' experiments, the ``earlier`` catalogue's with their ids, and new ones for the ``wanted`` names."""
+    name = "experiment_name"
     in_use = runs.groupBy(name).agg(
         F.min("experiment_id").alias("experiment_id"), F.lit(False).alias("created"), F.count("*").alias("n_runs")
     )
-    known = in_use.unionByName(earlier.join(in_use, "experiment_name", "left_anti"))
-    missing = (
-        in_use.where(~name.endswith(EVALUATION_SUFFIX))
-        .select(F.concat(name, F.lit(EVALUATION_SUFFIX)).alias("experiment_name"))
-        .join(known, "experiment_name", "left_anti")
-        .withColumns({"created": F.lit(True), "n_runs": F.lit(0)})
-    )
+    located = in_use.join(earlier.select(name, "artifact_location"), name, "left")
+    known = located.unionByName(earlier.join(in_use, name, "left_anti"))
+    missing = wanted.select(name).distinct().join(known, name, "left_anti")
     (highest,) = runs.select("experiment_id").union(earlier.select("experiment_id")).agg(F.max("experiment_id")).first()
-    return known.unionByName(with_fresh_ids(missing, "experiment_id", highest or 0, ["experiment_name"]))
+    created = with_fresh_ids(missing, "experiment_id", max(highest or 0, ids_above), [name])
+    return known.unionByName(created.selectExpr("*", "true AS created", "0L AS n_runs"), allowMissingColumns=True)
+
+
+def evaluation_experiment() -> Column:
+    """The name of the companion in which the models of a row's experiment are evaluated."""
+    return F.concat("experiment_name", F.lit(EVALUATION_SUFFIX)).alias("experiment_name")

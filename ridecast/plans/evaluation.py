@@ -21,7 +21,7 @@ from ridecast.skew.joins import join_lookup
 from ridecast.skew.sizing import materialize_if_large
 from ridecast.sources import files
 from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import DataDir, local_table, read_table, read_tables, write_report, write_table
+from ridecast.sources.tables import DataDir, local_table, read_table, read_tables, write_by_key
 from ridecast.stores.registry import Registry
 from ridecast.stores.tracker import Tracker
 
@@ -38,16 +38,20 @@ def model_evaluate(
 
     Under ``evaluation`` it writes a JSON ``report`` per version and the cells of the prediction and
     residual charts, and it logs one run per version. A version without a scaler is scored on raw inputs,
-    with a warning. Returns each version's metrics and checks.
+    with a warning. Other versions' reports stay, and naming one that has no network is an error. Returns each
+    version's metrics and checks.
     """
     weights = read_table(spark, data_dir, "model_weights")
     for column, wanted in zip(VERSION_KEY, (model_name, model_version), strict=True):
         if wanted is not None:
             weights = weights.where(F.col(column) == wanted)
+    if (model_name, model_version) != (None, None) and weights.isEmpty():
+        raise LookupError(f"no saved network has the model name {model_name} and the version {model_version}")
     versions = weights.select(*VERSION_KEY, (F.isnotnull("scaler_mean") & F.isnotnull("scaler_std")).alias("scaled"))
     rides = materialize_if_large(_read_test_rides(spark, data_dir, settings))
     scored = score_with_each(rides, LABEL, weights)
-    return _report_evaluation(versions, scored, rides.select(LABEL), output_folder(spark, output_dir), settings)
+    tracker = Tracker(spark, output_folder(spark, output_dir), data_dir)
+    return _report_evaluation(versions, scored, rides.select(LABEL), tracker, settings)
 
 
 def trained_model_evaluate(
@@ -80,7 +84,7 @@ def trained_model_evaluate(
     ).dropna()
     version["scaled"] = model.network.scaler_mean is not None
     versions = local_table(spark, [version], "model_name string, version bigint, scaled boolean")
-    return _report_evaluation(versions, scored, scored.select("actual"), output_dir, settings)
+    return _report_evaluation(versions, scored, scored.select("actual"), Tracker(spark, output_dir, data_dir), settings)
 
 
 def _read_test_rides(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
@@ -89,36 +93,32 @@ def _read_test_rides(spark: SparkSession, data_dir: DataDir, settings: Settings)
 
 
 def _report_evaluation(
-    versions: DataFrame, scored: DataFrame, labels: DataFrame, folder: str, settings: Settings
+    versions: DataFrame, scored: DataFrame, labels: DataFrame, tracker: Tracker, settings: Settings
 ) -> DataFrame:
     """Write the metrics, reports and charts of versions that all predicted the same labels, and log their runs."""
-    spark, home = scored.sparkSession, files.child(folder, "evaluation")
-    cells, label_std = run_concurrently(
+    spark, home = scored.sparkSession, files.child(tracker.output_dir, "evaluation")
+    experiment_name = settings.training.experiment_name + EVALUATION_SUFFIX
+    cells, label_std, experiment_id = run_concurrently(
         spark,
         lambda: materialize(accuracy.error_cells(scored, *VERSION_KEY)),
         lambda: fit_scaler(labels, labels.columns).first().std or 0.0,
+        lambda: tracker.catalogue.id_of(experiment_name),
     )
 
     def write_chart(name: str, *axes: str) -> None:
-        write_table(cells.groupBy(*VERSION_KEY, *axes).agg(F.sum("n").alias("n")), home, name)
+        write_by_key(cells.groupBy(*VERSION_KEY, *axes).agg(F.sum("n").alias("n")), home, name, VERSION_KEY)
 
-    def write_metrics() -> DataFrame:
-        found = versions.join(accuracy.metrics_of_cells(cells, label_std**2, *VERSION_KEY), VERSION_KEY, "left")
-        checked = with_required_checks(found.fillna(0, ["n"]), settings.quality.evaluation)
-        return write_table(checked, home, "metrics")
-
-    results, *_ = run_concurrently(
-        spark,
-        write_metrics,
-        lambda: write_chart("prediction_chart", "actual_cell", "predicted_cell"),
-        lambda: write_chart("residual_chart", "predicted_cell", "residual_cell"),
-    )
-    runs = results.withColumn("experiment_name", F.lit(settings.training.experiment_name + EVALUATION_SUFFIX))
+    found = versions.join(accuracy.metrics_of_cells(cells, label_std**2, *VERSION_KEY), VERSION_KEY, "left")
+    results = materialize(with_required_checks(found.fillna(0, ["n"]), settings.quality.evaluation))
+    reports = results.withColumn("evaluated_at", timestamp_literal(utc_now()))
+    runs = results.withColumns({"experiment_name": F.lit(experiment_name), "experiment_id": F.lit(experiment_id)})
     tags = {"model_name": "model_name", "model_version": "version"}
     run_concurrently(
         spark,
-        lambda: write_report(results.withColumn("evaluated_at", timestamp_literal(utc_now())), home, "report"),
-        lambda: Tracker(spark, folder).log_each(runs, "model_evaluate", tags, ["mae", "rmse", "mape", "r2"]),
+        lambda: write_chart("prediction_chart", "actual_cell", "predicted_cell"),
+        lambda: write_chart("residual_chart", "predicted_cell", "residual_cell"),
+        lambda: write_by_key(reports, home, "report", VERSION_KEY, "json"),
+        lambda: tracker.log_each(runs, "model_evaluate", tags, ["mae", "rmse", "mape", "r2"]),
     )
     return results
 

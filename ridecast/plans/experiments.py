@@ -13,7 +13,7 @@ from ridecast.settings import DEFAULTS, ExperimentSettings, Settings
 from ridecast.skew.sizing import materialize_if_large
 from ridecast.sources import files
 from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import DataDir, read_run_folders, read_table, read_tables, write_report, write_table
+from ridecast.sources.tables import DataDir, read_run_folders, read_table, read_tables, write_by_key
 from ridecast.stores.tracker import Tracker
 
 _LOGGED_METRICS = ("control_mae", "treatment_mae", "p_value", "cohens_d")
@@ -44,27 +44,28 @@ def ab_test_report(
     If the treatment errs less, the improvement and t are positive and d is negative. The tests are null
     unless each group has two errors and some of them differ.
 
-    Under ``ab_test`` it writes a JSON ``report`` per experiment, the tables behind it and the data of the
-    error and prediction charts. It logs a comparison run in each experiment.
+    Under ``ab_test`` it writes a JSON ``report`` per experiment and the data of the error and prediction
+    charts; those of other experiments stay. It logs a comparison run in each experiment. Naming an experiment
+    without A/B runs is an error.
     """
     folder = output_folder(spark, output_dir)
     home = files.child(folder, "ab_test")
     predictions, runs = read_tables(spark, data_dir, "run_predictions", "runs")
     if experiment_id is not None:
         runs = runs.where(F.col("experiment_id") == experiment_id)
-    errors = materialize(experiments.group_errors(predictions, runs))
+        if experiments.group_runs(runs).isEmpty():
+            raise LookupError(f"experiment {experiment_id} has no control or treatment run")
+    errors, key = materialize(experiments.group_errors(predictions, runs)), ["experiment_id"]
 
     def write_comparisons() -> DataFrame:
-        comparisons, groups = run_concurrently(
-            spark,
-            lambda: write_table(experiments.comparisons(errors, runs, settings.experiment), home, "comparisons"),
-            lambda: write_table(experiments.group_metrics(errors, settings.experiment), home, "group_metrics"),
-        )
-        names = runs.groupBy("experiment_id").agg(F.min("experiment_name").alias("experiment_name"))
-        named, tags = comparisons.join(names, "experiment_id"), {"compares": "experiment_id"}
+        comparisons = materialize(experiments.comparisons(errors, runs, settings.experiment))
+        groups = experiments.group_metrics(errors, settings.experiment)
+        documents = _report_documents(comparisons, groups, settings.experiment)
+        names = runs.groupBy(key).agg(F.min("experiment_name").alias("experiment_name"))
+        named, tags = comparisons.join(names, key), {"compares": "experiment_id"}
         run_concurrently(
             spark,
-            lambda: write_report(_report_documents(comparisons, groups, settings.experiment), home, "report"),
+            lambda: write_by_key(documents, home, "report", key, "json"),
             lambda: Tracker(spark, folder).log_each(named, "ab_test_report", tags, _LOGGED_METRICS),
         )
         return comparisons
@@ -72,8 +73,8 @@ def ab_test_report(
     result, *_ = run_concurrently(
         spark,
         write_comparisons,
-        lambda: write_table(experiments.error_boxplots(errors), home, "error_chart"),
-        lambda: write_table(experiments.prediction_cells(errors), home, "prediction_chart"),
+        lambda: write_by_key(experiments.error_boxplots(errors), home, "error_chart", key),
+        lambda: write_by_key(experiments.prediction_cells(errors), home, "prediction_chart", key),
     )
     return result
 

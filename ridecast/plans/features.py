@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.operators import rides, splits
 from ridecast.operators.demo import coded_demo_trips
-from ridecast.operators.encoding import ordinal_codes, with_codes
-from ridecast.operators.rides import CATEGORIES, LABEL, MEASUREMENTS
-from ridecast.operators.scaling import fit_scaler, standardize
+from ridecast.operators.encoding import ordinal_codes
+from ridecast.operators.rides import CATEGORIES, MEASUREMENTS
+from ridecast.operators.scaling import fit_scaler
 from ridecast.plans.inputs import read_trips_and_routes
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.sources import files
 from ridecast.sources.scratch import materialize, output_folder
 from ridecast.sources.tables import (
     DataDir,
@@ -23,10 +22,10 @@ from ridecast.sources.tables import (
     write_report,
     write_table,
 )
+from ridecast.stores.training_sets import TrainingSets
 
 log = logging.getLogger(__name__)
 
-_PREPARED_FEATURES = ("distance", "passenger_count", "speed", "route_type")
 _COUNTS_SCHEMA = "n_read bigint, n_repeats bigint, n_rejected bigint, n_written bigint"
 
 
@@ -128,32 +127,21 @@ def training_set_prepare(
     ride. A rerun replaces all of these. Returns the prepared rides.
     """
     check_schema(spark, data_dir, "trip_records")
-    folder = files.child(output_folder(spark, output_dir), "training_set")
+    sets = TrainingSets(spark, output_folder(spark, output_dir))
     records, routes = read_tables(spark, data_dir, "trip_records", "routes")
     prepared, n_rejected, n_read = run_concurrently(
         spark,
-        lambda: _write_training_set(rides.rides_with_route_type(records, routes, settings.split), folder),
-        lambda: write_table(rides.rejected_rides(records), folder, "quarantine").count(),
+        lambda: sets.write(rides.rides_with_route_type(records, routes, settings.split)),
+        lambda: write_table(rides.rejected_rides(records), sets.folder, "quarantine").count(),
         records.count,
     )
     counts = {"n_read": n_read, "n_rejected": n_rejected, "n_written": prepared.count()}
     counts["n_repeats"] = n_read - n_rejected - counts["n_written"]
     log.info("prepared the training set: %s", counts)
-    write_report(local_table(spark, [counts], _COUNTS_SCHEMA), folder, "counts")
+    write_report(local_table(spark, [counts], _COUNTS_SCHEMA), sets.folder, "counts")
     return prepared
 
 
-def _write_training_set(usable: DataFrame, folder: str) -> DataFrame:
-    usable = materialize(usable)
-    codes = write_table(ordinal_codes(usable, ["route_type"]), folder, "route_type_codes")
-    coded = with_codes(usable, codes, {"route_type": "type_code"}).drop("route_type")
-    coded = coded.withColumnRenamed("type_code", "route_type")
-    scaler = write_table(fit_scaler(coded.where("split != 'test'"), _PREPARED_FEATURES), folder, "scaler")
-    scaled_names = [f"{name}_z" for name in _PREPARED_FEATURES]
-    scaled = standardize(coded, scaler).select("record_id", "split", *scaled_names, LABEL)
-    return write_table(scaled, folder, "rides", "split")
-
-
 def demo_trip_dataset(spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every scheduled trip its route type's code and repeatable random measurements, for demonstrations.
 

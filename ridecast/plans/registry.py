@@ -4,6 +4,8 @@ A model's *live* version is its highest in Production. Jobs that change stages d
 folder's copy of the registry.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,8 @@ def stage_transition(
 ) -> DataFrame:
     """Move one version to a stage by hand, for example to release it to Production.
 
-    The stages are None, Staging, Production and Archived. Returns the new event.
+    The stages are None, Staging, Production and Archived. A version that can't be loaded for scoring is
+    refused for Production. Returns the new event.
     """
     registry = Registry(spark, output_dir, data_dir)
     return registry.transition(registry.new_request("transition"), model_name, model_version, stage)
@@ -108,10 +111,12 @@ def rollback_transitions(
 ) -> DataFrame:
     """Roll every model, or one, back by a version: archive the live one and return the previous one to Production.
 
-    Both events are recorded together. Repeating a ``request_id`` returns its steps and changes nothing,
-    so a further rollback needs a new id. Models that can't go back are listed in ``rollback_refusals``.
+    Both events are recorded together. Repeating a ``request_id`` for the same model returns its steps and
+    changes nothing, so a further rollback of it needs a new id. Models that can't go back are listed in
+    ``rollback_refusals``.
     """
-    folder, request = output_folder(spark, output_dir), f"rollback-{request_id}"
+    scope = "all" if model_name is None else hashlib.sha256(model_name.encode()).hexdigest()[:16]
+    folder, request = output_folder(spark, output_dir), f"rollback-{request_id}-{scope}"
     registry = Registry(spark, folder, data_dir)
     refusals = AppendOnlyTable(spark, folder, "rollback_refusals", "model_name string, obstacle string")
     events = registry.events(excluding=request)

@@ -3,24 +3,21 @@
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions import metrics
-from ridecast.functions.times import timestamp_literal, utc_now
-from ridecast.models.regressor import Regressor
-from ridecast.operators.gates import with_required_checks
 from ridecast.operators.registry import NO_STAGE, STAGING
-from ridecast.operators.rides import LABEL, rejected_rides, rides_with_route_type
+from ridecast.operators.rides import LABEL, MEASUREMENTS, checked_rides
 from ridecast.operators.splits import SPLITS
-from ridecast.plans.tracked_training import STANDARD_FEATURES, train_and_log
+from ridecast.plans.tracked_training import STANDARD_FEATURES, evaluate_saved, train_and_log
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
 from ridecast.sources import files
 from ridecast.sources.scratch import materialize, output_folder
-from ridecast.sources.tables import DataDir, check_schema, local_table, read_tables, write_report, write_table
+from ridecast.sources.tables import DataDir, check_schema, local_table, read_tables, write_table
 from ridecast.stores.markers import Markers
-from ridecast.stores.registry import Registry, model_folder
+from ridecast.stores.registry import Registry
+from ridecast.stores.tracker import Tracker
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +36,10 @@ def daily_retrain(
 ) -> DataFrame:
     """If new rides are announced: validate, train, register, evaluate, and promote to Staging if the gate passes.
 
-    New rides are announced by any file in ``markers/new`` of the output folder. ``announce`` sets such a
-    marker first, as does a run without an output folder, to which all rides are new. The marker is cleared
-    last, so a chain that stopped is finished by the next run, with the version that it already has.
+    New rides are announced by writing any file in ``markers/new`` of the output folder, or writing it again.
+    ``announce`` sets such a marker first, as does a run without an output folder, to which all rides are new.
+    The marker is cleared last, so a chain that stopped is finished by the next run, with the version
+    that it already has.
 
     The rejected rides and the evaluation report are written under ``retraining``. Returns one row on the
     new version, or none if no marker is waiting.
@@ -57,21 +55,18 @@ def daily_retrain(
 
     request = f"retrain-{hashlib.sha256(pending[0].encode()).hexdigest()[:16]}"
     home = files.child(folder, "retraining", request)
-    (rides, n_rejected), registry = run_concurrently(
+    (rides, counts), registry = run_concurrently(
         spark, lambda: _validate(spark, data_dir, home, settings), lambda: Registry(spark, folder, data_dir)
     )
     if request in registry.requests():
         # This version was trained before the stop, so later markers still await a training of their own.
         event, pending = registry.events_of(request).first(), pending[:1]
     else:
-        trained = train_and_log(rides, STANDARD_FEATURES, folder, settings.training, "daily_retrain")
+        tracker = Tracker(spark, folder, data_dir)
+        trained = train_and_log(rides, STANDARD_FEATURES, tracker, settings.training, "daily_retrain")
         event = registry.register(settings.training.model_name, trained.run_id, request)
 
-    report, sizes = run_concurrently(
-        spark,
-        lambda: _evaluate(Regressor.load(spark, model_folder(folder, event.run_id)), rides, event, home, settings),
-        lambda: rides.agg(*[F.count_if(F.col("split") == name).alias(f"n_{name}") for name in SPLITS]).first(),
-    )
+    report = evaluate_saved(registry.model_of(event), rides, event, home, settings.quality.promotion)
     if report.passed:
         registry.transition(f"{request}-staging", event.model_name, event.version, STAGING)
     else:
@@ -79,35 +74,19 @@ def daily_retrain(
     # The first marker names the request, so a retry needs it until the very end.
     for marker in reversed(pending):
         markers.clear(marker)
-    outcome = {"n_rejected": n_rejected, "stage": STAGING if report.passed else NO_STAGE}
-    return local_table(spark, [report.asDict() | sizes.asDict() | outcome], _SUMMARY_SCHEMA)
+    outcome = {"stage": STAGING if report.passed else NO_STAGE}
+    return local_table(spark, [report.asDict() | counts | outcome], _SUMMARY_SCHEMA)
 
 
-def _validate(spark: SparkSession, data_dir: DataDir, home: str, settings: Settings) -> tuple[DataFrame, int]:
-    """Quarantine the unusable rides, and return the usable ones and the number of the others."""
+def _validate(
+    spark: SparkSession, data_dir: DataDir, home: str, settings: Settings
+) -> tuple[DataFrame, dict[str, int]]:
+    """Quarantine the unusable rides. Returns the usable ones and the counts of both, all from one pass."""
     check_schema(spark, data_dir, "trip_records")
     records, routes = read_tables(spark, data_dir, "trip_records", "routes")
-    rides, n_rejected = run_concurrently(
-        spark,
-        lambda: materialize(rides_with_route_type(records, routes, settings.split)),
-        lambda: write_table(rejected_rides(records), home, "quarantine").count(),
-    )
-    return rides, n_rejected
-
-
-def _evaluate(model: Regressor, rides: DataFrame, event: Row, home: str, settings: Settings) -> Row:
-    """Test a saved model against the promotion thresholds, and write and return the report."""
-    scored = model.predict(rides.where("split = 'test'")).withColumnRenamed(LABEL, "actual")
-    measures = scored.agg(
-        F.lit(event.model_name).alias("model_name"),
-        F.lit(event.version).alias("version"),
-        timestamp_literal(utc_now()).alias("evaluated_at"),
-        metrics.mae(),
-        metrics.rmse(),
-        metrics.mape(),
-        metrics.r2(),
-    )
-    checked = with_required_checks(measures, settings.quality.promotion)
-    report = checked.first()
-    write_report(local_table(rides.sparkSession, [report.asDict()], checked.schema), home, "evaluation")
-    return report
+    is_usable, counted = F.isnull("reason"), Observation()
+    counts = [F.count_if(is_usable & (F.col("split") == name)).alias(f"n_{name}") for name in SPLITS]
+    checked = checked_rides(records, routes, settings.split)
+    checked = materialize(checked.observe(counted, F.count("reason").alias("n_rejected"), *counts))
+    write_table(checked.where(~is_usable).select(*records.columns, "reason"), home, "quarantine")
+    return checked.where(is_usable).select("record_id", *MEASUREMENTS, LABEL, "route_type", "split"), counted.get

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from ridecast.functions.columns import sorted_entries
 from ridecast.operators import run_merge, runs
 from ridecast.operators.gates import with_available_checks
+from ridecast.operators.registry import STAGING, VERSION_KEY, current_versions, in_stage
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
+from ridecast.skew.joins import join_lookup
 from ridecast.sources.incremental import AppendOnlyTable, SnapshotTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.scratch import output_folder
-from ridecast.sources.tables import DataDir, read_table, read_tables
+from ridecast.sources.scratch import materialize, output_folder
+from ridecast.sources.tables import DataDir, local_table, read_table, read_tables
+from ridecast.stores.catalogue import Catalogue
+from ridecast.stores.tracker import Tracker
 
 _HISTORY_SCHEMA = "log_id bigint, run_id string, name string, metric_value double, step bigint, logged_at timestamp_ntz"
-_CATALOGUE_SCHEMA = "experiment_name string, experiment_id bigint, created boolean, n_runs bigint"
 
 
 def run_log_merge(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +36,8 @@ def run_log_merge(spark: SparkSession, data_dir: DataDir, output_dir: str | None
     calls = run_merge.checked_calls(stored, logs)
 
     def merge() -> DataFrame:
-        updated = table.replace(run_merge.merged_runs(stored, logs))
+        table.revise(run_merge.merged_runs(stored, logs))
+        updated = table.read()
         quarantine.append_unseen(run_merge.refused_calls(calls, updated), ["log_id"])
         return updated
 
@@ -110,5 +114,35 @@ def experiment_create(spark: SparkSession, data_dir: DataDir, output_dir: str |
 
     A companion gets an id that is in use nowhere, and keeps it when the job runs again.
     """
-    catalogue = SnapshotTable(spark, output_folder(spark, output_dir), "experiments", _CATALOGUE_SCHEMA)
-    return catalogue.replace(runs.experiment_catalogue(read_table(spark, data_dir, "runs"), catalogue.read()))
+    training = read_table(spark, data_dir, "runs").where(~F.col("experiment_name").endswith(runs.EVALUATION_SUFFIX))
+    catalogue = Catalogue(spark, output_folder(spark, output_dir), data_dir)
+    return catalogue.including(training.select(runs.evaluation_experiment())).drop("artifact_location")
+
+
+def experiment_by_name(
+    spark: SparkSession, data_dir: DataDir, output_dir: str, name: str, artifact_location: str | None = None
+) -> DataFrame:
+    """Find the experiment of a name, or create it, and return its id.
+
+    Every run that a job logs under this name in the same output folder carries that id.
+    """
+    experiment_id = Catalogue(spark, output_dir, data_dir).id_of(name, artifact_location)
+    row = {"experiment_name": name, "experiment_id": experiment_id}
+    return local_table(spark, [row], "experiment_name string, experiment_id bigint")
+
+
+def named_experiment_runs(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Open an evaluation run for every Staging version whose training run is known.
+
+    It goes to the experiment that is named like the training run's plus ``_evaluation``, which is ``created`` unless
+    the stored runs have it. The runs are stored as RUNNING under ``tracking``, and a rerun opens none twice.
+    Returns one row per version, with its experiment and its run.
+    """
+    tracker = Tracker(spark, output_folder(spark, output_dir), data_dir)
+    events, stored = read_tables(spark, data_dir, "registry_events", "runs")
+    staged = current_versions(events).where(in_stage(STAGING))
+    named = join_lookup(staged, stored.select("run_id", runs.evaluation_experiment()), ["run_id"], "inner", events)
+    wanted = materialize(named.selectExpr(*VERSION_KEY, "run_id AS training_run_id", "experiment_name"))
+    numbered = join_lookup(wanted, tracker.catalogue.including(wanted), ["experiment_name"], "inner")
+    tags = {"model_name": "model_name", "model_version": "version", "training_run_id": "training_run_id"}
+    return tracker.open_each(numbered.select(*wanted.columns, "experiment_id", "created"), "staging_evaluation", tags)

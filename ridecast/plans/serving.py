@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import weekday_and_hour
-from ridecast.models.scoring import Scorer
 from ridecast.operators import requests
-from ridecast.operators.registry import history_of_models, live_versions
+from ridecast.operators.registry import PRODUCTION, history_of_models, in_stage, live_versions
 from ridecast.operators.rides import NETWORK_INPUTS
 from ridecast.operators.timeline import with_live_version
 from ridecast.session import run_concurrently
@@ -17,24 +16,19 @@ from ridecast.settings import DEFAULTS, Settings
 from ridecast.skew.groups import drop_copies
 from ridecast.sources.scratch import output_folder
 from ridecast.sources.tables import DataDir, read_table, read_tables, write_table
+from ridecast.stores.served import ServedModels
 
 
 def request_validation(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Give every logged request its HTTP status, and name the problem and the field if it is rejected.
 
     A missing field or a feature that isn't a JSON number gives 422, and a missing feature gives 400. The
-    whole requests are written to ``valid_requests`` and ``invalid_requests``.
+    whole requests are written to ``checked_requests``, apart under ``verdict=valid`` and ``verdict=invalid``.
     """
-    folder, verdict = output_folder(spark, output_dir), ("status", "problem", "field")
-    checked = requests.with_verdict(read_table(spark, data_dir, "api_requests"))
-    valid, invalid = checked.where("problem IS NULL").drop(*verdict), checked.where("problem IS NOT NULL")
-    accepted, rejected = run_concurrently(
-        spark,
-        lambda: write_table(drop_copies(valid, "request_id"), folder, "valid_requests"),
-        lambda: write_table(drop_copies(invalid, "request_id"), folder, "invalid_requests"),
-    )
-    both = accepted.withColumn("status", F.lit(requests.OK)).unionByName(rejected, allowMissingColumns=True)
-    return both.select("request_id", *verdict)
+    checked = drop_copies(requests.with_verdict(read_table(spark, data_dir, "api_requests")), "request_id")
+    judged = checked.withColumn("verdict", F.when(F.isnull("problem"), "valid").otherwise("invalid"))
+    written = write_table(judged, output_folder(spark, output_dir), "checked_requests", "verdict")
+    return written.select("request_id", "status", "problem", "field")
 
 
 def request_time_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -74,17 +68,17 @@ def request_replay_scoring(spark: SparkSession, data_dir: DataDir, output_dir: s
     """Answer each valid logged request with the version that was live at its time.
 
     This recovers the answers, which the log doesn't keep. The prediction is null if no version was live
-    or its network isn't saved. The result is written as ``replayed_predictions``.
+    or it can't be loaded. The result is written as ``replayed_predictions``.
     """
-    logged, events, weights = read_tables(spark, data_dir, "api_requests", "registry_events", "model_weights")
+    logged, events = read_tables(spark, data_dir, "api_requests", "registry_events")
     valid = requests.with_network_inputs(requests.with_verdict(logged).where("problem IS NULL"))
-    inputs = valid.select("request_id", "model_name", "received_at", *NETWORK_INPUTS).distinct()
-    dated, scorer = run_concurrently(
+    inputs = valid.select("request_id", "model_name", "received_at", "route_id", *NETWORK_INPUTS).distinct()
+    dated, models = run_concurrently(
         spark,
         lambda: with_live_version(inputs, "received_at", history_of_models(events, logged)),
-        lambda: Scorer(weights),
+        lambda: ServedModels(spark, data_dir, events.where(in_stage(PRODUCTION))),
     )
-    answers = scorer.score(dated).select(
+    answers = models.score(dated).select(
         "request_id", "model_name", F.col("version").alias("model_version"), "prediction"
     )
     return write_table(answers, output_folder(spark, output_dir), "replayed_predictions")
@@ -93,17 +87,18 @@ def request_replay_scoring(spark: SparkSession, data_dir: DataDir, output_dir: s
 def network_batch_score(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Predict every observed ride with the live network of the model that ``training.model_name`` names.
+    """Predict every observed ride with the live version of the model that ``training.model_name`` names.
 
     A ride that lacks an input stays, with a null prediction. The result is written as ``ride_predictions``.
     """
-    records, events, weights = read_tables(spark, data_dir, "trip_records", "registry_events", "model_weights")
+    records, events = read_tables(spark, data_dir, "trip_records", "registry_events")
     name = F.lit(settings.training.model_name)
-    live = live_versions(events.where(F.col("model_name") == name)).first()
-    version = F.lit(live.version if live else None).cast("bigint")
-    scorer = Scorer(weights.where((F.col("model_name") == name) & (F.col("version") == version)))
-    rides = records.withColumns(weekday_and_hour("observed_at")).select("record_id", *NETWORK_INPUTS).distinct()
-    predictions = scorer.score(rides.withColumns({"model_name": name, "version": version})).select(
+    live = live_versions(events.where(F.col("model_name") == name))
+    found, models = run_concurrently(spark, live.first, lambda: ServedModels(spark, data_dir, live))
+    version = F.lit(found.version if found else None).cast("bigint")
+    dated = records.withColumns(weekday_and_hour("observed_at"))
+    rides = dated.select("record_id", "route_id", *NETWORK_INPUTS).distinct()
+    predictions = models.score(rides.withColumns({"model_name": name, "version": version})).select(
         "record_id", F.col("version").alias("model_version"), F.col("prediction").alias("predicted")
     )
     return write_table(predictions, output_folder(spark, output_dir), "ride_predictions")

@@ -1,21 +1,24 @@
 """The steps that the training jobs share: fitting, saving and testing a model as one tracked run."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridecast.functions import metrics
-from ridecast.models.fitting import Fit
-from ridecast.models.regressor import FeatureSpec, fit_regressor
+from ridecast.functions.times import timestamp_literal, utc_now
+from ridecast.models.fitting import Fit, Losses
+from ridecast.models.regressor import FeatureSpec, Regressor, fit_regressor
 from ridecast.operators.demo import DEMO_LABEL, DEMO_MEASUREMENTS
+from ridecast.operators.gates import with_required_checks
 from ridecast.operators.rides import CATEGORIES, LABEL, MEASUREMENTS, NETWORK_INPUTS
 from ridecast.session import run_concurrently
-from ridecast.settings import TrainingSettings
-from ridecast.sources.tables import write_table
+from ridecast.settings import Threshold, TrainingSettings
+from ridecast.sources.tables import local_table, write_report, write_table
 from ridecast.stores.registry import model_folder
 from ridecast.stores.tracker import Run, Tracker
 
@@ -44,24 +47,29 @@ class TrainedRun(NamedTuple):
 def train_and_log(
     rows: DataFrame,
     spec: FeatureSpec,
-    folder: str,
+    tracker: Tracker,
     training: TrainingSettings,
     run_name: str,
     scored_splits: Sequence[str] = ("test",),
     params: Mapping[str, int] | None = None,
+    for_saving: Callable[[Regressor], Regressor] = lambda model: model,
 ) -> TrainedRun:
-    """Fit, save and test a model as one tracked run. Its predictions for some splits are saved beside it."""
+    """Fit, save and test a model as one tracked run. Its predictions for some splits are saved beside it.
+
+    ``for_saving`` can turn a model of prepared features into one that takes raw rows.
+    """
     spark = rows.sparkSession
-    with Tracker(spark, folder).start_run(training.experiment_name, run_name) as run:
-        model, fit = fit_regressor(rows, spec, training)
-        log_fit(run, fit, training)
-        run.log_params({"features": ",".join((*model.numbers, *model.categories)), **(params or {})})
+    with tracker.start_run(training.experiment_name, run_name) as run:
         run.set_tags({"model_name": training.model_name, "model_type": training.method})
+        run.log_params(training_params(training) | dict(params or {}))
+        model, fit = fit_regressor(rows, spec, training, partial(log_losses, run))
+        run.log_params({"features": ",".join((*model.numbers, *model.categories))} | fit_params(fit))
 
-        home = model_folder(folder, run.run_id)
-        scored_rows = rows.where(F.col("split").isin(*scored_splits))
+        home = model_folder(tracker.output_dir, run.run_id)
         predictions, _ = run_concurrently(
-            spark, lambda: write_table(model.predict(scored_rows), home, "predictions"), lambda: model.save(spark, home)
+            spark,
+            lambda: write_table(model.predict(rows.where(F.col("split").isin(*scored_splits))), home, "predictions"),
+            lambda: for_saving(model).save(spark, home),
         )
         tested = predictions.where("split = 'test'").withColumnRenamed(spec.label, "actual")
         test_metrics = tested.agg(metrics.mae(), metrics.rmse(), metrics.r2()).first().asDict()
@@ -70,12 +78,37 @@ def train_and_log(
     return TrainedRun(run.run_id, fit, predictions, test_metrics)
 
 
-def log_fit(run: Run, fit: Fit, training: TrainingSettings) -> None:
-    """Log the settings that shaped a fit, its row counts, and both losses of each epoch."""
+def training_params(training: TrainingSettings) -> dict[str, Any]:
+    """The settings that shape a fit."""
     unused = ["model_name", "experiment_name"]
     if training.method != "gradient":
-        unused += ["hidden_units", "learning_rate", "batch_size"]
-    run.log_params({name: value for name, value in asdict(training).items() if name not in unused})
-    run.log_params({"n_train": fit.n_train, "n_val": fit.n_val, "best_epoch": fit.best_epoch})
-    for epoch, losses in enumerate(fit.losses, 1):
-        run.log_metrics({"loss": losses.train, "val_loss": losses.val}, step=epoch)
+        unused += ["hidden_units", "learning_rate", "batch_size", "min_shards", "rows_per_shard"]
+    return {name: value for name, value in asdict(training).items() if name not in unused}
+
+
+def fit_params(fit: Fit) -> dict[str, int]:
+    """A fit's row counts and best epoch."""
+    return {"n_train": fit.n_train, "n_val": fit.n_val, "best_epoch": fit.best_epoch}
+
+
+def log_losses(run: Run, epoch: int, losses: Losses) -> None:
+    """Log both losses of an epoch."""
+    run.log_metrics({"loss": losses.train, "val_loss": losses.val}, step=epoch)
+
+
+def evaluate_saved(model: Regressor, rides: DataFrame, event: Row, home: str, thresholds: Sequence[Threshold]) -> Row:
+    """Hold the model of a registry event against thresholds on the test rides, and write and return the report."""
+    scored = model.predict(rides.where("split = 'test'")).withColumnRenamed(LABEL, "actual")
+    measures = scored.agg(
+        F.lit(event.model_name).alias("model_name"),
+        F.lit(event.version).alias("version"),
+        timestamp_literal(utc_now()).alias("evaluated_at"),
+        metrics.mae(),
+        metrics.rmse(),
+        metrics.mape(),
+        metrics.r2(),
+    )
+    checked = with_required_checks(measures, thresholds)
+    report = checked.first()
+    write_report(local_table(rides.sparkSession, [report.asDict()], checked.schema), home, "evaluation")
+    return report

@@ -7,6 +7,7 @@ versions are registered in the folder's copy of the registry.
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -19,11 +20,13 @@ from ridecast.functions.times import weekday_and_hour
 from ridecast.models.fitting import Fit, fit_network
 from ridecast.models.least_squares import fit_linear
 from ridecast.models.network import Network
-from ridecast.models.regressor import Regressor
+from ridecast.models.regressor import FeatureSpec, Regressor
 from ridecast.models.scoring import network_output
 from ridecast.operators.demo import DEMO_LABEL, DEMO_MEASUREMENTS, split_demo_trips
+from ridecast.operators.registry import VERSION_KEY
 from ridecast.operators.rides import LABEL, MEASUREMENTS, rides_with_route_type, rides_with_weekday, usable_rides
 from ridecast.operators.splits import SPLITS
+from ridecast.plans import features
 from ridecast.plans.inputs import read_trips_and_routes
 from ridecast.plans.tracked_training import (
     ALL_FEATURES,
@@ -31,17 +34,20 @@ from ridecast.plans.tracked_training import (
     DEMO_SUFFIX,
     SERVED_FEATURES,
     STANDARD_FEATURES,
-    log_fit,
+    fit_params,
+    log_losses,
     train_and_log,
+    training_params,
 )
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings, TrainingSettings
-from ridecast.sources.incremental import appendable_copy
+from ridecast.sources.incremental import FollowingCopy
 from ridecast.sources.schemas import NETWORK_SCHEMA
 from ridecast.sources.scratch import materialize, output_folder
 from ridecast.sources.tables import DataDir, local_table, read_table, read_tables
 from ridecast.stores.registry import Registry, model_folder
 from ridecast.stores.tracker import Run, Tracker
+from ridecast.stores.training_sets import SCALED_FEATURES, TrainingSets
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +66,38 @@ def model_train(
     predictions.
     """
     folder = output_folder(spark, output_dir)
+    tracker = Tracker(spark, folder, data_dir)
     usable = rides_with_route_type(*read_tables(spark, data_dir, "trip_records", "routes"), settings.split)
     rides, registry = run_concurrently(spark, lambda: materialize(usable), lambda: Registry(spark, folder, data_dir))
-    trained = train_and_log(rides, STANDARD_FEATURES, folder, settings.training, "model_train")
+    trained = train_and_log(rides, STANDARD_FEATURES, tracker, settings.training, "model_train")
     registry.register(settings.training.model_name, trained.run_id)
     return trained.predictions.select("record_id", LABEL, "predicted")
 
 
+def prepared_sets_train(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Train from the sets that ``training_set_prepare`` wrote, so that one preparation serves many trainings.
+
+    ``prepared_dir`` is that job's output folder; no raw ride is read then. Without it the sets are prepared first.
+    They are neither split nor scaled again. The model is saved with their scaler and route type codes, so it takes
+    raw rides, and is logged and registered. Returns the prepared test rides with their predictions.
+    """
+    folder, training = output_folder(spark, output_dir), settings.training
+    if prepared_dir is None:
+        features.training_set_prepare(spark, data_dir, folder, settings)
+    sets, tracker = TrainingSets(spark, prepared_dir or folder), Tracker(spark, folder, data_dir)
+    rides, registry = run_concurrently(spark, sets.read, lambda: Registry(spark, folder, data_dir))
+    spec = FeatureSpec("record_id", LABEL, SCALED_FEATURES, standardized=True)
+    trained = train_and_log(rides, spec, tracker, training, "prepared_sets_train", for_saving=sets.for_raw_rides)
+    registry.register(training.model_name, trained.run_id)
+    return trained.predictions.drop("split")
+
+
 def full_feature_model_train(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -75,10 +106,10 @@ def full_feature_model_train(
     Each category enters by the delay that its train rides show; missing and unseen ones add none. The
     model is saved with these encodings and logged, but not registered. Returns the test predictions.
     """
-    folder = output_folder(spark, output_dir)
+    tracker = Tracker(spark, output_folder(spark, output_dir), data_dir)
     records = read_table(spark, data_dir, "trip_records").withColumns(weekday_and_hour("observed_at"))
     rides = materialize(usable_rides(records, settings.split, *ALL_FEATURES.categories))
-    trained = train_and_log(rides, ALL_FEATURES, folder, settings.training, "full_feature_model_train")
+    trained = train_and_log(rides, ALL_FEATURES, tracker, settings.training, "full_feature_model_train")
     return trained.predictions.select("record_id", LABEL, "predicted")
 
 
@@ -101,8 +132,8 @@ def demo_model_train(
         routes.count,
     )
     log.info("read %d trips and %d routes", n_trips, n_routes)
-    sizes = {"trips_read": n_trips, "routes_read": n_routes}
-    trained = train_and_log(rows, DEMO_FEATURES, folder, training, "demo_model_train", SPLITS, sizes)
+    tracker, sizes = Tracker(spark, folder, data_dir), {"trips_read": n_trips, "routes_read": n_routes}
+    trained = train_and_log(rows, DEMO_FEATURES, tracker, training, "demo_model_train", SPLITS, sizes)
     registry.register(training.model_name, trained.run_id)
     return trained.predictions.select("trip_id", "route_id", "split", *DEMO_MEASUREMENTS, DEMO_LABEL, "predicted")
 
@@ -117,9 +148,8 @@ def training_loss_history(
     """
     folder, training = output_folder(spark, output_dir), settings.training
     rides = _read_usable_rides(spark, data_dir, settings)
-    with Tracker(spark, folder).start_run(training.experiment_name, "training_loss_history") as run:
-        fit = _fit_measurements(rides, training)
-        log_fit(run, fit, training)
+    with Tracker(spark, folder, data_dir).start_run(training.experiment_name, "training_loss_history") as run:
+        fit = _fit_measurements(rides, training, run)
         Regressor(fit.network, MEASUREMENTS).save(spark, model_folder(folder, run.run_id))
     sizes = {"n_train": fit.n_train, "n_val": fit.n_val}
     history = [
@@ -140,11 +170,11 @@ def dense_network_train(
     folder, training = output_folder(spark, output_dir), replace(settings.training, method="gradient")
     usable = rides_with_weekday(read_table(spark, data_dir, "trip_records"), settings.split)
     rides, registry = run_concurrently(spark, lambda: materialize(usable), lambda: Registry(spark, folder, data_dir))
-    trained = train_and_log(rides, SERVED_FEATURES, folder, training, "dense_network_train")
+    trained = train_and_log(rides, SERVED_FEATURES, Tracker(spark, folder, data_dir), training, "dense_network_train")
 
     network = trained.fit.network.to_row()
     version = registry.register(training.model_name, trained.run_id).asDict()
-    weights = appendable_copy(spark, folder, "model_weights", data_dir)
+    weights = FollowingCopy(spark, folder, "model_weights", data_dir, VERSION_KEY)
     weights.append(trained.run_id, local_table(spark, [version | network], weights.schema))
     summary = {"n_train": trained.fit.n_train, "n_val": trained.fit.n_val, "test_mae": trained.test_metrics["mae"]}
     return local_table(spark, [summary | network], f"n_train bigint, n_val bigint, {NETWORK_SCHEMA}, test_mae double")
@@ -183,11 +213,12 @@ def candidate_model_selection(
     folder, training = output_folder(spark, output_dir), settings.training
     rides = _read_usable_rides(spark, data_dir, settings)
     train = rides.where("split = 'train'")
+    runs = {name: Run(training.experiment_name, f"candidate_{name}") for name in ("linear", "mean", "nonlinear")}
     mean, line, fit, registry = run_concurrently(
         spark,
         lambda: train.agg(F.avg(LABEL)).first()[0] or 0.0,
         lambda: fit_linear(train, MEASUREMENTS, LABEL),
-        lambda: _fit_measurements(rides, training),
+        lambda: _fit_measurements(rides, training, runs["nonlinear"]),
         lambda: Registry(spark, folder, data_dir),
     )
     constant = Network([(np.zeros((len(MEASUREMENTS), 1)), np.array([mean]))])
@@ -195,15 +226,13 @@ def candidate_model_selection(
     errors = _held_out_errors(rides, candidates)
     chosen = min(candidates, key=lambda name: (errors[name]["val_mae"] or 0.0, name))
 
-    runs = {name: Run(training.experiment_name, f"candidate_{name}") for name in candidates}
-    log_fit(runs["nonlinear"], fit, training)
     runs[chosen].set_tags({"model_name": training.model_name, "model_type": chosen})
     for name, run in runs.items():
         run.log_params({"candidate": name, "features": ",".join(MEASUREMENTS), "n_train": fit.n_train})
         run.log_metrics({"val_mae": errors[name]["val_mae"], "mae": errors[name]["test_mae"]})
     run_concurrently(
         spark,
-        lambda: Tracker(spark, folder).log(*runs.values()),
+        lambda: Tracker(spark, folder, data_dir).log(*runs.values()),
         lambda: Regressor(candidates[chosen], MEASUREMENTS).save(spark, model_folder(folder, runs[chosen].run_id)),
     )
     registry.register(training.model_name, runs[chosen].run_id)
@@ -215,9 +244,12 @@ def _read_usable_rides(spark: SparkSession, data_dir: DataDir, settings: Setting
     return materialize(usable_rides(read_table(spark, data_dir, "trip_records"), settings.split))
 
 
-def _fit_measurements(rides: DataFrame, training: TrainingSettings) -> Fit:
-    """A network of the three measurements, to which the val rides only say when to stop."""
-    return fit_network(rides, "record_id", MEASUREMENTS, LABEL, training, scaler_splits=["train"])
+def _fit_measurements(rides: DataFrame, training: TrainingSettings, run: Run) -> Fit:
+    """A network of the three measurements, to which the val rides only say when to stop. The fit is logged."""
+    run.log_params(training_params(training))
+    fit = fit_network(rides, "record_id", MEASUREMENTS, LABEL, training, ["train"], partial(log_losses, run))
+    run.log_params(fit_params(fit))
+    return fit
 
 
 def _held_out_errors(rides: DataFrame, candidates: Mapping[str, Network]) -> dict[str, dict[str, Any]]:

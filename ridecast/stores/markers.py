@@ -1,7 +1,8 @@
 """Markers that say new rides have arrived.
 
-A marker is any file in ``markers/new`` of an output folder. It is cleared by a receipt of the same
-name in ``markers/cleared``, so that a marker set while a retraining runs is never lost.
+A marker is any file in ``markers/new`` of an output folder, and is known by its name and modification time.
+Writing the same file again therefore sets a new marker. One is cleared by a receipt in ``markers/cleared``, so
+that a marker set while a retraining runs is never lost.
 """
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,10 @@ class Markers:
         files.touch(self._spark, files.child(self._new, f"{utc_now():%Y%m%dT%H%M%S.%f}"))
 
     def pending(self) -> list[str]:
-        """The names of the markers that aren't cleared, in order."""
-        return sorted(set(files.names_in(self._spark, self._new)) - set(files.names_in(self._spark, self._cleared)))
+        """The markers that aren't cleared, oldest first."""
+        markers = {f"{millis:015d}-{name}" for name, millis in files.modification_times(self._spark, self._new).items()}
+        return sorted(markers - set(files.names_in(self._spark, self._cleared)))
 
-    def clear(self, name: str) -> None:
+    def clear(self, marker: str) -> None:
         """Record that a marker's data has been dealt with."""
-        files.touch(self._spark, files.child(self._cleared, name))
+        files.touch(self._spark, files.child(self._cleared, marker))

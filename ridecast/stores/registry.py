@@ -3,12 +3,14 @@
 from datetime import datetime
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import timestamp_literal, utc_now
+from ridecast.models.network import Network
 from ridecast.models.regressor import Regressor
 from ridecast.operators.registry import (
+    ARCHIVED,
     NO_STAGE,
     PRODUCTION,
     STAGES,
@@ -16,11 +18,13 @@ from ridecast.operators.registry import (
     current_versions,
     highest_version,
     in_stage,
+    live_versions,
 )
+from ridecast.operators.rides import NETWORK_INPUTS
 from ridecast.skew.groups import with_fresh_ids
 from ridecast.sources import files
-from ridecast.sources.incremental import appendable_copy
-from ridecast.sources.tables import DataDir, local_table
+from ridecast.sources.incremental import OWN_IDS_ABOVE, FollowingCopy
+from ridecast.sources.tables import DataDir, folders_in, local_table, read_table_if_any
 
 
 def model_folder(output_dir: str, run_id: str) -> str:
@@ -28,8 +32,17 @@ def model_folder(output_dir: str, run_id: str) -> str:
     return files.child(output_dir, "models", run_id)
 
 
+def saved_models(spark: SparkSession, folders: DataDir) -> dict[str, str]:
+    """The folder of each model that was trained into one of these folders, by run id."""
+    return {
+        run_id: model_folder(folder, run_id)
+        for folder in folders_in(folders)
+        for run_id in files.subfolders_holding(spark, files.child(folder, "models"), "network.parquet")
+    }
+
+
 class Registry:
-    """The registry of an output folder, begun as a copy of the data folder's if that has one.
+    """The registry of an output folder: the events of the data folder's, if that has one, and those of its own jobs.
 
     Changes are made by named requests. A request's events appear all together or not at all, and
     repeating a request adds nothing.
@@ -38,7 +51,13 @@ class Registry:
     def __init__(self, spark: SparkSession, output_dir: str, data_dir: DataDir | None = None) -> None:
         self._spark = spark
         self._folder = output_dir
-        self._table = appendable_copy(spark, output_dir, "registry_events", data_dir)
+        self._model_folders = [output_dir, *folders_in(data_dir)]
+        identity = ["event_id", *VERSION_KEY, "changed_at"]
+        self._table = FollowingCopy(spark, output_dir, "registry_events", data_dir, identity)
+
+    def refresh(self) -> None:
+        """Take in the events that have reached the data folder since this registry was opened."""
+        self._table.refresh()
 
     def requests(self) -> list[str]:
         """The ids of the requests carried out so far."""
@@ -62,10 +81,10 @@ class Registry:
         The events follow all earlier ones, unless the rows bring a ``changed_at`` of their own. Any other
         columns are returned too, also when the request is a repeat.
         """
-        last_id, last_time = self.events().agg(F.max("event_id"), F.max("changed_at")).first()
+        last_id, last_time = self.events().agg(_last_id(), F.max("changed_at")).first()
         if "changed_at" not in changes.columns:
             changes = changes.withColumn("changed_at", timestamp_literal(_not_before(last_time)))
-        events = with_fresh_ids(changes, "event_id", last_id or 0, [*VERSION_KEY, "changed_at"])
+        events = with_fresh_ids(changes, "event_id", last_id, [*VERSION_KEY, "changed_at"])
         return self._table.append(request, events)
 
     def register(self, model_name: str, run_id: str, request: str | None = None) -> Row:
@@ -73,10 +92,24 @@ class Registry:
         return self._record_one(request or f"register-{run_id}", model_name, None, NO_STAGE, run_id).first()
 
     def transition(self, request: str, model_name: str, version: int, stage: str) -> DataFrame:
-        """Move one registered version to a stage, and return that event. Other versions stay where they are."""
+        """Move one registered version to a stage, and return that event. Other versions stay where they are.
+
+        A version that can't be loaded for scoring is refused for Production.
+        """
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
-        return self._record_one(request, model_name, version, stage, self.find(model_name, version=version).run_id)
+        event = self.find(model_name, version=version)
+        if stage == PRODUCTION:
+            self.model_of(event)
+        return self._record_one(request, model_name, version, stage, event.run_id)
+
+    def release(self, request: str, event: Row) -> DataFrame:
+        """Put an event's version in Production and archive the live one, together. It must load for scoring."""
+        self.model_of(event)
+        live = live_versions(self.events().where(F.col("model_name") == event.model_name))
+        replaced = live.where(F.col("version") != event.version).withColumn("stage", F.lit(ARCHIVED))
+        released = local_table(self._spark, [event.asDict() | {"stage": PRODUCTION}], replaced.schema)
+        return self.record(request, replaced.union(released))
 
     def find(self, model_name: str, stage: str | None = None, version: int | None = None) -> Row:
         """The latest event of a model's given version, or else of its highest one in a stage or overall."""
@@ -93,18 +126,27 @@ class Registry:
         return found
 
     def load_model(self, model_name: str, stage: str | None = PRODUCTION, version: int | None = None) -> Regressor:
-        """The model of the version that ``find`` gives, which must have been trained into this output folder."""
-        found = self.find(model_name, stage, version)
-        if found.run_id is None or not files.exists(self._spark, model_folder(self._folder, found.run_id)):
-            raise LookupError(f"version {found.version} of {model_name} wasn't trained into {self._folder}")
-        return Regressor.load(self._spark, model_folder(self._folder, found.run_id))
+        """The model of the version that ``find`` gives."""
+        return self.model_of(self.find(model_name, stage, version))
+
+    def model_of(self, event: Row) -> Regressor:
+        """The model that the run of an event's version saved, or else the version's network in ``model_weights``."""
+        if folder := saved_models(self._spark, self._model_folders).get(event.run_id):
+            return Regressor.load(self._spark, folder)
+        is_its = (F.col("model_name") == event.model_name) & (F.col("version") == event.version)
+        for folder in self._model_folders:
+            if saved := read_table_if_any(self._spark, folder, "model_weights").where(is_its).first():
+                return Regressor(Network.from_row(saved), NETWORK_INPUTS)
+        raise LookupError(
+            f"version {event.version} of {event.model_name} wasn't trained into {self._folder} and has no saved network"
+        )
 
     def _record_one(self, request: str, model_name: str, version: int | None, stage: str, run_id: str) -> DataFrame:
         """Append a single event, for the given version or else for the model's next."""
         highest = highest_version(F.col("model_name") == model_name)
-        last_id, last_time, last_version = self.events().agg(F.max("event_id"), F.max("changed_at"), highest).first()
+        last_id, last_time, last_version = self.events().agg(_last_id(), F.max("changed_at"), highest).first()
         event = {
-            "event_id": (last_id or 0) + 1,
+            "event_id": last_id + 1,
             "model_name": model_name,
             "version": (last_version or 0) + 1 if version is None else version,
             "stage": stage,
@@ -114,6 +156,11 @@ class Registry:
         return self._table.append(request, local_table(self._spark, [event], self._table.schema))
 
 
+def _last_id() -> Column:
+    """An aggregate: the id above which the next events are numbered, so that no later input event can share one."""
+    return F.greatest(F.max("event_id"), F.lit(OWN_IDS_ABOVE))
+
+
 def _not_before(last_time: datetime | None) -> datetime:
     """Now, unless the clock is behind the registry's last event."""
     return max(utc_now(), last_time or datetime.min)

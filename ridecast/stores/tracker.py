@@ -5,28 +5,27 @@ Its folder, ``tracking`` in a job's output folder, is therefore a data folder fo
 
 import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import struct_of
-from ridecast.functions.times import from_epoch_millis
+from ridecast.functions.times import timestamp_literal, utc_now
 from ridecast.operators.runs import name_or_default
 from ridecast.session import run_concurrently
 from ridecast.sources import files
 from ridecast.sources.incremental import AppendOnlyTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.tables import local_table
+from ridecast.sources.tables import DataDir, local_table
+from ridecast.stores.catalogue import Catalogue
 
-_RUN_SCHEMA = (
-    "run_id string, experiment_name string, run_name string, status string, start_time bigint, "
-    "params map<string,string>, tags map<string,string>, "
-    "metrics array<struct<name:string,metric_value:double,step:bigint>>"
-)
+RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
 
 
 def _now_millis() -> int:
@@ -35,92 +34,138 @@ def _now_millis() -> int:
 
 @dataclass
 class Run:
-    """What one run has logged so far."""
+    """One run's state, and the ``calls`` by which it got there. ``on_log`` is told of every new call."""
 
     experiment_name: str
     run_name: str | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    status: str = "FINISHED"
+    status: str = FINISHED
     start_time: int = field(default_factory=_now_millis)
     params: dict[str, str] = field(default_factory=dict)
     tags: dict[str, str] = field(default_factory=dict)
-    metrics: list[dict[str, Any]] = field(default_factory=list)
+    calls: list[dict[str, Any]] = field(default_factory=list)
+    on_log: Callable[[], None] = lambda: None
 
     def log_params(self, params: Mapping[str, Any]) -> None:
         """Record parameters as text. A parameter can't change once it is set."""
         for name, value in params.items():
             if self.params.setdefault(name, str(value)) != str(value):
                 raise ValueError(f"parameter {name} is already {self.params[name]!r}")
+        self._log("param", [{"name": name, "text_value": str(value)} for name, value in params.items()])
 
     def log_metrics(self, metrics: Mapping[str, float | None], step: int | None = None) -> None:
         """Add a point to each metric's history."""
-        self.metrics += [{"name": name, "metric_value": value, "step": step} for name, value in metrics.items()]
+        self._log("metric", [{"name": name, "metric_value": value, "step": step} for name, value in metrics.items()])
 
     def set_tags(self, tags: Mapping[str, Any]) -> None:
         """Set tags, replacing earlier values."""
         self.tags |= {name: str(value) for name, value in tags.items()}
+        self._log("tag", [{"name": name, "text_value": str(value)} for name, value in tags.items()])
+
+    def _log(self, kind: str, calls: list[dict[str, Any]]) -> None:
+        shared = {"run_id": self.run_id, "kind": kind, "logged_at": utc_now()}
+        self.calls += [call | shared | {"log_id": number} for number, call in enumerate(calls, len(self.calls))]
+        self.on_log()
 
 
 class Tracker:
-    """The runs logged under ``tracking`` in an output folder."""
+    """The runs logged under ``tracking`` in an output folder, under the ids of that folder's ``catalogue``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, data_dir: DataDir | None = None) -> None:
+        self.output_dir = output_dir
         self.folder = files.child(output_dir, "tracking")
+        self.catalogue = Catalogue(spark, output_dir, data_dir)
         self._spark = spark
         self._runs = AppendOnlyTable(spark, self.folder, "runs", SCHEMAS["runs"])
         self._logs = AppendOnlyTable(spark, self.folder, "run_logs", SCHEMAS["run_logs"])
 
     @contextmanager
     def start_run(self, experiment_name: str, run_name: str | None = None) -> Iterator[Run]:
-        """A run that is written when the block ends: as FINISHED, or as FAILED if the block raises."""
-        run = Run(experiment_name, run_name, status="FAILED")
-        try:
-            yield run
-            run.status = "FINISHED"
-        finally:
-            self.log(run)
+        """A run that is stored as RUNNING at once, and as FINISHED when the block ends or FAILED if it raises.
+
+        What it logs is written right away by a second thread, so a killed job leaves its run and its curves, and
+        training doesn't wait for the writes. Calls that come during a write go together in the next.
+        """
+        run, n_written = Run(experiment_name, run_name, status=RUNNING), 0
+        ids = {experiment_name: self.catalogue.id_of(experiment_name)}
+
+        @inheritable_thread_target(self._spark)
+        def write_new_calls() -> None:
+            nonlocal n_written
+            if calls := run.calls[n_written:]:
+                self._write_calls(f"{run.run_id}-{n_written}", local_table(self._spark, calls, self._logs.schema))
+                n_written += len(calls)
+
+        self._runs.draft(run.run_id, self._as_rows([run], ids))
+        with ThreadPoolExecutor(1) as writer:
+            run.on_log = lambda: writer.submit(write_new_calls)
+            try:
+                run.status = FAILED
+                yield run
+                run.status = FINISHED
+            finally:
+                # This write also makes up for any that failed, and raises if it fails too.
+                last_write = writer.submit(write_new_calls)
+                self._runs.append(run.run_id, self._as_rows([run], ids))
+                last_write.result()
 
     def log(self, *runs: Run) -> None:
         """Write runs that have ended."""
-        self._write(local_table(self._spark, [asdict(run) for run in runs], _RUN_SCHEMA))
+        ids = {name: self.catalogue.id_of(name) for name in {run.experiment_name for run in runs}}
+        calls = local_table(self._spark, [call for run in runs for call in run.calls], self._logs.schema)
+        self._write(self._as_rows(runs, ids), calls)
 
     def log_each(self, rows: DataFrame, run_name: str, tags: Mapping[str, str], metrics: Sequence[str]) -> None:
         """Write one finished run per row, however many there are.
 
-        The rows hold ``experiment_name``, the metrics and optionally ``experiment_id``. ``tags`` maps tag
-        names to the columns that together identify a row.
+        The rows hold ``experiment_name``, ``experiment_id`` and the metrics. ``tags`` maps tag names to the
+        columns that together identify a row.
         """
-        tag_values = F.array(*[F.col(column).cast("string") for column in tags.values()])
-        no_step = F.lit(None).cast("bigint")
-        points = [
-            struct_of(name=F.lit(name), metric_value=F.col(name).cast("double"), step=no_step) for name in metrics
-        ]
-        run = {
-            "run_id": F.md5(F.concat(F.lit(uuid.uuid4().hex), F.to_json(tag_values))),
-            "run_name": F.lit(run_name),
-            "status": F.lit("FINISHED"),
-            "start_time": F.lit(_now_millis()),
-            "params": F.create_map().cast("map<string,string>"),
-            "tags": F.map_from_arrays(F.lit(list(tags)), tag_values),
-            "metrics": F.array(*points),
-        }
-        self._write(rows.withColumns(run))
-
-    def _write(self, runs: DataFrame) -> None:
-        if "experiment_id" not in runs.columns:
-            runs = runs.withColumn("experiment_id", F.shiftrightunsigned(F.xxhash64("experiment_name"), 8))
-        runs = runs.withColumns({"run_name": name_or_default(), "end_time": F.lit(_now_millis())})
-        # A run's calls share one time, so their ids rise to keep them in the order of logging.
-        calls = runs.select("run_id", "end_time", F.posexplode("metrics").alias("index", "point")).select(
-            (F.shiftrightunsigned(F.xxhash64("run_id"), 2) + F.col("index")).alias("log_id"),
-            "run_id",
-            F.lit("metric").alias("kind"),
-            "point.*",
-            from_epoch_millis(F.col("end_time")).alias("logged_at"),
-        )
+        runs = rows.withColumns(_run_columns(run_name, tags, uuid.uuid4().hex, FINISHED))
+        points = [struct_of(name=F.lit(name), metric_value=F.col(name).cast("double")) for name in metrics]
+        calls = runs.select("run_id", F.posexplode(F.array(*points)).alias("log_id", "point")).select("*", "point.*")
+        self._write(runs, calls.withColumns({"kind": F.lit("metric"), "logged_at": timestamp_literal(utc_now())}))
+
+    def open_each(self, rows: DataFrame, run_name: str, tags: Mapping[str, str]) -> DataFrame:
+        """Store a RUNNING run for each row that has none of this name yet, and return the rows with their ``run_id``.
+
+        The rows and ``tags`` are as for ``log_each``.
+        """
+        runs = rows.withColumns(_run_columns(run_name, tags, run_name, RUNNING))
+        self._runs.append_unseen(runs, ["run_id"])
+        return runs.select(*rows.columns, "run_id", "status")
+
+    def _as_rows(self, runs: Sequence[Run], ids: Mapping[str, int]) -> DataFrame:
+        rows = [vars(run) | {"experiment_id": ids[run.experiment_name], "end_time": _end(run.status)} for run in runs]
+        return local_table(self._spark, rows, self._runs.schema).withColumn("run_name", name_or_default())
+
+    def _write(self, runs: DataFrame, calls: DataFrame) -> None:
         entry = uuid.uuid4().hex
         run_concurrently(
             self._spark,
             lambda: self._runs.append(entry, runs.to(self._runs.schema)),
-            lambda: self._logs.append(entry, calls.to(self._logs.schema)),
+            lambda: self._write_calls(entry, calls),
         )
+
+    def _write_calls(self, entry: str, calls: DataFrame) -> None:
+        """Store calls whose ``log_id`` counts within their run. The stored ids keep that order."""
+        log_id = F.shiftrightunsigned(F.xxhash64("run_id"), 2) + F.col("log_id")
+        self._logs.append(entry, calls.withColumn("log_id", log_id).to(self._logs.schema))
+
+
+def _end(status: str) -> int | None:
+    return None if status == RUNNING else _now_millis()
+
+
+def _run_columns(run_name: str, tags: Mapping[str, str], occasion: str, status: str) -> dict[str, Column]:
+    """The columns of a run per row. Its id follows from the occasion and the row's tags."""
+    tag_values = F.array(*[F.col(column).cast("string") for column in tags.values()])
+    return {
+        "run_id": F.md5(F.concat(F.lit(occasion), F.to_json(tag_values))),
+        "run_name": F.lit(run_name),
+        "status": F.lit(status),
+        "start_time": F.lit(_now_millis()),
+        "end_time": F.lit(_end(status)).cast("bigint"),
+        "params": F.create_map().cast("map<string,string>"),
+        "tags": F.map_from_arrays(F.lit(list(tags)), tag_values),
+    }
