@@ -13,6 +13,7 @@ _JOB_MODULES = (
     "plans.features",
     "plans.training",
     "plans.retraining",
+    "plans.release",
     "plans.evaluation",
     "plans.feedback",
     "plans.experiments",
@@ -23,6 +24,7 @@ _JOB_MODULES = (
     "streaming.feeds",
     "streaming.feedback",
     "streaming.experiments",
+    "streaming.runs",
     "streaming.registry",
     "streaming.serving",
     "streaming.monitoring",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.columns import first_label
 from ridecast.functions.numbers import finite_or_null, is_finite
-from ridecast.functions.times import minutes, seconds_between
+from ridecast.functions.times import epoch_millis, minutes, seconds_between
 from ridecast.settings import MonitorSettings
 from ridecast.skew.running import last_before, with_running
 
@@ -126,3 +126,18 @@ def changed_transitions(added: DataFrame, neighbours: DataFrame) -> DataFrame:
         .where("(is_new AND transition IS NOT NULL) OR (NOT is_new AND previous.is_new)")
         .select(*added.columns, "transition")
     )
+
+
+def lacking_neighbours(snapshots: DataFrame, near: DataFrame, reach_minutes: int) -> DataFrame:
+    """The snapshots that may lack a neighbour on either side in ``near``, which holds all within reach of them.
+
+    Time is cut into cells of half the reach, so a snapshot's own cell and those beside it lie wholly within it.
+    """
+    cell, position = F.floor(epoch_millis(F.col("checked_at")) / (reach_minutes * 30_000)), F.struct(*SNAPSHOT_ORDER)
+    spans = (
+        near.withColumn("cell", F.explode(F.sequence(cell - 1, cell + 1)))
+        .groupBy(*INSTANCE_KEY, "cell")
+        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
+    )
+    placed = snapshots.withColumn("cell", cell).join(spans, [*INSTANCE_KEY, "cell"], "left")
+    return placed.where(~position.between(F.col("first"), F.col("last")).eqNullSafe(True)).select(*snapshots.columns)

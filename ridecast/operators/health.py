@@ -8,12 +8,13 @@ needs only the latencies in that band.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.numbers import finite_or_null, log_band
 from ridecast.functions.times import minutes, period_start
 from ridecast.operators.alerts import alert_reason
+from ridecast.operators.requests import OK
 from ridecast.settings import MonitorSettings
 from ridecast.skew.joins import join_lookup
 from ridecast.skew.quantiles import Percentile, rank_candidates
@@ -24,6 +25,7 @@ WINDOW_KEY = ["model_name", "window_start"]
 HISTOGRAM_SCHEMA = (
     "model_name string, slice_start timestamp_ntz, band int, n_requests bigint, n_failed bigint, slowest double"
 )
+SERVING_HISTOGRAM_SCHEMA = f"{HISTOGRAM_SCHEMA}, n_failed_without_model bigint"
 HEALTH_SCHEMA = (
     "model_name string, window_start timestamp_ntz, request_count bigint, error_rate double, latency_p95 double"
 )
@@ -52,27 +54,29 @@ def changed_health(added: DataFrame, earlier: DataFrame, settings: MonitorSettin
     return changed.select(*WINDOW_KEY, "request_count", "error_rate", "latency_p95")
 
 
-def new_alerts(added: DataFrame, earlier: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The alerts of the checks that newly added histograms make due.
+def serving_histograms(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """``latency_histograms`` of checked requests, also counting those that would be errors if no model could answer."""
+    lost = F.count_if(F.col("failed") | (F.col("status") == OK)).alias("n_failed_without_model")
+    return _histograms(_banded(requests, settings, _FINE_BANDS, "status"), lost)
 
-    A model is checked at the start of each slice that is later than all its earlier ones, on the window
-    that ends there. Such a check has no snapshot, so its ``snapshot_id`` is null.
+
+def possible_alerts(added: DataFrame, earlier: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """The alerts of the checks at the start of each added slice, on the window that ends there.
+
+    Which version answered isn't known yet, so each check is made twice: ``if_loadable`` says whether the alert holds
+    for a version that can be loaded or for one that can't. A check has no snapshot, so its ``snapshot_id`` is null.
     """
-    reached = earlier.groupBy("model_name").agg(F.max("slice_start").alias("reached"))
-    due = (
-        added.select("model_name", F.col("slice_start").alias("checked_at"))
-        .distinct()
-        .join(reached, "model_name", "left")
-        .where("reached IS NULL OR checked_at > reached")
-        .withColumn("window_start", F.col("checked_at") - minutes(settings.window_minutes))
-    )
-    return (
-        _sliding_windows(added.unionByName(earlier).withColumn("is_new", F.lit(True)), settings)
-        .withColumn("reason", alert_reason(settings))
-        .where("reason IS NOT NULL")
-        .join(due, WINDOW_KEY)
-        .select("model_name", "checked_at", F.lit(None).cast("bigint").alias("snapshot_id"), "reason")
-    )
+    both = added.unionByName(earlier).withColumn("is_new", F.lit(True))
+    cases = {True: both, False: both.withColumn("n_failed", F.col("n_failed_without_model"))}
+    windows = [_sliding_windows(rows, settings).withColumn("if_loadable", F.lit(case)) for case, rows in cases.items()]
+    check = {
+        "checked_at": F.col("window_start") + minutes(settings.window_minutes),
+        "snapshot_id": F.lit(None).cast("bigint"),
+        "reason": alert_reason(settings),
+    }
+    alerts = windows[0].union(windows[1]).withColumns(check).where("reason IS NOT NULL")
+    due = added.select("model_name", F.col("slice_start").alias("checked_at")).distinct()
+    return alerts.join(due, due.columns).select("model_name", *check, "if_loadable")
 
 
 def exact_health(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
@@ -115,8 +119,9 @@ def _latencies_near_percentile(banded: DataFrame, windows: DataFrame, settings:
     )
 
 
-def _banded(requests: DataFrame, settings: MonitorSettings, bands_per_doubling: int) -> DataFrame:
+def _banded(requests: DataFrame, settings: MonitorSettings, bands_per_doubling: int, *others: str) -> DataFrame:
     return requests.select(
+        *others,
         "request_id",
         "model_name",
         period_start("received_at", settings.check_minutes).alias("slice_start"),
@@ -125,10 +130,9 @@ def _banded(requests: DataFrame, settings: MonitorSettings, bands_per_doubling:
     ).withColumn("band", F.coalesce(log_band(F.col("value"), bands_per_doubling), F.lit(_UNTIMED)))
 
 
-def _histograms(banded: DataFrame) -> DataFrame:
-    return banded.groupBy(*SLICE_KEY, "band").agg(
-        F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed"), F.max("value").alias("slowest")
-    )
+def _histograms(banded: DataFrame, *others: Column) -> DataFrame:
+    counts = F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed")
+    return banded.groupBy(*SLICE_KEY, "band").agg(*counts, F.max("value").alias("slowest"), *others)
 
 
 def _sliding_windows(histograms: DataFrame, settings: MonitorSettings) -> DataFrame:

@@ -27,6 +27,7 @@ ALERTS_PER_PASS = 1000
 def rollback_targets(events: DataFrame) -> DataFrame:
     """One row per model: its ``live`` version, the ``previous`` one to restore, and its ``last_changed_at``.
 
+    ``released_at`` is when the live version was put in Production.
     ``second_highest`` is the second-highest restorable version. It is a tempting rule for what to
     restore, but after one rollback it names the live version itself.
     """
@@ -42,6 +43,7 @@ def rollback_targets(events: DataFrame) -> DataFrame:
             highest_version(in_stage(PRODUCTION), "stage", "run_id").alias("live"),
             highest_version(is_restorable & (version < F.col("live_version")), "stage", "run_id").alias("previous"),
             highest_version(is_restorable & (version < F.col("highest"))).alias("second_highest"),
+            highest_version(in_stage(PRODUCTION), "changed_at")["changed_at"].alias("released_at"),
             F.max("changed_at").alias("last_changed_at"),
         )
     )

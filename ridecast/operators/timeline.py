@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.columns import struct_of
 from ridecast.operators.registry import EVENT_ORDER, PRODUCTION, VERSION_KEY, in_stage
+from ridecast.skew.groups import last_per_key
 from ridecast.skew.joins import hashable_columns
 from ridecast.skew.running import last_before, next_value, with_running, with_running_in_small_groups
 from ridecast.skew.sizing import rows_per_task
 from ridecast.sources.scratch import materialize
 
+RELEASE_KEY = ["model_name", "released_at"]
+
 # A history is broadcast if it has at most so many events, and no model so many that searching them is slow.
 MAX_BROADCAST_EVENTS = 200_000
 MAX_BROADCAST_EVENTS_PER_MODEL = 500
@@ -33,8 +36,24 @@ class _HistorySize(NamedTuple):
         return self.total <= MAX_BROADCAST_EVENTS and self.longest <= MAX_BROADCAST_EVENTS_PER_MODEL
 
 
+def releases(events: DataFrame) -> DataFrame:
+    """Each unbroken period with one live version: ``model_name``, ``released_at`` and ``version``."""
+    changes = _changes_of_live_version(events, _measure(events))
+    return changes.select("model_name", "live.released_at", "live.version").where("version IS NOT NULL")
+
+
+def version_bits(events: DataFrame) -> int:
+    """How many low bits it takes to tell any model's version numbers apart."""
+    return (_measure(events).differing_bits % 2**64).bit_length()
+
+
 def with_live_version(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
-    """Add the ``version`` of each row's model that was live at the row's time; an event at that very time applies.
+    """Add the ``version`` of each row's model that was live at the row's time; an event at that very time applies."""
+    return with_release(rows, time, events).drop("released_at")
+
+
+def with_release(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
+    """As ``with_live_version``, also adding ``released_at``, since when that version had been live.
 
     Only the events that change a model's live version matter. If they are few, they are broadcast as
     intervals and the rows aren't shuffled. Otherwise they are sorted in among the rows, each of which
@@ -60,8 +79,10 @@ def _changes_of_live_version(events: DataFrame, size: _HistorySize) -> DataFrame
         # Every model fits a task, so one shuffle serves all the windows.
         events, add_running = events.repartition("model_name"), with_running_in_small_groups
     timeline = _live_after_each_event(events, size.differing_bits, add_running)
-    compared = add_running(timeline, ["model_name"], EVENT_ORDER, {"before": last_before(F.col("live"))})
-    return compared.where("live IS DISTINCT FROM before").drop("before")
+    moments = last_per_key(timeline, ["model_name", "changed_at"], ["event_id"])
+    compared = add_running(moments, ["model_name"], EVENT_ORDER, {"before": last_before(F.col("live"))})
+    changes = compared.where("live IS DISTINCT FROM before").drop("before")
+    return changes.withColumn("live", F.col("live").withField("released_at", F.col("changed_at")))
 
 
 def _live_after_each_event(events: DataFrame, differing_bits: int, add_running: Callable[..., DataFrame]) -> DataFrame:
@@ -94,12 +115,12 @@ def _live_after_each_event(events: DataFrame, differing_bits: int, add_running:
 def _join_intervals(rows: DataFrame, time: str, changes: DataFrame) -> DataFrame:
     until = {"_until": next_value(F.col("changed_at"))}
     intervals = with_running_in_small_groups(changes, ["model_name"], EVENT_ORDER, until).select(
-        F.col("model_name").alias("_model"), F.col("changed_at").alias("_since"), "_until", "live.version"
+        F.col("model_name").alias("_model"), "_until", "live.*"
     )
     moment = F.col(time)
-    covers = (F.col("_since") <= moment) & (F.isnull("_until") | (moment < F.col("_until")))
+    covers = (F.col("released_at") <= moment) & (F.isnull("_until") | (moment < F.col("_until")))
     joined = rows.join(F.broadcast(intervals), (F.col("model_name") == F.col("_model")) & covers, "left")
-    return joined.select(*rows.columns, "version")
+    return joined.select(*rows.columns, "version", "released_at")
 
 
 def _merge_by_time(rows: DataFrame, time: str, changes: DataFrame) -> DataFrame:
@@ -114,4 +135,4 @@ def _merge_by_time(rows: DataFrame, time: str, changes: DataFrame) -> DataFrame:
     )
     both = marked_rows.unionByName(marked_changes, allowMissingColumns=True)
     filled = with_running(both, ["model_name"], [time, "_is_row", "_tiebreak"], {"_live": last_before(F.col("live"))})
-    return filled.where("_is_row").select(*rows.columns, "_live.version")
+    return filled.where("_is_row").select(*rows.columns, "_live.*")

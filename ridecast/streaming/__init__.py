@@ -1,7 +1,6 @@
 """Structured Streaming jobs whose results depend on neither arrival order, batch sizes nor restarts.
 
-Rows can be late by any amount, so no job drops rows behind a watermark. State that is no larger than
-the result lives in Spark's state store. Whatever grows with the input, such as the ids already seen,
-would never leave that store; it lives in Parquet tables partitioned by event time instead, of which a
-batch reads only the periods it touches.
+Rows can be late by any amount, so no job drops rows behind a watermark. Without one, the ids already seen
+would never leave Spark's state store. State therefore lives in sorted Parquet tables, of which a batch reads
+only the times and keys that it touches.
 """

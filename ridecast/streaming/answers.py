@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.models.scoring import Scorer
 from ridecast.operators.requests import OK, SERVER_ERROR, with_network_inputs, with_verdict
 from ridecast.operators.rides import NETWORK_INPUTS
+from ridecast.stores.served import ServedModels
 
 REJECTIONS_SCHEMA = (
     "request_id bigint, received_at timestamp_ntz, model_name string, status int, problem string, field string"
@@ -14,15 +14,15 @@ RESPONSES_SCHEMA = f"{REJECTIONS_SCHEMA}, model_version bigint, prediction doubl
 
 
 def checked_requests(requests: DataFrame, *others: str) -> DataFrame:
-    """Requests reduced to their verdict, their network inputs and some other columns."""
+    """Requests reduced to their verdict, their model inputs and some other columns."""
     # In this order the inputs and the checks read the feature map in the same projection.
     return with_verdict(with_network_inputs(requests)).select(
-        "request_id", "received_at", "model_name", "status", "problem", "field", *NETWORK_INPUTS, *others
+        "request_id", "received_at", "model_name", "status", "problem", "field", "route_id", *NETWORK_INPUTS, *others
     )
 
 
-def answer(requests: DataFrame, scorer: Scorer, confidence: float) -> DataFrame:
-    """Answer checked requests that name their ``version``. A valid one that no network can answer gets status 500."""
+def answer(requests: DataFrame, models: ServedModels, confidence: float) -> DataFrame:
+    """Answer checked requests that name their ``version``. A valid one that no model can answer gets status 500."""
     is_valid, is_answered = F.col("status") == OK, F.isnotnull("prediction")
     has_no_model = is_valid & ~is_answered
     response = {
@@ -31,4 +31,4 @@ def answer(requests: DataFrame, scorer: Scorer, confidence: float) -> DataFrame:
         "model_version": F.when(is_answered, F.col("version")),
         "confidence": F.when(is_answered, confidence),
     }
-    return scorer.score(requests.withColumn("version", F.when(is_valid, F.col("version")))).withColumns(response)
+    return models.score(requests.withColumn("version", F.when(is_valid, F.col("version")))).withColumns(response)

@@ -1,17 +1,31 @@
-"""Keeping A/B statistics current while predictions arrive."""
+"""A/B tests on live traffic, and their statistics while predictions arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridecast.operators.experiments import GROUP_KEY, group_errors, group_statistics
+from ridecast.operators import experiments
+from ridecast.operators.registry import PRODUCTION, STAGING, VERSION_KEY, current_versions, in_stage, model_states
+from ridecast.operators.requests import OK
 from ridecast.settings import DEFAULTS, Settings
+from ridecast.skew.joins import join_lookup
+from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
+from ridecast.sources.schemas import SCHEMAS
 from ridecast.sources.scratch import materialize
 from ridecast.sources.tables import DataDir, read_table
+from ridecast.stores.served import ServedModels
+from ridecast.stores.tracker import Tracker
+from ridecast.streaming.answers import checked_requests
 from ridecast.streaming.runner import StreamRunner
 
-_STATISTICS_SCHEMA = (
-    "experiment_id bigint, ab_group string, n bigint, mae double, rmse double, error_variance double, "
-    "last_predicted_at timestamp_ntz, enough_data boolean"
+_MOMENTS_SCHEMA = (
+    "experiment_id bigint, ab_group string, n bigint, mae double, squared_deviations double, "
+    "last_predicted_at timestamp_ntz"
 )
+_ANSWERS_SCHEMA = (
+    "request_id bigint, model_name string, ab_group string, model_version bigint, prediction double, "
+    "prediction_id string, run_id string, route_id string, received_at timestamp_ntz"
+)
+_RUN_TAGS = {"group": "ab_group", "model_name": "model_name", "model_version": "version", "test": "experiment_name"}
 
 
 def ab_metrics_stream(
@@ -19,16 +33,57 @@ def ab_metrics_stream(
 ) -> DataFrame:
     """Keep each A/B group's count, errors and error variance current, which is all that a t-test needs.
 
-    The state is one row per group, so it needs no watermark and late predictions always count. The
-    groups that a batch changes are upserted into ``group_statistics``, which is returned.
+    Each batch adds its groups' moments to ``group_statistics``, so late predictions always count. Returns
+    one row per group.
     """
     runner = StreamRunner(spark, "ab_metrics", data_dir, output_dir, settings.stream)
-    table = runner.result_table("group_statistics", _STATISTICS_SCHEMA, GROUP_KEY)
-    errors = group_errors(runner.source("run_predictions"), read_table(spark, data_dir, "runs"), "predicted_at")
+    moments = UpsertTable(spark, runner.folder, "group_statistics", _MOMENTS_SCHEMA, experiments.merge_moments)
+    runs = read_table(spark, data_dir, "runs")
+
+    def handle_batch(predictions: DataFrame, batch_id: int) -> None:
+        moments.upsert(batch_id, experiments.error_moments(experiments.group_errors(predictions, runs, "predicted_at")))
+
+    runner.run(runner.source("run_predictions"), handle_batch)
+    return experiments.group_statistics(moments.read(), settings.experiment)
+
+
+def ab_test_serving(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer valid requests, dividing the callers between each model's live and its highest Staging version.
+
+    A model is under test if both can be loaded and ``experiment.enabled`` is on; the callers are divided as in
+    ``traffic_split``. Other models and unidentified callers get the live version and no group. Each pair of versions
+    has an experiment with a run per group. Those go to ``tracking`` with their ``run_predictions``, whose actuals
+    ``feedback_backfill`` fills in for ``ab_test_report``.
+
+    Returns ``ab_responses``: one answer per request, with the ``prediction_id`` that feedback can name.
+    """
+    runner = StreamRunner(spark, "ab_serving", data_dir, output_dir, settings.stream)
+    responses = runner.history("ab_responses", _ANSWERS_SCHEMA, "received_at")
+    tracker = Tracker(spark, runner.folder, data_dir)
+    predictions = AppendOnlyTable(spark, tracker.folder, "run_predictions", SCHEMAS["run_predictions"])
+    versions = current_versions(read_table(spark, data_dir, "registry_events")).where(in_stage(PRODUCTION, STAGING))
+    states, models = materialize(model_states(versions)), ServedModels(spark, data_dir, versions)
+    arms = materialize(experiments.trial_arms(states, models.versions).where(F.lit(settings.experiment.enabled)))
+    numbered = arms.join(tracker.catalogue.including(arms), "experiment_name")
+    runs = tracker.open_each(numbered, "ab_test_serving", _RUN_TAGS).select(*VERSION_KEY, "ab_group", "run_id")
+    runs, live = materialize(runs), states.select("model_name", "production_version")
 
-    def handle_batch(changed: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only if the batch is computed, also when its upsert is a repeat and skipped.
-        table.upsert(batch_id, materialize(changed))
+    def handle_batch(requests: DataFrame, batch_id: int) -> None:
+        new = responses.unseen(batch_id, requests, "request_id")
+        grouped = join_lookup(new, runs, ["model_name", "ab_group"], sample_from=requests)
+        routed = join_lookup(grouped, live, ["model_name"], sample_from=requests)
+        answer = {
+            "ab_group": F.when(F.isnotnull("run_id"), F.col("ab_group")),
+            "model_version": F.col("version"),
+            "prediction_id": F.when(F.isnotnull("prediction"), F.format_string("request-%d", "request_id")),
+        }
+        scored = models.score(routed.withColumn("version", F.coalesce("version", "production_version")))
+        tested = responses.append(batch_id, scored.withColumns(answer)).dropna(subset=["run_id", "prediction"])
+        renamed = tested.withColumnsRenamed({"received_at": "predicted_at", "prediction": "predicted"})
+        predictions.append(batch_id, renamed.to(predictions.schema))
 
-    runner.run(group_statistics(errors, settings.experiment), handle_batch, output_mode="update")
-    return table.read()
+    valid = checked_requests(runner.source("api_requests"), "caller_id").where(F.col("status") == OK)
+    runner.run(valid.withColumn("ab_group", experiments.caller_group(settings.experiment)), handle_batch)
+    return responses.read().drop("run_id", "route_id", "received_at")

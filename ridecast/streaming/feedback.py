@@ -61,13 +61,13 @@ def feedback_join_stream(
     """Pair streamed predictions with the reports that are dated up to ``wait_hours`` after them.
 
     Either side may arrive first, and any amount of time before the other. A pair is made by the batch
-    that brings its second half, from the stored periods in which the first half could lie. Pairs are
+    that brings its second half, by looking its id up in the hours in which the first could lie. Pairs are
     appended to ``feedback_pairs``, which is returned.
     """
     runner, wait = StreamRunner(spark, "feedback_join", data_dir, output_dir, settings.stream), wait_hours * 60
-    made = runner.history("pairing_predictions", _PREDICTIONS_SCHEMA, "predicted_at")
-    reported = runner.history("pairing_reports", SCHEMAS["feedback"], "received_at")
-    pairs = AppendOnlyTable(spark, runner.folder, "feedback_pairs", _PAIRS_SCHEMA)
+    made = runner.history("pairing_predictions", _PREDICTIONS_SCHEMA, "predicted_at", sorted_by="prediction_id")
+    reported = runner.history("pairing_reports", SCHEMAS["feedback"], "received_at", sorted_by="prediction_id")
+    pairs, same_id = AppendOnlyTable(spark, runner.folder, "feedback_pairs", _PAIRS_SCHEMA), ["prediction_id"]
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         predictions, reports = run_concurrently(
@@ -75,8 +75,8 @@ def feedback_join_stream(
             lambda: made.append(batch_id, rows.where("feedback_id IS NULL")),
             lambda: reported.append_unseen(batch_id, rows.where("feedback_id IS NOT NULL"), "feedback_id"),
         )
-        earlier_predictions = made.around(batch_id, reports, "received_at", minutes_before=wait)
-        earlier_reports = reported.around(batch_id, predictions, "predicted_at", minutes_after=wait)
+        earlier_predictions = made.around(batch_id, reports, "received_at", minutes_before=wait, same=same_id)
+        earlier_reports = reported.around(batch_id, predictions, "predicted_at", minutes_after=wait, same=same_id)
         by_new_reports = timely_pairs(reports, predictions.union(earlier_predictions), wait)
         by_new_predictions = timely_pairs(earlier_reports, predictions, wait)
         pairs.append(batch_id, by_new_reports.union(by_new_predictions))

@@ -1,55 +1,69 @@
 """What a stream remembers of its earlier rows, to recognise repeats and to place late rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridecast.functions.times import minutes, period_number
-from ridecast.skew.joins import with_keys_in
+from ridecast.functions.times import epoch_millis
+from ridecast.skew.joins import look_up
 from ridecast.skew.sizing import fits_broadcast, materialize_if_large
 from ridecast.sources import files
-from ridecast.sources.tables import read_parquet, table_path
+from ridecast.sources.tables import SMALL_PAGES, read_parquet, table_path
+
+# Spark hands Parquet no filters on timestamps without a zone, so the time is also stored as a number.
+_MILLIS = "epoch_millis"
+_MINUTE, _HOUR = 60_000, 3_600_000
+# So many consecutive batches are merged into one copy, longest first.
+_MERGED_BATCHES = (4096, 512, 64, 8)
+# Beyond so many time ranges the closest are joined, which only widens a scan.
+_MAX_RANGES = 256
 
 
 class EventHistory:
-    """A Parquet table of a stream's rows, partitioned by period of event time and then by batch.
+    """A Parquet table of a stream's rows, with one sorted folder per batch.
+
+    A batch looks only at the times that its own rows fall on. Those ranges are pushed into the scan, where Parquet's
+    statistics skip all other pages, so a batch costs what it brings and still finds a row's neighbours years later.
+    To keep the files that it opens few, every 8 batches are merged into a copy under ``_merged`` that is laid out by
+    hour, every 8 such copies likewise, and so on. A batch sees only earlier ones, so it can be repeated.
 
-    A batch looks only into the periods that its own rows fall in. That keeps its cost independent of the
-    stream's age, and still finds the neighbours of a row that is years late. It also sees only earlier
-    batches, so repeating it after a failure gives the same result.
+    Files are sorted by ``time``, unless ``sorted_by`` names a key by which the rows are looked up instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, time: str, period_hours: int) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, time: str, sorted_by: str | None = None
+    ) -> None:
         self.path = table_path(folder, name)
         self.schema = StructType.fromDDL(schema)
         self._spark = spark
         self._time = time
-        self._period_hours = period_hours
-        self._period = f"period_{period_hours}h"
+        self._stored = StructType.fromDDL(f"{schema}, {_MILLIS} bigint")
+        self._order = sorted_by or _MILLIS
+        self._copies = files.MadeFolders(spark)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_periods(self._stored_periods())
+        has_rows = files.is_committed(self._spark, self._folder(range(1)))
+        return read_parquet(self._spark, [self.path] if has_rows else [], self.schema).to(self.schema)
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, in place of whatever an interrupted attempt at it left, and return them as stored."""
-        partitions = {self._period: period_number(F.col(self._time), self._period_hours), "batch_id": F.lit(batch_id)}
-        writer = rows.to(self.schema).withColumns(partitions).write.partitionBy(*partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        batch = f"batch_id={batch_id}"
-        periods = files.subfolders_holding(self._spark, self.path, batch)
-        return read_parquet(self._spark, [files.child(self.path, period, batch) for period in periods], self.schema)
+        """Store a batch's rows, unless an earlier attempt at it did, and return them as stored."""
+        folder = self._folder(range(batch_id, batch_id + 1))
+        if not files.is_committed(self._spark, folder):
+            timed = rows.to(self.schema).withColumn(_MILLIS, epoch_millis(F.col(self._time)))
+            self._write(timed.hint("rebalance").sortWithinPartitions(self._order), folder)
+        return read_parquet(self._spark, [folder], self.schema)
 
     def unseen(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """Each of a batch's rows once, unless an earlier batch had it. A repeat shares its original's period."""
-        if not self._stored_periods():
+        """Each of a batch's rows once, unless an earlier batch had it. A repeat shares its original's time."""
+        if not batch_id:
             return rows.distinct()
         rows = materialize_if_large(rows.distinct())
         seen = self.around(batch_id, rows).select(key)
         if fits_broadcast(rows.select(key)):
-            # An anti-join can't broadcast its left side, and would shuffle whole periods for a few rows.
+            # An anti-join can't broadcast its left side, and would shuffle all neighbours for a few rows.
             seen = seen.join(F.broadcast(rows.select(key)), key, "left_semi")
         return rows.join(seen, key, "left_anti")
 
@@ -66,30 +80,72 @@ class EventHistory:
         minutes_after: int = 0,
         same: Sequence[str] = (),
     ) -> DataFrame:
-        """Earlier batches' rows in the periods that lie within so many minutes of the ``time`` of any given row.
+        """Earlier batches' rows within so many minutes of the ``time`` of any given row, and perhaps some between.
 
-        ``same`` names columns in which a returned row must equal one of the given rows. Only the numbers
-        of the touched periods are collected.
+        ``same`` names columns in which a returned row must equal one of the given rows. One range per touched
+        minute is collected.
         """
-        periods = self._stored_periods()
-        if periods:
-            moment = F.col(time or self._time)
-            first = period_number(moment - minutes(minutes_before), self._period_hours)
-            last = period_number(moment + minutes(minutes_after), self._period_hours)
-            touched = rows.select(F.explode(F.sequence(first, last))).distinct().collect()
-            periods &= {f"{self._period}={number}" for (number,) in touched}
-        found = self._read_periods(periods, before_batch=batch_id)
-        return with_keys_in(found, rows, same) if periods and same else found
-
-    def _stored_periods(self) -> set[str]:
-        periods = {name for name in files.names_in(self._spark, self.path) if name.startswith("period_")}
-        if any(not name.startswith(f"{self._period}=") for name in periods):
-            raise ValueError(f"{self.path} was written with another history_hours than {self._period_hours}")
-        return periods
-
-    def _read_periods(self, periods: Iterable[str], before_batch: int | None = None) -> DataFrame:
-        paths = [files.child(self.path, period) for period in sorted(periods)]
-        if not paths:
+        if not batch_id:
             return read_parquet(self._spark, [], self.schema)
-        rows = self._spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return (rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)).to(self.schema)
+        moment = epoch_millis(F.col(time or self._time))
+        touched = rows.groupBy(F.floor(moment / _MINUTE)).agg(F.min(moment), F.max(moment)).collect()
+        before, after = minutes_before * _MINUTE, minutes_after * _MINUTE + 1
+        ranges = _joined(sorted((first - before, last + after) for _, first, last in touched))
+        is_within = " OR ".join(f"{_MILLIS} >= {start}L AND {_MILLIS} < {end}L" for start, end in ranges) or "false"
+        found = read_parquet(self._spark, self._folders_for(batch_id, ranges), self._stored).where(is_within)
+        return (look_up(found, rows, same) if same else found).drop(_MILLIS)
+
+    def _folders_for(self, batch_id: int, ranges: list[tuple[int, int]]) -> list[str]:
+        """The folders that hold what the batches before this one have in the ranges."""
+        folders = []
+        for batches in _covering(range(batch_id)):
+            if len(batches) == 1:
+                folders.append(self._folder(batches))
+                continue
+            for name in files.names_in(self._spark, self._merged(batches), "hour=*"):
+                hour = int(name.removeprefix("hour=")) * _HOUR
+                if any(start < hour + _HOUR and hour < end for start, end in ranges):
+                    folders.append(files.child(self._folder(batches), name))
+        return folders
+
+    def _merged(self, batches: range) -> str:
+        """The folder with the rows of these batches, which is written now if it is a copy that doesn't exist yet."""
+        folder = self._folder(batches)
+        if len(batches) > 1 and not files.is_committed(self._spark, folder):
+            parts = [self._merged(part) for part in _covering(batches, shorter_than=len(batches))]
+            rows = self._spark.read.schema(self._stored).option("recursiveFileLookup", True).parquet(*parts)
+            placed = rows.withColumn("hour", F.floor(F.col(_MILLIS) / _HOUR))
+            layout = ["hour", self._order]
+            self._write(placed.repartitionByRange(*layout).sortWithinPartitions(*layout), folder, "hour")
+            self._copies.add(folder)
+            self._copies.remove_any(parts)
+        return folder
+
+    def _folder(self, batches: range) -> str:
+        if len(batches) == 1:
+            return files.child(self.path, f"batch_id={batches.start}")
+        return files.child(self.path, "_merged", f"batches-{batches.start}-{batches.stop - 1}")
+
+    @staticmethod
+    def _write(rows: DataFrame, folder: str, *partition_by: str) -> None:
+        writer = rows.write.mode("overwrite").options(**SMALL_PAGES, **files.WHOLE_FOLDER_COMMIT)
+        writer.partitionBy(*partition_by).parquet(folder)
+
+
+def _covering(batches: range, shorter_than: float = float("inf")) -> list[range]:
+    """The fewest merged copies and single batches that make up a run of batches."""
+    pieces, start = [], batches.start
+    for length in (*_MERGED_BATCHES, 1):
+        while length < shorter_than and start + length <= batches.stop:
+            pieces.append(range(start, start + length))
+            start += length
+    return pieces
+
+
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges with rising starts and ends, joined except at the widest of the gaps between them."""
+    if not ranges:
+        return []
+    gaps = sorted((ranges[index][0] - ranges[index - 1][1], index) for index in range(1, len(ranges)))
+    cuts = sorted(index for width, index in gaps[1 - _MAX_RANGES :] if width > 0)
+    return [(ranges[first][0], ranges[stop - 1][1]) for first, stop in zip([0, *cuts], [*cuts, len(ranges)])]

@@ -1,21 +1,26 @@
 """Streams that watch the health of serving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import minutes, period_number
+from ridecast.functions.times import minutes
 from ridecast.operators import health
-from ridecast.operators.alerts import INSTANCE_KEY, changed_transitions, valid_snapshots
+from ridecast.operators.alerts import INSTANCE_KEY, changed_transitions, lacking_neighbours, valid_snapshots
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, Settings
+from ridecast.skew.joins import join_lookup
 from ridecast.sources.incremental import UpsertTable
+from ridecast.sources.scratch import materialize
 from ridecast.sources.tables import DataDir
+from ridecast.streaming.history import EventHistory
 from ridecast.streaming.runner import StreamRunner
 
 _REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, model_name string, latency_ms double, failed boolean"
 _SNAPSHOT_SCHEMA = "snapshot_id bigint, model_name string, instance_id bigint, checked_at timestamp_ntz"
 _STATE_TYPE = "struct<checked_at:timestamp_ntz,snapshot_id:bigint,reason:string>"
-_EDGES_SCHEMA = f"model_name string, instance_id bigint, period bigint, opening {_STATE_TYPE}, closing {_STATE_TYPE}"
+_EDGES_SCHEMA = f"model_name string, instance_id bigint, opening {_STATE_TYPE}, closing {_STATE_TYPE}"
+# How far around a late snapshot its neighbours are sought at first, and by what factor the search widens.
+_FIRST_REACH_MINUTES, _WIDENING = 30, 16
 
 
 def health_windows_stream(
@@ -62,21 +67,17 @@ def alert_notifications_stream(
     """
     runner = StreamRunner(spark, "alert_notifications", data_dir, output_dir, settings.stream)
     history = runner.history("instance_states", f"{_SNAPSHOT_SCHEMA}, reason string", "checked_at")
-    # A snapshot's neighbours lie in its own period, or else they are the first or last of another.
     edges = UpsertTable(spark, runner.folder, "instance_state_edges", _EDGES_SCHEMA, _outermost_states)
     schema = f"{_SNAPSHOT_SCHEMA}, transition string, reason string"
     notifications = runner.result_table("alert_notifications", schema, ["snapshot_id"])
-    state = F.struct("checked_at", "snapshot_id", "reason")
-    period = period_number(F.col("checked_at"), settings.stream.history_hours)
 
     def handle_batch(snapshots: DataFrame, batch_id: int) -> None:
         added = history.append_unseen(batch_id, snapshots, "snapshot_id")
-        near = history.around(batch_id, added, same=INSTANCE_KEY)
-        far = edges.read(before_batch=batch_id).select(*INSTANCE_KEY, F.inline(F.array("opening", "closing")))
-        added_edges = added.withColumns({"period": period, "opening": state, "closing": state})
+        neighbours = _neighbours(added, history, edges, batch_id) if batch_id else added.limit(0)
+        added_edges = added.withColumns(dict.fromkeys(("opening", "closing"), _state()))
         run_concurrently(
             spark,
-            lambda: notifications.upsert(batch_id, changed_transitions(added, near.unionByName(far).distinct())),
+            lambda: notifications.upsert(batch_id, changed_transitions(added, neighbours)),
             lambda: edges.upsert(batch_id, _outermost_states(added_edges)),
         )
 
@@ -85,6 +86,26 @@ def alert_notifications_stream(
     return notifications.read().where("transition IS NOT NULL")
 
 
+def _state() -> Column:
+    return F.struct("checked_at", "snapshot_id", "reason")
+
+
 def _outermost_states(edges: DataFrame) -> DataFrame:
-    first, last = F.min("opening").alias("opening"), F.max("closing").alias("closing")
-    return edges.groupBy(*INSTANCE_KEY, "period").agg(first, last)
+    return edges.groupBy(*INSTANCE_KEY).agg(F.min("opening").alias("opening"), F.max("closing").alias("closing"))
+
+
+def _neighbours(added: DataFrame, history: EventHistory, edges: UpsertTable, batch_id: int) -> DataFrame:
+    """Earlier snapshots that include those on either side of each added one.
+
+    A snapshot that comes in order needs only its instance's last. For a late one the history is searched in widening
+    circles, which reach the instance's first and last snapshot in the end.
+    """
+    ends = materialize(edges.look_up(added, INSTANCE_KEY, before_batch=batch_id))
+    found = ends.select(*INSTANCE_KEY, F.inline(F.array("opening", "closing")))
+    late = join_lookup(added, ends, INSTANCE_KEY, "inner").where(_state().between(F.col("opening"), F.col("closing")))
+    reach = _FIRST_REACH_MINUTES
+    while not late.isEmpty():
+        near = materialize(history.around(batch_id, late, minutes_before=reach, minutes_after=reach, same=INSTANCE_KEY))
+        found, late = found.unionByName(near), materialize(lacking_neighbours(late, near, reach))
+        reach *= _WIDENING
+    return found.distinct()

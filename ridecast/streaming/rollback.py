@@ -1,29 +1,62 @@
-"""Streams that roll a failing model back, in the output folder's copy of the registry."""
+"""Streams that roll a failing model back, in the output folder's copy of the registry.
+
+Each takes in the events that have reached the data folder's registry before every batch.
+"""
+
+from collections.abc import Sequence
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import minutes
-from ridecast.models.scoring import Scorer
+from ridecast.operators import dated_rollbacks as dated
 from ridecast.operators import health, rollbacks
-from ridecast.operators.alerts import model_alerts
-from ridecast.operators.registry import VERSION_KEY, history_of_models, live_versions
-from ridecast.operators.requests import OK
-from ridecast.operators.timeline import with_live_version
+from ridecast.operators.alerts import SNAPSHOT_ORDER, model_alerts
+from ridecast.operators.registry import ARCHIVED, PRODUCTION, history_of_models, in_stage
+from ridecast.operators.timeline import RELEASE_KEY, releases, with_live_version
 from ridecast.session import run_concurrently
 from ridecast.settings import DEFAULTS, MonitorSettings, Settings
-from ridecast.skew.joins import join_lookup
 from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
 from ridecast.sources.scratch import materialize
-from ridecast.sources.tables import DataDir, read_table
+from ridecast.sources.tables import DataDir
 from ridecast.stores.registry import Registry
+from ridecast.stores.served import ServedModels
 from ridecast.streaming.answers import RESPONSES_SCHEMA, answer, checked_requests
 from ridecast.streaming.runner import StreamRunner
 
 _ALERT_SCHEMA = "model_name string, snapshot_id bigint, checked_at timestamp_ntz, reason string"
-_DECISIONS_SCHEMA = f"{_ALERT_SCHEMA}, from_version bigint, to_version bigint, rolled_back boolean, batch_id bigint"
-_NOTIFICATIONS_SCHEMA = f"{_ALERT_SCHEMA}, from_version bigint, to_version bigint, message string"
+_ROLLBACK_SCHEMA = f"{_ALERT_SCHEMA}, from_version bigint, to_version bigint, released_at timestamp_ntz"
+_DECISIONS_SCHEMA = f"{_ROLLBACK_SCHEMA}, rolled_back boolean, batch_id bigint"
 _MESSAGE = "%s went back from version %d to %d: %s passed its limit"
+# An alert that came while rollbacks were switched off settles nothing.
+_IS_SETTLED = "rolled_back OR to_version IS NULL"
+
+
+class _Rollbacks:
+    """Carries out and announces rollbacks. Repeating a request repeats neither."""
+
+    def __init__(self, spark: SparkSession, folder: str, data_dir: DataDir) -> None:
+        self.registry = Registry(spark, folder, data_dir)
+        self.announced = AppendOnlyTable(spark, folder, "rollback_notifications", f"{_ROLLBACK_SCHEMA}, message string")
+        self._impossible = AppendOnlyTable(spark, folder, "impossible_rollbacks", f"{_ALERT_SCHEMA}, obstacle string")
+
+    def carry_out(self, request: str, due: DataFrame, *event_columns: Column) -> None:
+        """Record both events of each rollback, and then its notification."""
+        if due.isEmpty():
+            return
+        self.registry.record(request, rollbacks.rollback_steps(due, *event_columns))
+        message = F.format_string(_MESSAGE, "model_name", "from_version", "to_version", "reason")
+        notes = rollbacks.with_version_numbers(due).withColumn("message", message)
+        self.announced.append(request, notes.to(self.announced.schema))
+
+    def decide(self, request: str, triggered: DataFrame, *event_columns: Column) -> None:
+        """Carry out the rollbacks that are marked ``rolled_back``, and list those that are impossible."""
+        stuck = rollbacks.impossible_rollbacks(triggered, "snapshot_id", "checked_at", "reason")
+        run_concurrently(
+            triggered.sparkSession,
+            lambda: self.carry_out(request, triggered.where("rolled_back"), *event_columns),
+            lambda: self._impossible.append(request, stuck),
+        )
 
 
 def monitor_and_rollback(
@@ -32,53 +65,93 @@ def monitor_and_rollback(
     """Watch the telemetry, and roll each model back at most once, at its first alert since its last registry event.
 
     Each rollback is announced in ``rollback_notifications``; a model that can't go back is listed in
-    ``impossible_rollbacks``. With ``monitor.auto_rollback`` off, alerts are still reported but the registry
-    isn't touched. Returns one row per alerting model, with its earliest alert and what was done.
+    ``impossible_rollbacks``. With ``monitor.auto_rollback`` off, alerts are reported but the registry isn't
+    touched, and the next alert after it is switched on acts. With ``monitor.rearm``, every new release of a model
+    may be rolled back once more. Returns one row per alerting model, or release, with its earliest alert and what
+    was done.
     """
-    runner = StreamRunner(spark, "monitor", data_dir, output_dir, settings.stream)
-    registry = Registry(spark, runner.folder, data_dir)
-    decisions = UpsertTable(spark, runner.folder, "rollback_decisions", _DECISIONS_SCHEMA, _merge_decisions)
-    impossible = AppendOnlyTable(spark, runner.folder, "impossible_rollbacks", f"{_ALERT_SCHEMA}, obstacle string")
-    rolls_back = F.isnotnull("previous") & F.lit(settings.monitor.auto_rollback)
+    runner, monitor = StreamRunner(spark, "monitor", data_dir, output_dir, settings.stream), settings.monitor
+    actions = _Rollbacks(spark, runner.folder, data_dir)
+    keys = [*RELEASE_KEY, "from_version"] if monitor.rearm else ["model_name"]
+    merge = partial(_merge_decisions, keys=keys)
+    decisions = UpsertTable(spark, runner.folder, "rollback_decisions", _DECISIONS_SCHEMA, merge)
 
     def handle_batch(alerts: DataFrame, batch_id: int) -> None:
-        targets = rollbacks.rollback_targets(history_of_models(registry.events(excluding="monitor-*"), alerts))
-        triggered = materialize(rollbacks.first_triggers(alerts, targets))
-        triggered = triggered.withColumns({"rolled_back": rolls_back, "batch_id": F.lit(batch_id)})
-        undecided = triggered.join(decisions.read(before_batch=batch_id), "model_name", "left_anti")
-        stuck = rollbacks.impossible_rollbacks(undecided, "snapshot_id", "checked_at", "reason")
+        actions.registry.refresh()
+        targets = rollbacks.rollback_targets(history_of_models(actions.registry.events(excluding="monitor-*"), alerts))
+        triggered = materialize(_as_decisions(rollbacks.first_triggers(alerts, targets), batch_id, monitor))
+        undecided = _unsettled(triggered, decisions.read(before_batch=batch_id), keys)
         run_concurrently(
             spark,
-            lambda: _roll_back(registry, runner.folder, f"monitor-{batch_id}", undecided.where("rolled_back")),
-            lambda: impossible.append(batch_id, stuck),
-            lambda: decisions.upsert(batch_id, rollbacks.with_version_numbers(triggered)),
+            lambda: actions.decide(f"monitor-{batch_id}", undecided),
+            lambda: decisions.upsert(batch_id, triggered),
         )
 
-    runner.run(model_alerts(runner.source("telemetry"), settings.monitor), handle_batch)
-    return decisions.read().drop("batch_id")
+    runner.run(model_alerts(runner.source("telemetry"), monitor), handle_batch)
+    return decisions.read().drop("batch_id", "released_at")
 
 
-def _merge_decisions(decisions: DataFrame) -> DataFrame:
-    """What was first decided for a model stands, but the alert on record is its earliest, whenever that arrived."""
-    return (
-        decisions.groupBy("model_name")
-        .agg(
-            F.min(F.struct("checked_at", "snapshot_id", "reason")).alias("alert"),
-            F.min(F.struct("batch_id", "from_version", "to_version", "rolled_back")).alias("decision"),
+def release_watch_stream(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Watch every release of every model, and roll it back, once, at its first alert.
+
+    A release is an unbroken period with one live version, by the registry's events other than this job's. An alert
+    strictly inside it restores the highest lower version that was in Production or Archived then, in events dated at
+    the alert. Notifications, impossible rollbacks and the switch are those of ``monitor_and_rollback``.
+
+    Alerts are kept in ``release_alerts``. Returns one row per release with the earliest of them, which may have
+    arrived after the one that set the rollback off.
+    """
+    runner, monitor = StreamRunner(spark, "release_watch", data_dir, output_dir, settings.stream), settings.monitor
+    actions = _Rollbacks(spark, runner.folder, data_dir)
+    seen = runner.history("release_alerts", _ALERT_SCHEMA, "checked_at")
+    merge = partial(_merge_decisions, keys=RELEASE_KEY)
+    decisions = UpsertTable(spark, runner.folder, "release_decisions", _DECISIONS_SCHEMA, merge)
+
+    def handle_batch(alerts: DataFrame, batch_id: int) -> None:
+        alerts, _ = run_concurrently(spark, lambda: seen.append(batch_id, alerts), actions.registry.refresh)
+        first = dated.first_alert_per_release(alerts, actions.registry.events(excluding="watch-*"))
+        triggered = materialize(_as_decisions(first, batch_id, monitor))
+        undecided = _unsettled(triggered, decisions.read(before_batch=batch_id), RELEASE_KEY)
+        run_concurrently(
+            spark,
+            lambda: actions.decide(f"watch-{batch_id}", undecided, F.col("checked_at").alias("changed_at")),
+            lambda: decisions.upsert(batch_id, triggered),
         )
-        .select("model_name", "alert.*", "decision.*")
+
+    runner.run(model_alerts(runner.source("telemetry"), monitor), handle_batch)
+    events = actions.registry.events(excluding="watch-*")
+    periods, first = run_concurrently(
+        spark, lambda: releases(events), lambda: dated.first_alert_per_release(seen.read(), events)
     )
+    alerted = first.selectExpr(*RELEASE_KEY, "snapshot_id", "checked_at", "reason", "previous.version AS to_version")
+    done = decisions.read().select(*RELEASE_KEY, "rolled_back")
+    reported = periods.join(alerted, RELEASE_KEY, "left").join(done, RELEASE_KEY, "left")
+    return reported.withColumn("rolled_back", F.expr("rolled_back IS TRUE AND to_version IS NOT NULL"))
 
 
-def _roll_back(registry: Registry, folder: str, request: str, due: DataFrame, *event_columns: Column) -> None:
-    """Record both events of each rollback, and then its notification. Repeating the request repeats neither."""
-    if due.isEmpty():
-        return
-    registry.record(request, rollbacks.rollback_steps(due, *event_columns))
-    message = F.format_string(_MESSAGE, "model_name", "from_version", "to_version", "reason")
-    notes = rollbacks.with_version_numbers(due).withColumn("message", message)
-    notifications = AppendOnlyTable(due.sparkSession, folder, "rollback_notifications", _NOTIFICATIONS_SCHEMA)
-    notifications.append(request, notes.to(notifications.schema))
+def _as_decisions(triggered: DataFrame, batch_id: int, settings: MonitorSettings) -> DataFrame:
+    decision = {"rolled_back": F.isnotnull("previous") & F.lit(settings.auto_rollback), "batch_id": F.lit(batch_id)}
+    return rollbacks.with_version_numbers(triggered).withColumns(decision)
+
+
+def _unsettled(triggered: DataFrame, decisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The triggers that follow no rollback and, if they can't roll back either, no impossible one."""
+    settled = decisions.where(_IS_SETTLED).select(F.struct(*keys).alias("key"), F.col("rolled_back").alias("is_done"))
+    is_closed = (F.struct(*keys) == F.col("key")) & F.expr("is_done OR NOT rolled_back")
+    return triggered.join(settled, is_closed, "left_anti")
+
+
+def _merge_decisions(decisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first rollback stands, or else the first decision. The alert on record is the earliest, whenever it came."""
+    others = [name for name in ("from_version", "to_version", "released_at") if name not in keys]
+    decision = F.struct(F.expr("NOT rolled_back AS is_open"), "batch_id", "rolled_back", *others)
+    return (
+        decisions.groupBy(*keys)
+        .agg(F.min(F.struct(*SNAPSHOT_ORDER, "reason")).alias("alert"), F.min(decision).alias("decision"))
+        .select(*keys, "alert.*", "decision.*")
+    )
 
 
 def serve_with_live_rollback(
@@ -86,59 +159,47 @@ def serve_with_live_rollback(
 ) -> DataFrame:
     """Answer requests, watch the answers and roll back, all in one stream that never has to stop.
 
-    A model is checked at the start of every interval in which it has traffic, on the window before. An
-    answer is an error if the service failed on it or had no network for it. An alert, once the live
-    version's probation is over, restores the next lower version that has a saved network. The switch is
-    dated at the check, and every later request is answered by the restored version, even within the same
-    batch. Rollbacks are announced in ``rollback_notifications``.
+    A model is checked at the start of every interval in which it has traffic, on the window before, and against
+    the registry as it stood then. An answer is an error if the service failed on it or its version can't be loaded.
+    A version is judged once it has been live for longer than its probation and the window. An alert then restores
+    the next lower version that can be loaded. The switch is dated at the check, and every later request is answered
+    by the restored version, so requests in order get the same answers however they are batched. Rollbacks are
+    announced in ``rollback_notifications``.
 
     Returns ``live_responses``: one answer per request, which is never revised.
     """
     runner, monitor = StreamRunner(spark, "live_serving", data_dir, output_dir, settings.stream), settings.monitor
     responses = runner.history("live_responses", RESPONSES_SCHEMA, "received_at")
-    histograms = runner.history("live_latency_histograms", health.HISTOGRAM_SCHEMA, "slice_start")
-    weights = read_table(spark, data_dir, "model_weights")
-    registry, scorer = run_concurrently(
-        spark, lambda: Registry(spark, runner.folder, data_dir), lambda: Scorer(weights)
-    )
+    histograms = runner.history("live_latency_histograms", health.SERVING_HISTOGRAM_SCHEMA, "slice_start")
+    actions = _Rollbacks(spark, runner.folder, data_dir)
+    registry = actions.registry
+
+    @lru_cache(maxsize=1)
+    def models_after(n_requests: int) -> ServedModels:
+        """The released models, which are loaded again whenever the registry has changed."""
+        return ServedModels(spark, data_dir, registry.events().where(in_stage(PRODUCTION, ARCHIVED)))
 
-    def watch(requests: DataFrame, events: DataFrame, batch_id: int, change: str) -> None:
-        unsaved = materialize(live_versions(events).join(weights, VERSION_KEY, "left_anti"))
-        added = histograms.append(batch_id, health.latency_histograms(_with_failures(requests, unsaved), monitor))
-        # Later slices are read too, to tell which checks have already been made.
-        reach = {"minutes_before": monitor.window_minutes, "minutes_after": settings.stream.history_hours * 60}
-        alerts = materialize(health.new_alerts(added, histograms.around(batch_id, added, **reach), monitor))
-        if not alerts.isEmpty():
-            due = materialize(_due_rollbacks(alerts, events, weights, unsaved, monitor))
-            _roll_back(registry, runner.folder, change, due, F.col("checked_at").alias("changed_at"))
+    def alerts_of(requests: DataFrame, batch_id: int) -> DataFrame:
+        added = histograms.append(batch_id, health.serving_histograms(requests, monitor))
+        earlier = histograms.around(batch_id, added, minutes_before=monitor.window_minutes)
+        return materialize(health.possible_alerts(added, earlier, monitor))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        change = f"serving-{batch_id}"
-        new = materialize(responses.unseen(batch_id, requests, "request_id"))
-        events = history_of_models(registry.events(excluding=change), new)
-        if monitor.auto_rollback:
-            watch(new, events, batch_id, change)
-        routed = with_live_version(new, "received_at", events.unionByName(registry.events_of(change)))
-        responses.append(batch_id, answer(routed, scorer, settings.service.confidence))
+        request, unseen = f"serving-{batch_id}", responses.unseen(batch_id, requests, "request_id")
+        new, _ = run_concurrently(spark, lambda: materialize(unseen), registry.refresh)
+        alerts, events, models = run_concurrently(
+            spark,
+            lambda: alerts_of(new, batch_id),
+            lambda: history_of_models(registry.events(excluding=request), new),
+            lambda: models_after(len(registry.requests())),
+        )
+        if monitor.auto_rollback and not alerts.isEmpty():
+            ended = actions.announced.read([name for name in actions.announced.entries() if name != request])
+            probation = max(monitor.probation_minutes, monitor.window_minutes)
+            due = dated.live_rollbacks(alerts, events, models.versions, ended, probation)
+            actions.carry_out(request, due, F.col("checked_at").alias("changed_at"))
+        routed = with_live_version(new, "received_at", events.unionByName(registry.events_of(request)))
+        responses.append(batch_id, answer(routed, models, settings.service.confidence))
 
     runner.run(checked_requests(runner.source("api_requests"), "latency_ms", "failed"), handle_batch)
     return responses.read().drop("problem", "field")
-
-
-def _with_failures(requests: DataFrame, unsaved: DataFrame) -> DataFrame:
-    """Also mark as ``failed`` the valid requests to a model whose live version has no saved network."""
-    cannot_answer = (F.col("status") == OK) & F.isnotnull("version")
-    return join_lookup(requests, unsaved, ["model_name"]).withColumn("failed", F.col("failed") | cannot_answer)
-
-
-def _due_rollbacks(
-    alerts: DataFrame, events: DataFrame, weights: DataFrame, unsaved: DataFrame, settings: MonitorSettings
-) -> DataFrame:
-    """The rollbacks that a batch's alerts call for. ``unsaved`` holds the live versions without a network."""
-    usable = events.join(weights.select(*VERSION_KEY).union(unsaved), VERSION_KEY, "left_semi")
-    probation_end = F.max("changed_at") + minutes(settings.probation_minutes)
-    quiet = events.groupBy("model_name").agg(probation_end.alias("quiet_until"))
-    possible = rollbacks.possible_rollbacks(usable)
-    steps = rollbacks.successive_rollbacks(alerts, possible, quiet, settings.probation_minutes)
-    # The errors of a version without a network say nothing about the one restored in its place.
-    return steps.join(unsaved, "model_name", "left").where("rollback_no = 1 OR version IS NULL").drop("version")

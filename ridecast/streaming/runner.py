@@ -54,17 +54,15 @@ class StreamRunner:
         """An input table as a stream of its files, under its declared schema."""
         return stream_table(self._spark, self._data_dir, table, self._settings.files_per_batch)
 
-    def history(self, name: str, schema: str, time: str) -> EventHistory:
+    def history(self, name: str, schema: str, time: str, sorted_by: str | None = None) -> EventHistory:
         """A table of earlier rows, laid out by the timestamp column ``time``."""
-        return EventHistory(self._spark, self.folder, name, schema, time, self._settings.history_hours)
+        return EventHistory(self._spark, self.folder, name, schema, time, sorted_by)
 
     def result_table(self, name: str, schema: str, keys: Sequence[str]) -> ResultTable:
         """A table that batches upsert into."""
         return ResultTable(self._spark, self.folder, name, schema, keys)
 
-    def run(
-        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]) -> None:
         """Feed the stream's batches to ``handle_batch`` until it runs dry, its time is up or it is interrupted.
 
         After a stop Spark repeats the last batch under the same id, which ``handle_batch`` must allow for.
@@ -75,11 +73,8 @@ class StreamRunner:
                 handle_batch(batch, batch_id)
             log.info("%s finished batch %d", self._name, batch_id)
 
-        writer = (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", files.child(self.folder, "checkpoints", self._name))
-            .foreachBatch(handle_and_clean_up)
-        )
+        checkpoint = files.child(self.folder, "checkpoints", self._name)
+        writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_and_clean_up)
         if self._settings.poll_seconds is None:
             query = writer.trigger(availableNow=True).start()
         else:

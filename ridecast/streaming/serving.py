@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import period_start
-from ridecast.models.scoring import Scorer
 from ridecast.operators.registry import VERSION_KEY, live_versions
 from ridecast.operators.requests import OK
 from ridecast.operators.traffic import CALLER_MINUTE, rate_breaches
 from ridecast.settings import DEFAULTS, Settings
-from ridecast.skew.joins import join_lookup, with_keys_in
+from ridecast.skew.joins import join_lookup
 from ridecast.sources.scratch import materialize
-from ridecast.sources.tables import DataDir, read_tables
+from ridecast.sources.tables import DataDir, read_table
+from ridecast.stores.served import ServedModels
 from ridecast.streaming.answers import REJECTIONS_SCHEMA, RESPONSES_SCHEMA, answer, checked_requests
 from ridecast.streaming.runner import StreamRunner
 
@@ -32,15 +32,14 @@ def request_scoring_stream(
     runner = StreamRunner(spark, "request_scoring", data_dir, output_dir, settings.stream)
     responses = runner.history("responses", RESPONSES_SCHEMA, "received_at")
     rejected = runner.history("rejected_requests", REJECTIONS_SCHEMA, "received_at")
-    events, weights = read_tables(spark, data_dir, "registry_events", "model_weights")
-    live = live_versions(with_keys_in(events, weights, ["model_name"]))
-    served = materialize(weights.join(live, VERSION_KEY, "left_semi"))
-    scorer = Scorer(served)
+    live = live_versions(read_table(spark, data_dir, "registry_events"))
+    models = ServedModels(spark, data_dir, live)
+    served = materialize(models.versions.join(live, VERSION_KEY, "left_semi"))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        routed = join_lookup(requests, served.select(*VERSION_KEY), ["model_name"])
+        routed = join_lookup(requests, served, ["model_name"])
         new = responses.unseen(batch_id, routed, "request_id")
-        answers = responses.append(batch_id, answer(new, scorer, settings.service.confidence))
+        answers = responses.append(batch_id, answer(new, models, settings.service.confidence))
         rejected.append(batch_id, answers.where(F.col("status") != OK))
 
     runner.run(checked_requests(runner.source("api_requests")), handle_batch)
@@ -61,7 +60,8 @@ def rate_limit_stream(
 
     def handle_batch(calls: DataFrame, batch_id: int) -> None:
         new = history.append_unseen(batch_id, calls, "request_id")
-        whole_minutes = new.unionByName(history.around(batch_id, new, same=CALLER_MINUTE))
+        earlier = history.around(batch_id, new, "minute_start", minutes_after=1, same=CALLER_MINUTE)
+        whole_minutes = new.unionByName(earlier)
         breaches.upsert(batch_id, rate_breaches(whole_minutes, settings.service.requests_per_minute))
 
     identified = runner.source("api_requests").where("caller_id IS NOT NULL")
