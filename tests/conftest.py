@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from importlib import import_module
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,9 @@ def spark(tmp_path_factory):
     options = {
         "spark.master": "local[4,2]",
         "spark.driver.memory": "3g",
+        # The tests are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "5",
@@ -27,7 +31,9 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        import_module("tests.support").watch_actions(patch, type(session.range(0)))
+        yield session
     session.stop()
 
 
@@ -41,6 +47,11 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def data(tmp_path):
     """An empty data folder."""

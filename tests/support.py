@@ -1,7 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timedelta
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -9,14 +13,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ridecast.sources.schemas import SCHEMAS
 
 START = datetime(2024, 3, 4)
 NAN, INF = float("nan"), float("inf")
+# Physical operators that compare all pairs of rows or call Python row by row.
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
 
 
 def at(minutes: float = 0) -> datetime:
@@ -97,6 +107,49 @@ def assert_matches_sql(spark, job, data_dir: str) -> DataFrame:
     return result
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that the block writes or collects, also in the batches of a stream that it starts."""
+    token = _plans.set([])
+    yield _plans.get()
+    _plans.reset(token)
+
+
+def watch_actions(patch: pytest.MonkeyPatch, frame_type: type) -> None:
+    """Make the actions of DataFrames report to ``recorded_plans``."""
+
+    def watch(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def watched(self, *args, **kwargs):
+            if (plans := _plans.get()) is not None:
+                plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *args, **kwargs)
+
+        patch.setattr(owner, name, watched)
+
+    def in_callers_context(writer, handle_batch, start=DataStreamWriter.foreachBatch):
+        return start(writer, partial(copy_context().run, handle_batch))
+
+    for name in ("parquet", "json", "text", "save"):
+        watch(DataFrameWriter, name, lambda writer: writer._df)
+    for name in ("collect", "toArrow"):
+        watch(frame_type, name, lambda frame: frame)
+    patch.setattr(DataStreamWriter, "foreachBatch", in_callers_context)
+
+
+def unscalable_operators(plans: list[str]) -> list[str]:
+    """Those of the ``UNSCALABLE_OPERATORS`` that occur in any of the plans, of which there must be some."""
+    assert plans
+    return [operator for operator in UNSCALABLE_OPERATORS if operator in "".join(plans)]
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the scans of a collected frame without shuffles decoded."""
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def written(spark, folder: str, name: str) -> DataFrame:
     """A table in an output folder, read as plain Parquet."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

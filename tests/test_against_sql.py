@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 
 from ridecast.catalog import JOBS
+from ridecast.sources.scratch import materialize
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, recorded_plans, sql_of, unscalable_operators
 
 STATED_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
 # Streams meet the sample tables in their own tests, in several batches.
@@ -26,9 +27,14 @@ SPREADING_JOBS = [
     "running_latency_total",
     "health_windows",
     "alert_incidents",
+    "release_watch_stream",
 ]
-# Physical operators that compare all pairs of rows or call Python row by row.
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def plans_of_comparison(spark, job, data_dir):
+    with recorded_plans() as plans:
+        assert_matches_sql(spark, job, data_dir)
+    return plans
 
 
 @pytest.fixture(scope="module")
@@ -38,15 +44,19 @@ def comparisons(request, spark, medium_data, tmp_path_factory):
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(params["name"], params["rows"]) for params in selected]
     pool = ThreadPoolExecutor(5)
-    yield {(name, rows): pool.submit(assert_matches_sql, spark, JOBS[name], folders[rows]) for name, rows in cases}
+    yield {(name, rows): pool.submit(plans_of_comparison, spark, JOBS[name], folders[rows]) for name, rows in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "rows"), [*product(BATCH_JOBS, ["sample"]), *product(STATED_JOBS, ["odd"])])
-def test_job_matches_its_sql_with_a_scalable_plan(comparisons, capsys, name, rows):
-    comparisons[name, rows].result().explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+def test_job_matches_its_sql_with_scalable_plans(comparisons, name, rows):
+    assert unscalable_operators(comparisons[name, rows].result()) == []
+
+
+def test_a_plan_is_seen_even_if_only_its_written_result_is_returned(spark):
+    with recorded_plans() as plans:
+        materialize(spark.range(2).toDF("other").crossJoin(spark.range(2))).collect()
+    assert unscalable_operators(plans) == ["BroadcastNestedLoopJoin"]
 
 
 @pytest.mark.parametrize("name", SPREADING_JOBS)

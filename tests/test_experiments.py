@@ -104,6 +104,11 @@ def test_report_on_one_experiment_is_written_and_logged(spark, thin_experiments,
     (logged,) = runs.run_info(spark, f"{out}/tracking").collect()
     assert logged.experiment_id == 1 and dict(logged.metrics)["cohens_d"] == -4.0
 
+    experiments.ab_test_report(spark, thin_experiments, out, experiment_id=2)
+    with pytest.raises(LookupError, match="experiment 9"):
+        experiments.ab_test_report(spark, thin_experiments, out, experiment_id=9)
+    assert tuples(spark.read.json(f"{out}/ab_test/report.json"), "experiment_id") == [(1,), (2,)]
+
 
 def test_predictions_can_come_as_one_folder_per_run(spark, thin_experiments, tmp_path):
     for name, folder in (("a", "control1"), ("b", "run_id=treatment1"), ("c", "unknown")):

@@ -5,10 +5,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridecast.plans import feeds
+from ridecast.sources.feeds import read_feed_files
 from ridecast.sources.tables import read_table
 from ridecast.stores.feeds import FeedStore
+from tests.conftest import session_options
 from tests.support import assert_matches_sql, at, put, tuples, written
 
 ODD_FEED = {
@@ -114,6 +117,35 @@ def test_feeds_can_be_folders_of_files(spark, data):
     assert tuples(feeds.feed_duplicate_keys(spark, data)) == [(7, "stops.txt", "a", 2, 2)]
 
 
+def test_plain_files_are_unquoted_and_numbered_across_splits(spark, data, out):
+    routes = [
+        '\nroute_type,"route_id",route_long_name',
+        '3,a,"Quay, ""Old"" Pier"',
+        '"3", b ,5" gauge\\',
+        '"NULL",c,""',
+        *["3,d,Quay, Pier", '3,"",Nowhere', "bus,e,Hill", '3,f,"Quay, Pier'],
+    ]
+    Path(data).mkdir()
+    Path(data, "routes.txt").write_text("\r\n".join(routes))
+    Path(data, "trips.txt").write_text("route_id,trip_id\n" + "".join(f'a,"t,{n}"\n' for n in range(3000)) + "cut\n")
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert read_feed_files(spark, data).select(F.spark_partition_id()).distinct().count() > 3
+        assert tuples(feeds.schedule_folder_load(spark, data, out)) == [
+            (" b ", None, None, '5" gauge\\', 3, 0),
+            ("a", None, None, 'Quay, "Old" Pier', 3, 3000),
+            ("c", None, None, None, None, 0),
+        ]
+    assert tuples(written(spark, out, "schedule/quarantine"), "file_name", "line_no", "reason") == [
+        ("routes.txt", 6, "ragged"),
+        ("routes.txt", 7, "missing_key"),
+        ("routes.txt", 8, "mistyped"),
+        ("routes.txt", 9, "ragged"),
+        ("trips.txt", 3002, "ragged"),
+    ]
+    assert tuples(spark.read.json(f"{out}/schedule/report.json"), "n_read") == [(7,), (3001,)]
+    assert (0, "routes.txt", True, 7, 2, 1, 4, False) in tuples(feeds.feed_load(spark, data, out))
+
+
 def test_upsert_is_repeatable_and_ignores_an_older_feed(spark, data, out, tmp_path):
     stored = [dict(trip_id=name, route_id="old") for name in ("kept", "kept", "same", "moved")]
     put(data, "trips", stored)

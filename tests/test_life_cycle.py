@@ -4,9 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from ridecast.plans import evaluation, registry, runs, serving, training
+from ridecast.operators.rides import rides_with_route_type
+from ridecast.plans import evaluation, registry, release, runs, serving, training
+from ridecast.plans.registry_sql import MODELS
 from ridecast.settings import DEFAULTS
-from tests.support import tuples
+from ridecast.sources.incremental import OWN_IDS_ABOVE
+from ridecast.sources.tables import read_tables
+from ridecast.stores.registry import Registry
+from ridecast.streaming.serving import request_scoring_stream
+from tests.support import assert_same, run_sql, tuples
 
 
 def test_a_network_is_trained_evaluated_released_served_and_rolled_back(spark, small_data, out):
@@ -36,3 +42,33 @@ def test_a_folder_of_schedule_files_is_enough_for_the_demonstration(spark, data,
     assert (evaluated.model_name, evaluated.version, evaluated.n, evaluated.passed) == ("eta_core_demo", 1, 120, True)
     logged = [dict(run.metrics)["r2"] for run in runs.run_info(spark, f"{out}/tracking").collect()]
     assert logged == [pytest.approx(evaluated.r2)] * 2
+
+
+def test_a_released_model_is_the_one_that_every_scoring_job_uses(spark, small_data, out):
+    given = run_sql(small_data, f"WITH {MODELS} SELECT * FROM models WHERE model_name = 'eta_core'").to_pylist()[0]
+    version, is_request = given["newest"] + 1, "source = 'request'"
+    for _ in range(2):
+        scored = release.train_release_score(spark, small_data, out)
+        added = tuples(Registry(spark, out).events().where(f"event_id > {OWN_IDS_ABOVE}"), "version", "stage")
+        assert added == [(given["live_version"], "Archived"), (version, "None"), (version, "Production")]
+
+    rides = rides_with_route_type(*read_tables(spark, small_data, "trip_records", "routes"), DEFAULTS.split)
+    expected = Registry(spark, out).load_model("eta_core").predict(rides.where("split = 'test'"))
+    expected = expected.selectExpr("record_id AS item_id", f"{version}L AS model_version", "predicted")
+    assert_same(scored.where(f"NOT {is_request}").select(expected.columns), expected)
+    in_batch = serving.network_batch_score(spark, [out, small_data]).toDF(*expected.columns)
+    assert_same(in_batch.join(expected, "item_id", "left_semi"), expected)
+    answers = request_scoring_stream(spark, [out, small_data]).where(f"model_version = {version}")
+    streamed = answers.select("request_id", "model_version", "prediction").toDF(*expected.columns)
+    assert_same(streamed, scored.where(is_request).select(expected.columns))
+    assert streamed.count() > 0
+
+
+def test_a_model_that_fails_evaluation_is_not_released(spark, small_data, out):
+    strict = DEFAULTS.changed(quality={"evaluation": [{"metric": "mae", "limit": 0}]})
+    assert release.train_release_score(spark, small_data, out, strict).count() == 0
+    assert tuples(Registry(spark, out).events().where(f"event_id > {OWN_IDS_ABOVE}"), "stage") == [("None",)]
+
+    live = release.registered_model_score(spark, small_data, out).where("source = 'ride'")
+    expected = serving.network_batch_score(spark, small_data).withColumnRenamed("record_id", "item_id")
+    assert_same(live.select(expected.columns), expected.join(live, "item_id", "left_semi"))

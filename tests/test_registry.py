@@ -4,7 +4,7 @@ import pytest
 
 from ridecast.plans import registry
 from ridecast.stores.registry import Registry
-from tests.support import assert_matches_sql, at, event, put, tuples, written
+from tests.support import assert_matches_sql, at, constant_network, event, put, tuples, written
 
 
 @pytest.fixture
@@ -28,6 +28,23 @@ def test_a_rollback_request_acts_once(spark, history, out):
     assert tuples(further, "version", "to_stage") == [(2, "Production"), (9, "Archived")]
 
 
+def test_models_are_rolled_back_in_turn_and_see_new_input_events(spark, history, out):
+    assert tuples(registry.rollback_transitions(spark, history, out, model_name="m"), "version") == [(9,), (10,)]
+    put(history, "registry_events", [event(22, 2, "Production", 5, "alone"), event(23, 33, "None", 5)])
+    steps = registry.rollback_transitions(spark, [out, history], out, model_name="alone")
+    assert tuples(steps, "model_name", "version", "to_stage") == [("alone", 1, "Production"), ("alone", 2, "Archived")]
+    assert Registry(spark, out, history).register("m", "trained").version == 34
+    ids = tuples(Registry(spark, out).events(), "event_id")
+    assert len(ids) == len(set(ids)) == 13
+
+
+def test_only_a_version_that_loads_is_put_in_production(spark, history, out):
+    with pytest.raises(LookupError, match="has no saved network"):
+        registry.stage_transition(spark, history, out, "m", 11, "Production")
+    put(history, "model_weights", [constant_network(11, 1.0)])
+    assert tuples(registry.stage_transition(spark, history, out, "m", 11, "Production"), "stage") == [("Production",)]
+
+
 @pytest.mark.parametrize("job", [registry.version_registration, registry.staging_promotion])
 def test_a_rerun_adds_no_events(spark, small_data, out, job):
     added = job(spark, small_data, out).count()

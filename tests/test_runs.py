@@ -1,12 +1,16 @@
 """Tracked runs: logging them, merging their logs and reading them back."""
 
+import time
+from pathlib import Path
+
 import pytest
 
 from ridecast.plans import runs
 from ridecast.settings import DEFAULTS
 from ridecast.sources.tables import read_table
-from ridecast.stores.tracker import Tracker
-from tests.support import INF, NAN, assert_matches_sql, at, put, run, tuples, written
+from ridecast.stores.tracker import Run, Tracker
+from ridecast.streaming.runs import run_progress_stream
+from tests.support import INF, NAN, assert_matches_sql, at, event, put, run, tuples, written
 
 
 def log(data, *calls):
@@ -111,3 +115,40 @@ def test_tracker_records_a_failed_run_and_its_last_metric(spark, out):
     (info,) = runs.run_info(spark, tracker.folder, [started.run_id]).collect()
     assert (info.status, info.params, info.metrics) == ("FAILED", [("epochs", "3")], [("mae", 4.0)])
     assert read_table(spark, tracker.folder, "runs").first().run_name.startswith("run_2")
+
+
+def test_a_run_and_its_losses_can_be_seen_while_it_runs(spark, out):
+    tracker = Tracker(spark, out)
+    with tracker.start_run("trial") as started:
+        assert tuples(read_table(spark, tracker.folder, "runs"), "status", "end_time") == [("RUNNING", None)]
+        started.log_metrics({"loss": 4.0}, step=1)
+        deadline = time.monotonic() + 60
+        while not list(Path(tracker.folder).glob("run_logs.parquet/*/_SUCCESS")) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert tuples(run_progress_stream(spark, tracker.folder), "status", "curve") == [("RUNNING", [(1, 4.0, None)])]
+    assert tuples(written(spark, tracker.folder, "runs"), "status") == [("FINISHED",)]
+
+
+def test_runs_carry_the_id_that_their_experiment_has_by_name(spark, data, out):
+    names = {3: "a", 9: "b", 5: "b_evaluation", 4: "b_evaluation"}
+    put(data, "runs", [run(str(n), experiment_id=n, experiment_name=name) for n, name in names.items()])
+    trained_by = ["3", "3", "9", "5", "unknown", None]
+    events = [event(n, n, "Staging", 0, run_id=run_id) for n, run_id in enumerate(trained_by)]
+    put(data, "registry_events", [*events, event(8, 8, "Staging", 0, run_id="3"), event(9, 8, "Archived", 0)])
+    (created,) = runs.experiment_by_name(spark, data, out, "a_evaluation", "/artifacts/a").collect()
+
+    opened = tuples(runs.named_experiment_runs(spark, data, out))
+    assert [row[1:6] for row in opened[:3]] == [
+        (0, "3", "a_evaluation", created.experiment_id, True),
+        (1, "3", "a_evaluation", created.experiment_id, True),
+        (2, "9", "b_evaluation", 4, False),
+    ]
+    (last,) = opened[3:]
+    assert last[3] == "b_evaluation_evaluation" and last[4] not in (*names, created.experiment_id)
+    assert tuples(runs.named_experiment_runs(spark, data, out)) == opened
+
+    tracker = Tracker(spark, out, data)
+    tracker.log(Run("a_evaluation", run_id="later"), Run("b", run_id="stored"))
+    stored = tuples(read_table(spark, tracker.folder, "runs"), "run_id", "experiment_id", "status")
+    finished = [("later", created.experiment_id, "FINISHED"), ("stored", 9, "FINISHED")]
+    assert stored == sorted((row[6], row[4], "RUNNING") for row in opened) + finished

@@ -7,9 +7,10 @@ from ridecast.plans import evaluation, feedback, runs, serving
 from ridecast.sources.incremental import SnapshotTable
 from ridecast.sources.schemas import SCHEMAS
 from ridecast.sources.tables import read_table
-from tests.support import NAN, assert_matches_sql, at, constant_network, put, request, tuples, written
+from tests.support import NAN, assert_matches_sql, at, constant_network, put, recorded_plans, request, tuples, written
 
 MEASURED = {"distance": "1", "speed": "2", "passenger_count": "3"}
+VERDICTS = ("valid", "invalid")
 
 
 def test_a_request_is_rejected_for_its_first_problem(spark, data, out):
@@ -24,10 +25,13 @@ def test_a_request_is_rejected_for_its_first_problem(spark, data, out):
         (dict(features=MEASURED | {"Day_of_week": "1"}), (400, "missing_feature", "day_of_week or hour_of_day")),
     ]
     put(data, "api_requests", [request(n, **body) for n, (body, _) in enumerate(cases)] * 2)
-    verdicts = tuples(serving.request_validation(spark, data, out))
+    with recorded_plans() as plans:
+        verdicts = tuples(serving.request_validation(spark, data, out))
+    assert sum("features#" in line for line in "".join(plans).splitlines() if "FileScan" in line) == 1
     assert verdicts == [(n, *verdict) for n, (_, verdict) in enumerate(cases)]
-    assert written(spark, out, "valid_requests").first().features == cases[0][0]["features"]
-    assert tuples(written(spark, out, "invalid_requests"), "request_id") == [(n,) for n in range(1, len(cases))]
+    valid, invalid = (spark.read.parquet(f"{out}/checked_requests.parquet/verdict={name}") for name in VERDICTS)
+    assert valid.first().features == cases[0][0]["features"]
+    assert tuples(invalid, "request_id") == [(n,) for n in range(1, len(cases))]
 
 
 def test_input_vectors_take_the_first_numeric_candidate(spark, data):
@@ -51,10 +55,15 @@ def test_evaluating_one_version_writes_its_report_charts_and_run(spark, data, ou
     assert (row.scaled, row.mae, row.r2, row.mae_ok, row.passed) == (False, 3.0, 0.0, True, False)
     assert "version 2 of m has no scaler" in caplog.text
     assert spark.read.json(f"{out}/evaluation/report.json").first().mape == pytest.approx(10)
-    assert tuples(written(spark, out, "evaluation/residual_chart")) == [("m", 2, 27.0, 3.0, row.n)]
-    assert tuples(written(spark, out, "evaluation/prediction_chart")) == [("m", 2, 30.0, 27.0, row.n)]
+    assert tuples(written(spark, out, "evaluation/residual_chart")) == [(27.0, 3.0, row.n, "m", 2)]
+    assert tuples(written(spark, out, "evaluation/prediction_chart")) == [(30.0, 27.0, row.n, "m", 2)]
     assert dict(runs.run_info(spark, f"{out}/tracking").first().metrics)["rmse"] == 3.0
 
+    evaluation.model_evaluate(spark, data, out, model_version=1)
+    with pytest.raises(LookupError, match="version 3"):
+        evaluation.model_evaluate(spark, data, out, model_version=3)
+    assert tuples(spark.read.json(f"{out}/evaluation/report.json"), "version", "mae") == [(1, 0.0), (2, 3.0)]
+
 
 def test_evaluation_without_rides_fails_every_check(spark, data):
     put(data, "trip_records", [])

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridecast.skew import running
+from ridecast.skew import joins, running
 from ridecast.skew.groups import with_fresh_ids
 from ridecast.skew.joins import join_lookup
 from ridecast.skew.quantiles import Percentile, exact_percentiles
+from ridecast.skew.sizing import fits_broadcast
 from ridecast.sources.tables import read_table
-from tests.support import assert_same, put, tuples
+from tests.support import assert_same, put, recorded_plans, run, tuples
 
 
 @pytest.fixture
@@ -34,6 +35,27 @@ def test_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large, uncoalesc
     assert largest_share_of_hot_key(join_lookup(skewed, details, ["key"])) < 0.6
 
 
+def test_each_hot_key_is_salted_by_its_own_size_and_wide_columns_stay_unread(spark, data, as_if_large):
+    sizes = {"cold": 5, "warm": 15, "hot": 300}
+    put(data, "trips", [dict(trip_id=f"{key}{n}", route_id=key) for key in sizes for n in range(sizes[key])])
+    trips = read_table(spark, data, "trips")
+    salts = trips.select("route_id", joins._salts_per_key(trips, ["route_id"])).distinct()
+    assert tuples(salts) == [("cold", 1), ("hot", 128), ("warm", 8)]
+    with recorded_plans() as plans:
+        join_lookup(trips, trips.select("route_id").distinct(), ["route_id"], "inner").select("route_id").collect()
+    assert "service_id" not in plans[-1]
+
+
+def test_a_small_file_that_decodes_to_much_is_not_broadcast(spark, data):
+    put(data, "runs", [run(str(n), params={"note": "long " * 10_000}) for n in range(400)])
+    runs = read_table(spark, data, "runs")
+    assert fits_broadcast(runs.select("run_id")) and not fits_broadcast(runs)
+    assert not fits_broadcast(runs.select(F.explode(F.sequence(F.lit(1), F.lit(5000)))))
+    with recorded_plans() as plans:
+        join_lookup(runs.select("run_id"), runs, ["run_id"]).select(F.size("params")).collect()
+    assert "Broadcast" not in plans[-1]
+
+
 def test_cut_groups_give_the_figures_of_one_window(skewed, as_if_large, uncoalesced):
     figures = {
         "total": running.sum_before(F.col("x")),

@@ -5,13 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridecast.plans.experiments import ab_labelled_predictions
 from ridecast.plans.serving_sql import REQUESTS
 from ridecast.settings import DEFAULTS
 from ridecast.sources import files
 from ridecast.sources.scratch import shared_folder
 from ridecast.sources.tables import read_table
 from ridecast.stores.registry import Registry
-from ridecast.streaming import experiments, feedback, feeds, monitoring, registry, rollback, serving
+from ridecast.streaming import experiments, feedback, feeds, monitoring, registry, rollback, runs, serving
 from ridecast.streaming.runner import StreamRunner
 from tests.support import (
     assert_same,
@@ -76,6 +77,7 @@ def count(data, sql):
         (experiments.ab_metrics_stream, ["run_predictions", "runs"]),
         (registry.registry_state_stream, ["registry_events"]),
         (monitoring.alert_notifications_stream, ["telemetry"]),
+        (runs.run_progress_stream, ["run_logs", "runs"]),
     ],
 )
 def test_stream_ends_with_the_batch_result(data, scatter, interrupted, job, tables):
@@ -106,6 +108,29 @@ def test_each_request_is_answered_once(spark, data, out, scatter, interrupted):
     assert tuples(rejected, "request_id", "status") == tuples(answers.where("status != 200"), "request_id", "status")
 
 
+def test_live_tests_leave_runs_and_predictions_that_feedback_can_name(spark, data, out, interrupted):
+    events = [event(1, 1, "Production", 0), event(2, 2, "Staging", 0), event(3, 1, "Production", 0, "untested")]
+    put(data, "registry_events", [*events, event(4, 2, "Staging", 0, "untested")])
+    put(data, "model_weights", [constant_network(1, 10.0), constant_network(2, 20.0)])
+    # The caller 83 has the last bucket of the control group, and 75 the first of the treatment group.
+    put(data, "api_requests", [request(1, caller_id=83), request(2, caller_id=75), request(3)])
+    others = [request(4, caller_id=75, model_name="untested"), request(5, features=None)]
+    put(data, "api_requests", [request(2, caller_id=75), *others])
+    assert tuples(interrupted(experiments.ab_test_serving)) == [
+        (1, "m", "control", 1, 10.0, "request-1"),
+        (2, "m", "treatment", 2, 20.0, "request-2"),
+        (3, "m", None, 1, 10.0, "request-3"),
+        (4, "untested", None, 1, None, None),
+    ]
+    labelled = ab_labelled_predictions(spark, f"{out}/tracking")
+    assert tuples(labelled, "prediction_id", "ab_group", "model_version", "actual") == [
+        ("request-1", "control", "1", None),
+        ("request-2", "treatment", "2", None),
+    ]
+    untested = experiments.ab_test_serving(spark, data, settings=DEFAULTS.changed(experiment={"enabled": False}))
+    assert set(tuples(untested, "ab_group", "model_version")) == {(None, 1)}
+
+
 def test_a_late_request_moves_the_first_refusal(data, interrupted):
     flood = [request(n, n / 200, caller_id=1) for n in range(105)]
     put(data, "api_requests", flood[2:] + [request(200 + n, 0, caller_id=2) for n in range(100)])
@@ -161,12 +186,27 @@ def test_monitor_rolls_back_and_notifies_once(spark, data, out, three_versions,
     assert impossible == [("alone", "no_previous_version"), ("unregistered", "no_production_version")]
 
 
-def test_monitor_only_reports_when_switched_off(spark, data, out, three_versions):
+@pytest.mark.parametrize("job", [rollback.monitor_and_rollback, rollback.release_watch_stream])
+def test_a_monitor_acts_once_it_is_switched_on_and_again_after_a_release(spark, data, out, three_versions, job):
+    def announced():
+        return tuples(written(spark, out, "rollback_notifications"), "snapshot_id", "from_version", "to_version")
+
     put(data, "telemetry", [snapshot(1, 20, 0.5)])
-    decisions = rollback.monitor_and_rollback(spark, data, out, DEFAULTS.changed(monitor={"auto_rollback": False}))
-    assert tuples(decisions, "model_name", "rolled_back") == [("m", False)]
+    decisions = job(spark, data, out, DEFAULTS.changed(monitor={"auto_rollback": False}))
+    assert tuples(decisions.dropna(), "model_name", "rolled_back") == [("m", False)]
     assert Registry(spark, out).events().count() == 4
 
+    rearming = FILE_BY_FILE.changed(monitor={"rearm": True})
+    for number in (2, 3):
+        put(data, "telemetry", [snapshot(number, 20 * number, 0.5)])
+    assert tuples(job(spark, data, out, rearming).dropna(), "snapshot_id", "rolled_back") == [(1, True)]
+    assert announced() == [(2, 3, 2)] and Registry(spark, out).events().count() == 6
+
+    put(data, "registry_events", [event(5, 70, "Production", 100)])
+    put(data, "telemetry", [snapshot(4, 100, 0.5), snapshot(5, 105, 0.5)])
+    assert tuples(job(spark, data, out, rearming).dropna(), "snapshot_id", "rolled_back") == [(1, True), (5, True)]
+    assert announced() == [(2, 3, 2), (5, 70, 3)]
+
 
 def test_a_stream_leaves_no_scratch_tables(spark, data, three_versions):
     def scratch_tables():
@@ -200,3 +240,18 @@ def test_serving_leaves_a_version_that_has_no_network(spark, data, three_version
     put(data, "api_requests", [request(n, n / 10) for n in range(1500)])
     answers = rollback.serve_with_live_rollback(spark, data)
     assert tuples(answers.groupBy("status", "model_version").count()) == [(200, 2, 1400), (500, None, 100)]
+
+
+@pytest.mark.parametrize("cuts", [[], [450, 805]])
+def test_serving_answers_alike_in_one_batch_and_in_many(spark, data, three_versions, cuts):
+    put(data, "model_weights", [constant_network(1, 10.0), constant_network(2, 20.0)])
+    # Neither a later registration nor a request from the future may mute the checks.
+    put(data, "registry_events", [event(5, 4, "None", 5000), event(6, 4, "Staging", 30)])
+    requests = [request(9999, 600)] + [request(n, n / 10, failed=True) for n in range(1200)]
+    for start, end in zip([0, *cuts], [*cuts, None]):
+        put(data, "api_requests", requests[start:end])
+    answers = tuples(rollback.serve_with_live_rollback(spark, data, None, FILE_BY_FILE), "request_id", "model_version")
+    # Version 3 can't answer, and has had 100 requests by minute 10. Version 2 is on probation until minute 70.
+    assert answers[:-1] == [(n, None if n < 100 else 2 if n < 750 else 1) for n in range(1200)]
+    # The request that came out of order was answered by what was known at the end of its batch.
+    assert answers[-1] == (9999, 2 if cuts else 1)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.session import run_concurrently
-from ridecast.sources.incremental import AppendOnlyTable, UpsertTable
+from ridecast.sources.incremental import AppendOnlyTable, SnapshotTable, UpsertTable
+from ridecast.sources.schemas import SCHEMAS
 from ridecast.sources.scratch import materialize, scratch_scope, shared_folder
 from ridecast.sources.tables import check_schema, local_table, read_table
-from ridecast.streaming.history import EventHistory
-from tests.support import at, put, tuples
+from tests.support import put, run, tuples
 
 
 def add_up(rows):
@@ -83,14 +83,16 @@ def test_upsert_table_counts_a_repeated_batch_once_across_a_fold(spark, out, mon
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
 
-def test_history_reads_only_the_periods_of_a_batch(spark, out):
-    schema = "id bigint, seen_at timestamp_ntz"
-    history = EventHistory(spark, out, "seen", schema, "seen_at", period_hours=1)
-    history.append(0, local_table(spark, [{"id": hour, "seen_at": at(60 * hour)} for hour in range(5)], schema))
-    batch = local_table(spark, [{"id": n, "seen_at": at(120)} for n in (2, 7, 7)], schema)
-    assert tuples(history.around(1, batch, minutes_before=1), "id") == [(1,), (2,)]
-    for _ in range(2):
-        assert tuples(history.append_unseen(1, batch, "id"), "id") == [(7,)]
-    assert tuples(history.read(), "id") == [(0,), (1,), (2,), (3,), (4,), (7,)]
-    with pytest.raises(ValueError, match="history_hours"):
-        EventHistory(spark, out, "seen", schema, "seen_at", period_hours=24).read()
+def test_a_revision_writes_only_the_rows_that_changed(spark, out):
+    table = SnapshotTable(spark, out, "runs", SCHEMAS["runs"])
+    rows = [run(str(n), tags={"a": "1", "b": "2"}) for n in range(5)]
+    table.revise(local_table(spark, rows, table.schema))
+    rows[0]["tags"] = {"b": "2", "a": "1"}
+    for status in ("FAILED", "KILLED"):
+        rows[1]["status"] = status
+        table.revise(local_table(spark, [*rows, run("new")], table.schema))
+    revisions = [pq.read_table(folder)["run_id"].to_pylist() for folder in sorted(Path(table.path).glob("revision-*"))]
+    assert list(map(sorted, revisions)) == [["1", "new"], ["1"]]
+    expected = [(row["run_id"], row["status"]) for row in (*rows, run("new"))]
+    assert tuples(table.read(), "run_id", "status") == expected
+    assert tuples(read_table(spark, out, "runs"), "run_id", "status") == expected

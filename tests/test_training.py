@@ -1,6 +1,8 @@
 """Trained models: their accuracy on held-out rides, what they may not see, and what they leave behind."""
 
 import math
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,12 +10,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import weekday_and_hour
+from ridecast.models.fitting import fit_network
 from ridecast.models.least_squares import fit_linear
 from ridecast.models.network import Network
 from ridecast.models.passes import sum_over_tasks
 from ridecast.models.regressor import FeatureSpec, Regressor, fit_regressor
 from ridecast.operators.rides import MEASUREMENTS, NETWORK_INPUTS, rides_with_route_type, usable_rides
-from ridecast.plans import retraining, runs, training
+from ridecast.plans import features, retraining, runs, training
 from ridecast.plans.features_sql import RIDES
 from ridecast.settings import DEFAULTS
 from ridecast.sources.tables import read_table, read_tables
@@ -196,3 +199,41 @@ def test_retraining_does_not_promote_a_model_that_fails_the_gate(spark, small_da
     added = Registry(spark, out).events().subtract(read_table(spark, small_data, "registry_events"))
     assert summary.stage == "None" and tuples(added, "stage") == [("None",)]
     assert spark.read.json(f"{out}/retraining/*/evaluation.json").first().r2_ok is False
+
+
+def test_the_same_marker_file_written_again_trains_again(spark, small_data, out):
+    marker, versions = Path(out, "markers", "new", "flag.txt"), []
+    marker.parent.mkdir(parents=True)
+    for _ in range(2):
+        marker.write_text("new rides")
+        versions += tuples(retraining.daily_retrain(spark, small_data, out), "version")[0]
+        assert retraining.daily_retrain(spark, small_data, out).count() == 0
+    assert versions[1] == versions[0] + 1
+
+
+def test_the_batch_size_is_used_as_given_on_many_rows(spark):
+    rows = spark.range(300_000).selectExpr("id", "'train' AS split", "id % 97 AS x", "sin(id % 97 / 9) AS y")
+    brief = replace(DEFAULTS.training, method="gradient", epochs=2, hidden_units=(4,))
+    losses = [fit_network(rows, "id", ["x"], "y", replace(brief, batch_size=size)).losses for size in (32, 64)]
+    assert losses[0][0] == pytest.approx(losses[1][0]) and losses[0][1] != pytest.approx(losses[1][1])
+
+
+def test_a_model_from_prepared_sets_reads_no_raw_ride_but_scores_them(spark, medium_data, data, out, tmp_path):
+    prepared_dir = str(tmp_path / "prepared")
+    prepared = features.training_set_prepare(spark, medium_data, prepared_dir)
+    result = training.prepared_sets_train(spark, data, out, prepared_dir=prepared_dir)
+    assert_same(result.drop("predicted"), prepared.where("split = 'test'").drop("split"))
+    scored = result.toPandas()
+    assert_accurate(scored.travel_time, scored.predicted)
+
+    tables, compared = read_tables(spark, medium_data, "trip_records", "routes"), ["record_id", "predicted"]
+    raw = rides_with_route_type(*tables, DEFAULTS.split).where("split = 'test'")
+    reloaded = Registry(spark, out).load_model("eta_core", version=1)
+    assert_same(reloaded.predict(raw).select(compared), result.select(compared))
+
+    sets = Path(prepared_dir, "training_set", "rides.parquet")
+    spark.range(1).toDF("record_id").write.mode("overwrite").parquet(str(sets / "split=val"))
+    with pytest.raises(ValueError, match="val set .* lacks .*travel_time"):
+        training.prepared_sets_train(spark, data, out, prepared_dir=prepared_dir)
+    with pytest.raises(FileNotFoundError, match="set is missing"):
+        training.prepared_sets_train(spark, data, out, prepared_dir=data)
