@@ -45,9 +45,9 @@ def live_rollbacks(
 
     An alert acts if it holds for the version that was live then, and that had been live for longer than its
     probation. Releases that an earlier rollback ``ended`` aren't judged again. Each rollback changes what was live
-    at later alerts, so all models take one decision per round, until none has an alert left that can act.
+    at later alerts, so all models take one decision per pass, until none has an alert left that can act.
     """
-    loadable, n_bits, rounds = loadable.withColumn("loads", F.lit(True)), version_bits(events), []
+    loadable, n_bits, passes = loadable.withColumn("loads", F.lit(True)), version_bits(events), []
     while True:
         holding = (
             with_release(alerts, "checked_at", events)
@@ -59,10 +59,10 @@ def live_rollbacks(
         first = materialize(first_per_key(holding.drop("if_loadable", "loads"), ["model_name"], SNAPSHOT_ORDER))
         decided = _with_targets(first, events.join(loadable, VERSION_KEY, "left"), n_bits)
         if first.isEmpty():
-            return reduce(DataFrame.union, rounds, decided.limit(0)).where("previous IS NOT NULL")
-        rounds.append(materialize(decided))
-        alerts = materialize(_alerts_after(alerts, rounds[-1], events))
-        steps = rollback_steps(rounds[-1], F.expr("checked_at AS changed_at"), F.lit(_LAST_EVENT_ID).alias("event_id"))
+            return reduce(DataFrame.union, passes, decided.limit(0)).where("previous IS NOT NULL")
+        passes.append(materialize(decided))
+        alerts = materialize(_alerts_after(alerts, passes[-1], events))
+        steps = rollback_steps(passes[-1], F.expr("checked_at AS changed_at"), F.lit(_LAST_EVENT_ID).alias("event_id"))
         events = events.unionByName(steps.select(*events.columns))
 
 

@@ -6,6 +6,7 @@ A repeated request or ride counts once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import computed_once
 from ridecast.functions.times import weekday_and_hour
 from ridecast.operators import requests
 from ridecast.operators.registry import PRODUCTION, history_of_models, in_stage, live_versions
@@ -98,7 +99,8 @@ def network_batch_score(
     version = F.lit(found.version if found else None).cast("bigint")
     dated = records.withColumns(weekday_and_hour("observed_at"))
     rides = dated.select("record_id", "route_id", *NETWORK_INPUTS).distinct()
-    predictions = models.score(rides.withColumns({"model_name": name, "version": version})).select(
+    # As plain literals the keys would be folded into the scorer's join, and leave it a nested loop.
+    predictions = models.score(rides.select("*", computed_once(model_name=name, version=version))).select(
         "record_id", F.col("version").alias("model_version"), F.col("prediction").alias("predicted")
     )
     return write_table(predictions, output_folder(spark, output_dir), "ride_predictions")

@@ -6,6 +6,7 @@ versions are registered in the folder's copy of the registry.
 
 import logging
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -52,6 +53,7 @@ from ridecast.stores.training_sets import SCALED_FEATURES, TrainingSets
 log = logging.getLogger(__name__)
 
 _HISTORY_SCHEMA = "round_no int, train_mse double, val_mse double, is_best boolean, n_train bigint, n_val bigint"
+_CANDIDATES = ("linear", "mean", "nonlinear")
 _CANDIDATES_SCHEMA = (
     "candidate string, n_train bigint, n_val bigint, n_test bigint, val_mae double, test_mae double, chosen boolean"
 )
@@ -212,29 +214,27 @@ def candidate_model_selection(
     """
     folder, training = output_folder(spark, output_dir), settings.training
     rides = _read_usable_rides(spark, data_dir, settings)
-    train = rides.where("split = 'train'")
-    runs = {name: Run(training.experiment_name, f"candidate_{name}") for name in ("linear", "mean", "nonlinear")}
-    mean, line, fit, registry = run_concurrently(
-        spark,
-        lambda: train.agg(F.avg(LABEL)).first()[0] or 0.0,
-        lambda: fit_linear(train, MEASUREMENTS, LABEL),
-        lambda: _fit_measurements(rides, training, runs["nonlinear"]),
-        lambda: Registry(spark, folder, data_dir),
-    )
-    constant = Network([(np.zeros((len(MEASUREMENTS), 1)), np.array([mean]))])
-    candidates = {"linear": line or constant, "mean": constant, "nonlinear": fit.network}
-    errors = _held_out_errors(rides, candidates)
-    chosen = min(candidates, key=lambda name: (errors[name]["val_mae"] or 0.0, name))
-
-    runs[chosen].set_tags({"model_name": training.model_name, "model_type": chosen})
-    for name, run in runs.items():
-        run.log_params({"candidate": name, "features": ",".join(MEASUREMENTS), "n_train": fit.n_train})
-        run.log_metrics({"val_mae": errors[name]["val_mae"], "mae": errors[name]["test_mae"]})
-    run_concurrently(
-        spark,
-        lambda: Tracker(spark, folder, data_dir).log(*runs.values()),
-        lambda: Regressor(candidates[chosen], MEASUREMENTS).save(spark, model_folder(folder, runs[chosen].run_id)),
-    )
+    tracker, train = Tracker(spark, folder, data_dir), rides.where("split = 'train'")
+    start_run = partial(tracker.start_run, training.experiment_name)
+    with ExitStack() as open_runs:
+        runs = {name: open_runs.enter_context(start_run(f"candidate_{name}")) for name in _CANDIDATES}
+        mean, line, fit, registry = run_concurrently(
+            spark,
+            lambda: train.agg(F.avg(LABEL)).first()[0] or 0.0,
+            lambda: fit_linear(train, MEASUREMENTS, LABEL),
+            lambda: _fit_measurements(rides, training, runs["nonlinear"]),
+            lambda: Registry(spark, folder, data_dir),
+        )
+        constant = Network([(np.zeros((len(MEASUREMENTS), 1)), np.array([mean]))])
+        candidates = dict(zip(_CANDIDATES, (line or constant, constant, fit.network), strict=True))
+        errors = _held_out_errors(rides, candidates)
+        chosen = min(candidates, key=lambda name: (errors[name]["val_mae"] or 0.0, name))
+
+        runs[chosen].set_tags({"model_name": training.model_name, "model_type": chosen})
+        for name, run in runs.items():
+            run.log_params({"candidate": name, "features": ",".join(MEASUREMENTS), "n_train": fit.n_train})
+            run.log_metrics({"val_mae": errors[name]["val_mae"], "mae": errors[name]["test_mae"]})
+        Regressor(candidates[chosen], MEASUREMENTS).save(spark, model_folder(folder, runs[chosen].run_id))
     registry.register(training.model_name, runs[chosen].run_id)
     results = [errors[name] | {"n_train": fit.n_train, "chosen": name == chosen} for name in candidates]
     return local_table(spark, results, _CANDIDATES_SCHEMA)

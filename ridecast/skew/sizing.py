@@ -35,7 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     hide any amount of data behind a small file.
     """
     limit = broadcast_threshold(rows.sparkSession)
-    return _is_within(rows, limit) and rows.agg(decoded_bytes(rows.schema)).first()[0] <= limit
+    return _is_within(rows, limit) and rows.coalesce(1).agg(decoded_bytes(rows.schema)).first()[0] <= limit
 
 
 def decoded_bytes(schema: StructType) -> Column:

@@ -26,6 +26,7 @@ class _Table:
         self.spark = spark
         self.path = tables.table_path(folder, name)
         self.schema = StructType.fromDDL(schema)
+        self._made = files.MadeFolders(spark)
 
     def _read(self, parts: Iterable[str], schema: StructType | None = None) -> DataFrame:
         return tables.read_parts(self.spark, [files.child(self.path, part) for part in parts], schema or self.schema)
@@ -34,15 +35,16 @@ class _Table:
         folder = files.child(self.path, part)
         if not files.is_committed(self.spark, folder):
             rows.write.mode("overwrite").options(**files.WHOLE_FOLDER_COMMIT, **options).parquet(folder)
+            self._made.add(folder)
+
+    def _drop_if_own(self, parts: Iterable[str]) -> None:
+        """Remove those of some superseded parts that this run wrote."""
+        self._made.remove_any(files.child(self.path, part) for part in parts)
 
 
 class AppendOnlyTable(_Table):
     """A table of named entries. Readers see all rows of an entry or none."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
-        super().__init__(spark, folder, name, schema)
-        self._drafts = files.MadeFolders(spark)
-
     def entries(self) -> list[str]:
         """The names of the committed entries."""
         parts = files.committed_subfolders(self.spark, self.path)
@@ -60,13 +62,12 @@ class AppendOnlyTable(_Table):
         if not re.fullmatch(r"[\w.-]+", str(name), re.ASCII):
             raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
         self._write_once(f"{ENTRY}{name}", rows)
-        self._drafts.remove_any([files.child(self.path, f"{ENTRY}{name}{DRAFT}")])
+        self._drop_if_own([f"{ENTRY}{name}{DRAFT}"])
         return self._read([f"{ENTRY}{name}"], rows.schema)
 
     def draft(self, name: str, rows: DataFrame) -> None:
         """Store rows under a new name. They stand for the entry of that name until it is appended."""
         self.append(name + DRAFT, rows)
-        self._drafts.add(files.child(self.path, f"{ENTRY}{name}{DRAFT}"))
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the rows, which are unique by ``keys``, that the table doesn't hold yet."""
@@ -189,10 +190,16 @@ class UpsertTable(SnapshotTable):
             self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, unless nothing has changed since the last one."""
+        """Write the current rows as a snapshot, unless nothing has changed since the last one.
+
+        The parts that it sums up stay, for a repeat of the batch and for readers. Those before them go, so a long
+        stream's files don't pile up.
+        """
         parts = self._current_parts()
         if parts and parts[-1].startswith(CHANGES):
             self._write_sorted(_part_name(SNAPSHOT, _part_number(parts[-1])), self.read())
+            stored = files.committed_subfolders(self.spark, self.path)
+            self._drop_if_own(set(stored) - {*parts, *self._current_parts()})
 
     def _write_sorted(self, part: str, rows: DataFrame) -> None:
         self._write_once(part, rows.sortWithinPartitions(self.schema.names[0]), **tables.SMALL_PAGES)

@@ -1,8 +1,8 @@
 """Schedule files that are delivered as plain text, with RFC 4180 quoting.
 
 All files are read in one splittable scan, so a file of any size is shared among tasks. Spark's CSV source can
-neither match each file's own header within one scan nor number lines, so the text source reads them, and a first
-pass finds each file's header and where its splits begin. As in GTFS, no field may hold a line break.
+neither match each file's own header within one scan nor number lines, so the text source reads them, and an
+aggregation finds each file's header and where its splits begin. As in GTFS, no field may hold a line break.
 """
 
 from collections.abc import Iterable
@@ -29,13 +29,16 @@ def read_plain_feeds(spark: SparkSession, folder: str, known_names: Iterable[str
     ``line_no`` and ``line``.
     """
     is_one_feed = any(files.exists(spark, files.child(folder, name)) for name in known_names)
-    lines = spark.read.text(files.child(files.escape_glob(folder), "*.txt" if is_one_feed else "[0-9]*/*.txt")).select(
+    pattern = files.child(files.escape_glob(folder), "*.txt" if is_one_feed else "[0-9]*/*.txt")
+    scanned = spark.read.text(pattern).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         from_epoch_millis(F.unix_millis("_metadata.file_modification_time")).alias("delivered_at"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
+    # A second scan might split the files elsewhere, if the cluster has changed its size.
+    lines = materialize(scanned)
     feed_id = F.lit(0) if is_one_feed else F.regexp_extract("path", _PLACE, 1)
     place = {"feed_id": feed_id.cast("bigint"), "file_name": F.regexp_extract("path", _PLACE, 2)}
     return join_lookup(lines, materialize(_splits(lines).withColumns(place)), _SPLIT, "inner").select(

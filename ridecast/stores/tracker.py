@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,9 +38,9 @@ class Run:
     """One run's state, and the ``calls`` by which it got there. ``on_log`` is told of every new call."""
 
     experiment_name: str
+    experiment_id: int
     run_name: str | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    status: str = FINISHED
     start_time: int = field(default_factory=_now_millis)
     params: dict[str, str] = field(default_factory=dict)
     tags: dict[str, str] = field(default_factory=dict)
@@ -75,6 +76,7 @@ class Tracker:
         self.output_dir = output_dir
         self.folder = files.child(output_dir, "tracking")
         self.catalogue = Catalogue(spark, output_dir, data_dir)
+        self._id_of = cache(self.catalogue.id_of)
         self._spark = spark
         self._runs = AppendOnlyTable(spark, self.folder, "runs", SCHEMAS["runs"])
         self._logs = AppendOnlyTable(spark, self.folder, "run_logs", SCHEMAS["run_logs"])
@@ -86,8 +88,7 @@ class Tracker:
         What it logs is written right away by a second thread, so a killed job leaves its run and its curves, and
         training doesn't wait for the writes. Calls that come during a write go together in the next.
         """
-        run, n_written = Run(experiment_name, run_name, status=RUNNING), 0
-        ids = {experiment_name: self.catalogue.id_of(experiment_name)}
+        run, n_written = Run(experiment_name, self._id_of(experiment_name), run_name), 0
 
         @inheritable_thread_target(self._spark)
         def write_new_calls() -> None:
@@ -96,35 +97,34 @@ class Tracker:
                 self._write_calls(f"{run.run_id}-{n_written}", local_table(self._spark, calls, self._logs.schema))
                 n_written += len(calls)
 
-        self._runs.draft(run.run_id, self._as_rows([run], ids))
+        self._runs.draft(run.run_id, self._as_row(run, RUNNING))
         with ThreadPoolExecutor(1) as writer:
-            run.on_log = lambda: writer.submit(write_new_calls)
+            run.on_log, status = lambda: writer.submit(write_new_calls), FAILED
             try:
-                run.status = FAILED
                 yield run
-                run.status = FINISHED
+                status = FINISHED
             finally:
                 # This write also makes up for any that failed, and raises if it fails too.
                 last_write = writer.submit(write_new_calls)
-                self._runs.append(run.run_id, self._as_rows([run], ids))
+                self._runs.append(run.run_id, self._as_row(run, status))
                 last_write.result()
 
-    def log(self, *runs: Run) -> None:
-        """Write runs that have ended."""
-        ids = {name: self.catalogue.id_of(name) for name in {run.experiment_name for run in runs}}
-        calls = local_table(self._spark, [call for run in runs for call in run.calls], self._logs.schema)
-        self._write(self._as_rows(runs, ids), calls)
-
     def log_each(self, rows: DataFrame, run_name: str, tags: Mapping[str, str], metrics: Sequence[str]) -> None:
         """Write one finished run per row, however many there are.
 
         The rows hold ``experiment_name``, ``experiment_id`` and the metrics. ``tags`` maps tag names to the
         columns that together identify a row.
         """
-        runs = rows.withColumns(_run_columns(run_name, tags, uuid.uuid4().hex, FINISHED))
+        entry = uuid.uuid4().hex
+        runs = rows.withColumns(_run_columns(run_name, tags, entry, FINISHED))
         points = [struct_of(name=F.lit(name), metric_value=F.col(name).cast("double")) for name in metrics]
         calls = runs.select("run_id", F.posexplode(F.array(*points)).alias("log_id", "point")).select("*", "point.*")
-        self._write(runs, calls.withColumns({"kind": F.lit("metric"), "logged_at": timestamp_literal(utc_now())}))
+        calls = calls.withColumns({"kind": F.lit("metric"), "logged_at": timestamp_literal(utc_now())})
+        run_concurrently(
+            self._spark,
+            lambda: self._runs.append(entry, runs.to(self._runs.schema)),
+            lambda: self._write_calls(entry, calls),
+        )
 
     def open_each(self, rows: DataFrame, run_name: str, tags: Mapping[str, str]) -> DataFrame:
         """Store a RUNNING run for each row that has none of this name yet, and return the rows with their ``run_id``.
@@ -135,17 +135,9 @@ class Tracker:
         self._runs.append_unseen(runs, ["run_id"])
         return runs.select(*rows.columns, "run_id", "status")
 
-    def _as_rows(self, runs: Sequence[Run], ids: Mapping[str, int]) -> DataFrame:
-        rows = [vars(run) | {"experiment_id": ids[run.experiment_name], "end_time": _end(run.status)} for run in runs]
-        return local_table(self._spark, rows, self._runs.schema).withColumn("run_name", name_or_default())
-
-    def _write(self, runs: DataFrame, calls: DataFrame) -> None:
-        entry = uuid.uuid4().hex
-        run_concurrently(
-            self._spark,
-            lambda: self._runs.append(entry, runs.to(self._runs.schema)),
-            lambda: self._write_calls(entry, calls),
-        )
+    def _as_row(self, run: Run, status: str) -> DataFrame:
+        row = vars(run) | {"status": status, "end_time": _end(status)}
+        return local_table(self._spark, [row], self._runs.schema).withColumn("run_name", name_or_default())
 
     def _write_calls(self, entry: str, calls: DataFrame) -> None:
         """Store calls whose ``log_id`` counts within their run. The stored ids keep that order."""

@@ -1,6 +1,6 @@
 """Streams that roll a failing model back, in the output folder's copy of the registry.
 
-Each takes in the events that have reached the data folder's registry before every batch.
+Each takes in the events that have reached the data folder's registry before it decides anything.
 """
 
 from collections.abc import Sequence
@@ -77,6 +77,8 @@ def monitor_and_rollback(
     decisions = UpsertTable(spark, runner.folder, "rollback_decisions", _DECISIONS_SCHEMA, merge)
 
     def handle_batch(alerts: DataFrame, batch_id: int) -> None:
+        if alerts.isEmpty():
+            return
         actions.registry.refresh()
         targets = rollbacks.rollback_targets(history_of_models(actions.registry.events(excluding="monitor-*"), alerts))
         triggered = materialize(_as_decisions(rollbacks.first_triggers(alerts, targets), batch_id, monitor))
@@ -111,6 +113,8 @@ def release_watch_stream(
 
     def handle_batch(alerts: DataFrame, batch_id: int) -> None:
         alerts, _ = run_concurrently(spark, lambda: seen.append(batch_id, alerts), actions.registry.refresh)
+        if alerts.isEmpty():
+            return
         first = dated.first_alert_per_release(alerts, actions.registry.events(excluding="watch-*"))
         triggered = materialize(_as_decisions(first, batch_id, monitor))
         undecided = _unsettled(triggered, decisions.read(before_batch=batch_id), RELEASE_KEY)

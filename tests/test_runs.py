@@ -8,7 +8,7 @@ import pytest
 from ridecast.plans import runs
 from ridecast.settings import DEFAULTS
 from ridecast.sources.tables import read_table
-from ridecast.stores.tracker import Run, Tracker
+from ridecast.stores.tracker import Tracker
 from ridecast.streaming.runs import run_progress_stream
 from tests.support import INF, NAN, assert_matches_sql, at, event, put, run, tuples, written
 
@@ -148,7 +148,7 @@ def test_runs_carry_the_id_that_their_experiment_has_by_name(spark, data, out):
     assert tuples(runs.named_experiment_runs(spark, data, out)) == opened
 
     tracker = Tracker(spark, out, data)
-    tracker.log(Run("a_evaluation", run_id="later"), Run("b", run_id="stored"))
+    with tracker.start_run("a_evaluation") as later, tracker.start_run("b") as other:
+        finished = [(later.run_id, created.experiment_id, "FINISHED"), (other.run_id, 9, "FINISHED")]
     stored = tuples(read_table(spark, tracker.folder, "runs"), "run_id", "experiment_id", "status")
-    finished = [("later", created.experiment_id, "FINISHED"), ("stored", 9, "FINISHED")]
-    assert stored == sorted((row[6], row[4], "RUNNING") for row in opened) + finished
+    assert stored == sorted([(row[6], row[4], "RUNNING") for row in opened] + finished)

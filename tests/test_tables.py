@@ -83,6 +83,15 @@ def test_upsert_table_counts_a_repeated_batch_once_across_a_fold(spark, out, mon
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
 
+def test_a_long_stream_of_upserts_keeps_few_parts_and_those_of_earlier_runs(spark, out, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MAX_CHANGES", 2)
+    earlier, table = (UpsertTable(spark, out, "counts", "id bigint, n bigint", add_up) for _ in range(2))
+    for batch_id in range(7):
+        (table if batch_id else earlier).upsert(batch_id, spark.range(1).selectExpr("id", "1L AS n"))
+    numbers = sorted(int(part.name[-1]) for part in Path(table.path).iterdir())
+    assert tuples(table.read()) == [(0, 7)] and numbers == [1, 5, 6, 7, 7]
+
+
 def test_a_revision_writes_only_the_rows_that_changed(spark, out):
     table = SnapshotTable(spark, out, "runs", SCHEMAS["runs"])
     rows = [run(str(n), tags={"a": "1", "b": "2"}) for n in range(5)]
