@@ -9,9 +9,9 @@ from ridecast.llm.frames import Measured, attach, measure
 class Components:
     """Nodes with integer ids, each labelled with the smallest id that the edges added so far connect it to.
 
-    In a round, every node hooks onto its smallest neighbour, the resulting trees are flattened by pointer
+    In a pass, every node hooks onto its smallest neighbour, the resulting trees are flattened by pointer
     doubling, and each tree is contracted to its root. The number of nodes with edges at least halves every
-    two rounds. A hub's edges are only ever aggregated or joined with salts, so they never meet in one task.
+    two passes. A hub's edges are only ever aggregated or joined with salts, so they never meet in one task.
     """
 
     def __init__(self) -> None:

@@ -24,11 +24,11 @@ from ridecast.sources.tables import table_path
 
 N_SHARDS = 16
 # The sources are named src0 to src19.
-_SOURCE_NUMBERS = {"web": range(0, 10), "reference": range(10, 16), "forums": range(16, 20)}
+_SOURCE_NUMBERS = {"web": range(0, 10), "books": range(10, 16), "forums": range(16, 20)}
 TRAINING_MIX = Recipe(
     corpus_share=0.8,
     domains={f"src{number}": domain for domain, numbers in _SOURCE_NUMBERS.items() for number in numbers},
-    domain_weights={"web": 0.55, "reference": 0.28, "forums": 0.12, UNKNOWN: 0.05},
+    domain_weights={"web": 0.55, "books": 0.28, "forums": 0.12, UNKNOWN: 0.05},
     language_weights={"en": 11, "de": 3, "fr": 3, "es": 3},
     source_weights={"src0": 6},
     max_epochs=2,

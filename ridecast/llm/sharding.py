@@ -1,8 +1,8 @@
 """Packing documents into shards by best-fit-decreasing, with equal texts as indivisible groups.
 
 No task could pack all groups, so they are hashed into lanes of a few thousand. Each lane packs its groups into
-small parcels, which are the items of the next round, until a task can pack a run of whole shards. The first lane
-of every round stays loose: its small items fill the gaps that the parcels leave.
+small parcels, which are the items of the next level, until a task can pack a run of whole shards. The first lane
+of every level stays loose: its small items fill the gaps that the parcels leave.
 """
 
 import math
@@ -69,7 +69,7 @@ def _shards_of_groups(groups: Measured, capacity: int | None, n_shards: int | No
     """The ``shard`` of each ``item``."""
     expected_size = capacity or math.ceil(groups.totals["size"] / n_shards)
     expected_shards = n_shards or math.ceil(groups.totals["size"] / capacity)
-    items, rounds = _parcels(groups.rows, expected_size, lane_items)
+    items, levels = _parcels(groups.rows, expected_size, lane_items)
 
     def pack(lane: int, sizes: Sequence[int]) -> list[int]:
         if capacity:
@@ -80,22 +80,22 @@ def _shards_of_groups(groups: Measured, capacity: int | None, n_shards: int | No
     lanes = packed.groupBy("lane").agg((F.max("bin") + 1).alias("n_bins")).withColumn("corpus", F.lit(0))
     first_shards = with_running(materialize(lanes), ["corpus"], ["lane"], {"first": sum_before(F.col("n_bins"))})
     shards = packed.join(first_shards, "lane").selectExpr("item", "int(first + bin) AS shard")
-    for contents in reversed(rounds):
+    for contents in reversed(levels):
         shards = contents.join(shards.withColumnRenamed("item", "parcel"), "parcel").select("item", "shard")
     return measure(shards)
 
 
 def _parcels(items: DataFrame, shard_size: int, lane_items: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Pack items into parcels while they are many and tiny. Returns what is left, and each round's packing."""
-    rounds, is_loose = [], F.lit(False)
+    """Pack items into parcels while they are many and tiny. Returns what is left, and each level's packing."""
+    levels, is_loose = [], F.lit(False)
     while True:
         n_items, mean = items.where(~is_loose).agg(F.count("*"), F.avg(F.least("size", F.lit(shard_size)))).first()
         if n_items <= lane_items or 4 * mean > shard_size / _MIN_PARCELS_PER_SHARD:
-            return items, rounds
+            return items, levels
         room = int(min(_ITEMS_PER_PARCEL * mean, shard_size / _MIN_PARCELS_PER_SHARD))
         lane = hash_slice(F.col("item"), math.ceil(n_items / lane_items))
-        rounds.append(_pack_lanes(items, lane, partial(_pack_unless_first, room=room)))
-        items = materialize(rounds[-1].groupBy(F.col("parcel").alias("item")).agg(F.sum("size").alias("size")))
+        levels.append(_pack_lanes(items, lane, partial(_pack_unless_first, room=room)))
+        items = materialize(levels[-1].groupBy(F.col("parcel").alias("item")).agg(F.sum("size").alias("size")))
         is_loose = lane == 0
 
 
