@@ -47,10 +47,11 @@ def live_rollbacks(
     probation. Releases that an earlier rollback ``ended`` aren't judged again. Each rollback changes what was live
     at later alerts, so all models take one decision per pass, until none has an alert left that can act.
     """
-    loadable, n_bits, passes = loadable.withColumn("loads", F.lit(True)), version_bits(events), []
+    loadable, n_bits = loadable.withColumn("loads", F.lit(True)), version_bits(events)
+    remaining, passes = alerts, []
     while True:
         holding = (
-            with_release(alerts, "checked_at", events)
+            with_release(remaining, "checked_at", events)
             .where(F.col("checked_at") > F.col("released_at") + minutes(probation_minutes))
             .join(loadable, VERSION_KEY, "left")
             .where("if_loadable = (loads IS NOT NULL)")
@@ -58,26 +59,29 @@ def live_rollbacks(
         )
         first = materialize(first_per_key(holding.drop("if_loadable", "loads"), ["model_name"], SNAPSHOT_ORDER))
         decided = _with_targets(first, events.join(loadable, VERSION_KEY, "left"), n_bits)
+        decided = decided.join(_next_events(first, events), "model_name", "left")
         if first.isEmpty():
             return reduce(DataFrame.union, passes, decided.limit(0)).where("previous IS NOT NULL")
         passes.append(materialize(decided))
-        alerts = materialize(_alerts_after(alerts, passes[-1], events))
+        remaining = _alerts_after(alerts, passes[-1])
         steps = rollback_steps(passes[-1], F.expr("checked_at AS changed_at"), F.lit(_LAST_EVENT_ID).alias("event_id"))
         events = events.unionByName(steps.select(*events.columns))
 
 
-def _alerts_after(alerts: DataFrame, decided: DataFrame, events: DataFrame) -> DataFrame:
+def _next_events(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """For one alert per model, when the model's ``next_event`` follows it, if any does."""
+    later = events.join(alerts.select("model_name", "checked_at"), "model_name").where("changed_at > checked_at")
+    return later.groupBy("model_name").agg(F.min("changed_at").alias("next_event"))
+
+
+def _alerts_after(alerts: DataFrame, decided: DataFrame) -> DataFrame:
     """The alerts that can still act once one alert per model is ``decided``; a model without one has none left.
 
     If there was nothing to restore, that stays so until the model's next event.
     """
-    moments = decided.selectExpr("model_name", "checked_at AS decided_at", "previous IS NOT NULL AS rolled_back")
-    next_event = F.min(F.when(F.expr("changed_at > decided_at"), F.col("changed_at"))).alias("next_event")
-    return (
-        alerts.join(events.join(moments, "model_name").groupBy(*moments.columns).agg(next_event), "model_name")
-        .where("checked_at > decided_at AND (rolled_back OR checked_at >= next_event)")
-        .select(*alerts.columns)
-    )
+    waits = decided.selectExpr("model_name", "checked_at AS decided_at", "previous IS NOT NULL AS acted", "next_event")
+    later = alerts.join(waits, "model_name").where("checked_at > decided_at AND (acted OR checked_at >= next_event)")
+    return later.select(*alerts.columns)
 
 
 def _with_targets(alerts: DataFrame, events: DataFrame, n_bits: int) -> DataFrame:
