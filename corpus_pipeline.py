@@ -14,6 +14,7 @@ from ridecast.llm.decontamination import drop_contaminated
 from ridecast.llm.jaccard import drop_near_duplicates
 from ridecast.llm.jobs import TRAINING_MIX, balanced_shards, read_corpus_table, toxicity_model
 from ridecast.llm.mixing import keep_mixture
+from ridecast.llm.sharding import write_shards
 from ridecast.llm.toxicity import drop_toxic
 from ridecast.sources.scratch import output_folder, scratch_scope
 from ridecast.sources.tables import table_path
@@ -54,11 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as a new table named after it. Returns the last."""
+    """Apply the stages to ``documents``, writing each one's result as a new table named after it. Returns the last.
+
+    The mixed documents are then written to ``shards``, each in the place that it was given.
+    """
     folder = output_folder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
         docs = read_corpus_table(spark, folder, name)
+    write_shards(read_corpus_table(spark, folder, "mixing"), docs, table_path(folder, "shards"))
     return docs
