@@ -1,12 +1,12 @@
 """A content-addressed store of WARC records: each payload once, under its SHA-256, and the exact heads beside them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.llm.frames import attach, attach_by_id, measure
 from ridecast.skew.joins import salted_join
 from ridecast.sources.incremental import AppendOnlyTable
-from ridecast.sources.scratch import materialize, scratch_scope
+from ridecast.sources.scratch import scratch_scope
 
 _PLACE = ["archive", "offset"]
 _HEADS = (
@@ -32,15 +32,18 @@ class ContentStore:
         if crawl in self.heads.entries():
             return
         with scratch_scope():
-            heads = materialize(records.select(*self.heads.schema.names))
-            suppliers = heads.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("place"))
+            heads = measure(records.select(*self.heads.schema.names))
+            suppliers = heads.rows.groupBy("digest").agg(F.min(_short_place()).alias("place"))
             if self.payloads.entries():
                 suppliers = suppliers.join(self.payloads.read(), "digest", "left_anti")
-            short_place = {"archive": F.xxhash64("archive")}
-            places = measure(suppliers.select("place.*").withColumns(short_place))
-            new = attach_by_id(records.withColumns(short_place), places, _PLACE, "left_semi")
-            self.payloads.append(crawl, new.select("digest", "payload"))
-            self.heads.append(crawl, heads)
+            # The shorter of the two lists is the likelier to be broadcast, which spares a shuffle of the payloads.
+            places, how = measure(suppliers.select("place")), "left_semi"
+            if 2 * places.count > heads.count:
+                others = attach_by_id(heads.rows.select(_short_place()), places, ["place"], "left_anti")
+                places, how = measure(others), "left_anti"
+            new = attach_by_id(records.select("digest", "payload", _short_place()), places, ["place"], how)
+            self.payloads.append(crawl, new.drop("place"))
+            self.heads.append(crawl, heads.rows)
 
     def records(self) -> DataFrame:
         """Every stored record, put together again.
@@ -81,3 +84,8 @@ class ContentStore:
             "bigint(length(payload)) AS content_bytes",
             "digest AS content_digest",
         )
+
+
+def _short_place() -> Column:
+    """Where a record lies, in sixteen bytes."""
+    return F.struct(F.xxhash64("archive").alias("archive"), "offset").alias("place")

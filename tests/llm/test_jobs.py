@@ -4,8 +4,9 @@ import pytest
 
 import corpus_pipeline
 from ridecast.llm import jobs, jobs_sql
-from tests.llm.support import run_sql
-from tests.support import assert_same, recorded_plans, unscalable_operators, written
+from ridecast.sources.tables import write_table
+from tests.llm.support import documents, prose, run_sql, table
+from tests.support import assert_same, recorded_plans, tuples, unscalable_operators, written
 
 STATED_JOBS = [name.lower() for name in vars(jobs_sql) if not name.startswith("_")]
 
@@ -32,9 +33,26 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, medium
     shards = corpus_pipeline.run(spark, medium_data, out).toPandas()
     tables = [written(spark, medium_data, "documents")]
     tables += [written(spark, out, name) for name, _ in corpus_pipeline.STAGES]
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    given, civil, distinct, clean, mixed, sharded = ({row.doc_id for row in table.collect()} for table in tables)
+    assert all(rows.dtypes == tables[0].dtypes for rows in tables[:-1])
+    given, civil, distinct, clean, mixed, sharded = ({row.doc_id for row in rows.collect()} for rows in tables)
     assert 0.85 * len(given) < len(civil) < 0.97 * len(given)
     assert distinct == ids_by_sql(jobs_sql.JACCARD_GROUPS, "toxicity", "doc_id = component_id") < civil
     assert clean == distinct - ids_by_sql(jobs_sql.BENCHMARK_CONTAMINATION, "near_duplicates") < distinct
     assert sharded == mixed < clean and shards.shard.nunique() == 16
+    assert_same(written(spark, out, "shards").drop("shard", "slot"), written(spark, out, "mixing"))
+
+
+def test_the_pipeline_takes_odd_rows_and_clashing_columns(spark, data, out):
+    texts = [prose(0, 300), prose(0, 299), None, "", f"{prose(1, 30_000)} {prose(2, 20)}"]
+    texts += [prose(n, 5) for n in range(3, 13)]
+    tables = {
+        "documents": documents(spark, texts, (5, "another text under the same id")),
+        "labels": table(spark, "doc_id bigint, toxic int", [(0, None)]),
+        "benchmark": table(spark, "item_id bigint, text string", [(0, prose(2, 20))]),
+    }
+    for name, rows in tables.items():
+        write_table(rows, data, name)
+    shards = corpus_pipeline.run(spark, data, out)
+    clean, mixed = written(spark, out, "decontamination"), written(spark, out, "mixing")
+    assert tuples(clean, "doc_id", "size") == [(n, "extra") for n in range(len(texts)) if n not in (1, 4)]
+    assert mixed.dtypes == tables["documents"].dtypes and tuples(shards, "doc_id") == tuples(mixed, "doc_id") != []
