@@ -3,10 +3,16 @@
 Alerts, and the structs ``live`` and ``previous``, are those of ``rollbacks``.
 """
 
+from collections.abc import Iterator
+from datetime import timedelta
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridecast.functions.times import minutes
 from ridecast.operators.alerts import SNAPSHOT_ORDER
@@ -20,14 +26,29 @@ from ridecast.operators.registry import (
     in_stage,
 )
 from ridecast.operators.rollbacks import rollback_steps
-from ridecast.operators.timeline import RELEASE_KEY, version_bits, with_release
+from ridecast.operators.timeline import RELEASE_KEY, history_size, with_release
 from ridecast.skew.groups import first_per_key, last_per_key
+from ridecast.skew.sizing import rows_per_task
 from ridecast.sources.scratch import materialize
 
 # The version to restore is first sought among the 64 numbers around the live one, then among 64 times as many.
 _SEARCH_BITS = 6
 # Until they are recorded, a rollback's events have the id that follows every other event of the same moment.
 _LAST_EVENT_ID = 2**63 - 1
+# The order of what happens at the same moment.
+_ENDED, _EVENT, _ALERT = range(3)
+_VERSION = pa.struct({"version": pa.int64(), "stage": pa.string(), "run_id": pa.string()})
+_ROLLBACKS = pa.schema(
+    {
+        "model_name": pa.string(),
+        "snapshot_id": pa.int64(),
+        "checked_at": pa.timestamp("us"),
+        "reason": pa.string(),
+        "released_at": pa.timestamp("us"),
+        "live": _VERSION,
+        "previous": _VERSION,
+    }
+)
 
 
 def first_alert_per_release(alerts: DataFrame, events: DataFrame) -> DataFrame:
@@ -35,7 +56,7 @@ def first_alert_per_release(alerts: DataFrame, events: DataFrame) -> DataFrame:
     events = history_of_models(events, alerts)
     inside = with_release(alerts, "checked_at", events).where("version IS NOT NULL AND checked_at > released_at")
     first = materialize(first_per_key(inside, RELEASE_KEY, SNAPSHOT_ORDER))
-    return _with_targets(first, events.withColumn("loads", F.lit(True)), version_bits(events))
+    return _with_targets(first, events.withColumn("loads", F.lit(True)), history_size(events).version_bits())
 
 
 def live_rollbacks(
@@ -45,9 +66,60 @@ def live_rollbacks(
 
     An alert acts if it holds for the version that was live then, and that had been live for longer than its
     probation. Releases that an earlier rollback ``ended`` aren't judged again. Each rollback changes what was live
-    at later alerts, so all models take one decision per pass, until none has an alert left that can act.
+    at later alerts. If every model's history fits a task, that task replays it with the model's alerts, of which
+    there are at most two per check. Otherwise the histories stay spread out, and all models decide in passes.
     """
-    loadable, n_bits = loadable.withColumn("loads", F.lit(True)), version_bits(events)
+    loadable, size = loadable.withColumn("loads", F.lit(True)), history_size(events)
+    if size.longest > rows_per_task(events.sparkSession):
+        decided = _decide_in_passes(alerts, events, loadable, ended, probation_minutes, size.version_bits())
+        return decided.select(*_ROLLBACKS.names)
+    happenings = [
+        ended.selectExpr("model_name", "released_at AS moment", f"{_ENDED} AS kind"),
+        events.join(loadable, VERSION_KEY, "left").selectExpr("*", "changed_at AS moment", f"{_EVENT} AS kind"),
+        alerts.selectExpr("*", "checked_at AS moment", f"{_ALERT} AS kind"),
+    ]
+
+    def replay(rows: pa.Table) -> pa.Table:
+        in_order = rows.sort_by([(name, "ascending") for name in ("moment", "kind", "event_id")]).to_pylist()
+        return pa.Table.from_pylist(list(_replay(in_order, timedelta(minutes=probation_minutes))), _ROLLBACKS)
+
+    together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), happenings)
+    return materialize(together.groupBy("model_name").applyInArrow(replay, from_arrow_schema(_ROLLBACKS, True)))
+
+
+def _replay(happenings: list[dict], probation: timedelta) -> Iterator[dict]:
+    """One model's rollbacks, from its events, alerts and ended releases in order of time."""
+    in_production, restorable, ended = {}, {}, set()
+    live = released_at = None
+
+    def apply(event: dict) -> None:
+        can_return = event["loads"] and event["stage"] in (PRODUCTION, ARCHIVED)
+        for versions, belongs in ((in_production, event["stage"] == PRODUCTION), (restorable, can_return)):
+            versions.pop(event["version"], None)
+            if belongs:
+                versions[event["version"]] = event
+
+    for (moment, kind), rows in groupby(happenings, itemgetter("moment", "kind")):
+        if kind == _ENDED:
+            ended.add(moment)
+        elif kind == _EVENT:
+            for event in rows:
+                apply(event)
+        elif live is not None and moment - released_at > probation and released_at not in ended:
+            alert = next((row for row in rows if row["if_loadable"] == bool(in_production[live]["loads"])), None)
+            previous = max((version for version in restorable if version < live), default=None)
+            if alert and previous is not None:
+                yield dict(alert, released_at=released_at, live=in_production[live], previous=restorable[previous])
+                apply(in_production[live] | {"stage": ARCHIVED})
+                apply(restorable[previous] | {"stage": PRODUCTION})
+        if (highest := max(in_production, default=None)) != live:
+            live, released_at = highest, moment
+
+
+def _decide_in_passes(
+    alerts: DataFrame, events: DataFrame, loadable: DataFrame, ended: DataFrame, probation_minutes: int, n_bits: int
+) -> DataFrame:
+    """Take one decision per model and pass, until no model has an alert left that can act."""
     remaining, passes = alerts, []
     while True:
         holding = (

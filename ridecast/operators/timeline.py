@@ -25,28 +25,27 @@ _BITS_PER_LEVEL = 3
 _CHILDREN = 1 << _BITS_PER_LEVEL
 
 
-class _HistorySize(NamedTuple):
+class HistorySize(NamedTuple):
     """The number of events, the most that one model has, and the bits in which a model's version numbers differ."""
 
     total: int
     longest: int
     differing_bits: int
 
+    def version_bits(self) -> int:
+        """How many low bits it takes to tell any model's version numbers apart."""
+        return (self.differing_bits % 2**64).bit_length()
+
     def fits_broadcast(self) -> bool:
         return self.total <= MAX_BROADCAST_EVENTS and self.longest <= MAX_BROADCAST_EVENTS_PER_MODEL
 
 
 def releases(events: DataFrame) -> DataFrame:
     """Each unbroken period with one live version: ``model_name``, ``released_at`` and ``version``."""
-    changes = _changes_of_live_version(events, _measure(events))
+    changes = _changes_of_live_version(events, history_size(events))
     return changes.select("model_name", "live.released_at", "live.version").where("version IS NOT NULL")
 
 
-def version_bits(events: DataFrame) -> int:
-    """How many low bits it takes to tell any model's version numbers apart."""
-    return (_measure(events).differing_bits % 2**64).bit_length()
-
-
 def with_live_version(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
     """Add the ``version`` of each row's model that was live at the row's time; an event at that very time applies."""
     return with_release(rows, time, events).drop("released_at")
@@ -59,21 +58,22 @@ def with_release(rows: DataFrame, time: str, events: DataFrame) -> DataFrame:
     intervals and the rows aren't shuffled. Otherwise they are sorted in among the rows, each of which
     then takes the last version named before it.
     """
-    size = _measure(events)
+    size = history_size(events)
     changes = _changes_of_live_version(events, size)
     if not size.fits_broadcast():
         changes = materialize(changes)
-        size = _measure(changes)
+        size = history_size(changes)
     return _join_intervals(rows, time, changes) if size.fits_broadcast() else _merge_by_time(rows, time, changes)
 
 
-def _measure(events: DataFrame) -> _HistorySize:
+def history_size(events: DataFrame) -> HistorySize:
+    """Measure a history in one pass."""
     differing_bits = F.bit_or("version").bitwiseXOR(F.bit_and("version"))
     per_model = events.groupBy("model_name").agg(F.count("*").alias("n"), differing_bits.alias("bits"))
-    return _HistorySize(*(value or 0 for value in per_model.agg(F.sum("n"), F.max("n"), F.bit_or("bits")).first()))
+    return HistorySize(*(value or 0 for value in per_model.agg(F.sum("n"), F.max("n"), F.bit_or("bits")).first()))
 
 
-def _changes_of_live_version(events: DataFrame, size: _HistorySize) -> DataFrame:
+def _changes_of_live_version(events: DataFrame, size: HistorySize) -> DataFrame:
     add_running = with_running
     if size.longest <= rows_per_task(events.sparkSession):
         # Every model fits a task, so one shuffle serves all the windows.
