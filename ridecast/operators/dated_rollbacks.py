@@ -141,15 +141,16 @@ def _decide_in_passes(
 
 
 def _next_events(alerts: DataFrame, events: DataFrame) -> DataFrame:
-    """For one alert per model, when the model's ``next_event`` follows it, if any does."""
-    later = events.join(alerts.select("model_name", "checked_at"), "model_name").where("changed_at > checked_at")
+    """For one alert per model, the time of the ``next_event`` that could give it a version to restore."""
+    relevant = events.where(in_stage(PRODUCTION, ARCHIVED))
+    later = relevant.join(alerts.select("model_name", "checked_at"), "model_name").where("changed_at > checked_at")
     return later.groupBy("model_name").agg(F.min("changed_at").alias("next_event"))
 
 
 def _alerts_after(alerts: DataFrame, decided: DataFrame) -> DataFrame:
     """The alerts that can still act once one alert per model is ``decided``; a model without one has none left.
 
-    If there was nothing to restore, that stays so until the model's next event.
+    If there was nothing to restore, that stays so until the model's ``next_event``.
     """
     waits = decided.selectExpr("model_name", "checked_at AS decided_at", "previous IS NOT NULL AS acted", "next_event")
     later = alerts.join(waits, "model_name").where("checked_at > decided_at AND (acted OR checked_at >= next_event)")
