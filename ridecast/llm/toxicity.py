@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.frames import attach_by_id, measure
-from ridecast.llm.ids import later_copies, texts_by_id, without_documents
+from ridecast.llm.ids import later_copies, one_row_per_id, texts_by_id
 from ridecast.llm.kneser_ney import KneserNey
 from ridecast.llm.text import Words, chunks, find, hash_strings, plain_words, runs, scramble, tally, window_hashes
 from ridecast.sources.scratch import materialize, scratch_scope
@@ -114,30 +114,43 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without words scores 0. Nothing is shuffled.
     """
-    curve = 1 / (1 + F.exp((model.threshold - F.col("evidence")) * model.slope))
-    score = F.when(F.col("n_words") > 0, curve).otherwise(0.0)
-    return _with_evidence(_valid_texts(documents), model).withColumn("score", score)
+    weighed = _with_evidence(_valid_texts(documents), model)
+    return weighed.withColumn("score", _score(F.struct("n_words", "evidence"), model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
-    """Keep the documents that score below ``min_score``."""
-    return without_documents(documents, score_toxicity(documents, model).where(F.col("score") >= min_score))
+    """Keep the documents that score below ``min_score``. Each is judged where it is read, so no text is shuffled."""
+    return one_row_per_id(documents, "doc_id").where(_score(_weighed(_valid_text(), model), model) < min_score)
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def _valid_texts(documents: DataFrame) -> DataFrame:
-    return texts_by_id(documents).withColumn("text", F.make_valid_utf8("text"))
+    return texts_by_id(documents).withColumn("text", _valid_text())
 
 
-def _with_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace ``text`` by ``n_words`` and ``evidence``."""
+def _weighed(text: Column, model: ToxicityModel) -> Column:
+    """A struct of a valid text's ``n_words`` and ``evidence``."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = plain_words(chunk["text"])
-            counted = chunk.drop_columns("text").append_column("n_words", pa.array(words.lengths()))
-            yield counted.append_column("evidence", pa.array(model.evidence(words)))
+    @F.arrow_udf("n_words bigint, evidence double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        pieces = (plain_words(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
+        figures = zip(*[(words.lengths(), model.evidence(words)) for words in pieces])
+        return pa.StructArray.from_arrays([*map(np.concatenate, figures)], ["n_words", "evidence"])
 
-    return texts.mapInArrow(weigh, f"{texts.drop('text').schema.toDDL()}, n_words bigint, evidence double")
+    return weigh(text)
+
+
+def _score(weighed: Column, model: ToxicityModel) -> Column:
+    curve = 1 / (1 + F.exp((model.threshold - weighed["evidence"]) * model.slope))
+    return F.when(weighed["n_words"] > 0, curve).otherwise(0.0)
+
+
+def _with_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and ``evidence``."""
+    return texts.withColumn("text", _weighed(F.col("text"), model)).select("*", "text.*").drop("text")
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -12,8 +12,8 @@ import pytest
 
 from ridecast.llm.kneser_ney import KneserNey
 from ridecast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.support import documents, table, words
-from tests.support import tuples
+from tests.llm.support import DOCUMENTS, documents, table, words
+from tests.support import recorded_plans, tuples
 
 N_SYMBOLS, DISCOUNT = 5, 0.75
 LABELS = "doc_id bigint, toxic int"
@@ -76,6 +76,14 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert kept.columns == corpus.columns and [text for _, text in tuples(kept, "doc_id", "text")] == clean
 
 
+def test_filtering_scores_each_text_once_and_moves_none(spark, model, as_if_large):
+    corpus = table(spark, DOCUMENTS, [(0, "gloop"), (1, "new")])
+    for result in (drop_toxic(corpus, model), score_toxicity(corpus, model).where("score < 0.5").select("doc_id")):
+        with recorded_plans() as plans:
+            assert [row.doc_id for row in result.collect()] == [1]
+        assert plans[0].count("weigh(") == 1 and "Exchange" not in plans[0]
+
+
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
 def test_nothing_is_toxic_without_toxic_examples(spark, texts):
     corpus = documents(spark, texts)
