@@ -5,6 +5,10 @@ hashed at every position under every mask, the hashes are joined, and the words
 The masks are a lossless family: wherever the allowed substitutions fall in a window, one mask fits between them
 (Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration", 2005).
 
+A place where a seed starts is a *site*, and the words that a window over it can hold are its *context*, known by a
+64-bit hash. Seeds are joined and verified between distinct contexts, so a passage costs the same there whether one
+document and item hold it or millions do.
+
 Words are runs of letters and digits in lower case, so case, punctuation and spacing never hide a passage.
 """
 
@@ -22,14 +26,16 @@ from pyspark.sql import functions as F
 from ridecast.functions.columns import computed_once
 from ridecast.llm.frames import Measured, attach, measure, tidy
 from ridecast.llm.ids import texts_by_id, without_documents
-from ridecast.llm.text import chunks, list_array, plain_words, window_hashes
+from ridecast.llm.text import chunks, list_array, plain_words, runs, scramble, window_hashes
 from ridecast.sources.scratch import materialize
 
 # The Bloom filter has at least four 64-bit words per benchmark seed, up to 2**23 words (64 MB). A fuller
 # one lets more seeds through to the join, but never holds back a match.
 _MAX_FILTER_WORDS_LOG2 = 23
 _FILTER_BIT_SHIFTS = (16, 22, 28, 34)
-_SEED_SCHEMA = "id bigint, n_words bigint, position bigint, mask int, seed bigint, around array<bigint>"
+_SITE_SCHEMA = "id bigint, position bigint, context bigint, around array<bigint>, seeds array<bigint>"
+# What stands for a place outside a text. The two sides differ in it, so such places never match.
+_BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
 
 
 @dataclass(frozen=True)
@@ -52,6 +58,8 @@ class OverlapRule:
             raise ValueError("masks consist of zeros and ones, and begin and end with a one")
         if min(map(len, self.masks)) > self.min_item_words:
             raise ValueError("no mask fits into the shortest item")
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("a mask is longer than the window")
         placements = [
             {start + offset for offset in offsets}
             for offsets in self.offsets()
@@ -77,57 +85,99 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     Training seeds are tested against a Bloom filter where they are made, so only likely hits are shuffled. The
     benchmark itself may be of any size.
     """
-    items = measure(_seeds(benchmark, "item_id", rule, filler=1))
-    likely = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items))
-    hits = materialize(_seeds(documents, "doc_id", rule, filler=0, likely=likely))
-    item = F.struct("id", "n_words", "position", "around").alias("item")
-    aligned = attach(hits, items.select("mask", "seed", item), ["mask", "seed"], "inner")
+    sites, item_sites, matches = _matching_contexts(documents, benchmark, rule)
+    item_places = item_sites.select(*[F.col(name).alias(f"item_{name}") for name in ("context", "id", "position")])
+    in_items = measure(attach(materialize(matches.distinct()), item_places, ["item_context"], "inner"))
     return (
-        _matching_spans(aligned, rule)
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(F.min("first").alias("doc_start"), (F.max("last") - F.min("first") + 1).alias("n_words"))
-        .selectExpr("doc_id", "item_id", "doc_start", "doc_start - shift AS item_start", "n_words")
+        attach(sites.selectExpr("id AS doc_id", "position", "context"), in_items, ["context"], "inner")
+        .groupBy("doc_id", "item_id", F.expr("position - item_position AS shift"))
+        .agg(F.expr("min(position + first) AS doc_start"), F.expr("max(position + last) + 1 AS doc_end"))
+        .withColumns({"item_start": F.expr("doc_start - shift"), "n_words": F.expr("doc_end - doc_start")})
+        .drop("shift", "doc_end")
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Keep the documents that overlap no benchmark item."""
-    return without_documents(documents, benchmark_overlaps(documents, benchmark, rule))
-
-
-def _seeds(rows: DataFrame, key: str, rule: OverlapRule, filler: int, likely: Broadcast | None = None) -> DataFrame:
-    """The seeds of the texts, each with the hashes of the words that a window around its start can hold.
-
-    ``filler`` stands for places outside a text. The two sides use different ones, so those never match.
+    """Keep the documents that overlap no benchmark item. Documents and items are never paired for this."""
+    sites, _, matches = _matching_contexts(documents, benchmark, rule)
+    leaked = measure(matches.select("context").distinct())
+    hits = attach(sites.selectExpr("id AS doc_id", "context"), leaked, ["context"], "left_semi")
+    return without_documents(documents, hits)
+
+
+def _matching_contexts(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, Measured, DataFrame]:
+    """The sites of the documents and of the items, and the pairs of their contexts that overlap."""
+    item_sites = measure(_sites(benchmark, "item_id", rule, _BEYOND_ITEM, min_words=rule.min_item_words))
+    item_seeds = measure(_distinct_seeds(item_sites.rows))
+    likely = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+    sites = materialize(_sites(documents, "doc_id", rule, _BEYOND_DOCUMENT, likely=likely))
+    items = item_seeds.select("seed", F.struct("context", "around").alias("item"))
+    return sites, item_sites, _matching_spans(attach(_distinct_seeds(sites), items, ["seed"], "inner"), rule)
+
+
+def _sites(
+    rows: DataFrame, key: str, rule: OverlapRule, filler: int, min_words: int = 1, likely: Broadcast | None = None
+) -> DataFrame:
+    """The sites of the texts with at least ``min_words`` words: all of them, or those with a ``likely`` seed.
+
+    Only the first site of a context in a chunk carries its word hashes, ``around``, and its ``seeds``.
     """
     texts = texts_by_id(rows, key).select(F.col(key).alias("id"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(partial(_seeds_of_batches, rule=rule, filler=filler, likely=likely), _SEED_SCHEMA)
+    find_sites = partial(_sites_of_batches, rule=rule, filler=filler, min_words=min_words, likely=likely)
+    return texts.mapInArrow(find_sites, _SITE_SCHEMA)
 
 
-def _seeds_of_batches(
-    batches: Iterator[pa.RecordBatch], rule: OverlapRule, filler: int, likely: Broadcast | None
+def _sites_of_batches(
+    batches: Iterator[pa.RecordBatch], rule: OverlapRule, filler: int, min_words: int, likely: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     around = np.arange(1 - rule.window, rule.window)
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
-        run, places = words.spaced(words.hashes(), max(rule.window, *map(len, rule.masks)), filler)
+        run, places = words.spaced(words.hashes(), rule.window, filler)
         n_words = words.lengths()
-        first_word = np.cumsum(n_words) - n_words
-        for mask, offsets in enumerate(rule.offsets()):
-            seeds = window_hashes(run, offsets)[places]
-            starts = _passing(likely.value, seeds) if likely else np.arange(len(seeds))
-            starts = starts[run[places[starts] + offsets[-1]] != filler]
-            owners = words.owners[starts]
-            yield pa.record_batch(
-                {
-                    "id": chunk["id"].take(owners),
-                    "n_words": n_words[owners],
-                    "position": starts - first_word[owners],
-                    "mask": np.full(len(starts), mask, np.int32),
-                    "seed": seeds[starts],
-                    "around": list_array(run[places[starts, None] + around].ravel(), np.full(len(starts), len(around))),
-                }
-            )
+        candidates = np.flatnonzero(n_words[words.owners] >= min_words)
+        starts, seeds = _seeds_at(run, places[candidates], rule, filler, likely)
+        first_seed, n_seeds = runs(starts)
+        sites = candidates[starts[first_seed]]
+        places, owners = places[sites], words.owners[sites]
+
+        contexts = np.zeros(len(sites), np.int64)
+        for offset in around:
+            contexts = scramble(contexts ^ run[places + offset])
+        is_first = np.zeros(len(sites), bool)
+        is_first[np.unique(contexts, return_index=True)[1]] = True
+        yield pa.record_batch(
+            {
+                "id": chunk["id"].take(owners),
+                "position": sites - (np.cumsum(n_words) - n_words)[owners],
+                "context": contexts,
+                "around": list_array(run[places[is_first, None] + around].ravel(), is_first * len(around)),
+                "seeds": list_array(seeds[np.repeat(is_first, n_seeds)], is_first * n_seeds),
+            }
+        )
+
+
+def _seeds_at(
+    run: np.ndarray, places: np.ndarray, rule: OverlapRule, filler: int, likely: Broadcast | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds that start at these places of a run and end within their text, sorted by the index of their place."""
+    found = []
+    for mask, offsets in enumerate(rule.offsets()):
+        seeds = window_hashes(run, offsets)[places] ^ mask
+        starts = _passing(likely.value, seeds) if likely else np.arange(len(seeds))
+        starts = starts[run[places[starts] + offsets[-1]] != filler]
+        found.append((starts, seeds[starts]))
+    starts, seeds = map(np.concatenate, zip(*found))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], seeds[order]
+
+
+def _distinct_seeds(sites: DataFrame) -> DataFrame:
+    """One row per distinct context and seed of it."""
+    contexts = sites.where("size(seeds) > 0").select("context", "around", "seeds").distinct()
+    return contexts.select("context", "around", F.explode("seeds").alias("seed"))
 
 
 def _bloom_filter(items: Measured) -> np.ndarray:
@@ -151,24 +201,23 @@ def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _matching_spans(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Per hit that lies in an overlap: the ``first`` and ``last`` matching word of the windows that qualify.
+    """Per hit in an overlap: the ``first`` and ``last`` matching word of the windows that qualify, from the site.
 
-    Bit ``i`` of ``equal`` says whether the two sides agree at place ``i`` around the hit.
+    Bit ``i`` of ``equal`` says whether the two sides agree at place ``i`` around the hit. An item that is shorter
+    than a window lies whole in each of its contexts.
     """
     equal = " | ".join(f"IF(around[{i}] = item.around[{i}], {1 << i}L, 0L)" for i in range(2 * rule.window - 1))
-    needed = f"least({rule.window - rule.max_substitutions}, item.n_words)"
+    needed = f"least({rule.window - rule.max_substitutions}, size(array_remove(item.around, {_BEYOND_ITEM}L)))"
     windows = [f"equal & {((1 << rule.window) - 1) << start}L" for start in range(rule.window)]
-    matched = " | ".join(f"IF(bit_count({window}) >= {needed}, {window}, 0L)" for window in windows)
+    matched = " | ".join(f"IF(bit_count({window}) >= needed, {window}, 0L)" for window in windows)
     return (
-        aligned.where(F.col("item.n_words") >= rule.min_item_words)
-        .select("id", "position", "item", computed_once(equal=F.expr(equal)))
-        .select("id", "position", "item", computed_once(matched=F.expr(matched)))
+        aligned.select("context", "item", computed_once(equal=F.expr(equal), needed=F.expr(needed)))
+        .select("context", "item", computed_once(matched=F.expr(matched)))
         .where("matched <> 0")
         .selectExpr(
-            "id AS doc_id",
-            "item.id AS item_id",
-            "position - item.position AS shift",
-            f"position - {rule.window} + length(bin(matched & -matched)) AS first",
-            f"position - {rule.window} + length(bin(matched)) AS last",
+            "context",
+            "item.context AS item_context",
+            f"length(bin(matched & -matched)) - {rule.window} AS first",
+            f"length(bin(matched)) - {rule.window} AS last",
         )
     )

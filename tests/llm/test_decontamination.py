@@ -45,6 +45,21 @@ def test_spans_in_odd_texts_however_full_the_filter_is(spark, monkeypatch, filte
     ]
 
 
+def test_a_passage_that_many_documents_and_items_share_is_verified_once(spark, monkeypatch, as_if_large):
+    def counting(aligned, rule, verify=decontamination._matching_spans):
+        n_verified.append(aligned.count())
+        return verify(aligned, rule)
+
+    n_verified = []
+    monkeypatch.setattr(decontamination, "_matching_spans", counting)
+    passage = prose(0, 30)
+    corpus, items = documents(spark, [prose(1, 30), *[f"a b {passage}"] * 200]), benchmark(spark, *[passage] * 20)
+    assert tuples(drop_contaminated(corpus, items), "doc_id") == [(0,)]
+    expected = [(doc_id, item_id, 2, 0, 30) for doc_id in range(1, 201) for item_id in range(20)]
+    assert tuples(benchmark_overlaps(corpus, items)) == expected
+    assert n_verified == [sum(30 - len(mask) + 1 for mask in OverlapRule().masks)] * 2
+
+
 def test_empty_tables_drop_nothing(spark):
     corpus = documents(spark, [prose(0, 20), None])
     kept = drop_contaminated(corpus, benchmark(spark))
