@@ -31,6 +31,8 @@ _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCon
 _FIELD = re.compile(r"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 # A record that claims to be longer than a Spark row can be is taken for damage.
 _MAX_RECORD_BYTES = 1 << 30
+# The longest WARC header, and the most damage in one row.
+_SEARCH_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
 _RECORDS = pa.schema(
     {
@@ -99,13 +101,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     digest that the header states, null if that can't be told. Bytes that aren't a record become a row of type
     ``malformed``, and reading goes on at the next record.
 
-    A compressed archive is streamed through its task, whatever its size. An uncompressed one is read whole.
+    Every archive is streamed through one task, whatever its size, and long damage comes in several rows.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    plain = reader.format("binaryFile").load(folder, pathGlobFilter="*.warc").select("path", "content")
-    compressed = reader.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    pieces = compressed.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
-    return plain.union(pieces).mapInArrow(_parse_archives, from_arrow_schema(_RECORDS))
+    records = _parsed(_archive_lines(spark, folder, "*.gz"), size=F.lit(None).cast("bigint"))
+    if not _archive_lines(spark, folder, "*.warc").inputFiles():
+        return records
+    plain = _archive_lines(_without_file_splits(spark), folder, "*.warc")
+    return records.union(materialize(_parsed(plain, size=F.col("_metadata.file_size"))))
 
 
 def header_field(head: str, name: str) -> Column:
@@ -120,11 +122,31 @@ def _record_id(page_id: str, fetched_at: datetime) -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _archive_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _without_file_splits(spark: SparkSession) -> SparkSession:
+    """A session like this one that gives each file to one task. Only the record before says where a record starts."""
+    session = spark.newSession()
+    unbounded = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(1 << 40))
+    for name, value in (spark.conf.getAll | unbounded).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _parsed(lines: DataFrame, size: Column) -> DataFrame:
+    """The records in the lines of whole archives. ``size`` is an archive's uncompressed size, if that is known."""
+    content = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE))
+    pieces = lines.select("_metadata.file_path", size.alias("size"), content.alias("content"))
+    return pieces.mapInArrow(_parse_archives, from_arrow_schema(_RECORDS))
+
+
 class _Stream:
-    """The unread bytes of one archive, which arrive in pieces of any size."""
+    """The unread bytes of one archive, which arrive in pieces. Bytes beyond a known ``size`` are cut off."""
 
-    def __init__(self, pieces: Iterator[bytes]) -> None:
-        self._pieces, self._buffer, self.offset = pieces, bytearray(), 0
+    def __init__(self, pieces: Iterator[bytes], size: int | None) -> None:
+        self._pieces, self._size, self._buffer, self.offset = pieces, size, bytearray(), 0
 
     def peek(self, start: int, end: int) -> bytes:
         while len(self._buffer) < end and self._read_more():
@@ -132,11 +154,11 @@ class _Stream:
         return bytes(self._buffer[start:end])
 
     def find(self, marker: bytes, start: int = 0) -> int:
-        """Where the marker next occurs, or else where the archive ends."""
-        while (place := self._buffer.find(marker, start)) < 0:
+        """Where the marker next occurs, or else where the archive ends, but no further than ``_SEARCH_BYTES`` on."""
+        while (place := self._buffer.find(marker, start, _SEARCH_BYTES + len(marker))) < 0:
             start = max(start, len(self._buffer) - len(marker) + 1)
-            if not self._read_more():
-                return len(self._buffer)
+            if start > _SEARCH_BYTES or not self._read_more():
+                return min(len(self._buffer), _SEARCH_BYTES)
         return place
 
     def take(self, n_bytes: int) -> bytes:
@@ -148,16 +170,19 @@ class _Stream:
     def _read_more(self) -> bool:
         piece = next(self._pieces, None)
         self._buffer += piece or b""
+        if self._size is not None:
+            del self._buffer[self._size - self.offset :]
         return piece is not None
 
 
 def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     rows, n_bytes = [], 0
-    for archive, own_pieces in groupby(pieces, itemgetter(0)):
-        stream = _Stream(map(itemgetter(1), own_pieces))
+    for (archive, size), own_pieces in groupby(pieces, itemgetter(0, 1)):
+        stream = _Stream(map(itemgetter(2), own_pieces), size)
         # The text source doesn't say whether an archive's last piece had its separator, so one may be left over.
-        while stream.peek(0, len(_BLANK_LINE) + 1) not in (b"", _BLANK_LINE):
+        endings = (b"", _BLANK_LINE) if size is None else (b"",)
+        while stream.peek(0, len(_BLANK_LINE) + 1) not in endings:
             record = {"archive": archive, "offset": stream.offset} | _take_record(stream)
             rows.append(record | {"digest": hashlib.sha256(record["payload"]).hexdigest()})
             n_bytes += stream.offset - record["offset"]

@@ -7,9 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from ridecast.llm import warc
 from ridecast.llm.content_store import ContentStore
 from ridecast.llm.warc import PAGE_ID_FIELD, header_field, page_records, read_warc, write_warc
+from tests.conftest import session_options
 from tests.llm.support import table
 from tests.support import tuples
 
@@ -66,6 +69,20 @@ def test_foreign_archives_come_back_byte_for_byte(spark, data, out):
     assert [row.payload for row in store.payloads.read().collect()].count(BINARY) == 1
 
 
+def test_a_plain_archive_larger_than_a_split_is_streamed_and_its_damage_bounded(spark, data):
+    records = [response(f"page{n}", BINARY * 40) for n in range(200)]
+    # The record after the damage begins just before the place where a row of damage has to end.
+    damage = bytes(2 * warc._SEARCH_BYTES - 3)
+    Path(data).mkdir()
+    Path(data, "large.warc").write_bytes(b"".join([*records[:100], damage, *records[100:]]))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000000"}):
+        read = read_warc(spark, data).withColumn("n_bytes", F.length(F.concat("head", "payload", "tail")))
+        found = [row[1:] for row in tuples(read, "offset", "record_type", "n_bytes")]
+    sound = [("response", len(record)) for record in records]
+    pieces = [("malformed", warc._SEARCH_BYTES), ("malformed", warc._SEARCH_BYTES - 3)]
+    assert found == [*sound[:100], *pieces, *sound[100:]]
+
+
 def test_pages_are_written_revisited_and_restored(spark, data, out, as_if_large):
     payloads = ["é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", "\r\n\r\nWARC/1.1\r\n" * 90_000]
     rows = [(n, None if n else "http://a.example/\r\nWARC-Page-ID: 9", html) for n, html in enumerate(payloads)]
