@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from ridecast.skew.groups import last_per_key
 from ridecast.sources import files
 from ridecast.sources.schemas import SCHEMAS
+from ridecast.sources.scratch import materialize
 
 # Where a job's input tables lie: a folder, or several, of which the first that has a table supplies it.
 DataDir = str | Sequence[str]
@@ -25,6 +26,9 @@ DRAFT = ".draft"
 # The write option that lets a lookup in a sorted table skip all but a few thousand rows.
 SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
+# Part of the layout of the tables that ``write_by_key`` keeps, so it can't change while they exist.
+_KEY_BUCKETS = 8
+
 # The folder above a run's Parquet file or files, named RUN or run_id=RUN.
 _RUN_FOLDER = r"/(?:run_id=)?([^/]+)(?<!\.parquet)(?:/[^/]+\.parquet)+$"
 
@@ -157,9 +161,20 @@ def write_report(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def write_by_key(rows: DataFrame, folder: str, name: str, keys: Sequence[str], kind: str = "parquet") -> None:
-    """Write a table or a JSON report with a subfolder per key. Only the keys among the rows are replaced."""
+    """Write a table or a JSON report in which only the keys among the rows are replaced. Use one writer at a time.
+
+    Keys are hashed into a fixed number of ``key_bucket`` subfolders, so the number of files doesn't grow with theirs.
+    Only the buckets of the given keys are written anew.
+    """
+    spark, path = rows.sparkSession, files.child(folder, f"{name}.{kind}")
+    rows = rows.withColumn("key_bucket", F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS)))
+    if files.exists(spark, path):
+        rows = materialize(rows)
+        touched = F.col("key_bucket").isin(rows.agg(F.collect_set("key_bucket")).first()[0])
+        stored, key = spark.read.load(path, kind, rows.schema).where(touched), F.struct(*keys).alias("_key")
+        rows = rows.unionByName(stored.select("*", key).join(rows.select(key), "_key", "left_anti").drop("_key"))
     writer = rows.write.format(kind).mode("overwrite").options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-    writer.partitionBy(*keys).save(files.child(folder, f"{name}.{kind}"))
+    writer.partitionBy("key_bucket").save(path)
 
 
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:

@@ -55,8 +55,10 @@ def test_evaluating_one_version_writes_its_report_charts_and_run(spark, data, ou
     assert (row.scaled, row.mae, row.r2, row.mae_ok, row.passed) == (False, 3.0, 0.0, True, False)
     assert "version 2 of m has no scaler" in caplog.text
     assert spark.read.json(f"{out}/evaluation/report.json").first().mape == pytest.approx(10)
-    assert tuples(written(spark, out, "evaluation/residual_chart")) == [(27.0, 3.0, row.n, "m", 2)]
-    assert tuples(written(spark, out, "evaluation/prediction_chart")) == [(30.0, 27.0, row.n, "m", 2)]
+    residuals, predictions = (written(spark, out, f"evaluation/{name}_chart") for name in ("residual", "prediction"))
+    counted = ("n", "model_name", "version")
+    assert tuples(residuals, "predicted_cell", "residual_cell", *counted) == [(27.0, 3.0, row.n, "m", 2)]
+    assert tuples(predictions, "actual_cell", "predicted_cell", *counted) == [(30.0, 27.0, row.n, "m", 2)]
     assert dict(runs.run_info(spark, f"{out}/tracking").first().metrics)["rmse"] == 3.0
 
     evaluation.model_evaluate(spark, data, out, model_version=1)

@@ -12,7 +12,7 @@ from ridecast.session import run_concurrently
 from ridecast.sources.incremental import AppendOnlyTable, SnapshotTable, UpsertTable
 from ridecast.sources.schemas import SCHEMAS
 from ridecast.sources.scratch import materialize, scratch_scope, shared_folder
-from ridecast.sources.tables import check_schema, local_table, read_table
+from ridecast.sources.tables import check_schema, local_table, read_table, write_by_key
 from tests.support import put, run, tuples
 
 
@@ -105,3 +105,18 @@ def test_a_revision_writes_only_the_rows_that_changed(spark, out):
     expected = [(row["run_id"], row["status"]) for row in (*rows, run("new"))]
     assert tuples(table.read(), "run_id", "status") == expected
     assert tuples(read_table(spark, out, "runs"), "run_id", "status") == expected
+
+
+@pytest.mark.parametrize("kind", ["parquet", "json"])
+def test_a_keyed_write_replaces_only_its_keys_in_a_few_files(spark, out, kind):
+    def write(*rows):
+        frame = local_table(spark, [dict(name=name, n=n) for name, n in rows], "name string, n bigint")
+        write_by_key(frame, out, "report", ["name"], kind)
+
+    others = [(f"{n:03d}", n) for n in range(100)]
+    write()
+    write((None, 1), ("a/b", 2), ("a/b", 3), *others)
+    write((None, 4), ("a/b", 5))
+    write()
+    assert tuples(spark.read.load(f"{out}/report.{kind}", kind), "name", "n") == [(None, 4), *others, ("a/b", 5)]
+    assert len(list(Path(out).rglob("part-*"))) <= 12
