@@ -114,43 +114,43 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without words scores 0. Nothing is shuffled.
     """
-    weighed = _with_evidence(_valid_texts(documents), model)
-    return weighed.withColumn("score", _score(F.struct("n_words", "evidence"), model))
+    return _with_evidence(_valid_texts(documents), model).withColumn("score", _score(model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
     """Keep the documents that score below ``min_score``. Each is judged where it is read, so no text is shuffled."""
-    return one_row_per_id(documents, "doc_id").where(_score(_weighed(_valid_text(), model), model) < min_score)
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    is_valid = F.is_valid_utf8("text")
+    # Only a text that has to be mended for scoring goes to Python in both forms.
+    packed = one_row_per_id(documents, "doc_id").select(
+        F.struct("*").withField("text", F.when(~is_valid, F.col("text"))).alias("row"),
+        is_valid.alias("is_valid"),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+    )
+    kept = _with_evidence(packed, model, keep_text=True).where(_score(model) < min_score)
+    restored = F.col("row").withField("text", F.expr("IF(is_valid, text, row.text)"))
+    return kept.select(restored.alias("row")).select("row.*")
 
 
 def _valid_texts(documents: DataFrame) -> DataFrame:
-    return texts_by_id(documents).withColumn("text", _valid_text())
-
+    return texts_by_id(documents).withColumn("text", F.make_valid_utf8("text"))
 
-def _weighed(text: Column, model: ToxicityModel) -> Column:
-    """A struct of a valid text's ``n_words`` and ``evidence``."""
 
-    @F.arrow_udf("n_words bigint, evidence double")
-    def weigh(texts: pa.Array) -> pa.Array:
-        pieces = (plain_words(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
-        figures = zip(*[(words.lengths(), model.evidence(words)) for words in pieces])
-        return pa.StructArray.from_arrays([*map(np.concatenate, figures)], ["n_words", "evidence"])
+def _score(model: ToxicityModel) -> Column:
+    curve = 1 / (1 + F.exp((model.threshold - F.col("evidence")) * model.slope))
+    return F.when(F.col("n_words") > 0, curve).otherwise(0.0)
 
-    return weigh(text)
 
+def _with_evidence(texts: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
+    """Add ``n_words`` and ``evidence``, by default in place of ``text``."""
+    kept = (texts if keep_text else texts.drop("text")).schema
 
-def _score(weighed: Column, model: ToxicityModel) -> Column:
-    curve = 1 / (1 + F.exp((model.threshold - weighed["evidence"]) * model.slope))
-    return F.when(weighed["n_words"] > 0, curve).otherwise(0.0)
-
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = plain_words(chunk["text"])
+            counted = chunk.select(kept.names).append_column("n_words", pa.array(words.lengths()))
+            yield counted.append_column("evidence", pa.array(model.evidence(words)))
 
-def _with_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace ``text`` by ``n_words`` and ``evidence``."""
-    return texts.withColumn("text", _weighed(F.col("text"), model)).select("*", "text.*").drop("text")
+    return texts.mapInArrow(weigh, f"{kept.toDDL()}, n_words bigint, evidence double")
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -84,6 +84,18 @@ def test_filtering_scores_each_text_once_and_moves_none(spark, model, as_if_larg
         assert plans[0].count("weigh(") == 1 and "Exchange" not in plans[0]
 
 
+def test_kept_rows_are_unchanged_whatever_they_hold(spark, model):
+    """The first two texts are damaged on purpose."""
+    corpus = spark.sql(
+        """SELECT doc_id, string(bytes) AS text, map('k', array(1.5, NULL)) AS `a.b``c`,
+                  TIMESTAMP '2024-03-10 03:30:00' AS row, TIMESTAMP_NTZ '2024-03-10 02:30:00' AS is_valid
+           FROM VALUES (0, X'6e6577ff'), (1, binary('gloop ') || X'ff'), (2, NULL), (3, X'6e') AS t(doc_id, bytes)"""
+    )
+    kept, expected = drop_toxic(corpus, model), corpus.where("doc_id <> 1")
+    assert kept.dtypes == corpus.dtypes
+    assert tuples(kept.selectExpr("hex(string(struct(*)))")) == tuples(expected.selectExpr("hex(string(struct(*)))"))
+
+
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
 def test_nothing_is_toxic_without_toxic_examples(spark, texts):
     corpus = documents(spark, texts)
