@@ -14,6 +14,19 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column's name as an identifier, whatever dots or backticks it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that differs from all the taken ones, in any case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     first, *others = list(conditions) or [F.lit(True)]

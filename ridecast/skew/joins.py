@@ -4,12 +4,13 @@ Spark's adaptive skew join doesn't apply when one side was just aggregated on th
 the next step relies on the join's partitioning. Both are common here, so hot keys are salted instead.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.columns import first_match
+from ridecast.functions.columns import first_match, quoted, unused_name
 from ridecast.skew.sizing import fits_broadcast, is_small, rows_per_task, shuffle_partitions, with_known_size
 
 # A key with as many rows as one task may take is expected this often in the sample.
@@ -17,6 +18,7 @@ _SAMPLE_HITS = 20
 # Keys and salts land on tasks by hash, so several per task are needed for an even spread.
 _PIECES_PER_TASK = 4
 _MAX_PUSHED_VALUES = 1000
+_UNHASHABLE_TYPE = re.compile(r"map<|\bvariant\b(?!:)")
 
 
 def join_lookup(
@@ -48,11 +50,12 @@ def salted_join(
         return rows.join(lookup.hint("merge"), keys, how)
     # The first other column is a table's id. With the partition number it spreads even identical rows and,
     # unlike a random salt, survives a task's retry.
-    row_id = [name for name in hashable_columns(rows) if name not in keys][:1]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *row_id), salts))
+    row_id = [quoted(name) for name in hashable_columns(rows) if name not in keys][:1]
+    salt = unused_name("_salt", rows.columns + lookup.columns)
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *row_id), salts))
     same_key_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = same_key_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    repeated = same_key_types.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,8 +74,8 @@ def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def hashable_columns(rows: DataFrame) -> list[str]:
-    """The columns that Spark can hash, which is all but those that hold a map."""
-    return [name for name, kind in rows.dtypes if "map<" not in kind]
+    """The columns that Spark can hash, which is all but those that hold a map or a variant."""
+    return [name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
 
 
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from ridecast.functions.columns import quoted
 from ridecast.sources.scratch import materialize
 
 # Session option: the number of rows with one key beyond which they are spread over several tasks.
@@ -40,7 +41,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def decoded_bytes(schema: StructType) -> Column:
     """An aggregate: the memory that rows take, at eight bytes a value plus the length of texts and binaries."""
-    row = " + ".join(_value_bytes(_quoted(field.name), field.dataType) for field in schema)
+    row = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in schema)
     return F.expr(f"coalesce(sum({row}), 0)")
 
 
@@ -80,7 +81,7 @@ def _value_bytes(value: str, kind: DataType) -> str:
         case StringType() | BinaryType():
             content = f"octet_length({value})"
         case StructType():
-            content = " + ".join(_value_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+            content = " + ".join(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
         case ArrayType():
             content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
         case MapType():
@@ -89,7 +90,3 @@ def _value_bytes(value: str, kind: DataType) -> str:
         case _:
             return _FIELD_BYTES
     return f"{_FIELD_BYTES} + coalesce({content}, 0)"
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"

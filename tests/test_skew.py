@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ridecast.skew import joins, running
 from ridecast.skew.groups import with_fresh_ids
-from ridecast.skew.joins import join_lookup
+from ridecast.skew.joins import join_lookup, salted_join
 from ridecast.skew.quantiles import Percentile, exact_percentiles
 from ridecast.skew.sizing import fits_broadcast
 from ridecast.sources.tables import read_table
@@ -103,3 +103,12 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, data, request, plan
         values = groups[name]
         assert (n, highest, p95) == (len(values), max(values), np.percentile(values, 95, method="inverted_cdf"))
         assert q1 == pytest.approx(np.percentile(values, 25), rel=1e-12, abs=0)
+
+
+@pytest.mark.parametrize("name", ["_SALT", "a.b", "a`b"])
+def test_salting_keeps_columns_of_any_name_and_type(spark, as_if_large, name):
+    extras = [F.expr("parse_json('[1]') AS tags"), F.col("id").alias(name)]
+    rows = spark.range(200).select(F.expr("least(id, 1) AS key"), *extras)
+    joined = salted_join(rows, spark.range(2).selectExpr("id AS key", "'found' AS _salt_"), ["key"])
+    assert joined.columns == [*rows.columns, "_salt_"]
+    assert sorted(row[2:] for row in joined.collect()) == [(n, "found") for n in range(200)]
