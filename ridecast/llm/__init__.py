@@ -3,7 +3,8 @@
 They share these rules for their inputs:
 
 - An id names a row. Rows that repeat an id count once; should they differ, a hash of their content picks
-  the one that stands for it. Rows without an id can't be reported, and take no part.
+  the one that stands for it, and every operator picks the same text. Rows without an id can't be reported, and
+  take no part.
 - A null text is an empty text. Texts are processed whole, however long they are.
 - Only the columns that an operator names are read, so other columns can't clash with its own.
 - An empty table gives an empty result with the usual columns.

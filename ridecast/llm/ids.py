@@ -2,22 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.columns import quoted
 from ridecast.llm.frames import Measured, attach, attach_by_id, measure
 from ridecast.skew.joins import hashable_columns
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the rows without an id and keep one of those that share an id. Only the latter are shuffled."""
+def one_row_per_id(rows: DataFrame, key: str, preferred: Column | None = None) -> DataFrame:
+    """Drop the rows without an id and keep one of those that share an id. Only the latter are shuffled.
+
+    A row for which ``preferred`` holds goes before the others.
+    """
     rows = rows.where(F.col(key).isNotNull())
     repeated_ids = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated_ids.isEmpty():
         return rows
     repeated = measure(repeated_ids)
-    content = F.xxhash64(*[F.col(f"`{name}`") for name in hashable_columns(rows)])
-    picked = attach(rows, repeated, [key], "left_semi").groupBy(key).agg(F.min_by(F.struct("*"), content).alias("row"))
+    rank = _content_rank(rows) if preferred is None else F.struct(~preferred.eqNullSafe(True), _content_rank(rows))
+    picked = attach(rows, repeated, [key], "left_semi").groupBy(key).agg(F.min_by(F.struct("*"), rank).alias("row"))
     return attach(rows, repeated, [key], "left_anti").unionByName(picked.select("row.*"))
 
 
@@ -43,7 +47,18 @@ def only_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return _filtered(documents, chosen, "left_semi")
 
 
+def _content_rank(rows: DataFrame) -> Column:
+    """An order of rows by hashes of their text, then their language and source, and only then all their columns.
+
+    An operator that judges a document by some of those columns and then keeps it whole thus picks the same row twice.
+    """
+    names = hashable_columns(rows)
+    leading = {"text": F.coalesce("text", F.lit("")), "lang": F.col("lang"), "source": F.col("source")}
+    hashes = [F.xxhash64(value) for name, value in leading.items() if name in map(str.lower, names)]
+    return F.struct(*hashes, F.xxhash64(*map(quoted, names)))
+
+
 def _filtered(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
     ids = measure(named.select("doc_id").distinct())
     kept = attach_by_id(one_row_per_id(documents, "doc_id"), ids, ["doc_id"], how)
-    return kept.select(*[F.col(f"`{name}`") for name in documents.columns])
+    return kept.select(*map(quoted, documents.columns))

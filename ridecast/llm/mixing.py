@@ -149,11 +149,13 @@ def _by_name(column: str, values: Mapping[str, str | int], default: str | int) -
 
 
 def _token_counts(documents: DataFrame, token_column: str | None) -> DataFrame:
-    leaf = [F.coalesce(name, F.lit(UNKNOWN)).alias(name) for name in ("lang", "source")]
-    named = [F.col("doc_id").cast("bigint"), *leaf]
+    def in_leaves(content: Column) -> DataFrame:
+        rows = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "lang", "source", content), "doc_id")
+        return rows.withColumns({name: F.coalesce(name, F.lit(UNKNOWN)) for name in ("lang", "source")})
+
     if token_column:
-        return one_row_per_id(documents.select(*named, F.col(token_column).cast("bigint").alias("n_tokens")), "doc_id")
-    texts = one_row_per_id(documents.select(*named, F.coalesce("text", F.lit("")).alias("text")), "doc_id")
+        return in_leaves(F.col(token_column).cast("bigint").alias("n_tokens"))
+    texts = in_leaves(F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(_count_words, "doc_id bigint, lang string, source string, n_tokens bigint")
 
 

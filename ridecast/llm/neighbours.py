@@ -63,7 +63,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, b
 
     Both tables have ``vec_id`` and ``embedding``. Ranks start at 1, and ties go to the smaller id. A query never
     finds its own id, nor a vector of another length. Vectors that are null, empty or zero, or hold a null or
-    non-finite component, take no part.
+    non-finite component, take no part, and never displace a usable one with the same id.
 
     Both sides are hashed into blocks of about ``block_rows``, and every query block meets every candidate block
     in a task of its own, so neither side is broadcast. A task returns at most ``k`` rows per query.
@@ -94,8 +94,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, b
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    is_nonzero = F.exists("embedding", lambda value: value != 0)
-    return one_row_per_id(vectors.selectExpr("bigint(vec_id)", "embedding"), "vec_id").where(is_finite & is_nonzero)
+    is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
+    return one_row_per_id(vectors.selectExpr("bigint(vec_id)", "embedding"), "vec_id", is_usable).where(is_usable)
 
 
 def _tiles(block: pa.Table, n_rows: int) -> Iterator[QuantisedTile]:

@@ -11,7 +11,7 @@ paths are percent-decoded and freed of empty, ``.`` and ``..`` segments. Times a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.columns import computed_once
+from ridecast.functions.columns import computed_once, quoted
 from ridecast.llm.frames import Measured, attach, measure
 from ridecast.skew.running import next_value, with_running
 from ridecast.sources.scratch import materialize
@@ -64,7 +64,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         n_labels=F.max(F.size(F.split(host, r"\."))),
         n_segments=F.max(F.size(F.split("pattern", "/")) - 1),
     )
-    kept = [F.col(f"`{name}`") for name in captures.columns if name.lower() not in _VERDICT]
+    kept = [quoted(name) for name in captures.columns if name.lower() not in _VERDICT]
     fetches = captures.select("url", F.col("fetched_at").cast("timestamp_ntz"), F.struct(*kept).alias("capture"))
     lookups = _covering_patterns(fetches.select("url", "fetched_at").distinct(), **intervals.totals)
     verdicts = (
