@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.text import chunks, find, list_array, runs, scramble, split_words, window_hashes
+from ridecast.llm.postings import PACKED_SCHEMA, pack_postings, unpack_postings
+from ridecast.llm.text import chunks, find, runs, scramble, split_words, window_hashes
 from ridecast.skew.sizing import rows_per_task, shuffle_partitions
 
 # A posting is one shingle of one document. A task sorts about this many at a time.
@@ -45,7 +46,7 @@ def shared_tokens(texts: DataFrame, width: int, n_documents: int, n_postings: in
 
     Shingles that occur in exactly the same documents are interchangeable in any intersection, so they become
     one token whose weight is their number; ``frequency`` is the number of those documents. Two near copies
-    thus share one token instead of hundreds of shingles. Postings are shuffled once, packed into arrays, and the
+    thus share one token instead of hundreds of shingles. Postings are shuffled once, packed into bytes, and the
     result is partitioned by document.
 
     A shingle that is in very many documents has its postings spread over all buckets. It stays a token of its
@@ -57,7 +58,7 @@ def shared_tokens(texts: DataFrame, width: int, n_documents: int, n_postings: in
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, n_documents))
     deal = partial(_deal_postings, width=width, n_buckets=n_buckets, hot=hot)
     return (
-        texts.mapInArrow(deal, "bucket int, doc_ids array<bigint>, shingles array<bigint>")
+        texts.mapInArrow(deal, PACKED_SCHEMA)
         .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(
@@ -112,18 +113,16 @@ def _deal_postings(
     batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, hot: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        shingles, sizes = _shingle_sets(chunk["text"], width)
-        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
+        by_id = chunk.sort_by("doc_id")
+        shingles, sizes = _shingle_sets(by_id["text"], width)
+        doc_ids = np.repeat(by_id["doc_id"].to_numpy(), sizes)
         salts = np.where(find(hot.value[0], shingles) >= 0, doc_ids, 0)
         buckets = (scramble(shingles ^ salts) % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        starts, lengths = runs(buckets[order])
-        packed = {"doc_ids": list_array(doc_ids[order], lengths), "shingles": list_array(shingles[order], lengths)}
-        yield pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **packed})
+        yield pack_postings(buckets, shingles, doc_ids)
 
 
 def _tokens_of_bucket(postings: pa.Table, hot_shingles: np.ndarray, hot_frequencies: np.ndarray) -> pa.Table:
-    shingles, doc_ids = (pc.list_flatten(postings[name]).to_numpy() for name in ("shingles", "doc_ids"))
+    shingles, doc_ids = unpack_postings(postings)
     order = np.argsort(shingles)
     shingles, doc_ids = shingles[order], doc_ids[order]
     starts, n_holders = runs(shingles)
