@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import computed_once
+from ridecast.llm.bloom import bloom_filter, passing
 from ridecast.llm.frames import Measured, attach, measure, tidy
 from ridecast.llm.ids import texts_by_id, without_documents
 from ridecast.llm.text import chunks, list_array, plain_words, runs, scramble, window_hashes
@@ -32,7 +33,6 @@ from ridecast.sources.scratch import materialize
 # The Bloom filter has at least four 64-bit words per benchmark seed, up to 2**23 words (64 MB). A fuller
 # one lets more seeds through to the join, but never holds back a match.
 _MAX_FILTER_WORDS_LOG2 = 23
-_FILTER_BIT_SHIFTS = (16, 22, 28, 34)
 _SITE_SCHEMA = "id bigint, position bigint, context bigint, around array<bigint>, seeds array<bigint>"
 # What stands for a place outside a text. The two sides differ in it, so such places never match.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
@@ -111,7 +111,7 @@ def _matching_contexts(
     """The sites of the documents and of the items, and the pairs of their contexts that overlap."""
     item_sites = measure(_sites(benchmark, "item_id", rule, _BEYOND_ITEM, min_words=rule.min_item_words))
     item_seeds = measure(_distinct_seeds(item_sites.rows))
-    likely = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+    likely = documents.sparkSession.sparkContext.broadcast(bloom_filter(item_seeds, "seed", _MAX_FILTER_WORDS_LOG2))
     sites = materialize(_sites(documents, "doc_id", rule, _BEYOND_DOCUMENT, likely=likely))
     items = item_seeds.select("seed", F.struct("context", "around").alias("item"))
     return sites, item_sites, _matching_spans(attach(_distinct_seeds(sites), items, ["seed"], "inner"), rule)
@@ -166,7 +166,7 @@ def _seeds_at(
     found = []
     for mask, offsets in enumerate(rule.offsets()):
         seeds = window_hashes(run, offsets)[places] ^ mask
-        starts = _passing(likely.value, seeds) if likely else np.arange(len(seeds))
+        starts = passing(likely.value, seeds) if likely else np.arange(len(seeds))
         starts = starts[run[places[starts] + offsets[-1]] != filler]
         found.append((starts, seeds[starts]))
     starts, seeds = map(np.concatenate, zip(*found))
@@ -180,26 +180,6 @@ def _distinct_seeds(sites: DataFrame) -> DataFrame:
     return contexts.select("context", "around", F.explode("seeds").alias("seed"))
 
 
-def _bloom_filter(items: Measured) -> np.ndarray:
-    """A blocked Bloom filter: a seed's top bits choose a word, and other bits of it the places to set there."""
-    size_log2 = min(_MAX_FILTER_WORDS_LOG2, items.count.bit_length() + 2)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_BIT_SHIFTS)
-    word = F.shiftrightunsigned("seed", 64 - size_log2).alias("word")
-    filled = items.rows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    bloom = np.zeros(1 << size_log2, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bloom
-
-
-def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The indexes of the seeds that the filter may hold."""
-    words = bloom[(seeds.view(np.uint64) >> np.uint64(65 - len(bloom).bit_length())).view(np.int64)]
-    passing = np.flatnonzero(words)
-    for shift in _FILTER_BIT_SHIFTS:
-        passing = passing[words[passing] >> (seeds[passing] >> shift & 63) & 1 == 1]
-    return passing
-
-
 def _matching_spans(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Per hit in an overlap: the ``first`` and ``last`` matching word of the windows that qualify, from the site.
 

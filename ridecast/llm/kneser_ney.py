@@ -1,14 +1,18 @@
 """Interpolated Kneser-Ney language models, one per class, over a shared backoff distribution.
 
-See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling", 1998. An n-gram of
-symbols is written as one integer, with a digit per symbol and the predicted symbol last.
+See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling", 1998. In memory, an
+n-gram of symbols is written as one integer, with a digit per symbol and the predicted symbol last. In a table it has a
+column per symbol.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridecast.llm.frames import Measured, attach, measure
 from ridecast.llm.text import find
 
 
@@ -61,3 +65,46 @@ class KneserNey:
             mass = np.maximum(counts.of(keys) - self._discount, 0) + freed * probability
             probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
         return probability
+
+
+def symbol_columns(order: int) -> list[str]:
+    """The columns of an n-gram: the predicted symbol, and then the ones before it, going back."""
+    return [f"symbol_{back}" for back in range(order)]
+
+
+class JoinedKneserNey:
+    """The same models as ``KneserNey``, for any number of n-grams: their counts stay in tables and are joined."""
+
+    def __init__(self, counts: DataFrame, classes: list[str], n_symbols: int, order: int, discount: float) -> None:
+        """``counts`` has the ``symbol_columns`` of each distinct n-gram, and a column for each of the ``classes``."""
+        self.n_symbols, self.order, self._discount, self._classes = n_symbols, order, discount, classes
+        symbols = symbol_columns(order)
+        pooled = counts.select(symbols[:2]).distinct().groupBy(symbols[0]).agg(F.count("*").alias("pooled"))
+        self._pooled = measure(pooled, total=F.zeroifnull(F.sum("pooled")))
+        self._levels: list[tuple[Measured, Measured]] = []
+        counts = counts.select(*symbols, *[F.col(name).alias(f"count_{name}") for name in classes])
+        totals = [F.sum(f"count_{name}").alias(f"total_{name}") for name in classes]
+        kinds = [F.expr(f"count_if(count_{name} > 0) AS kinds_{name}") for name in classes]
+        continuations = [F.expr(f"count_if(count_{name} > 0) AS count_{name}") for name in classes]
+        for length in range(order, 0, -1):
+            level = measure(counts)
+            self._levels.insert(0, (level, measure(level.rows.groupBy(symbols[1:length]).agg(*totals, *kinds))))
+            counts = level.rows.groupBy(symbols[: length - 1]).agg(*continuations)
+
+    def probabilities(self, ngrams: DataFrame) -> DataFrame:
+        """Add to distinct n-grams a column per class, with the probability of the predicted symbol after the others."""
+        symbols = symbol_columns(self.order)
+        shared = (F.zeroifnull("pooled") + 1) / (self._pooled.totals["total"] + self.n_symbols)
+        rows = attach(ngrams, self._pooled, symbols[:1]).withColumns(dict.fromkeys(self._classes, shared))
+        for length, (counts, contexts) in enumerate(self._levels, 1):
+            rows = attach(rows, counts, symbols[:length], sample_from=ngrams)
+            if length == 1:
+                rows = rows.withColumns({name: F.lit(n or 0) for name, n in contexts.rows.first().asDict().items()})
+            else:
+                rows = attach(rows, contexts, symbols[1:length], sample_from=ngrams)
+            for name in self._classes:
+                count, total, kinds = (F.zeroifnull(f"{figure}_{name}") for figure in ("count", "total", "kinds"))
+                mass = F.greatest(count - self._discount, F.lit(0)) + self._discount * kinds * F.col(name)
+                rows = rows.withColumn(name, F.when(total > 0, mass / total).otherwise(F.col(name)))
+            rows = rows.select(*symbols, *self._classes)
+        return rows

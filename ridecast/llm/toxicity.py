@@ -9,6 +9,7 @@ difference. Rare words, topics and languages therefore add no noise, however few
 
 import math
 from collections.abc import Iterator
+from contextvars import Context, copy_context
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.frames import attach_by_id, measure
-from ridecast.llm.ids import later_copies, one_row_per_id, texts_by_id
-from ridecast.llm.kneser_ney import KneserNey
-from ridecast.llm.text import Words, chunks, find, hash_strings, plain_words, runs, scramble, tally, window_hashes
+from ridecast.llm.bloom import bloom_filter, passing
+from ridecast.llm.frames import attach, attach_by_id, measure
+from ridecast.llm.ids import later_copies, one_row_per_id, texts_by_id, without_documents
+from ridecast.llm.kneser_ney import JoinedKneserNey, KneserNey, symbol_columns
+from ridecast.llm.text import Words, chunks, find, hash_strings, plain_words, runs, scramble, window_hashes
 from ridecast.sources.scratch import materialize, scratch_scope
 
 _OTHER, _START, _FIRST_SYMBOL = 0, 1, 2
@@ -29,16 +31,18 @@ _MIN_TOXIC_DOCUMENTS = 3
 # Examples of one class that agree in any of so many min-hashes of their shingles count as copies.
 _N_MIN_HASHES, _SHINGLE_WORDS = 3, 5
 _EVIDENCE_DECIMALS = 3
+# The Bloom filter of the candidates takes up to 2**21 words (16 MB).
+_MAX_FILTER_WORDS_LOG2 = 21
+_CLASSES = ["ordinary", "toxic"]
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the models are fitted. The ``max_`` values bound the fit and the model; scoring covers every document.
+    """How the models are fitted. Scoring covers every document.
 
-    Beyond ``max_examples`` labelled documents, a hash sample of about that many is used. Of the expressions in
-    their toxic texts the ``max_candidates`` most common are tested, the ``max_expressions`` most significant
-    make the vocabulary, and the ``max_ngrams`` most frequent n-grams over it are kept. ``min_ratio`` is how many
-    times more common an expression has to be in toxic documents.
+    Beyond ``max_examples`` labelled documents, a hash sample of about that many is used. Every expression in their
+    toxic texts is tested, all significant ones make the vocabulary, and all n-grams over it are counted.
+    ``min_ratio`` is how many times more common an expression has to be in toxic documents.
     """
 
     order: int = 3
@@ -46,15 +50,12 @@ class ToxicitySettings:
     stem_length: int = 5
     min_ratio: float = 3.0
     max_examples: int = 1_000_000
-    max_candidates: int = 1_000_000
-    max_expressions: int = 20_000
-    max_ngrams: int = 500_000
 
     def __post_init__(self) -> None:
         if not 0 < self.discount < 1:
             raise ValueError("the discount lies between 0 and 1")
-        if self.order < 1 or (_FIRST_SYMBOL + 2 * self.max_expressions) ** self.order >= 2**63:
-            raise ValueError("the order must be at least 1, and low enough for an n-gram to fit into 63 bits")
+        if not 1 <= self.order <= 4:
+            raise ValueError("the order must be from 1 to 4, as longer n-grams seldom fit into 63 bits")
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,16 @@ class Vocabulary:
     def n_symbols(self) -> int:
         return _FIRST_SYMBOL + len(self.hashes)
 
-    def ngrams(self, words: Words, order: int) -> np.ndarray:
-        """For each word, the n-gram of symbols that ends with it."""
+    def symbols(self, words: Words, order: int) -> list[np.ndarray]:
+        """For each word its symbol, the one before it, and so on: the n-gram that ends with it."""
         as_word, as_stem = (find(self.hashes, hashes) for hashes in _word_and_stem_hashes(words, self.stem_length))
         known = np.where(as_word >= 0, as_word, as_stem)
         run, places = words.spaced(np.where(known >= 0, known + _FIRST_SYMBOL, _OTHER)[words.codes], order - 1, _START)
-        return sum(run[places - back] * self.n_symbols**back for back in range(order))
+        return [run[places - back] for back in range(order)]
+
+    def packed(self, symbols: list[np.ndarray]) -> np.ndarray:
+        """Each n-gram as one integer."""
+        return sum(column * self.n_symbols**back for back, column in enumerate(symbols))
 
 
 @dataclass(frozen=True)
@@ -81,13 +86,20 @@ class ToxicityModel:
     """The language models, and the logistic curve that turns their evidence into a score."""
 
     vocabulary: Vocabulary
-    language_models: KneserNey
+    # This class travels to the tasks with all that it refers to, so it names the joined models only in quotes.
+    language_models: "KneserNey | JoinedKneserNey"
     threshold: float = 0.0
     slope: float = 1.0
 
+    @property
+    def is_joined(self) -> bool:
+        """Whether the language models are too large to be sent to every task."""
+        return not isinstance(self.language_models, KneserNey)
+
     def evidence(self, words: Words) -> np.ndarray:
-        """Per text, the toxic minus the ordinary log-likelihood per word; 0 without words."""
-        encoded = pa.array(self.vocabulary.ngrams(words, self.language_models.order)).dictionary_encode()
+        """Per text, the toxic minus the ordinary log-likelihood per word; 0 without words. Not for joined models."""
+        ngrams = self.vocabulary.packed(self.vocabulary.symbols(words, self.language_models.order))
+        encoded = pa.array(ngrams).dictionary_encode()
         ordinary, toxic = np.log(self.language_models.probabilities(encoded.dictionary.to_numpy())).T
         totals = np.bincount(words.owners, (toxic - ordinary)[encoded.indices.to_numpy()], words.n_texts)
         return totals / np.maximum(words.lengths(), 1)
@@ -100,25 +112,29 @@ def fit_toxicity(
 
     Other labels, null included, are ignored, and a document labelled both ways is toxic. Of copies and near
     copies in a class one is used, so that a much-copied text doesn't make its words look toxic. Without toxic
-    examples every score is below 0.5.
+    examples every score is below 0.5. A model too large to broadcast stays in tables, which last as long as the
+    caller's ``scratch_scope``.
     """
+    caller = copy_context()
     with scratch_scope():
         examples = _examples(_valid_texts(documents), labels, settings.max_examples)
         vocabulary = _select_vocabulary(examples, settings)
-        model = ToxicityModel(vocabulary, _fit_language_models(examples, vocabulary, settings))
+        model = ToxicityModel(vocabulary, _fit_language_models(examples, vocabulary, settings, caller))
         return _calibrated(model, examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``evidence``, and a ``score`` from 0 to 1 that is toxic from 0.5.
 
-    A text without words scores 0. Nothing is shuffled.
+    A text without words scores 0. Nothing is shuffled, unless the model is too large to broadcast.
     """
     return _with_evidence(_valid_texts(documents), model).withColumn("score", _score(model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
-    """Keep the documents that score below ``min_score``. Each is judged where it is read, so no text is shuffled."""
+    """Keep the documents that score below ``min_score``. A model that is broadcast judges each where it is read."""
+    if model.is_joined:
+        return without_documents(documents, score_toxicity(documents, model).where(F.col("score") >= min_score))
     is_valid = F.is_valid_utf8("text")
     # Only a text that has to be mended for scoring goes to Python in both forms.
     packed = one_row_per_id(documents, "doc_id").select(
@@ -126,7 +142,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, min_score: float = 0.
         is_valid.alias("is_valid"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    kept = _with_evidence(packed, model, keep_text=True).where(_score(model) < min_score)
+    kept = _evidence_in_tasks(packed, model, keep_text=True).where(_score(model) < min_score)
     restored = F.col("row").withField("text", F.expr("IF(is_valid, text, row.text)"))
     return kept.select(restored.alias("row")).select("row.*")
 
@@ -140,7 +156,26 @@ def _score(model: ToxicityModel) -> Column:
     return F.when(F.col("n_words") > 0, curve).otherwise(0.0)
 
 
-def _with_evidence(texts: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
+def _with_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and ``evidence``."""
+    return _evidence_by_join(texts, model) if model.is_joined else _evidence_in_tasks(texts, model)
+
+
+def _evidence_by_join(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Weigh each distinct n-gram of the texts once, and add the weights up per text."""
+    order = model.language_models.order
+    symbols, counts = symbol_columns(order), materialize(_ngram_counts(texts, "doc_id", model.vocabulary, order))
+    probabilities = model.language_models.probabilities(materialize(counts.select(symbols).distinct()))
+    weights = measure(probabilities.selectExpr(*symbols, "ln(toxic) - ln(ordinary) AS weight"))
+    totals = (
+        attach(counts, weights, symbols, "inner")
+        .groupBy("doc_id")
+        .agg(F.expr("sum(n) AS n_words"), F.expr("sum(n * weight) / sum(n) AS evidence"))
+    )
+    return attach_by_id(texts.drop("text"), measure(totals), ["doc_id"]).fillna(0, ["n_words", "evidence"])
+
+
+def _evidence_in_tasks(texts: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
     """Add ``n_words`` and ``evidence``, by default in place of ``text``."""
     kept = (texts if keep_text else texts.drop("text")).schema
 
@@ -185,7 +220,7 @@ def _word_and_stem_hashes(words: Words, stem_length: int) -> tuple[np.ndarray, n
 
 
 def _expression_counts(examples: DataFrame, stem_length: int, only: np.ndarray | None = None) -> DataFrame:
-    """In how many examples each word, stem and pair of words occurs; ``only`` can name the sorted keys to count.
+    """In how many examples each word, stem and pair of words occurs; ``only`` can be a Bloom filter of wanted keys.
 
     ``first`` and ``second`` are the hashes of a pair's words. A word or stem has its own as both, and as its key.
     """
@@ -203,7 +238,7 @@ def _expression_counts(examples: DataFrame, stem_length: int, only: np.ndarray |
             }
             table = pa.table({**found, "owner": np.concatenate([words.owners, words.owners, words.owners[pairs]])})
             if wanted.value is not None:
-                table = table.filter(pc.is_in(table["key"], pa.array(wanted.value)))
+                table = table.take(passing(wanted.value, found["key"]))
             counts = table.group_by(list(found), use_threads=False).aggregate([("owner", "count_distinct")])
             yield from counts.rename_columns({"owner_count_distinct": "n"}).to_batches()
 
@@ -216,26 +251,24 @@ def _select_vocabulary(examples: DataFrame, settings: ToxicitySettings) -> Vocab
     n_toxic, n_ordinary = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     in_toxic = _expression_counts(examples.where("toxic = 1"), settings.stem_length)
     candidates = measure(in_toxic.where(F.col("n") >= _MIN_TOXIC_DOCUMENTS))
-    if candidates.count > settings.max_candidates:
-        candidates = measure(candidates.rows.orderBy(F.desc("n"), "key").limit(settings.max_candidates))
-    keys = np.sort(candidates.rows.select("key").toArrow()["key"].to_numpy())
-    in_ordinary = _expression_counts(examples.where("toxic = 0"), settings.stem_length, keys)
+    likely = bloom_filter(candidates, "key", _MAX_FILTER_WORDS_LOG2)
+    in_ordinary = _expression_counts(examples.where("toxic = 0"), settings.stem_length, likely)
 
     toxic, ordinary = F.col("n"), F.coalesce("n_ordinary", F.lit(0))
-    significant = (
+    significant = materialize(
         candidates.rows.join(in_ordinary.select("key", F.col("n").alias("n_ordinary")), "key", "left")
         .where(toxic * n_ordinary >= ordinary * n_toxic * settings.min_ratio)
         .withColumn("g", _g_statistic(toxic, ordinary, n_toxic, n_ordinary))
         .where(F.col("g") > 2 * math.log(candidates.count + 1))
-        .orderBy(F.desc("g"), "key")
-        .limit(settings.max_expressions)
-        .toArrow()
+        .select("key", "first", "second")
     )
-    key, first, second = (significant[name].to_numpy() for name in ("key", "first", "second"))
-    single = key[key == first]
+    single = measure(significant.where("key = first").select("key"))
     # A pair adds its words only if neither of them explains it alone.
-    needs_both = ~np.isin(first, single) & ~np.isin(second, single)
-    return Vocabulary(np.unique(np.concatenate([single, first[needs_both], second[needs_both]])), settings.stem_length)
+    pairs = significant
+    for word in ("first", "second"):
+        pairs = attach(pairs, single.select(F.col("key").alias(word)), [word], "left_anti", significant)
+    hashes = single.rows.union(pairs.select(F.explode(F.array("first", "second")))).distinct()
+    return Vocabulary(np.sort(hashes.toArrow()["key"].to_numpy()), settings.stem_length)
 
 
 def _g_statistic(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Column:
@@ -248,25 +281,36 @@ def _g_statistic(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int)
     return 2 * (apart - log_likelihood(toxic + ordinary, n_toxic + n_ordinary))
 
 
-def _fit_language_models(examples: DataFrame, vocabulary: Vocabulary, settings: ToxicitySettings) -> KneserNey:
+def _ngram_counts(texts: DataFrame, key: str, vocabulary: Vocabulary, order: int) -> DataFrame:
+    """How often (``n``) each n-gram occurs per value of ``key``, counted within each chunk of texts."""
+    symbols, known = symbol_columns(order), texts.sparkSession.sparkContext.broadcast(vocabulary)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = plain_words(chunk["text"])
-            ngrams, labels = vocabulary.ngrams(words, settings.order), chunk["toxic"].to_numpy()[words.owners]
-            for toxic in (0, 1):
-                distinct, counts = tally(ngrams[labels == toxic])
-                yield pa.record_batch({"ngram": distinct, "ordinary": counts * (1 - toxic), "toxic": counts * toxic})
-
-    table = (
-        examples.mapInArrow(count, "ngram bigint, ordinary bigint, toxic bigint")
-        .groupBy("ngram")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .orderBy(F.expr("ordinary + toxic").desc(), "ngram")
-        .limit(settings.max_ngrams)
-        .toArrow()
+            table = pa.table([chunk[key].take(words.owners), *known.value.symbols(words, order)], [key, *symbols])
+            counts = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "n"}).to_batches()
+
+    schema = ", ".join(f"{name} bigint" for name in (key, *symbols, "n"))
+    return texts.select(F.col(key).cast("bigint"), "text").mapInArrow(count, schema)
+
+
+def _fit_language_models(
+    examples: DataFrame, vocabulary: Vocabulary, settings: ToxicitySettings, caller: Context
+) -> KneserNey | JoinedKneserNey:
+    """The models of all n-grams: in memory if they fit there, else in tables that belong to the ``caller``."""
+    symbols, shape = symbol_columns(settings.order), (vocabulary.n_symbols, settings.order, settings.discount)
+    ngrams = measure(
+        _ngram_counts(examples, "toxic", vocabulary, settings.order)
+        .groupBy(symbols)
+        .agg(F.expr("sum(n * (1 - toxic)) AS ordinary"), F.expr("sum(n * toxic) AS toxic"))
     )
-    counts = np.column_stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
-    return KneserNey(table["ngram"].to_numpy(), counts, vocabulary.n_symbols, settings.order, settings.discount)
+    if not ngrams.fits_broadcast or vocabulary.n_symbols**settings.order >= 2**63:
+        return caller.run(JoinedKneserNey, ngrams.rows, _CLASSES, *shape)
+    table = ngrams.rows.toArrow()
+    counts = np.column_stack([table[name].to_numpy() for name in _CLASSES])
+    return KneserNey(vocabulary.packed([table[name].to_numpy() for name in symbols]), counts, *shape)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -8,9 +8,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ridecast.llm import frames, toxicity
 from ridecast.llm.kneser_ney import KneserNey
+from ridecast.llm.text import hash_strings
 from ridecast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import DOCUMENTS, documents, table, words
 from tests.support import recorded_plans, tuples
@@ -106,3 +109,43 @@ def test_nothing_is_toxic_without_toxic_examples(spark, texts):
 def test_an_order_too_high_to_encode_is_refused():
     with pytest.raises(ValueError, match="63 bits"):
         ToxicitySettings(order=5)
+
+
+def shuffled(seed, vocabulary):
+    return " ".join(random.Random(seed).sample(vocabulary, len(vocabulary)))
+
+
+def labelled(spark, toxic, ordinary):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + ordinary))]
+    return documents(spark, toxic + ordinary), table(spark, LABELS, labels)
+
+
+def test_a_rare_insult_is_kept_beside_a_million_more_common_expressions(spark):
+    common = [f"{n:05x}" for n in range(510_000)]
+    rows = [(1, shuffled(n, common)) for n in range(4)] + [(1, "gloop")] * 3 + [(0, "fine")] * 2000
+    vocabulary = toxicity._select_vocabulary(table(spark, "toxic int, text string", rows), ToxicitySettings())
+    assert np.isin(hash_strings(pa.array([*common, "gloop"])), vocabulary.hashes).all()
+
+
+def test_every_insult_counts_in_a_model_of_over_half_a_million_trigrams(spark):
+    insults = [f"x{n:04x}" for n in range(21_000)]
+    fitted = fit_toxicity(*labelled(spark, [shuffled(n, insults) for n in range(25)], [remark(n) for n in range(100)]))
+    texts = [" ".join(insults[start : start + 50]) for start in range(0, len(insults), 50)]
+    assert fitted.vocabulary.n_symbols > 2 * len(insults) and fitted.is_joined
+    kept = drop_toxic(documents(spark, [remark(2000), None, *texts]), fitted)
+    assert tuples(kept, "doc_id", "score") == [(0, "extra"), (1, "extra")]
+
+
+def test_a_joined_model_scores_like_one_in_memory(spark, monkeypatch):
+    toxic = [remark(n, *[("gloop", "buzz off")[n % 2]] * 2) for n in range(60)]
+    examples = labelled(spark, toxic, [remark(1000 + n, "a buzz here", "far off there") for n in range(150)])
+    corpus = documents(spark, [remark(2000, "gloop", "buzz off"), remark(2001), "off gloop gloop buzz", "", None])
+    in_memory = fit_toxicity(*examples)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    joined = fit_toxicity(*examples)
+    assert joined.is_joined and not in_memory.is_joined
+    expected, found = (
+        np.array(tuples(score_toxicity(corpus, fitted), "doc_id", "n_words", "evidence", "score"))
+        for fitted in (in_memory, joined)
+    )
+    assert found == pytest.approx(expected)
