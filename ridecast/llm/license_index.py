@@ -5,7 +5,8 @@ so that names and version numbers tell licences apart while their common wording
 has weighs like a common one, which keeps a copyright holder's name from drowning a notice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ from ridecast.llm.text import plain_words, ranges, runs, tally, window_hashes
 
 # Lines that begin with a comment marker of a common language.
 _COMMENT = r"^\s*(#|//|/\*|\*|--|;|%|<!--)"
+# Runs of paragraphs overlap, so they are scored in batches of about this many words.
+_BATCH_WORDS = 100_000
+# The first word of each of some passages, and their numbers of words.
+_Spans = tuple[np.ndarray, np.ndarray]
 
 
 class TemplateIndex:
@@ -23,8 +28,9 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
         self.licenses = np.array([name for name, texts in templates.items() for _ in texts])
         words = plain_words(pa.array([text for texts in templates.values() for text in texts], pa.string()))
-        terms = _Terms(words.hashes())
-        template, term, counts = terms.counted(words.owners)
+        terms, lengths = _Terms(words.hashes()), words.lengths()
+        self._longest = lengths.max()
+        template, term, counts = terms.counted(np.cumsum(lengths) - lengths, lengths)
         occurring, term = np.unique(term, return_inverse=True)
         self._terms = terms.hashes.take(occurring)
         license_number = np.unique(self.licenses, return_inverse=True)[1]
@@ -40,8 +46,9 @@ class TemplateIndex:
     def matches(self, texts: pa.Array, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, template and cosine of every passage that reaches ``min_cosine``.
 
-        The passages of a text are each line, each run of comment lines or of other lines between blank ones, and
-        the whole text. A header is thus found wherever it stands, and whatever surrounds it.
+        The passages of a text are each line, each paragraph (comment lines or other lines between blank ones), each
+        run of paragraphs that the longest template could reach across, and the whole text. A header is thus found
+        wherever it stands, and however long the text around it is.
         """
         lines = pc.split_pattern(texts, "\n")
         text_of_line = np.repeat(np.arange(len(texts)), pc.list_value_length(lines).to_numpy())
@@ -52,14 +59,50 @@ class TemplateIndex:
         terms = _Terms(words.hashes())
         known = pc.index_in(terms.hashes, self._terms).fill_null(-1).to_numpy()
 
+        line_spans, paragraphs, whole_texts = (
+            runs(np.repeat(*runs(*alike))[words.owners])
+            for alike in ([np.arange(len(lines))], [text_of_line, is_blank, is_comment], [text_of_line])
+        )
+        paragraph_runs = self._paragraph_runs(terms, known, paragraphs, whole_texts, min_cosine)
         found = []
-        for alike in ([np.arange(len(lines))], [text_of_line, is_blank, is_comment], [text_of_line]):
-            first_line, n_lines = runs(*alike)
-            passage, term, counts = terms.counted(np.repeat(first_line, n_lines)[words.owners])
+        for starts, lengths in chain([line_spans, paragraphs, whole_texts], paragraph_runs):
+            passage, term, counts = terms.counted(starts, lengths)
             passage, template, cosine = self._cosines(passage, known[term], counts, min_cosine)
-            found.append((text_of_line[passage], template, cosine))
+            found.append((text_of_line[words.owners[starts[passage]]], template, cosine))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _paragraph_runs(
+        self, terms: "_Terms", known: np.ndarray, paragraphs: _Spans, texts: _Spans, min_cosine: float
+    ) -> Iterator[_Spans]:
+        """Batches of the runs of two or more paragraphs that may match.
+
+        The longest run from each paragraph has fewer words between its first and last paragraph than the longest
+        template. It is shortened for as long as it holds enough of some template.
+        """
+        starts, stops = paragraphs[0], paragraphs[0] + paragraphs[1]
+        text = np.searchsorted(texts[0], starts, "right") - 1
+        first = np.flatnonzero(self._may_hold_match(terms, known, texts, min_cosine)[text])
+        last = np.searchsorted(starts, np.minimum(stops + self._longest, (texts[0] + texts[1])[text])[first]) - 1
+        while (is_open := first < last).any():
+            first, last = first[is_open], last[is_open]
+            lengths, kept = stops[last] - starts[first], []
+            for batch in np.split(np.arange(len(first)), runs(np.cumsum(lengths) // _BATCH_WORDS)[0][1:]):
+                batch = batch[self._may_hold_match(terms, known, (starts[first[batch]], lengths[batch]), min_cosine)]
+                kept.append(batch)
+                yield starts[first[batch]], lengths[batch]
+            first, last = first[np.concatenate(kept)], last[np.concatenate(kept)] - 1
+
+    def _may_hold_match(self, terms: "_Terms", known: np.ndarray, spans: _Spans, min_cosine: float) -> np.ndarray:
+        """Per span, whether a part may match: no cosine exceeds the share of a template's length in shared terms."""
+        span, term, _ = terms.counted(*spans, only=known >= 0)
+        n_postings = self._n_postings[known[term]]
+        postings = ranges(self._first_posting[known[term]], n_postings)
+        pairs = pa.array(np.repeat(span, n_postings) * len(self.licenses) + self._templates[postings])
+        pairs = pairs.dictionary_encode()
+        shares = np.sqrt(np.bincount(pairs.indices.to_numpy(), self._weights[postings] ** 2))
+        holders = pairs.dictionary.to_numpy()[np.round(shares, 9) >= min_cosine] // len(self.licenses)
+        return np.bincount(holders, minlength=len(spans[0])) > 0
+
     def _cosines(
         self, passage: np.ndarray, term: np.ndarray, counts: np.ndarray, min_cosine: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,9 +130,13 @@ class _Terms:
         self.hashes = encoded.dictionary
         self._words, self._pairs = np.split(encoded.indices.to_numpy(), [len(words)])
 
-    def counted(self, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Given each word's passage, the sparse matrix of passage, term number and count."""
-        rows = passage * max(len(self.hashes), 1)
-        pairs = (rows[1:] + self._pairs)[passage[1:] == passage[:-1]]
-        cells, counts = tally(np.concatenate([rows + self._words, pairs]))
+    def counted(
+        self, starts: np.ndarray, lengths: np.ndarray, only: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For passages that may overlap, the sparse matrix of passage, term number and count; ``only`` masks terms."""
+        places, passage = ranges(starts, lengths), np.repeat(np.arange(len(starts)), lengths)
+        pairs = np.flatnonzero(passage[1:] == passage[:-1])
+        term = np.concatenate([self._words[places], self._pairs[places[pairs]]])
+        cells = np.concatenate([passage, passage[pairs]]) * max(len(self.hashes), 1) + term
+        cells, counts = tally(cells if only is None else cells[only[term]])
         return *np.divmod(cells, max(len(self.hashes), 1)), counts

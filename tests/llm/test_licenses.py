@@ -46,6 +46,17 @@ def test_every_template_is_recognised_as_a_rewrapped_comment_above_code():
             assert index.licenses[templates[cosines.argmax()]] == name
 
 
+@pytest.mark.parametrize("name", ["MIT", "BSD-2-Clause", "BSD-3-Clause"])
+@pytest.mark.parametrize("frame", ["/*\n{}\n*/", "/* {} */", '"""{}"""', "Copyright Example Transit\n\n{}"])
+@pytest.mark.parametrize("line_break", ["\n", "\n\n"])
+def test_a_header_with_blank_lines_is_recognised_beside_a_long_body(name, frame, line_break):
+    index, header = TemplateIndex(TEMPLATES), frame.format(TEMPLATES[name][0].replace("\n", line_break))
+    body = "\n\n".join(prose(n, 50) for n in range(100))
+    for text in (f"{header}\n\n{body}", f"{body}\n\n{header}"):
+        _, templates, cosines = index.matches(pa.array([text]), 0.75)
+        assert index.licenses[templates[cosines.argmax()]] == name and cosines.max() == pytest.approx(1)
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     holder = "Copyright (c) 2024 Example Transit Cooperative\nAll rights reserved.\n\n"
     cases = [
