@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from ridecast.llm.bloom import bloom_filter, passing
 from ridecast.llm.frames import attach, attach_by_id, measure
 from ridecast.llm.ids import later_copies, one_row_per_id, texts_by_id, without_documents
+from ridecast.llm.jaccard import near_duplicate_groups
 from ridecast.llm.kneser_ney import JoinedKneserNey, KneserNey, symbol_columns
-from ridecast.llm.text import Words, chunks, find, hash_strings, plain_words, runs, scramble, window_hashes
+from ridecast.llm.text import Words, chunks, find, hash_strings, plain_words, window_hashes
 from ridecast.sources.scratch import materialize, scratch_scope
 
 _OTHER, _START, _FIRST_SYMBOL = 0, 1, 2
 # An expression in fewer toxic documents than this can't be significant.
 _MIN_TOXIC_DOCUMENTS = 3
-# Examples of one class that agree in any of so many min-hashes of their shingles count as copies.
-_N_MIN_HASHES, _SHINGLE_WORDS = 3, 5
 _EVIDENCE_DECIMALS = 3
 # The Bloom filter of the candidates takes up to 2**21 words (16 MB).
 _MAX_FILTER_WORDS_LOG2 = 21
@@ -110,10 +109,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the models to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    Other labels, null included, are ignored, and a document labelled both ways is toxic. Of copies and near
-    copies in a class one is used, so that a much-copied text doesn't make its words look toxic. Without toxic
-    examples every score is below 0.5. A model too large to broadcast stays in tables, which last as long as the
-    caller's ``scratch_scope``.
+    Other labels, null included, are ignored, and a document labelled both ways is toxic. Of each group that
+    ``near_duplicate_groups`` finds, one per class is used, so that a much-copied text doesn't make its words look
+    toxic. Without toxic examples every score is below 0.5. A model too large to broadcast stays in tables, which
+    last as long as the caller's ``scratch_scope``.
     """
     caller = copy_context()
     with scratch_scope():
@@ -195,22 +194,8 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     drawn = by_id.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(by_id.count(), 1))) < max_examples)
     sample = materialize(attach_by_id(texts, measure(drawn), ["doc_id"], "inner"))
 
-    marks = materialize(sample.mapInArrow(_min_hashes, "doc_id bigint, toxic int, mark bigint"))
-    return attach_by_id(sample, later_copies(marks, "doc_id", ["toxic", "mark"]), ["doc_id"], "left_anti")
-
-
-def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = plain_words(chunk["text"])
-        run, places = words.spaced(words.hashes(), _SHINGLE_WORDS - 1)
-        shingles = window_hashes(run, range(_SHINGLE_WORDS))[places]
-        starts, lengths = runs(words.owners)
-        holders = chunk.select(["doc_id", "toxic"]).take(words.owners[starts])
-        # The windows that reach beyond a text's end repeat its first one, and so can't be the minimum alone.
-        shingles = np.where(run[places + _SHINGLE_WORDS - 1] != 0, shingles, shingles[starts].repeat(lengths))
-        for _ in range(_N_MIN_HASHES):
-            shingles = scramble(shingles)
-            yield holders.append_column("mark", pa.array(np.minimum.reduceat(shingles, starts)))
+    groups = near_duplicate_groups(sample).join(sample.select("doc_id", "toxic"), "doc_id")
+    return attach_by_id(sample, later_copies(groups, "doc_id", ["toxic", "component_id"]), ["doc_id"], "left_anti")
 
 
 def _word_and_stem_hashes(words: Words, stem_length: int) -> tuple[np.ndarray, np.ndarray]:

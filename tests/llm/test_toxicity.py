@@ -15,7 +15,7 @@ from ridecast.llm import frames, toxicity
 from ridecast.llm.kneser_ney import KneserNey
 from ridecast.llm.text import hash_strings
 from ridecast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.support import DOCUMENTS, documents, table, words
+from tests.llm.support import DOCUMENTS, documents, prose, table, words
 from tests.support import recorded_plans, tuples
 
 N_SYMBOLS, DISCOUNT = 5, 0.75
@@ -149,3 +149,10 @@ def test_a_joined_model_scores_like_one_in_memory(spark, monkeypatch):
         for fitted in (in_memory, joined)
     )
     assert found == pytest.approx(expected)
+
+
+def test_only_near_copies_within_a_class_leave_the_examples(spark):
+    with_footer = [f"{prose(n, 50)} {prose(99, 50)}" for n in range(30)]
+    corpus, labels = labelled(spark, [*with_footer, f"{with_footer[1]} again", with_footer[2]], [with_footer[3]])
+    examples = toxicity._examples(toxicity._valid_texts(corpus), labels, ToxicitySettings().max_examples)
+    assert tuples(examples, "doc_id", "toxic") == [*[(n, 1) for n in range(30)], (32, 0)]
