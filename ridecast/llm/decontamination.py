@@ -12,7 +12,7 @@ document and item hold it or millions do.
 Words are runs of letters and digits in lower case, so case, punctuation and spacing never hide a passage.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -36,19 +36,21 @@ _MAX_FILTER_WORDS_LOG2 = 23
 _SITE_SCHEMA = "id bigint, position bigint, context bigint, around array<bigint>, seeds array<bigint>"
 # What stands for a place outside a text. The two sides differ in it, so such places never match.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
+# Per mask, the lengths of the texts that it is for, counted up to the window's; None stands for all.
+_Masks = dict[str, list[int] | None]
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """What counts as an overlap: ``window`` aligned words, of which at most ``max_substitutions`` differ.
 
-    Places beyond the end of either text count as differing. An item too short for that has to occur whole and
-    unchanged, and one under ``min_item_words`` words is too common a phrase to count at all.
+    Places beyond the end of either text count as differing. An item shorter than the window is compared whole, and
+    may differ in the same share of its words, rounded down. Under ``exact_below`` words it has to occur unchanged.
     """
 
     window: int = 13
     max_substitutions: int = 3
-    min_item_words: int = 8
+    exact_below: int = 8
     masks: tuple[str, ...] = ("111111", "11010111", "111001011", "1101100011", "1110000000111")
 
     def __post_init__(self) -> None:
@@ -56,22 +58,41 @@ class OverlapRule:
             raise ValueError("the window must be longer than the substitutions in it, and at most 32 words")
         if not self.masks or any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
             raise ValueError("masks consist of zeros and ones, and begin and end with a one")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("no mask fits into the shortest item")
         if max(map(len, self.masks)) > self.window:
             raise ValueError("a mask is longer than the window")
-        placements = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets()
-            for start in range(self.window - offsets[-1])
-        ]
-        for replaced in combinations(range(self.window), self.max_substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss a window with the words {replaced} replaced")
+        if (replaced := _missed(self.masks, self.window, self.max_substitutions)) is not None:
+            raise ValueError(f"the masks miss a window with the words {replaced} replaced")
 
-    def offsets(self) -> list[list[int]]:
-        """Per mask, the places that it hashes."""
-        return [[offset for offset, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+    def substitutions(self, length: int) -> int:
+        """How many of so many compared words may differ."""
+        return length * self.max_substitutions // self.window if length >= min(self.exact_below, self.window) else 0
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """A lossless family for so many compared words.
+
+        Where ``masks`` isn't one, the words are cut into two more parts than may differ. Two parts then stay intact,
+        and there is a mask for every two.
+        """
+        allowed = self.substitutions(length)
+        if _missed(self.masks, length, allowed) is None:
+            return self.masks
+        parts = [place * (allowed + 2) // length for place in range(length)]
+        masks = {"".join("01"[part in pair] for part in parts) for pair in combinations(range(allowed + 2), 2)}
+        return tuple(sorted({mask.strip("0") for mask in masks}))
+
+
+def _offsets(mask: str) -> list[int]:
+    """The places that a mask hashes."""
+    return [offset for offset, bit in enumerate(mask) if bit == "1"]
+
+
+def _missed(masks: Sequence[str], length: int, n_replaced: int) -> tuple[int, ...] | None:
+    """Some places among so many words whose replacement leaves room for no mask, if there are any."""
+    placements = [
+        {start + offset for offset in _offsets(mask)} for mask in masks for start in range(length - len(mask) + 1)
+    ]
+    edits = combinations(range(length), n_replaced)
+    return next((edit for edit in edits if not any(placement.isdisjoint(edit) for placement in placements)), None)
 
 
 @tidy
@@ -80,7 +101,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
     There is one row per document, item and alignment of the two: ``doc_id``, ``item_id``, ``doc_start`` and
     ``item_start`` (word numbers from 0), and ``n_words`` from the first to the last matching word. Clean
-    documents, and texts that are null or shorter than any mask, have no row.
+    documents, and texts that are null or without words, have no row.
 
     Training seeds are tested against a Bloom filter where they are made, so only likely hits are shuffled. The
     benchmark itself may be of any size.
@@ -109,38 +130,44 @@ def _matching_contexts(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
 ) -> tuple[DataFrame, Measured, DataFrame]:
     """The sites of the documents and of the items, and the pairs of their contexts that overlap."""
-    item_sites = measure(_sites(benchmark, "item_id", rule, _BEYOND_ITEM, min_words=rule.min_item_words))
+    lengths: dict[str, list[int]] = {}
+    for length in range(1, rule.window + 1):
+        for mask in rule.masks_for(length):
+            lengths.setdefault(mask, []).append(length)
+    occurring = F.expr(f"zeroifnull(bit_or(shiftleft(1L, {_compared_words('around', rule)})))")
+    item_sites = measure(_sites(benchmark, "item_id", rule.window, _BEYOND_ITEM, lengths), lengths=occurring)
+    # Documents are hashed only under the masks that some item has.
+    masks = {mask: None for mask, own in lengths.items() if any(item_sites.totals["lengths"] >> n & 1 for n in own)}
     item_seeds = measure(_distinct_seeds(item_sites.rows))
     likely = documents.sparkSession.sparkContext.broadcast(bloom_filter(item_seeds, "seed", _MAX_FILTER_WORDS_LOG2))
-    sites = materialize(_sites(documents, "doc_id", rule, _BEYOND_DOCUMENT, likely=likely))
+    sites = materialize(_sites(documents, "doc_id", rule.window, _BEYOND_DOCUMENT, masks, likely))
     items = item_seeds.select("seed", F.struct("context", "around").alias("item"))
     return sites, item_sites, _matching_spans(attach(_distinct_seeds(sites), items, ["seed"], "inner"), rule)
 
 
 def _sites(
-    rows: DataFrame, key: str, rule: OverlapRule, filler: int, min_words: int = 1, likely: Broadcast | None = None
+    rows: DataFrame, key: str, window: int, filler: int, masks: _Masks, likely: Broadcast | None = None
 ) -> DataFrame:
-    """The sites of the texts with at least ``min_words`` words: all of them, or those with a ``likely`` seed.
+    """The sites of the texts under these masks: all of them, or those with a ``likely`` seed.
 
     Only the first site of a context in a chunk carries its word hashes, ``around``, and its ``seeds``.
     """
     texts = texts_by_id(rows, key).select(F.col(key).alias("id"), F.make_valid_utf8("text").alias("text"))
-    find_sites = partial(_sites_of_batches, rule=rule, filler=filler, min_words=min_words, likely=likely)
+    find_sites = partial(_sites_of_batches, window=window, filler=filler, masks=masks, likely=likely)
     return texts.mapInArrow(find_sites, _SITE_SCHEMA)
 
 
 def _sites_of_batches(
-    batches: Iterator[pa.RecordBatch], rule: OverlapRule, filler: int, min_words: int, likely: Broadcast | None
+    batches: Iterator[pa.RecordBatch], window: int, filler: int, masks: _Masks, likely: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
-    around = np.arange(1 - rule.window, rule.window)
+    around = np.arange(1 - window, window)
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
-        run, places = words.spaced(words.hashes(), rule.window, filler)
+        run, places = words.spaced(words.hashes(), window, filler)
         n_words = words.lengths()
-        candidates = np.flatnonzero(n_words[words.owners] >= min_words)
-        starts, seeds = _seeds_at(run, places[candidates], rule, filler, likely)
+        starts, seeds = _seeds_at(run, places, n_words.clip(max=window)[words.owners], filler, masks, likely)
         first_seed, n_seeds = runs(starts)
-        sites = candidates[starts[first_seed]]
+        sites = starts[first_seed]
         places, owners = places[sites], words.owners[sites]
 
         contexts = np.zeros(len(sites), np.int64)
@@ -160,14 +187,16 @@ def _sites_of_batches(
 
 
 def _seeds_at(
-    run: np.ndarray, places: np.ndarray, rule: OverlapRule, filler: int, likely: Broadcast | None
+    run: np.ndarray, places: np.ndarray, lengths: np.ndarray, filler: int, masks: _Masks, likely: Broadcast | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The seeds that start at these places of a run and end within their text, sorted by the index of their place."""
-    found = []
-    for mask, offsets in enumerate(rule.offsets()):
-        seeds = window_hashes(run, offsets)[places] ^ mask
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for mask, for_lengths in masks.items():
+        seeds = window_hashes(run, _offsets(mask))[places] ^ int(mask, 2)
         starts = passing(likely.value, seeds) if likely else np.arange(len(seeds))
-        starts = starts[run[places[starts] + offsets[-1]] != filler]
+        starts = starts[run[places[starts] + len(mask) - 1] != filler]
+        if for_lengths:
+            starts = starts[np.isin(lengths[starts], for_lengths)]
         found.append((starts, seeds[starts]))
     starts, seeds = map(np.concatenate, zip(*found))
     order = np.argsort(starts, kind="stable")
@@ -180,6 +209,11 @@ def _distinct_seeds(sites: DataFrame) -> DataFrame:
     return contexts.select("context", "around", F.explode("seeds").alias("seed"))
 
 
+def _compared_words(around: str, rule: OverlapRule) -> str:
+    """SQL for the length of the item that a context is from, counted up to the window's."""
+    return f"least({rule.window}, size(array_remove({around}, {_BEYOND_ITEM}L)))"
+
+
 def _matching_spans(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Per hit in an overlap: the ``first`` and ``last`` matching word of the windows that qualify, from the site.
 
@@ -187,7 +221,8 @@ def _matching_spans(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     than a window lies whole in each of its contexts.
     """
     equal = " | ".join(f"IF(around[{i}] = item.around[{i}], {1 << i}L, 0L)" for i in range(2 * rule.window - 1))
-    needed = f"least({rule.window - rule.max_substitutions}, size(array_remove(item.around, {_BEYOND_ITEM}L)))"
+    by_length = ", ".join(str(length - rule.substitutions(length)) for length in range(1, rule.window + 1))
+    needed = f"element_at(array({by_length}), {_compared_words('item.around', rule)})"
     windows = [f"equal & {((1 << rule.window) - 1) << start}L" for start in range(rule.window)]
     matched = " | ".join(f"IF(bit_count({window}) >= needed, {window}, 0L)" for window in windows)
     return (

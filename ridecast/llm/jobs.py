@@ -42,7 +42,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of a document that agrees with a benchmark item in at least 10 of 13 aligned words."""
+    """Every passage of a document that agrees with a benchmark item in at least 10 of 13 aligned words.
+
+    A shorter item has to agree in the same share of its words, and one under 8 words in all of them.
+    """
     return benchmark_overlaps(*[read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")])
 
 

@@ -7,7 +7,6 @@ WITH doc_words AS (
 ), item_words AS (
     SELECT item_id, len(words) AS n_item, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
     FROM (SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM benchmark)
-    WHERE len(words) >= 8
 ), equal AS (
     SELECT doc_id, item_id, n_item, d.place, d.place - i.place AS shift
     FROM doc_words d JOIN item_words i USING (word)
@@ -19,7 +18,7 @@ WITH doc_words AS (
 SELECT doc_id, item_id, min(place) AS doc_start, min(place) - shift AS item_start,
        max(last_place) - min(place) + 1 AS n_words
 FROM windows
-WHERE n_equal >= least(10, n_item)
+WHERE n_equal >= CASE WHEN n_item < 8 THEN n_item ELSE least(10, n_item - 3 * n_item // 13) END
 GROUP BY doc_id, item_id, shift
 """
 

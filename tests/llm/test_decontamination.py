@@ -2,10 +2,12 @@
 
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from ridecast.llm import decontamination
 from ridecast.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated
+from ridecast.llm.jobs_sql import BENCHMARK_CONTAMINATION
 from tests.llm.support import documents, prose, table, words
 from tests.support import tuples
 
@@ -26,6 +28,19 @@ def test_every_window_with_three_substitutions_is_found_and_none_with_four(spark
     assert tuples(found, "doc_id") == [(n,) for n, places in enumerate(edits) if len(places) == 3]
 
 
+def test_short_items_are_found_with_their_share_of_substitutions_and_no_more(spark):
+    allowed = {**dict.fromkeys(range(1, 8), 0), 8: 1, 9: 2, 10: 2, 11: 2, 12: 2}
+    edits = [(n, places) for n in allowed for k in range(allowed[n] + 2) for places in combinations(range(n), k)]
+    texts = [f"{prose(99, i % 3)} {replaced(words(n, n), at)} {prose(98, i % 2)}" for i, (n, at) in enumerate(edits)]
+    corpus, items = documents(spark, texts), benchmark(spark, *[prose(n, n) for n in range(13)])
+    found = tuples(benchmark_overlaps(corpus, items))
+    assert [row[:2] for row in found] == [(i, n) for i, (n, places) in enumerate(edits) if len(places) <= allowed[n]]
+    with duckdb.connect() as connection:
+        connection.register("documents", corpus.where("doc_id IS NOT NULL").toArrow())
+        connection.register("benchmark", items.toArrow())
+        assert sorted(connection.sql(BENCHMARK_CONTAMINATION).fetchall()) == found
+
+
 @pytest.mark.parametrize("filter_words_log2", [23, 1])
 def test_spans_in_odd_texts_however_full_the_filter_is(spark, monkeypatch, filter_words_log2):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS_LOG2", filter_words_log2)
@@ -42,6 +57,8 @@ def test_spans_in_odd_texts_however_full_the_filter_is(spark, monkeypatch, filte
         (1, 0, 0, 20, 15),
         (2, 1, 3, 0, 8),
         (2, 1, 14, 0, 8),
+        (4, 1, 0, 0, 7),
+        (5, 2, 0, 0, 7),
     ]
 
 
