@@ -44,7 +44,7 @@ class TemplateIndex:
         self._weights = (weights / np.sqrt(np.bincount(template, weights**2))[template])[order]
 
     def matches(self, texts: pa.Array, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, template and cosine of every passage that reaches ``min_cosine``.
+        """Passage (a row of text, first word and end), template and cosine of every match from ``min_cosine`` up.
 
         The passages of a text are each line, each paragraph (comment lines or other lines between blank ones), each
         run of paragraphs that the longest template could reach across, and the whole text. A header is thus found
@@ -68,9 +68,16 @@ class TemplateIndex:
         for starts, lengths in chain([line_spans, paragraphs, whole_texts], paragraph_runs):
             passage, term, counts = terms.counted(starts, lengths)
             passage, template, cosine = self._cosines(passage, known[term], counts, min_cosine)
-            found.append((text_of_line[words.owners[starts[passage]]], template, cosine))
+            start, stop = starts[passage], starts[passage] + lengths[passage]
+            found.append((np.column_stack([text_of_line[words.owners[start]], start, stop]), template, cosine))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def lookalikes(self, template: int, min_cosine: float) -> np.ndarray:
+        """For each template, whether a part of the given one's wording could match it."""
+        is_shared = np.logical_or.reduceat(self._templates == template, self._first_posting).repeat(self._n_postings)
+        shares = np.sqrt(np.bincount(self._templates, self._weights**2 * is_shared, len(self.licenses)))
+        return np.round(shares, 9) >= min_cosine
+
     def _paragraph_runs(
         self, terms: "_Terms", known: np.ndarray, paragraphs: _Spans, texts: _Spans, min_cosine: float
     ) -> Iterator[_Spans]:

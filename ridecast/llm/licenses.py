@@ -1,10 +1,11 @@
 """Finding the licence of every file: from its own header, or else from the nearest licence file above it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import computed_once
@@ -29,8 +30,9 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each file (``doc_id``, ``repository``, ``path``, ``text``).
 
-    The result has ``doc_id``, ``repository``, ``path``, ``license``, the ``cosine`` of the match, ``declared_in``
-    (the id of the file that states the licence) and ``inherited``. The last four are null if nothing applies.
+    The result has ``doc_id``, ``repository``, ``path``, ``license``, the ``cosine`` of the match, ``licenses``,
+    ``declared_in`` (the id of the file that states the licence) and ``inherited``. The last five are null if nothing
+    applies. ``licenses`` has every distinct licence that wins a passage of the stating file, the best first.
 
     A file's own best match comes first, with a mere reservation of rights ranking below any licence and ties going
     to the earlier template. A file without one inherits from the deepest directory above it that has a licence
@@ -49,9 +51,10 @@ def scan_licenses(
         .withColumn("directory", F.expr("slice(segments, 1, greatest(size(segments) - 1, 0))"))
         .withColumn("declares", F.try_element_at("segments", F.lit(-1)).rlike(_LICENSE_FILE))
         .withColumn("license", F.coalesce("license", F.when(F.col("declares"), UNRECOGNISED)))
+        .withColumn("licenses", F.coalesce("licenses", F.array("license")))
         .drop("segments")
     )
-    own = F.when(F.col("license").isNotNull(), F.struct("license", "cosine", F.col("doc_id").alias("declared_in")))
+    own = F.when(F.col("license").isNotNull(), _declaration())
     return (
         attach(scanned, measure(_nearest_declarations(scanned)), ["repository", "directory"])
         .withColumn("finding", F.coalesce(own, "declaration"))
@@ -59,31 +62,53 @@ def scan_licenses(
     )
 
 
+def _declaration() -> Column:
+    return F.struct("license", "cosine", "licenses", F.col("doc_id").alias("declared_in"))
+
+
 def _best_matches(files: DataFrame, index: TemplateIndex, min_cosine: float) -> DataFrame:
-    """Replace ``text`` by the ``license`` and ``cosine`` of its best match, if any."""
+    """Replace ``text`` by the ``license`` and ``cosine`` of its best match, if any, and all its ``licenses``."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookalikes = cache(partial(index.lookalikes, min_cosine=min_cosine))
         for chunk in chunks(batches):
-            text, template, cosine = index.matches(chunk["text"], min_cosine)
-            names = index.licenses[template]
+            passage, template, cosine = index.matches(chunk["text"], min_cosine)
+            text, names = passage[:, 0], index.licenses[template]
             order = np.lexsort((template, -cosine, names == RIGHTS_RESERVED, text))
-            best = order[runs(text[order])[0]]
-            place = np.full(len(chunk), -1)
-            place[text[best]] = best
+            winners = order[np.sort(np.unique(passage[order], axis=0, return_index=True)[1])]
+            place, licenses = np.full(len(chunk), -1), [None] * len(chunk)
+            for start, length in zip(*runs(text[winners])):
+                own = winners[start : start + length]
+                stated = index.licenses[_stated_templates(passage[own], template[own], lookalikes)]
+                place[text[own[0]]], licenses[text[own[0]]] = own[0], list(dict.fromkeys(stated.tolist()))
             place = pa.array(place, mask=place < 0)
             named = chunk.drop_columns("text").append_column("license", pa.array(names, pa.string()).take(place))
-            yield named.append_column("cosine", pa.array(cosine).take(place))
+            rated = named.append_column("cosine", pa.array(cosine).take(place))
+            yield rated.append_column("licenses", pa.array(licenses, pa.list_(pa.string())))
+
+    added = "license string, cosine double, licenses array<string>"
+    return files.mapInArrow(match, f"{files.drop('text').schema.toDDL()}, {added}")
 
-    return files.mapInArrow(match, f"{files.drop('text').schema.toDDL()}, license string, cosine double")
+
+def _stated_templates(passages: np.ndarray, winners: np.ndarray, lookalikes: Callable[[int], np.ndarray]) -> list[int]:
+    """Of the winners of a text's passages, best first, those that no better match of the same words accounts for.
+
+    Licences share wording, so that a paragraph of BSD-3-Clause, taken alone, is closest to BSD-2-Clause.
+    """
+    spans = passages[:, 1:] - passages[:, 1].min()
+    n_words, covered = spans.max(), {}
+    for (start, stop), winner in zip(spans.tolist(), winners.tolist()):
+        if not any(lookalikes(better)[winner] and words[start:stop].any() for better, words in covered.items()):
+            covered.setdefault(winner, np.zeros(n_words, bool))[start:stop] = True
+    return list(covered)
 
 
 def _nearest_declarations(scanned: DataFrame) -> DataFrame:
     """The ``declaration`` that governs each directory. Only distinct directories are expanded into their ancestors."""
-    declaration = F.struct("license", "cosine", F.col("doc_id").alias("declared_in"))
     declared = (
         scanned.where("declares")
         .groupBy("repository", F.col("directory").alias("ancestor"))
-        .agg(F.min_by(declaration, F.struct(-F.zeroifnull("cosine"), "doc_id")).alias("declaration"))
+        .agg(F.min_by(_declaration(), F.struct(-F.zeroifnull("cosine"), "doc_id")).alias("declaration"))
     )
     ancestors = (
         scanned.select("repository", "directory")

@@ -79,6 +79,21 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     assert tuples(scanned, "doc_id", "license", "declared_in", "inherited") == expected
 
 
+def test_every_licence_that_a_file_states_is_listed_and_no_lookalike(spark):
+    apache, gpl = TEMPLATES["Apache-2.0"][2], TEMPLATES["GPL-3.0"][2]
+    cases = [
+        (f"{apache}\n{prose(0, 200)}\nLicensed under CC BY-NC 4.0.\n{apache}", ["Apache-2.0", "CC-BY-NC-4.0"]),
+        ("inherits both", ["Apache-2.0", "CC-BY-NC-4.0"]),
+        (f"{gpl}\n{apache}", ["Apache-2.0", "GPL-3.0"]),
+        (f"{gpl}\n{TEMPLATES['GPL-2.0'][2]}", ["GPL-2.0", "GPL-3.0"]),
+        (f"{TEMPLATES['MIT'][0]}\n\n{TEMPLATES['BSD-3-Clause'][0]}\n\n{prose(1, 3000)}", ["BSD-3-Clause", "MIT"]),
+        *[(f"{text}\n\n{prose(2, 100)}", [name]) for name, texts in TEMPLATES.items() for text in texts],
+    ]
+    rows = [(n, "r", f"{n}.txt" if n else "LICENSE", text) for n, (text, _) in enumerate(cases)]
+    scanned = scan_licenses(table(spark, FILES, rows)).orderBy("doc_id").collect()
+    assert [(row.license, row.licenses) for row in scanned] == [(names[0], names) for _, names in cases]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "r", "", None)]])
 def test_files_without_any_words(spark, rows):
     assert tuples(scan_licenses(table(spark, FILES, rows)), "license") == [(None,)] * len(rows)
