@@ -26,11 +26,6 @@ class Measured:
     n_bytes: int
     totals: dict[str, Any]
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether every task may be sent the whole table."""
-        return _fits_broadcast(self)
-
     def select(self, *columns: Column | str) -> Self:
         """Some of the columns, possibly renamed. The size stays an upper bound."""
         return replace(self, rows=self.rows.select(*columns))

@@ -32,6 +32,8 @@ _MIN_TOXIC_DOCUMENTS = 3
 _EVIDENCE_DECIMALS = 3
 # The Bloom filter of the candidates takes up to 2**21 words (16 MB).
 _MAX_FILTER_WORDS_LOG2 = 21
+# Up to so many n-grams, at 24 bytes each, are sent to every task. More are joined, with the same scores.
+_BROADCAST_NGRAMS = 4_000_000
 _CLASSES = ["ordinary", "toxic"]
 
 
@@ -75,7 +77,7 @@ class Vocabulary:
         run, places = words.spaced(np.where(known >= 0, known + _FIRST_SYMBOL, _OTHER)[words.codes], order - 1, _START)
         return [run[places - back] for back in range(order)]
 
-    def packed(self, symbols: list[np.ndarray]) -> np.ndarray:
+    def packed(self, symbols: list[np.ndarray] | list[Column]) -> np.ndarray | Column:
         """Each n-gram as one integer."""
         return sum(column * self.n_symbols**back for back, column in enumerate(symbols))
 
@@ -291,11 +293,11 @@ def _fit_language_models(
         .groupBy(symbols)
         .agg(F.expr("sum(n * (1 - toxic)) AS ordinary"), F.expr("sum(n * toxic) AS toxic"))
     )
-    if not ngrams.fits_broadcast or vocabulary.n_symbols**settings.order >= 2**63:
+    if ngrams.count > _BROADCAST_NGRAMS or vocabulary.n_symbols**settings.order >= 2**63:
         return caller.run(JoinedKneserNey, ngrams.rows, _CLASSES, *shape)
-    table = ngrams.rows.toArrow()
+    table = ngrams.rows.select(vocabulary.packed([*map(F.col, symbols)]).alias("ngram"), *_CLASSES).toArrow()
     counts = np.column_stack([table[name].to_numpy() for name in _CLASSES])
-    return KneserNey(vocabulary.packed([table[name].to_numpy() for name in symbols]), counts, *shape)
+    return KneserNey(table["ngram"].to_numpy(), counts, *shape)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

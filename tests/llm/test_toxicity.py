@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridecast.llm import frames, toxicity
+from ridecast.llm import toxicity
 from ridecast.llm.kneser_ney import KneserNey
 from ridecast.llm.text import hash_strings
 from ridecast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
@@ -131,7 +131,9 @@ def test_every_insult_counts_in_a_model_of_over_half_a_million_trigrams(spark):
     insults = [f"x{n:04x}" for n in range(21_000)]
     fitted = fit_toxicity(*labelled(spark, [shuffled(n, insults) for n in range(25)], [remark(n) for n in range(100)]))
     texts = [" ".join(insults[start : start + 50]) for start in range(0, len(insults), 50)]
-    assert fitted.vocabulary.n_symbols > 2 * len(insults) and fitted.is_joined
+    assert fitted.vocabulary.n_symbols > 2 * len(insults)
+    trigrams = fitted.language_models._levels[-1][0]
+    assert len(trigrams.keys) > 500_000 and trigrams.rows.sum(axis=0).tolist() == [100 * 60, 25 * len(insults)]
     kept = drop_toxic(documents(spark, [remark(2000), None, *texts]), fitted)
     assert tuples(kept, "doc_id", "score") == [(0, "extra"), (1, "extra")]
 
@@ -141,7 +143,7 @@ def test_a_joined_model_scores_like_one_in_memory(spark, monkeypatch):
     examples = labelled(spark, toxic, [remark(1000 + n, "a buzz here", "far off there") for n in range(150)])
     corpus = documents(spark, [remark(2000, "gloop", "buzz off"), remark(2001), "off gloop gloop buzz", "", None])
     in_memory = fit_toxicity(*examples)
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(toxicity, "_BROADCAST_NGRAMS", 0)
     joined = fit_toxicity(*examples)
     assert joined.is_joined and not in_memory.is_joined
     expected, found = (
@@ -149,6 +151,7 @@ def test_a_joined_model_scores_like_one_in_memory(spark, monkeypatch):
         for fitted in (in_memory, joined)
     )
     assert found == pytest.approx(expected)
+    assert tuples(drop_toxic(corpus, joined), "doc_id") == [(row[0],) for row in expected if row[-1] < 0.5]
 
 
 def test_only_near_copies_within_a_class_leave_the_examples(spark):
