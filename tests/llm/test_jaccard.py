@@ -42,6 +42,17 @@ def family(seed, size, n_words=120, most_edits=3):
     return texts
 
 
+def edited_copies(seed, size, n_edits):
+    """Made-up copies of a text of 150 words, each with so many words of its own, no two of them in one shingle."""
+    draws, texts = random.Random(seed), []
+    for copy in range(size):
+        edited = words(seed, 150)
+        for place in draws.sample(range(5, 145, 5), n_edits):
+            edited[place] = f"edit-{n_edits}-{copy}"
+        texts.append(" ".join(edited))
+    return texts
+
+
 ODD_TEXTS = [
     *[None, "", " \n", None, "One two", "one\tTWO ", "one two three", "É", "é", "a b c d e " * 9, "a b c d e " * 3],
     # 100 shingles, and exactly 80 and 79 of them from opposite ends.
@@ -79,6 +90,32 @@ def test_a_large_family_is_connected_without_comparing_all_its_pairs(spark, monk
     assert sum(n_compared) < 3 * len(texts)
 
 
+def test_components_are_looked_up_per_document_and_not_per_token(spark, monkeypatch):
+    def counting(self, rows, *names, label=Components.label):
+        n_labelled.append(rows.count())
+        return label(self, rows, *names)
+
+    n_labelled = []
+    monkeypatch.setattr(Components, "label", counting)
+    texts = edited_copies(9, 100, 1)
+    found = tuples(near_duplicate_groups(documents(spark, texts)), "doc_id", "component_id")
+    assert found == [(doc_id, 0) for doc_id in range(100)]
+    assert max(n_labelled) == len(texts)
+
+
+def test_copies_too_distant_to_link_do_not_meet_the_whole_family(spark, monkeypatch):
+    def counting(*sides, join=jaccard._tiled_join):
+        n_met.append(join(*sides).count())
+        return join(*sides)
+
+    n_met = []
+    monkeypatch.setattr(jaccard, "_tiled_join", counting)
+    texts = edited_copies(10, 100, 1) + edited_copies(10, 100, 4)
+    found = tuples(near_duplicate_groups(documents(spark, texts)), "doc_id", "component_id")
+    assert found == list(enumerate(components(200, links(texts))))
+    assert sum(n_met) < len(texts)
+
+
 def test_components_of_a_shuffled_path_added_in_two_parts(spark):
     nodes = random.Random(0).sample(range(24), 24)
     edges, found = [edge for edge in zip(nodes, nodes[1:]) if nodes[9] not in edge], Components()
