@@ -3,11 +3,13 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from ridecast.llm import jaccard
 from ridecast.llm.components import Components
 from ridecast.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from ridecast.llm.shingles import _shingle_sets
 from tests.llm.support import documents, prose, words
 from tests.support import tuples
 
@@ -116,6 +118,32 @@ def test_copies_too_distant_to_link_do_not_meet_the_whole_family(spark, monkeypa
     assert sum(n_met) < len(texts)
 
 
+def test_only_documents_that_may_link_have_their_whole_sets_shuffled(spark, monkeypatch):
+    def recording(texts, *others, share=jaccard.shared_tokens):
+        shuffled.extend(doc_id for (doc_id,) in tuples(texts, "doc_id"))
+        return share(texts, *others)
+
+    shuffled = []
+    monkeypatch.setattr(jaccard, "shared_tokens", recording)
+    with_footer = [f"{prose(100 + n, 200)} {prose(99, 15)}" for n in range(40)]
+    texts = [*edited_copies(11, 3, 1), *with_footer, *with_footer[:5], None, ""]
+    found = tuples(near_duplicate_groups(documents(spark, texts)), "doc_id", "component_id")
+    assert found == list(enumerate(components(len(texts), links(texts))))
+    assert shuffled == [0, 1, 2]
+
+
+@pytest.mark.parametrize("percent", [5, 50, 80])
+def test_links_at_the_threshold_survive_when_their_own_shingles_come_first(spark, as_if_large, percent):
+    texts = []
+    for size in (2, 3, 5, 7, 10, 20, 33, 100):
+        own = words(size, size)
+        in_order = [word for _, word in sorted(zip(_shingle_sets(pa.array(own), 1)[0], own))]
+        texts += [" ".join(in_order), " ".join(in_order[size * (100 - percent) // 100 :])]
+    texts = list(dict.fromkeys(texts))
+    pairs, _ = similar_pairs(documents(spark, [*texts, *texts, None]), Similarity(shingle_words=1, percent=percent))
+    assert tuples(pairs, "left_id", "right_id") == links(texts, 1, percent) != []
+
+
 def test_components_of_a_shuffled_path_added_in_two_parts(spark):
     nodes = random.Random(0).sample(range(24), 24)
     edges, found = [edge for edge in zip(nodes, nodes[1:]) if nodes[9] not in edge], Components()
