@@ -127,6 +127,30 @@ def test_a_rare_insult_is_kept_beside_a_million_more_common_expressions(spark):
     assert np.isin(hash_strings(pa.array([*common, "gloop"])), vocabulary.hashes).all()
 
 
+def test_the_words_behind_a_key_are_shuffled_only_for_significant_expressions(spark, monkeypatch):
+    def recording(*arguments, count=toxicity._expression_counts):
+        counts = count(*arguments)
+        passes.append((counts.columns, counts.count()))
+        return counts
+
+    passes = []
+    monkeypatch.setattr(toxicity, "_expression_counts", recording)
+    # Each passage is in three toxic texts, which makes it a candidate but can't make it significant.
+    rows = [(1, f"{prose(n // 3, 50)} gloop") for n in range(30)] + [(0, prose(n, 50)) for n in range(60)] + [(0, "")]
+    vocabulary = toxicity._select_vocabulary(table(spark, "toxic int, text string", rows), ToxicitySettings())
+    (insult,) = hash_strings(pa.array(["gloop"]))
+    assert set(vocabulary.hashes) == {insult, ~insult}
+    (all_columns, n_all), *later = passes
+    assert all_columns == ["key", "n"] and all(n < n_all / 100 for _, n in later)
+
+
+def test_a_ratio_below_one_admits_words_that_mark_ordinary_texts(spark):
+    rows = [(1, "fine")] * 3 + [(1, "")] * 100 + [(0, "fine")] * 20
+    examples = table(spark, "toxic int, text string", rows)
+    vocabulary = toxicity._select_vocabulary(examples, ToxicitySettings(min_ratio=0))
+    assert hash_strings(pa.array(["fine"]))[0] in vocabulary.hashes
+
+
 def test_every_insult_counts_in_a_model_of_over_half_a_million_trigrams(spark):
     insults = [f"x{n:04x}" for n in range(21_000)]
     fitted = fit_toxicity(*labelled(spark, [shuffled(n, insults) for n in range(25)], [remark(n) for n in range(100)]))
