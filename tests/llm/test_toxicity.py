@@ -5,16 +5,17 @@ The insults are made up for the test.
 
 import random
 from collections import Counter
+from contextvars import copy_context
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridecast.llm import toxicity
+from ridecast.llm import term_weights, toxicity
 from ridecast.llm.kneser_ney import KneserNey
 from ridecast.llm.text import hash_strings
-from ridecast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
+from ridecast.llm.toxicity import ToxicityModel, ToxicitySettings, Vocabulary, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import DOCUMENTS, documents, prose, table, words
 from tests.support import recorded_plans, tuples
 
@@ -178,6 +179,32 @@ def test_a_joined_model_scores_like_one_in_memory(spark, monkeypatch):
     assert tuples(drop_toxic(corpus, joined), "doc_id") == [(row[0],) for row in expected if row[-1] < 0.5]
 
 
+@pytest.mark.parametrize(("order", "n_common"), [(1, 0), (3, 40), (4, 400)])
+def test_only_rare_terms_are_joined_and_the_evidence_is_the_same(spark, monkeypatch, order, n_common):
+    def text(seed, n_words, letters="abcdefg"):
+        return " ".join(random.Random(seed).choices(letters, k=n_words))
+
+    examples = table(spark, "toxic int, text string", [(0, text(0, 300)), (0, ""), (1, text(1, 60, "abcx")), (1, "a")])
+    corpus = documents(spark, [text(0, 300), text(2, 500, "abcdefgxz"), "z z z " * 50, "a", "?", "", None])
+    vocabulary, settings = Vocabulary(np.sort(hash_strings(pa.array([*"abcdefxz"]))), 5), ToxicitySettings(order=order)
+    in_memory = toxicity._fit_language_models(examples, vocabulary, settings, copy_context())
+    monkeypatch.setattr(toxicity, "_BROADCAST_NGRAMS", 0)
+    monkeypatch.setattr(term_weights, "_COMMON_TERMS", n_common)
+    joined = toxicity._fit_language_models(examples, vocabulary, settings, copy_context())
+    weights = toxicity._term_weights(joined, copy_context())
+    assert n_common / 4 <= len(weights.common.value[0]) <= n_common and weights.rare.count() > 0
+
+    def evidence(*parts, **named):
+        scored = score_toxicity(corpus, ToxicityModel(vocabulary, *parts, **named))
+        return np.array(tuples(scored, "doc_id", "n_words", "evidence"))
+
+    expected = pytest.approx(evidence(in_memory), abs=1e-12)
+    with recorded_plans() as plans:
+        assert evidence(joined, term_weights=weights) == expected
+    assert "symbol_" not in "".join(plans) and "".join(plans).count("Join [term") == 1
+    assert evidence(joined) == expected
+
+
 def test_only_near_copies_within_a_class_leave_the_examples(spark):
     with_footer = [f"{prose(n, 50)} {prose(99, 50)}" for n in range(30)]
     corpus, labels = labelled(spark, [*with_footer, f"{with_footer[1]} again", with_footer[2]], [with_footer[3]])
