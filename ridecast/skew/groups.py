Drop repeated requests in the scan instead of shuffling every request

Symptom: request_validation shuffled about four times its input to remove a few repeated requests.
Evidence: on 1.3 million requests (0.04 GB) its one exchange wrote and read 159 MB, since every whole row, maps included, went through a window on request_id.
Fix: shuffle only the ids, pick each repeated id's first row by file position and drop the others while scanning; past a million repeated ids nothing is broadcast and the window is used as before.
Effect: at 1 GB of input CPU 432 -> 363 s, shuffle 1.59 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.50 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 544 MB; at 6 GB of input CPU 1692 -> 1347 s, shuffle 9.56 -> 0.45 GB, spill 5.62 -> 5.14 GB, read 2.58 -> 3.01 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 1107 -> 1192 MB; with hot keys, at 1 GB of input CPU 414 -> 399 s, shuffle 1.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.50 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 537 -> 544 MB.

@@ -2,10 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.skew.sizing import shuffle_partitions
+from ridecast.skew.sizing import broadcast_threshold, shuffle_partitions
+from ridecast.sources.scratch import materialize
+
+# At most so many repeated keys are broadcast, which for ids takes 16 MB.
+_MAX_REPEATED_KEYS = 1_000_000
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,10 +42,45 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """``distinct`` for rows that hold a map, which Spark can't compare. Rows that share the key must be copies."""
+    """``distinct`` for rows that hold a map, which Spark can't compare. Rows that share the key must be copies.
+
+    Of rows that come straight from Parquet files only the keys are shuffled. Whole rows are if they come from
+    elsewhere, or if the repeated keys are too many to broadcast or include null, which no join would match.
+    """
+    origin = _origin(rows)
+    if origin is not None and broadcast_threshold(rows.sparkSession) >= 0:
+        repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key))
+        n_keys, n_filled = repeated.agg(F.count("*"), F.count(key)).first()
+        if n_keys == n_filled and n_keys <= _MAX_REPEATED_KEYS:
+            return _first_copies(rows.withColumn("_origin", origin), key, repeated).drop("_origin")
     return top_per_key(rows, [key], [key], 1).drop("place")
 
 
+def _origin(rows: DataFrame) -> Column | None:
+    """Each row's file and place in it, which every scan finds the same however it is split.
+
+    None for anything but a bare scan of Parquet, as a join or an explosion can give several rows one origin.
+    """
+    if rows._jdf.queryExecution().analyzed().children().nonEmpty():
+        return None
+    try:
+        metadata = rows.metadataColumn("_metadata")
+        origin = F.struct(metadata["file_path"], metadata["row_index"])
+        rows.select(origin)
+    except AnalysisException:
+        return None
+    return origin
+
+
+def _first_copies(rows: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """Drop, where they are read, the rows of a repeated key other than the one whose ``_origin`` comes first."""
+    copies = rows.select(key, "_origin").join(F.broadcast(repeated), key, "left_semi")
+    firsts = top_per_key(copies, [key], ["_origin"], 1)
+    kept = firsts.select(F.col(key).alias("_key"), F.xxhash64("_origin").alias("_kept"))
+    is_later = (F.col(key) == F.col("_key")) & (F.xxhash64("_origin") != F.col("_kept"))
+    return rows.join(F.broadcast(kept), is_later, "left_anti")
+
+
 def with_fresh_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str]) -> DataFrame:
     """Give each row its own id above a number, repeatably and without a global sort.
 

@@ -4,9 +4,10 @@ import pytest
 
 from ridecast.models import scoring
 from ridecast.plans import evaluation, feedback, runs, serving
+from ridecast.skew import groups
 from ridecast.sources.incremental import SnapshotTable
 from ridecast.sources.schemas import SCHEMAS
-from ridecast.sources.tables import read_table
+from ridecast.sources.tables import local_table, read_table
 from tests.support import NAN, assert_matches_sql, at, constant_network, put, recorded_plans, request, tuples, written
 
 MEASURED = {"distance": "1", "speed": "2", "passenger_count": "3"}
@@ -34,6 +35,37 @@ def test_a_request_is_rejected_for_its_first_problem(spark, data, out):
     assert tuples(invalid, "request_id") == [(n,) for n in range(1, len(cases))]
 
 
+def shuffled_columns(rows):
+    """The names of the columns that the plan sends through any shuffle."""
+    names, nodes = set(), [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+    return names
+
+
+def test_request_bodies_are_shuffled_only_if_too_many_ids_repeat(spark, data, monkeypatch):
+    put(data, "api_requests", [request(n) for n in (1, 2, 2, *[3] * 50)])
+    put(data, "api_requests", [request(n) for n in (1, 3, 4)])
+    for limit, moves_bodies in ((3, False), (2, True)):
+        monkeypatch.setattr(groups, "_MAX_REPEATED_KEYS", limit)
+        kept = groups.drop_copies(read_table(spark, data, "api_requests"), "request_id")
+        assert ("features" in shuffled_columns(kept)) == moves_bodies
+        assert tuples(kept, "request_id", "route_id") == [(n, "r") for n in (1, 2, 3, 4)]
+
+
+@pytest.mark.parametrize("ids", [[], [1, 2], [1, None, 1, 0], [None, 0, None, 1, 1]])
+def test_the_first_request_of_each_id_stays_also_if_the_id_is_null(spark, data, ids):
+    rows = [request(request_id, worker_id=n) for n, request_id in enumerate(ids)]
+    stored = read_table(spark, put(data, "api_requests", rows), "api_requests")
+    doubled = stored.selectExpr("*", "explode(array(0, 0))")
+    for logged in (stored, doubled, local_table(spark, rows, SCHEMAS["api_requests"])):
+        kept = groups.drop_copies(logged, "request_id")
+        assert kept.dtypes == logged.dtypes
+        assert tuples(kept, "worker_id") == sorted({(ids.index(request_id),) for request_id in ids})
+
+
 def test_input_vectors_take_the_first_numeric_candidate(spark, data):
     features = dict(MEASURED, distance="-1.9", speed="3e9", hour="noon", stop_encoded="0.1", hour_of_day="7")
     put(data, "api_requests", [request(1, features=features), request(2, features=MEASURED), request(3, features=None)])
