Shuffle schedule files once instead of their records twice to find duplicate keys

Symptom: feed_duplicate_keys shuffled more than five times its input.
Evidence: on 24,019 files (0.01 GB) two groupings each moved all 1.2 million records, 46 MB with their lines and 22 MB without, and almost every key is unique, so nothing shrank beforehand.
Fix: bring the rows of a file together while they are still compact text, then count each key's records and variants in one local sort; plain files, which can be of any size, keep the two groupings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 219 -> 161 s, shuffle 0.83 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 658 -> 381 s, shuffle 5.01 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 229 -> 165 s, shuffle 0.83 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -5,7 +5,7 @@ as compact text, and the far more numerous records then need no shuffle. A file
 so a feed is never more than a handful of rows that a task could already hold.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.columns import labelled_rows, struct_of
@@ -30,18 +30,44 @@ FOREIGN_KEYS = {
     "trips.txt": ("route_id", "service_id"),
 }
 
+_KEY_IN_FILE = ("feed_id", "file_name", "key_value")
+
 
 def duplicate_keys(feed_files: DataFrame) -> DataFrame:
-    """Keys that several records of one file share. One variant means a plain repeat, more mean a conflict."""
+    """Keys that several records of one file share. One variant means a plain repeat, more mean a conflict.
+
+    Files that come whole, as one row each, are shuffled before they are cut into records, which then stay in place.
+    """
     key_value = by_file_name({name: _key_text(name) for name in PRIMARY_KEYS})
-    return (
-        feed_lines(feed_files, *PRIMARY_KEYS)
+    are_whole = "content" in feed_files.columns
+    records = (
+        feed_lines(feed_files.repartition("feed_id", "file_name") if are_whole else feed_files, *PRIMARY_KEYS)
         .where("NOT ragged")
-        .groupBy("feed_id", "file_name", key_value.alias("key_value"), "line")
+        .select("feed_id", "file_name", key_value.alias("key_value"), "line")
+        .where("key_value IS NOT NULL")
+    )
+    return (_counts_by_sorting(records) if are_whole else _counts_by_grouping(records)).where("n_records > 1")
+
+
+def _counts_by_sorting(records: DataFrame) -> DataFrame:
+    """Each key's records and distinct lines, read off its last row. One sort takes less memory than two groupings."""
+    by_line = Window.partitionBy(*_KEY_IN_FILE).orderBy("line")
+    ranked = records.select(
+        *_KEY_IN_FILE,
+        F.row_number().over(by_line).cast("bigint").alias("n_records"),
+        F.dense_rank().over(by_line).cast("bigint").alias("n_variants"),
+        F.lead("line").over(by_line).isNull().alias("is_last"),
+    )
+    return ranked.where("is_last").drop("is_last")
+
+
+def _counts_by_grouping(records: DataFrame) -> DataFrame:
+    """The same counts for plain files, in which one key may have more records than a task can take."""
+    return (
+        records.groupBy(*_KEY_IN_FILE, "line")
         .agg(F.count("*").alias("n_copies"))
-        .groupBy("feed_id", "file_name", "key_value")
-        .agg(F.sum("n_copies").alias("n_records"), F.count("key_value").alias("n_variants"))
-        .where("n_records > 1 AND n_variants > 0")
+        .groupBy(*_KEY_IN_FILE)
+        .agg(F.sum("n_copies").alias("n_records"), F.count("*").alias("n_variants"))
     )
 
 

@@ -12,7 +12,7 @@ from ridecast.sources.feeds import read_feed_files
 from ridecast.sources.tables import read_table
 from ridecast.stores.feeds import FeedStore
 from tests.conftest import session_options
-from tests.support import assert_matches_sql, at, put, tuples, written
+from tests.support import assert_matches_sql, at, put, recorded_plans, tuples, written
 
 ODD_FEED = {
     "agency.txt": "agency_id,agency_name,agency_id\r\n1,First,9\r\n\r\n1,Renamed,9\r\n2,Idle,9\r\nx,Odd,9\r",
@@ -55,6 +55,28 @@ def test_checks_on_odd_files(spark, odd_feeds, job):
     assert_matches_sql(spark, job, odd_feeds)
 
 
+def test_duplicate_keys_are_found_without_shuffling_records(spark, odd_feeds):
+    with recorded_plans() as plans:
+        feeds.feed_duplicate_keys(spark, odd_feeds).collect()
+    _, before_shuffle = plans[0].split("Exchange")
+    assert "Generate" not in before_shuffle
+
+
+def test_duplicate_keys_span_the_rows_of_a_file_and_leave_out_nulls(spark, data, uncoalesced):
+    stops = "stop_id,stop_name\na,1\nb,1\r\nb,2\nb,1\n,1\n,1\nNULL,2\nc\nc\n"
+    for feed_id in (1, 1, None):
+        deliver(data, feed_id, {"stops.txt": stops, "trips.txt": None, "routes.txt": "", None: stops})
+    deliver(data, 2, {"stops.txt": "stop_id\na", "stop_times.txt": "trip_id,stop_sequence\nt,\nt,\n" + "t,1\n" * 5000})
+    deliver(data, 2, {"stops.txt": "stop_name,stop_id\nother,a"}, minute=1)
+    assert set(map(tuple, feeds.feed_duplicate_keys(spark, data).collect())) == {
+        (1, "stops.txt", "a", 2, 1),
+        (1, "stops.txt", "b", 6, 2),
+        (None, "stops.txt", "b", 3, 2),
+        (2, "stops.txt", "a", 2, 2),
+        (2, "stop_times.txt", "t,1", 5000, 1),
+    }
+
+
 def test_fares_come_from_the_last_record(spark, odd_feeds):
     assert set(tuples(feeds.route_fares(spark, odd_feeds), "route_id", "fare_id", "price")) == {
         ("203(1)B", "f", Decimal("1.50")),
